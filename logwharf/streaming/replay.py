@@ -1,0 +1,37 @@
+"""Replaying a table as a stream, to start a streaming job from existing data."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from logwharf.functions.sql import literal
+from logwharf.sources.filesystem import file_system
+from logwharf.sources.workspace import Workspace
+
+
+def replay(table: DataFrame, arrival: str, start: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:
+    """Feed all of a table to a streaming job, in batches of about equal size by the number ``arrival``.
+
+    ``start`` must give a query that ends when it has caught up. It is started anew for every batch, from
+    its stored progress alone.
+    """
+    spark = table.sparkSession
+    workspace = Workspace.scratch(spark, "replay")
+    files = file_system(spark, workspace.root)
+    waiting, inbox = workspace.path("waiting"), workspace.path("inbox")
+
+    shares = ", ".join(f"{number / batches}D" for number in range(1, batches + 1))
+    ends = table.selectExpr(f"percentile_approx(double({arrival}), array({shares}), 100)").first()[0] or []
+    batch = " + ".join(["0", *(f"int(double({arrival}) > {literal(end)})" for end in ends[:-1])])
+    divided = table.selectExpr("*", f"{batch} AS batch")
+    divided.write.options(**files.write_options).partitionBy("batch").parquet(waiting)
+
+    files.make_folder(inbox)
+    stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)
+    for number, name in enumerate(files.names(waiting, folders_only=True)):
+        files.rename(f"{waiting}/{name}", f"{inbox}/{number}")
+        start(stream).awaitTermination()
+    workspace.remove(workspace.root)
