@@ -63,8 +63,8 @@ class AdLogDecoder(Decoder):
     def parse(self, messages: DataFrame) -> DataFrame:
         needed = len(self.layout)
         return with_columns(
-            with_ad_columns(messages, utf8_text("payload"), self.layout),
-            record="named_struct('record_text', string(payload))",
+            with_ad_columns(messages, utf8_text("body"), self.layout),
+            record="named_struct('record_text', string(body))",
             stated_ms="server_timestamp",
             problem=f"""CASE WHEN fields IS NULL THEN 'the line is not valid UTF-8'
                              WHEN size(fields) < {needed} THEN 'the line has fewer than {needed} fields' END""",

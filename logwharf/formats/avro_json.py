@@ -11,7 +11,7 @@ from logwharf.formats.avro_schema import AvroType
 from logwharf.formats.decoder import Decoder
 from logwharf.frames import computed_once, with_columns
 from logwharf.functions.sql import identifier, literal, named_struct, one_of
-from logwharf.functions.strict_json import is_json_integer, is_json_number, is_json_text, last_per_key, strict_json
+from logwharf.functions.strict_json import is_json_integer, is_json_number, is_json_text, last_per_key, strict_object
 from logwharf.functions.text import utf8_text
 
 
@@ -25,7 +25,7 @@ class _Reading(NamedTuple):
 def _shape(schema: AvroType) -> str:
     """The type to parse JSON into: the schema's nesting, with variants that remember each leaf's JSON type."""
     if schema.kind == "record":
-        return f"struct<{', '.join(f'{identifier(field.name)}: {_shape(field.type)}' for field in schema.fields)}>"
+        return f"struct<{_members(schema)}>"
     if schema.kind == "array":
         return f"array<{_shape(schema.item)}>"
     if schema.kind == "map":
@@ -33,6 +33,10 @@ def _shape(schema: AvroType) -> str:
     return "variant"
 
 
+def _members(record: AvroType) -> str:
+    return ", ".join(f"{identifier(field.name)}: {_shape(field.type)}" for field in record.fields)
+
+
 def _read(node: str, schema: AvroType, depth: int = 0) -> _Reading:
     if schema.kind == "union":
         return _read_union(node, schema, depth)
@@ -96,8 +100,8 @@ class AvroJsonDecoder(Decoder):
 
     def parse(self, messages: DataFrame) -> DataFrame:
         reading = _read("document", self.schema)
-        texts = with_columns(messages, text=utf8_text("payload"))
-        parsed = computed_once(texts, document=strict_json("text", _shape(self.schema)))
+        texts = with_columns(messages, text=utf8_text("body"))
+        parsed = computed_once(texts, document=strict_object("text", _members(self.schema)))
         return with_columns(
             computed_once(parsed, fits=reading.fits),
             record=f"IF(fits, {reading.value}, NULL)",

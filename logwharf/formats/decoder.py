@@ -3,83 +3,68 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from logwharf.frames import computed_once, with_columns
+from logwharf.frames import computed_once, union_all, with_columns
 from logwharf.functions.clock import usable_time
 from logwharf.functions.messages import APPENDED_MS, INTACT, PAYLOAD_BYTES, POSITION
-from logwharf.functions.sql import one_of
+from logwharf.functions.sql import first_match, identifier, named_struct, one_of
 
 CORRUPT_DETAIL = "'the checksum matches neither the payload nor the key and payload'"
 
-# The columns that a decoder gives every message, whatever its format.
+# The columns that decoding gives every message, whatever its format.
 ENVELOPE = (
     *POSITION,
-    "leader_id",
-    "checksum",
     "appended_at",
     "payload_bytes",
     "reason",
-    "detail",
-    "rejected_key",
-    "rejected_payload",
+    "evidence",
     "event_ms",
     "time_origin",
     "server",
     "service",
 )
 
-_OPTIONAL_COLUMNS = {
+# What a format may find out about a message, and what holds where it does not.
+_FINDINGS = {
+    "problem": "string(NULL)",
     "failure": "'malformed'",
     "stated_ms": "bigint(NULL)",
     "stated_by": "'field'",
     "server": "string(NULL)",
     "service": "string(NULL)",
 }
+# More record types than this make the rows of one scan too wide.
+_DECODERS_PER_SCAN = 8
 
 
 class Decoder(ABC):
     """Decodes the messages of some topics that share one record type.
 
     Calling it on a log keeps those topics' messages and adds ``record`` and the ``ENVELOPE``. A bad
-    message never fails the job: it gets a ``reason``, which is null for good ones.
+    message never fails the job: it gets a ``reason``, and the ``evidence`` needed to look into it.
     """
 
+    runs_in_python = False
+
     def __init__(self, topics: Iterable[str]):
         self.topics = tuple(topics)
 
     @abstractmethod
     def parse(self, messages: DataFrame) -> DataFrame:
-        """Add the struct ``record``, and ``problem``: why the payload does not decode, null if it does.
+        """From the bytes in ``body``, add the struct ``record``, and ``problem``: why they do not decode.
 
         A format may also add ``failure`` (a finer reason than 'malformed'), ``stated_ms`` with
-        ``stated_by`` (the time that the producer gave and where), ``server`` and ``service``.
+        ``stated_by`` (the time that the producer gave and where), ``server`` and ``service``. It must keep
+        every row and column. The body is null in the rows of other decoders' topics.
         """
 
     def __call__(self, log: DataFrame) -> DataFrame:
-        parsed = self.parse(log.where(one_of("topic", self.topics)))
-        present = parsed.columns
-        judged = computed_once(
-            with_columns(parsed, **{name: sql for name, sql in _OPTIONAL_COLUMNS.items() if name not in present}),
-            reason=f"""CASE WHEN NOT {INTACT} THEN 'corrupt'
-                            WHEN {PAYLOAD_BYTES} = 0 THEN 'empty'
-                            WHEN problem IS NOT NULL THEN failure END""",
-            usable_ms=usable_time("stated_ms"),
-        )
-        return with_columns(
-            judged,
-            payload_bytes=PAYLOAD_BYTES,
-            detail=f"""CASE reason WHEN 'corrupt' THEN {CORRUPT_DETAIL}
-                                   WHEN 'empty' THEN 'the payload has no bytes' ELSE problem END""",
-            rejected_key="IF(reason IS NULL, NULL, msg_key)",
-            rejected_payload="IF(reason IS NULL, NULL, payload)",
-            event_ms=f"coalesce(usable_ms, {APPENDED_MS})",
-            time_origin="IF(usable_ms IS NULL, 'append', stated_by)",
-            server="coalesce(server, 'unknown_server')",
-            service="coalesce(service, 'unknown_service')",
-        )
+        parsed = self.parse(log.where(one_of("topic", self.topics)).selectExpr("*", "payload AS body"))
+        return _with_verdict(parsed.selectExpr("*", f"{_findings(parsed)} AS found"))
 
     def good(self, log: DataFrame) -> DataFrame:
         """Only the messages that are intact and decode."""
@@ -88,3 +73,63 @@ class Decoder(ABC):
     def intact(self, log: DataFrame) -> DataFrame:
         """The messages whose checksum holds, whether or not they decode."""
         return self(log).where("reason IS DISTINCT FROM 'corrupt'")
+
+
+def record_column(number: int) -> str:
+    """Where ``decode_together`` puts the records of the decoder at a place in its list."""
+    return f"record_{number}"
+
+
+def decode_together(log: DataFrame, decoders: Sequence[Decoder]) -> DataFrame:
+    """The ``ENVELOPE`` of the messages of one or more decoders, and a column of records for each decoder.
+
+    The decoders that stay in the JVM share one scan of the log, and those that run in Python another, so
+    that no other message is sent there. Each scan asks the log for its own topics only.
+    """
+    scans = [
+        dict(batch)
+        for in_python in (True, False)
+        for batch in batched((d for d in enumerate(decoders) if d[1].runs_in_python == in_python), _DECODERS_PER_SCAN)
+    ]
+    return union_all((_decode_in_one_scan(log, scan) for scan in scans), fill_missing=True)
+
+
+def _decode_in_one_scan(log: DataFrame, decoders: dict[int, Decoder]) -> DataFrame:
+    topics = [topic for decoder in decoders.values() for topic in decoder.topics]
+    owner = first_match((one_of("topic", decoder.topics), str(number)) for number, decoder in decoders.items())
+    rows = log.where(one_of("topic", topics)).selectExpr("*", f"{owner} AS owner", "NULL AS found")
+    carried = [*map(identifier, log.columns), "owner"]
+    for number, decoder in decoders.items():
+        parsed = decoder.parse(rows.selectExpr("*", f"IF(owner = {number}, payload, NULL) AS body"))
+        rows = parsed.selectExpr(
+            *carried,
+            f"IF(owner = {number}, {_findings(parsed)}, found) AS found",
+            f"IF(owner = {number}, record, NULL) AS {record_column(number)}",
+        )
+        carried.append(record_column(number))
+    return _with_verdict(rows).selectExpr(*ENVELOPE, *map(record_column, decoders))
+
+
+def _findings(parsed: DataFrame) -> str:
+    present = parsed.columns
+    return named_struct({name: name if name in present else default for name, default in _FINDINGS.items()})
+
+
+def _with_verdict(rows: DataFrame) -> DataFrame:
+    judged = computed_once(
+        rows,
+        reason=f"""CASE WHEN NOT {INTACT} THEN 'corrupt' WHEN {PAYLOAD_BYTES} = 0 THEN 'empty'
+                        WHEN found.problem IS NOT NULL THEN found.failure END""",
+        usable_ms=usable_time("found.stated_ms"),
+    )
+    detail = f"""CASE reason WHEN 'corrupt' THEN {CORRUPT_DETAIL} WHEN 'empty' THEN 'the payload has no bytes'
+                             ELSE found.problem END"""
+    return with_columns(
+        judged,
+        payload_bytes=PAYLOAD_BYTES,
+        evidence=f"IF(reason IS NULL, NULL, struct({detail} AS detail, leader_id, checksum, msg_key, payload))",
+        event_ms=f"coalesce(usable_ms, {APPENDED_MS})",
+        time_origin="IF(usable_ms IS NULL, 'append', found.stated_by)",
+        server="coalesce(found.server, 'unknown_server')",
+        service="coalesce(found.service, 'unknown_service')",
+    )

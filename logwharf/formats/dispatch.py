@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from logwharf.formats.ad_tsv import AdLogDecoder
 from logwharf.formats.avro_json import AvroJsonDecoder
 from logwharf.formats.avro_schema import AvroType
-from logwharf.formats.decoder import ENVELOPE, Decoder
+from logwharf.formats.decoder import ENVELOPE, Decoder, decode_together
 from logwharf.formats.framed_avro import FramedAvroDecoder
 from logwharf.formats.json_text import JsonDecoder
-from logwharf.frames import union_all
 from logwharf.sources.catalog import AD_TSV, AVRO, AVRO_JSON, Catalog
 
 
@@ -46,15 +45,11 @@ def record_decoders(catalog: Catalog) -> list[Decoder]:
 
 
 def envelopes(log: DataFrame, catalog: Catalog) -> DataFrame:
-    """The verdict, event time and source of every message of a known topic, in any format.
-
-    Each format reads only its own topics, through a filter that is pushed down to the log, so only
-    framed Avro passes through Python.
-    """
+    """The verdict, event time and source of every message of a known topic, in any format."""
     framed = FramedAvroDecoder(catalog.of_formats(AVRO).known_topics, catalog.registry)
     decoders = [framed, JsonDecoder(catalog), *avro_json_decoders(catalog), ad_decoder(catalog)]
     in_use = [decoder for decoder in decoders if decoder.topics] or [ad_decoder(catalog)]
-    return union_all(decoder(log).selectExpr(*ENVELOPE) for decoder in in_use)
+    return decode_together(log, in_use).selectExpr(*ENVELOPE)
 
 
 def good_envelopes(log: DataFrame, catalog: Catalog) -> DataFrame:

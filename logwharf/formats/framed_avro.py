@@ -20,15 +20,17 @@ from logwharf.functions.text import integer
 from logwharf.sources.registry import SchemaRegistry
 
 _FRAME_BYTES = 5
-# The signed id in a payload's frame, in decimal; null if the payload has no frame.
-FRAME_ID = (
-    f"IF(octet_length(payload) >= {_FRAME_BYTES} AND substring(payload, 1, 1) = X'00',"
-    " string(shiftright(shiftleft(bigint(conv(hex(substring(payload, 2, 4)), 16, 10)), 32), 32)), NULL)"
-)
 # The fields in which a record may state its time and source.
 _STAMP_FIELDS = "header struct<time: bigint, server: string, service: string>, timestamp bigint"
 
 
+def frame_id(payload: str) -> str:
+    """The signed id in a payload's frame, in decimal; null if the payload has no frame."""
+    framed = f"octet_length({payload}) >= {_FRAME_BYTES} AND substring({payload}, 1, 1) = X'00'"
+    unsigned = f"bigint(conv(hex(substring({payload}, 2, 4)), 16, 10))"
+    return f"IF({framed}, string(shiftright(shiftleft({unsigned}, 32), 32)), NULL)"
+
+
 def decoded(body: str, choice: str, schemas: Sequence[tuple[AvroType, AvroType]], **views: StructType) -> Column:
     """Decode Avro bodies, each with the (writer, reader) pair of ``schemas`` that ``choice`` numbers.
 
@@ -57,6 +59,8 @@ class FramedAvroDecoder(Decoder):
     Without a type, messages are checked and stamped but no record is returned.
     """
 
+    runs_in_python = True
+
     def __init__(self, topics: Iterable[str], registry: SchemaRegistry, record_type: StructType | None = None):
         super().__init__(topics)
         self.registry = registry
@@ -72,25 +76,25 @@ class FramedAvroDecoder(Decoder):
         lookup = lookup_table(
             messages.sparkSession, versions, "topic string, schema_id string, registered boolean, choice int"
         )
-        framed = with_columns(messages, schema_id=FRAME_ID).join(lookup, ["topic", "schema_id"], "left")
+        framed = with_columns(messages, schema_id=frame_id("body")).join(lookup, ["topic", "schema_id"], "left")
 
         views = {"stamp": StructType.fromDDL(_STAMP_FIELDS)}
         if self.record_type is not None:
             views["record"] = self.record_type
-        body = decoded(f"substring(payload, {_FRAME_BYTES + 1})", "choice", list(pairs), **views)
+        avro = decoded(f"substring(body, {_FRAME_BYTES + 1})", "choice", list(pairs), **views)
         return with_columns(
-            framed.withColumn("body", body),
-            record="body.record" if "record" in views else "NULL",
+            framed.withColumn("avro", avro),
+            record="avro.record" if "record" in views else "NULL",
             failure="""CASE WHEN schema_id IS NULL THEN 'bad_frame'
                             WHEN registered IS NULL THEN 'unknown_schema' ELSE 'malformed' END""",
             problem="""CASE WHEN schema_id IS NULL THEN 'the payload does not begin with a zero byte and a schema id'
                             WHEN registered IS NULL THEN 'schema ' || schema_id || ' is not registered for the topic'
                             WHEN choice IS NULL THEN 'schema ' || schema_id || ' is not a usable Avro schema'
-                            ELSE body.problem END""",
-            stated_ms="coalesce(body.stamp.header.time, body.stamp.timestamp)",
-            stated_by="IF(body.stamp.header.time IS NULL, 'field', 'header')",
-            server="body.stamp.header.server",
-            service="body.stamp.header.service",
+                            ELSE avro.problem END""",
+            stated_ms="coalesce(avro.stamp.header.time, avro.stamp.timestamp)",
+            stated_by="IF(avro.stamp.header.time IS NULL, 'field', 'header')",
+            server="avro.stamp.header.server",
+            service="avro.stamp.header.service",
         )
 
 

@@ -8,7 +8,7 @@ from logwharf.formats.decoder import Decoder
 from logwharf.frames import computed_once, with_columns
 from logwharf.functions.clock import usable_time
 from logwharf.functions.sql import identifier, literal
-from logwharf.functions.strict_json import is_json_number, strict_json
+from logwharf.functions.strict_json import is_json_number, is_json_text, strict_object
 from logwharf.functions.text import integer, utf8_text
 from logwharf.sources.catalog import JSON, Catalog, Topic
 
@@ -20,8 +20,8 @@ _ACCESS_LOG_SHAPE = r"\A\[\d\d/[A-Za-z]{3}/\d{4}(:\d\d){3} [+-]\d{4}\]\z"
 
 
 def _time_member(topic: Topic) -> str:
-    document = strict_json("text", f"struct<{identifier(topic.time_field)}: variant>")
-    return f"CAST({document} AS struct<time: variant>)"
+    document = strict_object("text", f"{identifier(topic.time_field)}: variant")
+    return f"CAST({document} AS struct<time: variant, unused: string>)"
 
 
 def _stated_ms(topic: Topic) -> str:
@@ -39,16 +39,12 @@ class JsonDecoder(Decoder):
         super().__init__(self.catalog.known_topics)
 
     def parse(self, messages: DataFrame) -> DataFrame:
-        texts = with_columns(messages, text=utf8_text("payload"))
+        texts = with_columns(messages, text=utf8_text("body"))
         parsed = computed_once(texts, document=self.catalog.per_topic(_time_member))
-        timed = with_columns(
-            parsed,
-            time_text="try_cast(document.time AS STRING)",
-            time_number=f"IF({is_json_number('document.time')}, try_cast(document.time AS BIGINT),"
-            f" {integer('try_cast(document.time AS STRING)')})",
-        )
+        timed = with_columns(parsed, time_text=f"IF({is_json_text('document.time')}, string(document.time), NULL)")
+        number = f"IF({is_json_number('document.time')}, try_cast(document.time AS BIGINT), {integer('time_text')})"
         return with_columns(
-            timed,
+            with_columns(timed, time_number=number),
             record="named_struct('record_text', text)",
             stated_ms=self.catalog.per_topic(_stated_ms),
             problem="""CASE WHEN text IS NULL THEN 'the payload is not valid UTF-8'

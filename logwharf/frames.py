@@ -36,9 +36,9 @@ def aggregate(frame: DataFrame, keys: Iterable[str], **measures: str) -> DataFra
     return frame.groupBy(*map(F.expr, keys)).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames with the same columns."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of one or more frames, by column name; with ``fill_missing``, null where a frame lacks one."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

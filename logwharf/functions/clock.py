@@ -71,11 +71,6 @@ def minute_text(wall_ms: str) -> str:
     return f"concat(string({date_of(wall_ms)}), ' ', {hour}, ':', {minute})"
 
 
-def day_path(day: str) -> str:
-    """A date as ``yyyy/MM/dd``."""
-    return f"replace(string({day}), '-', '/')"
-
-
 def hour_path(wall_ms: str) -> str:
     """A wall-clock time as ``yyyy/MM/dd/HH``."""
-    return f"concat({day_path(date_of(wall_ms))}, '/', {_two_digits(wall_ms, HOUR_MS, DAY_MS)})"
+    return f"concat(replace(string({date_of(wall_ms)}), '-', '/'), '/', {_two_digits(wall_ms, HOUR_MS, DAY_MS)})"

@@ -5,7 +5,7 @@ All paths are relative to the root of the store.
 
 from __future__ import annotations
 
-from logwharf.functions.clock import DEFAULT_ZONE, day_path, hour_path, wall_clock
+from logwharf.functions.clock import DEFAULT_ZONE, hour_path, wall_clock
 from logwharf.functions.sql import literal
 
 HOURLY = "hourly"
@@ -17,11 +17,6 @@ def hour_folder(name: str, ms: str, zone: str = DEFAULT_ZONE) -> str:
     return f"concat(replace({name}, '.', '_'), '/{HOURLY}/', {hour_path(wall_clock(ms, zone))})"
 
 
-def day_folder(topic: str, layer: str, day: str) -> str:
-    """The folder of a topic's day in a layer."""
-    return f"concat({topic}, '/', {layer}, '/', {day_path(day)})"
-
-
 def leading_segments(path: str, count: int | str) -> str:
     """The first segments of a path, joined by slashes."""
     return f"substring_index({path}, '/', {count})"
@@ -37,9 +32,14 @@ def folder_depth(path: str) -> str:
     return f"(octet_length({path}) - octet_length(replace({path}, '/', '')))"
 
 
+def file_name_of(path: str) -> str:
+    """The last segment of a path."""
+    return f"substring_index({path}, '/', -1)"
+
+
 def parent_folder(path: str) -> str:
     """The folder that directly holds a file; empty at the root."""
-    return leading_segments(path, folder_depth(path))
+    return f"string(substring(binary({path}), 1, octet_length({path}) - octet_length({file_name_of(path)}) - 1))"
 
 
 def folder_day(path: str) -> str:
@@ -48,11 +48,6 @@ def folder_day(path: str) -> str:
     return f"IF({in_day_folder}, try_cast(replace(right({leading_segments(path, 5)}, 10), '/', '-') AS DATE), NULL)"
 
 
-def file_day(path: str) -> str:
-    """The date of the day folder that a file lies in; null for a stray."""
-    return f"IF({leading_segments(path, 5)} = {path}, NULL, {folder_day(path)})"
-
-
 def starts_hidden(name: str) -> str:
     """Whether a name begins with a dot or an underscore."""
     return f"(startswith({name}, '.') OR startswith({name}, '_'))"

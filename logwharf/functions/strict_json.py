@@ -5,23 +5,31 @@ from __future__ import annotations
 from logwharf.functions.sql import literal
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"
+_SEAL = "_logwharf_seal"
 
 
-def strict_json(text: str, sql_type: str) -> str:
-    """The text as a value of the type, or null unless all of it is exactly one such JSON value.
+def strict_object(text: str, members: str, in_array: bool = False) -> str:
+    """The text as a struct of the members, or null unless all of it is exactly one JSON object that fits them.
 
-    ``from_json`` alone ignores whatever follows the first value and keeps half-parsed results. So the
-    text is parsed between two members named after its own hash, which it cannot forge: both are found,
-    with one value between them, only if the text is complete and holds nothing else.
+    With ``in_array`` it must be one array of such objects instead. Declare a member as ``variant`` to learn
+    its JSON type, or to tell a missing member from a null one. Each struct has one more field, to be ignored.
 
-    Declare a member as ``variant`` to learn its JSON type, or to tell a missing member from a null one.
+    ``from_json`` alone ignores whatever follows the first value and keeps half-parsed results. So the text
+    is parsed as the middle element of an array, between two seals that hold its hash and that it therefore
+    cannot forge. Both are found, with one value between them, only if the text is that and nothing else.
     """
-    seal = f"string(xxhash64({text}))"
-    enclosed = f"""concat('{{"body":{{"<', {seal}, '":[', {text}, '],">', {seal}, '":[]}}}}')"""
-    parsed = f"from_json({enclosed}, {literal(f'body map<string, array<{sql_type}>>, bad string')}, {_OPTIONS})"
-    values = "get(map_values(doc.body), 0)"
-    whole = f"doc.bad IS NULL AND map_keys(doc.body) = array('<' || {seal}, '>' || {seal}) AND size({values}) = 1"
-    return f"transform(array({parsed}), doc -> IF({whole}, get({values}, 0), NULL))[0]"
+    element, opening, closing = f"struct<{members}, {_SEAL}: string>", f'{{"{_SEAL}":', "}"
+    seals = [f"get(doc.body, {place})" for place in (0, 2)]
+    if in_array:
+        element, opening, closing = f"array<{element}>", f"[{opening}", f"{closing}]"
+        seals = [f"get({seal}, 0)" for seal in seals]
+    digest = f"string(xxhash64({text}))"
+    seal = f"""'{opening}"', {digest}, '"{closing}'"""
+    enclosed = f"""concat('{{"body":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
+    parsed = f"from_json({enclosed}, {literal(f'body array<{element}>, bad string')}, {_OPTIONS})"
+    sealed = f"{seals[0]}.{_SEAL} = {seals[1]}.{_SEAL} AND {seals[0]}.{_SEAL} = {digest}"
+    checked = f"transform(array({parsed}), doc -> IF(doc.bad IS NULL AND {sealed}, doc.body[1], NULL))[0]"
+    return f"IF({text} IS NULL, NULL, {checked})"
 
 
 def is_json_text(variant: str) -> str:

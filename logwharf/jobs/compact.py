@@ -18,7 +18,7 @@ from logwharf.formats.avro_schema import widest_type
 from logwharf.frames import aggregate, collect_small, local_frame, lookup_table, union_all, with_columns
 from logwharf.functions.paths import DAILY, HOURLY, leading_segments
 from logwharf.operators.compaction import DayWindow, FileSizing, day_states
-from logwharf.operators.conversion import convert_records, field_type
+from logwharf.operators.conversion import conversion_to, field_type
 from logwharf.operators.dedup import RecordKey, count_copies, deduplicate
 from logwharf.operators.layers import in_data_files
 from logwharf.operators.partitioning import with_record_fields
@@ -33,9 +33,7 @@ _log = logging.getLogger(__name__)
 
 _REPORT_COLUMNS = """topic string, day date, action string, records_in bigint, records_out bigint,
     repeated_keys bigint, error string"""
-_DAILY_FOLDER_OF_FILE = (
-    f"concat({leading_segments('file_path', 1)}, '/{DAILY}/', right({leading_segments('file_path', 5)}, 10))"
-)
+_DAILY_FOLDER = f"concat({leading_segments('folder', 1)}, '/{DAILY}/', right({leading_segments('folder', 5)}, 10))"
 
 
 @dataclass(frozen=True)
@@ -151,7 +149,8 @@ class CompactionJob:
             store.read(SCHEMA_ID, [day.newest_file for day in days if day.newest_file.startswith(day.folder(layer))])
             for store, layer in self._layers
         )
-        stated = dict(collect_small(aggregate(newest, ["file_path"], schema_id="max(record._schema_id)"), "days"))
+        files = aggregate(newest, ["folder || '/' || file_name AS file_path"], schema_id="max(record._schema_id)")
+        stated = dict(collect_small(files, "days"))
         for day in days:
             version = self.catalog.registry.find(self._registry_topic(day.topic), stated.get(day.newest_file) or "")
             day.target = version if version and version.schema else None
@@ -162,7 +161,7 @@ class CompactionJob:
         record_type = widest_type([self.record_type, *registered, StructType.fromDDL(f"{ORIGIN}, {SCHEMA_ID}")])
         key = RecordKey(tuple(path for path in self.settings.key if field_type(record_type, path)), keep_keyless=True)
         files = union_all(store.read(record_type, [day.folder(layer) for day in days]) for store, layer in self._layers)
-        rows = files.selectExpr(f"{_DAILY_FOLDER_OF_FILE} AS folder", "record")
+        rows = files.selectExpr(f"{_DAILY_FOLDER} AS folder", "record")
 
         counts = {folder: numbers for folder, *numbers in collect_small(count_copies(rows, key), "days")}
         kept = deduplicate(rows, key)
@@ -177,8 +176,9 @@ class CompactionJob:
         targets = [(day.folder(), day.target.topic, day.target.schema_id) for day in days]
         lookup = lookup_table(self.source.spark, targets, "folder string, topic string, target_id string")
         versioned = with_columns(rows.join(lookup, "folder"), schema_id="record._schema_id", origin="record._origin")
-        converted = convert_records(versioned, self.catalog.registry, days[0].target.schema)
-        return with_record_fields(converted, _origin="origin", _schema_id="target_id")
+        numbered, schemas = self.catalog.registry.with_schema_number(versioned)
+        record = conversion_to(days[0].target.schema, schemas, rows.schema["record"].dataType).record
+        return with_record_fields(with_columns(numbered, record=record), _origin="origin", _schema_id="target_id")
 
 
 def _isolating_failures(work: Callable[[Sequence[PlannedDay]], None], days: Sequence[PlannedDay]) -> None:
@@ -222,7 +222,7 @@ def merge_into_days(store: Store, rows: DataFrame, key: RecordKey) -> list[str]:
     recover(store)
     folders = [row.folder for row in collect_small(rows.selectExpr("folder").distinct(), "folders")]
     held = store.read(rows.schema["record"].dataType, folders)
-    held = held.selectExpr(f"{leading_segments('file_path', 5)} AS folder", "record")
+    held = held.selectExpr(f"{leading_segments('folder', 5)} AS folder", "record")
     staging = Staging.begin(store)
     staging.write(deduplicate(held.union(rows.selectExpr("folder", "record")), key))
     staging.seal(replace=folders)

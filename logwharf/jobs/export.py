@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from logwharf.formats.dispatch import avro_decoders
-from logwharf.frames import union_all, with_columns
+from logwharf.frames import collect_small, with_columns
 from logwharf.functions.clock import DEFAULT_ZONE, date_of, wall_clock
 from logwharf.functions.paths import escaped_name
 from logwharf.functions.sql import first_match, literal, one_of
-from logwharf.operators.conversion import convert_records
+from logwharf.operators.conversion import conversion_to
 from logwharf.session import concurrently
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.file_formats import PARQUET, avro_files
@@ -46,31 +45,37 @@ def export_avro(
 
 def export_in_schema(
     records: DataFrame, registry: SchemaRegistry, store: Store, target_ids: Mapping[str, str] | None = None
-) -> list[DataFrame]:
+) -> tuple[DataFrame, list[str]]:
     """Rewrite stored records, a folder per topic, in the topic's latest schema or the one ``target_ids`` names.
 
-    Records that cannot be converted go to the store's quarantine with their ``problem``. Returns the
-    converted rows, with their ``target_schema_id``, as one frame per distinct target schema.
+    Records that cannot be converted go to the store's quarantine with their ``problem``. Returns the converted
+    rows with their ``target_schema_id``, and the columns that hold their records, one per target schema.
     """
-    targets = defaultdict(dict)
-    for topic in registry.topics:
-        if (version := registry.find(topic, (target_ids or {}).get(topic))) and version.schema:
-            targets[version.schema][topic] = version.schema_id
-    untargeted = records.where(f"NOT {one_of('topic', (topic for ids in targets.values() for topic in ids))}")
-    rejected = [with_columns(untargeted, original="record", problem="'the target schema is not registered'")]
-    converted = []
-    for schema, ids in targets.items():
-        target_id = first_match((f"topic = {literal(topic)}", literal(ids[topic])) for topic in ids)
-        own = with_columns(records.where(one_of("topic", ids)), original="record", target_schema_id=target_id)
-        outcome = convert_records(own, registry, schema)
-        converted.append(with_columns(outcome.where("problem IS NULL"), folder="topic"))
-        rejected.append(outcome.where("problem IS NOT NULL"))
+    topics = [row.topic for row in collect_small(records.selectExpr("topic").distinct(), "topics")]
+    versions = [registry.find(topic, (target_ids or {}).get(topic)) for topic in topics]
+    targets = [version for version in versions if version and version.schema]
+    numbered, schemas = registry.with_schema_number(records)
+    columns, problems = {}, []
+    for number, schema in enumerate(dict.fromkeys(target.schema for target in targets)):
+        applies = one_of("topic", (target.topic for target in targets if target.schema == schema))
+        conversion = conversion_to(schema, schemas, records.schema["record"].dataType)
+        columns[f"converted_{number}"] = (applies, conversion.record)
+        problems.append((applies, conversion.problem))
+    outcome = with_columns(
+        numbered,
+        target_schema_id=first_match(((one_of("topic", [t.topic]), literal(t.schema_id)) for t in targets), "''"),
+        problem=first_match(problems, "'the target schema is not registered'"),
+        **{column: f"IF({applies}, {record}, NULL)" for column, (applies, record) in columns.items()},
+    )
 
-    entry = "struct(topic, file_path, schema_id, problem, original) AS record"
-    report = union_all(rows.selectExpr(f"'{QUARANTINE}' AS folder", entry) for rows in rejected)
-    staging = Staging.begin(store)
-    writes = [partial(staging.write, rows) for rows in converted]
-    concurrently(store.spark, [*writes, partial(staging.write, report, file_format=PARQUET)])
+    staging, converted = Staging.begin(store), outcome.where("problem IS NULL")
+    entry = "struct(topic, file_path, schema_id, problem, record) AS record"
+    rejected = outcome.where("problem IS NOT NULL").selectExpr(f"'{QUARANTINE}' AS folder", entry)
+    writes = [
+        partial(staging.write, converted.where(applies).selectExpr("topic AS folder", f"{record} AS record"))
+        for applies, record in columns.values()
+    ]
+    concurrently(store.spark, [*writes, partial(staging.write, rejected, file_format=PARQUET)])
     staging.seal()
     staging.publish()
-    return converted
+    return converted, list(columns)

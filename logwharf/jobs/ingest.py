@@ -15,7 +15,7 @@ from logwharf.formats.dispatch import envelopes
 from logwharf.frames import broadcast_if_small, collect_small, union_all
 from logwharf.functions.clock import DEFAULT_ZONE, HOUR_MS, MINUTE_MS, epoch_ms
 from logwharf.functions.messages import POSITION
-from logwharf.jobs.landing import Lane, land, standard_lanes
+from logwharf.jobs.landing import Landing
 from logwharf.operators.audit import count_events, with_audit_source
 from logwharf.operators.offsets import merge_offsets, plan_offsets, slice_of
 from logwharf.operators.outcomes import partition_counters, with_outcome
@@ -80,11 +80,11 @@ class IngestSettings:
         """The least event time that is still landed."""
         return None if self.max_age_hours is None else epoch_ms(now - timedelta(hours=self.max_age_hours))
 
-    def lanes(self, catalog: Catalog) -> list[Lane]:
+    def landing(self, catalog: Catalog) -> Landing:
         """The built-in decoders with the partitioners that these settings choose."""
         by_topic = partial(by_topic_settings, catalog=catalog)
         partitioner = by_topic if self.topic_partitioning else partial(by_hour, zone=self.zone)
-        return standard_lanes(catalog, partitioner, partial(by_ad_table, zone=self.zone) if self.route_ads else None)
+        return Landing.standard(catalog, partitioner, partial(by_ad_table, zone=self.zone) if self.route_ads else None)
 
 
 @dataclass
@@ -93,7 +93,7 @@ class IngestJob:
 
     A run has three phases. ``stage`` writes everything out of sight, ``publish`` moves the data into the
     destination, and ``commit`` writes the offsets and enters the run in the history. The history must be
-    on the destination's file system. ``lanes`` replaces the built-in decoders and partitioners.
+    on the destination's file system. ``landing`` replaces the built-in decoders and partitioners.
     """
 
     log: MessageLog
@@ -101,7 +101,7 @@ class IngestJob:
     destination: Store
     history: RunHistory
     settings: IngestSettings = IngestSettings()
-    lanes: Callable[[Catalog], Sequence[Lane]] | None = None
+    landing: Callable[[Catalog], Landing] | None = None
 
     def run(self, now: datetime) -> str:
         """Settle any run that died, do one run, and return its name."""
@@ -166,8 +166,8 @@ class IngestJob:
     def _staging(self, run_name: str) -> Staging:
         return Staging(self.destination, self.history.path(run_name, "staging"))
 
-    def _lanes(self, catalog: Catalog) -> Sequence[Lane]:
-        return (self.lanes or self.settings.lanes)(catalog)
+    def _landing(self, catalog: Catalog) -> Landing:
+        return (self.landing or self.settings.landing)(catalog)
 
     def _within_limits(self, ranges: DataFrame, catalog: Catalog, cutoff_ms: int | None) -> DataFrame:
         """Cut the ranges by each limit in turn, so that each looks only at what the ones before it left."""
@@ -178,7 +178,7 @@ class IngestJob:
             return window_stops(times, int(settings.pull_hours * HOUR_MS))
 
         def out_of_files(messages: DataFrame) -> DataFrame:
-            outputs = union_all(_files_written(lane, messages, cutoff_ms) for lane in self._lanes(catalog))
+            outputs = _files_written(self._landing(catalog), messages, cutoff_ms)
             return open_file_stops(outputs, [settings.max_open_files])
 
         limits = [
@@ -206,9 +206,8 @@ class IngestJob:
             path = self.history.path(run_name, f"counts/{number}")
             write_count_files(count_events(landed, audit_ms), path, audit_ms, epoch_ms(now))
 
-        land(
+        self._landing(catalog.of_topics(topics)).stage(
             self.log.read(ranges, topics),
-            self._lanes(catalog.of_topics(topics)),
             staging,
             run_name,
             self.settings.cutoff_ms(now),
@@ -216,7 +215,10 @@ class IngestJob:
         )
 
 
-def _files_written(lane: Lane, messages: DataFrame, cutoff_ms: int | None) -> DataFrame:
-    """The ``folder`` and ``bucket`` of every output that a lane would write, with its message's position."""
-    outputs = lane.partitioner(with_outcome(lane.decoder(messages), cutoff_ms).where("outcome = 'landed'"))
-    return outputs.selectExpr(*POSITION, "folder", "bucket" if "bucket" in outputs.columns else "0 AS bucket")
+def _files_written(landing: Landing, messages: DataFrame, cutoff_ms: int | None) -> DataFrame:
+    """The ``folder`` and ``bucket`` of every row that landing would write, with its message's position."""
+    judged = with_outcome(landing.decoder(messages), cutoff_ms)
+    return union_all(
+        outputs.selectExpr(*POSITION, "folder", "bucket" if "bucket" in outputs.columns else "0 AS bucket")
+        for outputs in (landing.outputs(judged, column) for column in landing.partitioners)
+    )

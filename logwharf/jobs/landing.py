@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from logwharf.formats.ad_tsv import AdLogDecoder
-from logwharf.formats.decoder import ENVELOPE, Decoder
+from logwharf.formats.decoder import Decoder, decode_together, record_column
 from logwharf.formats.dispatch import record_decoders
-from logwharf.frames import union_all, with_columns
 from logwharf.functions.messages import POSITION
-from logwharf.functions.sql import literal, struct_of
+from logwharf.functions.sql import identifier, literal, struct_of
 from logwharf.operators.outcomes import with_outcome
 from logwharf.operators.partitioning import by_hour, with_record_fields
-from logwharf.session import concurrently
+from logwharf.session import concurrently, session_setting
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.file_formats import PARQUET
 from logwharf.sources.staging import Staging
@@ -29,69 +28,78 @@ _NOT_QUARANTINED = ("outcome", "event_ms", "time_origin", "server", "service")
 
 
 @dataclass(frozen=True)
-class Lane:
-    """How messages of one record type get into the store. Both steps can be any function of a DataFrame.
+class Landing:
+    """How messages become records in folders. Every step can be any function of a DataFrame.
 
-    ``decoder`` keeps the lane's messages and gives each a struct ``record``, its ``event_ms`` and a
-    ``reason`` for rejecting it, null if there is none; its other columns go to the quarantine with a
-    rejected message. ``partitioner`` gives each record a ``folder``, or several rows for several folders.
+    ``decoder`` gives each message its ``event_ms``, a ``reason`` for rejecting it (null if there is none)
+    and its record, as a struct in one column per record type; its other columns go to the quarantine with
+    a rejected message. ``partitioners`` has a step for each of those columns, which sees it as ``record``
+    and gives each row a ``folder``, or several rows for several folders. The store has the file format.
     """
 
     decoder: Step
-    partitioner: Step = by_hour
-
-
-def standard_lanes(catalog: Catalog, partitioner: Step = by_hour, ad_partitioner: Step | None = None) -> list[Lane]:
-    """A lane for each record type among the known topics. Ad server topics may have their own partitioner."""
-    return [
-        Lane(
-            partial(_whole_records, decoder, catalog),
-            ad_partitioner if ad_partitioner and isinstance(decoder, AdLogDecoder) else partitioner,
-        )
-        for decoder in record_decoders(catalog)
-    ]
-
-
-def _whole_records(decoder: Decoder, catalog: Catalog, messages: DataFrame) -> DataFrame:
-    records = decoder(messages).selectExpr(*ENVELOPE, "record")
-    return with_record_fields(records, _schema_id=catalog.of_topics(decoder.topics).latest_schema_id)
-
-
-def land(
-    messages: DataFrame,
-    lanes: Sequence[Lane],
-    staging: Staging,
-    run_name: str,
-    cutoff_ms: int | None = None,
-    bookkeeping: Sequence[Callable[[DataFrame], object]] = (),
-) -> None:
-    """Stage the good messages from the cutoff on in their folders, and the rejected ones in the quarantine.
-
-    Each ``bookkeeping`` action is given one row per message with its ``outcome``. Nothing is visible until
-    the caller seals and publishes the staging. The decoded messages are cached with their lineage, so a
-    lost executor only costs decoding its share again.
-    """
-    if not lanes:
-        return
-    spark = messages.sparkSession
-    cached: list[DataFrame] = []
-
-    def stage_records(lane: Lane) -> DataFrame:
-        judged = with_outcome(lane.decoder(messages), cutoff_ms).persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(judged)
-        named = with_columns(judged, run_name=literal(run_name))
-        origin = struct_of(name for name in (*POSITION, "event_ms", "run_name") if name in named.columns)
-        staging.write(with_record_fields(lane.partitioner(named.where("outcome = 'landed'")), _origin=origin))
-        return named.drop("record")
-
-    def stage_quarantine(ledger: DataFrame) -> None:
-        entry = struct_of(name for name in ledger.columns if name not in _NOT_QUARANTINED)
-        rejected = ledger.where("reason IS NOT NULL").selectExpr(f"'{QUARANTINE}' AS folder", f"{entry} AS record")
-        staging.write(rejected, file_format=PARQUET)
-
-    try:
-        ledger = union_all(concurrently(spark, [partial(stage_records, lane) for lane in lanes]))
-        concurrently(spark, [partial(action, ledger) for action in (stage_quarantine, *bookkeeping)])
-    finally:
-        for frame in cached:
-            frame.unpersist()
+    partitioners: Mapping[str, Step] = field(default_factory=lambda: {"record": by_hour})
+
+    @classmethod
+    def standard(
+        cls,
+        catalog: Catalog,
+        partitioner: Step = by_hour,
+        ad_partitioner: Step | None = None,
+        more_decoders: Sequence[Decoder] = (),
+    ) -> Landing:
+        """The built-in decoders of the known topics, and any others. Ad topics may have their own partitioner."""
+        decoders = [*record_decoders(catalog), *more_decoders]
+
+        def place(decoder: Decoder, records: DataFrame) -> DataFrame:
+            versioned = with_record_fields(records, _schema_id=catalog.of_topics(decoder.topics).latest_schema_id)
+            return (ad_partitioner if ad_partitioner and isinstance(decoder, AdLogDecoder) else partitioner)(versioned)
+
+        partitioners = {record_column(number): partial(place, decoder) for number, decoder in enumerate(decoders)}
+        return cls(partial(decode_together, decoders=decoders), partitioners)
+
+    def outputs(self, judged: DataFrame, column: str) -> DataFrame:
+        """The rows to write of one record type, from decoded messages that have their ``outcome``."""
+        envelope = [identifier(name) for name in judged.columns if name not in self.partitioners]
+        records = judged.where(f"outcome = 'landed' AND {column} IS NOT NULL")
+        return self.partitioners[column](records.selectExpr(*envelope, f"{column} AS record"))
+
+    def stage(
+        self,
+        messages: DataFrame,
+        staging: Staging,
+        run_name: str,
+        cutoff_ms: int | None = None,
+        bookkeeping: Sequence[Callable[[DataFrame], object]] = (),
+    ) -> None:
+        """Stage the good messages from the cutoff on in their folders, and the rejected ones in the quarantine.
+
+        Each ``bookkeeping`` action is given one row per message with its ``outcome``. Nothing is visible
+        until the caller seals and publishes the staging. The decoded messages are cached with their lineage,
+        so a lost executor only costs decoding its share again.
+        """
+        if not self.partitioners:
+            return
+        spark = messages.sparkSession
+        # Most of the bytes are records, which the cache's column encodings cannot shrink but would slow down.
+        with session_setting(spark, "spark.sql.inMemoryColumnarStorage.compressed", False):
+            decoded = self.decoder(messages).persist(StorageLevel.MEMORY_AND_DISK)
+            judged = with_outcome(decoded, cutoff_ms).selectExpr("*", f"{literal(run_name)} AS run_name")
+            ledger = judged.drop(*self.partitioners)
+            actions = [partial(self._stage_records, judged, column, staging) for column in self.partitioners]
+            actions += [partial(_stage_quarantine, ledger, staging), *(partial(keep, ledger) for keep in bookkeeping)]
+            try:
+                decoded.count()
+                concurrently(spark, actions)
+            finally:
+                decoded.unpersist()
+
+    def _stage_records(self, judged: DataFrame, column: str, staging: Staging) -> None:
+        origin = struct_of(name for name in (*POSITION, "event_ms", "run_name") if name in judged.columns)
+        staging.write(with_record_fields(self.outputs(judged, column), _origin=origin))
+
+
+def _stage_quarantine(ledger: DataFrame, staging: Staging) -> None:
+    entry = struct_of(name for name in ledger.columns if name not in _NOT_QUARANTINED)
+    rejected = ledger.where("reason IS NOT NULL").selectExpr(f"'{QUARANTINE}' AS folder", f"{entry} AS record")
+    staging.write(rejected, file_format=PARQUET)

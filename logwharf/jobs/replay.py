@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from logwharf.formats.decoder import ENVELOPE, Decoder
+from logwharf.formats.decoder import Decoder
 from logwharf.frames import aggregate, broadcast_if_small, collect_small, with_columns
 from logwharf.functions.messages import POSITION
 from logwharf.functions.paths import hour_folder
-from logwharf.jobs.landing import Lane, land, standard_lanes
+from logwharf.jobs.landing import Landing
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.staging import Staging
 from logwharf.sources.store import Store
@@ -22,7 +22,7 @@ class _NoDecoder(Decoder):
 
     def parse(self, messages: DataFrame) -> DataFrame:
         problem = "'the topic has no payload format or no schema'"
-        return with_columns(messages, record="struct(payload)", failure="'no_decoder'", problem=problem)
+        return with_columns(messages, record="struct(body)", failure="'no_decoder'", problem=problem)
 
 
 def replay_errors(errors: DataFrame, log: DataFrame, catalog: Catalog, destination: Store, state: str) -> DataFrame:
@@ -39,9 +39,8 @@ def replay_errors(errors: DataFrame, log: DataFrame, catalog: Catalog, destinati
     found = materialize(log.join(wanted, list(POSITION), "left_semi"))
 
     topics = {row.topic for row in collect_small(found.selectExpr("topic").distinct(), "topics")}
-    lanes = standard_lanes(catalog.of_topics(topics))
-    if unknown := topics - set(catalog.known_topics):
-        lanes.append(Lane(lambda messages: _NoDecoder(unknown)(messages).selectExpr(*ENVELOPE, "record")))
+    unknown = topics - set(catalog.known_topics)
+    landing = Landing.standard(catalog.of_topics(topics), more_decoders=[_NoDecoder(unknown)] if unknown else [])
 
     attempt = Workspace(spark, state, "replay")
     staging = Staging(destination, attempt.root)
@@ -50,7 +49,7 @@ def replay_errors(errors: DataFrame, log: DataFrame, catalog: Catalog, destinati
         folder = f"IF(outcome = 'landed', {hour_folder('topic', 'event_ms')}, NULL) AS folder"
         write_table(ledger.selectExpr(*POSITION, folder), attempt.path("tried"))
 
-    land(found, lanes, staging, attempt.root.rpartition("/")[2], bookkeeping=[note_tried])
+    landing.stage(found, staging, attempt.root.rpartition("/")[2], bookkeeping=[note_tried])
     staging.seal()
 
     tried = aggregate(_tried(destination, state), POSITION, tries="count(*)", folder="max(folder)")

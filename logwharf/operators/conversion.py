@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
 from logwharf.formats.avro_schema import AvroField, AvroType
-from logwharf.frames import with_columns
 from logwharf.functions.sql import first_match, identifier, literal, named_struct, one_of, typed_literal
-from logwharf.sources.registry import SchemaRegistry
 
 _Versions = dict[int, AvroType]
 
@@ -24,27 +23,31 @@ def field_type(record_type: DataType, path: str) -> DataType | None:
     return record_type
 
 
-def field_or_null(rows: DataFrame, path: str, sql_type: str) -> str:
-    """SQL for a field of the rows' ``record``, or for null if their type lacks it."""
-    present = field_type(rows.schema["record"].dataType, path) is not None
-    return f"CAST({f'record.{path}' if present else 'NULL'} AS {sql_type})"
+def field_or_null(rows: DataFrame, columns: Iterable[str], path: str, sql_type: str) -> str:
+    """SQL for a field of whichever of the record columns is filled; null where its type lacks the field."""
+    holders = [f"{column}.{path}" for column in columns if field_type(rows.schema[column].dataType, path)]
+    return f"coalesce({', '.join(f'CAST({value} AS {sql_type})' for value in holders or ['NULL'])})"
 
 
-def convert_records(rows: DataFrame, registry: SchemaRegistry, target: AvroType) -> DataFrame:
-    """Give each ``record`` exactly the target's fields, going by the version its ``topic`` and ``schema_id`` name.
+class Conversion(NamedTuple):
+    """SQL for a converted record, and for why its conversion is not sound, which is null if it is."""
+
+    record: str
+    problem: str
+
+
+def conversion_to(target: AvroType, schemas: Sequence[AvroType], held: StructType) -> Conversion:
+    """Give exactly the target's fields to a ``record`` of type ``held`` that is in ``schemas[schema_number]``.
 
     Fields that a record's version lacks take the target's default, at any depth of nested records. Shared
     fields keep their values, nulls included, and their column's type, so nothing is ever narrowed.
-    ``problem`` says why a conversion is not sound, and is null if it is.
     """
-    numbered, schemas = registry.with_schema_number(rows)
     versions = dict(enumerate(schemas))
     problems = [("schema_number IS NULL", "'the schema of the record is not registered'")]
     for path, lacking in _required_fields(versions, target, "record"):
         enclosed = f"{one_of('schema_number', lacking)} AND {path.rpartition('.')[0]} IS NOT NULL"
         problems.append((enclosed, literal(f"{path.replace('`', '')} is missing and has no default")))
-    record = _converted("record", rows.schema["record"].dataType, versions, target)
-    return with_columns(numbered, record=record, problem=first_match(problems)).drop("schema_number")
+    return Conversion(_converted("record", held, versions, target), first_match(problems))
 
 
 def _record_in(schema: AvroType) -> AvroType | None:

@@ -99,14 +99,22 @@ def resent_messages(log: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
         f"{block_of('msg_offset', block_bits)} AS block",
         f"{APPENDED_MS} AS appended_ms",
     )
-    whole_block = over(in_block, ["msg_offset"], "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    numbered = with_columns(messages, place=f"row_number() {over(in_block, ['msg_offset'])}", size=f"count(*) {whole_block}")
-    blocks = numbered.where("place = 1").selectExpr(
+    # Stating what the join below implies makes both its sides the same plan, so they share this one shuffle.
+    shuffled = messages.where(" AND ".join(f"{name} IS NOT NULL" for name in in_block)).repartition(*in_block)
+    blocks = aggregate(
+        shuffled, in_block, size="count(*)", least_offset="min(msg_offset)", its_ms="min_by(appended_ms, msg_offset)"
+    )
+    carried = blocks.selectExpr(
         *in_block,
         "size",
         f"{sum_before('size', same, ['block'])} AS earlier",
-        f"first(msg_offset) {over(same, ['block'])} AS first_offset",
-        f"first(appended_ms) {over(same, ['block'])} AS first_ms",
+        f"first(least_offset) {over(same, ['block'])} AS first_offset",
+        f"first(its_ms) {over(same, ['block'])} AS first_ms",
+    )
+    copies = shuffled.join(carried.where("earlier + size > 1"), in_block).selectExpr(
+        *POSITION,
+        "first_offset",
+        f"earlier + row_number() {over(in_block, ['msg_offset'])} AS copy_no",
+        "appended_ms - first_ms AS gap_ms",
     )
-    copies = numbered.drop("size").join(blocks.where("earlier + size > 1"), in_block).where("earlier + place > 1")
-    return copies.selectExpr(*POSITION, "first_offset", "earlier + place AS copy_no", "appended_ms - first_ms AS gap_ms")
+    return copies.where("copy_no > 1")

@@ -10,7 +10,7 @@ from logwharf.frames import aggregate, broadcast_if_small, computed_once, with_c
 from logwharf.functions.paths import (
     DAILY,
     HOURLY,
-    file_day,
+    folder_day,
     folder_depth,
     is_hidden,
     is_visible_with_ending,
@@ -27,13 +27,19 @@ COMBINED_READ_BYTES = 450 * 2**20
 
 
 def in_data_files(rows: DataFrame, ending: str = "avro") -> DataFrame:
-    """The rows whose ``file_path`` is a data file, with its ``topic``, ``layer`` and ``day``.
+    """The rows whose ``file_path`` is a data file, with its ``day_folder``, ``topic``, ``layer`` and ``day``.
 
     A data file lies in a day folder, is not hidden and has the ending.
     """
     visible = rows.where(is_visible_with_ending("file_path", ending))
-    dated = computed_once(visible, day=file_day("file_path")).where("day IS NOT NULL")
-    return with_columns(dated, topic=segment("file_path", 1), layer=segment("file_path", 2))
+    placed = computed_once(visible, day_folder=leading_segments("file_path", 5))
+    return in_day_folders(placed.where("day_folder <> file_path"))
+
+
+def in_day_folders(rows: DataFrame) -> DataFrame:
+    """The rows whose ``day_folder`` really is one, with its ``topic``, ``layer`` and ``day``."""
+    dated = computed_once(rows, day=folder_day("day_folder")).where("day IS NOT NULL")
+    return with_columns(dated, topic=segment("day_folder", 1), layer=segment("day_folder", 2))
 
 
 def data_files_of(records: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from logwharf.formats.framed_avro import FRAME_ID
+from logwharf.formats.framed_avro import frame_id
 from logwharf.frames import aggregate, lookup_table, with_columns
 from logwharf.functions.messages import APPENDED_MS, INTACT
 from logwharf.functions.sql import one_of
@@ -56,7 +56,7 @@ def schema_usage(log: DataFrame, catalog: Catalog) -> DataFrame:
     registry, topics = catalog.registry, [topic.name for topic in catalog.of_formats(AVRO).topics]
     used = aggregate(
         log.where(f"{one_of('topic', topics)} AND {INTACT}"),
-        ["topic", f"{FRAME_ID} AS schema_id"],
+        ["topic", f"{frame_id('payload')} AS schema_id"],
         messages="count(*)",
         last_seen_ms=f"max({APPENDED_MS})",
     )

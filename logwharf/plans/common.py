@@ -7,13 +7,12 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from logwharf.formats.dispatch import ad_decoder
-from logwharf.frames import broadcast_if_small
+from logwharf.frames import aggregate, broadcast_if_small
 from logwharf.functions.clock import epoch_ms, local_day
-from logwharf.functions.paths import DAILY, day_folder, parent_folder
-from logwharf.functions.sql import literal
+from logwharf.functions.paths import DAILY, leading_segments
 from logwharf.operators.ad_tables import route_ads
 from logwharf.operators.dedup import RecordKey
-from logwharf.operators.layers import in_data_files
+from logwharf.operators.layers import in_data_files, in_day_folders
 from logwharf.operators.offsets import last_committed, plan_offsets
 from logwharf.operators.pull_limits import corruption_stops, cut_ranges
 from logwharf.sources.message_log import LogTable
@@ -27,7 +26,7 @@ CUTOFF_MS = epoch_ms(NOW - timedelta(hours=MAX_AGE_HOURS))
 GLOBAL_RETENTION_DAYS = 90
 
 GUID_KEY = RecordKey(("header.guid",), keep_keyless=True)
-DAILY_FOLDER = day_folder("topic", literal(DAILY), "day")
+DAILY_FOLDER = f"concat(topic, '/{DAILY}/', right(day_folder, 10))"
 
 
 def stored_records(tables: Tables) -> DataFrame:
@@ -59,10 +58,10 @@ def ad_outputs(tables: Tables) -> DataFrame:
 
 def landed(store: Store, *fields: str) -> DataFrame:
     """The records in a store: their ``folder``, the columns of their origin, and the declared fields."""
-    records = store.read(", ".join([ORIGIN, *fields]))
-    return records.selectExpr(f"{parent_folder('file_path')} AS folder", "record._origin.*", "record.*")
+    return store.read(", ".join([ORIGIN, *fields])).selectExpr("folder", "record._origin.*", "record.*")
 
 
-def held_by_day(store: Store, fields: str, folders: list[str] | None = None) -> DataFrame:
-    """The declared fields of the records in a store's day folders, with their topic, layer and day."""
-    return in_data_files(store.read(fields, folders).selectExpr("file_path", "record.*"), store.format.ending)
+def sum_up_days(store: Store, fields: str, folders: list[str] | None = None, **measures: str) -> DataFrame:
+    """Measures over the declared fields of the records in each day folder, with its topic, layer and day."""
+    records = store.read(fields, folders).selectExpr(f"{leading_segments('folder', 5)} AS day_folder", "record.*")
+    return in_day_folders(aggregate(records, ["day_folder"], **measures))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from logwharf.frames import aggregate, lookup_table, with_columns
-from logwharf.functions.paths import DAILY, segment
+from logwharf.frames import aggregate, local_frame, lookup_table, union_all, with_columns
+from logwharf.functions.paths import DAILY
 from logwharf.functions.sql import struct_of
 from logwharf.functions.text import lower_hex
 from logwharf.jobs.compact import CompactionJob, CompactionSettings, compact_table, merge_into_days
@@ -15,7 +15,7 @@ from logwharf.operators.compaction import DayWindow, FileSizing, day_states
 from logwharf.operators.dedup import RecordKey, deduplicate
 from logwharf.operators.layers import DAY, IS_DAILY, IS_HOURLY
 from logwharf.operators.topics import is_selected
-from logwharf.plans.common import DAILY_FOLDER, GUID_KEY, TODAY, held_by_day, stored_records
+from logwharf.plans.common import DAILY_FOLDER, GUID_KEY, TODAY, stored_records, sum_up_days
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.file_formats import avro_files
 from logwharf.sources.snapshot import restore_dated_files, restore_day_folders, restore_tree, with_record
@@ -25,6 +25,7 @@ from logwharf.sources.tables import ACTIVITY_FIELDS, Tables
 NESTED_KEY = RecordKey(("header.member_id", "header.time", "entity.kind"))
 
 _GUID_AND_TIME = "header struct<guid: binary, time: bigint>"
+_RECORDS_AND_GUIDS = {"records": "count(*)", "distinct_guids": "count(DISTINCT header.guid)"}
 _EVENT_SPAN = {"first_event_ms": "min(header.time)", "last_event_ms": "max(header.time)"}
 
 
@@ -55,7 +56,7 @@ def daily_compaction_run(spark: SparkSession, folder: str) -> DataFrame:
     restore_dated_files(stored_records(tables), store)
     report = compaction_of(store, Catalog(registry=tables.registry)).run(TODAY)
     window = [day.path for day in store.day_folders(DAILY) if day.day in DayWindow.ending(TODAY)]
-    written = aggregate(held_by_day(store, _GUID_AND_TIME, window), DAY, written="count(*)")
+    written = sum_up_days(store, _GUID_AND_TIME, window, written="count(*)")
     return report.join(written, list(DAY), "left").selectExpr(
         *DAY, "action", "records_in", "IF(error IS NULL, written, raise_error(error)) AS records_out", "repeated_keys"
     )
@@ -75,12 +76,11 @@ def compaction_restart_after_crash(spark: SparkSession, folder: str) -> DataFram
             break
         staging.publish_folder(name)
 
-    second = compaction_of(store, Catalog(), days=0).run(TODAY).selectExpr(f"{DAILY_FOLDER} AS folder")
-    rebuilt = lookup_table(spark, [(name,) for name in staging.folders], "folder string").union(second).distinct()
-    daily = held_by_day(store, _GUID_AND_TIME, [f"{topic}/{DAILY}" for topic in store.topics()])
-    days = aggregate(daily, DAY, records="count(*)", distinct_guids="count(DISTINCT header.guid)")
-    marked = with_columns(days, folder=DAILY_FOLDER).join(with_columns(rebuilt, rebuilt="TRUE"), "folder", "left")
-    return marked.selectExpr(*DAY, "rebuilt IS NOT NULL AS rebuilt", "records", "distinct_guids")
+    second = compaction_of(store, Catalog(), days=0).run(TODAY)
+    first = layers.in_day_folders(local_frame(spark, [(name,) for name in staging.folders], "day_folder string"))
+    rebuilt = aggregate(union_all([first, second], fill_missing=True), DAY, attempts="count(*)")
+    days = sum_up_days(store, _GUID_AND_TIME, [f"{topic}/{DAILY}" for topic in store.topics()], **_RECORDS_AND_GUIDS)
+    return days.join(rebuilt, list(DAY), "left").selectExpr(*DAY, "attempts IS NOT NULL AS rebuilt", *_RECORDS_AND_GUIDS)
 
 
 def keyless_compaction_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,16 +89,11 @@ def keyless_compaction_run(spark: SparkSession, folder: str) -> DataFrame:
     hourly = stored_records(tables).where(IS_HOURLY)
     rows = with_columns(with_record(hourly), folder=DAILY_FOLDER)
     compact_table(rows, store, RecordKey(), tables.size_bytes("landed_records"))
-    sources = aggregate(hourly, DAY, source_files="count(DISTINCT file_path)")
-    contents = aggregate(
-        held_by_day(store, _GUID_AND_TIME),
-        DAY,
-        records="count(*)",
-        distinct_guids="count(DISTINCT header.guid)",
-        **_EVENT_SPAN,
-    )
-    files = aggregate(layers.in_data_files(store.listing(), store.format.ending), DAY, files_out="int(count(*))")
-    return sources.join(contents, list(DAY)).join(files, list(DAY))
+    files = layers.data_files_of(tables.read("landed_records")).where(IS_HOURLY)
+    sources = aggregate(files, DAY, source_files="count(DISTINCT file_path)")
+    contents = sum_up_days(store, _GUID_AND_TIME, **_RECORDS_AND_GUIDS, **_EVENT_SPAN).drop("day_folder", "layer")
+    written = aggregate(layers.in_data_files(store.listing(), store.format.ending), DAY, files_out="int(count(*))")
+    return sources.join(contents, list(DAY)).join(written, list(DAY))
 
 
 def late_arrival_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,11 +105,11 @@ def late_arrival_merge(spark: SparkSession, folder: str) -> DataFrame:
 
     in_merged = lookup_table(spark, [(name,) for name in merged_folders], "folder string")
     inputs = with_columns(daily.unionByName(late), folder=DAILY_FOLDER).join(in_merged, "folder")
-    event = [*DAY, "header.guid AS guid"]
+    event = ["folder AS day_folder", "header.guid AS guid"]
     copies = aggregate(inputs, event, late_copies=f"count_if({IS_HOURLY})", known=f"bool_or({IS_DAILY})")
-    merged = held_by_day(store, f"{_GUID_AND_TIME}, duration_ms bigint", merged_folders)
+    merged = store.read(f"{_GUID_AND_TIME}, duration_ms bigint", merged_folders).selectExpr("folder", "record.*")
     survivors = merged.selectExpr(*event, "header.time AS event_ms", "duration_ms")
-    return survivors.join(copies, [*DAY, "guid"]).selectExpr(
+    return layers.in_day_folders(survivors.join(copies, ["guid", "day_folder"])).selectExpr(
         *DAY,
         f"{lower_hex('guid')} AS guid",
         "CASE WHEN NOT known THEN 'inserted' WHEN late_copies = 0 THEN 'kept' ELSE 'matched' END AS outcome",
@@ -148,7 +143,7 @@ def custom_key_compaction(spark: SparkSession, folder: str) -> DataFrame:
     year = "coalesce(lpad(string(year(l_shipdate)), 4, '0'), 'undated')"
     rows = items.selectExpr(f"{year} AS folder", f"{struct_of(items.columns)} AS record")
     counts = compact_table(rows, store, RecordKey(("l_orderkey", "l_linenumber")), tables.size_bytes("lineitem"))
-    written = aggregate(store.read("l_orderkey bigint"), [f"{segment('file_path', 1)} AS folder"], written="count(*)")
+    written = aggregate(store.read("l_orderkey bigint"), ["folder"], written="count(*)")
     return counts.join(written, "folder").selectExpr(
         "folder", "records_in", "written AS records_out", "repeated_keys", "records_in - written AS removed"
     )
@@ -163,8 +158,9 @@ def recursive_data_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Restore the whole tree as Avro files, leftovers and strays included, and sum up what a scan finds per day."""
     store = Store.scratch(spark, avro_files("snappy"))
     restore_tree(Tables(spark, folder).read("landed_records"), store)
-    scanned = held_by_day(store, "header struct<time: bigint>, locale string")
-    return aggregate(scanned, ["topic", "layer", "day"], records="count(*)", with_locale="count(locale)", **_EVENT_SPAN)
+    measures = {"records": "count(*)", "with_locale": "count(locale)", **_EVENT_SPAN}
+    days = sum_up_days(store, "header struct<time: bigint>, locale string", store.visible_topics(), **measures)
+    return days.selectExpr("topic", "layer", "day", *measures)
 
 
 def merged_layer_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logwharf.formats.ad_tsv import AD_LAYOUT, with_positional_key
+from logwharf.formats.decoder import decode_together, record_column
 from logwharf.formats.dispatch import ad_decoder, avro_json_decoders, envelopes, good_envelopes
 from logwharf.formats.framed_avro import FramedAvroDecoder, with_framed_payload
 from logwharf.formats.json_text import JsonDecoder
-from logwharf.frames import local_frame, union_all
+from logwharf.frames import local_frame
 from logwharf.functions.messages import INTACT, POSITION
 from logwharf.functions.sql import one_of
 from logwharf.functions.text import lower_hex, sorted_pairs
@@ -66,18 +69,18 @@ def framed_avro_decode(spark: SparkSession, folder: str) -> DataFrame:
 def avro_json_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Each intact JSON-encoded Avro message: whether it fits its topic's latest schema, and its fields."""
     tables = Tables(spark, folder)
-    notices = [
-        decoded.selectExpr(
-            *POSITION,
-            "reason IS NULL AS valid",
-            f"{field_or_null(decoded, 'id', 'BIGINT')} AS id",
-            f"{field_or_null(decoded, 'name', 'STRING')} AS name",
-            f"{field_or_null(decoded, 'note', 'STRING')} AS note",
-            f"{sorted_pairs(field_or_null(decoded, 'attrs', 'MAP<STRING, STRING>'))} AS attrs",
-        )
-        for decoded in (decoder.intact(tables.log) for decoder in avro_json_decoders(tables.catalog))
-    ]
-    return union_all(notices or [local_frame(spark, [], _NOTICE_COLUMNS)])
+    if not (decoders := avro_json_decoders(tables.catalog)):
+        return local_frame(spark, [], _NOTICE_COLUMNS)
+    intact = decode_together(tables.log, decoders).where("reason IS DISTINCT FROM 'corrupt'")
+    field = partial(field_or_null, intact, [record_column(number) for number in range(len(decoders))])
+    return intact.selectExpr(
+        *POSITION,
+        "reason IS NULL AS valid",
+        f"{field('id', 'BIGINT')} AS id",
+        f"{field('name', 'STRING')} AS name",
+        f"{field('note', 'STRING')} AS note",
+        f"{sorted_pairs(field('attrs', 'MAP<STRING, STRING>'))} AS attrs",
+    )
 
 
 def tab_separated_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,9 +115,9 @@ def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every message that cannot be landed and why, as read back from the written quarantine."""
     tables = Tables(spark, folder)
     rejected = envelopes(tables.log, tables.catalog).where("reason IS NOT NULL")
-    shown = [*POSITION, "reason", "payload_bytes", "detail"]
-    entries = rejected.selectExpr(*shown, "checksum", "rejected_key", "rejected_payload")
-    return write_table(entries, Workspace.scratch(spark, "run").path("quarantine")).selectExpr(*shown)
+    entries = rejected.selectExpr(*POSITION, "reason", "payload_bytes", "evidence.*")
+    quarantine = write_table(entries, Workspace.scratch(spark, "run").path("quarantine"))
+    return quarantine.selectExpr(*POSITION, "reason", "payload_bytes", "detail")
 
 
 def first_decode_errors(spark: SparkSession, folder: str) -> DataFrame:

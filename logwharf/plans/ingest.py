@@ -11,12 +11,12 @@ from logwharf.frames import aggregate, union_all, with_columns
 from logwharf.functions.clock import date_of
 from logwharf.functions.messages import APPENDED_MS, PARTITION, POSITION
 from logwharf.functions.paths import escaped_name, segment
-from logwharf.functions.sql import literal, struct_of
+from logwharf.functions.sql import literal
 from logwharf.functions.text import lower_hex
 from logwharf.jobs.backfill import BackfillJob
 from logwharf.jobs.bulk_load import bulk_load
 from logwharf.jobs.ingest import IngestJob, IngestSettings
-from logwharf.jobs.landing import Lane, land, standard_lanes
+from logwharf.jobs.landing import Landing
 from logwharf.jobs.replay import replay_errors
 from logwharf.operators.offsets import partition_bounds
 from logwharf.operators.partitioning import by_hour, by_topic_settings
@@ -51,9 +51,9 @@ def _run_once(tables: Tables, catalog: Catalog, payload_format: str) -> Store:
     return job.destination
 
 
-def _land_all(messages: DataFrame, lanes: list[Lane]) -> Store:
+def _land_all(messages: DataFrame, landing: Landing) -> Store:
     staging = Staging.begin(Store.scratch(messages.sparkSession))
-    land(messages, lanes, staging, "all")
+    landing.stage(messages, staging, "all")
     staging.seal()
     staging.publish()
     return staging.store
@@ -179,7 +179,7 @@ def time_boxed_pull(spark: SparkSession, folder: str, max_minutes: float = 0, sl
 def per_topic_partitioning(spark: SparkSession, folder: str) -> DataFrame:
     """Land every good message by its topic's own period and zone, and count each period's records."""
     tables = Tables(spark, folder)
-    store = _land_all(tables.log, standard_lanes(tables.catalog, partial(by_topic_settings, catalog=tables.catalog)))
+    store = _land_all(tables.log, Landing.standard(tables.catalog, partial(by_topic_settings, catalog=tables.catalog)))
     period = ["topic", "_bucket_ms AS bucket_ms", "folder"]
     return aggregate(landed(store, "_bucket_ms bigint"), period, records="count(*)")
 
@@ -188,20 +188,16 @@ def custom_decoder_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the table ``events``, which is no log at all, through a decoder and a partitioner of its own."""
 
     def decode(events: DataFrame) -> DataFrame:
-        return with_columns(
-            events,
-            record=struct_of(events.columns),
-            topic="event_type",
-            event_ms="unix_millis(ts)",
-            reason="CASE WHEN ts IS NULL THEN 'no_time' WHEN coalesce(event_type, '') = '' THEN 'no_type' END",
-        )
+        reason = "CASE WHEN ts IS NULL THEN 'no_time' WHEN coalesce(event_type, '') = '' THEN 'no_type' END"
+        stamp = ["event_type AS topic", "unix_millis(ts) AS event_ms", f"{reason} AS reason"]
+        return events.selectExpr(*stamp, "struct(*) AS record", f"IF({reason} IS NULL, NULL, struct(*)) AS evidence")
 
     def by_utc_day(records: DataFrame) -> DataFrame:
         return with_columns(records, folder=f"concat({escaped_name('topic')}, '/', string({date_of('event_ms')}))")
 
     # Declared as an instant, the table's zoneless time is taken as UTC whatever the session's zone.
     columns = "event_id bigint, ts timestamp, user_id bigint, event_type string, value double, props string"
-    store = _land_all(Tables(spark, folder).read("events", columns), [Lane(decode, by_utc_day)])
+    store = _land_all(Tables(spark, folder).read("events", columns), Landing(decode, {"record": by_utc_day}))
     return aggregate(
         landed(store, "user_id bigint"),
         ["topic", f"date({segment('folder', 2)}) AS day"],
@@ -229,7 +225,7 @@ def rewind_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Land the JSON topics by arrival, backfill them by event time, and compare each folder before and after."""
     tables = Tables(spark, folder)
     job = new_installation(tables, tables.settings, replace(UNLIMITED, formats=[JSON]))
-    replace(job, lanes=partial(standard_lanes, partitioner=partial(by_hour, time_ms=APPENDED_MS))).run(NOW)
+    replace(job, landing=partial(Landing.standard, partitioner=partial(by_hour, time_ms=APPENDED_MS))).run(NOW)
     before = materialize(landed(job.destination).selectExpr(*POSITION, "folder AS old_folder"))
 
     BackfillJob(job.log, job.catalog, job.destination, job.history, job.settings).run(NOW)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logwharf.formats.ad_tsv import user_bucket
 from logwharf.formats.dispatch import ad_decoder, good_envelopes
 from logwharf.formats.json_text import JsonDecoder
-from logwharf.frames import aggregate, local_frame, union_all, with_columns
+from logwharf.frames import aggregate, with_columns
 from logwharf.functions.messages import POSITION
 from logwharf.functions.paths import escaped_name, segment
 from logwharf.functions.sql import one_of, struct_of
@@ -35,10 +35,8 @@ EVENT_RULES = (
 )
 TARGET_SCHEMA_IDS = {"search_query": "10"}
 
-_TOPIC_OF_FILE = f"url_decode({segment('file_path', 1)}) AS topic"
+_TOPIC_OF_FILE = f"url_decode({segment('folder', 1)}) AS topic"
 _EXPORTED_FIELDS = ("header", "page", "entity", "tags", "attrs", "duration_ms", "locale")
-_CONVERTED_COLUMNS = """file_path string, target_schema_id string, guid string, page string, entity_kind string,
-    tags array<string>, duration_ms bigint, locale string"""
 
 
 def ad_record_routing(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +50,7 @@ def custom_rule_routing(spark: SparkSession, folder: str, rules: tuple[Rule, ...
     record = struct_of([*events.columns, "bucket"])
     write_folders(store, route(events, rules).selectExpr("table_name AS folder", f"{record} AS record"))
     written = store.read("event_id bigint, bucket int")
-    return written.selectExpr("record.event_id", f"{segment('file_path', 1)} AS table_name", "record.bucket")
+    return written.selectExpr("record.event_id", "folder AS table_name", "record.bucket")
 
 
 def zoned_time_buckets(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +69,7 @@ def user_bucketed_tables(spark: SparkSession, folder: str) -> DataFrame:
     outputs, store = ad_outputs(Tables(spark, folder)).where(one_of("table_name", USER_TABLES)), Store.scratch(spark)
     record = "struct(user_id, event_ms, record.record_text) AS record"
     write_folders(store, outputs.selectExpr("concat(table_name, '/', string(bucket)) AS folder", record))
-    place = f"{segment('file_path', 1)} AS table_name", f"int({segment('file_path', 2)}) AS bucket"
+    place = f"{segment('folder', 1)} AS table_name", f"int({segment('folder', 2)}) AS bucket"
     return bucket_fill(store.read("user_id bigint").selectExpr(*place, "record.user_id"))
 
 
@@ -93,17 +91,17 @@ def avro_file_sink(spark: SparkSession, folder: str, codec: str = "deflate") ->
     """Write the good framed Avro messages as container files, and describe each day from its files alone."""
     tables, store = Tables(spark, folder), Store.scratch(spark, avro_files())
     export_avro(tables.log, tables.catalog, store, codec)
-    day = [_TOPIC_OF_FILE, f"date({segment('file_path', 2)}) AS day"]
     contents = aggregate(
         store.read("header struct<guid: binary>, attrs map<string, string>"),
-        day,
+        ["folder"],
         records="count(*)",
         distinct_guids="count(DISTINCT record.header.guid)",
         attr_count="sum(greatest(size(record.attrs), 0))",
     )
-    names = "from_json(max(schema_text), 'fields array<struct<name: string>>').fields.name"
-    headers = aggregate(container_headers(store), day, field_names=f"array_join({names}, ',')", codec="max(codec)")
-    return contents.join(headers, ["topic", "day"])
+    names = "array_join(from_json(max(schema_text), 'fields array<struct<name: string>>').fields.name, ',')"
+    headers = aggregate(container_headers(store), ["folder"], field_names=names, codec="max(codec)")
+    day = f"date({segment('folder', 2)}) AS day"
+    return contents.join(headers, "folder").selectExpr(_TOPIC_OF_FILE, day, "* EXCEPT (folder)")
 
 
 def json_line_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +115,8 @@ def json_line_export(spark: SparkSession, folder: str) -> DataFrame:
         attrs map<string, string>"""
     )
     return lines.selectExpr(
-        f"{segment('file_path', 1)} AS topic",
-        f"{segment('file_path', 2)} AS layer",
+        f"{segment('folder', 1)} AS topic",
+        f"{segment('folder', 2)} AS layer",
         "record.header.guid",
         "record.header.time AS event_ms",
         "record.page",
@@ -131,18 +129,19 @@ def json_line_export(spark: SparkSession, folder: str) -> DataFrame:
 def output_schema_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the stored records in one target schema per topic, and list the converted records."""
     tables = Tables(spark, folder)
-    records = with_record(stored_records(tables))
-    converted = [
-        rows.selectExpr(
-            "file_path",
-            "target_schema_id",
-            f"{lower_hex(field_or_null(rows, 'header.guid', 'BINARY'))} AS guid",
-            f"{field_or_null(rows, 'page', 'STRING')} AS page",
-            f"{field_or_null(rows, 'entity.kind', 'STRING')} AS entity_kind",
-            f"{field_or_null(rows, 'tags', 'ARRAY<STRING>')} AS tags",
-            f"{field_or_null(rows, 'duration_ms', 'BIGINT')} AS duration_ms",
-            f"{field_or_null(rows, 'locale', 'STRING')} AS locale",
-        )
-        for rows in export_in_schema(records, tables.registry, Store.scratch(spark), TARGET_SCHEMA_IDS)
-    ]
-    return union_all(converted or [local_frame(spark, [], _CONVERTED_COLUMNS)])
+    records, store = with_record(stored_records(tables)), Store.scratch(spark)
+    converted, columns = export_in_schema(records, tables.registry, store, TARGET_SCHEMA_IDS)
+
+    def field(path: str, sql_type: str) -> str:
+        return field_or_null(converted, columns, path, sql_type)
+
+    return converted.selectExpr(
+        "file_path",
+        "target_schema_id",
+        f"{lower_hex(field('header.guid', 'BINARY'))} AS guid",
+        f"{field('page', 'STRING')} AS page",
+        f"{field('entity.kind', 'STRING')} AS entity_kind",
+        f"{field('tags', 'ARRAY<STRING>')} AS tags",
+        f"{field('duration_ms', 'BIGINT')} AS duration_ms",
+        f"{field('locale', 'STRING')} AS locale",
+    )

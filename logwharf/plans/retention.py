@@ -21,7 +21,7 @@ from logwharf.operators.retention import (
     folder_contents,
     judge_history,
 )
-from logwharf.plans.common import GLOBAL_RETENTION_DAYS, MAX_AGE_HOURS, NOW, TODAY, held_by_day, stored_records
+from logwharf.plans.common import GLOBAL_RETENTION_DAYS, MAX_AGE_HOURS, NOW, TODAY, stored_records, sum_up_days
 from logwharf.plans.compaction import compaction_of
 from logwharf.plans.ingest import UNLIMITED, new_installation
 from logwharf.sources.catalog import AVRO
@@ -67,7 +67,7 @@ def hourly_deletion_loss_check(spark: SparkSession, folder: str) -> DataFrame:
 def _before_and_after(tables: Tables, store: Store) -> DataFrame:
     """Each day folder's records in the snapshot and in the store."""
     before = aggregate(layers.data_files_of(tables.read("landed_records")), _DAY_FOLDER, records_before="sum(records)")
-    after = aggregate(held_by_day(store, SCHEMA_ID), _DAY_FOLDER, records_after="count(*)")
+    after = sum_up_days(store, SCHEMA_ID, records_after="count(*)")
     return before.join(after, _DAY_FOLDER, "left").fillna(0)
 
 
@@ -107,5 +107,5 @@ def ingest_compact_expire_cycle(spark: SparkSession, folder: str) -> DataFrame:
     restore_dated_files(stored_records(tables), store)
     compaction = compaction_of(store, tables.catalog)
     run_upkeep(ingest, compaction, HourlyRetention(), DailyRetention(GLOBAL_RETENTION_DAYS), NOW)
-    held = held_by_day(store, "header struct<guid: binary>")
-    return aggregate(held, _DAY_FOLDER, records="count(*)", distinct_guids="count(DISTINCT header.guid)")
+    measures = {"records": "count(*)", "distinct_guids": "count(DISTINCT header.guid)"}
+    return sum_up_days(store, "header struct<guid: binary>", **measures).selectExpr(*_DAY_FOLDER, *measures)

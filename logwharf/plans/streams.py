@@ -13,8 +13,8 @@ from logwharf.functions.messages import APPENDED_MS
 from logwharf.functions.paths import segment
 from logwharf.functions.text import lower_hex
 from logwharf.jobs.ingest import IngestSettings
-from logwharf.operators.layers import DAY, IS_HOURLY, in_data_files
-from logwharf.plans.common import CUTOFF_MS, DAILY_FOLDER, GUID_KEY, MAX_AGE_HOURS, NOW, committed, held_by_day, landed
+from logwharf.operators.layers import DAY, IS_HOURLY, in_data_files, in_day_folders
+from logwharf.plans.common import CUTOFF_MS, DAILY_FOLDER, GUID_KEY, MAX_AGE_HOURS, NOW, committed, landed
 from logwharf.sources.catalog import AD_TSV, Catalog
 from logwharf.sources.snapshot import with_record
 from logwharf.sources.store import Store
@@ -87,7 +87,8 @@ def stream_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
         return start_daily_upsert(hourly.selectExpr(f"{DAILY_FOLDER} AS folder", "record"), sink, GUID_KEY)
 
     store = _replayed(Tables(spark, folder).read("landed_records"), "unix_millis(file_modified_at)", start)
-    held = held_by_day(store, "header struct<guid: binary, time: bigint>, page string")
+    held = store.read("header struct<guid: binary, time: bigint>, page string")
+    held = in_day_folders(held.selectExpr("folder AS day_folder", "record.*"))
     return held.selectExpr(*DAY, f"{lower_hex('header.guid')} AS guid", "header.time AS event_ms", "page")
 
 

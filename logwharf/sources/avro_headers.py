@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from logwharf.formats.avro_schema import parse_schema
 from logwharf.formats.framed_avro import decoded
+from logwharf.functions.paths import parent_folder
 from logwharf.sources.store import Store
 
 # The start of a container file, as the Avro specification defines it.
@@ -16,7 +17,7 @@ _SYNC_BYTES = 16
 
 
 def container_headers(store: Store) -> DataFrame:
-    """``file_path``, ``schema_text`` and ``codec`` of every Avro file in a store."""
+    """``file_path``, ``folder``, ``schema_text`` and ``codec`` of every Avro file in a store."""
     # A file ends with the same random marker that ends its header, so only the header leaves the JVM.
     marker = f"decode(substring(content, -{_SYNC_BYTES}), 'ISO-8859-1')"
     start = f"substring(content, 1, instr(decode(content, 'ISO-8859-1'), {marker}))"
@@ -24,6 +25,7 @@ def container_headers(store: Store) -> DataFrame:
     headers = files.withColumn("start", decoded(start, "0", [(_HEADER, _HEADER)], header=_HEADER.spark_type))
     return headers.selectExpr(
         "file_path",
+        f"{parent_folder('file_path')} AS folder",
         "string(start.header.meta['avro.schema']) AS schema_text",
         "coalesce(string(start.header.meta['avro.codec']), 'null') AS codec",
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwharf.frames import computed_once
 from logwharf.functions.sql import literal, named_struct
-from logwharf.functions.strict_json import is_json_text, last_per_key, strict_json
+from logwharf.functions.strict_json import is_json_text, last_per_key, strict_object
 from logwharf.sources.filesystem import file_system
 
 # The numbers of an entry: their names in JSON and as columns.
@@ -23,8 +23,8 @@ _ENTRY_NUMBERS = {
     "lastTimestamp": "last_event_ms",
     "errorCount": "error_count",
 }
-_DOCUMENT = f"""array<struct<topic: variant, {", ".join(f"{name}: bigint" for name in _ENTRY_NUMBERS)},
-    counts: map<string, struct<server: variant, service: variant, start: bigint, count: bigint>>>>"""
+_ENTRY_MEMBERS = f"""topic: variant, {", ".join(f"{name}: bigint" for name in _ENTRY_NUMBERS)},
+    counts: map<string, struct<server: variant, service: variant, start: bigint, count: bigint>>"""
 
 
 def parse_count_files(files: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def parse_count_files(files: DataFrame) -> DataFrame:
         **{column: f"coalesce(entry.{name}, 0)" for name, column in _ENTRY_NUMBERS.items()},
         "tallies": f"transform({tallies_of_entry}, tally -> {named_struct(tally)})",
     }
-    documents = computed_once(files, document=strict_json("content", _DOCUMENT))
+    documents = computed_once(files, document=strict_object("content", _ENTRY_MEMBERS, in_array=True))
     entries = f"IF({readable}, transform(document, entry -> {named_struct(entry)}), NULL)"
     return computed_once(documents, entries=entries).selectExpr("file_name", "run_name", "entries")
 

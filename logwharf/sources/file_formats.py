@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logwharf.frames import aggregate, collect_small, local_frame, lookup_table
+from logwharf.functions.paths import file_name_of, parent_folder
 from logwharf.functions.sql import literal
 from logwharf.session import session_setting
 from logwharf.sources.filesystem import file_system
@@ -77,11 +78,16 @@ class FileFormat:
     def _records(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("folder", "record")
 
-    def read(self, spark: SparkSession, paths: Sequence[str], record_type: str | StructType) -> DataFrame:
-        """``file_uri`` and ``record`` for each row of the visible data files under the paths, at any depth."""
+    def read(self, spark: SparkSession, root: str, paths: Sequence[str], record_type: str | StructType) -> DataFrame:
+        """Each row of the visible data files under the paths: its ``folder`` below the root, ``file_name``, ``record``."""
         reader = spark.read.format(self.source).schema(record_type).options(**self.options)
         rows = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{self.ending}").load(list(paths))
-        return rows.selectExpr(f"{_unescaped('_metadata.file_path')} AS file_uri", "struct(*) AS record")
+        # This runs for every row, so the folder is cut out by byte counts rather than searched for.
+        before = len(file_system(spark, root).hadoop_path(root).toUri().toString().encode()) + 1
+        length = f"octet_length(_metadata.file_path) - octet_length(_metadata.file_name) - {before + 1}"
+        folder = _unescaped(f"string(substring(binary(_metadata.file_path), {before + 1}, {length}))")
+        file_name = _unescaped("_metadata.file_name")
+        return rows.selectExpr(f"{folder} AS folder", f"{file_name} AS file_name", "struct(*) AS record")
 
 
 PARQUET = FileFormat("parquet", "parquet")
@@ -176,10 +182,11 @@ class SequenceFiles:
             self._configuration(spark, settings),
         )
 
-    def read(self, spark: SparkSession, paths: Sequence[str], record_type: str | StructType = "") -> DataFrame:
-        """``file_uri`` and a ``record`` of ``event_ms`` and ``record_text``, the only type these files have."""
+    def read(self, spark: SparkSession, root: str, paths: Sequence[str], record_type: str | StructType) -> DataFrame:
+        """Like ``FileFormat.read``, but every record is the pair ``event_ms`` and ``record_text``."""
         if not paths:
-            return local_frame(spark, [], "file_uri string, record struct<event_ms: bigint, record_text: string>")
+            columns = "folder string, file_name string, record struct<event_ms: bigint, record_text: string>"
+            return local_frame(spark, [], columns)
         context, jvm = spark.sparkContext._jsc, spark.sparkContext._jvm
         hadoop, bridge = jvm.org.apache.hadoop, jvm.org.apache.spark.api.python
         configuration = self._configuration(spark, {"mapreduce.input.fileinputformat.input.dir.recursive": "true"})
@@ -194,8 +201,9 @@ class SequenceFiles:
         converter = bridge.WritableToJavaConverter(shared)
         tuples = bridge.PythonHadoopUtil.convertRDD(writables.rdd(), converter, converter)
         pairs = DataFrame(spark._jsparkSession.createDataset(tuples, self._pair_encoder(spark)).toDF(), spark)
-        named = pairs.toDF("event_ms", "record_text").withColumn("uri", F.input_file_name())
-        return named.selectExpr(f"{_unescaped('uri')} AS file_uri", "struct(event_ms, record_text) AS record")
+        path = f"substring(input_file_name(), {len(root) + 2}) AS path"
+        placed = pairs.toDF("event_ms", "record_text").selectExpr(path, "struct(*) AS record")
+        return placed.selectExpr(f"{parent_folder('path')} AS folder", f"{file_name_of('path')} AS file_name", "record")
 
     @staticmethod
     def _pair_encoder(spark: SparkSession):

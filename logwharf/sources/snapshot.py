@@ -8,14 +8,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from logwharf.frames import aggregate, collect_small, with_columns
-from logwharf.functions.paths import leading_segments, parent_folder, starts_hidden
+from logwharf.functions.paths import file_name_of, parent_folder, starts_hidden
 from logwharf.functions.sql import identifier, literal, named_struct
 from logwharf.sources.file_formats import folder_of_directory
 from logwharf.sources.staging import write_folders
 from logwharf.sources.store import UNPUBLISHED, Store
 from logwharf.sources.workspace import Workspace
 
-_FILE_COLUMNS = ("file_path", "file_modified_at", "schema_id", "topic", "layer", "day")
+_FILE_COLUMNS = ("file_path", "file_modified_at", "schema_id", "day_folder", "topic", "layer", "day")
 
 
 def with_record(snapshot: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def with_record(snapshot: DataFrame) -> DataFrame:
 
 def restore_day_folders(stored: DataFrame, store: Store) -> None:
     """Write stored records into their day folders, in as few files as their size allows."""
-    write_folders(store, with_columns(with_record(stored), folder=leading_segments("file_path", 5)))
+    write_folders(store, with_columns(with_record(stored), folder="day_folder"))
 
 
 def restore_dated_files(stored: DataFrame, store: Store) -> None:
@@ -34,8 +34,7 @@ def restore_dated_files(stored: DataFrame, store: Store) -> None:
 
     The files of a folder are merged only within a schema version, and dated like the newest of them.
     """
-    name = f"concat({leading_segments('file_path', 5)}, '/schema-', hex(schema_id), '-*')"
-    rows = with_columns(with_record(stored), folder=name)
+    rows = with_columns(with_record(stored), folder="concat(day_folder, '/schema-', hex(schema_id), '-*')")
     newest = aggregate(rows, ["topic", "day", "folder"], modified_at="max(file_modified_at)")
     # File systems keep milliseconds, so times that differ by less are spread out to keep their order.
     rank = "dense_rank() OVER (PARTITION BY topic, day ORDER BY modified_at)"
@@ -51,7 +50,7 @@ def restore_tree(snapshot: DataFrame, store: Store) -> None:
 
     Files of one folder are merged where they are alike: hidden or not, and with the store's ending or not.
     """
-    file_name = "substring_index(file_path, '/', -1)"
+    file_name = file_name_of("file_path")
     folder = rf"regexp_replace({parent_folder('file_path')}, r'\A/|\A\z|(?<![^/])\.(?=\.?(/|\z))', '_')"
     name = f"""concat(regexp_replace({folder} || '/', '/+', '/'), IF({starts_hidden(file_name)}, '.', ''), '*',
                       IF(endswith(file_path, {literal(store.format.ending)}), '', '.tmp'))"""

@@ -81,9 +81,13 @@ class Store:
         """The folders at the root that hold topics or tables."""
         return [name for name in self.files.names(self.root, folders_only=True) if name not in _OWN_FOLDERS]
 
+    def visible_topics(self) -> list[str]:
+        """The topics whose names do not hide them from compaction and retention."""
+        return [topic for topic in self.topics() if not topic.startswith((".", "_"))]
+
     def day_folders(self, layer: str) -> list[DayFolder]:
         """The day folders of one layer of all visible topics. Their number follows the calendar, not the data."""
-        found = [f"{topic}/{layer}" for topic in self.topics() if topic[0] not in "._"]
+        found = [f"{topic}/{layer}" for topic in self.visible_topics()]
         for digits in (4, 2, 2):
             found = [
                 f"{folder}/{name}"
@@ -100,25 +104,25 @@ class Store:
         return folders
 
     def read(self, record_type: str | StructType, folders: Iterable[str] | None = None) -> DataFrame:
-        """``file_path`` and ``record`` for each row of the data files in the folders, by default in all.
+        """``folder``, ``file_name`` and ``record`` for each row of the data files in the folders, by default in all.
 
         Files of any schema version are read as the one declared type; fields that they lack are null.
         """
         with self._few_listing_tasks():
-            rows = self.format.read(self.spark, self._patterns(folders), record_type)
-        return rows.selectExpr(f"{self._relative('file_uri')} AS file_path", "record")
+            return self.format.read(self.spark, self.root, self._patterns(folders), record_type)
 
     def listing(self, folders: Iterable[str] | None = None, with_content: bool = False) -> DataFrame:
         """``file_path``, ``size_bytes`` and ``modified_at`` of the visible files; none is opened but for content."""
         with self._few_listing_tasks():
             files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
             files = files.load(self._patterns(folders))
-        columns = [f"{self._relative('path')} AS file_path", "length AS size_bytes", "modificationTime AS modified_at"]
+        file_path = f"substring(path, {len(self.root) + 2}) AS file_path"
+        columns = [file_path, "length AS size_bytes", "modificationTime AS modified_at"]
         return files.selectExpr(*columns, *(["content"] if with_content else []))
 
     def quarantine(self, columns: str | StructType) -> DataFrame:
         """The given columns of the messages that runs into this store have set aside."""
-        return PARQUET.read(self.spark, self._patterns([QUARANTINE]), columns).selectExpr("record.*")
+        return PARQUET.read(self.spark, self.root, self._patterns([QUARANTINE]), columns).selectExpr("record.*")
 
     def remove(self, folder: str) -> bool:
         """Hand a folder to the remover, if there is one, and fail if it is still there afterwards."""
@@ -145,9 +149,6 @@ class Store:
         paths = map(self.path, self.topics() if folders is None else folders)
         return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths if self.files.exists(path)]
 
-    def _relative(self, uri: str) -> str:
-        return f"substring({uri}, {len(self.root) + 2})"
-
     def _few_listing_tasks(self) -> AbstractContextManager:
         """Spark lists many folders with one task each, where one task per core does."""
         cores = self.spark.sparkContext.defaultParallelism

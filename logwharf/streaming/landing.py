@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logwharf.frames import collect_small
-from logwharf.functions.paths import parent_folder
 from logwharf.jobs.ingest import IngestSettings
-from logwharf.jobs.landing import land
 from logwharf.operators.dedup import RecordKey, deduplicate, without_known_keys
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.staging import Staging
@@ -33,7 +31,7 @@ def start_landing(
 
     def write_batch(batch: DataFrame, staging: Staging, number: int) -> None:
         catalog = settings.selected(batch.sparkSession, load_catalog())
-        land(batch, settings.lanes(catalog), staging, f"batch-{number}", settings.cutoff_ms(clock()))
+        settings.landing(catalog).stage(batch, staging, f"batch-{number}", settings.cutoff_ms(clock()))
         staging.seal()
 
     return sink.start(messages, write_batch)
@@ -50,8 +48,7 @@ def start_daily_upsert(rows: DataFrame, sink: StoreSink, key: RecordKey) -> Stre
         distinct = deduplicate(batch, key).persist()
         try:
             folders = [row.folder for row in collect_small(distinct.selectExpr("folder").distinct(), "folders")]
-            held = sink.store.read(batch.schema["record"].dataType, folders)
-            known = held.selectExpr(f"{parent_folder('file_path')} AS folder", "record")
+            known = sink.store.read(batch.schema["record"].dataType, folders)
             staging.write(without_known_keys(distinct, known, key))
             staging.seal()
         finally:
