@@ -62,6 +62,11 @@ def collect_small(frame: DataFrame, what: str, max_rows: int = SMALL_TABLE_ROWS)
     return rows
 
 
+def distinct_values(frame: DataFrame, expression: str) -> list:
+    """The few values, such as topics or folders, that an expression takes."""
+    return [row[0] for row in collect_small(frame.selectExpr(expression).distinct(), f"values of {expression}")]
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Compute a narrow join side now, and mark it for broadcast if it proves to be small.
 

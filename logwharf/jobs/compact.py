@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from logwharf.formats.avro_schema import widest_type
-from logwharf.frames import aggregate, collect_small, local_frame, lookup_table, union_all, with_columns
+from logwharf.frames import (
+    aggregate,
+    collect_small,
+    distinct_values,
+    local_frame,
+    lookup_table,
+    union_all,
+    with_columns,
+)
 from logwharf.functions.paths import DAILY, HOURLY, leading_segments
 from logwharf.operators.compaction import DayWindow, FileSizing, day_states
 from logwharf.operators.conversion import conversion_to, field_type
@@ -69,27 +77,36 @@ class PlannedDay:
     newest_file: str
     source_modified_ms: int
     target: SchemaVersion | None = None
+    file_type: StructType | None = None
     counts: Sequence[int] = (0, 0, 0)
     error: str | None = None
 
+    @property
+    def output_schema(self) -> Hashable:
+        return self.target.schema if self.target else self.file_type
+
     def folder(self, layer: str = DAILY) -> str:
         return DayFolder(self.topic, layer, self.day).path
 
 
+DayWork = Callable[[Sequence[PlannedDay]], None]
+
+
 @dataclass
 class CompactionJob:
     """Rebuilds the daily folders that are missing or older than their day's hourly files.
 
     A day is made from its hourly files and its old daily ones, in the schema of the newest of them. All
-    days of one schema are one Spark job. Files are read with every field that their topic has ever had
-    in the registry, and those of ``record_type``, which topics without a schema need.
+    days of one schema are one Spark job. Where the newest file names a registered schema, older records
+    get that schema's defaults. Elsewhere a day gets the fields of ``record_type`` if one is declared, and
+    else those that its topic's newest files have.
     """
 
     source: Store
     destination: Store
     settings: CompactionSettings = CompactionSettings()
     catalog: Catalog = field(default_factory=Catalog)
-    record_type: StructType = field(default_factory=StructType)
+    record_type: StructType | None = None
 
     def run(self, today: date) -> DataFrame:
         """Finish any attempt that died, compact what needs it, and report each day; see its ``error``."""
@@ -122,15 +139,12 @@ class CompactionJob:
         Each is dated like the newest hourly file that went into it. A file that lands during the run is
         thus still newer, and has its day redone next time.
         """
-        staging = Staging.begin(self.destination)
         if self.catalog.registry.topics:
             _isolating_failures(self._choose_targets, days)
-        by_schema = defaultdict(list)
-        for day in days:
-            if not day.error:
-                by_schema[day.target and day.target.schema].append(day)
-        write = partial(self._write, staging)
-        concurrently(self.source.spark, [partial(_isolating_failures, write, group) for group in by_schema.values()])
+        if self.record_type is None:
+            self._for_each_group(self._find_file_type, [day for day in days if not day.target], lambda day: day.topic)
+        staging = Staging.begin(self.destination)
+        self._for_each_group(partial(self._write, staging), days, lambda day: day.output_schema)
         staged = {day.folder(): day.source_modified_ms for day in days if not day.error}
         staging.seal(replace=staged, modified_ms=staged)
         return staging
@@ -139,16 +153,32 @@ class CompactionJob:
     def _layers(self) -> list[tuple[Store, str]]:
         return [(self.source, HOURLY), (self.destination, DAILY)]
 
+    def _for_each_group(self, work: DayWork, days: Sequence[PlannedDay], key: Callable[[PlannedDay], Hashable]) -> None:
+        """Do work, side by side, on each group of the days that have not failed yet."""
+        groups = defaultdict(list)
+        for day in days:
+            if not day.error:
+                groups[key(day)].append(day)
+        concurrently(self.source.spark, [partial(_isolating_failures, work, group) for group in groups.values()])
+
+    def _newest_files(self, days: Sequence[PlannedDay]) -> list[tuple[Store, list[str]]]:
+        return [
+            (store, [day.newest_file for day in days if day.newest_file.startswith(day.folder(layer))])
+            for store, layer in self._layers
+        ]
+
+    def _find_file_type(self, days: Sequence[PlannedDay]) -> None:
+        found = widest_type(kind for store, files in self._newest_files(days) for kind in store.record_types(files))
+        for day in days:
+            day.file_type = found
+
     def _registry_topic(self, folder_name: str) -> str:
         named_alike = (topic for topic in self.catalog.registry.topics if topic.replace(".", "_") == folder_name)
         return folder_name if self.catalog.registry.find(folder_name) else next(named_alike, folder_name)
 
     def _choose_targets(self, days: Sequence[PlannedDay]) -> None:
         """Give each day the schema of its newest file, if that names a usable registered one."""
-        newest = union_all(
-            store.read(SCHEMA_ID, [day.newest_file for day in days if day.newest_file.startswith(day.folder(layer))])
-            for store, layer in self._layers
-        )
+        newest = union_all(store.read(SCHEMA_ID, files) for store, files in self._newest_files(days))
         files = aggregate(newest, ["folder || '/' || file_name AS file_path"], schema_id="max(record._schema_id)")
         stated = dict(collect_small(files, "days"))
         for day in days:
@@ -156,9 +186,10 @@ class CompactionJob:
             day.target = version if version and version.schema else None
 
     def _write(self, staging: Staging, days: Sequence[PlannedDay]) -> None:
-        """Stage days that have the same target schema, or all none."""
+        """Stage days that have the same output schema. Key fields that their records lack are left out of the key."""
         registered = self.catalog.registry.record_types(self._registry_topic(day.topic) for day in days)
-        record_type = widest_type([self.record_type, *registered, StructType.fromDDL(f"{ORIGIN}, {SCHEMA_ID}")])
+        own_fields = [] if days[0].file_type else [StructType.fromDDL(f"{ORIGIN}, {SCHEMA_ID}")]
+        record_type = widest_type(filter(None, [self.record_type, days[0].file_type, *registered, *own_fields]))
         key = RecordKey(tuple(path for path in self.settings.key if field_type(record_type, path)), keep_keyless=True)
         files = union_all(store.read(record_type, [day.folder(layer) for day in days]) for store, layer in self._layers)
         rows = files.selectExpr(f"{_DAILY_FOLDER} AS folder", "record")
@@ -181,7 +212,7 @@ class CompactionJob:
         return with_record_fields(with_columns(numbered, record=record), _origin="origin", _schema_id="target_id")
 
 
-def _isolating_failures(work: Callable[[Sequence[PlannedDay]], None], days: Sequence[PlannedDay]) -> None:
+def _isolating_failures(work: DayWork, days: Sequence[PlannedDay]) -> None:
     """Do work on days together. If it fails, halve them until the days at fault stand alone, and note their error."""
     try:
         if days:
@@ -220,7 +251,7 @@ def compact_table(
 def merge_into_days(store: Store, rows: DataFrame, key: RecordKey) -> list[str]:
     """Merge rows of ``folder`` and ``record`` into just those day folders, one record per key; return the folders."""
     recover(store)
-    folders = [row.folder for row in collect_small(rows.selectExpr("folder").distinct(), "folders")]
+    folders = distinct_values(rows, "folder")
     held = store.read(rows.schema["record"].dataType, folders)
     held = held.selectExpr(f"{leading_segments('folder', 5)} AS folder", "record")
     staging = Staging.begin(store)

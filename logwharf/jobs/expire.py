@@ -14,7 +14,7 @@ from logwharf.frames import collect_small, local_frame, with_columns
 from logwharf.functions.clock import DEFAULT_ZONE, local_day
 from logwharf.functions.paths import DAILY, HOURLY
 from logwharf.functions.sql import literal
-from logwharf.operators.retention import DEFAULT_HISTORY_QUOTA, DailyRetention, HourlyRetention, judge_history
+from logwharf.operators.retention import DailyRetention, HistoryRetention, HourlyRetention, judge_history
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.history import RunHistory
 from logwharf.sources.store import Store
@@ -49,8 +49,10 @@ def expire_hourly(
     return _remove(store, report, "action = 'delete'", simulate)
 
 
-def expire_history(history: RunHistory, quota: int = DEFAULT_HISTORY_QUOTA, simulate: bool = False) -> DataFrame:
+def expire_history(history: RunHistory, retention: HistoryRetention, simulate: bool = False) -> DataFrame:
     """Remove old runs until the history fits its quota. Reports each as to be ``removed`` and as ``deleted``."""
+    files, root = history.folders.files, history.folders.root
+    quota = retention.limit(files.usage(root).name_quota if files.exists(root) else -1)
     judged = with_columns(judge_history(history.runs(), [quota]), folder="status || '/' || run_name")
     return _remove(history.folders, judged, "removed", simulate)
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from logwharf.formats.dispatch import avro_decoders
-from logwharf.frames import collect_small, with_columns
+from logwharf.frames import distinct_values, with_columns
 from logwharf.functions.clock import DEFAULT_ZONE, date_of, wall_clock
 from logwharf.functions.paths import escaped_name
 from logwharf.functions.sql import first_match, literal, one_of
@@ -51,8 +51,7 @@ def export_in_schema(
     Records that cannot be converted go to the store's quarantine with their ``problem``. Returns the converted
     rows with their ``target_schema_id``, and the columns that hold their records, one per target schema.
     """
-    topics = [row.topic for row in collect_small(records.selectExpr("topic").distinct(), "topics")]
-    versions = [registry.find(topic, (target_ids or {}).get(topic)) for topic in topics]
+    versions = [registry.find(topic, (target_ids or {}).get(topic)) for topic in distinct_values(records, "topic")]
     targets = [version for version in versions if version and version.schema]
     numbered, schemas = registry.with_schema_number(records)
     columns, problems = {}, []

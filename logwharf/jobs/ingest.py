@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from logwharf.formats.dispatch import envelopes
-from logwharf.frames import broadcast_if_small, collect_small, union_all
+from logwharf.frames import broadcast_if_small, distinct_values, union_all
 from logwharf.functions.clock import DEFAULT_ZONE, HOUR_MS, MINUTE_MS, epoch_ms
 from logwharf.functions.messages import POSITION
 from logwharf.jobs.landing import Landing
@@ -195,7 +195,7 @@ class IngestJob:
     def _stage_ranges(
         self, ranges: DataFrame, catalog: Catalog, staging: Staging, run_name: str, now: datetime, number: int
     ) -> None:
-        topics = [row.topic for row in collect_small(ranges.selectExpr("topic").distinct(), "topics")]
+        topics = distinct_values(ranges, "topic")
         audit_ms = self.settings.audit_minutes * MINUTE_MS
 
         def write_counters(ledger: DataFrame) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from logwharf.formats.ad_tsv import AdLogDecoder
 from logwharf.formats.decoder import Decoder, decode_together, record_column
 from logwharf.formats.dispatch import record_decoders
+from logwharf.frames import with_columns
 from logwharf.functions.messages import POSITION
 from logwharf.functions.sql import identifier, literal, struct_of
 from logwharf.operators.outcomes import with_outcome
@@ -41,22 +42,22 @@ class Landing:
     partitioners: Mapping[str, Step] = field(default_factory=lambda: {"record": by_hour})
 
     @classmethod
-    def standard(
-        cls,
-        catalog: Catalog,
-        partitioner: Step = by_hour,
-        ad_partitioner: Step | None = None,
-        more_decoders: Sequence[Decoder] = (),
+    def of_decoders(
+        cls, decoders: Sequence[Decoder], partitioner_for: Callable[[Decoder], Step] = lambda decoder: by_hour
     ) -> Landing:
-        """The built-in decoders of the known topics, and any others. Ad topics may have their own partitioner."""
-        decoders = [*record_decoders(catalog), *more_decoders]
+        """Land a log through a decoder for each record type."""
+        partitioners = {record_column(number): partitioner_for(decoder) for number, decoder in enumerate(decoders)}
+        return cls(partial(decode_together, decoders=decoders), partitioners)
+
+    @classmethod
+    def standard(cls, catalog: Catalog, partitioner: Step = by_hour, ad_partitioner: Step | None = None) -> Landing:
+        """Land the known topics through the built-in decoders. Ad server topics may have their own partitioner."""
 
         def place(decoder: Decoder, records: DataFrame) -> DataFrame:
             versioned = with_record_fields(records, _schema_id=catalog.of_topics(decoder.topics).latest_schema_id)
             return (ad_partitioner if ad_partitioner and isinstance(decoder, AdLogDecoder) else partitioner)(versioned)
 
-        partitioners = {record_column(number): partial(place, decoder) for number, decoder in enumerate(decoders)}
-        return cls(partial(decode_together, decoders=decoders), partitioners)
+        return cls.of_decoders(record_decoders(catalog), lambda decoder: partial(place, decoder))
 
     def outputs(self, judged: DataFrame, column: str) -> DataFrame:
         """The rows to write of one record type, from decoded messages that have their ``outcome``."""
@@ -81,9 +82,11 @@ class Landing:
         if not self.partitioners:
             return
         spark = messages.sparkSession
+        no_record = " AND ".join(f"{column} IS NULL" for column in self.partitioners)
+        decoded = with_columns(self.decoder(messages), reason=f"coalesce(reason, IF({no_record}, 'no_record', NULL))")
         # Most of the bytes are records, which the cache's column encodings cannot shrink but would slow down.
         with session_setting(spark, "spark.sql.inMemoryColumnarStorage.compressed", False):
-            decoded = self.decoder(messages).persist(StorageLevel.MEMORY_AND_DISK)
+            decoded.persist(StorageLevel.MEMORY_AND_DISK)
             judged = with_outcome(decoded, cutoff_ms).selectExpr("*", f"{literal(run_name)} AS run_name")
             ledger = judged.drop(*self.partitioners)
             actions = [partial(self._stage_records, judged, column, staging) for column in self.partitioners]

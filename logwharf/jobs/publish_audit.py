@@ -35,19 +35,19 @@ class AuditSettings:
 
 def publish_audit(
     count_files: DataFrame, send: Callable[[DataFrame], object], report_folder: str, settings: AuditSettings
-) -> None:
+) -> DataFrame:
     """Hand ``send`` one message (``topic``, ``key``, ``value``) per run, topic, source and period.
 
-    Files that cannot be read add nothing; they are listed in ``unreadable`` under the new report folder,
-    and the ``archive`` is written beside it.
+    Files that cannot be read add nothing. They are returned, and listed in ``unreadable`` under the new
+    report folder, beside the ``archive``.
     """
     parsed = materialize(parse_count_files(count_files))
     events = monitoring_events(entries(parsed), settings.tier)
     encoded = events.selectExpr("binary(topic) AS key", f"{settings.encoding} AS value")
     actions = [
-        lambda: send(encoded.selectExpr(f"{literal(MONITORING_TOPIC)} AS topic", "key", "value")),
         lambda: write_table(unreadable_files(parsed), f"{report_folder}/unreadable"),
+        lambda: send(encoded.selectExpr(f"{literal(MONITORING_TOPIC)} AS topic", "key", "value")),
     ]
     if settings.keep_count_files:
         actions.append(lambda: write_table(count_files, f"{report_folder}/archive"))
-    concurrently(count_files.sparkSession, actions)
+    return concurrently(count_files.sparkSession, actions)[0]

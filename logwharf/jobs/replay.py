@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from logwharf.formats.decoder import Decoder
-from logwharf.frames import aggregate, broadcast_if_small, collect_small, with_columns
+from logwharf.frames import aggregate, broadcast_if_small, distinct_values, local_frame, union_all, with_columns
 from logwharf.functions.messages import POSITION
-from logwharf.functions.paths import hour_folder
-from logwharf.jobs.landing import Landing
+from logwharf.jobs.landing import Landing, Step
 from logwharf.sources.catalog import Catalog
-from logwharf.sources.staging import Staging
-from logwharf.sources.store import Store
-from logwharf.sources.workspace import Workspace, materialize, write_table
+from logwharf.sources.staging import Staging, recover
+from logwharf.sources.store import ORIGIN, Store
+from logwharf.sources.workspace import materialize
 
-_TRIED_COLUMNS = "topic string, partition_id bigint, msg_offset bigint, folder string"
+_RUN_NAME = "replay"
 
 
 class _NoDecoder(Decoder):
@@ -25,44 +27,46 @@ class _NoDecoder(Decoder):
         return with_columns(messages, record="struct(body)", failure="'no_decoder'", problem=problem)
 
 
-def replay_errors(errors: DataFrame, log: DataFrame, catalog: Catalog, destination: Store, state: str) -> DataFrame:
+def replay_errors(
+    errors: DataFrame,
+    log: DataFrame,
+    catalog: Catalog,
+    destination: Store,
+    landing_for: Callable[[Catalog], Landing] = Landing.standard,
+) -> DataFrame:
     """Fetch the reported messages from the log, land those that now decode, and quarantine the rest anew.
 
     Returns, per message, its ``reports``, its ``last_run``, its ``outcome`` (recovered, still_bad or gone)
-    and the ``folder`` it was landed in. The folder ``state`` remembers what was tried, so that replaying
-    again lands nothing twice. Offsets are not touched: the runs have long moved past these messages.
+    and, if recovered, its ``event_ms``. A message that its folder already holds is not written again, so a
+    replay can be repeated. Offsets are not touched: the runs have long moved past these messages.
     """
-    spark = destination.spark
+    recover(destination)
     reported = aggregate(errors, POSITION, reports="count(*)", last_run="max(run_name)")
-    recovered = _tried(destination, state).where("folder IS NOT NULL")
-    wanted = broadcast_if_small(reported.selectExpr(*POSITION).join(recovered, list(POSITION), "left_anti"))
-    found = materialize(log.join(wanted, list(POSITION), "left_semi"))
+    found = materialize(log.join(broadcast_if_small(reported.selectExpr(*POSITION)), list(POSITION), "left_semi"))
 
-    topics = {row.topic for row in collect_small(found.selectExpr("topic").distinct(), "topics")}
-    unknown = topics - set(catalog.known_topics)
-    landing = Landing.standard(catalog.of_topics(topics), more_decoders=[_NoDecoder(unknown)] if unknown else [])
+    topics = distinct_values(found, "topic")
+    usual = landing_for(catalog.of_topics(topics))
+    steps = {column: partial(_unless_landed, destination, step) for column, step in usual.partitioners.items()}
+    landings = [Landing(usual.decoder, steps)]
+    if unknown := set(topics) - set(catalog.known_topics):
+        landings.append(Landing.of_decoders([_NoDecoder(unknown)]))
 
-    attempt = Workspace(spark, state, "replay")
-    staging = Staging(destination, attempt.root)
+    tried = [local_frame(log.sparkSession, [], "topic string, partition_id bigint, msg_offset bigint, event_ms bigint")]
 
     def note_tried(ledger: DataFrame) -> None:
-        folder = f"IF(outcome = 'landed', {hour_folder('topic', 'event_ms')}, NULL) AS folder"
-        write_table(ledger.selectExpr(*POSITION, folder), attempt.path("tried"))
+        tried.append(materialize(ledger.selectExpr(*POSITION, "IF(outcome = 'landed', event_ms, NULL) AS event_ms")))
 
-    landing.stage(found, staging, attempt.root.rpartition("/")[2], bookkeeping=[note_tried])
+    staging = Staging.begin(destination)
+    for landing in landings:
+        landing.stage(found, staging, _RUN_NAME, bookkeeping=[note_tried])
     staging.seal()
+    staging.publish()
 
-    tried = aggregate(_tried(destination, state), POSITION, tries="count(*)", folder="max(folder)")
-    outcome = "CASE WHEN folder IS NOT NULL THEN 'recovered' WHEN tries > 0 THEN 'still_bad' ELSE 'gone' END AS outcome"
-    return reported.join(tried, list(POSITION), "left").selectExpr(*POSITION, "reports", "last_run", outcome, "folder")
+    outcomes = with_columns(union_all(tried), outcome="IF(event_ms IS NULL, 'still_bad', 'recovered')")
+    return reported.join(outcomes, list(POSITION), "left").fillna({"outcome": "gone"})
 
 
-def _tried(destination: Store, state: str) -> DataFrame:
-    """Publish every sealed attempt that is not yet published, and read what all of them tried."""
-    files, paths = destination.files, []
-    for name in files.names(state, folders_only=True):
-        staging = Staging(destination, f"{state}/{name}")
-        if staging.sealed:
-            staging.publish()
-            paths.append(f"{staging.path}/tried")
-    return destination.spark.read.schema(_TRIED_COLUMNS).parquet(*filter(files.exists, paths))
+def _unless_landed(store: Store, partitioner: Step, records: DataFrame) -> DataFrame:
+    outputs = partitioner(records)
+    held = store.read(ORIGIN, distinct_values(outputs, "folder")).selectExpr("folder", "record._origin.*")
+    return outputs.join(held, ["folder", *POSITION], "left_anti")

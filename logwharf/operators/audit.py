@@ -17,7 +17,7 @@ AUDIT_KEY = ("topic", "server", "service", "bucket_ms")
 def with_audit_source(decoded: DataFrame, catalog: Catalog, ignore_all_sources: bool = False) -> DataFrame:
     """Replace ``server`` and ``service`` by those very words for topics that are audited without sources."""
     ignored = "TRUE" if ignore_all_sources else catalog.setting("ignore_source", "BOOLEAN")
-    return with_columns(decoded, server=f"IF({ignored}, 'server', server)", service=f"IF({ignored}, 'service', service)")
+    return with_columns(decoded, **{name: f"IF({ignored}, '{name}', {name})" for name in ("server", "service")})
 
 
 def count_events(events: DataFrame, bucket_ms: int = AUDIT_BUCKET_MS) -> DataFrame:
@@ -74,7 +74,8 @@ def monitoring_events(entries: DataFrame, tier: str) -> DataFrame:
     """One event per run, topic, source and period, with the granularity that the topic last reported."""
     tallies = entries.selectExpr("run_name", "topic", "inline(tallies)")
     events = aggregate(tallies, ["run_name", *AUDIT_KEY], event_count="sum(event_count)")
-    last = aggregate(entries, ["run_name", "topic"], granularity_ms="max_by(granularity_ms, struct(file_name, entry_no))")
+    last_reported = "max_by(granularity_ms, struct(file_name, entry_no))"
+    last = aggregate(entries, ["run_name", "topic"], granularity_ms=last_reported)
     return with_columns(events.join(last, ["run_name", "topic"]), tier=literal(tier))
 
 

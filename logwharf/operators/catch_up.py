@@ -20,19 +20,19 @@ from logwharf.frames import aggregate
 from logwharf.functions.messages import INTACT, PARTITION, PAYLOAD_BYTES, POSITION
 from logwharf.functions.sql import literal
 from logwharf.operators.ordered import BLOCK_BITS, block_of
+from logwharf.operators.run_blocks import ALWAYS, NONE, Block, Steps
 from logwharf.sources.catalog import Catalog
 
 DEFAULT_ROW_CAP = 1000
 
-_NONE, _ALWAYS = -(2**63), 2**63 - 1
 _BLOCK = (*PARTITION, "block")
 _BLOCK_COLUMNS = "topic string, partition_id bigint, block bigint"
-_STEP_COLUMNS = ("below", "exit_limit", "slope", "runs_ended")
 
 
 def runs_by_event_time(times: DataFrame, window_ms: int, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Runs that each end after the first fresh message more than a window past their own first fresh one."""
-    runs = _chain(times, block_bits, limit=f"fresh_ms + {window_ms}L", stops_after="fresh_ms", weight="fresh_ms IS NOT NULL")
+    window_end = f"fresh_ms + {window_ms}L"
+    runs = _chain(times, block_bits, limit=window_end, stops_after="fresh_ms", weight="fresh_ms IS NOT NULL")
     return runs.selectExpr(
         *PARTITION,
         "run_no",
@@ -50,9 +50,9 @@ def runs_by_row_cap(log: DataFrame, catalog: Catalog, block_bits: int = BLOCK_BI
     runs = _chain(
         log,
         block_bits,
-        limit=f"least(try_add(msg_offset, {span}), {_ALWAYS - 1}L)",
+        limit=f"least(try_add(msg_offset, {span}), {ALWAYS - 1}L)",
         stops_before="msg_offset",
-        stops_after=f"IF({INTACT}, NULL, {_ALWAYS}L)",
+        stops_after=f"IF({INTACT}, NULL, {ALWAYS}L)",
         weight=PAYLOAD_BYTES,
         limits_rise=True,
     )
@@ -90,12 +90,14 @@ def _chain(
     )
 
     def summarize(key: tuple, rows: pa.Table) -> pa.Table:
-        return _keyed(key, {name: [values] for name, values in zip(_STEP_COLUMNS, _Block(rows).steps(limits_rise))})
+        steps = Block(rows.drop_columns(list(_BLOCK))).steps(limits_rise)
+        return _keyed(key, {name: [values] for name, values in steps._asdict().items()})
 
     def cut(key: tuple, rows: pa.Table, entry: pa.Table) -> pa.Table:
-        return _keyed(key, _Block(rows).pieces(entry["entering_limit"][0].as_py(), entry["runs_before"][0].as_py()))
+        block = Block(rows.drop_columns(list(_BLOCK)))
+        return _keyed(key, block.pieces(entry["entering_limit"][0].as_py(), entry["runs_before"][0].as_py()))
 
-    step_columns = ", ".join(f"{name} array<bigint>" for name in _STEP_COLUMNS)
+    step_columns = ", ".join(f"{name} array<bigint>" for name in Steps._fields)
     steps = marked.groupBy(*_BLOCK).applyInArrow(summarize, f"{_BLOCK_COLUMNS}, {step_columns}")
     in_order = steps.repartition(*PARTITION).sortWithinPartitions(*_BLOCK)
     entries = in_order.mapInArrow(_follow, f"{_BLOCK_COLUMNS}, entering_limit bigint, runs_before bigint")
@@ -121,106 +123,21 @@ def _chain(
 
 
 def _keyed(key: tuple, columns: dict) -> pa.Table:
-    table = pa.table(columns)
-    return pa.table({name: pa.repeat(value, len(table)) for name, value in zip(_BLOCK, key)} | dict(zip(columns, table)))
+    rows = len(next(iter(columns.values())))
+    return pa.table({name: pa.repeat(value, rows) for name, value in zip(_BLOCK, key)} | columns)
 
 
 def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Carry the open run's limit and the number of ended runs from block to block."""
-    partition, limit, ended = None, _NONE, 0
+    partition, limit, ended = None, NONE, 0
     for batch in batches:
         limits, counts = [], []
         for row, key in enumerate(batch.select(PARTITION).to_pylist()):
             if key != partition:
-                partition, limit, ended = key, _NONE, 0
+                partition, limit, ended = key, NONE, 0
             limits.append(limit)
             counts.append(ended)
-            below, exit_limit, slope, runs_ended = (np.asarray(batch[name][row].values) for name in _STEP_COLUMNS)
-            step = np.searchsorted(below, limit, side="right")
-            if step < len(below):
-                limit = int(exit_limit[step]) - int(slope[step]) * (int(below[step]) - 1 - limit)
-                ended += int(runs_ended[step])
+            limit, ended_here = Steps(*(np.asarray(batch[name][row].values) for name in Steps._fields)).apply(limit)
+            ended += ended_here
         entries = {"entering_limit": pa.array(limits, pa.int64()), "runs_before": pa.array(counts, pa.int64())}
         yield pa.record_batch({name: batch[name] for name in _BLOCK} | entries)
-
-
-class _Block:
-    """One block's messages in offset order. A run begins or ends at a gap: gap ``i`` lies before message ``i``."""
-
-    def __init__(self, rows: pa.Table):
-        rows = rows.drop_columns(list(_BLOCK)).sort_by("msg_offset")
-        self.column = {name: np.asarray(rows[name].fill_null(_NONE)) for name in rows.column_names}
-        self.size = len(rows)
-        # A run that began earlier ends at the first gap whose level exceeds its limit.
-        self.level = np.maximum(np.append(self.column["stops_before"], _NONE), np.append(_NONE, self.column["stops_after"]))
-        setters = np.flatnonzero(self.column["run_limit"] != _NONE)
-        next_setter = np.searchsorted(setters, np.arange(self.size + 1))
-        self.limit_from = np.append(self.column["run_limit"][setters], _NONE)[next_setter]
-        self.end_from = _next_above(self.level, self.limit_from)
-
-    def steps(self, limits_rise: bool) -> list[np.ndarray]:
-        """The block as a function of the entering limit.
-
-        The first step whose ``below`` exceeds the limit gives the limit that leaves and the number of runs
-        that end on the way. A limit that no step exceeds passes through. The first step is for no limit.
-        """
-        is_open = self.end_from > self.size
-        last_start, ended = np.where(is_open, np.arange(self.size + 1), self.end_from), (~is_open).astype(np.int64)
-        while not is_open[last_start].all():
-            last_start, ended = last_start[last_start], ended + ended[last_start]
-
-        gaps = np.flatnonzero(self.level > np.append(_NONE, np.maximum.accumulate(self.level)[:-1]))
-        if limits_rise:
-            gaps = gaps[: np.searchsorted(self.level[gaps], self.limit_from[0]) + 1]
-        starts = np.append(0, gaps)
-        below = np.append(_NONE + 1, self.level[gaps])
-        return _merged(below, self.limit_from[last_start[starts]], np.append(ended[0], ended[gaps] + 1))
-
-    def pieces(self, entering_limit: int, runs_before: int) -> dict:
-        """One row for each run's share of the block."""
-        if entering_limit == _NONE:
-            entering_limit, gap = self.limit_from[0], self.end_from[0]
-        else:
-            gap = np.searchsorted(np.maximum.accumulate(self.level), entering_limit, side="right")
-        gaps = [0]
-        while gap < self.size:
-            gaps.append(gap)
-            gap = self.end_from[gap]
-        limits = np.append(entering_limit, self.limit_from[gaps[1:]])
-        starts, ends = np.array(gaps), np.array([*gaps[1:], self.size])
-        filled = np.flatnonzero(starts < ends)
-        starts, ends, limits = starts[filled], ends[filled], limits[filled]
-        return {
-            "run_no": runs_before + filled + 1,
-            "run_limit": pa.array(limits, mask=limits == _NONE),
-            "first_offset": self.column["msg_offset"][starts],
-            "last_offset": self.column["msg_offset"][ends - 1],
-            "messages": ends - starts,
-            "weight": np.add.reduceat(self.column["weight"], starts),
-            "forced": self.column["stops_after"][ends - 1] == _ALWAYS,
-        }
-
-
-def _next_above(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each place, the next later place whose value exceeds this place's bound; the length if none does."""
-    size = len(values)
-    maxima = [np.append(values, _NONE)]
-    for power in range(size.bit_length() - 1):
-        maxima.append(np.maximum(maxima[-1], np.append(maxima[-1][2**power :], np.full(2**power, _NONE))))
-    place = np.arange(1, size + 1)
-    for power in reversed(range(len(maxima))):
-        place = np.minimum(place + 2**power * (maxima[power][place] <= bounds), size)
-    return place
-
-
-def _merged(below: np.ndarray, exit_limit: np.ndarray, ended: np.ndarray) -> list[np.ndarray]:
-    """Join neighbouring steps that have the same effect, then those whose exit rises with the entering limit.
-
-    The second kind, marked by a slope of 1, is what reduces a stretch of consecutive offsets to one step.
-    """
-    differs = np.append((exit_limit[:-1] != exit_limit[1:]) | (ended[:-1] != ended[1:]), True)
-    below, exit_limit, ended = below[differs], exit_limit[differs], ended[differs]
-    one_wide = np.append(False, np.diff(below) == 1)
-    joins_next = one_wide[:-1] & one_wide[1:] & (np.diff(exit_limit) == 1) & (ended[:-1] == ended[1:])
-    kept, slope = np.append(~joins_next, True), np.append(False, joins_next).astype(np.int64)
-    return [below[kept], exit_limit[kept], slope[kept], ended[kept]]

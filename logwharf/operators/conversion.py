@@ -81,7 +81,8 @@ def _converted(path: str, held: StructType, versions: _Versions, target: AvroTyp
         if not names:
             fields[field.name] = typed_literal(field.default, field.type.spark_type)
             continue
-        value, value_type = f"coalesce({', '.join(f'{path}.{identifier(name)}' for name in names)})", held[names[0]].dataType
+        sources = ", ".join(f"{path}.{identifier(name)}" for name in names)
+        value, value_type = f"coalesce({sources})", held[names[0]].dataType
         if (nested := _record_in(field.type)) and isinstance(value_type, StructType):
             inner = _converted(value, value_type, _nested_versions(versions, field), nested)
             value, value_type = f"IF({value} IS NULL, NULL, {inner})", nested.spark_type

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from logwharf.frames import aggregate, broadcast_if_small, with_columns
+from logwharf.frames import aggregate, broadcast_if_small, union_all, with_columns
 from logwharf.functions.messages import APPENDED_MS, PARTITION, PAYLOAD_BYTES
 from logwharf.operators.ordered import with_previous
 from logwharf.sources.catalog import Catalog
@@ -84,7 +84,7 @@ def slice_of(ranges: DataFrame, number: int, slices: int) -> DataFrame:
     def boundary(part: int) -> str:
         return f"start_offset + (CAST(end_offset - start_offset AS DECIMAL(19)) * {part} + {slices - 1}) DIV {slices}"
 
-    sliced = ranges.selectExpr(*PARTITION, f"{boundary(number)} AS start_offset", f"{boundary(number + 1)} AS end_offset")
+    sliced = with_columns(ranges, start_offset=boundary(number), end_offset=boundary(number + 1))
     return sliced.where("start_offset < end_offset")
 
 
@@ -102,13 +102,13 @@ def merge_offsets(resume: DataFrame, plan: DataFrame, progress: DataFrame) -> Da
 
     ``progress`` may have any number of rows with a ``next_offset`` per partition.
     """
-    sources = {"carried": (resume, "resume_offset"), "planned": (plan, "start_offset"), "read": (progress, "next_offset")}
     offers = [
-        frame.selectExpr(*PARTITION, f"'{origin}' AS origin", f"{offset} AS offer", f"{weight} AS weight")
-        for weight, (origin, (frame, offset)) in enumerate(sources.items())
+        resume.selectExpr(*PARTITION, "resume_offset AS offer", "'carried' AS origin", "1 AS weight"),
+        plan.selectExpr(*PARTITION, "start_offset AS offer", "'planned' AS origin", "2 AS weight"),
+        progress.selectExpr(*PARTITION, "next_offset AS offer", "'read' AS origin", "3 AS weight"),
     ]
     return aggregate(
-        offers[0].union(offers[1]).union(offers[2]),
+        union_all(offers),
         PARTITION,
         old_offset="max(offer) FILTER (WHERE origin = 'carried')",
         next_offset="max_by(offer, struct(weight, offer))",

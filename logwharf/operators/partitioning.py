@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 
 from logwharf.formats.ad_tsv import with_ad_columns
 from logwharf.frames import aggregate, with_columns
-from logwharf.functions.clock import DEFAULT_ZONE, MINUTE_MS, floor_to, instant_of, minute_text, wall_clock, zoned_bucket
+from logwharf.functions.clock import (
+    DEFAULT_ZONE,
+    MINUTE_MS,
+    floor_to,
+    instant_of,
+    minute_text,
+    wall_clock,
+    zoned_bucket,
+)
 from logwharf.functions.paths import hour_folder
 from logwharf.operators.ad_tables import route_ads
-from logwharf.sources.catalog import Catalog
+from logwharf.sources.catalog import Catalog, Topic
 
 
 def with_record_fields(rows: DataFrame, **fields: str) -> DataFrame:
@@ -31,15 +39,20 @@ def by_hour(records: DataFrame, zone: str = DEFAULT_ZONE, time_ms: str = "event_
 
 def by_topic_settings(records: DataFrame, catalog: Catalog) -> DataFrame:
     """File each record by its topic's own partition width and zone; ``bucket_ms`` is the period's start."""
-    start = catalog.per_topic(lambda topic: zoned_bucket("event_ms", topic.partition_minutes * MINUTE_MS, topic.time_zone))
+
+    def start(topic: Topic) -> str:
+        return zoned_bucket("event_ms", topic.partition_minutes * MINUTE_MS, topic.time_zone)
+
+    bucketed = with_columns(records, bucket_ms=catalog.per_topic(start))
     folder = catalog.per_topic(lambda topic: hour_folder("topic", "bucket_ms", topic.time_zone))
-    return with_record_fields(with_columns(with_columns(records, bucket_ms=start), folder=folder), _bucket_ms="bucket_ms")
+    return with_record_fields(with_columns(bucketed, folder=folder), _bucket_ms="bucket_ms")
 
 
 def by_ad_table(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """File each ad server line once for every table that it is routed to, together with its user bucket."""
     outputs = route_ads(with_ad_columns(records, "record.record_text"))
-    return with_record_fields(with_columns(outputs, folder=hour_folder("table_name", "output_ms", zone)), bucket="bucket")
+    placed = with_columns(outputs, folder=hour_folder("table_name", "output_ms", zone))
+    return with_record_fields(placed, bucket="bucket")
 
 
 def count_by_wall_clock(records: DataFrame, widths_minutes: Sequence[int], zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -65,8 +65,9 @@ def schema_usage(log: DataFrame, catalog: Catalog) -> DataFrame:
         for version in registry.versions(topics)
     ]
     lookup = lookup_table(log.sparkSession, standings, "topic string, schema_id string, standing string")
-    judged = with_columns(used.where("schema_id IS NOT NULL"), latest_id=catalog.latest_schema_id)
-    return with_columns(judged.join(lookup, ["topic", "schema_id"], "left"), standing="coalesce(standing, 'unregistered')")
+    judged = used.where("schema_id IS NOT NULL").join(lookup, ["topic", "schema_id"], "left")
+    standing = "coalesce(standing, 'unregistered') AS standing"
+    return judged.selectExpr("* EXCEPT (standing)", f"{catalog.latest_schema_id} AS latest_id", standing)
 
 
 def _standing(version: SchemaVersion, latest: SchemaVersion) -> str:

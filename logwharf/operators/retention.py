@@ -56,6 +56,20 @@ class HourlyRetention:
         return with_columns(paired.where(f"layer = '{HOURLY}'"), action=action)
 
 
+@dataclass(frozen=True)
+class HistoryRetention:
+    """The history may hold ``max_entries`` files and folders, or else a share of its folder's quota."""
+
+    max_entries: int | None = None
+    quota_share: float = 0.5
+
+    def limit(self, name_quota: int) -> int:
+        """The entries allowed in a folder with the given quota, which is negative if it has none."""
+        if self.max_entries is not None:
+            return self.max_entries
+        return int(name_quota * self.quota_share) if name_quota > 0 else DEFAULT_HISTORY_QUOTA
+
+
 def folder_contents(listing: DataFrame) -> DataFrame:
     """``files`` and ``total_bytes``, hidden ones included, of each folder of a visible topic down to day level.
 
@@ -101,5 +115,7 @@ def judge_history(runs: DataFrame, quotas: Sequence[int] = (DEFAULT_HISTORY_QUOT
     )
     totals = aggregate(sized, ["quota"], total="sum(entries)", resumed="max(run_name) FILTER (WHERE NOT failed)")
     marked = with_columns(sized.join(totals, "quota"), removable="run_name IS DISTINCT FROM resumed")
-    freed = with_sum_before(marked, "freed", "IF(removable, entries, 0)", ["quota"], ["failed", "run_day"], ["run_name"])
+    freed = with_sum_before(
+        marked, "freed", "IF(removable, entries, 0)", group=["quota"], block=["failed", "run_day"], order=["run_name"]
+    )
     return freed.selectExpr("quota", "run_name", "status", "entries", "removable AND total - freed > quota AS removed")

@@ -6,8 +6,8 @@ WITH timed AS (
            epoch_us(started_at) - epoch_us(submitted_at) AS wait_us
     FROM task_reports LEFT JOIN ingest_runs USING (run_name) WHERE finished_at IS NOT NULL)
 SELECT run_name, count(*) AS tasks,
-       min(run_us) / 1e6 AS min_run_s, sum(run_us)::DOUBLE / count(*) / 1e6 AS mean_run_s, max(run_us) / 1e6 AS max_run_s,
-       sum(run_us)::DOUBLE / count(*) / nullif(max(run_us), 0) AS skew,
+       min(run_us) / 1e6 AS min_run_s, sum(run_us)::DOUBLE / count(*) / 1e6 AS mean_run_s,
+       max(run_us) / 1e6 AS max_run_s, sum(run_us)::DOUBLE / count(*) / nullif(max(run_us), 0) AS skew,
        min(wait_us) / 1e6 AS min_wait_s, sum(wait_us)::DOUBLE / count(*) / 1e6 AS mean_wait_s,
        max(wait_us) / 1e6 AS max_wait_s,
        coalesce(sum(request_ms), 0) * 1e3 / nullif(sum(run_us), 0) AS request_share,

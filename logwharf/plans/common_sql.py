@@ -24,4 +24,5 @@ DATA_FILES = f"""{FILES},
 data_files AS (SELECT * FROM files WHERE day IS NOT NULL AND NOT hidden AND ends_with(file_path, 'avro'))"""
 
 STORED = f"""stored_records AS (
-    SELECT * FROM ({_PLACED} FROM landed_records) WHERE day IS NOT NULL AND NOT hidden AND ends_with(file_path, 'avro'))"""
+    SELECT * FROM ({_PLACED} FROM landed_records)
+    WHERE day IS NOT NULL AND NOT hidden AND ends_with(file_path, 'avro'))"""

@@ -80,7 +80,8 @@ def compaction_restart_after_crash(spark: SparkSession, folder: str) -> DataFram
     first = layers.in_day_folders(local_frame(spark, [(name,) for name in staging.folders], "day_folder string"))
     rebuilt = aggregate(union_all([first, second], fill_missing=True), DAY, attempts="count(*)")
     days = sum_up_days(store, _GUID_AND_TIME, [f"{topic}/{DAILY}" for topic in store.topics()], **_RECORDS_AND_GUIDS)
-    return days.join(rebuilt, list(DAY), "left").selectExpr(*DAY, "attempts IS NOT NULL AS rebuilt", *_RECORDS_AND_GUIDS)
+    marked = days.join(rebuilt, list(DAY), "left")
+    return marked.selectExpr(*DAY, "attempts IS NOT NULL AS rebuilt", *_RECORDS_AND_GUIDS)
 
 
 def keyless_compaction_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,8 @@ GROUP BY topic, day HAVING source_files > 0"""
 
 COMPACTION_FILE_SIZING = f"""WITH {FILES}
 SELECT topic, day, count(*) AS input_files, sum(size_bytes)::BIGINT AS input_bytes,
-       (CASE WHEN file_count > 0 THEN file_count ELSE least(input_bytes // 1610612736 + 1, 24) END)::INT AS output_files,
+       (CASE WHEN file_count > 0 THEN file_count
+             ELSE least(input_bytes // 1610612736 + 1, 24) END)::INT AS output_files,
        coalesce(file_count > 0, false) AS overridden
 FROM files LEFT JOIN topic_settings USING (topic) WHERE day IS NOT NULL AND NOT hidden
 GROUP BY topic, day, file_count HAVING bool_or(layer = 'hourly')"""
@@ -63,6 +64,7 @@ FROM stored_records GROUP BY ALL"""
 MERGED_LAYER_VIEW = f"""WITH {_DAYS}
 SELECT topic, day, count(*) FILTER (WHERE layer = 'daily') AS from_daily,
        count(*) FILTER (WHERE layer = 'hourly') AS from_hourly,
-       count(DISTINCT header.guid) + count(*) - count(header.guid) AS events, count(DISTINCT header.member_id) AS members
+       count(DISTINCT header.guid) + count(*) - count(header.guid) AS events,
+       count(DISTINCT header.member_id) AS members
 FROM stored_records JOIN days USING (topic, day)
 WHERE layer = 'daily' OR daily_at IS NULL OR file_modified_at > daily_at GROUP BY ALL"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logwharf.frames import aggregate, union_all, with_columns
 from logwharf.functions.clock import date_of
 from logwharf.functions.messages import APPENDED_MS, PARTITION, POSITION
-from logwharf.functions.paths import escaped_name, segment
+from logwharf.functions.paths import escaped_name, hour_folder, segment
 from logwharf.functions.sql import literal
 from logwharf.functions.text import lower_hex
 from logwharf.jobs.backfill import BackfillJob
@@ -216,9 +216,10 @@ def log_file_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Try the messages that past runs failed on again, and say what became of each."""
-    tables, workspace = Tables(spark, folder), Workspace.scratch(spark, "replay")
-    errors = tables.read("error_records")
-    return replay_errors(errors, tables.log, tables.catalog, Store.inside(workspace), workspace.path("attempts"))
+    tables = Tables(spark, folder)
+    outcomes = replay_errors(tables.read("error_records"), tables.log, tables.catalog, Store.scratch(spark))
+    landed_in = f"{hour_folder('topic', 'event_ms')} AS folder"
+    return outcomes.selectExpr(*POSITION, "reports", "last_run", "outcome", landed_in)
 
 
 def rewind_backfill(spark: SparkSession, folder: str) -> DataFrame:

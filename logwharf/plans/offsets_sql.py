@@ -3,7 +3,8 @@
 from logwharf.plans.common_sql import KNOWN, RESUME
 
 _BOUNDS = """bounds AS (
-    SELECT topic, partition_id, min(msg_offset) AS earliest, max(msg_offset) + 1 AS latest FROM log_messages GROUP BY ALL)"""
+    SELECT topic, partition_id, min(msg_offset) AS earliest, max(msg_offset) + 1 AS latest
+    FROM log_messages GROUP BY ALL)"""
 
 _PLANNED = f"""{RESUME}, {KNOWN}, {_BOUNDS},
 started AS (

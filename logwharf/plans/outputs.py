@@ -19,7 +19,8 @@ from logwharf.operators.partitioning import count_by_wall_clock, with_record_fie
 from logwharf.operators.routing import Rule, route
 from logwharf.plans.common import ad_outputs, stored_records
 from logwharf.sources.avro_headers import container_headers
-from logwharf.sources.file_formats import JSON_LINES, SequenceFiles, avro_files, text_files
+from logwharf.sources.file_formats import JSON_LINES, avro_files, text_files
+from logwharf.sources.sequence_files import SequenceFiles
 from logwharf.sources.snapshot import with_record
 from logwharf.sources.staging import write_folders
 from logwharf.sources.store import Store

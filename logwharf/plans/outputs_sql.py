@@ -10,7 +10,8 @@ WITH outputs AS (
     FROM events
     UNION ALL
     SELECT *, 'click_copies' FROM events WHERE ts IS NOT NULL AND user_id <> 0 AND event_type = 'click')
-SELECT event_id, table_name, (CASE WHEN table_name = 'actions' THEN abs(user_id::HUGEINT) % 64 ELSE 0 END)::INT AS bucket
+SELECT event_id, table_name,
+       (CASE WHEN table_name = 'actions' THEN abs(user_id::HUGEINT) % 64 ELSE 0 END)::INT AS bucket
 FROM outputs"""
 
 JSON_LINE_EXPORT = f"""WITH {STORED}

@@ -23,11 +23,7 @@ _overridden_values: dict[tuple[int, str], str | None] = {}
 
 def build_session(name: str = "logwharf", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line; master, memory and shuffle width come from ``spark-submit``."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
+    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
 

@@ -6,36 +6,56 @@ are: each becomes a directory ``_folder=<escaped folder>``, which publishing mov
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
+from typing import Protocol
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logwharf.frames import aggregate, collect_small, local_frame, lookup_table
-from logwharf.functions.paths import file_name_of, parent_folder
-from logwharf.functions.sql import literal
+from logwharf.frames import lookup_table
 from logwharf.session import session_setting
 from logwharf.sources.filesystem import file_system
 
 _FOLDER_COLUMN = "_folder"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class StoreFormat(Protocol):
+    """What a store needs of a file format."""
+
+    ending: str
+
+    def write(self, rows: DataFrame, path: str, files: Mapping[str, int] | None = None) -> None:
+        """Write each row into its folder's directory under a new path, in as many files as ``files`` says."""
+
+    def read(self, spark: SparkSession, root: str, paths: Sequence[str], record_type: str | StructType) -> DataFrame:
+        """The ``folder`` below the root, ``file_name`` and ``record`` of each row of the data files in the paths."""
+
+    def record_types(self, spark: SparkSession, paths: Sequence[str]) -> list[StructType]:
+        """Types that together have all the fields of some files."""
+
+
+def directory_of_folder(folder: str) -> str:
+    """The name of the written directory that holds a folder's files."""
+    return f"{_FOLDER_COLUMN}={quote(folder, safe='')}"
 
 
 def folder_of_directory(name: str) -> str | None:
     """The folder whose files a written directory holds; None for markers and other entries."""
     column, _, escaped = name.partition("=")
-    return unquote(escaped) if column == _FOLDER_COLUMN else None
+    if column != _FOLDER_COLUMN:
+        return None
+    return "" if escaped == _NULL_PARTITION else unquote(escaped)
 
 
 def _unescaped(uri: str) -> str:
     return f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
 
 
-def _with_file_number(rows: DataFrame, files: Mapping[str, int], spread: str) -> DataFrame:
+def with_file_number(rows: DataFrame, files: Mapping[str, int], spread: str) -> DataFrame:
     """Number all files of all folders in a row, and give each row one of its folder's numbers."""
     folders = list(zip(files, files.values(), accumulate(files.values(), initial=0)))
     numbers = lookup_table(rows.sparkSession, folders, "folder string, files int, first int")
@@ -43,7 +63,7 @@ def _with_file_number(rows: DataFrame, files: Mapping[str, int], spread: str) ->
     return rows.join(numbers, "folder").selectExpr(*rows.columns, file_number)
 
 
-def _as_text(rows: DataFrame) -> str:
+def record_as_text(rows: DataFrame) -> str:
     """A record that came as text is written as it came; any other as JSON."""
     return "record.record_text" if "record_text" in rows.schema["record"].dataType.names else "to_json(record)"
 
@@ -69,7 +89,7 @@ class FileFormat:
         else:
             total, most = sum(files.values()), max(files.values(), default=1)
             tasks = max(most, total - len(files), min(total, spark.sparkContext.defaultParallelism))
-            rows = _with_file_number(rows, files, "string(record)").repartitionById(tasks, "file_number")
+            rows = with_file_number(rows, files, "string(record)").repartitionById(tasks, "file_number")
         writer = rows.selectExpr(f"folder AS {_FOLDER_COLUMN}", "record.*").write.partitionBy(_FOLDER_COLUMN)
         # Opening a file costs more than filling a small one, so even little data should use every core.
         with session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
@@ -79,7 +99,7 @@ class FileFormat:
         return rows.selectExpr("folder", "record")
 
     def read(self, spark: SparkSession, root: str, paths: Sequence[str], record_type: str | StructType) -> DataFrame:
-        """Each row of the visible data files under the paths: its ``folder`` below the root, ``file_name``, ``record``."""
+        """Read the visible files with this format's ending, at any depth."""
         reader = spark.read.format(self.source).schema(record_type).options(**self.options)
         rows = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{self.ending}").load(list(paths))
         # This runs for every row, so the folder is cut out by byte counts rather than searched for.
@@ -89,6 +109,10 @@ class FileFormat:
         file_name = _unescaped("_metadata.file_name")
         return rows.selectExpr(f"{folder} AS folder", f"{file_name} AS file_name", "struct(*) AS record")
 
+    def record_types(self, spark: SparkSession, paths: Sequence[str]) -> list[StructType]:
+        reader = spark.read.format(self.source).options(mergeSchema=True, **self.options)
+        return [reader.load(list(paths)).schema] if paths else []
+
 
 PARQUET = FileFormat("parquet", "parquet")
 JSON_LINES = FileFormat("json", "json", {"lineSep": "\n", "encoding": "UTF-8", "mode": "FAILFAST"})
@@ -102,6 +126,9 @@ class _AvroFiles(FileFormat):
         with session_setting(rows.sparkSession, "spark.sql.avro.deflate.level", self.deflate_level):
             super().write(rows, path, files)
 
+    def record_types(self, spark: SparkSession, paths: Sequence[str]) -> list[StructType]:
+        return [spark.read.format(self.source).load(path).schema for path in paths]
+
 
 def avro_files(codec: str = "deflate", deflate_level: int = 6, schema_text: str | None = None) -> FileFormat:
     """Avro container files in ``schema_text``, or else in a schema derived from the records' type."""
@@ -112,7 +139,7 @@ def avro_files(codec: str = "deflate", deflate_level: int = 6, schema_text: str
 
 class _TextFiles(FileFormat):
     def _records(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("folder", f"named_struct('record_text', {_as_text(rows)}) AS record")
+        return rows.selectExpr("folder", f"named_struct('record_text', {record_as_text(rows)}) AS record")
 
 
 def text_files(delimiter: str = "\n", codec: str = "deflate") -> FileFormat:
@@ -121,99 +148,3 @@ def text_files(delimiter: str = "\n", codec: str = "deflate") -> FileFormat:
         raise ValueError("text files need a delimiter, or their records could not be told apart")
     endings = {"none": "txt", "deflate": "deflate", "snappy": "snappy", "gzip": "gz"}
     return _TextFiles("text", endings[codec], {"lineSep": delimiter, "compression": codec})
-
-
-# Hadoop's classes for the codecs of sequence files.
-_HADOOP_CODECS = {
-    "deflate": "org.apache.hadoop.io.compress.DefaultCodec",
-    "snappy": "org.apache.hadoop.io.compress.SnappyCodec",
-}
-
-
-@dataclass(frozen=True)
-class SequenceFiles:
-    """Hadoop sequence files of the rows' ``event_ms`` as long keys and their text and a delimiter as values.
-
-    Pairs stay in the JVM. PySpark's own sequence file calls pickle every pair, and would write a small
-    key as a 32-bit number.
-    """
-
-    delimiter: str = ""
-    codec: str = "none"
-    file_bytes: int = 64 * 2**20
-    ending: str = "seq"
-
-    def write(self, rows: DataFrame, path: str, files: Mapping[str, int] | None = None) -> None:
-        """Write one file per task, then sort the files into their folders by task number."""
-        value = f"concat({_as_text(rows)}, {literal(self.delimiter)}) AS value"
-        pairs = rows.selectExpr("folder", "event_ms", value).persist()
-        try:
-            if files is None:
-                sizes = aggregate(pairs, ["folder"], files=f"sum(octet_length(value)) DIV {self.file_bytes} + 1")
-                files = dict(collect_small(sizes, "folders"))
-            owners = [folder for folder, count in files.items() for _ in range(count)]
-            if owners:
-                numbered = _with_file_number(pairs, files, "event_ms, value")
-                self._save(numbered.repartitionById(len(owners), "file_number").select("event_ms", "value"), path)
-        finally:
-            pairs.unpersist()
-        system = file_system(rows.sparkSession, path)
-        for name in system.names(path):
-            if name.startswith("part-"):
-                directory = f"{_FOLDER_COLUMN}={quote(owners[int(name.rpartition('-')[2])], safe='')}"
-                system.rename(f"{path}/{name}", f"{path}/{directory}/{name}-{uuid.uuid4().hex}.{self.ending}")
-
-    def _save(self, pairs: DataFrame, path: str) -> None:
-        spark = pairs.sparkSession
-        jvm = spark.sparkContext._jvm
-        hadoop, bridge = jvm.org.apache.hadoop, jvm.org.apache.spark.api.python
-        settings = dict(file_system(spark, path).write_options)
-        if self.codec != "none":
-            prefix = "mapreduce.output.fileoutputformat.compress"
-            settings |= {prefix: "true", f"{prefix}.type": "BLOCK", f"{prefix}.codec": _HADOOP_CODECS[self.codec]}
-        converter = bridge.JavaToWritableConverter()
-        tuples = getattr(pairs._jdf, "as")(self._pair_encoder(spark)).rdd()
-        writables = bridge.PythonHadoopUtil.convertRDD(tuples, converter, converter).toJavaRDD()
-        jvm.org.apache.spark.api.java.JavaPairRDD.fromJavaRDD(writables).saveAsNewAPIHadoopFile(
-            path,
-            hadoop.io.LongWritable._java_lang_class,
-            hadoop.io.Text._java_lang_class,
-            hadoop.mapreduce.lib.output.SequenceFileOutputFormat._java_lang_class,
-            self._configuration(spark, settings),
-        )
-
-    def read(self, spark: SparkSession, root: str, paths: Sequence[str], record_type: str | StructType) -> DataFrame:
-        """Like ``FileFormat.read``, but every record is the pair ``event_ms`` and ``record_text``."""
-        if not paths:
-            columns = "folder string, file_name string, record struct<event_ms: bigint, record_text: string>"
-            return local_frame(spark, [], columns)
-        context, jvm = spark.sparkContext._jsc, spark.sparkContext._jvm
-        hadoop, bridge = jvm.org.apache.hadoop, jvm.org.apache.spark.api.python
-        configuration = self._configuration(spark, {"mapreduce.input.fileinputformat.input.dir.recursive": "true"})
-        writables = context.newAPIHadoopFile(
-            ",".join(paths),
-            hadoop.mapreduce.lib.input.SequenceFileInputFormat._java_lang_class,
-            hadoop.io.LongWritable._java_lang_class,
-            hadoop.io.Text._java_lang_class,
-            configuration,
-        )
-        shared = context.broadcast(jvm.org.apache.spark.util.SerializableConfiguration(configuration))
-        converter = bridge.WritableToJavaConverter(shared)
-        tuples = bridge.PythonHadoopUtil.convertRDD(writables.rdd(), converter, converter)
-        pairs = DataFrame(spark._jsparkSession.createDataset(tuples, self._pair_encoder(spark)).toDF(), spark)
-        path = f"substring(input_file_name(), {len(root) + 2}) AS path"
-        placed = pairs.toDF("event_ms", "record_text").selectExpr(path, "struct(*) AS record")
-        return placed.selectExpr(f"{parent_folder('path')} AS folder", f"{file_name_of('path')} AS file_name", "record")
-
-    @staticmethod
-    def _pair_encoder(spark: SparkSession):
-        encoders = spark.sparkContext._jvm.org.apache.spark.sql.Encoders
-        return encoders.tuple(encoders.LONG(), encoders.STRING())
-
-    @staticmethod
-    def _configuration(spark: SparkSession, settings: Mapping[str, str]):
-        context = spark.sparkContext
-        configuration = context._jvm.org.apache.hadoop.conf.Configuration(context._jsc.hadoopConfiguration())
-        for key, value in settings.items():
-            configuration.set(key, value)
-        return configuration

@@ -13,11 +13,12 @@ from pyspark.sql import SparkSession
 
 
 class Usage(NamedTuple):
-    """What a tree holds, its root included."""
+    """What a tree holds, its root included, and how many files and folders it may hold; -1 if any number."""
 
     files: int
     folders: int
     size_bytes: int
+    name_quota: int
 
 
 class HadoopFileSystem:
@@ -44,7 +45,7 @@ class HadoopFileSystem:
 
     def usage(self, path: str) -> Usage:
         summary = self.hadoop.getContentSummary(self.hadoop_path(path))
-        return Usage(summary.getFileCount(), summary.getDirectoryCount(), summary.getLength())
+        return Usage(summary.getFileCount(), summary.getDirectoryCount(), summary.getLength(), summary.getQuota())
 
     def make_folder(self, path: str) -> None:
         if not self.hadoop.mkdirs(self.hadoop_path(path)):

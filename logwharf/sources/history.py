@@ -12,6 +12,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from logwharf.frames import local_frame
+from logwharf.sources.count_files import read_count_files
 from logwharf.sources.store import Remover, Store
 from logwharf.sources.tables import TABLE_COLUMNS
 from logwharf.sources.workspace import write_table
@@ -73,9 +74,15 @@ class RunHistory:
 
     def read(self, run_name: str, table: str, status: str = SUCCEEDED) -> DataFrame:
         """The plan, the counters or the offsets of a run."""
-        path = self.path(run_name, table, status)
         reader = self.spark.read.schema(_RUN_TABLES[table]).option("recursiveFileLookup", True)
-        return reader.parquet(*([path] if self.folders.files.exists(path) else []))
+        return reader.parquet(*self._if_present(self.path(run_name, table, status)))
+
+    def count_files(self, run_name: str) -> DataFrame:
+        """The audit counts that a succeeded run wrote."""
+        return read_count_files(self.spark, self._if_present(self.path(run_name, "counts", SUCCEEDED)), run_name)
+
+    def _if_present(self, path: str) -> list[str]:
+        return [path] if self.folders.files.exists(path) else []
 
     def resume_offsets(self) -> DataFrame:
         """The ``resume_offset`` of every partition that has one."""

@@ -18,7 +18,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from logwharf.sources.file_formats import FileFormat, folder_of_directory
+from logwharf.sources.file_formats import StoreFormat, folder_of_directory
 from logwharf.sources.store import REPLACED, UNPUBLISHED, Store
 from logwharf.sources.workspace import Workspace
 
@@ -62,7 +62,7 @@ class Staging:
         return self._files.exists(f"{self.path}/finished")
 
     def write(
-        self, rows: DataFrame, files: Mapping[str, int] | None = None, file_format: FileFormat | None = None
+        self, rows: DataFrame, files: Mapping[str, int] | None = None, file_format: StoreFormat | None = None
     ) -> None:
         """Write rows of ``folder`` and ``record``. Calls may run side by side; one that fails adds nothing."""
         part = Workspace(self.store.spark, self.path, "part")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logwharf.session import session_setting
-from logwharf.sources.file_formats import PARQUET, FileFormat, SequenceFiles
+from logwharf.sources.file_formats import PARQUET, StoreFormat
 from logwharf.sources.filesystem import file_system
 from logwharf.sources.workspace import Workspace
 
@@ -49,11 +49,7 @@ class Store:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        file_format: FileFormat | SequenceFiles = PARQUET,
-        remover: Remover | None = None,
+        self, spark: SparkSession, root: str, file_format: StoreFormat = PARQUET, remover: Remover | None = None
     ):
         self.spark = spark
         self.files = file_system(spark, root)
@@ -62,12 +58,12 @@ class Store:
         self.remover = remover
 
     @classmethod
-    def inside(cls, workspace: Workspace, file_format: FileFormat | SequenceFiles = PARQUET) -> Store:
+    def inside(cls, workspace: Workspace, file_format: StoreFormat = PARQUET) -> Store:
         """A new store in a workspace of this run, where folders can therefore be deleted."""
         return cls(workspace.spark, workspace.path("store"), file_format, workspace.remove)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, file_format: FileFormat | SequenceFiles = PARQUET) -> Store:
+    def scratch(cls, spark: SparkSession, file_format: StoreFormat = PARQUET) -> Store:
         """A new store in the shared folder that lasts as long as the application."""
         return cls.inside(Workspace.scratch(spark, "store"), file_format)
 
@@ -111,6 +107,10 @@ class Store:
         with self._few_listing_tasks():
             return self.format.read(self.spark, self.root, self._patterns(folders), record_type)
 
+    def record_types(self, files: Iterable[str]) -> list[StructType]:
+        """Types that together have all the fields of some files."""
+        return self.format.record_types(self.spark, self._patterns(files))
+
     def listing(self, folders: Iterable[str] | None = None, with_content: bool = False) -> DataFrame:
         """``file_path``, ``size_bytes`` and ``modified_at`` of the visible files; none is opened but for content."""
         with self._few_listing_tasks():

@@ -46,6 +46,9 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def exists(self, name: str) -> bool:
+        return file_system(self.spark, self.folder).exists(self.path(name))
+
     def read(self, name: str, columns: str | None = None) -> DataFrame:
         """A table by the given columns, else by its ``TABLE_COLUMNS``, else by the schema of its files."""
         declared = columns or TABLE_COLUMNS.get(name)

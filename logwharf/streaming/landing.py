@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from logwharf.frames import collect_small
+from logwharf.frames import distinct_values
 from logwharf.jobs.ingest import IngestSettings
 from logwharf.operators.dedup import RecordKey, deduplicate, without_known_keys
 from logwharf.sources.catalog import Catalog
@@ -47,8 +47,7 @@ def start_daily_upsert(rows: DataFrame, sink: StoreSink, key: RecordKey) -> Stre
     def write_batch(batch: DataFrame, staging: Staging, number: int) -> None:
         distinct = deduplicate(batch, key).persist()
         try:
-            folders = [row.folder for row in collect_small(distinct.selectExpr("folder").distinct(), "folders")]
-            known = sink.store.read(batch.schema["record"].dataType, folders)
+            known = sink.store.read(batch.schema["record"].dataType, distinct_values(distinct, "folder"))
             staging.write(without_known_keys(distinct, known, key))
             staging.seal()
         finally:

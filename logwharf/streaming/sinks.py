@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from logwharf.frames import aggregate, collect_small
+from logwharf.frames import aggregate, distinct_values
 from logwharf.functions.sql import struct_of
 from logwharf.sources.staging import Staging
 from logwharf.sources.store import Store
@@ -81,7 +81,7 @@ class KeyedTable:
         def write(changes: DataFrame, staging: Staging, number: int) -> None:
             changes = changes.persist()
             try:
-                touched = [row[0] for row in collect_small(changes.selectExpr(self.folder).distinct(), "folders")]
+                touched = distinct_values(changes, self.folder)
                 merged = merge(self.read(staging.store, touched), changes)
                 staging.write(merged.selectExpr(f"{self.folder} AS folder", f"{struct_of(merged.columns)} AS record"))
                 staging.seal(replace=touched)

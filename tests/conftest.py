@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tests.support import odd_tables
@@ -9,7 +8,7 @@ from tests.support import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone that no job uses, so that any reliance on the session's zone shows."""
+    """A session in a time zone that no job uses, so that any reliance on it shows. Tasks get two attempts."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -17,7 +16,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = SparkSession.builder.master("local[*]").config(conf=SparkConf().setAll(settings.items())).getOrCreate()
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -52,7 +52,9 @@ def _one_window(messages):
 
 
 def ad_log_ingest_run(model):
-    groups = _routed(model.landed_by_next_run("ad_tsv"), lambda m, table, bucket, ms: (hour_folder(table, ms), bucket, table))
+    groups = _routed(
+        model.landed_by_next_run("ad_tsv"), lambda m, table, bucket, ms: (hour_folder(table, ms), bucket, table)
+    )
     return [(*key, len(found), _bytes(found), *_span(found)) for key, found in groups]
 
 
@@ -107,7 +109,9 @@ def per_topic_partitioning(model):
 
 def quarantine_replay(model):
     in_log = {m.position: m for m in model.messages}
-    for position, reports in grouped(model.table("error_records"), lambda e: (e.topic, e.partition_id, e.msg_offset)).items():
+    for position, reports in grouped(
+        model.table("error_records"), lambda e: (e.topic, e.partition_id, e.msg_offset)
+    ).items():
         m = in_log.get(position)
         outcome = ("gone", None) if m is None else ("recovered", m.folder) if m.good else ("still_bad", None)
         yield *position, len(reports), max(report.run_name for report in reports), *outcome
@@ -134,7 +138,14 @@ def offset_commit_merge(model):
 def pull_hours_window(model):
     for partition, messages in model.known_partitions.items():
         start, read = _one_window(messages)
-        yield *partition, start, len(read), sum(m.fresh for m in read), read[-1].msg_offset + 1, len(messages) - len(read)
+        yield (
+            *partition,
+            start,
+            len(read),
+            sum(m.fresh for m in read),
+            read[-1].msg_offset + 1,
+            len(messages) - len(read),
+        )
 
 
 def checksum_stop_scan(model):
@@ -262,7 +273,14 @@ def schema_version_usage(model):
             written = {field["name"] for field in writer["fields"]}
             readable = all(field["name"] in written or "default" in field for field in model.latest(topic)["fields"])
             standing = "latest" if schema_id == model.latest_id[topic] else "readable" if readable else "incompatible"
-        yield topic, schema_id, len(messages), max(m.appended_ms for m in messages), model.latest_id.get(topic), standing
+        yield (
+            topic,
+            schema_id,
+            len(messages),
+            max(m.appended_ms for m in messages),
+            model.latest_id.get(topic),
+            standing,
+        )
 
 
 def ad_record_routing(model):
@@ -270,7 +288,9 @@ def ad_record_routing(model):
 
 
 def zoned_time_buckets(model):
-    counts = Counter((m.topic, width, *local_period(m.event_ms, width)) for m in model.good() for width in (10, 60, 1440))
+    counts = Counter(
+        (m.topic, width, *local_period(m.event_ms, width)) for m in model.good() for width in (10, 60, 1440)
+    )
     return [(topic, width, f"{start:%Y-%m-%d %H:%M}", ms, count) for (topic, width, start, ms), count in counts.items()]
 
 
@@ -304,7 +324,15 @@ def avro_file_sink(model):
     for (topic, day), messages in grouped(model.good("avro"), lambda m: (m.topic, local(m.event_ms).date())).items():
         guids = {guid_of(m.record.get("header")) for m in messages} - {None}
         names = ",".join(field["name"] for field in model.latest(topic)["fields"])
-        yield topic, day, len(messages), len(guids), sum(len(m.record.get("attrs", ())) for m in messages), names, "deflate"
+        yield (
+            topic,
+            day,
+            len(messages),
+            len(guids),
+            sum(len(m.record.get("attrs", ())) for m in messages),
+            names,
+            "deflate",
+        )
 
 
 def output_schema_conversion(model):
@@ -315,7 +343,9 @@ def output_schema_conversion(model):
             continue
         had = {field["name"] for field in own["fields"]}
         if all(field["name"] in had or "default" in field for field in target["fields"]):
-            new = {f["name"]: vars(record).get(f["name"]) if f["name"] in had else f["default"] for f in target["fields"]}
+            new = {
+                f["name"]: vars(record).get(f["name"]) if f["name"] in had else f["default"] for f in target["fields"]
+            }
             nested = guid_of(new.get("header")), new.get("page"), (new.get("entity") or {}).get("kind")
             yield record.file_path, target_id, *nested, *map(new.get, ("tags", "duration_ms", "locale"))
 
@@ -325,7 +355,9 @@ def audit_counts(model):
 
 
 def routed_audit_counts(model):
-    for key, messages in grouped(model.good("ad_tsv"), lambda m: (m.topic, m.event_ms // TEN_MINUTES * TEN_MINUTES)).items():
+    for key, messages in grouped(
+        model.good("ad_tsv"), lambda m: (m.topic, m.event_ms // TEN_MINUTES * TEN_MINUTES)
+    ).items():
         tables = Counter(table for m in messages for table, _, _ in ad_outputs(m))
         yield *key, tables.total(), len(messages), len(tables), tables["Errors"], tables["Bots"]
 

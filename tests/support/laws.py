@@ -37,11 +37,19 @@ def log_file_bulk_load(rows, model):
 
 def error_file_report(rows, model):
     def kind(error):
-        return error.run_name, error.topic, (error.error_text or "").split(":")[0].split("\n")[0].strip(" ") or "unknown"
+        return (
+            error.run_name,
+            error.topic,
+            (error.error_text or "").split(":")[0].split("\n")[0].strip(" ") or "unknown",
+        )
 
     choices = {}
     for key, errors in grouped(model.table("error_records"), kind).items():
-        counts = len(errors), len({(e.partition_id, e.msg_offset) for e in errors}), len({e.partition_id for e in errors})
+        counts = (
+            len(errors),
+            len({(e.partition_id, e.msg_offset) for e in errors}),
+            len({e.partition_id for e in errors}),
+        )
         choices[*key, *counts] = [(error.error_text,) for error in errors]
     _assert_one_of_each(rows, choices, 6)
 
@@ -102,7 +110,9 @@ def approx_arrival_delay_quantiles(rows, model):
     for topic, messages in stated.items():
         delays, size = sorted(m.appended_ms - m.event_ms for m in messages), len(messages)
         for percentile in (50, 90, 95, 99):
-            near = [(delay,) for n, delay in enumerate(delays, 1) if abs(n - size * percentile / 100) <= 0.002 * size + 1]
+            near = [
+                (delay,) for n, delay in enumerate(delays, 1) if abs(n - size * percentile / 100) <= 0.002 * size + 1
+            ]
             choices[topic, percentile, size] = near
     _assert_one_of_each(rows, choices, 3)
     assert sorted(rows) == sorted(rows, key=lambda row: (row[0], row[3], row[1]))
@@ -139,7 +149,9 @@ def volume_drop_alerts(rows, model):
         volumes[tally.topic, tally.start // HOUR] += tally.count
     hours = [hour for _, hour in volumes] or [0]
     watched, topics = range(max(hours) - 71, max(hours) + 1), {topic for topic, _ in volumes}
-    assert_same_rows([row[:3] for row in rows], [(t, hour * HOUR, volumes[t, hour]) for t in topics for hour in watched])
+    assert_same_rows(
+        [row[:3] for row in rows], [(t, hour * HOUR, volumes[t, hour]) for t in topics for hour in watched]
+    )
     assert all(0 <= expected < np.inf and alert == (actual < expected / 2) for *_, actual, expected, alert in rows)
     if (total := sum(row[2] for row in rows)) >= 2000:
         means = {topic: np.mean([volumes[topic, hour] for hour in range(min(hours), watched[0])]) for topic in topics}

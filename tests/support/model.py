@@ -82,7 +82,8 @@ def ad_outputs(message):
         return [("Errors", 0, day)]
     if user.strip("".join(map(chr, range(33)))) == "-2":
         return [("Bots", 0, day)]
-    tables = ["Cookies"] * bool(cookies or changed) + ["Clicks"] * (event == "AdClick") + ["Rtb_video"] * (event == "Video")
+    tables = ["Cookies"] if cookies or changed else []
+    tables += {"AdClick": ["Clicks"], "Video": ["Rtb_video"]}.get(event, [])
     if event in ("BeaconView", "BeaconClick", "ExternalUserSegment", "ConversionAction"):
         tables.append("Actions")
     elif event in ("AdClick", "AdView", "Video", "AdSelect") and instance and (request or event != "AdSelect"):
@@ -143,7 +144,9 @@ class Model:
 
     def is_known(self, topic):
         payload_format = self.setting(topic, "payload_format")
-        return payload_format in ("ad_tsv", "json") or payload_format in ("avro", "avro_json") and topic in self.latest_id
+        if payload_format in ("avro", "avro_json"):
+            return topic in self.latest_id
+        return payload_format in ("ad_tsv", "json")
 
     @cached_property
     def messages(self):
@@ -213,19 +216,25 @@ class Model:
     @cached_property
     def resume(self):
         newest = max((run.run_name for run in self.table("ingest_runs") if run.status == "succeeded"), default=None)
-        rows = sorted((row for row in self.table("committed_offsets") if row.run_name == newest), key=lambda r: r.next_offset)
+        rows = sorted(
+            (row for row in self.table("committed_offsets") if row.run_name == newest), key=lambda r: r.next_offset
+        )
         return {(row.topic, row.partition_id): row.next_offset for row in rows}
 
     def start(self, partition, topic_limits=True):
         messages = self.partitions[partition]
         earliest, latest = messages[0].msg_offset, messages[-1].msg_offset + 1
-        wanted = latest if topic_limits and self.setting(partition[0], "move_to_latest") else self.resume.get(partition, 0)
+        wanted = latest if topic_limits and self.setting(
+            partition[0], "move_to_latest"
+        ) else self.resume.get(partition, 0)
         return wanted if earliest <= wanted <= latest else earliest
 
     def next_run(self, partition):
         """The messages that the next run reads of a partition."""
         start, cap = self.start(partition), self.setting(partition[0], "max_rows", -1)
-        planned = [m for m in self.partitions[partition] if m.msg_offset >= start and (cap < 0 or m.msg_offset < start + cap)]
+        planned = [
+            m for m in self.partitions[partition] if m.msg_offset >= start and (cap < 0 or m.msg_offset < start + cap)
+        ]
         return read_through(planned, lambda m: not m.intact)
 
     def landed_by_next_run(self, payload_format):

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from logwharf.frames import local_frame
 from logwharf.sources.tables import TABLE_COLUMNS
 from tests.support import plain_avro
 from tests.support.model import CUTOFF, EPOCH, HOUR, NOW_MS, TODAY, YEAR_3000
@@ -45,9 +46,15 @@ ACTIVITY_0 = record_schema("Activity", header_field("int"), ("duration_ms", "int
 ACTIVITY_1 = record_schema(
     "Activity", header_field("int"), ("page", "string"), ("duration_ms", "int"), ("is_beta", "boolean", False), ATTRS
 )
-ACTIVITY_2 = record_schema("Activity", header_field("long"), ("page", "string"), ("duration_ms", "long"), ATTRS, ENTITY, TAGS)
+ACTIVITY_2 = record_schema(
+    "Activity", header_field("long"), ("page", "string"), ("duration_ms", "long"), ATTRS, ENTITY, TAGS
+)
 ACTIVITY_3 = record_schema(
-    "Activity", header_field("long"), ("page", "string"), ENTITY, TAGS, ATTRS, ("duration_ms", "long"), ("locale", "string", "und")
+    "Activity", header_field("long"), ("page", "string"), ENTITY, TAGS, ATTRS, ("duration_ms", "long"), (
+        "locale",
+        "string",
+        "und",
+    )
 )
 GAUGE_FIELDS = ("id", "long"), ("timestamp", ["null", "long"], None), ("name", "string")
 GAUGE_1 = record_schema("Gauge", *GAUGE_FIELDS, ("reading", "float"))
@@ -71,7 +78,12 @@ SETTINGS = {
     "ads.delivery": {"payload_format": "ad_tsv", "max_rows": 2**63 - 1, "partition_minutes": 30},
     "ads_sync": {"payload_format": "ad_tsv", "max_rows": 3, "ignore_source": True, "time_zone": "Nowhere/Land"},
     "web.access": {"payload_format": "json", "time_format": "iso", "max_rows": -1, "time_zone": "America/New_York"},
-    "edge.health": {"payload_format": "json", "time_field": "probe.time", "time_format": "unix", "partition_minutes": 0},
+    "edge.health": {
+        "payload_format": "json",
+        "time_field": "probe.time",
+        "time_format": "unix",
+        "partition_minutes": 0,
+    },
     "app_telemetry": {"payload_format": "json", "time_format": "unix_milliseconds", "time_zone": "Asia/Kolkata"},
     "debug_trace": {"payload_format": "json", "move_to_latest": True, "retention_days": 0},
     "it's 100% ${odd}": {"payload_format": "json", "time_field": "a`b", "time_format": "unix_seconds", "max_rows": 0},
@@ -95,7 +107,8 @@ def message(topic, partition_id, offset, payload, key=None, corrupt=False, appen
 
 
 def ad_line(event="AdView", user="130", time=RECENT, number="9", request="r", instance="i", cookies="", more=""):
-    return f"{event}\t{number}\t{request}\t{user}\t192.0.2.1\t{time}\t7\t{instance}\thttps://é.example\tUA\t{cookies}\t{more}"
+    fields = event, number, request, user, "192.0.2.1", time, 7, instance, "https://é.example", "UA", cookies, more
+    return "\t".join(map(str, fields))
 
 
 def activity(guid=1, time=RECENT, member=5, server="node", **fields):
@@ -130,7 +143,20 @@ def _ad_payloads():
 
 def _json_payloads(name, times):
     first = times[0]
-    odd = ["null", "true", "0", "-5", '""', '"soon"', "1e30", "[1]", '{"a":1}', '"12.5"', '" 12"', "123456789012345678901234"]
+    odd = [
+        "null",
+        "true",
+        "0",
+        "-5",
+        '""',
+        '"soon"',
+        "1e30",
+        "[1]",
+        '{"a":1}',
+        '"12.5"',
+        '" 12"',
+        "123456789012345678901234",
+    ]
     return [
         *(f'{{"{name}":{time}}}' for time in [*times, *odd]),
         f'{{"{name}":1,"x":{{"k":1,"k":2}},"{name}":{first}}}',
@@ -138,7 +164,7 @@ def _json_payloads(name, times):
         f'{{"inner":{{"{name}":{first}}},"{name.upper()}":{first},"probe":{{"time":{first}}}}}',
         *(f'{{"{name}":{first}}}{tail}' for tail in (" x", "{}", ",{}", "]", '],"x":[', "\0")),
         *("{}", "[{}]", "17", "null", '"text"', " ", '{"a":1', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}'),
-        *('{"a":"\t"}', '{"a":"\\q"}', "﻿{}", b'{"a":"\xff"}', None),
+        *('{"a":"\t"}', '{"a":"\\q"}', "\ufeff{}", b'{"a":"\xff"}', None),
     ]
 
 
@@ -148,7 +174,10 @@ def _activity_payloads():
     # A map in two blocks, the first with a negative count and a size, and with its one key repeated.
     blocks = b"\x01\x08\x02k\x021" + b"\x02\x02k\x022" + b"\0"
     return [
-        *(framed("page_view", schema_id, activity(time=RECENT - 30 * HOUR)) for schema_id in ("1", "2", "9", "17", "-7")),
+        *(
+            framed("page_view", schema_id, activity(time=RECENT - 30 * HOUR))
+            for schema_id in ("1", "2", "9", "17", "-7")
+        ),
         *(framed("page_view", "17", activity(3, time)) for time in (0, CUTOFF - 1, YEAR_3000, NOW_MS + 99 * HOUR)),
         framed("page_view", "2", activity(header=None, attrs={}))[:-1] + blocks,
         framed("search_query", "18", activity()),
@@ -161,9 +190,22 @@ def _activity_payloads():
 
 def _notice_payloads():
     good = {"id": 1, "name": 'é"\\', "note": {"string": ""}, "attrs": {"b": "1", "a": ""}}
-    changes = [{}, {"note": None, "attrs": {}, "other": [1]}, {"note": "bare"}, {"note": {"int": 1}}, {"note": {"string": 1}}]
+    changes = [
+        {},
+        {"note": None, "attrs": {}, "other": [1]},
+        {"note": "bare"},
+        {"note": {"int": 1}},
+        {"note": {"string": 1}},
+    ]
     changes += [{"note": {"string": "a", "x": 1}}, {"note": {}}, {"id": "1"}, {"id": 1.5}, {"id": 2**63}, {"id": True}]
-    changes += [{"name": 5}, {"name": None}, {"attrs": {"a": 1}}, {"attrs": {"a": None}}, {"attrs": []}, {"attrs": None}]
+    changes += [
+        {"name": 5},
+        {"name": None},
+        {"attrs": {"a": 1}},
+        {"attrs": {"a": None}},
+        {"attrs": []},
+        {"attrs": None},
+    ]
     return [
         *(json.dumps(good | change) for change in changes),
         *(json.dumps({name: good[name] for name in good if name != missing}) for missing in good),
@@ -175,20 +217,30 @@ def _notice_payloads():
 
 def _log():
     seconds = RECENT // 1000
-    texts = ["[03/Nov/2024:01:30:00 -0700]", "[03/Nov/2024:01:30:00 -0800]", "[31/Feb/2024:01:30:00 +0000]", "2024-11-03"]
+    texts = [
+        "[03/Nov/2024:01:30:00 -0700]",
+        "[03/Nov/2024:01:30:00 -0800]",
+        "[31/Feb/2024:01:30:00 +0000]",
+        "2024-11-03",
+    ]
     gauge = {"id": 1, "name": "load", "reading": 40.4}
     partitions = {
         ("ads.delivery", 0, 65500): _ad_payloads(),
         ("ads.delivery", 1, 0): [ad_line("BeaconView", user, cookies="c") for user in range(60)],
         ("ads_sync", 0, 2**33): [ad_line(time=RECENT + hours * HOUR) for hours in (0, 1, 2, 0, 3, 3, -90, 5)],
         ("web.access", 0, 0): _json_payloads("timestamp", [json.dumps(text) for text in texts]),
-        ("edge.health", 0, 10): _json_payloads("probe.time", [seconds, f"{seconds}.75", f'"+{seconds}"', "1.7307e9", RECENT]),
+        ("edge.health", 0, 10): _json_payloads(
+            "probe.time", [seconds, f"{seconds}.75", f'"+{seconds}"', "1.7307e9", RECENT]
+        ),
         ("app_telemetry", 3, 131000): _json_payloads("timestamp", [RECENT, seconds, f'"{RECENT}"']),
         ("debug_trace", 0, 5): ["{}", "{}"],
         ("it's 100% ${odd}", 0, 0): [f'{{"a`b":{seconds - 7200}}}'],
         ("page_view", 0, 100): _activity_payloads(),
         ("search_query", 0, 7): [framed("search_query", schema_id, activity(0)) for schema_id in ("18", "10", "3")],
-        ("host.metrics", 0, 0): [framed("host.metrics", "6", gauge), framed("host.metrics", "12", gauge | {"timestamp": CUTOFF})],
+        ("host.metrics", 0, 0): [
+            framed("host.metrics", "6", gauge),
+            framed("host.metrics", "12", gauge | {"timestamp": CUTOFF}),
+        ],
         ("notice_log", 0, 0): _notice_payloads(),
         ("orphan_events", 0, 0): [b"\0\0\0\0\x4d"],
         ("scratch_tmp", 0, 0): ["{}"],
@@ -199,7 +251,9 @@ def _log():
         for payload, step, key in zip(payloads, cycle([1, 1, 1, 4]), cycle([None, b"0", b"", b"0", b"\xff"])):
             rows.append(message(topic, partition_id, offset, payload, key))
             offset += step
-    for partition_id, (topic, payload) in enumerate([("ads.delivery", ad_line()), ("app_telemetry", "{}")] * 2, start=5):
+    for partition_id, (topic, payload) in enumerate(
+        [("ads.delivery", ad_line()), ("app_telemetry", "{}")] * 2, start=5
+    ):
         for place, offset in enumerate([3, 4, 9, 1003, 1004, 70000, 70001, 400000]):
             corrupt = place in ((2, 3, 6) if partition_id < 7 else (0, 7))
             rows.append(message(topic, partition_id, offset, payload, None, corrupt, CUTOFF + (place - 1) * HOUR))
@@ -227,10 +281,24 @@ def _landed_records():
         add(f"page_view/hourly/{_day(days_ago)}/07", hourly_written, "2", activity(1, page="/b"), activity(4), headless)
         add(f"page_view/hourly/{_day(days_ago)}/08", -9000, "9", activity(5), activity(5), activity(0), hollow)
     for days_ago in (-1, 2, 20):
-        add(f"search_query/hourly/{_day(days_ago)}/00", 7, "18", rich, activity(0), activity(0, time=1), headless, headless)
+        add(
+            f"search_query/hourly/{_day(days_ago)}/00",
+            7,
+            "18",
+            rich,
+            activity(0),
+            activity(0, time=1),
+            headless,
+            headless,
+        )
         add(f"search_query/hourly/{_day(days_ago)}/00", 7, "10", activity(6, attrs=None), name="same.avro")
         add(f"search_query/hourly/{_day(days_ago)}/00", 7, "3", activity(7, tags=[]), name="same.avro")
-    misfits = [{"page": None}, {"duration_ms": 2**31}, {"attrs": {"k": None}}, {"header": activity()["header"] | {"guid": b"x"}}]
+    misfits = [
+        {"page": None},
+        {"duration_ms": 2**31},
+        {"attrs": {"k": None}},
+        {"header": activity()["header"] | {"guid": b"x"}},
+    ]
     add(f"page_view/hourly/{_day(3)}/01", 0, "2", rich, *(activity(8) | misfit for misfit in misfits))
     add(f"page_view/hourly/{_day(3)}/01", 0, "9", activity(tags=[None]), activity(entity={"kind": "ODD", "id": ""}))
     add(f"page_view/hourly/{_day(4)}/01", 0, "1", activity(page=None, attrs=None))
@@ -239,7 +307,12 @@ def _landed_records():
         add(f"Un listed+%41/{'hourly' if days_ago == 5 else 'daily'}/{_day(days_ago)}", 0, "1", activity())
     for name in (".part.avro", "_SUCCESS", "part.avro.tmp", "_temporary/part.avro", "../part.avro"):
         add(f"page_view/hourly/{_day(1)}/07", 10**9, "17", activity(99), name=name)
-    for stray in ("page_view/hourly/2024/09/31/00", f"restore/page_view/daily/{_day(1)}", "page_view/weekly/2024/11/01", ""):
+    for stray in (
+        "page_view/hourly/2024/09/31/00",
+        f"restore/page_view/daily/{_day(1)}",
+        "page_view/weekly/2024/11/01",
+        "",
+    ):
         add(stray, 0, "17", activity(99))
     return rows
 
@@ -251,8 +324,16 @@ def _store_files():
             files[f"{topic}/hourly/{_day(days_ago)}/00/a.avro"] = (2**31 * (days_ago + 1), at(RECENT, 2000))
             files[f"{topic}/hourly/{_day(days_ago + 1)}/00/a.deflate"] = (1610612736, at(RECENT))
             if topic != "Geo":
-                files[f"{topic}/daily/{_day(days_ago)}/{'_SUCCESS' if days_ago == 15 else 'b.avro'}"] = (471859200, at(RECENT))
-    for stray in ("README", "geo/notes", "geo/daily/2023/10/02x", "geo_test/daily/2023/02/30/a.avro", "Geo/daily/2023/01/01"):
+                files[
+                    f"{topic}/daily/{_day(days_ago)}/{'_SUCCESS' if days_ago == 15 else 'b.avro'}"
+                ] = (471859200, at(RECENT))
+    for stray in (
+        "README",
+        "geo/notes",
+        "geo/daily/2023/10/02x",
+        "geo_test/daily/2023/02/30/a.avro",
+        "Geo/daily/2023/01/01",
+    ):
         files[stray] = (0, at(0))
     return [(path, *details) for path, details in files.items()]
 
@@ -261,20 +342,43 @@ def _count_files():
     def entry(topic="page_view", start=RECENT, events=3, **changes):
         tally = {"server": "node", "service": "front", "start": start, "count": events}
         counts = {"a": tally, "b": tally | {"service": "Front ", "count": 0, "extra": [1]}}
-        return {"topic": topic, "granularity": 600000, "startTime": 5, "endTime": 9, "errorCount": 1, "counts": counts} | changes
-
-    readable = [[entry()], [entry(start=RECENT + HOUR), entry("host.metrics", writer={})], [entry(granularity=1, counts={})], []]
+        return {
+            "topic": topic,
+            "granularity": 600000,
+            "startTime": 5,
+            "endTime": 9,
+            "errorCount": 1,
+            "counts": counts,
+        } | changes
+
+    readable = [
+        [entry()],
+        [entry(start=RECENT + HOUR), entry("host.metrics", writer={})],
+        [entry(granularity=1, counts={})],
+        [],
+    ]
     readable += [[entry(start=RECENT - hours * HOUR, events=hours) for hours in (2, 24, 100, 200)]]
     readable += [[{"topic": "", "counts": {"x": {"server": "", "service": "", "start": RECENT}}}]]
-    unreadable = [entry(), [entry(), None], [entry(topic=5)], [entry(topic=None)], [entry(counts=[])], [entry(endTime="9")]]
+    unreadable = [
+        entry(),
+        [entry(), None],
+        [entry(topic=5)],
+        [entry(topic=None)],
+        [entry(counts=[])],
+        [entry(endTime="9")],
+    ]
     unreadable += [[entry(events=1.5)], [entry(counts={"a": {"server": "node"}})], [entry(counts={"a": None})]]
-    contents = [json.dumps(document, indent=number % 2 or None) for number, document in enumerate(readable + unreadable)]
+    contents = [
+        json.dumps(document, indent=number % 2 or None) for number, document in enumerate(readable + unreadable)
+    ]
     contents += [contents[1], contents[1].replace('"b"', '"a"'), contents[0][:-2], contents[0] + "]", "", None]
     return [(f"counts.{number:02}", RUNS[number // 3 % 2], content) for number, content in enumerate(contents)]
 
 
 def _error_records():
-    texts = cycle(["made.up.Timeout: slow\n\tat here", "  made.up.Timeout ", None, "", ": x", "Odd\nCaused by: y", "\tOdd"])
+    texts = cycle(
+        ["made.up.Timeout: slow\n\tat here", "  made.up.Timeout ", None, "", ": x", "Odd\nCaused by: y", "\tOdd"]
+    )
     positions = [row[:3] for row in _log()[::9]] + [("page_view", 0, 1), ("scratch_tmp", 0, 0), ("gone", 0, 0)]
     rows = [(run, *position, text) for position, run, text in zip(positions * 2, cycle(RUNS), texts)]
     return rows + rows[:3]
@@ -285,15 +389,28 @@ def _task_reports():
     for task in range(24):
         run = [*RUNS, "unlisted"][task % 4]
         events, size = task * task % 17 * 100, task * 7 % 11 * 10**6
-        finished = None if task == 5 else at(RECENT + (0 if run == "unlisted" else 900 + events + size // 10**4), task % 3 * 400)
+        finished = None if task == 5 else at(
+            RECENT + (0 if run == "unlisted" else 900 + events + size // 10**4), task % 3 * 400
+        )
         started = finished if run == "unlisted" else at(RECENT - task, 500)
         rows.append((task, run, started, finished, None if task == 6 else events, size, task, None, 3))
     return rows
 
 
 def all_rows():
-    committed = [("ads.delivery", 0, 65502), ("ads.delivery", 0, 65504), ("ads.delivery", 5, 1004), ("ads_sync", 0, 2**33 + 1)]
-    committed += [("edge.health", 0, 2), ("page_view", 0, 10**6), ("search_query", 0, 10), ("gone", 1, 8), ("scratch_tmp", 0, 1)]
+    committed = [
+        ("ads.delivery", 0, 65502),
+        ("ads.delivery", 0, 65504),
+        ("ads.delivery", 5, 1004),
+        ("ads_sync", 0, 2**33 + 1),
+    ]
+    committed += [
+        ("edge.health", 0, 2),
+        ("page_view", 0, 10**6),
+        ("search_query", 0, 10),
+        ("gone", 1, 8),
+        ("scratch_tmp", 0, 1),
+    ]
     kinds, users = ["click", "view", "purchase", "signup", "Click", "", None, "_a/b.c%"], [0, -130, 7, None, -(2**63)]
     times = [datetime(2024, 1, 1, 23, 59, 59, 999999), datetime(2024, 3, 10, 2, 30), None]
     lines = [ad_line(), "", "é", ad_line()]
@@ -309,7 +426,10 @@ def all_rows():
             (RUNS[2], "Succeeded", at(RECENT - 9000), 20, 2),
         ],
         "committed_offsets": [
-            *((RUNS[1], f"offsets-{n}", topic, partition, n, offset) for n, (topic, partition, offset) in enumerate(committed)),
+            *(
+                (RUNS[1], f"offsets-{n}", topic, partition, n, offset)
+                for n, (topic, partition, offset) in enumerate(committed)
+            ),
             *((run, "offsets-0", "ads.delivery", 1, 0, 30) for run in (RUNS[0], RUNS[2])),
         ],
         "error_records": _error_records(),
@@ -317,9 +437,15 @@ def all_rows():
         "count_files": _count_files(),
         "store_files": _store_files(),
         "landed_records": _landed_records(),
-        "spool_lines": [(name, first + n, lines[n % 4] + name * n) for name, first in {"b": 1, "a": 65520}.items() for n in range(40)],
+        "spool_lines": [
+            (name, first + n, lines[n % 4] + name * n)
+            for name, first in {"b": 1, "a": 65520}.items()
+            for n in range(40)
+        ],
         "events": [(n % 50, times[n % 3], users[n % 5], kinds[n % 8], 1.5, "{}") for n in range(130)],
-        "lineitem": [(n % 4, [1, 2, None][n % 7 % 3], float(n), [*times, datetime(998, 1, 1)][n % 5 % 4]) for n in range(90)],
+        "lineitem": [
+            (n % 4, [1, 2, None][n % 7 % 3], float(n), [*times, datetime(998, 1, 1)][n % 5 % 4]) for n in range(90)
+        ],
     }
 
 
@@ -330,3 +456,9 @@ def write_tables(folder, tables):
         named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
         pq.write_table(pa.Table.from_pylist(named, schema), f"{folder}/{name}.parquet")
     return str(folder)
+
+
+def log_of(spark, **payloads_by_topic):
+    """A log with one partition per topic, in which the payloads have the offsets 0, 1, 2 and so on."""
+    rows = [message(topic, 0, *entry) for topic, payloads in payloads_by_topic.items() for entry in enumerate(payloads)]
+    return local_frame(spark, rows, COLUMNS["log_messages"])

@@ -1,7 +1,6 @@
 """Every ready-made query, and how its result is checked: by its SQL, by brute force, or by its laws."""
 
 import importlib
-import inspect
 import pkgutil
 from functools import cache
 
@@ -12,12 +11,7 @@ from tests.support.model import Model
 
 _MODULES = [importlib.import_module(f"logwharf.plans.{m.name}") for m in pkgutil.iter_modules(logwharf.plans.__path__)]
 
-QUERIES = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-}
+QUERIES = logwharf.plans.all_queries()
 SQL = {name: vars(module)[name.upper()] for module in _MODULES for name in QUERIES if name.upper() in vars(module)}
 
 model_of = cache(Model)
