@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from logwharf.formats.avro_schema import AvroType
 from logwharf.formats.decoder import Decoder
-from logwharf.frames import computed_once, with_columns
+from logwharf.frames import with_columns
 from logwharf.functions.sql import identifier, literal, named_struct, one_of
 from logwharf.functions.strict_json import is_json_integer, is_json_number, is_json_text, last_per_key, strict_object
 from logwharf.functions.text import utf8_text
@@ -101,9 +101,9 @@ class AvroJsonDecoder(Decoder):
     def parse(self, messages: DataFrame) -> DataFrame:
         reading = _read("document", self.schema)
         texts = with_columns(messages, text=utf8_text("body"))
-        parsed = computed_once(texts, document=strict_object("text", _members(self.schema)))
+        parsed = with_columns(texts, document=strict_object("text", _members(self.schema)))
         return with_columns(
-            computed_once(parsed, fits=reading.fits),
+            with_columns(parsed, fits=reading.fits),
             record=f"IF(fits, {reading.value}, NULL)",
             problem=f"IF(fits, NULL, {literal(f'the payload is not a JSON-encoded {self.schema.name}')})",
         )

@@ -63,7 +63,7 @@ class Decoder(ABC):
         """
 
     def __call__(self, log: DataFrame) -> DataFrame:
-        parsed = self.parse(log.where(one_of("topic", self.topics)).selectExpr("*", "payload AS body"))
+        parsed = self.parse(_checked(log, self.topics).selectExpr("*", "payload AS body"))
         return _with_verdict(parsed.selectExpr("*", f"{_findings(parsed)} AS found"))
 
     def good(self, log: DataFrame) -> DataFrame:
@@ -97,12 +97,14 @@ def decode_together(log: DataFrame, decoders: Sequence[Decoder]) -> DataFrame:
 def _decode_in_one_scan(log: DataFrame, decoders: dict[int, Decoder]) -> DataFrame:
     topics = [topic for decoder in decoders.values() for topic in decoder.topics]
     owner = first_match((one_of("topic", decoder.topics), str(number)) for number, decoder in decoders.items())
-    rows = log.where(one_of("topic", topics)).selectExpr("*", f"{owner} AS owner", "NULL AS found")
-    carried = [*map(identifier, log.columns), "owner"]
+    rows = _checked(log, topics).selectExpr("*", f"{owner} AS owner", "NULL AS found")
+    carried = [identifier(name) for name in rows.columns if name not in ("payload", "found")]
     for number, decoder in decoders.items():
         parsed = decoder.parse(rows.selectExpr("*", f"IF(owner = {number}, payload, NULL) AS body"))
         rows = parsed.selectExpr(
             *carried,
+            # A good message needs its payload no more, and the later decoders need not copy it along.
+            f"IF(owner = {number} AND intact AND payload_bytes > 0 AND problem IS NULL, NULL, payload) AS payload",
             f"IF(owner = {number}, {_findings(parsed)}, found) AS found",
             f"IF(owner = {number}, record, NULL) AS {record_column(number)}",
         )
@@ -110,6 +112,11 @@ def _decode_in_one_scan(log: DataFrame, decoders: dict[int, Decoder]) -> DataFra
     return _with_verdict(rows).selectExpr(*ENVELOPE, *map(record_column, decoders))
 
 
+def _checked(log: DataFrame, topics: Sequence[str]) -> DataFrame:
+    wanted = log.where(one_of("topic", topics))
+    return wanted.selectExpr("*", f"{INTACT} AS intact", f"{PAYLOAD_BYTES} AS payload_bytes")
+
+
 def _findings(parsed: DataFrame) -> str:
     present = parsed.columns
     return named_struct({name: name if name in present else default for name, default in _FINDINGS.items()})
@@ -118,15 +125,14 @@ def _findings(parsed: DataFrame) -> str:
 def _with_verdict(rows: DataFrame) -> DataFrame:
     judged = computed_once(
         rows,
-        reason=f"""CASE WHEN NOT {INTACT} THEN 'corrupt' WHEN {PAYLOAD_BYTES} = 0 THEN 'empty'
-                        WHEN found.problem IS NOT NULL THEN found.failure END""",
+        reason="""CASE WHEN NOT intact THEN 'corrupt' WHEN payload_bytes = 0 THEN 'empty'
+                       WHEN found.problem IS NOT NULL THEN found.failure END""",
         usable_ms=usable_time("found.stated_ms"),
     )
     detail = f"""CASE reason WHEN 'corrupt' THEN {CORRUPT_DETAIL} WHEN 'empty' THEN 'the payload has no bytes'
                              ELSE found.problem END"""
     return with_columns(
         judged,
-        payload_bytes=PAYLOAD_BYTES,
         evidence=f"IF(reason IS NULL, NULL, struct({detail} AS detail, leader_id, checksum, msg_key, payload))",
         event_ms=f"coalesce(usable_ms, {APPENDED_MS})",
         time_origin="IF(usable_ms IS NULL, 'append', found.stated_by)",

@@ -47,7 +47,7 @@ def record_decoders(catalog: Catalog) -> list[Decoder]:
 def envelopes(log: DataFrame, catalog: Catalog) -> DataFrame:
     """The verdict, event time and source of every message of a known topic, in any format."""
     framed = FramedAvroDecoder(catalog.of_formats(AVRO).known_topics, catalog.registry)
-    decoders = [framed, JsonDecoder(catalog), *avro_json_decoders(catalog), ad_decoder(catalog)]
+    decoders = [ad_decoder(catalog), JsonDecoder(catalog), framed, *avro_json_decoders(catalog)]
     in_use = [decoder for decoder in decoders if decoder.topics] or [ad_decoder(catalog)]
     return decode_together(log, in_use).selectExpr(*ENVELOPE)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from logwharf.formats.decoder import Decoder
-from logwharf.frames import computed_once, with_columns
+from logwharf.frames import with_columns
 from logwharf.functions.clock import usable_time
 from logwharf.functions.sql import identifier, literal
 from logwharf.functions.strict_json import is_json_number, is_json_text, strict_object
@@ -40,7 +40,7 @@ class JsonDecoder(Decoder):
 
     def parse(self, messages: DataFrame) -> DataFrame:
         texts = with_columns(messages, text=utf8_text("body"))
-        parsed = computed_once(texts, document=self.catalog.per_topic(_time_member))
+        parsed = with_columns(texts, document=f"IF(text IS NULL, NULL, {self.catalog.per_topic(_time_member)})")
         timed = with_columns(parsed, time_text=f"IF({is_json_text('document.time')}, string(document.time), NULL)")
         number = f"IF({is_json_number('document.time')}, try_cast(document.time AS BIGINT), {integer('time_text')})"
         return with_columns(

@@ -12,6 +12,8 @@ from logwharf.functions.sql import literal
 from logwharf.operators.ordered import BLOCK_BITS, block_of, with_sum_before
 from logwharf.sources.workspace import materialize, write_table
 
+_FILE_POOLS = 2**14
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line_text`` for the text files under a folder, however large."""
@@ -34,14 +36,16 @@ def as_messages(
     """The lines as keyless messages of a new topic, laid out like the table ``log_messages``.
 
     Each file's lines are dealt out in turn, so the partitions fill evenly whatever the files' sizes. A
-    partition's offsets run from 0 without gaps, in the order of file name and line number.
+    partition's offsets run from 0 without gaps and keep each file's lines in order. They are counted in
+    blocks that split long files and pool short ones.
     """
     dealt = with_columns(
         lines,
         partition_id=f"(crc32(binary(file_name)) + pmod(line_no, {partitions})) % {partitions}",
         block=block_of("line_no", block_bits),
+        pool=f"pmod(xxhash64(file_name), {_FILE_POOLS})",
     )
-    numbered = with_sum_before(dealt, "msg_offset", "1", ["partition_id"], ["file_name", "block"], ["line_no"])
+    numbered = with_sum_before(dealt, "msg_offset", "1", ["partition_id"], ["block", "pool"], ["file_name", "line_no"])
     return numbered.selectExpr(
         f"{literal(topic)} AS topic",
         "partition_id",

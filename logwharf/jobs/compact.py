@@ -34,7 +34,7 @@ from logwharf.operators.topics import select_topics
 from logwharf.session import concurrently
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.registry import SchemaVersion
-from logwharf.sources.staging import Staging, recover
+from logwharf.sources.staging import Staging, changing, recover
 from logwharf.sources.store import ORIGIN, SCHEMA_ID, DayFolder, Store
 
 _log = logging.getLogger(__name__)
@@ -51,6 +51,7 @@ class CompactionSettings:
     Attributes:
         key: dotted paths of the fields that name an event. Records without any of them all stay, and with
             no key at all files are only merged.
+        prefer: the field whose greatest value decides which copy stays; without it any one does.
         days, days_ago: the window is the ``days`` days that end ``days_ago`` days before today; 0 days
             means every day.
         allow, deny: patterns for whole folder names; with no allow pattern every topic is allowed.
@@ -58,6 +59,7 @@ class CompactionSettings:
     """
 
     key: Sequence[str] = ()
+    prefer: str | None = None
     days: int = 15
     days_ago: int = 0
     allow: Sequence[str] = ()
@@ -65,6 +67,11 @@ class CompactionSettings:
     file_bytes: int = FileSizing.file_bytes
     max_files: int = FileSizing.max_files
 
+    def key_for(self, record_type: StructType) -> RecordKey:
+        """The key as far as a type has its fields, so that one job can serve topics of different schemas."""
+        prefer = self.prefer if self.prefer and field_type(record_type, self.prefer) else None
+        return RecordKey(tuple(path for path in self.key if field_type(record_type, path)), True, prefer)
+
 
 @dataclass
 class PlannedDay:
@@ -112,9 +119,7 @@ class CompactionJob:
         """Finish any attempt that died, compact what needs it, and report each day; see its ``error``."""
         recover(self.destination)
         days = self.plan(today)
-        staging = self.stage(days)
-        failures = staging.publish_what_can_be()
-        staging.finish()
+        failures = self.stage(days).publish(may_keep_old=True)
         rows = [(day.topic, day.day, day.action, *day.counts, day.error or failures.get(day.folder())) for day in days]
         return local_frame(self.source.spark, rows, _REPORT_COLUMNS)
 
@@ -186,11 +191,11 @@ class CompactionJob:
             day.target = version if version and version.schema else None
 
     def _write(self, staging: Staging, days: Sequence[PlannedDay]) -> None:
-        """Stage days that have the same output schema. Key fields that their records lack are left out of the key."""
+        """Stage days that have the same output schema."""
         registered = self.catalog.registry.record_types(self._registry_topic(day.topic) for day in days)
         own_fields = [] if days[0].file_type else [StructType.fromDDL(f"{ORIGIN}, {SCHEMA_ID}")]
         record_type = widest_type(filter(None, [self.record_type, days[0].file_type, *registered, *own_fields]))
-        key = RecordKey(tuple(path for path in self.settings.key if field_type(record_type, path)), keep_keyless=True)
+        key = self.settings.key_for(record_type)
         files = union_all(store.read(record_type, [day.folder(layer) for day in days]) for store, layer in self._layers)
         rows = files.selectExpr(f"{_DAILY_FOLDER} AS folder", "record")
 
@@ -241,10 +246,8 @@ def compact_table(
     sized = sizing.with_output_files(with_columns(report, input_bytes=f"bigint(records_in * {record_bytes}D)"))
     files = dict(collect_small(sized.selectExpr("folder", "output_files"), "folders"))
     recover(destination)
-    staging = Staging.begin(destination)
-    staging.write(deduplicate(rows, key), files)
-    staging.seal(replace=files)
-    staging.publish()
+    with changing(destination, replace=files) as staging:
+        staging.write(deduplicate(rows, key), files)
     return report
 
 
@@ -254,8 +257,6 @@ def merge_into_days(store: Store, rows: DataFrame, key: RecordKey) -> list[str]:
     folders = distinct_values(rows, "folder")
     held = store.read(rows.schema["record"].dataType, folders)
     held = held.selectExpr(f"{leading_segments('folder', 5)} AS folder", "record")
-    staging = Staging.begin(store)
-    staging.write(deduplicate(held.union(rows.selectExpr("folder", "record")), key))
-    staging.seal(replace=folders)
-    staging.publish()
+    with changing(store, replace=folders) as staging:
+        staging.write(deduplicate(held.union(rows.selectExpr("folder", "record")), key))
     return folders

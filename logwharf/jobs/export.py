@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from logwharf.formats.decoder import Decoder
 from logwharf.formats.dispatch import avro_decoders
 from logwharf.frames import distinct_values, with_columns
 from logwharf.functions.clock import DEFAULT_ZONE, date_of, wall_clock
@@ -17,7 +18,7 @@ from logwharf.session import concurrently
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.file_formats import PARQUET, avro_files
 from logwharf.sources.registry import SchemaRegistry
-from logwharf.sources.staging import Staging
+from logwharf.sources.staging import changing
 from logwharf.sources.store import QUARANTINE, Store
 
 
@@ -28,19 +29,14 @@ def export_avro(
 
     There is a folder ``<topic>/<local date>`` for each day with events.
     """
-    staging = Staging.begin(store)
     folder = f"concat({escaped_name('topic')}, '/', string({date_of(wall_clock('event_ms', zone))})) AS folder"
-    writes = [
-        partial(
-            staging.write,
-            decoder.good(log).selectExpr(folder, "record"),
-            file_format=avro_files(codec, level, catalog.registry.latest(decoder.topics[0]).text),
-        )
-        for decoder in avro_decoders(catalog)
-    ]
-    concurrently(store.spark, writes)
-    staging.seal()
-    staging.publish()
+    with changing(store) as staging:
+
+        def write(decoder: Decoder) -> None:
+            file_format = avro_files(codec, level, catalog.registry.latest(decoder.topics[0]).text)
+            staging.write(decoder.good(log).selectExpr(folder, "record"), file_format=file_format)
+
+        concurrently(store.spark, [partial(write, decoder) for decoder in avro_decoders(catalog)])
 
 
 def export_in_schema(
@@ -67,14 +63,13 @@ def export_in_schema(
         **{column: f"IF({applies}, {record}, NULL)" for column, (applies, record) in columns.items()},
     )
 
-    staging, converted = Staging.begin(store), outcome.where("problem IS NULL")
+    converted = outcome.where("problem IS NULL")
     entry = "struct(topic, file_path, schema_id, problem, record) AS record"
     rejected = outcome.where("problem IS NOT NULL").selectExpr(f"'{QUARANTINE}' AS folder", entry)
-    writes = [
-        partial(staging.write, converted.where(applies).selectExpr("topic AS folder", f"{record} AS record"))
-        for applies, record in columns.values()
-    ]
-    concurrently(store.spark, [*writes, partial(staging.write, rejected, file_format=PARQUET)])
-    staging.seal()
-    staging.publish()
+    with changing(store) as staging:
+        writes = [
+            partial(staging.write, converted.where(applies).selectExpr("topic AS folder", f"{record} AS record"))
+            for applies, record in columns.values()
+        ]
+        concurrently(store.spark, [*writes, partial(staging.write, rejected, file_format=PARQUET)])
     return converted, list(columns)

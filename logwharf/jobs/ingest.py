@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
@@ -134,16 +134,10 @@ class IngestJob:
         plan = self.history.read(run_name, "plan", RUNNING)
         ranges = self._within_limits(plan.where("start_offset < end_offset"), catalog, settings.cutoff_ms(now))
 
-        staging = self._staging(run_name)
-        if settings.max_minutes is None:
-            self._stage_ranges(ranges, catalog, staging, run_name, now, 0)
-        else:
-            for number in range(settings.slices):
-                part = broadcast_if_small(slice_of(ranges, number, settings.slices))
+        with self._staging(run_name).discarded_on_failure() as staging:
+            for number, part in enumerate(self._while_time_lasts(ranges, started)):
                 self._stage_ranges(part, catalog, staging, run_name, now, number)
-                if time.monotonic() - started >= 60 * settings.max_minutes:
-                    break
-        self._seal(staging, plan, catalog)
+            self._seal(staging, plan, catalog)
         return run_name
 
     def publish(self, run_name: str) -> None:
@@ -192,6 +186,16 @@ class IngestJob:
                 ranges = broadcast_if_small(cut_ranges(ranges, find_stops(self.log.read(ranges, catalog.known_topics))))
         return ranges
 
+    def _while_time_lasts(self, ranges: DataFrame, started: float) -> Iterator[DataFrame]:
+        """The ranges as a whole, or under a time limit slice by slice, so that all partitions advance alike."""
+        if self.settings.max_minutes is None:
+            yield ranges
+            return
+        for number in range(self.settings.slices):
+            yield broadcast_if_small(slice_of(ranges, number, self.settings.slices))
+            if time.monotonic() - started >= 60 * self.settings.max_minutes:
+                return
+
     def _stage_ranges(
         self, ranges: DataFrame, catalog: Catalog, staging: Staging, run_name: str, now: datetime, number: int
     ) -> None:

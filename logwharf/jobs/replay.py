@@ -12,7 +12,7 @@ from logwharf.frames import aggregate, broadcast_if_small, distinct_values, loca
 from logwharf.functions.messages import POSITION
 from logwharf.jobs.landing import Landing, Step
 from logwharf.sources.catalog import Catalog
-from logwharf.sources.staging import Staging, recover
+from logwharf.sources.staging import changing, recover
 from logwharf.sources.store import ORIGIN, Store
 from logwharf.sources.workspace import materialize
 
@@ -56,11 +56,9 @@ def replay_errors(
     def note_tried(ledger: DataFrame) -> None:
         tried.append(materialize(ledger.selectExpr(*POSITION, "IF(outcome = 'landed', event_ms, NULL) AS event_ms")))
 
-    staging = Staging.begin(destination)
-    for landing in landings:
-        landing.stage(found, staging, _RUN_NAME, bookkeeping=[note_tried])
-    staging.seal()
-    staging.publish()
+    with changing(destination) as staging:
+        for landing in landings:
+            landing.stage(found, staging, _RUN_NAME, bookkeeping=[note_tried])
 
     outcomes = with_columns(union_all(tried), outcome="IF(event_ms IS NULL, 'still_bad', 'recovered')")
     return reported.join(outcomes, list(POSITION), "left").fillna({"outcome": "gone"})

@@ -13,6 +13,9 @@ from logwharf.sources.catalog import Catalog
 AUDIT_BUCKET_MS = 10 * MINUTE_MS
 AUDIT_KEY = ("topic", "server", "service", "bucket_ms")
 
+# How the name of a landed file ends: leader, partition, records, next offset, hour, bucket and any ending.
+_NAME_NUMBERS = r"\.(\d+)\.(\d+)\.(\d+)\.(\d+)\.\d+\.\d+(?:\.[a-z]+)?\z"
+
 
 def with_audit_source(decoded: DataFrame, catalog: Catalog, ignore_all_sources: bool = False) -> DataFrame:
     """Replace ``server`` and ``service`` by those very words for topics that are audited without sources."""
@@ -93,3 +96,18 @@ def reconcile(tallies: DataFrame, stored_files: DataFrame) -> DataFrame:
     verdict = """CASE WHEN stored = counted THEN 'match' WHEN stored = 0 AND daily_records > 0 THEN 'swept'
                       WHEN stored < counted THEN 'short' ELSE 'excess' END AS verdict"""
     return placed.join(compacted, ["topic", "day"], "left").selectExpr("folder", "counted", "stored", verdict)
+
+
+def check_file_names(stored_files: DataFrame) -> DataFrame:
+    """Compare each hourly data file's ``records`` with the count that its name states.
+
+    The ``verdict`` is 'match', 'short', 'excess', or 'unnamed' if the name states no count.
+    """
+    files = aggregate(stored_files.where(f"layer = '{HOURLY}'"), ["file_path"], records="sum(records)")
+    numbers = {
+        name: f"try_cast(regexp_extract(file_path, {literal(_NAME_NUMBERS)}, {group}) AS BIGINT)"
+        for group, name in enumerate(("leader_id", "partition_id", "named_records", "next_offset"), start=1)
+    }
+    verdict = """CASE WHEN named_records IS NULL THEN 'unnamed' WHEN records = named_records THEN 'match'
+                      WHEN records < named_records THEN 'short' ELSE 'excess' END AS verdict"""
+    return with_columns(files, **numbers).selectExpr("file_path", *numbers, "records", verdict)

@@ -19,11 +19,12 @@ class RecordKey:
 
     Nulls equal nulls, but a null nested record differs from one whose key fields are null. With
     ``keep_keyless``, records whose key fields are all null are no copies of each other. With no fields at
-    all, every record is kept.
+    all, every record is kept. Of several copies, the one with the greatest field ``prefer`` stays, or else any.
     """
 
     fields: tuple[str, ...] = ()
     keep_keyless: bool = False
+    prefer: str | None = None
 
     @property
     def parts(self) -> list[str]:
@@ -39,6 +40,11 @@ class RecordKey:
             return "FALSE" if self.fields else "TRUE"
         return "(" + " AND ".join(f"{self._field(field.split('.'))} IS NULL" for field in self.fields) + ")"
 
+    @property
+    def survivor(self) -> str:
+        """The SQL aggregate that picks one whole record among copies."""
+        return f"max_by(record, struct({self._field(self.prefer.split('.'))}))" if self.prefer else "first(record)"
+
     @staticmethod
     def _field(path: Sequence[str]) -> str:
         return ".".join(["record", *map(identifier, path)])
@@ -47,14 +53,17 @@ class RecordKey:
 def deduplicate(rows: DataFrame, key: RecordKey, within: Sequence[str] = ("folder",)) -> DataFrame:
     """One whole ``record`` per key and value of ``within``, with the number of ``copies`` that it stands for.
 
-    Copies collapse before the shuffle, so a key that a third of all rows share is no burden.
+    Copies collapse before the shuffle, so a key that a third of all rows share is no burden. ``spread`` is
+    a hash to divide the rows among files by. It is the same whichever copy survives, so a task that is
+    computed again after the loss of an executor cannot move an event from one file to another.
     """
-    keyless = rows.where(key.is_keyless).selectExpr(*within, "record", "1L AS copies")
+    keyless = rows.where(key.is_keyless)
+    keyless = keyless.selectExpr(*within, "record", "1L AS copies", "xxhash64(string(record)) AS spread")
     if not key.fields:
         return keyless
     keyed = rows.where(f"NOT {key.is_keyless}")
-    groups = aggregate(keyed, [*_numbered(key.parts), *within], record="first(record)", copies="count(*)")
-    return groups.selectExpr(*within, "record", "copies").union(keyless)
+    groups = aggregate(keyed, [*_numbered(key.parts), *within], record=key.survivor, copies="count(*)")
+    return groups.selectExpr(*within, "record", "copies", f"xxhash64({', '.join(key.parts)}) AS spread").union(keyless)
 
 
 def without_known_keys(rows: DataFrame, known: DataFrame, key: RecordKey) -> DataFrame:

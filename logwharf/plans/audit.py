@@ -54,6 +54,11 @@ def audit_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audit.reconcile(counted, data_files_of(tables.read("landed_records")))
 
 
+def file_name_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hourly file's origin and record count as its name states them, against the records that it holds."""
+    return audit.check_file_names(data_files_of(Tables(spark, folder).read("landed_records")))
+
+
 def run_counters(spark: SparkSession, folder: str) -> DataFrame:
     """The next run's counters per topic: messages and bytes read, and what becomes of them."""
     tables = Tables(spark, folder)

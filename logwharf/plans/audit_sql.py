@@ -1,4 +1,17 @@
-"""What the timing report says, in DuckDB's SQL."""
+"""What the audit queries return, in DuckDB's SQL."""
+
+from logwharf.plans.common_sql import STORED
+
+FILE_NAME_AUDIT = rf"""WITH {STORED},
+named AS (
+    SELECT file_path, count(*) AS records,
+           CASE WHEN regexp_matches(file_path, '(\.[0-9]+){{6}}\.[a-z]+$')
+                THEN string_split(file_path, '.') END AS parts
+    FROM stored_records WHERE layer = 'hourly' GROUP BY file_path)
+SELECT file_path, parts[-7]::BIGINT AS leader_id, parts[-6]::BIGINT AS partition_id, parts[-5]::BIGINT AS named_records,
+       parts[-4]::BIGINT AS next_offset, records,
+       coalesce(['short', 'match', 'excess'][2 + sign(records - named_records)], 'unnamed') AS verdict
+FROM named"""
 
 RUN_TIMING_REPORT = """
 WITH timed AS (

@@ -24,7 +24,7 @@ from logwharf.plans.common import MAX_AGE_HOURS, NOW, committed, landed
 from logwharf.sources.catalog import AD_TSV, AVRO, AVRO_JSON, JSON, Catalog
 from logwharf.sources.history import RunHistory
 from logwharf.sources.message_log import LogTable
-from logwharf.sources.staging import Staging
+from logwharf.sources.staging import changing
 from logwharf.sources.store import Store
 from logwharf.sources.tables import Tables
 from logwharf.sources.workspace import Workspace, materialize
@@ -52,10 +52,8 @@ def _run_once(tables: Tables, catalog: Catalog, payload_format: str) -> Store:
 
 
 def _land_all(messages: DataFrame, landing: Landing) -> Store:
-    staging = Staging.begin(Store.scratch(messages.sparkSession))
-    landing.stage(messages, staging, "all")
-    staging.seal()
-    staging.publish()
+    with changing(Store.scratch(messages.sparkSession)) as staging:
+        landing.stage(messages, staging, "all")
     return staging.store
 
 

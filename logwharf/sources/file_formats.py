@@ -55,12 +55,12 @@ def _unescaped(uri: str) -> str:
     return f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
 
 
-def with_file_number(rows: DataFrame, files: Mapping[str, int], spread: str) -> DataFrame:
-    """Number all files of all folders in a row, and give each row one of its folder's numbers."""
+def with_file_number(rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
+    """Number all files of all folders in a row, and give each row one of its folder's numbers by its ``spread``."""
     folders = list(zip(files, files.values(), accumulate(files.values(), initial=0)))
     numbers = lookup_table(rows.sparkSession, folders, "folder string, files int, first int")
-    file_number = f"int(first + IF(files = 1, 0, pmod(xxhash64({spread}), files))) AS file_number"
-    return rows.join(numbers, "folder").selectExpr(*rows.columns, file_number)
+    file_number = "int(first + pmod(spread, files))" if max(files.values(), default=1) > 1 else "first"
+    return rows.join(numbers, "folder").selectExpr(*rows.drop("spread").columns, f"{file_number} AS file_number")
 
 
 def record_as_text(rows: DataFrame) -> str:
@@ -80,23 +80,24 @@ class FileFormat:
         """Write each row into its folder under a new path.
 
         By default adaptive execution sizes the files: it packs small folders into one task and splits a
-        hot folder over many. ``files`` instead fixes the number of files of every folder.
+        hot folder over many. ``files`` instead fixes the number of files of every folder, among which the
+        rows are divided by their column ``spread``.
         """
         spark = rows.sparkSession
-        rows = self._records(rows)
+        columns = ["folder", f"{self._record(rows)} AS record"]
         if files is None:
-            rows = rows.hint("rebalance", "folder")
+            rows = rows.selectExpr(*columns).hint("rebalance", "folder")
         else:
             total, most = sum(files.values()), max(files.values(), default=1)
             tasks = max(most, total - len(files), min(total, spark.sparkContext.defaultParallelism))
-            rows = with_file_number(rows, files, "string(record)").repartitionById(tasks, "file_number")
+            rows = with_file_number(rows.selectExpr(*columns, "spread"), files).repartitionById(tasks, "file_number")
         writer = rows.selectExpr(f"folder AS {_FOLDER_COLUMN}", "record.*").write.partitionBy(_FOLDER_COLUMN)
         # Opening a file costs more than filling a small one, so even little data should use every core.
         with session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
             writer.format(self.source).options(**file_system(spark, path).write_options, **self.options).save(path)
 
-    def _records(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("folder", "record")
+    def _record(self, rows: DataFrame) -> str:
+        return "record"
 
     def read(self, spark: SparkSession, root: str, paths: Sequence[str], record_type: str | StructType) -> DataFrame:
         """Read the visible files with this format's ending, at any depth."""
@@ -138,8 +139,8 @@ def avro_files(codec: str = "deflate", deflate_level: int = 6, schema_text: str
 
 
 class _TextFiles(FileFormat):
-    def _records(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("folder", f"named_struct('record_text', {record_as_text(rows)}) AS record")
+    def _record(self, rows: DataFrame) -> str:
+        return f"named_struct('record_text', {record_as_text(rows)})"
 
 
 def text_files(delimiter: str = "\n", codec: str = "deflate") -> FileFormat:

@@ -33,7 +33,7 @@ class HadoopFileSystem:
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
-        return self.hadoop.makeQualified(self.hadoop_path(path)).toString()
+        return self.hadoop.makeQualified(self.hadoop_path(path)).toString().rstrip("/")
 
     def exists(self, path: str) -> bool:
         return self.hadoop.exists(self.hadoop_path(path))

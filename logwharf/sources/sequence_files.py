@@ -45,7 +45,7 @@ class SequenceFiles:
                 files = dict(collect_small(sizes, "folders"))
             owners = [folder for folder, count in files.items() for _ in range(count)]
             if owners:
-                numbered = with_file_number(pairs, files, "event_ms, value")
+                numbered = with_file_number(pairs.selectExpr("*", "xxhash64(event_ms, value) AS spread"), files)
                 self._save(numbered.repartitionById(len(owners), "file_number").select("event_ms", "value"), path)
         finally:
             pairs.unpersist()

@@ -10,8 +10,9 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
@@ -115,19 +116,26 @@ class Staging:
         """The folders that the sealed changes concern."""
         return list(self._journal["changes"])
 
-    def publish(self) -> None:
-        """Move every folder into place and finish. If some fail, the rest are moved before that is raised."""
+    def publish(self, may_keep_old: bool = False) -> dict[str, str]:
+        """Move every folder into place and finish.
+
+        If some fail, the rest are moved before that is raised, and the journal stays open for another try.
+        With ``may_keep_old``, replacements that failed but left the old folder as it was are given up
+        instead, and returned with their errors.
+        """
         if self.finished:
-            return
-        if failures := self.publish_what_can_be():
+            return {}
+        with ThreadPoolExecutor(self._files.concurrent_calls) as pool:
+            errors = zip(self.folders, pool.map(self._try_publish, self.folders))
+        failures = {folder: error for folder, error in errors if error}
+        if not all(may_keep_old and self._was_left_as_it_is(folder) for folder in failures):
             raise PublishError(failures)
         self.finish()
+        return failures
 
-    def publish_what_can_be(self) -> dict[str, str]:
-        """Move every folder into place, and return the error of each that could not be."""
-        with ThreadPoolExecutor(self._files.concurrent_calls) as pool:
-            errors = dict(zip(self.folders, pool.map(self._try_publish, self.folders)))
-        return {folder: error for folder, error in errors.items() if error}
+    def _was_left_as_it_is(self, folder: str) -> bool:
+        _, replaces = self._journal["changes"][folder]
+        return replaces and not self._files.exists(self._aside(folder))
 
     def _try_publish(self, folder: str) -> str | None:
         try:
@@ -167,19 +175,32 @@ class Staging:
         """Close the journal, so that nothing more is published from it, and tidy up."""
         if not self.finished:
             self._files.create_text(f"{self.path}/finished", "")
-        while self._written:
-            part = self._written.pop()
-            part.remove(part.root)
         aside = self._journal["aside"]
         if self._files.exists(self.store.path(aside)) and not self.store.remove(aside):
             _log.info("the replaced folders are kept in %s", self.store.path(aside))
         for folder, (directory, _) in self._journal["changes"].items():
             if directory is None:
                 self.store.remove_empty_parents(folder)
+        self.store.remove_if_empty(REPLACED)
+        self._remove_own_folders()
+
+    @contextmanager
+    def discarded_on_failure(self) -> Iterator[Staging]:
+        """For the block that writes and seals: if it fails, what it has written is removed again."""
+        try:
+            yield self
+        except Exception:
+            if not self.sealed:
+                self._remove_own_folders()
+            raise
+
+    def _remove_own_folders(self) -> None:
+        while self._written:
+            part = self._written.pop()
+            part.remove(part.root)
         if self._workspace:
             self._workspace.remove(self.path)
-        self.store.remove_if_empty(REPLACED)
-        self.store.remove_if_empty(UNPUBLISHED)
+            self.store.remove_if_empty(UNPUBLISHED)
 
     def _aside(self, folder: str) -> str:
         return self.store.path(f"{self._journal['aside']}/{folder}")
@@ -189,27 +210,32 @@ class Staging:
             self._files.rename(f"{source}/{name}", f"{target}/{name}")
 
 
+@contextmanager
+def changing(store: Store, replace: Iterable[str] = ()) -> Iterator[Staging]:
+    """A staging to write to within a block. It is sealed and published if the block succeeds."""
+    with Staging.begin(store).discarded_on_failure() as staging:
+        yield staging
+        staging.seal(replace)
+    staging.publish()
+
+
 def write_folders(store: Store, rows: DataFrame) -> None:
     """Add rows of ``folder`` and ``record`` to a store, showing no file before all are complete."""
-    staging = Staging.begin(store)
-    staging.write(rows)
-    staging.seal()
-    staging.publish()
+    with changing(store) as staging:
+        staging.write(rows)
 
 
-def recover(store: Store) -> list[str]:
-    """Finish the changes that earlier attempts began in a store and sealed, and return their folders.
+def recover(store: Store) -> None:
+    """Finish the changes that earlier attempts began in a store and sealed. No such attempt may still be running.
 
     An attempt that died before sealing has changed nothing and is given up.
     """
-    recovered = []
     for name in store.files.names(store.path(UNPUBLISHED), folders_only=True):
         staging = Staging(store, store.path(f"{UNPUBLISHED}/{name}"))
-        if staging.sealed:
-            if not staging.finished:
-                failures = staging.publish_what_can_be()
-                recovered += [folder for folder in staging.folders if folder not in failures]
+        if staging.sealed and staging.finished:
             staging.finish()
+        elif staging.sealed:
+            _log.warning("finishing the %d folders of %s, which was cut short", len(staging.folders), name)
+            staging.publish(may_keep_old=True)
         store.remove(f"{UNPUBLISHED}/{name}")
     store.remove_if_empty(UNPUBLISHED)
-    return recovered

@@ -303,6 +303,9 @@ def _landed_records():
     add(f"page_view/hourly/{_day(3)}/01", 0, "9", activity(tags=[None]), activity(entity={"kind": "ODD", "id": ""}))
     add(f"page_view/hourly/{_day(4)}/01", 0, "1", activity(page=None, attrs=None))
     add(f"page_view/hourly/{_day(4)}", 9, "404", activity(9))
+    for stated in (1, 2, 3):
+        name = f"page_view.4.0.{stated}.900.{RECENT}.0.avro"
+        add(f"page_view/hourly/{_day(6)}/01", 0, "17", activity(stated), rich, name=name)
     for days_ago in (5, 89, 90):
         add(f"Un listed+%41/{'hourly' if days_ago == 5 else 'daily'}/{_day(days_ago)}", 0, "1", activity())
     for name in (".part.avro", "_SUCCESS", "part.avro.tmp", "_temporary/part.avro", "../part.avro"):

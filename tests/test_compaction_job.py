@@ -6,7 +6,7 @@ import pytest
 from logwharf.frames import local_frame
 from logwharf.jobs.compact import CompactionJob, CompactionSettings, merge_into_days
 from logwharf.jobs.export import export_in_schema
-from logwharf.operators.dedup import RecordKey
+from logwharf.operators.dedup import RecordKey, deduplicate
 from logwharf.sources.catalog import Catalog, Topic
 from logwharf.sources.file_formats import JSON_LINES, PARQUET, avro_files
 from logwharf.sources.registry import SchemaRegistry, SchemaVersion
@@ -130,6 +130,13 @@ def test_a_day_is_written_in_the_schema_of_its_newest_file(spark, tmp_path):
     ]
 
 
+def test_the_preferred_copy_survives_even_if_none_has_the_field(spark):
+    copies = [("f", {"id": key, "at": at}) for key, at in [(1, 5), (1, None), (1, 9), (1, 7), (2, None), (2, None)]]
+    frame = local_frame(spark, copies, "folder string, record struct<id: int, at: int>")
+    survivors = deduplicate(frame, RecordKey(("id",), prefer="at")).sort("record.id").collect()
+    assert [(*row.record, row.copies) for row in survivors] == [(1, 9, 4), (2, None, 2)]
+
+
 def test_merging_the_same_late_records_again_adds_nothing(spark, tmp_path):
     store = owned_store(spark, tmp_path)
     add(store, folder("daily", 1), 1)

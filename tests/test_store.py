@@ -1,6 +1,7 @@
 import zlib
 from collections import Counter
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 
@@ -10,7 +11,7 @@ from logwharf.sources.avro_headers import container_headers
 from logwharf.sources.file_formats import JSON_LINES, PARQUET, avro_files, text_files
 from logwharf.sources.filesystem import HadoopFileSystem
 from logwharf.sources.sequence_files import SequenceFiles
-from logwharf.sources.staging import PublishError, Staging, recover, write_folders
+from logwharf.sources.staging import PublishError, Staging, changing, recover, write_folders
 from logwharf.sources.store import Store
 from logwharf.sources.workspace import Workspace
 from tests.support.folders import Crash, crash_at_rename, files_in, local_path, owned_store
@@ -61,7 +62,9 @@ def test_avro_files_state_their_codec(spark, tmp_path):
 
 def test_each_folder_gets_the_number_of_files_asked_for(spark, tmp_path):
     staging, many = Staging.begin(owned_store(spark, tmp_path)), [str(number) for number in range(400)]
-    staging.write(rows(spark, a=many, b=many, c=many), files={"a": 1, "b": 3, "c": 11})
+    staging.write(
+        rows(spark, a=many, b=many, c=many).selectExpr("*", "hash(record) AS spread"), {"a": 1, "b": 3, "c": 11}
+    )
     staging.seal()
     staging.publish()
     assert Counter(path.partition("/")[0] for path in files_in(staging.store)) == {"a": 1, "b": 3, "c": 11}
@@ -106,6 +109,27 @@ def test_a_failed_replacement_keeps_the_old_folder_and_does_not_stop_the_others(
     assert contents(store) == {"a": "1", "b": "y"}
 
 
+def test_an_old_folder_that_cannot_be_put_back_is_never_given_up(spark, tmp_path):
+    store = owned_store(spark, tmp_path)
+    write_folders(store, rows(spark, a="1"))
+    staging = Staging.begin(store)
+    staging.write(rows(spark, a="x"))
+    staging.seal(replace=["a"])
+    staging.set_aside("a")
+    with patch.object(store.files, "rename", side_effect=OSError("made up for the test")), pytest.raises(PublishError):
+        staging.publish(may_keep_old=True)
+    recover(store)
+    assert contents(store) == {"a": "x"}
+
+
+def test_a_block_that_fails_leaves_nothing_behind(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(KeyError), changing(store) as staging:
+        staging.write(rows(spark, a="1"))
+        raise KeyError
+    assert files_in(store) == {}
+
+
 def test_a_store_without_a_remover_keeps_what_is_replaced(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     write_folders(store, rows(spark, t="a"))
