@@ -14,6 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from logwharf.formats.avro_schema import AvroType
 
 _FIXED_WIDTH = {"boolean": "u1", "float": "<f4", "double": "<f8"}
+_WIDENINGS = (
+    (pa.int32(), pa.int64(), pa.float32(), pa.float64()),
+    (pa.string(), pa.large_string()),
+    (pa.binary(), pa.large_binary()),
+)
 # Items such as nulls take no bytes, so a block may hold somewhat more items than bytes remain.
 _BYTELESS_ITEMS = 4096
 
@@ -110,12 +115,21 @@ def project(values: pa.Array, wanted: pa.DataType) -> pa.Array:
         children = dict(zip((field.name for field in found), values.flatten()))
         columns = [project(children.get(field.name, pa.nulls(len(values))), field.type) for field in wanted]
         return pa.StructArray.from_arrays(columns, fields=list(wanted), mask=values.is_null())
-    to_decimal_number = pa.types.is_floating(wanted) and (pa.types.is_integer(found) or pa.types.is_floating(found))
-    if to_decimal_number or (found, wanted) == (pa.int32(), pa.int64()):
+    if pa.types.is_map(found) and pa.types.is_map(wanted):
+        keys, items = project(values.keys, wanted.key_type), project(values.items, wanted.item_type)
+        return pa.MapArray.from_arrays(_offsets_of(values), keys, items, type=wanted, mask=values.is_null())
+    if pa.types.is_list(found) and pa.types.is_list(wanted):
+        items = project(values.values, wanted.value_type)
+        return pa.ListArray.from_arrays(_offsets_of(values), items, type=wanted, mask=values.is_null())
+    if any(found in widths and wanted in widths[widths.index(found) :] for widths in _WIDENINGS):
         return values.cast(wanted, safe=False)
     return pa.nulls(len(values), wanted)
 
 
+def _offsets_of(collections: pa.Array) -> pa.Array:
+    return pa.array(np.asarray(collections.offsets))
+
+
 def _read(cursor: _Cursor, rows: np.ndarray, writer: AvroType, reader: AvroType) -> pa.Array:
     if writer.kind == "union":
         picked = cursor.longs_within(rows, 0, len(writer.branches), "a union branch")

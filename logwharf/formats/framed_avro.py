@@ -40,13 +40,13 @@ def decoded(body: str, choice: str, schemas: Sequence[tuple[AvroType, AvroType]]
     result = StructType([StructField("problem", StringType()), *(StructField(*view) for view in views.items())])
 
     def decode(bodies: pa.Array, choices: pa.Array) -> pa.Array:
-        arrow_type = to_arrow_type(result)
+        arrow_type = to_arrow_type(result, prefers_large_types=pa.types.is_large_binary(bodies.type))
         picked = np.asarray(choices.fill_null(-1))
         parts = [pa.nulls(choices.null_count, arrow_type)]
         for number in np.unique(picked[picked >= 0]):
             records, problems = decode_batch(bodies.filter(picked == number), *schemas[number])
-            columns = [project(records, arrow_type.field(name).type) for name in views]
-            parts.append(pa.StructArray.from_arrays([problems, *columns], fields=list(arrow_type)))
+            columns = [project(records if slot.name in views else problems, slot.type) for slot in arrow_type]
+            parts.append(pa.StructArray.from_arrays(columns, fields=list(arrow_type)))
         return interleave(parts, picked)
 
     return F.arrow_udf(decode, result)(F.expr(body), F.expr(choice))

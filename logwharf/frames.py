@@ -67,13 +67,17 @@ def distinct_values(frame: DataFrame, expression: str) -> list:
     return [row[0] for row in collect_small(frame.selectExpr(expression).distinct(), f"values of {expression}")]
 
 
+def pin_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Compute a narrow summary now and keep it in memory if it proves to be small; else return it as it is."""
+    head = frame.limit(max_rows + 1).toArrow()
+    return frame if head.num_rows > max_rows else frame.sparkSession.createDataFrame(head, frame.schema)
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Compute a narrow join side now, and mark it for broadcast if it proves to be small.
 
     Spark cannot tell that a summary of a huge table is tiny until it has begun to shuffle the other
     side. A side beyond the bound is returned as it is, and joined by shuffle with adaptive skew handling.
     """
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    pinned = pin_if_small(frame, max_rows)
+    return frame if pinned is frame else F.broadcast(pinned)

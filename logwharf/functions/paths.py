@@ -13,8 +13,13 @@ DAILY = "daily"
 
 
 def hour_folder(name: str, ms: str, zone: str = DEFAULT_ZONE) -> str:
-    """The folder of a topic or table for the local hour of an instant; dots in the name become ``_``."""
-    return f"concat(replace({name}, '.', '_'), '/{HOURLY}/', {hour_path(wall_clock(ms, zone))})"
+    """The folder of a topic or table for the local hour of an instant."""
+    return wall_hour_folder(name, wall_clock(ms, zone))
+
+
+def wall_hour_folder(name: str, wall_ms: str) -> str:
+    """The folder of a topic or table for the hour of a wall-clock time; dots in the name become ``_``."""
+    return f"concat(replace({name}, '.', '_'), '/{HOURLY}/', {hour_path(wall_ms)})"
 
 
 def leading_segments(path: str, count: int | str) -> str:

@@ -13,7 +13,6 @@ from logwharf.settings import Settings
 from logwharf.sources.broker import Broker
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.history import RunHistory
-from logwharf.sources.message_log import LogTable
 from logwharf.sources.store import Store
 from logwharf.sources.tables import TABLE_COLUMNS, Tables
 
@@ -59,8 +58,7 @@ class Installation:
         return tables.catalog if tables.exists("schema_versions") else tables.settings
 
     def ingest_job(self, kind: type[IngestJob] = IngestJob) -> IngestJob:
-        tables = self.tables
-        log = self.broker or LogTable(tables.log)
+        log = self.broker or self.tables.log_table
         return kind(log, self.load_catalog(), self.store, self.history, self.settings.ingest)
 
     def compaction_job(self) -> CompactionJob:

@@ -33,7 +33,7 @@ def export_avro(
     with changing(store) as staging:
 
         def write(decoder: Decoder) -> None:
-            file_format = avro_files(codec, level, catalog.registry.latest(decoder.topics[0]).text)
+            file_format = avro_files(codec, level, catalog.registry.latest(decoder.topics[0]).text).for_few_folders()
             staging.write(decoder.good(log).selectExpr(folder, "record"), file_format=file_format)
 
         concurrently(store.spark, [partial(write, decoder) for decoder in avro_decoders(catalog)])

@@ -47,7 +47,8 @@ class IngestSettings:
         pull_hours: end it after this much event time.
         max_open_files: end it once its records have opened this many files.
         max_minutes: start no further slice after this long, and commit what was landed.
-        slices: the parts into which a run with ``max_minutes`` divides every range.
+        slices: the parts into which every range is divided, to be decoded and cached one after the other.
+            By default 8 under a time limit and else 1; more bound what a huge backlog needs of local disks.
         route_ads: fan ad server topics out to the ad tables instead of landing them by topic.
         topic_partitioning: file by each topic's own partition width and zone instead of hours in ``zone``.
         audit_minutes: the period of the audit counts; 0 writes none.
@@ -64,7 +65,7 @@ class IngestSettings:
     pull_hours: float | None = None
     max_open_files: int | None = None
     max_minutes: float | None = None
-    slices: int = 8
+    slices: int | None = None
     route_ads: bool = False
     topic_partitioning: bool = False
     zone: str = DEFAULT_ZONE
@@ -187,13 +188,12 @@ class IngestJob:
         return ranges
 
     def _while_time_lasts(self, ranges: DataFrame, started: float) -> Iterator[DataFrame]:
-        """The ranges as a whole, or under a time limit slice by slice, so that all partitions advance alike."""
-        if self.settings.max_minutes is None:
-            yield ranges
-            return
-        for number in range(self.settings.slices):
-            yield broadcast_if_small(slice_of(ranges, number, self.settings.slices))
-            if time.monotonic() - started >= 60 * self.settings.max_minutes:
+        """The ranges slice by slice, so that all partitions have advanced alike when the time is up."""
+        minutes = self.settings.max_minutes
+        slices = self.settings.slices or (1 if minutes is None else 8)
+        for number in range(slices):
+            yield slice_of(ranges, number, slices)
+            if minutes is not None and time.monotonic() - started >= 60 * minutes:
                 return
 
     def _stage_ranges(

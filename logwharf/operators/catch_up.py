@@ -124,7 +124,7 @@ def _chain(
 
 def _keyed(key: tuple, columns: dict) -> pa.Table:
     rows = len(next(iter(columns.values())))
-    return pa.table({name: pa.repeat(value, rows) for name, value in zip(_BLOCK, key)} | columns)
+    return pa.table({name: pa.repeat(value.as_py(), rows) for name, value in zip(_BLOCK, key)} | columns)
 
 
 def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,18 +10,10 @@ from pyspark.sql import functions as F
 
 from logwharf.formats.ad_tsv import with_ad_columns
 from logwharf.frames import aggregate, with_columns
-from logwharf.functions.clock import (
-    DEFAULT_ZONE,
-    MINUTE_MS,
-    floor_to,
-    instant_of,
-    minute_text,
-    wall_clock,
-    zoned_bucket,
-)
-from logwharf.functions.paths import hour_folder
+from logwharf.functions.clock import DEFAULT_ZONE, MINUTE_MS, floor_to, instant_of, minute_text, wall_clock
+from logwharf.functions.paths import hour_folder, wall_hour_folder
 from logwharf.operators.ad_tables import route_ads
-from logwharf.sources.catalog import Catalog, Topic
+from logwharf.sources.catalog import Catalog
 
 
 def with_record_fields(rows: DataFrame, **fields: str) -> DataFrame:
@@ -39,13 +31,13 @@ def by_hour(records: DataFrame, zone: str = DEFAULT_ZONE, time_ms: str = "event_
 
 def by_topic_settings(records: DataFrame, catalog: Catalog) -> DataFrame:
     """File each record by its topic's own partition width and zone; ``bucket_ms`` is the period's start."""
-
-    def start(topic: Topic) -> str:
-        return zoned_bucket("event_ms", topic.partition_minutes * MINUTE_MS, topic.time_zone)
-
-    bucketed = with_columns(records, bucket_ms=catalog.per_topic(start))
-    folder = catalog.per_topic(lambda topic: hour_folder("topic", "bucket_ms", topic.time_zone))
-    return with_record_fields(with_columns(bucketed, folder=folder), _bucket_ms="bucket_ms")
+    # Only the zone conversions branch by topic, which keeps the generated code small enough to be compiled.
+    wall_ms = catalog.per_topic(lambda topic: wall_clock("event_ms", topic.time_zone))
+    start_ms = floor_to("wall_ms", f"{catalog.setting('partition_minutes', 'BIGINT')} * {MINUTE_MS}")
+    started = with_columns(with_columns(records, wall_ms=wall_ms), wall_ms=start_ms)
+    bucketed = with_columns(started, bucket_ms=catalog.per_topic(lambda topic: instant_of("wall_ms", topic.time_zone)))
+    shown = with_columns(bucketed, wall_ms=catalog.per_topic(lambda topic: wall_clock("bucket_ms", topic.time_zone)))
+    return with_record_fields(with_columns(shown, folder=wall_hour_folder("topic", "wall_ms")), _bucket_ms="bucket_ms")
 
 
 def by_ad_table(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

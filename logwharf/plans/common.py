@@ -15,7 +15,6 @@ from logwharf.operators.dedup import RecordKey
 from logwharf.operators.layers import in_data_files, in_day_folders
 from logwharf.operators.offsets import last_committed, plan_offsets
 from logwharf.operators.pull_limits import corruption_stops, cut_ranges
-from logwharf.sources.message_log import LogTable
 from logwharf.sources.store import ORIGIN, Store
 from logwharf.sources.tables import Tables
 
@@ -41,13 +40,13 @@ def committed(tables: Tables) -> DataFrame:
 
 def next_plan(tables: Tables, move_all_to_latest: bool = False) -> DataFrame:
     """The plan of the next run over all known topics."""
-    bounds = LogTable(tables.log).bounds(tables.catalog.known_topics)
+    bounds = tables.log_table.bounds(tables.catalog.known_topics)
     return plan_offsets(bounds, committed(tables), tables.catalog, move_all_to_latest)
 
 
 def read_as_planned(tables: Tables, plan: DataFrame) -> DataFrame:
     """The messages that a run reads: its planned ranges, each up to its first corrupt message."""
-    log, topics = LogTable(tables.log), tables.catalog.known_topics
+    log, topics = tables.log_table, tables.catalog.known_topics
     return log.read(broadcast_if_small(cut_ranges(plan, corruption_stops(log.read(plan, topics)))), topics)
 
 

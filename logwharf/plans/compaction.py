@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logwharf.frames import aggregate, local_frame, lookup_table, union_all, with_columns
-from logwharf.functions.paths import DAILY
+from logwharf.functions.paths import DAILY, HOURLY
 from logwharf.functions.sql import struct_of
 from logwharf.functions.text import lower_hex
 from logwharf.jobs.compact import CompactionJob, CompactionSettings, compact_table, merge_into_days
@@ -160,7 +160,8 @@ def recursive_data_scan(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.scratch(spark, avro_files("snappy"))
     restore_tree(Tables(spark, folder).read("landed_records"), store)
     measures = {"records": "count(*)", "with_locale": "count(locale)", **_EVENT_SPAN}
-    days = sum_up_days(store, "header struct<time: bigint>, locale string", store.visible_topics(), **measures)
+    day_folders = [found.path for layer in (HOURLY, DAILY) for found in store.day_folders(layer)]
+    days = sum_up_days(store, "header struct<time: bigint>, locale string", day_folders, **measures)
     return days.selectExpr("topic", "layer", "day", *measures)
 
 

@@ -23,7 +23,6 @@ from logwharf.operators.partitioning import by_hour, by_topic_settings
 from logwharf.plans.common import MAX_AGE_HOURS, NOW, committed, landed
 from logwharf.sources.catalog import AD_TSV, AVRO, AVRO_JSON, JSON, Catalog
 from logwharf.sources.history import RunHistory
-from logwharf.sources.message_log import LogTable
 from logwharf.sources.staging import changing
 from logwharf.sources.store import Store
 from logwharf.sources.tables import Tables
@@ -41,7 +40,7 @@ def new_installation(
     """An ingest job on the tables' log with an empty store and history in the shared folder."""
     workspace = Workspace.scratch(tables.spark, "ingest")
     history = RunHistory(tables.spark, workspace.path("history"), inherited, workspace.remove)
-    return IngestJob(LogTable(tables.log), catalog, Store.inside(workspace), history, settings)
+    return IngestJob(tables.log_table, catalog, Store.inside(workspace), history, settings)
 
 
 def _run_once(tables: Tables, catalog: Catalog, payload_format: str) -> Store:

@@ -9,7 +9,6 @@ from logwharf.functions.messages import PARTITION, PAYLOAD_BYTES, POSITION
 from logwharf.operators import offsets
 from logwharf.operators.topics import discover_topics
 from logwharf.plans.common import committed, next_plan, read_as_planned
-from logwharf.sources.message_log import LogTable
 from logwharf.sources.tables import Tables
 from logwharf.sources.workspace import Workspace, write_table
 
@@ -43,7 +42,7 @@ def offset_plan(spark: SparkSession, folder: str, move_all_to_latest: bool = Fal
 def planned_range_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The messages in the planned ranges, each with the reader's position before and after it."""
     tables = Tables(spark, folder)
-    scanned = LogTable(tables.log).read(broadcast_if_small(next_plan(tables)), tables.catalog.known_topics)
+    scanned = tables.log_table.read(broadcast_if_small(next_plan(tables)), tables.catalog.known_topics)
     sized = scanned.selectExpr(*POSITION, "start_offset", f"{PAYLOAD_BYTES} AS payload_bytes")
     return offsets.with_read_positions(sized).selectExpr(*POSITION, "begin_offset", "next_offset", "payload_bytes")
 

@@ -19,7 +19,7 @@ from logwharf.operators.partitioning import count_by_wall_clock, with_record_fie
 from logwharf.operators.routing import Rule, route
 from logwharf.plans.common import ad_outputs, stored_records
 from logwharf.sources.avro_headers import container_headers
-from logwharf.sources.file_formats import JSON_LINES, avro_files, text_files
+from logwharf.sources.file_formats import JSON_LINES, PARQUET, avro_files, text_files
 from logwharf.sources.sequence_files import SequenceFiles
 from logwharf.sources.snapshot import with_record
 from logwharf.sources.staging import write_folders
@@ -47,7 +47,7 @@ def ad_record_routing(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_rule_routing(spark: SparkSession, folder: str, rules: tuple[Rule, ...] = EVENT_RULES) -> DataFrame:
     """Fan the table ``events`` out to written tables by a list of rules, and list what they hold."""
-    events, store = Tables(spark, folder).read("events"), Store.scratch(spark)
+    events, store = Tables(spark, folder).read("events"), Store.scratch(spark, PARQUET.for_few_folders())
     record = struct_of([*events.columns, "bucket"])
     write_folders(store, route(events, rules).selectExpr("table_name AS folder", f"{record} AS record"))
     written = store.read("event_id bigint, bucket int")
@@ -83,7 +83,7 @@ def sequence_file_sink(spark: SparkSession, folder: str, delimiter: str = "", co
 
 def delimited_text_sink(spark: SparkSession, folder: str, delimiter: str = "\n", codec: str = "deflate") -> DataFrame:
     """Write the good JSON messages as compressed text, a folder per topic, and read the lines back."""
-    tables, store = Tables(spark, folder), Store.scratch(spark, text_files(delimiter, codec))
+    tables, store = Tables(spark, folder), Store.scratch(spark, text_files(delimiter, codec).for_few_folders())
     write_folders(store, with_columns(JsonDecoder(tables.settings).good(tables.log), folder=escaped_name("topic")))
     return store.read("line string").selectExpr(_TOPIC_OF_FILE, "record.line")
 
@@ -107,7 +107,7 @@ def avro_file_sink(spark: SparkSession, folder: str, codec: str = "deflate") ->
 
 def json_line_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stored records as JSON lines, a folder per topic and layer, and parse them back."""
-    store = Store.scratch(spark, JSON_LINES)
+    store = Store.scratch(spark, JSON_LINES.for_few_folders())
     stored = stored_records(Tables(spark, folder))
     rows = stored.selectExpr("concat(topic, '/', layer) AS folder", f"{struct_of(_EXPORTED_FIELDS)} AS record")
     write_folders(store, with_record_fields(rows, **{"header.guid": lower_hex("record.header.guid")}))
@@ -130,7 +130,7 @@ def json_line_export(spark: SparkSession, folder: str) -> DataFrame:
 def output_schema_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the stored records in one target schema per topic, and list the converted records."""
     tables = Tables(spark, folder)
-    records, store = with_record(stored_records(tables)), Store.scratch(spark)
+    records, store = with_record(stored_records(tables)), Store.scratch(spark, PARQUET.for_few_folders())
     converted, columns = export_in_schema(records, tables.registry, store, TARGET_SCHEMA_IDS)
 
     def field(path: str, sql_type: str) -> str:

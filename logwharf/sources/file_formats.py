@@ -7,7 +7,7 @@ are: each becomes a directory ``_folder=<escaped folder>``, which publishing mov
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import accumulate
 from typing import Protocol
 from urllib.parse import quote, unquote
@@ -75,6 +75,11 @@ class FileFormat:
     source: str
     ending: str
     options: Mapping[str, str] = field(default_factory=dict)
+    gathers_folders: bool = True
+
+    def for_few_folders(self) -> FileFormat:
+        """This format without the shuffle that gathers a folder's rows: each task writes its own file per folder."""
+        return replace(self, gathers_folders=False)
 
     def write(self, rows: DataFrame, path: str, files: Mapping[str, int] | None = None) -> None:
         """Write each row into its folder under a new path.
@@ -85,12 +90,14 @@ class FileFormat:
         """
         spark = rows.sparkSession
         columns = ["folder", f"{self._record(rows)} AS record"]
-        if files is None:
-            rows = rows.selectExpr(*columns).hint("rebalance", "folder")
-        else:
+        if files is not None:
             total, most = sum(files.values()), max(files.values(), default=1)
             tasks = max(most, total - len(files), min(total, spark.sparkContext.defaultParallelism))
             rows = with_file_number(rows.selectExpr(*columns, "spread"), files).repartitionById(tasks, "file_number")
+        elif self.gathers_folders:
+            rows = rows.selectExpr(*columns).hint("rebalance", "folder")
+        else:
+            rows = rows.selectExpr(*columns)
         writer = rows.selectExpr(f"folder AS {_FOLDER_COLUMN}", "record.*").write.partitionBy(_FOLDER_COLUMN)
         # Opening a file costs more than filling a small one, so even little data should use every core.
         with session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
@@ -135,7 +142,7 @@ def avro_files(codec: str = "deflate", deflate_level: int = 6, schema_text: str
     """Avro container files in ``schema_text``, or else in a schema derived from the records' type."""
     options = {"compression": codec} | ({"avroSchema": schema_text} if schema_text else {})
     # Spark ships this source, but registers its short name only with the optional Avro package.
-    return _AvroFiles("org.apache.spark.sql.avro.AvroFileFormat", "avro", options, deflate_level)
+    return _AvroFiles("org.apache.spark.sql.avro.AvroFileFormat", "avro", options, deflate_level=deflate_level)
 
 
 class _TextFiles(FileFormat):

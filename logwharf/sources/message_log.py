@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from itertools import batched
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from logwharf.frames import aggregate
-from logwharf.functions.messages import PARTITION
+from logwharf.frames import aggregate, collect_small, pin_if_small
+from logwharf.functions.clock import HOUR_MS, floor_to
+from logwharf.functions.messages import APPENDED_MS, PARTITION
 from logwharf.functions.sql import one_of
 
+_MAX_SPANS = 6
+
 
 class MessageLog(Protocol):
     """Any partitioned log whose messages can be laid out like the table ``log_messages``."""
@@ -23,17 +26,44 @@ class MessageLog(Protocol):
         """The topics' messages from each partition's ``start_offset`` up to, not including, its ``end_offset``."""
 
 
-@dataclass(frozen=True)
 class LogTable:
-    """A log that is kept as a table. Stored by topic, it is read only where the wanted topics lie."""
+    """A log that is kept as a table.
+
+    Offsets cannot prune files that mix partitions, but the broker's clock can. So the narrow scan that finds
+    the bounds also notes which offsets arrived in which hour, and a read asks the table only for the hours
+    that hold planned offsets. An incremental run thus skips the payloads that earlier runs have consumed.
+    """
 
-    messages: DataFrame
+    def __init__(self, messages: DataFrame):
+        self.messages = messages
+        self._hours_by_topics: dict[frozenset[str], DataFrame] = {}
 
     def bounds(self, topics: Sequence[str]) -> DataFrame:
-        wanted = self.messages.where(one_of("topic", topics))
-        return aggregate(wanted, PARTITION, earliest="min(msg_offset)", latest="max(msg_offset) + 1")
+        return aggregate(self._hours(topics), PARTITION, earliest="min(earliest)", latest="max(latest)")
 
     def read(self, ranges: DataFrame, topics: Sequence[str]) -> DataFrame:
-        wanted = self.messages.where(one_of("topic", topics))
-        planned = wanted.join(ranges.selectExpr(*PARTITION, "start_offset", "end_offset"), list(PARTITION))
+        ranges = ranges.selectExpr(*PARTITION, "start_offset", "end_offset")
+        overlaps = "greatest(earliest, start_offset) < least(latest, end_offset)"
+        hours = self._hours(topics).join(ranges, list(PARTITION)).where(overlaps)
+        spans = collect_small(aggregate(hours, ["topic"], first="min(hour_ms)", last="max(hour_ms)"), "topics")
+        planned = self.messages.where(_within(spans)).join(ranges, list(PARTITION))
         return planned.where("msg_offset >= start_offset AND msg_offset < end_offset")
+
+    def _hours(self, topics: Sequence[str]) -> DataFrame:
+        """The offsets that each partition received in each hour."""
+        for covered, hours in self._hours_by_topics.items():
+            if covered.issuperset(topics):
+                return hours.where(one_of("topic", topics))
+        wanted, hour = self.messages.where(one_of("topic", topics)), f"{floor_to(APPENDED_MS, HOUR_MS)} AS hour_ms"
+        hours = aggregate(wanted, [*PARTITION, hour], earliest="min(msg_offset)", latest="max(msg_offset) + 1")
+        return self._hours_by_topics.setdefault(frozenset(topics), pin_if_small(hours))
+
+
+def _within(spans: Sequence[Row]) -> str:
+    """SQL for the topics' spans of hours. Topics that begin alike share one, so that the filter stays short."""
+    conditions = []
+    for group in batched(sorted(spans, key=lambda span: span.first), len(spans) // _MAX_SPANS + 1):
+        first, end = min(span.first for span in group), max(span.last for span in group) + HOUR_MS
+        in_hours = f"appended_at >= timestamp_millis({first}) AND appended_at < timestamp_millis({end})"
+        conditions.append(f"{one_of('topic', (span.topic for span in group))} AND {in_hours}")
+    return " OR ".join(conditions) or "FALSE"

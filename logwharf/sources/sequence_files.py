@@ -20,6 +20,7 @@ _HADOOP_CODECS = {
     "deflate": "org.apache.hadoop.io.compress.DefaultCodec",
     "snappy": "org.apache.hadoop.io.compress.SnappyCodec",
 }
+_SMALLEST_SPLIT_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class SequenceFiles:
 
     delimiter: str = ""
     codec: str = "none"
-    file_bytes: int = 64 * 2**20
+    file_bytes: int = 256 * 2**20
     ending: str = "seq"
 
     def write(self, rows: DataFrame, path: str, files: Mapping[str, int] | None = None) -> None:
@@ -40,9 +41,7 @@ class SequenceFiles:
         value = f"concat({record_as_text(rows)}, {literal(self.delimiter)}) AS value"
         pairs = rows.selectExpr("folder", "event_ms", value).persist()
         try:
-            if files is None:
-                sizes = aggregate(pairs, ["folder"], files=f"sum(octet_length(value)) DIV {self.file_bytes} + 1")
-                files = dict(collect_small(sizes, "folders"))
+            files = self._files_by_size(pairs) if files is None else files
             owners = [folder for folder, count in files.items() for _ in range(count)]
             if owners:
                 numbered = with_file_number(pairs.selectExpr("*", "xxhash64(event_ms, value) AS spread"), files)
@@ -55,6 +54,13 @@ class SequenceFiles:
                 directory = directory_of_folder(owners[int(name.rpartition("-")[2])])
                 system.rename(f"{path}/{name}", f"{path}/{directory}/{name}-{uuid.uuid4().hex}.{self.ending}")
 
+    def _files_by_size(self, pairs: DataFrame) -> dict[str, int]:
+        """Files of ``file_bytes``, or smaller ones where that would leave cores idle."""
+        sizes = dict(collect_small(aggregate(pairs, ["folder"], size="sum(octet_length(value))"), "folders"))
+        share_of_a_core = sum(sizes.values()) // pairs.sparkSession.sparkContext.defaultParallelism
+        file_bytes = min(self.file_bytes, max(share_of_a_core, _SMALLEST_SPLIT_BYTES))
+        return {folder: size // file_bytes + 1 for folder, size in sizes.items()}
+
     def _save(self, pairs: DataFrame, path: str) -> None:
         spark = pairs.sparkSession
         jvm = spark.sparkContext._jvm

@@ -77,13 +77,9 @@ class Store:
         """The folders at the root that hold topics or tables."""
         return [name for name in self.files.names(self.root, folders_only=True) if name not in _OWN_FOLDERS]
 
-    def visible_topics(self) -> list[str]:
-        """The topics whose names do not hide them from compaction and retention."""
-        return [topic for topic in self.topics() if not topic.startswith((".", "_"))]
-
     def day_folders(self, layer: str) -> list[DayFolder]:
         """The day folders of one layer of all visible topics. Their number follows the calendar, not the data."""
-        found = [f"{topic}/{layer}" for topic in self.visible_topics()]
+        found = [f"{topic}/{layer}" for topic in self.topics() if not topic.startswith((".", "_"))]
         for digits in (4, 2, 2):
             found = [
                 f"{folder}/{name}"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.filesystem import file_system
+from logwharf.sources.message_log import LogTable
 from logwharf.sources.registry import REGISTRATION_COLUMNS, SchemaRegistry
 
 # Every field that a version of the activity topics' records has in the snapshot of the store.
@@ -63,6 +64,11 @@ class Tables:
     def log(self) -> DataFrame:
         return self.read("log_messages")
 
+    @cached_property
+    def log_table(self) -> LogTable:
+        """The log for reading by offset ranges."""
+        return LogTable(self.log)
+
     @cached_property
     def registry(self) -> SchemaRegistry:
         return SchemaRegistry.load(self.read("schema_versions"))

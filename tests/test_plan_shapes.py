@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from logwharf.frames import local_frame
 from logwharf.plans import compaction, decoding, offsets, outputs, pull_limits
+from logwharf.session import session_setting
+from logwharf.sources.tables import Tables
+from tests.support.model import HOUR
+from tests.support.odd_tables import RECENT, message, write_tables
 
 
 def final_plan(frame):
@@ -24,6 +29,19 @@ def test_routing_splits_each_line_once_and_does_not_shuffle(spark, odd_folder):
     assert (plan.count("split("), plan.count("FileScan"), plan.count("Exchange")) == (1, 1, 0)
 
 
+def test_a_planned_read_asks_the_log_only_for_the_hours_that_hold_its_offsets(spark, tmp_path):
+    rows = [
+        message("t", 0, offset, "{}", appended_ms=RECENT + hours * HOUR) for offset, hours in enumerate([0, 3, 2, 4])
+    ]
+    log = Tables(spark, write_tables(tmp_path, {"log_messages": rows})).log_table
+    columns = "topic string, partition_id bigint, start_offset bigint, end_offset bigint"
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", 10_000):
+        read = log.read(local_frame(spark, [("t", 0, 1, 3)], columns), ["t"])
+        pushed = re.findall(r"(GreaterThanOrEqual|LessThan)\(appended_at", final_plan(read))
+    assert sorted(row.msg_offset for row in read.collect()) == [1, 2]
+    assert pushed == ["GreaterThanOrEqual", "LessThan"]
+
+
 def test_offsets_are_found_without_reading_payloads(spark, odd_folder):
     assert "payload" not in final_plan(offsets.resume_offsets(spark, odd_folder))
 
