@@ -11,10 +11,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwharf.formats.dispatch import envelopes
 from logwharf.frames import broadcast_if_small, distinct_values, union_all
 from logwharf.functions.clock import DEFAULT_ZONE, HOUR_MS, MINUTE_MS, epoch_ms
-from logwharf.functions.messages import POSITION
+from logwharf.functions.messages import PARTITION, POSITION
 from logwharf.jobs.landing import Landing
 from logwharf.operators.audit import count_events, with_audit_source
 from logwharf.operators.offsets import merge_offsets, plan_offsets, slice_of
@@ -39,7 +38,7 @@ class IngestSettings:
 
     Attributes:
         allow, deny: patterns for whole topic names; with no allow pattern every topic is allowed.
-        formats: only topics of these payload formats are read.
+        formats: only topics of these payload formats are read. One that is not built in needs its own landing.
         topic_limits: whether the topics' own ``max_rows`` and ``move_to_latest`` apply.
         move_all_to_latest: skip the backlog of every topic.
         max_age_hours: older events are skipped, though their offsets are committed.
@@ -73,9 +72,10 @@ class IngestSettings:
     ignore_all_sources: bool = False
 
     def selected(self, spark: SparkSession, catalog: Catalog) -> Catalog:
-        """The part of the catalog that is to be read: known topics of the formats that the patterns let through."""
-        known = catalog.of_formats(*self.formats).known_topics
-        return catalog.of_topics(select_topics(spark, known, self.allow, self.deny))
+        """The part of the catalog that is to be read: decodable topics that the formats and patterns let through."""
+        own_formats = set(self.formats) - set(PAYLOAD_FORMATS)
+        decodable = catalog.of_formats(*self.formats).known_topics + catalog.of_formats(*own_formats).names
+        return catalog.of_topics(select_topics(spark, decodable, self.allow, self.deny))
 
     def cutoff_ms(self, now: datetime) -> int | None:
         """The least event time that is still landed."""
@@ -130,7 +130,7 @@ class IngestJob:
         catalog = settings.selected(self.history.spark, self.catalog)
 
         limits = catalog if settings.topic_limits else Catalog()
-        bounds, resume = self.log.bounds(catalog.known_topics), self._start_from()
+        bounds, resume = self.log.bounds(catalog.names), self._start_from()
         self.history.add(run_name, "plan", plan_offsets(bounds, resume, limits, settings.move_all_to_latest))
         plan = self.history.read(run_name, "plan", RUNNING)
         ranges = self._within_limits(plan.where("start_offset < end_offset"), catalog, settings.cutoff_ms(now))
@@ -169,7 +169,7 @@ class IngestJob:
         settings = self.settings
 
         def past_window(messages: DataFrame) -> DataFrame:
-            times = materialize(fresh_times(envelopes(messages, catalog), cutoff_ms))
+            times = materialize(fresh_times(self._landing(catalog).decoder(messages), cutoff_ms))
             return window_stops(times, int(settings.pull_hours * HOUR_MS))
 
         def out_of_files(messages: DataFrame) -> DataFrame:
@@ -183,8 +183,8 @@ class IngestJob:
         ]
         ranges = broadcast_if_small(ranges)
         for applies, find_stops in limits:
-            if applies and catalog.known_topics:
-                ranges = broadcast_if_small(cut_ranges(ranges, find_stops(self.log.read(ranges, catalog.known_topics))))
+            if applies and catalog.names:
+                ranges = broadcast_if_small(cut_ranges(ranges, find_stops(self.log.read(ranges, catalog.names))))
         return ranges
 
     def _while_time_lasts(self, ranges: DataFrame, started: float) -> Iterator[DataFrame]:
@@ -204,6 +204,7 @@ class IngestJob:
 
         def write_counters(ledger: DataFrame) -> None:
             self.history.add(run_name, "counters", partition_counters(ledger))
+            self._pass_over_gaps(ranges, run_name)
 
         def write_counts(ledger: DataFrame) -> None:
             landed = with_audit_source(ledger.where("outcome = 'landed'"), catalog, self.settings.ignore_all_sources)
@@ -218,6 +219,14 @@ class IngestJob:
             [write_counters, write_counts] if audit_ms else [write_counters],
         )
 
+    def _pass_over_gaps(self, ranges: DataFrame, run_name: str) -> None:
+        """Count a range without messages as read, or a gap wider than a row cap would hold its partition for ever."""
+        silent = ranges.join(self.history.read(run_name, "counters", RUNNING), list(PARTITION), "left_anti")
+        if topics := distinct_values(silent, "topic"):
+            occupied = self.log.read(silent, topics).selectExpr(*PARTITION).distinct()
+            gaps = silent.join(occupied, list(PARTITION), "left_anti")
+            self.history.add(run_name, "counters", gaps.selectExpr(*PARTITION, "end_offset AS next_offset"))
+
 
 def _files_written(landing: Landing, messages: DataFrame, cutoff_ms: int | None) -> DataFrame:
     """The ``folder`` and ``bucket`` of every row that landing would write, with its message's position."""

@@ -53,7 +53,7 @@ def error_report(errors: DataFrame) -> DataFrame:
 
 def schema_usage(log: DataFrame, catalog: Catalog) -> DataFrame:
     """The schema ids that the framed Avro topics carry, and the ``standing`` of each; no body is decoded."""
-    registry, topics = catalog.registry, [topic.name for topic in catalog.of_formats(AVRO).topics]
+    registry, topics = catalog.registry, catalog.of_formats(AVRO).names
     used = aggregate(
         log.where(f"{one_of('topic', topics)} AND {INTACT}"),
         ["topic", f"{frame_id('payload')} AS schema_id"],

@@ -26,7 +26,6 @@ def _is_zone(name: str) -> bool:
 
 
 _USABLE: dict[str, Callable[[object], bool]] = {
-    "payload_format": lambda name: name in PAYLOAD_FORMATS,
     "max_rows": lambda rows: rows >= 0,
     "partition_minutes": lambda minutes: minutes > 0,
     "time_zone": _is_zone,
@@ -79,9 +78,13 @@ class Catalog:
         wanted = set(names)
         return Catalog((topic for topic in self.topics if topic.name in wanted), self.registry)
 
+    @property
+    def names(self) -> list[str]:
+        return [topic.name for topic in self.topics]
+
     @property
     def known_topics(self) -> list[str]:
-        """The topics that can be decoded: they have a format and, if it is an Avro one, a schema."""
+        """The topics that a built-in decoder can read: they have its format and, if it is an Avro one, a schema."""
         return [topic.name for topic in self.topics if self._is_known(topic)]
 
     def _is_known(self, topic: Topic) -> bool:

@@ -36,9 +36,11 @@ class LogTable:
 
     def __init__(self, messages: DataFrame):
         self.messages = messages
-        self._hours_by_topics: dict[frozenset[str], DataFrame] = {}
+        self._indexed_topics: frozenset[str] = frozenset()
+        self._index: DataFrame | None = None
 
     def bounds(self, topics: Sequence[str]) -> DataFrame:
+        self._index = None
         return aggregate(self._hours(topics), PARTITION, earliest="min(earliest)", latest="max(latest)")
 
     def read(self, ranges: DataFrame, topics: Sequence[str]) -> DataFrame:
@@ -50,13 +52,12 @@ class LogTable:
         return planned.where("msg_offset >= start_offset AND msg_offset < end_offset")
 
     def _hours(self, topics: Sequence[str]) -> DataFrame:
-        """The offsets that each partition received in each hour."""
-        for covered, hours in self._hours_by_topics.items():
-            if covered.issuperset(topics):
-                return hours.where(one_of("topic", topics))
-        wanted, hour = self.messages.where(one_of("topic", topics)), f"{floor_to(APPENDED_MS, HOUR_MS)} AS hour_ms"
-        hours = aggregate(wanted, [*PARTITION, hour], earliest="min(msg_offset)", latest="max(msg_offset) + 1")
-        return self._hours_by_topics.setdefault(frozenset(topics), pin_if_small(hours))
+        """The offsets that each partition received in each hour, as of the last time bounds were asked for."""
+        if self._index is None or not self._indexed_topics.issuperset(topics):
+            wanted, hour = self.messages.where(one_of("topic", topics)), f"{floor_to(APPENDED_MS, HOUR_MS)} AS hour_ms"
+            hours = aggregate(wanted, [*PARTITION, hour], earliest="min(msg_offset)", latest="max(msg_offset) + 1")
+            self._index, self._indexed_topics = pin_if_small(hours), frozenset(topics)
+        return self._index.where(one_of("topic", topics))
 
 
 def _within(spans: Sequence[Row]) -> str:

@@ -92,7 +92,7 @@ def time_boxed_pull(model):
         start, end = model.start(partition, topic_limits=False), messages[-1].msg_offset + 1
         for run_no, stop in enumerate([start + (end - start + 3) // 4, end], start=1):
             read = [m for m in messages if start <= m.msg_offset < stop]
-            reached = read[-1].msg_offset + 1 if read else start
+            reached = read[-1].msg_offset + 1 if read else stop
             yield *partition, run_no, start, end, len(read), sum(m.good for m in read), reached, end - reached
             start = reached
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from logwharf.formats.decoder import Decoder
 from logwharf.frames import local_frame
 from logwharf.jobs.backfill import BackfillJob
 from logwharf.jobs.expire import expire_history
@@ -113,6 +114,27 @@ def test_a_corrupt_message_ends_one_run_and_the_next_goes_on_behind_it(spark, ne
     assert quarantined(job.destination) == [("a", 1, "corrupt")]
 
 
+def test_a_gap_wider_than_the_row_cap_does_not_hold_a_partition(spark, new_job):
+    log = local_frame(spark, [message("a", 0, offset, event()) for offset in (0, 15)], COLUMNS["log_messages"])
+    job, committed = new_job(log, Catalog([Topic("a", "json", max_rows=10)])), []
+    for _ in range(3):
+        job.run(NOW)
+        committed.append(resume(job)["a"])
+    assert (committed, held(job.destination)) == ([1, 11, 16], [("a", 0), ("a", 15)])
+
+
+def test_a_format_of_ones_own_is_landed_and_one_without_a_decoder_is_not_consumed(spark, new_job):
+    class Upper(Decoder):
+        def parse(self, messages):
+            return messages.selectExpr("*", "struct(upper(string(body)) AS word) AS record", "string(NULL) AS problem")
+
+    catalog = Catalog([Topic("a", "words"), Topic("b", "words")])
+    job = new_job(log_of(spark, a=["x"], b=["y"]), catalog, formats=["words"], pull_hours=1)
+    replace(job, landing=lambda catalog: Landing.of_decoders([Upper(["a"])])).run(NOW)
+    assert [row.word for row in landed(job.destination, "word string").collect()] == ["X"]
+    assert resume(job) == {"a": 1, "b": 0}
+
+
 @pytest.mark.parametrize(
     ("settings", "offsets", "committed"),
     [
