@@ -1,8 +1,8 @@
-"""Writing records out for other readers, in the schema or the file format that those need."""
+"""Writing records out for other readers, in the tables, the schema or the file format that those need."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,16 +12,23 @@ from logwharf.formats.dispatch import avro_decoders
 from logwharf.frames import distinct_values, with_columns
 from logwharf.functions.clock import DEFAULT_ZONE, date_of, wall_clock
 from logwharf.functions.paths import escaped_name
-from logwharf.functions.sql import first_match, literal, one_of
+from logwharf.functions.sql import first_match, literal, one_of, struct_of
 from logwharf.operators.conversion import conversion_to
+from logwharf.operators.routing import Rule, route
 from logwharf.session import concurrently
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.file_formats import PARQUET, avro_files
 from logwharf.sources.registry import SchemaRegistry
-from logwharf.sources.staging import changing
+from logwharf.sources.staging import changing, write_folders
 from logwharf.sources.store import QUARANTINE, Store
 
 
+def export_routed(rows: DataFrame, rules: Sequence[Rule], store: Store) -> None:
+    """Fan any table out by rules, to a folder per output table, with all its columns and the ``bucket``."""
+    record = struct_of([*rows.columns, "bucket"])
+    write_folders(store, route(rows, rules).selectExpr("table_name AS folder", f"{record} AS record"))
+
+
 def export_avro(
     log: DataFrame, catalog: Catalog, store: Store, codec: str = "deflate", level: int = 6, zone: str = DEFAULT_ZONE
 ) -> None:

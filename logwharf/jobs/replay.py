@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from logwharf.formats.decoder import Decoder
-from logwharf.frames import aggregate, broadcast_if_small, distinct_values, local_frame, union_all, with_columns
+from logwharf.frames import aggregate, distinct_values, local_frame, union_all, with_columns
 from logwharf.functions.messages import POSITION
 from logwharf.jobs.landing import Landing, Step
 from logwharf.sources.catalog import Catalog
@@ -41,8 +41,9 @@ def replay_errors(
     replay can be repeated. Offsets are not touched: the runs have long moved past these messages.
     """
     recover(destination)
-    reported = aggregate(errors, POSITION, reports="count(*)", last_run="max(run_name)")
-    found = materialize(log.join(broadcast_if_small(reported.selectExpr(*POSITION)), list(POSITION), "left_semi"))
+    # Once written, the reports have a known size, by which Spark broadcasts them or else joins by shuffle.
+    reported = materialize(aggregate(errors, POSITION, reports="count(*)", last_run="max(run_name)"))
+    found = materialize(log.join(reported, list(POSITION), "left_semi"))
 
     topics = distinct_values(found, "topic")
     usual = landing_for(catalog.of_topics(topics))

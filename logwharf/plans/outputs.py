@@ -12,11 +12,11 @@ from logwharf.functions.messages import POSITION
 from logwharf.functions.paths import escaped_name, segment
 from logwharf.functions.sql import one_of, struct_of
 from logwharf.functions.text import lower_hex
-from logwharf.jobs.export import export_avro, export_in_schema
+from logwharf.jobs.export import export_avro, export_in_schema, export_routed
 from logwharf.operators.ad_tables import USER_TABLES, bucket_fill, file_manifest
 from logwharf.operators.conversion import field_or_null
 from logwharf.operators.partitioning import count_by_wall_clock, with_record_fields
-from logwharf.operators.routing import Rule, route
+from logwharf.operators.routing import Rule
 from logwharf.plans.common import ad_outputs, stored_records
 from logwharf.sources.avro_headers import container_headers
 from logwharf.sources.file_formats import JSON_LINES, PARQUET, avro_files, text_files
@@ -47,9 +47,8 @@ def ad_record_routing(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_rule_routing(spark: SparkSession, folder: str, rules: tuple[Rule, ...] = EVENT_RULES) -> DataFrame:
     """Fan the table ``events`` out to written tables by a list of rules, and list what they hold."""
-    events, store = Tables(spark, folder).read("events"), Store.scratch(spark, PARQUET.for_few_folders())
-    record = struct_of([*events.columns, "bucket"])
-    write_folders(store, route(events, rules).selectExpr("table_name AS folder", f"{record} AS record"))
+    store = Store.scratch(spark, PARQUET.for_few_folders())
+    export_routed(Tables(spark, folder).read("events"), rules, store)
     written = store.read("event_id bigint, bucket int")
     return written.selectExpr("record.event_id", "folder AS table_name", "record.bucket")
 

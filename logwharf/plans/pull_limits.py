@@ -22,12 +22,12 @@ OPEN_FILE_LIMITS = (1300, 100)
 
 
 def _fresh_times(tables: Tables) -> DataFrame:
-    return materialize(pull_limits.fresh_times(envelopes(tables.log, tables.catalog), CUTOFF_MS))
+    return pull_limits.fresh_times(envelopes(tables.log, tables.catalog), CUTOFF_MS)
 
 
 def pull_hours_window(spark: SparkSession, folder: str) -> DataFrame:
     """How far a run that is limited to one hour of event time gets in each partition."""
-    times = _fresh_times(Tables(spark, folder))
+    times = materialize(_fresh_times(Tables(spark, folder)))
     read = pull_limits.read_until(times, pull_limits.window_stops(times, HOUR_MS), landed="fresh_ms IS NOT NULL")
     return read.selectExpr(*PARTITION, "window_start_ms", "messages_read", "landed", "next_offset", "unread")
 

@@ -94,8 +94,9 @@ def run_history_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     """Which past runs go under each quota. The history that remains under each is written."""
     runs = Tables(spark, folder).read("ingest_runs")
     judged = materialize(judge_history(runs, HISTORY_QUOTAS).drop("status"))
-    kept = runs.join(judged.where("NOT removed").selectExpr("run_name", "quota"), "run_name")
-    write_table(kept, Workspace.scratch(spark, "history").path("ingest_runs.parquet"))
+    for quota in HISTORY_QUOTAS:
+        kept = runs.join(judged.where(f"quota = {quota} AND NOT removed"), "run_name", "left_semi")
+        write_table(kept, Workspace.scratch(spark, "history").path("ingest_runs.parquet"))
     return judged
 
 

@@ -46,10 +46,17 @@ def test_offsets_are_found_without_reading_payloads(spark, odd_folder):
     assert "payload" not in final_plan(offsets.resume_offsets(spark, odd_folder))
 
 
-@pytest.mark.parametrize("query", [decoding.resent_message_report, pull_limits.catch_up_by_row_cap])
-def test_two_passes_over_blocks_share_one_scan_and_one_shuffle(spark, odd_folder, query):
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (decoding.resent_message_report, 1),
+        (pull_limits.catch_up_by_row_cap, 1),
+        (pull_limits.catch_up_by_pull_hours, 2),
+    ],
+)
+def test_two_passes_over_blocks_share_their_scans_and_one_shuffle(spark, odd_folder, query, scans):
     plan = final_plan(query(spark, odd_folder))
-    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 1)
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (scans, 1)
 
 
 @pytest.mark.parametrize(
