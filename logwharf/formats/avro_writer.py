@@ -72,7 +72,8 @@ def _joined(*parts: pa.Array | pa.Scalar | bytes) -> pa.Array:
 def _longs(values: pa.Array) -> pa.Array:
     """Variable-length zigzag numbers."""
     numbers = np.asarray(values.cast(pa.int64()).fill_null(0))
-    rest = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)[:, None] >> np.arange(0, 64, 7, dtype=np.uint64)
+    zigzag = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)
+    rest = zigzag[:, None] >> np.arange(0, int(zigzag.max(initial=1)).bit_length(), 7, dtype=np.uint64)
     used = rest > 0
     used[:, 0] = True
     data = (rest.astype(np.uint8) & 0x7F) | ((rest > 0x7F).astype(np.uint8) << 7)

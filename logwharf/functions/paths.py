@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from logwharf.functions.clock import DEFAULT_ZONE, hour_path, wall_clock
 from logwharf.functions.sql import literal
+from logwharf.functions.text import byte_slice
 
 HOURLY = "hourly"
 DAILY = "daily"
@@ -44,13 +45,7 @@ def file_name_of(path: str) -> str:
 
 def parent_folder(path: str) -> str:
     """The folder that directly holds a file; empty at the root."""
-    return f"string(substring(binary({path}), 1, octet_length({path}) - octet_length({file_name_of(path)}) - 1))"
-
-
-def folder_day(path: str) -> str:
-    """The date of the day folder that the path names or lies in; null for any other path."""
-    in_day_folder = rf"{path} RLIKE r'\A[^/]+/(?:{HOURLY}|{DAILY})/(?!0000)\d{{4}}/\d\d/\d\d(?:/|\z)'"
-    return f"IF({in_day_folder}, try_cast(replace(right({leading_segments(path, 5)}, 10), '/', '-') AS DATE), NULL)"
+    return byte_slice(path, 0, f"octet_length({path}) - octet_length({file_name_of(path)}) - 1")
 
 
 def starts_hidden(name: str) -> str:

@@ -14,6 +14,11 @@ def utf8_text(binary: str) -> str:
     return f"try_validate_utf8(CAST({binary} AS STRING))"
 
 
+def byte_slice(text: str, skipped: int | str, length: int | str) -> str:
+    """Part of a text by byte counts, which unlike ``substring`` need not walk through its characters."""
+    return f"string(substring(binary({text}), {skipped} + 1, {length}))"
+
+
 def integer(text: str, sql_type: str = "BIGINT") -> str:
     """The text as a number if it is an optional sign and ASCII digits and fits the type, else null.
 

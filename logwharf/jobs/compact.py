@@ -27,8 +27,8 @@ from logwharf.frames import (
 from logwharf.functions.paths import DAILY, HOURLY, leading_segments
 from logwharf.operators.compaction import DayWindow, FileSizing, day_states
 from logwharf.operators.conversion import conversion_to, field_type
+from logwharf.operators.day_folders import in_data_files
 from logwharf.operators.dedup import RecordKey, count_copies, deduplicate
-from logwharf.operators.layers import in_data_files
 from logwharf.operators.partitioning import with_record_fields
 from logwharf.operators.topics import select_topics
 from logwharf.session import concurrently

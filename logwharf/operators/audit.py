@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from logwharf.frames import aggregate, with_columns
 from logwharf.functions.clock import MINUTE_MS, floor_to
-from logwharf.functions.paths import DAILY, HOURLY, folder_day, hour_folder, leading_segments, segment
+from logwharf.functions.paths import hour_folder, leading_segments
 from logwharf.functions.sql import literal
+from logwharf.operators.day_folders import IS_DAILY, IS_HOURLY, with_day
 from logwharf.sources.catalog import Catalog
 
 AUDIT_BUCKET_MS = 10 * MINUTE_MS
@@ -88,11 +89,11 @@ def reconcile(tallies: DataFrame, stored_files: DataFrame) -> DataFrame:
     The ``verdict`` is 'match', 'swept' (the hour is gone but its day was compacted), 'short' or 'excess'.
     """
     counted = tallies.selectExpr(f"{hour_folder('topic', 'bucket_ms')} AS folder", "event_count", "0L AS records")
-    hourly = stored_files.where(f"layer = '{HOURLY}'")
+    hourly = stored_files.where(IS_HOURLY)
     stored = hourly.selectExpr(f"{leading_segments('file_path', 6)} AS folder", "0L AS event_count", "records")
     folders = aggregate(counted.union(stored), ["folder"], counted="sum(event_count)", stored="sum(records)")
-    compacted = aggregate(stored_files.where(f"layer = '{DAILY}'"), ["topic", "day"], daily_records="sum(records)")
-    placed = with_columns(folders, topic=segment("folder", 1), day=folder_day("folder"))
+    compacted = aggregate(stored_files.where(IS_DAILY), ["topic", "day"], daily_records="sum(records)")
+    placed = with_day(folders, "folder")
     verdict = """CASE WHEN stored = counted THEN 'match' WHEN stored = 0 AND daily_records > 0 THEN 'swept'
                       WHEN stored < counted THEN 'short' ELSE 'excess' END AS verdict"""
     return placed.join(compacted, ["topic", "day"], "left").selectExpr("folder", "counted", "stored", verdict)
@@ -103,7 +104,7 @@ def check_file_names(stored_files: DataFrame) -> DataFrame:
 
     The ``verdict`` is 'match', 'short', 'excess', or 'unnamed' if the name states no count.
     """
-    files = aggregate(stored_files.where(f"layer = '{HOURLY}'"), ["file_path"], records="sum(records)")
+    files = aggregate(stored_files.where(IS_HOURLY), ["file_path"], records="sum(records)")
     numbers = {
         name: f"try_cast(regexp_extract(file_path, {literal(_NAME_NUMBERS)}, {group}) AS BIGINT)"
         for group, name in enumerate(("leader_id", "partition_id", "named_records", "next_offset"), start=1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from logwharf.frames import aggregate, with_columns
 from logwharf.functions.sql import literal
-from logwharf.operators.layers import DAY, IS_DAILY, IS_HOURLY
+from logwharf.operators.day_folders import DAY, IS_DAILY, IS_HOURLY
 from logwharf.sources.catalog import Catalog
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from logwharf.frames import aggregate
 from logwharf.functions.messages import APPENDED_MS
 from logwharf.functions.text import lower_hex
-from logwharf.operators.layers import DAY
+from logwharf.operators.day_folders import DAY
 
 
 def distinct_events(stored: DataFrame, key: str, log2_registers: int = 14) -> DataFrame:

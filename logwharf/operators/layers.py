@@ -6,42 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from logwharf.frames import aggregate, broadcast_if_small, computed_once, with_columns
-from logwharf.functions.paths import (
-    DAILY,
-    HOURLY,
-    folder_day,
-    folder_depth,
-    is_hidden,
-    is_visible_with_ending,
-    leading_segments,
-    segment,
-)
+from logwharf.frames import aggregate, broadcast_if_small, with_columns
+from logwharf.functions.paths import folder_depth, is_hidden, leading_segments
+from logwharf.operators.day_folders import DAY, IS_DAILY, IS_HOURLY, in_data_files
 from logwharf.operators.retention import HourlyRetention
 
-DAY = ("topic", "day")
-IS_HOURLY, IS_DAILY = f"layer = '{HOURLY}'", f"layer = '{DAILY}'"
-
 # Files below this size are worth combining into one read.
 COMBINED_READ_BYTES = 450 * 2**20
 
 
-def in_data_files(rows: DataFrame, ending: str = "avro") -> DataFrame:
-    """The rows whose ``file_path`` is a data file, with its ``day_folder``, ``topic``, ``layer`` and ``day``.
-
-    A data file lies in a day folder, is not hidden and has the ending.
-    """
-    visible = rows.where(is_visible_with_ending("file_path", ending))
-    placed = computed_once(visible, day_folder=leading_segments("file_path", 5))
-    return in_day_folders(placed.where("day_folder <> file_path"))
-
-
-def in_day_folders(rows: DataFrame) -> DataFrame:
-    """The rows whose ``day_folder`` really is one, with its ``topic``, ``layer`` and ``day``."""
-    dated = computed_once(rows, day=folder_day("day_folder")).where("day IS NOT NULL")
-    return with_columns(dated, topic=segment("day_folder", 1), layer=segment("day_folder", 2))
-
-
 def data_files_of(records: DataFrame) -> DataFrame:
     """One row per data file and schema version, with its ``records`` and ``modified_at``.
 

@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from logwharf.frames import aggregate, with_columns
-from logwharf.functions.paths import DAILY, HOURLY, folder_day, folder_depth, leading_segments, segment, starts_hidden
+from logwharf.functions.paths import folder_depth, leading_segments, starts_hidden
 from logwharf.functions.sql import literal
+from logwharf.operators.day_folders import IS_DAILY, IS_HOURLY, with_day
 from logwharf.operators.ordered import with_sum_before
 from logwharf.sources.catalog import Catalog
 
@@ -28,7 +29,7 @@ class DailyRetention:
     def judge(self, folders: DataFrame, catalog: Catalog, today: date) -> DataFrame:
         """The daily rows of ``topic``, ``layer`` and ``day``, with ``retention_days`` and ``expired``."""
         retention = f"coalesce({catalog.setting('retention_days', 'INT')}, {self.days})"
-        daily = with_columns(folders.where(f"layer = '{DAILY}'"), retention_days=retention)
+        daily = with_columns(folders.where(IS_DAILY), retention_days=retention)
         old_enough = f"datediff({literal(today)}, day) >= retention_days"
         return with_columns(daily, expired=f"day IS NOT NULL AND retention_days >= 0 AND {old_enough}")
 
@@ -50,10 +51,10 @@ class HourlyRetention:
 
     def judge(self, folders: DataFrame, today: date) -> DataFrame:
         """The hourly ones of the day folders, with ``has_daily`` and the ``action``: keep, delete or blocked."""
-        paired = with_columns(folders, has_daily=f"bool_or(layer = '{DAILY}') OVER (PARTITION BY topic, day)")
+        paired = with_columns(folders, has_daily=f"bool_or({IS_DAILY}) OVER (PARTITION BY topic, day)")
         action = f"""CASE WHEN NOT {self.is_due(today)} THEN 'keep'
                           WHEN has_daily OR {literal(self.force)} THEN 'delete' ELSE 'blocked' END"""
-        return with_columns(paired.where(f"layer = '{HOURLY}'"), action=action)
+        return with_columns(paired.where(IS_HOURLY), action=action)
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def folder_contents(listing: DataFrame) -> DataFrame:
         files="count(*)",
         total_bytes="sum(size_bytes)",
     )
-    return with_columns(folders, topic=segment("folder", 1), layer=segment("folder", 2), day=folder_day("folder"))
+    return with_day(folders, "folder || '/'")
 
 
 def expired_trees(judged_contents: DataFrame) -> DataFrame:

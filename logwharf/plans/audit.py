@@ -10,7 +10,8 @@ from logwharf.functions.clock import epoch_ms
 from logwharf.functions.sql import literal
 from logwharf.jobs.publish_audit import EVENT_COLUMNS, AuditSettings, publish_audit
 from logwharf.operators import audit, estimates, forecasts, reports
-from logwharf.operators.layers import IS_HOURLY, data_files_of
+from logwharf.operators.day_folders import IS_HOURLY
+from logwharf.operators.layers import data_files_of
 from logwharf.operators.outcomes import partition_counters, topic_counters, with_outcome
 from logwharf.plans.common import CUTOFF_MS, NOW, ad_outputs, next_plan, read_as_planned, stored_records
 from logwharf.sources.count_files import entries, parse_count_files, tallies, write_count_files

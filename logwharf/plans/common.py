@@ -11,8 +11,8 @@ from logwharf.frames import aggregate, broadcast_if_small
 from logwharf.functions.clock import epoch_ms, local_day
 from logwharf.functions.paths import DAILY, leading_segments
 from logwharf.operators.ad_tables import route_ads
+from logwharf.operators.day_folders import in_data_files, in_day_folders
 from logwharf.operators.dedup import RecordKey
-from logwharf.operators.layers import in_data_files, in_day_folders
 from logwharf.operators.offsets import last_committed, plan_offsets
 from logwharf.operators.pull_limits import corruption_stops, cut_ranges
 from logwharf.sources.store import ORIGIN, Store

@@ -12,8 +12,8 @@ from logwharf.functions.text import lower_hex
 from logwharf.jobs.compact import CompactionJob, CompactionSettings, compact_table, merge_into_days
 from logwharf.operators import layers
 from logwharf.operators.compaction import DayWindow, FileSizing, day_states
+from logwharf.operators.day_folders import DAY, IS_DAILY, IS_HOURLY, in_data_files, in_day_folders
 from logwharf.operators.dedup import RecordKey, deduplicate
-from logwharf.operators.layers import DAY, IS_DAILY, IS_HOURLY
 from logwharf.operators.topics import is_selected
 from logwharf.plans.common import DAILY_FOLDER, GUID_KEY, TODAY, stored_records, sum_up_days
 from logwharf.sources.catalog import Catalog
@@ -37,7 +37,7 @@ def compaction_of(store: Store, catalog: Catalog, days: int = CompactionSettings
 
 def compaction_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the last 15 days need compacting, for the first time or again; test topics are left out."""
-    files = layers.in_data_files(Tables(spark, folder).read("store_files")).where(DayWindow.ending(TODAY).holds_day)
+    files = in_data_files(Tables(spark, folder).read("store_files")).where(DayWindow.ending(TODAY).holds_day)
     days = day_states(files).where(is_selected(deny=[".*_test"]))
     return days.selectExpr(*DAY, "source_files", "source_modified_ms", "daily_modified_ms", "action")
 
@@ -45,7 +45,7 @@ def compaction_plan(spark: SparkSession, folder: str) -> DataFrame:
 def compaction_file_sizing(spark: SparkSession, folder: str) -> DataFrame:
     """How many files each day would be compacted into, by its size or its topic's own count."""
     tables = Tables(spark, folder)
-    days = day_states(layers.in_data_files(tables.read("store_files"), ending=""))
+    days = day_states(in_data_files(tables.read("store_files"), ending=""))
     sized = FileSizing().with_output_files(days, tables.settings)
     return sized.selectExpr(*DAY, "input_files", "input_bytes", "output_files", "overridden")
 
@@ -77,7 +77,7 @@ def compaction_restart_after_crash(spark: SparkSession, folder: str) -> DataFram
         staging.publish_folder(name)
 
     second = compaction_of(store, Catalog(), days=0).run(TODAY)
-    first = layers.in_day_folders(local_frame(spark, [(name,) for name in staging.folders], "day_folder string"))
+    first = in_day_folders(local_frame(spark, [(name,) for name in staging.folders], "day_folder string"))
     rebuilt = aggregate(union_all([first, second], fill_missing=True), DAY, attempts="count(*)")
     days = sum_up_days(store, _GUID_AND_TIME, [f"{topic}/{DAILY}" for topic in store.topics()], **_RECORDS_AND_GUIDS)
     marked = days.join(rebuilt, list(DAY), "left")
@@ -93,7 +93,7 @@ def keyless_compaction_run(spark: SparkSession, folder: str) -> DataFrame:
     files = layers.data_files_of(tables.read("landed_records")).where(IS_HOURLY)
     sources = aggregate(files, DAY, source_files="count(DISTINCT file_path)")
     contents = sum_up_days(store, _GUID_AND_TIME, **_RECORDS_AND_GUIDS, **_EVENT_SPAN).drop("day_folder", "layer")
-    written = aggregate(layers.in_data_files(store.listing(), store.format.ending), DAY, files_out="int(count(*))")
+    written = aggregate(in_data_files(store.listing(), store.format.ending), DAY, files_out="int(count(*))")
     return sources.join(contents, list(DAY)).join(written, list(DAY))
 
 
@@ -110,7 +110,7 @@ def late_arrival_merge(spark: SparkSession, folder: str) -> DataFrame:
     copies = aggregate(inputs, event, late_copies=f"count_if({IS_HOURLY})", known=f"bool_or({IS_DAILY})")
     merged = store.read(f"{_GUID_AND_TIME}, duration_ms bigint", merged_folders).selectExpr("folder", "record.*")
     survivors = merged.selectExpr(*event, "header.time AS event_ms", "duration_ms")
-    return layers.in_day_folders(survivors.join(copies, ["guid", "day_folder"])).selectExpr(
+    return in_day_folders(survivors.join(copies, ["guid", "day_folder"])).selectExpr(
         *DAY,
         f"{lower_hex('guid')} AS guid",
         "CASE WHEN NOT known THEN 'inserted' WHEN late_copies = 0 THEN 'kept' ELSE 'matched' END AS outcome",

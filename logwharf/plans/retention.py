@@ -12,7 +12,7 @@ from logwharf.functions.text import lower_hex
 from logwharf.jobs.expire import expire_daily, expire_hourly
 from logwharf.jobs.upkeep import run_upkeep
 from logwharf.operators import layers
-from logwharf.operators.layers import DAY
+from logwharf.operators.day_folders import DAY
 from logwharf.operators.retention import (
     DEFAULT_HISTORY_QUOTA,
     DailyRetention,

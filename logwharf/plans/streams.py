@@ -13,7 +13,7 @@ from logwharf.functions.messages import APPENDED_MS
 from logwharf.functions.paths import segment
 from logwharf.functions.text import lower_hex
 from logwharf.jobs.ingest import IngestSettings
-from logwharf.operators.layers import DAY, IS_HOURLY, in_data_files, in_day_folders
+from logwharf.operators.day_folders import DAY, IS_HOURLY, in_data_files, in_day_folders
 from logwharf.plans.common import CUTOFF_MS, DAILY_FOLDER, GUID_KEY, MAX_AGE_HOURS, NOW, committed, landed
 from logwharf.sources.catalog import AD_TSV, Catalog
 from logwharf.sources.snapshot import with_record

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logwharf.frames import lookup_table
+from logwharf.functions.text import byte_slice
 from logwharf.session import session_setting
 from logwharf.sources.filesystem import file_system
 
@@ -113,7 +114,7 @@ class FileFormat:
         # This runs for every row, so the folder is cut out by byte counts rather than searched for.
         before = len(file_system(spark, root).hadoop_path(root).toUri().toString().encode()) + 1
         length = f"octet_length(_metadata.file_path) - octet_length(_metadata.file_name) - {before + 1}"
-        folder = _unescaped(f"string(substring(binary(_metadata.file_path), {before + 1}, {length}))")
+        folder = _unescaped(byte_slice("_metadata.file_path", before, length))
         file_name = _unescaped("_metadata.file_name")
         return rows.selectExpr(f"{folder} AS folder", f"{file_name} AS file_name", "struct(*) AS record")
 

@@ -13,7 +13,7 @@ from logwharf.frames import aggregate
 from logwharf.functions.clock import date_of
 from logwharf.functions.messages import APPENDED_MS, PARTITION
 from logwharf.operators.audit import AUDIT_KEY, count_events, with_audit_source
-from logwharf.operators.layers import DAY, IS_DAILY, IS_HOURLY, in_data_files
+from logwharf.operators.day_folders import DAY, IS_DAILY, IS_HOURLY, in_data_files
 from logwharf.operators.offsets import with_resume_offset
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.count_files import parse_count_files, tallies, unreadable_files

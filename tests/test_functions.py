@@ -7,10 +7,11 @@ from pyspark.sql.types import StructType
 
 from logwharf.frames import broadcast_if_small, collect_small, local_frame
 from logwharf.functions.clock import HOUR_MS, MINUTE_MS, epoch_ms, minute_text, wall_clock, zoned_bucket
-from logwharf.functions.paths import escaped_name, folder_day, hour_folder, is_hidden, parent_folder
+from logwharf.functions.paths import escaped_name, hour_folder, is_hidden, parent_folder
 from logwharf.functions.sql import literal, typed_literal
 from logwharf.functions.strict_json import strict_object
 from logwharf.functions.text import integer, matches_any
+from logwharf.operators.day_folders import with_day
 from logwharf.session import session_setting
 from tests.support import model
 
@@ -66,7 +67,8 @@ def test_a_wall_clock_time_that_the_session_zone_skips_is_still_shown(spark):
 def test_only_real_dates_in_a_layer_are_day_folders(spark):
     paths = ["t/daily/2024/02/29", "t/hourly/2024/02/29/07/f", "t/daily/2023/02/29", "t/weekly/2024/02/29"]
     paths += ["a/t/daily/2024/02/29", "t/daily/2024/2/29", "t/daily/2024/02/291", "t/daily/0000/01/01"]
-    assert evaluate(spark, folder_day("x"), paths) == [date(2024, 2, 29)] * 2 + [None] * 6
+    placed = with_day(local_frame(spark, [(path,) for path in paths], "x string"), "'é' || x || '/'")
+    assert [row.day for row in placed.collect()] == [date(2024, 2, 29)] * 2 + [None] * 6
 
 
 def test_path_parts(spark):

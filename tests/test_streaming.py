@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logwharf.functions.text import lower_hex
-from logwharf.operators.layers import IS_HOURLY, in_data_files, in_day_folders
+from logwharf.operators.day_folders import IS_HOURLY, in_data_files, in_day_folders
 from logwharf.plans.common import CUTOFF_MS, DAILY_FOLDER, GUID_KEY, committed, landed
 from logwharf.sources.catalog import Catalog, Topic
 from logwharf.sources.snapshot import with_record
