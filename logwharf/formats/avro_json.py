@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from logwharf.formats.avro_schema import AvroType
+from logwharf.formats.avro_schema import AvroType, parse_schema
 from logwharf.formats.decoder import Decoder
 from logwharf.frames import with_columns
 from logwharf.functions.sql import identifier, literal, named_struct, one_of
@@ -94,9 +94,9 @@ def _read_leaf(node: str, schema: AvroType) -> _Reading:
 class AvroJsonDecoder(Decoder):
     """Reads JSON-encoded records of one schema. Every field must be present: defaults fill nothing in."""
 
-    def __init__(self, topics: Iterable[str], schema: AvroType):
-        super().__init__(topics)
-        self.schema = schema
+    def __init__(self, topics: Iterable[str], schema_text: str):
+        super().__init__(topics, schema_text)
+        self.schema = parse_schema(schema_text)
 
     def parse(self, messages: DataFrame) -> DataFrame:
         reading = _read("document", self.schema)

@@ -50,8 +50,10 @@ class Decoder(ABC):
 
     runs_in_python = False
 
-    def __init__(self, topics: Iterable[str]):
+    def __init__(self, topics: Iterable[str], schema_text: str | None = None):
+        """``schema_text`` is the registered Avro schema that the records are in, if there is one."""
         self.topics = tuple(topics)
+        self.schema_text = schema_text
 
     @abstractmethod
     def parse(self, messages: DataFrame) -> DataFrame:

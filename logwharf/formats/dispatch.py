@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame
 
 from logwharf.formats.ad_tsv import AdLogDecoder
 from logwharf.formats.avro_json import AvroJsonDecoder
-from logwharf.formats.avro_schema import AvroType
 from logwharf.formats.decoder import ENVELOPE, Decoder, decode_together
 from logwharf.formats.framed_avro import FramedAvroDecoder
 from logwharf.formats.json_text import JsonDecoder
 from logwharf.sources.catalog import AD_TSV, AVRO, AVRO_JSON, Catalog
+from logwharf.sources.registry import SchemaVersion
 
 
-def _topics_by_latest_schema(catalog: Catalog, payload_format: str) -> dict[AvroType, list[str]]:
+def _topics_by_latest_schema(catalog: Catalog, payload_format: str) -> list[tuple[SchemaVersion, list[str]]]:
     groups = defaultdict(list)
     for topic in catalog.of_formats(payload_format).known_topics:
         groups[catalog.registry.latest(topic).schema].append(topic)
-    return groups
+    return [(catalog.registry.latest(topics[0]), topics) for topics in groups.values()]
 
 
 def ad_decoder(catalog: Catalog) -> AdLogDecoder:
@@ -29,13 +29,15 @@ def ad_decoder(catalog: Catalog) -> AdLogDecoder:
 
 def avro_decoders(catalog: Catalog) -> list[FramedAvroDecoder]:
     """One decoder of whole records for each distinct latest schema of the framed Avro topics."""
-    groups = _topics_by_latest_schema(catalog, AVRO)
-    return [FramedAvroDecoder(topics, catalog.registry, schema.spark_type) for schema, topics in groups.items()]
+    return [
+        FramedAvroDecoder(topics, catalog.registry, latest.schema.spark_type, latest.text)
+        for latest, topics in _topics_by_latest_schema(catalog, AVRO)
+    ]
 
 
 def avro_json_decoders(catalog: Catalog) -> list[AvroJsonDecoder]:
     """One decoder for each distinct latest schema of the JSON-encoded Avro topics."""
-    return [AvroJsonDecoder(topics, schema) for schema, topics in _topics_by_latest_schema(catalog, AVRO_JSON).items()]
+    return [AvroJsonDecoder(topics, latest.text) for latest, topics in _topics_by_latest_schema(catalog, AVRO_JSON)]
 
 
 def record_decoders(catalog: Catalog) -> list[Decoder]:

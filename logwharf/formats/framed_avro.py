@@ -16,6 +16,7 @@ from logwharf.formats.avro_schema import AvroType
 from logwharf.formats.avro_writer import encode_batch
 from logwharf.formats.decoder import Decoder
 from logwharf.frames import lookup_table, with_columns
+from logwharf.functions.sql import identifier
 from logwharf.functions.text import integer
 from logwharf.sources.registry import SchemaRegistry
 
@@ -61,8 +62,14 @@ class FramedAvroDecoder(Decoder):
 
     runs_in_python = True
 
-    def __init__(self, topics: Iterable[str], registry: SchemaRegistry, record_type: StructType | None = None):
-        super().__init__(topics)
+    def __init__(
+        self,
+        topics: Iterable[str],
+        registry: SchemaRegistry,
+        record_type: StructType | None = None,
+        schema_text: str | None = None,
+    ):
+        super().__init__(topics, schema_text)
         self.registry = registry
         self.record_type = record_type
 
@@ -105,12 +112,17 @@ def with_framed_payload(records: DataFrame, registry: SchemaRegistry) -> DataFra
     payload is null if the schema is not registered or the record does not fit it.
     """
     numbered, schemas = registry.with_schema_number(records)
+    # Spark hands plain columns to Arrow much faster than one struct of them.
+    used = {field.name for schema in schemas for field in schema.fields}
+    names = [name for name in records.schema["record"].dataType.names if name in used]
 
-    def encode(values: pa.Array, choices: pa.Array) -> pa.Array:
+    def encode(choices: pa.Array, *columns: pa.Array) -> pa.Array:
+        values = pa.StructArray.from_arrays([choices, *columns], ["", *names])
         picked = np.asarray(choices.fill_null(-1))
         parts = [encode_batch(values.filter(picked == n), schemas[n]) for n in np.unique(picked[picked >= 0])]
         return interleave([pa.nulls(choices.null_count, pa.binary()), *parts], picked)
 
-    encoded = numbered.withColumn("body", F.arrow_udf(encode, BinaryType())("record", "schema_number"))
+    arguments = ["IF(record IS NULL, NULL, schema_number)", *(f"record.{identifier(name)}" for name in names)]
+    encoded = numbered.withColumn("body", F.arrow_udf(encode, BinaryType())(*map(F.expr, arguments)))
     frame = f"unhex(lpad(hex({integer('schema_id', 'INT')} & 4294967295L), {2 * _FRAME_BYTES}, '0'))"
     return with_columns(encoded, payload=f"concat({frame}, body)").drop("body", "schema_number")

@@ -200,15 +200,16 @@ class CompactionJob:
         rows = files.selectExpr(f"{_DAILY_FOLDER} AS folder", "record")
 
         counts = {folder: numbers for folder, *numbers in collect_small(count_copies(rows, key), "days")}
-        kept = deduplicate(rows, key)
-        staging.write(self._converted(kept, days), {day.folder(): day.output_files for day in days})
+        kept, file_counts = deduplicate(rows, key), {day.folder(): day.output_files for day in days}
+        if target := days[0].target:
+            staging.write(self._converted(kept, days), file_counts, target.text)
+        else:
+            staging.write(kept, file_counts)
         for day in days:
             day.counts = counts.get(day.folder(), day.counts)
 
     def _converted(self, rows: DataFrame, days: Sequence[PlannedDay]) -> DataFrame:
         """The rows in their days' schema. None is rejected, since the old files are about to be replaced."""
-        if days[0].target is None:
-            return rows
         targets = [(day.folder(), day.target.topic, day.target.schema_id) for day in days]
         lookup = lookup_table(self.source.spark, targets, "folder string, topic string, target_id string")
         versioned = with_columns(rows.join(lookup, "folder"), schema_id="record._schema_id", origin="record._origin")

@@ -17,10 +17,9 @@ from logwharf.operators.conversion import conversion_to
 from logwharf.operators.routing import Rule, route
 from logwharf.session import concurrently
 from logwharf.sources.catalog import Catalog
-from logwharf.sources.file_formats import PARQUET, avro_files
 from logwharf.sources.registry import SchemaRegistry
 from logwharf.sources.staging import changing, write_folders
-from logwharf.sources.store import QUARANTINE, Store
+from logwharf.sources.store import Store
 
 
 def export_routed(rows: DataFrame, rules: Sequence[Rule], store: Store) -> None:
@@ -29,10 +28,8 @@ def export_routed(rows: DataFrame, rules: Sequence[Rule], store: Store) -> None:
     write_folders(store, route(rows, rules).selectExpr("table_name AS folder", f"{record} AS record"))
 
 
-def export_avro(
-    log: DataFrame, catalog: Catalog, store: Store, codec: str = "deflate", level: int = 6, zone: str = DEFAULT_ZONE
-) -> None:
-    """Write the good framed Avro messages to container files that carry their topic's latest schema.
+def export_avro_topics(log: DataFrame, catalog: Catalog, store: Store, zone: str = DEFAULT_ZONE) -> None:
+    """Write the good framed Avro messages in their topic's latest schema, with nothing added to the records.
 
     There is a folder ``<topic>/<local date>`` for each day with events.
     """
@@ -40,8 +37,8 @@ def export_avro(
     with changing(store) as staging:
 
         def write(decoder: Decoder) -> None:
-            file_format = avro_files(codec, level, catalog.registry.latest(decoder.topics[0]).text).for_few_folders()
-            staging.write(decoder.good(log).selectExpr(folder, "record"), file_format=file_format)
+            latest = catalog.registry.latest(decoder.topics[0])
+            staging.write(decoder.good(log).selectExpr(folder, "record"), schema_text=latest.text)
 
         concurrently(store.spark, [partial(write, decoder) for decoder in avro_decoders(catalog)])
 
@@ -71,12 +68,11 @@ def export_in_schema(
     )
 
     converted = outcome.where("problem IS NULL")
-    entry = "struct(topic, file_path, schema_id, problem, record) AS record"
-    rejected = outcome.where("problem IS NOT NULL").selectExpr(f"'{QUARANTINE}' AS folder", entry)
+    rejected = outcome.where("problem IS NOT NULL").selectExpr("topic", "file_path", "schema_id", "problem", "record")
     with changing(store) as staging:
         writes = [
             partial(staging.write, converted.where(applies).selectExpr("topic AS folder", f"{record} AS record"))
             for applies, record in columns.values()
         ]
-        concurrently(store.spark, [*writes, partial(staging.write, rejected, file_format=PARQUET)])
+        concurrently(store.spark, [*writes, partial(staging.quarantine, rejected)])
     return converted, list(columns)

@@ -19,9 +19,7 @@ from logwharf.operators.outcomes import with_outcome
 from logwharf.operators.partitioning import by_hour, with_record_fields
 from logwharf.session import concurrently, session_setting
 from logwharf.sources.catalog import Catalog
-from logwharf.sources.file_formats import PARQUET
 from logwharf.sources.staging import Staging
-from logwharf.sources.store import QUARANTINE
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -35,11 +33,13 @@ class Landing:
     ``decoder`` gives each message its ``event_ms``, a ``reason`` for rejecting it (null if there is none)
     and its record, as a struct in one column per record type; its other columns go to the quarantine with
     a rejected message. ``partitioners`` has a step for each of those columns, which sees it as ``record``
-    and gives each row a ``folder``, or several rows for several folders. The store has the file format.
+    and gives each row a ``folder``, or several rows for several folders. ``schemas`` has the registered Avro
+    schema of the columns that have one. The store has the file format.
     """
 
     decoder: Step
     partitioners: Mapping[str, Step] = field(default_factory=lambda: {"record": by_hour})
+    schemas: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def of_decoders(
@@ -47,7 +47,10 @@ class Landing:
     ) -> Landing:
         """Land a log through a decoder for each record type."""
         partitioners = {record_column(number): partitioner_for(decoder) for number, decoder in enumerate(decoders)}
-        return cls(partial(decode_together, decoders=decoders), partitioners)
+        schemas = {
+            column: decoder.schema_text for column, decoder in zip(partitioners, decoders) if decoder.schema_text
+        }
+        return cls(partial(decode_together, decoders=decoders), partitioners, schemas)
 
     @classmethod
     def standard(cls, catalog: Catalog, partitioner: Step = by_hour, ad_partitioner: Step | None = None) -> Landing:
@@ -90,7 +93,8 @@ class Landing:
             judged = with_outcome(decoded, cutoff_ms).selectExpr("*", f"{literal(run_name)} AS run_name")
             ledger = judged.drop(*self.partitioners)
             actions = [partial(self._stage_records, judged, column, staging) for column in self.partitioners]
-            actions += [partial(_stage_quarantine, ledger, staging), *(partial(keep, ledger) for keep in bookkeeping)]
+            actions.append(partial(staging.quarantine, ledger.where("reason IS NOT NULL").drop(*_NOT_QUARANTINED)))
+            actions += [partial(keep, ledger) for keep in bookkeeping]
             try:
                 decoded.count()
                 concurrently(spark, actions)
@@ -99,10 +103,5 @@ class Landing:
 
     def _stage_records(self, judged: DataFrame, column: str, staging: Staging) -> None:
         origin = struct_of(name for name in (*POSITION, "event_ms", "run_name") if name in judged.columns)
-        staging.write(with_record_fields(self.outputs(judged, column), _origin=origin))
-
-
-def _stage_quarantine(ledger: DataFrame, staging: Staging) -> None:
-    entry = struct_of(name for name in ledger.columns if name not in _NOT_QUARANTINED)
-    rejected = ledger.where("reason IS NOT NULL").selectExpr(f"'{QUARANTINE}' AS folder", f"{entry} AS record")
-    staging.write(rejected, file_format=PARQUET)
+        rows = with_record_fields(self.outputs(judged, column), _origin=origin)
+        staging.write(rows, schema_text=self.schemas.get(column))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -48,7 +49,7 @@ def replay_errors(
     topics = distinct_values(found, "topic")
     usual = landing_for(catalog.of_topics(topics))
     steps = {column: partial(_unless_landed, destination, step) for column, step in usual.partitioners.items()}
-    landings = [Landing(usual.decoder, steps)]
+    landings = [replace(usual, partitioners=steps)]
     if unknown := set(topics) - set(catalog.known_topics):
         landings.append(Landing.of_decoders([_NoDecoder(unknown)]))
 

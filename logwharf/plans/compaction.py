@@ -16,8 +16,8 @@ from logwharf.operators.day_folders import DAY, IS_DAILY, IS_HOURLY, in_data_fil
 from logwharf.operators.dedup import RecordKey, deduplicate
 from logwharf.operators.topics import is_selected
 from logwharf.plans.common import DAILY_FOLDER, GUID_KEY, TODAY, stored_records, sum_up_days
+from logwharf.sources.avro_files import avro_files
 from logwharf.sources.catalog import Catalog
-from logwharf.sources.file_formats import avro_files
 from logwharf.sources.snapshot import restore_dated_files, restore_day_folders, restore_tree, with_record
 from logwharf.sources.store import Store
 from logwharf.sources.tables import ACTIVITY_FIELDS, Tables

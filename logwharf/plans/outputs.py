@@ -12,14 +12,14 @@ from logwharf.functions.messages import POSITION
 from logwharf.functions.paths import escaped_name, segment
 from logwharf.functions.sql import one_of, struct_of
 from logwharf.functions.text import lower_hex
-from logwharf.jobs.export import export_avro, export_in_schema, export_routed
+from logwharf.jobs.export import export_avro_topics, export_in_schema, export_routed
 from logwharf.operators.ad_tables import USER_TABLES, bucket_fill, file_manifest
 from logwharf.operators.conversion import field_or_null
 from logwharf.operators.partitioning import count_by_wall_clock, with_record_fields
 from logwharf.operators.routing import Rule
 from logwharf.plans.common import ad_outputs, stored_records
-from logwharf.sources.avro_headers import container_headers
-from logwharf.sources.file_formats import JSON_LINES, PARQUET, avro_files, text_files
+from logwharf.sources.avro_files import avro_files, container_headers
+from logwharf.sources.file_formats import JSON_LINES, PARQUET, text_files
 from logwharf.sources.sequence_files import SequenceFiles
 from logwharf.sources.snapshot import with_record
 from logwharf.sources.staging import write_folders
@@ -89,8 +89,8 @@ def delimited_text_sink(spark: SparkSession, folder: str, delimiter: str = "\n",
 
 def avro_file_sink(spark: SparkSession, folder: str, codec: str = "deflate") -> DataFrame:
     """Write the good framed Avro messages as container files, and describe each day from its files alone."""
-    tables, store = Tables(spark, folder), Store.scratch(spark, avro_files())
-    export_avro(tables.log, tables.catalog, store, codec)
+    tables, store = Tables(spark, folder), Store.scratch(spark, avro_files(codec).for_few_folders())
+    export_avro_topics(tables.log, tables.catalog, store)
     contents = aggregate(
         store.read("header struct<guid: binary>, attrs map<string, string>"),
         ["folder"],

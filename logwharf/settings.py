@@ -12,7 +12,8 @@ from logwharf.jobs.compact import CompactionSettings
 from logwharf.jobs.ingest import IngestSettings
 from logwharf.jobs.publish_audit import AuditSettings
 from logwharf.operators.retention import DailyRetention, HistoryRetention, HourlyRetention
-from logwharf.sources.file_formats import JSON_LINES, PARQUET, StoreFormat, avro_files, text_files
+from logwharf.sources.avro_files import avro_files
+from logwharf.sources.file_formats import JSON_LINES, PARQUET, StoreFormat, text_files
 from logwharf.sources.sequence_files import SequenceFiles
 
 

@@ -29,6 +29,9 @@ class StoreFormat(Protocol):
 
     ending: str
 
+    def for_schema(self, schema_text: str) -> StoreFormat:
+        """This format for records of a registered Avro schema, which its files may be able to carry."""
+
     def write(self, rows: DataFrame, path: str, files: Mapping[str, int] | None = None) -> None:
         """Write each row into its folder's directory under a new path, in as many files as ``files`` says."""
 
@@ -78,6 +81,9 @@ class FileFormat:
     options: Mapping[str, str] = field(default_factory=dict)
     gathers_folders: bool = True
 
+    def for_schema(self, schema_text: str) -> FileFormat:
+        return self
+
     def for_few_folders(self) -> FileFormat:
         """This format without the shuffle that gathers a folder's rows: each task writes its own file per folder."""
         return replace(self, gathers_folders=False)
@@ -89,7 +95,7 @@ class FileFormat:
         hot folder over many. ``files`` instead fixes the number of files of every folder, among which the
         rows are divided by their column ``spread``.
         """
-        spark = rows.sparkSession
+        spark, options = rows.sparkSession, self._write_options(rows)
         columns = ["folder", f"{self._record(rows)} AS record"]
         if files is not None:
             total, most = sum(files.values()), max(files.values(), default=1)
@@ -102,7 +108,10 @@ class FileFormat:
         writer = rows.selectExpr(f"folder AS {_FOLDER_COLUMN}", "record.*").write.partitionBy(_FOLDER_COLUMN)
         # Opening a file costs more than filling a small one, so even little data should use every core.
         with session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
-            writer.format(self.source).options(**file_system(spark, path).write_options, **self.options).save(path)
+            writer.format(self.source).options(**file_system(spark, path).write_options, **options).save(path)
+
+    def _write_options(self, rows: DataFrame) -> Mapping[str, str]:
+        return self.options
 
     def _record(self, rows: DataFrame) -> str:
         return "record"
@@ -127,25 +136,6 @@ PARQUET = FileFormat("parquet", "parquet")
 JSON_LINES = FileFormat("json", "json", {"lineSep": "\n", "encoding": "UTF-8", "mode": "FAILFAST"})
 
 
-@dataclass(frozen=True)
-class _AvroFiles(FileFormat):
-    deflate_level: int = 6
-
-    def write(self, rows: DataFrame, path: str, files: Mapping[str, int] | None = None) -> None:
-        with session_setting(rows.sparkSession, "spark.sql.avro.deflate.level", self.deflate_level):
-            super().write(rows, path, files)
-
-    def record_types(self, spark: SparkSession, paths: Sequence[str]) -> list[StructType]:
-        return [spark.read.format(self.source).load(path).schema for path in paths]
-
-
-def avro_files(codec: str = "deflate", deflate_level: int = 6, schema_text: str | None = None) -> FileFormat:
-    """Avro container files in ``schema_text``, or else in a schema derived from the records' type."""
-    options = {"compression": codec} | ({"avroSchema": schema_text} if schema_text else {})
-    # Spark ships this source, but registers its short name only with the optional Avro package.
-    return _AvroFiles("org.apache.spark.sql.avro.AvroFileFormat", "avro", options, deflate_level=deflate_level)
-
-
 class _TextFiles(FileFormat):
     def _record(self, rows: DataFrame) -> str:
         return f"named_struct('record_text', {record_as_text(rows)})"

@@ -36,6 +36,9 @@ class SequenceFiles:
     file_bytes: int = 256 * 2**20
     ending: str = "seq"
 
+    def for_schema(self, schema_text: str) -> SequenceFiles:
+        return self
+
     def write(self, rows: DataFrame, path: str, files: Mapping[str, int] | None = None) -> None:
         """Write one file per task, then sort the files into their folders by task number."""
         value = f"concat({record_as_text(rows)}, {literal(self.delimiter)}) AS value"

@@ -19,8 +19,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from logwharf.sources.file_formats import StoreFormat, folder_of_directory
-from logwharf.sources.store import REPLACED, UNPUBLISHED, Store
+from logwharf.sources.file_formats import PARQUET, StoreFormat, folder_of_directory
+from logwharf.sources.store import QUARANTINE, REPLACED, UNPUBLISHED, Store
 from logwharf.sources.workspace import Workspace
 
 _log = logging.getLogger(__name__)
@@ -62,19 +62,26 @@ class Staging:
     def finished(self) -> bool:
         return self._files.exists(f"{self.path}/finished")
 
-    def write(
-        self, rows: DataFrame, files: Mapping[str, int] | None = None, file_format: StoreFormat | None = None
-    ) -> None:
-        """Write rows of ``folder`` and ``record``. Calls may run side by side; one that fails adds nothing."""
+    def write(self, rows: DataFrame, files: Mapping[str, int] | None = None, schema_text: str | None = None) -> None:
+        """Write rows of ``folder`` and ``record``, which may be of a registered schema, in the store's format.
+
+        Calls may run side by side; one that fails adds nothing.
+        """
+        self._write_part(self.store.format.for_schema(schema_text) if schema_text else self.store.format, rows, files)
+        self.record_types.append(rows.schema["record"].dataType)
+
+    def quarantine(self, entries: DataFrame) -> None:
+        """Add rows, with all their columns, to the store's quarantine, which is Parquet in any store."""
+        self._write_part(PARQUET, entries.selectExpr(f"'{QUARANTINE}' AS folder", "struct(*) AS record"))
+
+    def _write_part(self, file_format: StoreFormat, rows: DataFrame, files: Mapping[str, int] | None = None) -> None:
         part = Workspace(self.store.spark, self.path, "part")
         try:
-            (file_format or self.store.format).write(rows, part.path("files"), files)
+            file_format.write(rows, part.path("files"), files)
         except Exception:
             part.remove(part.root)
             raise
         self._written.append(part)
-        if file_format is None:
-            self.record_types.append(rows.schema["record"].dataType)
 
     def written_folders(self) -> dict[str, list[str]]:
         """For each folder written so far, the directories that hold its files."""

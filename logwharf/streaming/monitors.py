@@ -18,7 +18,6 @@ from logwharf.operators.offsets import with_resume_offset
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.count_files import parse_count_files, tallies, unreadable_files
 from logwharf.sources.staging import Staging
-from logwharf.sources.store import QUARANTINE
 from logwharf.streaming.sinks import KeyedTable, StoreSink
 
 _AUDIT_COLUMNS = "topic string, server string, service string, bucket_ms bigint, event_count bigint"
@@ -59,7 +58,7 @@ def start_count_file_merge(count_files: DataFrame, sink: StoreSink) -> Streaming
     def write_batch(batch: DataFrame, staging: Staging, number: int) -> None:
         parsed = parse_count_files(batch).persist()
         try:
-            staging.write(unreadable_files(parsed).selectExpr(f"'{QUARANTINE}' AS folder", "struct(*) AS record"))
+            staging.quarantine(unreadable_files(parsed))
             reported = tallies(parsed).selectExpr("*", "run_name AS first_run", "run_name AS last_run")
             add_up(aggregate(reported, AUDIT_KEY, **measures), staging, number)
         finally:

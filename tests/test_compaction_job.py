@@ -7,8 +7,9 @@ from logwharf.frames import local_frame
 from logwharf.jobs.compact import CompactionJob, CompactionSettings, merge_into_days
 from logwharf.jobs.export import export_in_schema
 from logwharf.operators.dedup import RecordKey, deduplicate
+from logwharf.sources.avro_files import avro_files
 from logwharf.sources.catalog import Catalog, Topic
-from logwharf.sources.file_formats import JSON_LINES, PARQUET, avro_files
+from logwharf.sources.file_formats import JSON_LINES, PARQUET
 from logwharf.sources.registry import SchemaRegistry, SchemaVersion
 from logwharf.sources.staging import write_folders
 from logwharf.sources.store import DayFolder

@@ -4,7 +4,6 @@ import pytest
 
 from logwharf.formats.ad_tsv import AD_LAYOUT, AdLogDecoder
 from logwharf.formats.avro_json import AvroJsonDecoder
-from logwharf.formats.avro_schema import parse_schema
 from logwharf.formats.decoder import Decoder, decode_together
 from logwharf.formats.dispatch import avro_decoders, envelopes
 from logwharf.formats.framed_avro import with_framed_payload
@@ -51,7 +50,7 @@ def test_avro_json_checks_every_kind_of_type(spark):
     bad += [{"either": either} for either in (None, 3, {"Inner": {"items": []}}, {"made.up.Inner": {"items": ["s"]}})]
     bad += [{"either": {"made.up.Inner": inner}} for inner in ({}, [], None, {"items": {}})]
     log = log_of(spark, t=[json.dumps(value) for value in (good, nested, *(good | change for change in bad))])
-    rows = AvroJsonDecoder(["t"], parse_schema(json.dumps(schema)))(log).select("reason", "record").collect()
+    rows = AvroJsonDecoder(["t"], json.dumps(schema))(log).select("reason", "record").collect()
     assert [row.reason for row in rows] == [None, None, *["malformed"] * len(bad)]
     assert rows[0].record.asDict(True) == good | {"token": b"a\xff", "either": {"member0": 3, "member1": None}}
     assert rows[1].record.either.asDict(True) == {"member0": None, "member1": {"items": [None, "s"]}}

@@ -6,9 +6,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from logwharf.formats.avro_schema import parse_schema
 from logwharf.formats.decoder import Decoder
 from logwharf.frames import local_frame
 from logwharf.jobs.backfill import BackfillJob
+from logwharf.jobs.compact import CompactionJob
 from logwharf.jobs.expire import expire_history
 from logwharf.jobs.ingest import IngestJob, IngestSettings
 from logwharf.jobs.landing import Landing
@@ -16,19 +18,21 @@ from logwharf.jobs.publish_audit import MONITORING_TOPIC, AuditSettings, publish
 from logwharf.jobs.replay import replay_errors
 from logwharf.operators.partitioning import by_hour
 from logwharf.operators.retention import HistoryRetention
-from logwharf.plans.common import NOW, landed
+from logwharf.plans.common import NOW, TODAY, landed
+from logwharf.sources.avro_files import avro_files, container_headers
 from logwharf.sources.catalog import Catalog, Topic
 from logwharf.sources.count_files import read_count_files
-from logwharf.sources.file_formats import PARQUET, avro_files, text_files
+from logwharf.sources.file_formats import PARQUET, text_files
 from logwharf.sources.history import FAILED, RUNNING, SUCCEEDED, RunHistory
 from logwharf.sources.message_log import LogTable
 from logwharf.sources.sequence_files import SequenceFiles
 from logwharf.sources.staging import Staging
 from logwharf.sources.store import Store
+from logwharf.sources.tables import Tables
 from logwharf.sources.workspace import Workspace
 from tests.support.folders import Crash, crash_at_rename, files_in, owned_store
 from tests.support.model import HOUR, hour_folder
-from tests.support.odd_tables import COLUMNS, RECENT, ad_line, log_of, message
+from tests.support.odd_tables import ACTIVITY_3, COLUMNS, NOTICE, RECENT, ad_line, log_of, message
 
 CATALOG = Catalog([*(Topic(name, "json", time_format="unix_milliseconds") for name in "abc"), Topic("ads", "ad_tsv")])
 
@@ -164,6 +168,21 @@ def test_routed_records_land_unchanged_in_any_file_format(spark, new_job, file_f
     assert written == [("Clicks", line), ("Cookies", line), ("impression_draft", line)]
 
 
+def test_an_avro_store_carries_the_registered_schema_in_both_layers(spark, new_job, odd_folder):
+    tables = Tables(spark, odd_folder)
+    job = new_job(tables.log, tables.catalog, avro_files(), allow=["page_view", "notice_log"])
+    job.run(NOW)
+    store = job.destination
+    assert CompactionJob(store, store, catalog=tables.catalog).run(TODAY).where("error IS NOT NULL").isEmpty()
+    headers = container_headers(store).collect()
+    assert {row.folder.split("/")[1] for row in headers} == {"hourly", "daily"}
+    for row in headers:
+        written = json.loads(row.schema_text)
+        own_fields = [field for field in written["fields"] if field["name"] not in ("_origin", "_schema_id")]
+        registered = ACTIVITY_3 if row.folder.startswith("page_view") else NOTICE
+        assert parse_schema(json.dumps(written | {"fields": own_fields})) == parse_schema(json.dumps(registered))
+
+
 def test_a_message_that_a_decoder_gives_no_record_is_quarantined(spark, tmp_path):
     def decode(log):
         record = "IF(msg_offset = 0, struct(payload), NULL) AS record"

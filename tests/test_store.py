@@ -7,8 +7,8 @@ import pytest
 
 from logwharf.frames import local_frame
 from logwharf.sources import store as store_module
-from logwharf.sources.avro_headers import container_headers
-from logwharf.sources.file_formats import JSON_LINES, PARQUET, avro_files, text_files
+from logwharf.sources.avro_files import avro_files, container_headers
+from logwharf.sources.file_formats import JSON_LINES, PARQUET, text_files
 from logwharf.sources.filesystem import HadoopFileSystem
 from logwharf.sources.sequence_files import SequenceFiles
 from logwharf.sources.staging import PublishError, Staging, changing, recover, write_folders
