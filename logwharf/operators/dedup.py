@@ -57,8 +57,7 @@ def deduplicate(rows: DataFrame, key: RecordKey, within: Sequence[str] = ("folde
     a hash to divide the rows among files by. It is the same whichever copy survives, so a task that is
     computed again after the loss of an executor cannot move an event from one file to another.
     """
-    keyless = rows.where(key.is_keyless)
-    keyless = keyless.selectExpr(*within, "record", "1L AS copies", "xxhash64(string(record)) AS spread")
+    keyless = rows.where(key.is_keyless).selectExpr(*within, "record", "1L AS copies", f"{_scatter(rows)} AS spread")
     if not key.fields:
         return keyless
     keyed = rows.where(f"NOT {key.is_keyless}")
@@ -66,6 +65,12 @@ def deduplicate(rows: DataFrame, key: RecordKey, within: Sequence[str] = ("folde
     return groups.selectExpr(*within, "record", "copies", f"xxhash64({', '.join(key.parts)}) AS spread").union(keyless)
 
 
+def _scatter(rows: DataFrame) -> str:
+    """A hash of a record and of the split it was read from, so that even equal records do not share one file."""
+    fields = [field.name for field in rows.schema["record"].dataType if "map<" not in field.dataType.simpleString()]
+    return f"xxhash64({', '.join(['spark_partition_id()', *(f'record.{identifier(name)}' for name in fields)])})"
+
+
 def without_known_keys(rows: DataFrame, known: DataFrame, key: RecordKey) -> DataFrame:
     """The rows whose key is not yet in their folder. Both sides should be free of copies."""
     fingerprint = f"struct({', '.join(_numbered(key.parts))})"

@@ -21,9 +21,11 @@ from logwharf.sources.catalog import Catalog
 from logwharf.sources.snapshot import restore_dated_files, restore_day_folders, restore_tree, with_record
 from logwharf.sources.store import Store
 from logwharf.sources.tables import ACTIVITY_FIELDS, Tables
+from logwharf.sources.workspace import materialize
 
 NESTED_KEY = RecordKey(("header.member_id", "header.time", "entity.kind"))
 
+_SMALLEST_FILE_BYTES = 2 * 2**20
 _GUID_AND_TIME = "header struct<guid: binary, time: bigint>"
 _RECORDS_AND_GUIDS = {"records": "count(*)", "distinct_guids": "count(DISTINCT header.guid)"}
 _EVENT_SPAN = {"first_event_ms": "min(header.time)", "last_event_ms": "max(header.time)"}
@@ -35,6 +37,12 @@ def compaction_of(store: Store, catalog: Catalog, days: int = CompactionSettings
     return CompactionJob(store, store, settings, catalog, StructType.fromDDL(ACTIVITY_FIELDS))
 
 
+def _compact_on_every_core(rows: DataFrame, store: Store, key: RecordKey, input_bytes: int) -> DataFrame:
+    """Compact into files that are no larger than a core's share of the input, so that no folder holds up the rest."""
+    share = max(input_bytes // store.spark.sparkContext.defaultParallelism, _SMALLEST_FILE_BYTES)
+    return compact_table(rows, store, key, input_bytes, FileSizing(file_bytes=min(share, FileSizing.file_bytes)))
+
+
 def compaction_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the last 15 days need compacting, for the first time or again; test topics are left out."""
     files = in_data_files(Tables(spark, folder).read("store_files")).where(DayWindow.ending(TODAY).holds_day)
@@ -89,7 +97,7 @@ def keyless_compaction_run(spark: SparkSession, folder: str) -> DataFrame:
     tables, store = Tables(spark, folder), Store.scratch(spark)
     hourly = stored_records(tables).where(IS_HOURLY)
     rows = with_columns(with_record(hourly), folder=DAILY_FOLDER)
-    compact_table(rows, store, RecordKey(), tables.size_bytes("landed_records"))
+    _compact_on_every_core(rows, store, RecordKey(), tables.size_bytes("landed_records"))
     files = layers.data_files_of(tables.read("landed_records")).where(IS_HOURLY)
     sources = aggregate(files, DAY, source_files="count(DISTINCT file_path)")
     contents = sum_up_days(store, _GUID_AND_TIME, **_RECORDS_AND_GUIDS, **_EVENT_SPAN).drop("day_folder", "layer")
@@ -100,7 +108,7 @@ def keyless_compaction_run(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrival_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge late hourly records into a copy of the daily folders, and say where each merged event came from."""
     stored, store = stored_records(Tables(spark, folder)), Store.scratch(spark)
-    daily, late = stored.where(IS_DAILY), layers.late_records(stored)
+    daily, late = stored.where(IS_DAILY), materialize(layers.late_records(stored))
     restore_day_folders(daily, store)
     merged_folders = merge_into_days(store, with_columns(with_record(late), folder=DAILY_FOLDER), GUID_KEY)
 
@@ -143,7 +151,8 @@ def custom_key_compaction(spark: SparkSession, folder: str) -> DataFrame:
     items = tables.read("lineitem")
     year = "coalesce(lpad(string(year(l_shipdate)), 4, '0'), 'undated')"
     rows = items.selectExpr(f"{year} AS folder", f"{struct_of(items.columns)} AS record")
-    counts = compact_table(rows, store, RecordKey(("l_orderkey", "l_linenumber")), tables.size_bytes("lineitem"))
+    order_line = RecordKey(("l_orderkey", "l_linenumber"))
+    counts = _compact_on_every_core(rows, store, order_line, tables.size_bytes("lineitem"))
     written = aggregate(store.read("l_orderkey bigint"), ["folder"], written="count(*)")
     return counts.join(written, "folder").selectExpr(
         "folder", "records_in", "written AS records_out", "repeated_keys", "records_in - written AS removed"

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from logwharf.frames import lookup_table
 from logwharf.functions.text import byte_slice
-from logwharf.session import session_setting
+from logwharf.session import using_every_core
 from logwharf.sources.filesystem import file_system
 
 _FOLDER_COLUMN = "_folder"
@@ -106,8 +106,7 @@ class FileFormat:
         else:
             rows = rows.selectExpr(*columns)
         writer = rows.selectExpr(f"folder AS {_FOLDER_COLUMN}", "record.*").write.partitionBy(_FOLDER_COLUMN)
-        # Opening a file costs more than filling a small one, so even little data should use every core.
-        with session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
+        with using_every_core(rows):
             writer.format(self.source).options(**file_system(spark, path).write_options, **options).save(path)
 
     def _write_options(self, rows: DataFrame) -> Mapping[str, str]:

@@ -70,6 +70,15 @@ def test_each_folder_gets_the_number_of_files_asked_for(spark, tmp_path):
     assert Counter(path.partition("/")[0] for path in files_in(staging.store)) == {"a": 1, "b": 3, "c": 11}
 
 
+def test_a_hot_folder_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
+    store, folder = owned_store(spark, tmp_path), "IF(id % 1000 = 0, 'small', 'hot') AS folder"
+    write_folders(
+        store, spark.range(0, 200_000, 1, 8).selectExpr(folder, "struct(sha2(string(id), 256) AS a) AS record")
+    )
+    files = Counter(path.partition("/")[0] for path in files_in(store))
+    assert files["hot"] > 1 and files["small"] == 1
+
+
 @pytest.mark.parametrize("through_hadoop", [False, True])
 def test_a_crash_at_any_rename_leaves_the_old_state_or_is_finished_by_recovery(
     spark, tmp_path, monkeypatch, through_hadoop
