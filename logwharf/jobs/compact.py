@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -56,6 +56,7 @@ class CompactionSettings:
             means every day.
         allow, deny: patterns for whole folder names; with no allow pattern every topic is allowed.
         file_bytes, max_files: a day gets one file per started ``file_bytes``, and at most ``max_files``.
+        schema_ids: for some topics, the registered schema to write instead of that of the newest file.
     """
 
     key: Sequence[str] = ()
@@ -66,6 +67,7 @@ class CompactionSettings:
     deny: Sequence[str] = ()
     file_bytes: int = FileSizing.file_bytes
     max_files: int = FileSizing.max_files
+    schema_ids: Mapping[str, str] = field(default_factory=dict)
 
     def key_for(self, record_type: StructType) -> RecordKey:
         """The key as far as a type has its fields, so that one job can serve topics of different schemas."""
@@ -182,12 +184,16 @@ class CompactionJob:
         return folder_name if self.catalog.registry.find(folder_name) else next(named_alike, folder_name)
 
     def _choose_targets(self, days: Sequence[PlannedDay]) -> None:
-        """Give each day the schema of its newest file, if that names a usable registered one."""
+        """Give each day its topic's fixed schema, or else the usable registered one that its newest file names."""
         newest = union_all(store.read(SCHEMA_ID, files) for store, files in self._newest_files(days))
         files = aggregate(newest, ["folder || '/' || file_name AS file_path"], schema_id="max(record._schema_id)")
         stated = dict(collect_small(files, "days"))
         for day in days:
-            version = self.catalog.registry.find(self._registry_topic(day.topic), stated.get(day.newest_file) or "")
+            topic = self._registry_topic(day.topic)
+            if topic in self.settings.schema_ids:
+                version = self.catalog.registry.by_id(topic, str(self.settings.schema_ids[topic]))
+            else:
+                version = self.catalog.registry.find(topic, stated.get(day.newest_file) or "")
             day.target = version if version and version.schema else None
 
     def _write(self, staging: Staging, days: Sequence[PlannedDay]) -> None:

@@ -99,6 +99,7 @@ class FileFormat:
         columns = ["folder", f"{self._record(rows)} AS record"]
         if files is not None:
             total, most = sum(files.values()), max(files.values(), default=1)
+            # A task for each full file, and never two files of one folder in a task; small folders share tasks.
             tasks = max(most, total - len(files), min(total, spark.sparkContext.defaultParallelism))
             rows = with_file_number(rows.selectExpr(*columns, "spread"), files).repartitionById(tasks, "file_number")
         elif self.gathers_folders:

@@ -51,6 +51,7 @@ def restore_tree(snapshot: DataFrame, store: Store) -> None:
     Files of one folder are merged where they are alike: hidden or not, and with the store's ending or not.
     """
     file_name = file_name_of("file_path")
+    # A path that is absolute, has no folder or climbs with "." or ".." becomes a hidden one inside the store.
     folder = rf"regexp_replace({parent_folder('file_path')}, r'\A/|\A\z|(?<![^/])\.(?=\.?(/|\z))', '_')"
     name = f"""concat(regexp_replace({folder} || '/', '/+', '/'), IF({starts_hidden(file_name)}, '.', ''), '*',
                       IF(endswith(file_path, {literal(store.format.ending)}), '', '.tmp'))"""

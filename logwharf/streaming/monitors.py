@@ -77,7 +77,7 @@ def start_offset_progress(messages: DataFrame, sink: StoreSink, resume: DataFram
         last_appended_ms=f"max_by({APPENDED_MS}, msg_offset)",
         lag_messages="count_if(waiting)",
     )
-    return sink.start(progress, OFFSET_PROGRESS.replacing(), "update")
+    return sink.start_updates(progress, OFFSET_PROGRESS.replacing())
 
 
 def start_compaction_trigger(listing: DataFrame, sink: StoreSink, ending: str = "avro") -> StreamingQuery:
@@ -92,4 +92,4 @@ def start_compaction_trigger(listing: DataFrame, sink: StoreSink, ending: str =
     action = """CASE WHEN hourly_files > 0 AND daily_at IS NULL THEN 'create'
                      WHEN hourly_at > daily_at THEN 'redo' END AS action"""
     listed = days.selectExpr(*DAY, action, "hourly_files", "unix_millis(hourly_at) AS newest_hourly_ms")
-    return sink.start(listed, WAITING_DAYS.replacing(keep="action IS NOT NULL"), "update")
+    return sink.start_updates(listed, WAITING_DAYS.replacing(keep="action IS NOT NULL"))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logwharf.frames import aggregate, distinct_values
 from logwharf.functions.sql import struct_of
+from logwharf.session import session_setting
 from logwharf.sources.staging import Staging
 from logwharf.sources.store import Store
 
@@ -34,6 +35,14 @@ class StoreSink:
         writer = stream.writeStream.foreachBatch(lambda batch, number: self.deliver(batch, number, write_batch))
         return writer.trigger(**trigger).start(outputMode=output_mode, checkpointLocation=f"{self.state}/checkpoint")
 
+    def start_updates(self, summary: DataFrame, write_batch: BatchWriter, state_partitions: int = 4) -> StreamingQuery:
+        """Run a streaming aggregation with few keys, whose batches are the rows that changed.
+
+        Every state partition writes a checkpoint in every batch, so a small state gets only a few of them.
+        """
+        with session_setting(summary.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+            return self.start(summary, write_batch, "update")
+
     def deliver(self, batch: DataFrame, number: int, write_batch: BatchWriter) -> None:
         """Take one batch. One that comes again after a restart is only published to its end, never rewritten."""
         staging = Staging(self.store, f"{self.state}/batches/{number}")

@@ -131,6 +131,14 @@ def test_a_day_is_written_in_the_schema_of_its_newest_file(spark, tmp_path):
     ]
 
 
+def test_a_topic_can_fix_the_schema_that_it_is_compacted_in(spark, tmp_path):
+    store, row = owned_store(spark, tmp_path), (folder("hourly", topic="t_x"), {"id": 1, "_schema_id": "1"})
+    write_folders(store, local_frame(spark, [row], "folder string, record struct<id: int, _schema_id: string>"))
+    CompactionJob(store, store, CompactionSettings(schema_ids={"t.x": "2"}), Catalog(registry=REGISTRY)).run(TODAY)
+    written = spark.read.parquet(store.path(folder("daily", topic="t_x"))).first()
+    assert (written.added, written._schema_id) == ("default", "2")
+
+
 def test_the_preferred_copy_survives_even_if_none_has_the_field(spark):
     copies = [("f", {"id": key, "at": at}) for key, at in [(1, 5), (1, None), (1, 9), (1, 7), (2, None), (2, None)]]
     frame = local_frame(spark, copies, "folder string, record struct<id: int, at: int>")
