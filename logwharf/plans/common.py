@@ -38,10 +38,10 @@ def committed(tables: Tables) -> DataFrame:
     return last_committed(tables.read("ingest_runs"), tables.read("committed_offsets"))
 
 
-def next_plan(tables: Tables, move_all_to_latest: bool = False) -> DataFrame:
-    """The plan of the next run over all known topics."""
+def next_plan(tables: Tables) -> DataFrame:
+    """The plan of the next run over all known topics, for reading through ``tables.log_table``."""
     bounds = tables.log_table.bounds(tables.catalog.known_topics)
-    return plan_offsets(bounds, committed(tables), tables.catalog, move_all_to_latest)
+    return plan_offsets(bounds, committed(tables), tables.catalog)
 
 
 def read_as_planned(tables: Tables, plan: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwharf.frames import aggregate, broadcast_if_small
 from logwharf.functions.messages import PARTITION, PAYLOAD_BYTES, POSITION
+from logwharf.functions.sql import one_of
 from logwharf.operators import offsets
 from logwharf.operators.topics import discover_topics
 from logwharf.plans.common import committed, next_plan, read_as_planned
@@ -35,7 +36,9 @@ def resume_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def offset_plan(spark: SparkSession, folder: str, move_all_to_latest: bool = False) -> DataFrame:
     """The range that the next run reads of each partition, as written for that run."""
-    plan = next_plan(Tables(spark, folder), move_all_to_latest)
+    tables = Tables(spark, folder)
+    bounds = offsets.partition_bounds(tables.log.where(one_of("topic", tables.catalog.known_topics)))
+    plan = offsets.plan_offsets(bounds, committed(tables), tables.catalog, move_all_to_latest)
     return write_table(plan, Workspace.scratch(spark, "run").path("plan"))
 
 
