@@ -39,7 +39,7 @@ class Fingerprinter:
 
         Unrelated bins agree in their low bits by chance, and that share is taken out.
         """
-        lowest_bits = sum(1 << position for position in range(0, 64, self.bits))
+        lowest_bits = sum(1 << position for position in range(0, 64, self.bits)) if self.bits > 1 else -1
 
         def differing_bins(left: Column, right: Column) -> Column:
             shifted = [F.shiftrightunsigned(left.bitwiseXOR(right), shift) for shift in range(self.bits)]

@@ -153,7 +153,7 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, rules: LineRules) -> Dat
     loads = materialize(probes.groupBy("shard").agg(F.ceil(F.count("*") / rules.probes_per_task).alias("parts")))
     asked = probes.join(loads, "shard").withColumn("part", F.pmod(F.xxhash64("doc_id", "line_no"), "parts"))
     served = index.shards.join(loads, "shard").withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
-    answers = asked.groupBy("shard", "part").cogroup(served.groupBy("shard", "part"))
+    answers = asked.drop("parts").groupBy("shard", "part").cogroup(served.drop("parts").groupBy("shard", "part"))
     dropped = answers.applyInArrow(answer, "doc_id bigint, text_hash bigint, line_no int")
     return dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("dropped"))
 
