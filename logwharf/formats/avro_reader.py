@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_type
 
+from logwharf.formats.avro_scanner import CUT_SHORT, Scanner, Unscannable, takes_no_bytes
 from logwharf.formats.avro_schema import AvroType
 
 _FIXED_WIDTH = {"boolean": "u1", "float": "<f4", "double": "<f8"}
@@ -19,34 +20,46 @@ _WIDENINGS = (
     (pa.string(), pa.large_string()),
     (pa.binary(), pa.large_binary()),
 )
-# Items such as nulls take no bytes, so a block may hold somewhat more items than bytes remain.
-_BYTELESS_ITEMS = 4096
+# Items such as nulls take no bytes, so a few forged bytes could ask for an array that fills a task's memory.
+MAX_EMPTY_ITEMS = 2**20
+# A numpy step costs as much as scanning about this many items one by one.
+_FEW_ROWS = 64
 
 
 class _Cursor:
     """Read positions in a batch. Methods take ascending row numbers; a failed row reads as zero or empty."""
 
-    def __init__(self, bodies: pa.Array):
-        bodies = bodies.cast(pa.large_binary())
-        _, offsets, data = bodies.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[bodies.offset :][: len(bodies) + 1]
-        self.data = np.append(np.frombuffer(data or b"", np.uint8), np.zeros(8, np.uint8))
-        self.position, self.end = bounds[:-1].copy(), bounds[1:]
-        self.failed = np.zeros(len(bodies), bool)
-        self.problem = np.full(len(bodies), None, object)
+    def __init__(self, data: np.ndarray, position: np.ndarray, end: np.ndarray, max_empty_items: int):
+        self.data, self.position, self.end, self.max_empty_items = data, position, end, max_empty_items
+        self.failed = np.zeros(len(position), bool)
+        self.problem = np.full(len(position), None, object)
 
     def fail(self, rows: np.ndarray, problem: str) -> None:
         if len(rows):
             self.problem[rows[~self.failed[rows]]] = problem
             self.failed[rows] = True
 
-    def remaining(self, rows: np.ndarray) -> np.ndarray:
-        return self.end[rows] - self.position[rows]
+    def remaining_items(
+        self, rows: np.ndarray, collection: AvroType, left_in_block: np.ndarray
+    ) -> tuple[_Cursor, np.ndarray]:
+        """Step to the end of each row's collection. Gives a cursor with a row per item, and each row's count."""
+        starts, counts = [], np.zeros(len(rows), np.int64)
+        for number, row in enumerate(rows):
+            scanner = Scanner(self.data.data, int(self.position[row]), int(self.end[row]), self.max_empty_items)
+            try:
+                found = scanner.item_starts(collection, int(left_in_block[number]))
+            except Unscannable as problem:
+                self.fail(rows[[number]], str(problem))
+            else:
+                starts += found
+                counts[number], self.position[row] = len(found), scanner.position
+        ends = np.repeat(self.end[rows], counts)
+        return _Cursor(self.data, np.array(starts, np.int64), ends, self.max_empty_items), counts
 
     def advance(self, rows: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """Step over bytes and return where they began."""
         start = self.position[rows]
-        self.fail(rows[(lengths < 0) | (lengths > self.end[rows] - start)], "the record is cut short")
+        self.fail(rows[(lengths < 0) | (lengths > self.end[rows] - start)], CUT_SHORT)
         self.position[rows] = start + np.where(self.failed[rows], 0, lengths)
         return start
 
@@ -87,14 +100,20 @@ class _Cursor:
         try:
             return raw.cast(pa.string())
         except pa.ArrowInvalid:
-            valid = np.array([text == text.decode(errors="ignore").encode() for text in raw.to_pylist()])
+            valid = _are_utf8(raw)
             self.fail(rows[~valid], "a string is not valid UTF-8")
             return pc.if_else(valid, raw, b"").cast(pa.string())
 
 
-def decode_batch(bodies: pa.Array, writer: AvroType, reader: AvroType) -> tuple[pa.Array, pa.Array]:
+def decode_batch(
+    bodies: pa.Array, writer: AvroType, reader: AvroType, max_empty_items: int = MAX_EMPTY_ITEMS
+) -> tuple[pa.Array, pa.Array]:
     """Records in the reader's schema, and for each the reason why it is unusable, or null if it is fine."""
-    cursor = _Cursor(bodies)
+    bodies = bodies.cast(pa.large_binary())
+    _, offsets, data = bodies.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[bodies.offset :][: len(bodies) + 1]
+    padded = np.append(np.frombuffer(data or b"", np.uint8), np.zeros(8, np.uint8))
+    cursor = _Cursor(padded, bounds[:-1].copy(), bounds[1:], max_empty_items)
     records = _read(cursor, np.arange(len(bodies)), writer, reader)
     return records, pa.array(cursor.problem, pa.string())
 
@@ -193,19 +212,31 @@ def _read_record(cursor: _Cursor, rows: np.ndarray, writer: AvroType, reader: Av
 
 
 def _read_collection(cursor: _Cursor, rows: np.ndarray, writer: AvroType, reader: AvroType, wanted) -> pa.Array:
-    """Read the first item of every row's array or map, then the second of those that have one, and so on."""
+    """Read the first item of every row's array or map, then the second of those that have one, and so on.
+
+    Once only a few rows go on, or if the items take no bytes, all that are left are located and read in one step.
+    """
     owners, keys, items = [], [], []
+
+    def read_items(source: _Cursor, positions: np.ndarray, owned_by: np.ndarray) -> None:
+        owners.append(owned_by)
+        if writer.kind == "map":
+            keys.append(source.texts(positions))
+        items.append(_read(source, positions, writer.item, reader.item))
+
     left_in_block = np.zeros(len(rows), np.int64)
     reading = np.arange(len(rows))
-    while len(reading) or not items:
+    while not items or len(reading) > _FEW_ROWS and not takes_no_bytes(writer.item):
         between_blocks = reading[left_in_block[reading] == 0]
         left_in_block[between_blocks] = _block_counts(cursor, rows[between_blocks])
         reading = reading[(left_in_block[reading] > 0) & ~cursor.failed[rows[reading]]]
         left_in_block[reading] -= 1
-        owners.append(reading)
-        if writer.kind == "map":
-            keys.append(cursor.texts(rows[reading]))
-        items.append(_read(cursor, rows[reading], writer.item, reader.item))
+        read_items(cursor, rows[reading], reading)
+    if len(reading := reading[~cursor.failed[rows[reading]]]):
+        rest, counts = cursor.remaining_items(rows[reading], writer, left_in_block[reading])
+        read_items(rest, np.arange(counts.sum()), np.repeat(reading, counts))
+        for problem in dict.fromkeys(rest.problem[rest.failed]):
+            cursor.fail(rows[owners[-1][rest.problem == problem]], problem)
 
     owner, item = np.concatenate(owners), pa.concat_arrays(items)
     kept = np.arange(len(owner))
@@ -223,9 +254,17 @@ def _block_counts(cursor: _Cursor, rows: np.ndarray) -> np.ndarray:
     """The item counts of the blocks that begin here. A negative count is followed by a size in bytes."""
     counts = cursor.longs_within(rows, -(2**31), 2**31, "an item count")
     cursor.longs(rows[counts < 0])
-    counts = np.abs(counts)
-    cursor.fail(rows[counts > cursor.remaining(rows) + _BYTELESS_ITEMS], "the record is cut short")
-    return counts
+    return np.abs(counts)
+
+
+def _are_utf8(raw: pa.Array) -> np.ndarray:
+    """Which byte strings are valid UTF-8. Valid stretches are passed whole, so a few bad ones cost little."""
+    try:
+        raw.cast(pa.string())
+    except pa.ArrowInvalid:
+        half = len(raw) // 2
+        return np.concatenate([_are_utf8(raw[:half]), _are_utf8(raw[half:])]) if half else np.array([False])
+    return np.ones(len(raw), bool)
 
 
 def _last_occurrences(values: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from logwharf.formats.avro_reader import decode_batch, interleave, project
+from logwharf.formats.avro_reader import MAX_EMPTY_ITEMS, decode_batch, interleave, project
 from logwharf.formats.avro_schema import AvroType
 from logwharf.formats.avro_writer import encode_batch
 from logwharf.formats.decoder import Decoder
@@ -32,7 +32,9 @@ def frame_id(payload: str) -> str:
     return f"IF({framed}, string(shiftright(shiftleft({unsigned}, 32), 32)), NULL)"
 
 
-def decoded(body: str, choice: str, schemas: Sequence[tuple[AvroType, AvroType]], **views: StructType) -> Column:
+def decoded(
+    body: str, choice: str, schemas: Sequence[tuple[AvroType, AvroType]], max_empty_items: int, **views: StructType
+) -> Column:
     """Decode Avro bodies, each with the (writer, reader) pair of ``schemas`` that ``choice`` numbers.
 
     Gives a struct of ``problem`` and, for each view, the record reduced to that view's fields, so that
@@ -45,7 +47,7 @@ def decoded(body: str, choice: str, schemas: Sequence[tuple[AvroType, AvroType]]
         picked = np.asarray(choices.fill_null(-1))
         parts = [pa.nulls(choices.null_count, arrow_type)]
         for number in np.unique(picked[picked >= 0]):
-            records, problems = decode_batch(bodies.filter(picked == number), *schemas[number])
+            records, problems = decode_batch(bodies.filter(picked == number), *schemas[number], max_empty_items)
             columns = [project(records if slot.name in views else problems, slot.type) for slot in arrow_type]
             parts.append(pa.StructArray.from_arrays(columns, fields=list(arrow_type)))
         return interleave(parts, picked)
@@ -88,7 +90,8 @@ class FramedAvroDecoder(Decoder):
         views = {"stamp": StructType.fromDDL(_STAMP_FIELDS)}
         if self.record_type is not None:
             views["record"] = self.record_type
-        avro = decoded(f"substring(body, {_FRAME_BYTES + 1})", "choice", list(pairs), **views)
+        max_empty_items = int(messages.sparkSession.conf.get("spark.logwharf.maxEmptyAvroItems", str(MAX_EMPTY_ITEMS)))
+        avro = decoded(f"substring(body, {_FRAME_BYTES + 1})", "choice", list(pairs), max_empty_items, **views)
         return with_columns(
             framed.withColumn("avro", avro),
             record="avro.record" if "record" in views else "NULL",

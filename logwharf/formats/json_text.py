@@ -7,28 +7,28 @@ from pyspark.sql import DataFrame
 from logwharf.formats.decoder import Decoder
 from logwharf.frames import with_columns
 from logwharf.functions.clock import usable_time
-from logwharf.functions.sql import identifier, literal
+from logwharf.functions.sql import identifier
 from logwharf.functions.strict_json import is_json_number, is_json_text, strict_object
 from logwharf.functions.text import integer, utf8_text
+from logwharf.functions.time_text import parsed_ms
 from logwharf.sources.catalog import JSON, Catalog, Topic
 
 # Milliseconds per unit of the numeric time formats. Any other format means text in the pattern below.
 UNIX_FORMATS = {"unix_seconds": 1000, "unix": 1000, "unix_milliseconds": 1}
 # A web server's access log time, such as [04/Nov/2024:09:15:02 -0800].
 ACCESS_LOG_PATTERN = "'['dd/MMM/yyyy:HH:mm:ss Z']'"
-_ACCESS_LOG_SHAPE = r"\A\[\d\d/[A-Za-z]{3}/\d{4}(:\d\d){3} [+-]\d{4}\]\z"
 
 
 def _time_member(topic: Topic) -> str:
-    document = strict_object("text", f"{identifier(topic.time_field)}: variant")
-    return f"CAST({document} AS struct<time: variant, unused: string>)"
+    """The object with its time member. One that no variant can hold, say for its repeated keys, is taken as text."""
+    documents = (strict_object("text", f"{identifier(topic.time_field)}: {held}") for held in ("variant", "string"))
+    return f"coalesce({', '.join(f'CAST({one} AS struct<time: variant, unused: string>)' for one in documents)})"
 
 
 def _stated_ms(topic: Topic) -> str:
-    if topic.time_format in UNIX_FORMATS:
+    if topic.time_format in UNIX_FORMATS and not topic.time_pattern:
         return usable_time("time_number", UNIX_FORMATS[topic.time_format])
-    parsed = f"unix_millis(try_to_timestamp(time_text, {literal(ACCESS_LOG_PATTERN)}))"
-    return f"IF(time_text RLIKE {literal(_ACCESS_LOG_SHAPE)}, {parsed}, NULL)"
+    return parsed_ms("time_text", topic.time_pattern or ACCESS_LOG_PATTERN, topic.time_zone)
 
 
 class JsonDecoder(Decoder):

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from logwharf.formats.avro_reader import decode_batch
+from logwharf.formats.avro_scanner import CUT_SHORT
 from logwharf.formats.avro_schema import parse_schema
-from logwharf.formats.framed_avro import decoded
 from logwharf.functions.paths import parent_folder
 from logwharf.functions.sql import identifier, named_struct
 from logwharf.session import session_setting
@@ -21,7 +27,8 @@ from logwharf.sources.store import Store
 _HEADER = parse_schema("""{"type": "record", "name": "Header", "fields": [
     {"name": "magic", "type": {"type": "fixed", "name": "Magic", "size": 4}},
     {"name": "meta", "type": {"type": "map", "values": "bytes"}}]}""")
-_SYNC_BYTES = 16
+_MAGIC = b"Obj\x01"
+_FIRST_READ_BYTES = 2**14
 # Avro's names for the Spark types that it does not call the same.
 _AVRO_NAMES = {"integer": "int", "binary": "bytes"}
 
@@ -82,15 +89,33 @@ def avro_files(codec: str = "deflate", deflate_level: int = 6) -> FileFormat:
 
 
 def container_headers(store: Store) -> DataFrame:
-    """``file_path``, ``folder``, ``schema_text`` and ``codec`` of every Avro file in a store."""
-    # A file ends with the same random marker that ends its header, so only the header leaves the JVM.
-    marker = f"decode(substring(content, -{_SYNC_BYTES}), 'ISO-8859-1')"
-    start = f"substring(content, 1, instr(decode(content, 'ISO-8859-1'), {marker}))"
-    files = store.listing(with_content=True).where("endswith(file_path, 'avro')")
-    headers = files.withColumn("start", decoded(start, "0", [(_HEADER, _HEADER)], header=_HEADER.spark_type))
-    return headers.selectExpr(
+    """``file_path``, ``folder``, ``schema_text`` and ``codec`` of every Avro file in a store.
+
+    Tasks read just the beginning of each file, through Arrow's client for the store's file system.
+    """
+    root = quote(re.sub("^s3[an]:", "s3:", store.root), safe=":/@")
+
+    def read_headers(paths: pa.Array) -> pa.Array:
+        system, folder = FileSystem.from_uri(root)
+        headers = [_metadata(system, f"{folder}/{path}") for path in paths.to_pylist()]
+        return pa.array(headers, pa.map_(pa.string(), pa.binary()))
+
+    files = store.listing().where("endswith(file_path, 'avro')")
+    return files.withColumn("meta", F.arrow_udf(read_headers, "map<string, binary>")("file_path")).selectExpr(
         "file_path",
         f"{parent_folder('file_path')} AS folder",
-        "string(start.header.meta['avro.schema']) AS schema_text",
-        "coalesce(string(start.header.meta['avro.codec']), 'null') AS codec",
+        "string(meta['avro.schema']) AS schema_text",
+        "coalesce(string(meta['avro.codec']), 'null') AS codec",
     )
+
+
+def _metadata(system: FileSystem, path: str) -> list[tuple[str, bytes]] | None:
+    """The entries of a container file's header; None if it has none."""
+    with system.open_input_stream(path, compression=None) as file:
+        start = file.read(len(_MAGIC))
+        while start.startswith(_MAGIC) and (more := file.read(max(len(start), _FIRST_READ_BYTES))):
+            start += more
+            [header], [problem] = (part.to_pylist() for part in decode_batch(pa.array([start]), _HEADER, _HEADER))
+            if problem != CUT_SHORT:
+                return None if problem else header["meta"]
+    return None

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, fields, replace
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import DataFrame
@@ -35,7 +35,10 @@ _USABLE: dict[str, Callable[[object], bool]] = {
 
 @dataclass(frozen=True)
 class Topic:
-    """The settings of one topic. The defaults also hold for topics that have no settings at all."""
+    """The settings of one topic. The defaults also hold for topics that have no settings at all.
+
+    A ``time_pattern`` such as ``yyyy-MM-dd'T'HH:mm:ssXXX`` replaces the ``time_format`` of a JSON topic.
+    """
 
     name: str = ""
     payload_format: str | None = None
@@ -48,6 +51,7 @@ class Topic:
     time_zone: str = DEFAULT_ZONE
     retention_days: int | None = None
     file_count: int | None = None
+    time_pattern: str | None = None
 
     @classmethod
     def from_row(cls, row: dict) -> Topic:
@@ -78,6 +82,11 @@ class Catalog:
         wanted = set(names)
         return Catalog((topic for topic in self.topics if topic.name in wanted), self.registry)
 
+    def with_time_patterns(self, patterns: Mapping[str, str]) -> Catalog:
+        """The catalog with another ``time_pattern`` for some topics."""
+        topics = (replace(topic, time_pattern=patterns.get(topic.name, topic.time_pattern)) for topic in self.topics)
+        return Catalog(topics, self.registry)
+
     @property
     def names(self) -> list[str]:
         return [topic.name for topic in self.topics]

@@ -17,12 +17,14 @@ ACTIVITY_FIELDS = """
     page string, entity struct<kind: string, id: string>, tags array<string>, attrs map<string, string>,
     duration_ms bigint, locale string"""
 
+_MESSAGE_COLUMNS = """topic string, partition_id bigint, msg_offset bigint, leader_id bigint, msg_key binary,
+    payload binary, checksum bigint, appended_at timestamp"""
+
 TABLE_COLUMNS = {
-    "log_messages": """topic string, partition_id bigint, msg_offset bigint, leader_id bigint, msg_key binary,
-        payload binary, checksum bigint, appended_at timestamp""",
+    "log_messages": _MESSAGE_COLUMNS,
     "topic_settings": """topic string, payload_format string, time_field string, time_format string,
         max_rows bigint, move_to_latest boolean, ignore_source boolean, partition_minutes int, time_zone string,
-        retention_days int, file_count int""",
+        retention_days int, file_count int, time_pattern string""",
     "schema_versions": REGISTRATION_COLUMNS,
     "ingest_runs": "run_name string, status string, submitted_at timestamp, file_count bigint, dir_count bigint",
     "committed_offsets": """run_name string, file_name string, topic string, partition_id bigint, leader_id bigint,
@@ -34,6 +36,8 @@ TABLE_COLUMNS = {
     "store_files": "file_path string, size_bytes bigint, modified_at timestamp",
     "landed_records": f"file_path string, file_modified_at timestamp, schema_id string, {ACTIVITY_FIELDS}",
     "spool_lines": "file_name string, line_no bigint, line_text string",
+    "evolving_messages": _MESSAGE_COLUMNS,
+    "evolving_schemas": REGISTRATION_COLUMNS,
 }
 
 

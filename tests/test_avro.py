@@ -1,4 +1,6 @@
 import json
+import time
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -75,8 +77,10 @@ def test_damaged_bodies_fail_alone_and_exactly_when_a_plain_reader_fails(cases):
             expected.append(plain_avro.decode(bodies[-1], EVERYTHING, EVERYTHING))
         except ValueError:
             expected.append(None)
-    actual = decoded(bodies, EVERYTHING, EVERYTHING)
-    assert json.dumps(actual, default=repr, sort_keys=True) == json.dumps(expected, default=repr, sort_keys=True)
+    as_text = partial(json.dumps, default=repr, sort_keys=True)
+    # A few messages are scanned one by one, and many are read side by side.
+    for copies in (1, 70):
+        assert as_text(decoded(bodies * copies, EVERYTHING, EVERYTHING)) == as_text(expected * copies)
 
 
 def test_the_bytes_are_what_the_java_library_reads(spark):
@@ -149,6 +153,20 @@ def test_a_union_of_several_types_round_trips():
     assert decoded(encoded(values, schema), schema, schema) == values
 
 
+def test_many_empty_items_decode_up_to_a_bound_that_can_be_set():
+    schema = record_schema("R", ("f", {"type": "array", "items": "null"}), ("after", "int"))
+    body = plain_avro.encode(value := {"f": [None] * 5000, "after": 1}, schema)
+    assert decoded([body] * 70, schema, schema) == [value] * 70
+    assert "maxEmptyAvroItems" in decode_batch(pa.array([body]), parsed(schema), parsed(schema), 100)[1][0].as_py()
+
+
+def test_one_very_long_array_does_not_hold_up_its_batch():
+    values = [{"x": 1, "labels": ["a", None] * length} for length in [1] * 200 + [10_000]]
+    bodies, started = [plain_avro.encode(value, POINT) for value in values], time.process_time()
+    assert decoded(bodies, POINT, POINT) == values
+    assert time.process_time() - started < 0.5
+
+
 def test_an_absurd_count_of_empty_items_fails_at_once():
     schema = record_schema("R", ("f", {"type": "array", "items": "null"}))
     assert decoded([plain_avro.long_bytes(2**30) + b"\0"], schema, schema) == [None]

@@ -28,6 +28,13 @@ def test_json_times_in_each_format(spark, time_format, stated, event_ms):
     assert (row.event_ms, row.time_origin, row.record.record_text) == (event_ms, "field", text)
 
 
+def test_a_time_member_with_repeated_keys_is_only_unreadable(spark):
+    odd = '"timestamp":{"a":1,"a":2}'
+    log = log_of(spark, t=[f"{{{odd}}}", f'{{{odd},"timestamp":7}}', f"{{{odd}"])
+    rows = JsonDecoder(Catalog([Topic("t", "json", time_format="unix")]))(log).collect()
+    assert [row.reason or row.time_origin for row in rows] == ["append", "field", "malformed"]
+
+
 def test_ad_fields_can_stand_in_another_order(spark):
     line = "\t".join(["first", *reversed(ad_line("Video", "-130", 77).split("\t"))])
     row = AdLogDecoder(["t"], ["region", *reversed(AD_LAYOUT)])(log_of(spark, t=[line])).first()
