@@ -12,9 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logwharf.functions.sql import named_struct
+from logwharf.sources.workspace import materialize
 
-# Narrow rows up to this number make some tens of megabytes: safe to collect and to broadcast.
-SMALL_TABLE_ROWS = 500_000
+# The session setting for how many narrow rows may be fetched or broadcast. The default makes some tens of megabytes.
+SMALL_TABLE_SETTING, SMALL_TABLE_ROWS = "spark.logwharf.smallTableRows", 500_000
 
 
 def with_columns(frame: DataFrame, **columns: str) -> DataFrame:
@@ -51,14 +52,15 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 def lookup_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """Python rows as a join side, marked for broadcast unless there are too many of them."""
     table = local_frame(spark, rows, schema)
-    return F.broadcast(table) if len(rows) <= SMALL_TABLE_ROWS else table
+    return F.broadcast(table) if len(rows) <= _small_table_rows(spark) else table
 
 
-def collect_small(frame: DataFrame, what: str, max_rows: int = SMALL_TABLE_ROWS) -> list[Row]:
+def collect_small(frame: DataFrame, what: str) -> list[Row]:
     """Fetch settings or a list of folders, failing rather than fetching more than a bounded number."""
+    max_rows = _small_table_rows(frame.sparkSession)
     rows = frame.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} {what}; split the job by topic or by day")
+        raise ValueError(f"more than {max_rows} {what}; split the job, or raise {SMALL_TABLE_SETTING}")
     return rows
 
 
@@ -67,17 +69,26 @@ def distinct_values(frame: DataFrame, expression: str) -> list:
     return [row[0] for row in collect_small(frame.selectExpr(expression).distinct(), f"values of {expression}")]
 
 
-def pin_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Compute a narrow summary now and keep it in memory if it proves to be small; else return it as it is."""
-    head = frame.limit(max_rows + 1).toArrow()
-    return frame if head.num_rows > max_rows else frame.sparkSession.createDataFrame(head, frame.schema)
+def pinned(frame: DataFrame) -> DataFrame:
+    """Compute a narrow summary now, and keep it in memory if it proves to be small, else as a table."""
+    return _in_memory(frame) or materialize(frame)
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute a narrow join side now, and mark it for broadcast if it proves to be small.
 
     Spark cannot tell that a summary of a huge table is tiny until it has begun to shuffle the other
-    side. A side beyond the bound is returned as it is, and joined by shuffle with adaptive skew handling.
+    side. A side beyond the bound is kept as a table, and joined by shuffle with adaptive skew handling.
     """
-    pinned = pin_if_small(frame, max_rows)
-    return frame if pinned is frame else F.broadcast(pinned)
+    small = _in_memory(frame)
+    return F.broadcast(small) if small else materialize(frame)
+
+
+def _in_memory(frame: DataFrame) -> DataFrame | None:
+    max_rows = _small_table_rows(frame.sparkSession)
+    head = frame.limit(max_rows + 1).toArrow()
+    return None if head.num_rows > max_rows else frame.sparkSession.createDataFrame(head, frame.schema)
+
+
+def _small_table_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_ROWS)))

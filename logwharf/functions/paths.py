@@ -1,10 +1,12 @@
 """The store's layout: ``<topic>/hourly/yyyy/MM/dd/HH`` and ``<topic>/daily/yyyy/MM/dd``.
 
-All paths are relative to the root of the store.
+All paths are relative to the root of the store, which may call its two layers by other names.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from logwharf.functions.clock import DEFAULT_ZONE, hour_path, wall_clock
 from logwharf.functions.sql import literal
 from logwharf.functions.text import byte_slice
@@ -13,14 +15,26 @@ HOURLY = "hourly"
 DAILY = "daily"
 
 
-def hour_folder(name: str, ms: str, zone: str = DEFAULT_ZONE) -> str:
+class Layers(NamedTuple):
+    """The folder names of the hourly and the daily layer."""
+
+    hourly: str = HOURLY
+    daily: str = DAILY
+
+
+def hour_folder(name: str, ms: str, zone: str = DEFAULT_ZONE, layer: str = HOURLY) -> str:
     """The folder of a topic or table for the local hour of an instant."""
-    return wall_hour_folder(name, wall_clock(ms, zone))
+    return wall_hour_folder(name, wall_clock(ms, zone), layer)
 
 
-def wall_hour_folder(name: str, wall_ms: str) -> str:
+def wall_hour_folder(name: str, wall_ms: str, layer: str = HOURLY) -> str:
     """The folder of a topic or table for the hour of a wall-clock time; dots in the name become ``_``."""
-    return f"concat(replace({name}, '.', '_'), '/{HOURLY}/', {hour_path(wall_ms)})"
+    return f"concat(replace({name}, '.', '_'), {literal(f'/{layer}/')}, {hour_path(wall_ms)})"
+
+
+def day_folder(name: str, layer: str, day: str) -> str:
+    """The folder of a date in one layer of a topic's folder."""
+    return f"concat({name}, {literal(f'/{layer}/')}, replace(string({day}), '-', '/'))"
 
 
 def leading_segments(path: str, count: int | str) -> str:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from logwharf.formats.avro_schema import widest_type
 from logwharf.frames import (
     aggregate,
+    broadcast_if_small,
     collect_small,
     distinct_values,
     local_frame,
@@ -24,15 +25,16 @@ from logwharf.frames import (
     union_all,
     with_columns,
 )
-from logwharf.functions.paths import DAILY, HOURLY, leading_segments
+from logwharf.functions.paths import leading_segments, parent_folder
+from logwharf.functions.sql import literal
 from logwharf.operators.compaction import DayWindow, FileSizing, day_states
 from logwharf.operators.conversion import conversion_to, field_type
-from logwharf.operators.day_folders import in_data_files
 from logwharf.operators.dedup import RecordKey, count_copies, deduplicate
 from logwharf.operators.partitioning import with_record_fields
 from logwharf.operators.topics import select_topics
 from logwharf.session import concurrently
 from logwharf.sources.catalog import Catalog
+from logwharf.sources.merged_files import day_files, record_merged
 from logwharf.sources.registry import SchemaVersion
 from logwharf.sources.staging import Staging, changing, recover
 from logwharf.sources.store import ORIGIN, SCHEMA_ID, DayFolder, Store
@@ -40,8 +42,9 @@ from logwharf.sources.store import ORIGIN, SCHEMA_ID, DayFolder, Store
 _log = logging.getLogger(__name__)
 
 _REPORT_COLUMNS = """topic string, day date, action string, records_in bigint, records_out bigint,
-    repeated_keys bigint, error string"""
-_DAILY_FOLDER = f"concat({leading_segments('folder', 1)}, '/{DAILY}/', right({leading_segments('folder', 5)}, 10))"
+    repeated_keys bigint, outcome string, error string"""
+_OWN_FIELDS = f"{ORIGIN}, {SCHEMA_ID}"
+_BY_BYTES_ALONE = FileSizing(max_files=None)
 
 
 @dataclass(frozen=True)
@@ -49,17 +52,21 @@ class CompactionSettings:
     """Which days are compacted, and how.
 
     Attributes:
-        key: dotted paths of the fields that name an event. Records without any of them all stay, and with
-            no key at all files are only merged.
+        key: dotted paths of the fields that name an event. Records in which all are null stay, and with no key
+            files are only merged, as are those of a schema that has none of the fields. A schema that has only
+            some of them fails its days.
+        keys: for some topics, a key of their own, which their schemas must have wholly; an empty one keeps all.
         prefer: the field whose greatest value decides which copy stays; without it any one does.
         days, days_ago: the window is the ``days`` days that end ``days_ago`` days before today; 0 days
             means every day.
         allow, deny: patterns for whole folder names; with no allow pattern every topic is allowed.
         file_bytes, max_files: a day gets one file per started ``file_bytes``, and at most ``max_files``.
         schema_ids: for some topics, the registered schema to write instead of that of the newest file.
+        strict: also fail the days whose newest file names no registered schema, or whose schema has no key field.
     """
 
     key: Sequence[str] = ()
+    keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
     prefer: str | None = None
     days: int = 15
     days_ago: int = 0
@@ -68,11 +75,7 @@ class CompactionSettings:
     file_bytes: int = FileSizing.file_bytes
     max_files: int = FileSizing.max_files
     schema_ids: Mapping[str, str] = field(default_factory=dict)
-
-    def key_for(self, record_type: StructType) -> RecordKey:
-        """The key as far as a type has its fields, so that one job can serve topics of different schemas."""
-        prefer = self.prefer if self.prefer and field_type(record_type, self.prefer) else None
-        return RecordKey(tuple(path for path in self.key if field_type(record_type, path)), True, prefer)
+    strict: bool = False
 
 
 @dataclass
@@ -85,30 +88,51 @@ class PlannedDay:
     output_files: int
     newest_file: str
     source_modified_ms: int
+    folders_with_new_files: Sequence[str]
     target: SchemaVersion | None = None
     file_type: StructType | None = None
+    key: RecordKey = RecordKey()
     counts: Sequence[int] = (0, 0, 0)
+    outcome: str = "compacted"
     error: str | None = None
 
     @property
-    def output_schema(self) -> Hashable:
-        return self.target.schema if self.target else self.file_type
+    def treatment(self) -> Hashable:
+        """What days must have in common to be written by one Spark job."""
+        return self.target.schema if self.target else self.file_type, self.key
 
-    def folder(self, layer: str = DAILY) -> str:
+    def folder(self, layer: str) -> str:
         return DayFolder(self.topic, layer, self.day).path
 
+    def fail(self, outcome: str, error: str) -> None:
+        _log.error("could not compact %s of %s: %s", self.day, self.topic, error)
+        self.outcome, self.error, self.counts = outcome, error, (self.counts[0], 0, 0)
+
+
+@dataclass
+class CompactionPlan:
+    """The days to rebuild, and the ``day_files`` as they were listed. Files that land later wait for the next run."""
+
+    days: list[PlannedDay]
+    files: DataFrame
+    opened: dict[tuple[str, ...], DataFrame] = field(default_factory=dict)
+
 
 DayWork = Callable[[Sequence[PlannedDay]], None]
 
 
 @dataclass
 class CompactionJob:
-    """Rebuilds the daily folders that are missing or older than their day's hourly files.
+    """Rebuilds the daily folders that are missing or lack some of their day's hourly files.
+
+    Each daily folder records the hourly files that it was made from, so a record is never merged twice and a file
+    is never overlooked, whatever its time. A day with a key is made from all its hourly files and its old daily
+    ones; a day without one from its old daily files and the new hourly ones.
 
-    A day is made from its hourly files and its old daily ones, in the schema of the newest of them. All
-    days of one schema are one Spark job. Where the newest file names a registered schema, older records
-    get that schema's defaults. Elsewhere a day gets the fields of ``record_type`` if one is declared, and
-    else those that its topic's newest files have.
+    A day is written in the schema of its newest file, and all days of one schema and key are one Spark job. Where
+    that file names a registered schema, older records get its defaults; a record that has none for a field fails
+    the day. Days without such a schema get the fields that their topic's newest files have. A declared
+    ``record_type`` serves in both these cases instead.
     """
 
     source: Store
@@ -118,47 +142,56 @@ class CompactionJob:
     record_type: StructType | None = None
 
     def run(self, today: date) -> DataFrame:
-        """Finish any attempt that died, compact what needs it, and report each day; see its ``error``."""
+        """Finish any attempt that died, compact what needs it, and report each day.
+
+        The ``outcome`` is 'compacted', or with an ``error`` 'unknown_schema', 'bad_key', 'unconvertible' or 'failed'.
+        """
         recover(self.destination)
-        days = self.plan(today)
-        failures = self.stage(days).publish(may_keep_old=True)
-        rows = [(day.topic, day.day, day.action, *day.counts, day.error or failures.get(day.folder())) for day in days]
+        plan = self.plan(today)
+        failures = self.stage(plan).publish(may_keep_old=True)
+        for day in plan.days:
+            if error := failures.get(self._daily_folder(day)):
+                day.fail("failed", error)
+        rows = [(day.topic, day.day, day.action, *day.counts, day.outcome, day.error) for day in plan.days]
         return local_frame(self.source.spark, rows, _REPORT_COLUMNS)
 
-    def plan(self, today: date) -> list[PlannedDay]:
+    def plan(self, today: date) -> CompactionPlan:
         """The days to rebuild, found by listing only the window's folders."""
-        settings = self.settings
+        settings, source = self.settings, self.source
         window = DayWindow.ending(today, settings.days, settings.days_ago) if settings.days else DayWindow()
-        topics = set(select_topics(self.source.spark, self.source.topics(), settings.allow, settings.deny))
-        hourly = [found for found in self.source.day_folders(HOURLY) if found.day in window and found.topic in topics]
-        files = union_all(
-            in_data_files(store.listing(folder._replace(layer=layer).path for folder in hourly), store.format.ending)
-            for store, layer in self._layers
-        )
-        needed = day_states(files).where("action <> 'skip'")
+        topics = select_topics(source.spark, source.topics(), settings.allow, settings.deny)
+        hourly = source.day_folders(source.layers.hourly, topics, window.first, window.last)
+        files = broadcast_if_small(day_files(source, self.destination, hourly))
+        hour = leading_segments(parent_folder("file_path"), 6)
+        needed = day_states(files, new_folders=f"collect_set(IF(is_new, {hour}, NULL))").where("action <> 'skip'")
         sized = FileSizing(settings.file_bytes, settings.max_files).with_output_files(needed, self.catalog)
-        columns = ["topic", "day", "action", "output_files", "newest_file", "source_modified_ms"]
-        return [PlannedDay(*row) for row in sorted(collect_small(sized.selectExpr(*columns), "days"))]
-
-    def stage(self, days: Sequence[PlannedDay]) -> Staging:
-        """Write and seal the new daily folders.
-
-        Each is dated like the newest hourly file that went into it. A file that lands during the run is
-        thus still newer, and has its day redone next time.
-        """
-        if self.catalog.registry.topics:
+        columns = ["topic", "day", "action", "output_files", "newest_file", "source_modified_ms", "new_folders"]
+        days = sorted(collect_small(sized.selectExpr(*columns), "days"))
+        return CompactionPlan([PlannedDay(*row) for row in days], files)
+
+    def stage(self, plan: CompactionPlan) -> Staging:
+        """Write and seal the new daily folders, each dated like the newest hourly file that went into it."""
+        days = plan.days
+        if self.catalog.registry.topics or self.settings.schema_ids or self.settings.strict:
             _isolating_failures(self._choose_targets, days)
         if self.record_type is None:
             self._for_each_group(self._find_file_type, [day for day in days if not day.target], lambda day: day.topic)
-        staging = Staging.begin(self.destination)
-        self._for_each_group(partial(self._write, staging), days, lambda day: day.output_schema)
-        staged = {day.folder(): day.source_modified_ms for day in days if not day.error}
-        staging.seal(replace=staged, modified_ms=staged)
+        self._choose_keys([day for day in days if not day.error])
+        self._for_each_group(partial(self._inspect, plan), days, lambda day: day.treatment)
+
+        with Staging.begin(self.destination).discarded_on_failure() as staging:
+            write_days = partial(self._for_each_group, partial(self._write, plan, staging), days, lambda d: d.treatment)
+            concurrently(self.source.spark, [write_days, partial(self._record_sources, plan, staging)] if days else [])
+            staged = {self._daily_folder(day): day.source_modified_ms for day in days if not day.error}
+            staging.seal(replace=staged, modified_ms=staged)
         return staging
 
     @property
     def _layers(self) -> list[tuple[Store, str]]:
-        return [(self.source, HOURLY), (self.destination, DAILY)]
+        return [(self.source, self.source.layers.hourly), (self.destination, self.destination.layers.daily)]
+
+    def _daily_folder(self, day: PlannedDay) -> str:
+        return day.folder(self.destination.layers.daily)
 
     def _for_each_group(self, work: DayWork, days: Sequence[PlannedDay], key: Callable[[PlannedDay], Hashable]) -> None:
         """Do work, side by side, on each group of the days that have not failed yet."""
@@ -179,8 +212,10 @@ class CompactionJob:
         for day in days:
             day.file_type = found
 
-    def _registry_topic(self, folder_name: str) -> str:
-        named_alike = (topic for topic in self.catalog.registry.topics if topic.replace(".", "_") == folder_name)
+    def _topic_of(self, folder_name: str) -> str:
+        """The topic that a folder holds, whose name may have dots where the folder's has underscores."""
+        known = [*self.catalog.registry.topics, *self.settings.keys, *self.settings.schema_ids]
+        named_alike = (topic for topic in known if topic.replace(".", "_") == folder_name)
         return folder_name if self.catalog.registry.find(folder_name) else next(named_alike, folder_name)
 
     def _choose_targets(self, days: Sequence[PlannedDay]) -> None:
@@ -189,39 +224,81 @@ class CompactionJob:
         files = aggregate(newest, ["folder || '/' || file_name AS file_path"], schema_id="max(record._schema_id)")
         stated = dict(collect_small(files, "days"))
         for day in days:
-            topic = self._registry_topic(day.topic)
-            if topic in self.settings.schema_ids:
-                version = self.catalog.registry.by_id(topic, str(self.settings.schema_ids[topic]))
+            topic = self._topic_of(day.topic)
+            schema_id = str(self.settings.schema_ids.get(topic, stated.get(day.newest_file) or ""))
+            version = self.catalog.registry.find(topic, schema_id)
+            if version and version.schema:
+                day.target = version
+            elif topic in self.settings.schema_ids or self.settings.strict:
+                day.fail("unknown_schema", f"topic {topic!r} has no usable schema {schema_id!r}")
+
+    def _choose_keys(self, days: Sequence[PlannedDay]) -> None:
+        """Give each day its topic's key, whole or not at all: a part of it would take distinct records for copies."""
+        settings, own_fields = self.settings, StructType.fromDDL(_OWN_FIELDS)
+        for day in days:
+            schema = day.target.schema.spark_type if day.target else self.record_type or day.file_type
+            has_field = partial(field_type, schema if day.file_type else widest_type([schema, own_fields]))
+            own_key = settings.keys.get(self._topic_of(day.topic), settings.keys.get(day.topic))
+            fields = tuple(settings.key if own_key is None else own_key)
+            missing = [path for path in fields if not has_field(path)]
+            if not missing:
+                prefer = settings.prefer if settings.prefer and has_field(settings.prefer) else None
+                day.key = RecordKey(fields, keep_keyless=True, prefer=prefer, nested_nulls_differ=False)
+            elif len(missing) < len(fields) or own_key or settings.strict:
+                day.fail("bad_key", f"its schema lacks the key fields {', '.join(missing)}")
+
+    def _inputs(self, plan: CompactionPlan, days: Sequence[PlannedDay]) -> DataFrame:
+        """The daily ``folder`` and the ``record`` of what days with the same treatment are made from."""
+        daily_folders, key = tuple(map(self._daily_folder, days)), days[0].key
+        if daily_folders not in plan.opened:
+            registered = self.catalog.registry.record_types(self._topic_of(day.topic) for day in days)
+            declared = [self.record_type, days[0].file_type or StructType.fromDDL(_OWN_FIELDS)]
+            record_type = widest_type([*filter(None, declared), *registered])
+            if key.fields:
+                hourly_folders = [day.folder(self.source.layers.hourly) for day in days]
+                is_wanted = f"NOT (merged IS TRUE AND {key.is_keyless})"
             else:
-                version = self.catalog.registry.find(topic, stated.get(day.newest_file) or "")
-            day.target = version if version and version.schema else None
-
-    def _write(self, staging: Staging, days: Sequence[PlannedDay]) -> None:
-        """Stage days that have the same output schema."""
-        registered = self.catalog.registry.record_types(self._registry_topic(day.topic) for day in days)
-        own_fields = [] if days[0].file_type else [StructType.fromDDL(f"{ORIGIN}, {SCHEMA_ID}")]
-        record_type = widest_type(filter(None, [self.record_type, days[0].file_type, *registered, *own_fields]))
-        key = self.settings.key_for(record_type)
-        files = union_all(store.read(record_type, [day.folder(layer) for day in days]) for store, layer in self._layers)
-        rows = files.selectExpr(f"{_DAILY_FOLDER} AS folder", "record")
-
-        counts = {folder: numbers for folder, *numbers in collect_small(count_copies(rows, key), "days")}
-        kept, file_counts = deduplicate(rows, key), {day.folder(): day.output_files for day in days}
-        if target := days[0].target:
-            staging.write(self._converted(kept, days), file_counts, target.text)
-        else:
-            staging.write(kept, file_counts)
+                hourly_folders, is_wanted = [name for day in days for name in day.folders_with_new_files], "is_new"
+            hourly = with_columns(self.source.read(record_type, hourly_folders), file_path="folder || '/' || file_name")
+            listed = hourly.join(plan.files, "file_path").where(is_wanted).selectExpr("folder", "record")
+            rows = listed.union(self.destination.read(record_type, daily_folders).selectExpr("folder", "record"))
+            layer = literal(f"/{self.destination.layers.daily}/")
+            folder = f"concat({leading_segments('folder', 1)}, {layer}, right({leading_segments('folder', 5)}, 10))"
+            plan.opened[daily_folders] = with_columns(rows, folder=folder)
+        return plan.opened[daily_folders]
+
+    def _inspect(self, plan: CompactionPlan, days: Sequence[PlannedDay]) -> None:
+        """Count the days' records and find those that cannot be converted, from keys and schema ids alone."""
+        rows = self._inputs(plan, days)
+        checked = self._with_conversion(rows, days) if days[0].target else with_columns(rows, problem="string(NULL)")
+        found = {row[0]: row[1:] for row in collect_small(count_copies(checked, days[0].key, ["problem"]), "days")}
         for day in days:
-            day.counts = counts.get(day.folder(), day.counts)
+            *day.counts, problem = found.get(self._daily_folder(day), (0, 0, 0, None))
+            if problem and self.record_type:
+                day.target = None
+            elif problem:
+                day.fail("unconvertible", f"a record does not fit schema {day.target.schema_id}: {problem}")
+
+    def _write(self, plan: CompactionPlan, staging: Staging, days: Sequence[PlannedDay]) -> None:
+        kept = deduplicate(self._inputs(plan, days), days[0].key)
+        file_counts = {self._daily_folder(day): day.output_files for day in days}
+        if target := days[0].target:
+            converted = with_columns(self._with_conversion(kept, days), record="converted", origin="record._origin")
+            kept = with_record_fields(converted, _origin="origin", _schema_id="target_id")
+        staging.write(kept, file_counts, target and target.text)
 
-    def _converted(self, rows: DataFrame, days: Sequence[PlannedDay]) -> DataFrame:
-        """The rows in their days' schema. None is rejected, since the old files are about to be replaced."""
-        targets = [(day.folder(), day.target.topic, day.target.schema_id) for day in days]
+    def _with_conversion(self, rows: DataFrame, days: Sequence[PlannedDay]) -> DataFrame:
+        """Add each record as ``converted`` to its day's schema, that schema's ``target_id``, and any ``problem``."""
+        targets = [(self._daily_folder(day), day.target.topic, day.target.schema_id) for day in days]
         lookup = lookup_table(self.source.spark, targets, "folder string, topic string, target_id string")
-        versioned = with_columns(rows.join(lookup, "folder"), schema_id="record._schema_id", origin="record._origin")
+        versioned = with_columns(rows.join(lookup, "folder"), schema_id="record._schema_id")
         numbered, schemas = self.catalog.registry.with_schema_number(versioned)
-        record = conversion_to(days[0].target.schema, schemas, rows.schema["record"].dataType).record
-        return with_record_fields(with_columns(numbered, record=record), _origin="origin", _schema_id="target_id")
+        conversion = conversion_to(days[0].target.schema, schemas, rows.schema["record"].dataType)
+        return with_columns(numbered, converted=conversion.record, problem=conversion.problem)
+
+    def _record_sources(self, plan: CompactionPlan, staging: Staging) -> None:
+        rebuilt = lookup_table(self.source.spark, [(day.topic, day.day) for day in plan.days], "topic string, day date")
+        record_merged(staging, plan.files.join(rebuilt, ["topic", "day"]))
 
 
 def _isolating_failures(work: DayWork, days: Sequence[PlannedDay]) -> None:
@@ -234,12 +311,11 @@ def _isolating_failures(work: DayWork, days: Sequence[PlannedDay]) -> None:
             _isolating_failures(work, days[: len(days) // 2])
             _isolating_failures(work, days[len(days) // 2 :])
         else:
-            _log.error("could not compact %s: %s", days[0].folder(), error)
-            days[0].error = str(error)
+            days[0].fail("failed", str(error))
 
 
 def compact_table(
-    rows: DataFrame, destination: Store, key: RecordKey, input_bytes: int, sizing: FileSizing = FileSizing()
+    rows: DataFrame, destination: Store, key: RecordKey, input_bytes: int, sizing: FileSizing = _BY_BYTES_ALONE
 ) -> DataFrame:
     """Compact any rows of ``folder`` and ``record``, replacing those folders in the destination.
 

@@ -6,18 +6,20 @@ A store without a remover loses nothing. Its report then lists what its owner is
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
+from itertools import compress
 
 from pyspark.sql import DataFrame
 
-from logwharf.frames import collect_small, local_frame, with_columns
+from logwharf.frames import aggregate, collect_small, local_frame, with_columns
 from logwharf.functions.clock import DEFAULT_ZONE, local_day
-from logwharf.functions.paths import DAILY, HOURLY
 from logwharf.functions.sql import literal
 from logwharf.operators.retention import DailyRetention, HistoryRetention, HourlyRetention, judge_history
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.history import RunHistory
-from logwharf.sources.store import Store
+from logwharf.sources.merged_files import MERGED_FILES, day_files
+from logwharf.sources.store import DayFolder, Store
 
 _log = logging.getLogger(__name__)
 
@@ -31,22 +33,36 @@ def expire_daily(
     zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
     """Remove the daily folders past their topic's retention. Reports each as ``expired`` and ``deleted``."""
-    judged = retention.judge(_day_folders(store, DAILY), catalog, local_day(now, zone))
+    folders = _folder_table(store, daily=store.day_folders(store.layers.daily))
+    judged = retention.judge(folders, catalog, local_day(now, zone))
     return _remove(store, judged, "expired", simulate)
 
 
 def expire_hourly(
-    store: Store, now: datetime, retention: HourlyRetention, simulate: bool = False, zone: str = DEFAULT_ZONE
+    store: Store,
+    now: datetime,
+    retention: HourlyRetention,
+    simulate: bool = False,
+    zone: str = DEFAULT_ZONE,
+    daily_store: Store | None = None,
 ) -> DataFrame:
     """Remove the old hourly folders of compacted days. Reports each one's ``action`` and whether it was ``deleted``.
 
-    A day that is due but was never compacted is left alone and has an ``error``; the others go ahead.
+    The daily folders are looked for in ``daily_store``, by default in the store itself. A due day that was never
+    compacted, or has a file that its daily folder was not made from, is left alone and has an ``error``.
     """
-    judged = retention.judge(_day_folders(store, HOURLY, DAILY), local_day(now, zone))
-    report = with_columns(judged, error="IF(action = 'blocked', folder || ' is due but has no daily folder', NULL)")
+    daily_store, today = daily_store or store, local_day(now, zone)
+    hourly = store.day_folders(store.layers.hourly)
+    oldest = min((folder.day for folder in hourly), default=today)
+    daily = daily_store.day_folders(daily_store.layers.daily, store.topics(), oldest)
+    unmerged = _with_unmerged_files(store, daily_store, [one for one in hourly if one.day in retention.due_days(today)])
+    marks = local_frame(store.spark, [(folder, True) for folder in unmerged], "folder string, unmerged boolean")
+    judged = retention.judge(_folder_table(store, hourly=hourly, daily=daily).join(marks, "folder", "left"), today)
+    lack = "IF(has_daily, 'has files that were not compacted', 'has no daily folder')"
+    report = with_columns(judged, error=f"IF(action = 'blocked', folder || ' is due but ' || {lack}, NULL)")
     for row in collect_small(report.where("error IS NOT NULL"), "folders"):
         _log.error("%s", row.error)
-    return _remove(store, report, "action = 'delete'", simulate)
+    return _remove(store, report.drop("unmerged"), "action = 'delete'", simulate)
 
 
 def expire_history(history: RunHistory, retention: HistoryRetention, simulate: bool = False) -> DataFrame:
@@ -57,11 +73,20 @@ def expire_history(history: RunHistory, retention: HistoryRetention, simulate: b
     return _remove(history.folders, judged, "removed", simulate)
 
 
-def _day_folders(store: Store, *layers: str) -> DataFrame:
-    rows = [(*folder, folder.path) for layer in layers for folder in store.day_folders(layer)]
+def _folder_table(store: Store, **folders_by_layer: Sequence[DayFolder]) -> DataFrame:
+    rows = [(one.topic, layer, one.day, one.path) for layer, folders in folders_by_layer.items() for one in folders]
     return local_frame(store.spark, rows, "topic string, layer string, day date, folder string")
 
 
+def _with_unmerged_files(store: Store, daily_store: Store, days: Sequence[DayFolder]) -> list[str]:
+    """The hourly day folders that hold a data file which is missing from their daily folder's record."""
+    records = [daily_store.path(f"{day._replace(layer=daily_store.layers.daily).path}/{MERGED_FILES}") for day in days]
+    if not (recorded := list(compress(days, daily_store.files.for_each(daily_store.files.exists, records)))):
+        return []
+    unmerged = aggregate(day_files(store, daily_store, recorded).where("NOT merged"), ["day_folder"], files="count(*)")
+    return [row.day_folder for row in collect_small(unmerged, "folders")]
+
+
 def _remove(store: Store, judged: DataFrame, is_due: str, simulate: bool) -> DataFrame:
     acts = store.remover is not None and not simulate
     if acts:

@@ -1,4 +1,4 @@
-"""A day's upkeep of one store: ingest, compaction, hourly retention and daily retention, in that order."""
+"""A day's upkeep: ingest, compaction, hourly retention and daily retention, in that order."""
 
 from __future__ import annotations
 
@@ -27,15 +27,15 @@ class UpkeepReport:
 def run_upkeep(
     ingest: IngestJob, compaction: CompactionJob, hourly: HourlyRetention, daily: DailyRetention, now: datetime
 ) -> UpkeepReport:
-    """Run the four jobs on the ingest's destination, each on what the one before it left there.
+    """Run the four jobs, each on what the one before it left in the ingest's or the compaction's destination.
 
     The order matters: a day is compacted before its hours may go, and hours go while the daily folder that
     vouches for them still exists.
     """
-    store, zone = ingest.destination, ingest.settings.zone
+    store, daily_store, zone = ingest.destination, compaction.destination, ingest.settings.zone
     return UpkeepReport(
         ingest.run(now),
         compaction.run(local_day(now, zone)),
-        expire_hourly(store, now, hourly, zone=zone),
-        expire_daily(store, now, daily, ingest.catalog, zone=zone),
+        expire_hourly(store, now, hourly, zone=zone, daily_store=daily_store),
+        expire_daily(daily_store, now, daily, ingest.catalog, zone=zone),
     )

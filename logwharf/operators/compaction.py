@@ -36,23 +36,23 @@ class DayWindow:
 
 @dataclass(frozen=True)
 class FileSizing:
-    """One file for every started ``file_bytes`` of input, and at most ``max_files`` in a folder."""
+    """One file for every started ``file_bytes`` of input, and at most ``max_files`` in a folder, if that is set."""
 
     file_bytes: int = 1536 * 2**20
-    max_files: int = 24
+    max_files: int | None = 24
 
     def with_output_files(self, folders: DataFrame, catalog: Catalog | None = None) -> DataFrame:
         """Add ``output_files`` from ``input_bytes``, and whether the topic's own file count has ``overridden`` it."""
         fixed = (catalog or Catalog()).setting("file_count", "INT")
-        by_size = f"int(least(input_bytes DIV {self.file_bytes} + 1, {self.max_files}))"
+        by_size = f"int(least(input_bytes DIV {self.file_bytes} + 1, {literal(self.max_files)}))"
         return with_columns(folders, output_files=f"coalesce({fixed}, {by_size})", overridden=f"{fixed} IS NOT NULL")
 
 
-def day_states(files: DataFrame) -> DataFrame:
+def day_states(files: DataFrame, **measures: str) -> DataFrame:
     """For each day that has hourly files: what both layers hold, and the ``action`` that this calls for.
 
-    A day is to 'create' without daily files, to 'redo' if an hourly file is strictly newer than all of
-    them, and else to 'skip'. ``files`` may be a stream.
+    A day is to 'create' without daily files, to 'redo' if an hourly file ``is_new``, and else to 'skip'. Where the
+    files don't say that, one is new if it is strictly newer than all daily ones.
     """
     days = aggregate(
         files,
@@ -63,7 +63,9 @@ def day_states(files: DataFrame) -> DataFrame:
         source_files=f"count_if({IS_HOURLY})",
         source_modified_ms=f"unix_millis(max(modified_at) FILTER (WHERE {IS_HOURLY}))",
         daily_modified_ms=f"unix_millis(max(modified_at) FILTER (WHERE {IS_DAILY}))",
+        has_new_files="bool_or(is_new)" if "is_new" in files.columns else "boolean(NULL)",
+        **measures,
     )
     action = """CASE WHEN daily_modified_ms IS NULL THEN 'create'
-                     WHEN source_modified_ms > daily_modified_ms THEN 'redo' ELSE 'skip' END"""
+                     WHEN coalesce(has_new_files, source_modified_ms > daily_modified_ms) THEN 'redo' ELSE 'skip' END"""
     return with_columns(days.where("source_files > 0"), action=action)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from logwharf.frames import computed_once
-from logwharf.functions.paths import DAILY, HOURLY, is_visible_with_ending, leading_segments
+from logwharf.functions.paths import DAILY, HOURLY, Layers, is_visible_with_ending, leading_segments
 from logwharf.functions.sql import first_match, literal
 from logwharf.functions.text import byte_slice
 
@@ -16,30 +16,37 @@ _DATE_BYTES = len("yyyy/MM/dd")
 _DATE_SHAPE = r"\A(?!0000)\d{4}/\d\d/\d\d/"
 
 
-def with_day(rows: DataFrame, path: str) -> DataFrame:
+def with_day(rows: DataFrame, path: str, layers: Layers = Layers()) -> DataFrame:
     """Add the ``topic``, ``layer`` and ``day`` of the day folder that a path lies in; the day is null if in none.
 
-    This runs for every record of a table, so the parts are cut out by position rather than matched.
+    The layer is 'hourly' or 'daily' whatever its folder is called. This runs for every record of a table, so the
+    parts are cut out by position rather than matched.
     """
-    after_topic = byte_slice(path, "octet_length(topic)", len(f"/{HOURLY}/"))
-    layer = first_match((f"startswith({after_topic}, '/{name}/')", literal(name)) for name in (HOURLY, DAILY))
-    before_date = "octet_length(topic) + octet_length(layer) + 2"
+    after_topic = byte_slice(path, "octet_length(topic)", max(len(f"/{name}/".encode()) for name in layers))
+    roles = layers._asdict().items()
+    layer = first_match((f"startswith({after_topic}, {literal(f'/{name}/')})", literal(role)) for role, name in roles)
+    before_date = _bytes_before_date(layers)
     is_dated = f"topic <> '' AND {byte_slice(path, before_date, _DATE_BYTES + 1)} RLIKE {literal(_DATE_SHAPE)}"
     day = f"try_cast(replace({byte_slice(path, before_date, _DATE_BYTES)}, '/', '-') AS DATE)"
     layered = computed_once(computed_once(rows, topic=leading_segments(path, 1)), layer=layer)
     return computed_once(layered, day=f"IF({is_dated}, {day}, NULL)")
 
 
-def in_day_folders(rows: DataFrame) -> DataFrame:
+def in_day_folders(rows: DataFrame, layers: Layers = Layers()) -> DataFrame:
     """The rows whose ``day_folder`` really is one, with its ``topic``, ``layer`` and ``day``."""
-    return with_day(rows, "day_folder || '/'").where("day IS NOT NULL")
+    return with_day(rows, "day_folder || '/'", layers).where("day IS NOT NULL")
 
 
-def in_data_files(rows: DataFrame, ending: str = "avro") -> DataFrame:
+def in_data_files(rows: DataFrame, ending: str = "avro", layers: Layers = Layers()) -> DataFrame:
     """The rows whose ``file_path`` is a data file, with its ``day_folder``, ``topic``, ``layer`` and ``day``.
 
     A data file lies in a day folder, is not hidden and has the ending.
     """
-    placed = with_day(rows.where(is_visible_with_ending("file_path", ending)), "file_path").where("day IS NOT NULL")
-    day_folder = byte_slice("file_path", 0, f"octet_length(topic) + octet_length(layer) + {_DATE_BYTES + 2}")
-    return placed.selectExpr("*", f"{day_folder} AS day_folder")
+    placed = with_day(rows.where(is_visible_with_ending("file_path", ending)), "file_path", layers)
+    day_folder = byte_slice("file_path", 0, f"{_bytes_before_date(layers)} + {_DATE_BYTES}")
+    return placed.where("day IS NOT NULL").selectExpr("*", f"{day_folder} AS day_folder")
+
+
+def _bytes_before_date(layers: Layers) -> str:
+    hourly, daily = (len(f"/{name}/".encode()) for name in layers)
+    return f"octet_length(topic) + CASE WHEN {IS_HOURLY} THEN {hourly} WHEN {IS_DAILY} THEN {daily} END"

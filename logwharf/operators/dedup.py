@@ -17,21 +17,23 @@ from logwharf.operators.ordered import BLOCK_BITS, block_of, over, sum_before
 class RecordKey:
     """The fields, as dotted paths into the struct ``record``, on which two records are the same event.
 
-    Nulls equal nulls, but a null nested record differs from one whose key fields are null. With
-    ``keep_keyless``, records whose key fields are all null are no copies of each other. With no fields at
+    Nulls equal nulls; with ``nested_nulls_differ``, a null nested record still differs from one whose key fields are
+    null. With ``keep_keyless``, records whose key fields are all null are no copies of each other. With no fields at
     all, every record is kept. Of several copies, the one with the greatest field ``prefer`` stays, or else any.
     """
 
     fields: tuple[str, ...] = ()
     keep_keyless: bool = False
     prefer: str | None = None
+    nested_nulls_differ: bool = True
 
     @property
     def parts(self) -> list[str]:
         """The key as flat SQL expressions, which hash and sort faster than a nested struct."""
         paths = [tuple(field.split(".")) for field in self.fields]
         enclosing = sorted({path[:length] for path in paths for length in range(1, len(path))})
-        return [*map(self._field, paths), *(f"{self._field(path)} IS NULL" for path in enclosing)]
+        presence = [f"{self._field(path)} IS NULL" for path in enclosing if self.nested_nulls_differ]
+        return [*map(self._field, paths), *presence]
 
     @property
     def is_keyless(self) -> str:
@@ -80,15 +82,21 @@ def without_known_keys(rows: DataFrame, known: DataFrame, key: RecordKey) -> Dat
     return new.drop("record_key").unionByName(rows.where(key.is_keyless))
 
 
-def count_copies(rows: DataFrame, key: RecordKey) -> DataFrame:
-    """Per folder, from the key fields alone: ``records_in``, ``records_out`` and ``repeated_keys``."""
-    keys = aggregate(rows, [*_numbered(key.parts), "folder", f"{key.is_keyless} AS keyless"], copies="count(*)")
+def count_copies(rows: DataFrame, key: RecordKey, noted: Sequence[str] = ()) -> DataFrame:
+    """Per folder, from the key fields alone: ``records_in``, ``records_out`` and ``repeated_keys``.
+
+    Of each column that is ``noted``, the greatest value follows.
+    """
+    greatest = {name: f"max({name})" for name in noted}
+    groups = [*_numbered(key.parts), "folder", f"{key.is_keyless} AS keyless"]
+    keys = aggregate(rows, groups, copies="count(*)", **greatest)
     return aggregate(
         keys,
         ["folder"],
         records_in="sum(copies)",
         records_out="sum(IF(keyless, copies, 1))",
         repeated_keys="count_if(copies > 1 AND NOT keyless)",
+        **greatest,
     )
 
 

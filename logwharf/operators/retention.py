@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from logwharf.frames import aggregate, with_columns
 from logwharf.functions.paths import folder_depth, leading_segments, starts_hidden
 from logwharf.functions.sql import literal
+from logwharf.operators.compaction import DayWindow
 from logwharf.operators.day_folders import IS_DAILY, IS_HOURLY, with_day
 from logwharf.operators.ordered import with_sum_before
 from logwharf.sources.catalog import Catalog
@@ -45,15 +46,24 @@ class HourlyRetention:
     lookback_days: int = 30
     force: bool = False
 
+    def due_days(self, today: date) -> DayWindow:
+        """The days that are old enough to go and recent enough to be looked at."""
+        oldest = today - timedelta(min(self.lookback_days, (today - date.min).days))
+        return DayWindow(oldest, today - timedelta(self.keep_days + 1))
+
     def is_due(self, today: date) -> str:
-        """SQL for whether ``day`` is old enough to go and recent enough to be looked at."""
-        return f"(datediff({literal(today)}, day) BETWEEN {self.keep_days + 1} AND {self.lookback_days})"
+        """SQL for whether ``day`` is one of the ``due_days``."""
+        return self.due_days(today).holds_day
 
     def judge(self, folders: DataFrame, today: date) -> DataFrame:
-        """The hourly ones of the day folders, with ``has_daily`` and the ``action``: keep, delete or blocked."""
+        """The hourly ones of the day folders, with ``has_daily`` and the ``action``: keep, delete or blocked.
+
+        A day that is marked as having ``unmerged`` files is blocked like one without a daily folder.
+        """
+        compacted = "has_daily AND unmerged IS NOT TRUE" if "unmerged" in folders.columns else "has_daily"
         paired = with_columns(folders, has_daily=f"bool_or({IS_DAILY}) OVER (PARTITION BY topic, day)")
         action = f"""CASE WHEN NOT {self.is_due(today)} THEN 'keep'
-                          WHEN has_daily OR {literal(self.force)} THEN 'delete' ELSE 'blocked' END"""
+                          WHEN {compacted} OR {literal(self.force)} THEN 'delete' ELSE 'blocked' END"""
         return with_columns(paired.where(IS_HOURLY), action=action)
 
 

@@ -63,4 +63,4 @@ def landed(store: Store, *fields: str) -> DataFrame:
 def sum_up_days(store: Store, fields: str, folders: list[str] | None = None, **measures: str) -> DataFrame:
     """Measures over the declared fields of the records in each day folder, with its topic, layer and day."""
     records = store.read(fields, folders).selectExpr(f"{leading_segments('folder', 5)} AS day_folder", "record.*")
-    return in_day_folders(aggregate(records, ["day_folder"], **measures))
+    return in_day_folders(aggregate(records, ["day_folder"], **measures), store.layers)

@@ -19,13 +19,23 @@ from logwharf.plans.common import DAILY_FOLDER, GUID_KEY, TODAY, stored_records,
 from logwharf.sources.avro_files import avro_files
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.snapshot import restore_dated_files, restore_day_folders, restore_tree, with_record
-from logwharf.sources.store import Store
+from logwharf.sources.store import SCHEMA_ID, Store
 from logwharf.sources.tables import ACTIVITY_FIELDS, Tables
 from logwharf.sources.workspace import materialize
 
 NESTED_KEY = RecordKey(("header.member_id", "header.time", "entity.kind"))
+PER_TOPIC_SETTINGS = CompactionSettings(
+    key=GUID_KEY.fields,
+    keys={
+        "search_query": ("header.member_id", "header.time"),
+        "feed_update": ("header.guid", "entity.kind"),
+        "profile_edit": (),
+    },
+    schema_ids={"page_view_test": "404"},
+    days=0,
+    strict=True,
+)
 
-_SMALLEST_FILE_BYTES = 2 * 2**20
 _GUID_AND_TIME = "header struct<guid: binary, time: bigint>"
 _RECORDS_AND_GUIDS = {"records": "count(*)", "distinct_guids": "count(DISTINCT header.guid)"}
 _EVENT_SPAN = {"first_event_ms": "min(header.time)", "last_event_ms": "max(header.time)"}
@@ -37,10 +47,10 @@ def compaction_of(store: Store, catalog: Catalog, days: int = CompactionSettings
     return CompactionJob(store, store, settings, catalog, StructType.fromDDL(ACTIVITY_FIELDS))
 
 
-def _compact_on_every_core(rows: DataFrame, store: Store, key: RecordKey, input_bytes: int) -> DataFrame:
-    """Compact into files that are no larger than a core's share of the input, so that no folder holds up the rest."""
-    share = max(input_bytes // store.spark.sparkContext.defaultParallelism, _SMALLEST_FILE_BYTES)
-    return compact_table(rows, store, key, input_bytes, FileSizing(file_bytes=min(share, FileSizing.file_bytes)))
+def merging_of(source: Store, destination: Store) -> CompactionJob:
+    """The job that merges all days of a store of activity records into another one, keeping every record."""
+    record_type = StructType.fromDDL(ACTIVITY_FIELDS)
+    return CompactionJob(source, destination, CompactionSettings(days=0), record_type=record_type)
 
 
 def compaction_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,10 +104,10 @@ def compaction_restart_after_crash(spark: SparkSession, folder: str) -> DataFram
 
 def keyless_compaction_run(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all hourly files into daily folders of a new store, keeping every record, and describe those."""
-    tables, store = Tables(spark, folder), Store.scratch(spark)
-    hourly = stored_records(tables).where(IS_HOURLY)
-    rows = with_columns(with_record(hourly), folder=DAILY_FOLDER)
-    _compact_on_every_core(rows, store, RecordKey(), tables.size_bytes("landed_records"))
+    tables, source, store = Tables(spark, folder), Store.scratch(spark), Store.scratch(spark)
+    restore_day_folders(stored_records(tables).where(IS_HOURLY), source)
+    if failed := merging_of(source, store).run(TODAY).where("error IS NOT NULL").first():
+        raise RuntimeError(failed.error)
     files = layers.data_files_of(tables.read("landed_records")).where(IS_HOURLY)
     sources = aggregate(files, DAY, source_files="count(DISTINCT file_path)")
     contents = sum_up_days(store, _GUID_AND_TIME, **_RECORDS_AND_GUIDS, **_EVENT_SPAN).drop("day_folder", "layer")
@@ -105,6 +115,20 @@ def keyless_compaction_run(spark: SparkSession, folder: str) -> DataFrame:
     return sources.join(contents, list(DAY)).join(written, list(DAY))
 
 
+def per_topic_key_compaction(
+    spark: SparkSession, folder: str, settings: CompactionSettings = PER_TOPIC_SETTINGS
+) -> DataFrame:
+    """Compact all hourly files into a new store, each topic by its own key, and report each day's outcome."""
+    tables, source, destination = Tables(spark, folder), Store.scratch(spark), Store.scratch(spark)
+    restore_dated_files(stored_records(tables).where(IS_HOURLY), source)
+    catalog, record_type = Catalog(registry=tables.registry), StructType.fromDDL(ACTIVITY_FIELDS)
+    report = CompactionJob(source, destination, settings, catalog, record_type).run(TODAY)
+    held = sum_up_days(source, SCHEMA_ID, held="count(*)")
+    written = sum_up_days(destination, SCHEMA_ID, written="count(*)")
+    days = report.join(held, list(DAY)).join(written, list(DAY), "left")
+    return days.selectExpr(*DAY, "outcome", "held AS records_in", "written AS records_out", "repeated_keys").fillna(0)
+
+
 def late_arrival_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge late hourly records into a copy of the daily folders, and say where each merged event came from."""
     stored, store = stored_records(Tables(spark, folder)), Store.scratch(spark)
@@ -152,7 +176,7 @@ def custom_key_compaction(spark: SparkSession, folder: str) -> DataFrame:
     year = "coalesce(lpad(string(year(l_shipdate)), 4, '0'), 'undated')"
     rows = items.selectExpr(f"{year} AS folder", f"{struct_of(items.columns)} AS record")
     order_line = RecordKey(("l_orderkey", "l_linenumber"))
-    counts = _compact_on_every_core(rows, store, order_line, tables.size_bytes("lineitem"))
+    counts = compact_table(rows, store, order_line, tables.size_bytes("lineitem"))
     written = aggregate(store.read("l_orderkey bigint"), ["folder"], written="count(*)")
     return counts.join(written, "folder").selectExpr(
         "folder", "records_in", "written AS records_out", "repeated_keys", "records_in - written AS removed"

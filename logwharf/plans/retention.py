@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logwharf.frames import aggregate, union_all
+from logwharf.functions.paths import Layers, day_folder
 from logwharf.functions.sql import literal
 from logwharf.functions.text import lower_hex
 from logwharf.jobs.expire import expire_daily, expire_hourly
 from logwharf.jobs.upkeep import run_upkeep
 from logwharf.operators import layers
-from logwharf.operators.day_folders import DAY
+from logwharf.operators.day_folders import DAY, IS_HOURLY
 from logwharf.operators.retention import (
     DEFAULT_HISTORY_QUOTA,
     DailyRetention,
@@ -22,7 +24,7 @@ from logwharf.operators.retention import (
     judge_history,
 )
 from logwharf.plans.common import GLOBAL_RETENTION_DAYS, MAX_AGE_HOURS, NOW, TODAY, stored_records, sum_up_days
-from logwharf.plans.compaction import compaction_of
+from logwharf.plans.compaction import compaction_of, merging_of
 from logwharf.plans.ingest import UNLIMITED, new_installation
 from logwharf.sources.catalog import AVRO
 from logwharf.sources.snapshot import restore_dated_files, restore_day_folders
@@ -33,6 +35,7 @@ from logwharf.sources.workspace import Workspace, materialize, write_table
 HISTORY_QUOTAS = (DEFAULT_HISTORY_QUOTA, 2000)
 
 _DAY_FOLDER = ["topic", "layer", "day"]
+_WHAT_WAS_DONE = "CASE WHEN deleted THEN 'deleted' WHEN action = 'blocked' THEN 'blocked' ELSE 'kept' END"
 
 
 def storage_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,9 +88,8 @@ def hourly_retention_run(spark: SparkSession, folder: str) -> DataFrame:
     tables, store = Tables(spark, folder), Store.scratch(spark)
     restore_day_folders(stored_records(tables), store)
     report = expire_hourly(store, NOW, HourlyRetention())
-    action = "CASE WHEN deleted THEN 'deleted' WHEN action = 'blocked' THEN 'blocked' ELSE 'kept' END AS action"
     folders = _before_and_after(tables, store).join(report, _DAY_FOLDER)
-    return folders.selectExpr(*DAY, action, "records_before", "records_after")
+    return folders.selectExpr(*DAY, f"{_WHAT_WAS_DONE} AS action", "records_before", "records_after")
 
 
 def run_history_cleanup(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +112,33 @@ def ingest_compact_expire_cycle(spark: SparkSession, folder: str) -> DataFrame:
     run_upkeep(ingest, compaction, HourlyRetention(), DailyRetention(GLOBAL_RETENTION_DAYS), NOW)
     measures = {"records": "count(*)", "distinct_guids": "count(DISTINCT header.guid)"}
     return sum_up_days(store, "header struct<guid: binary>", **measures).selectExpr(*_DAY_FOLDER, *measures)
+
+
+def repeated_upkeep_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a separate daily store complete while the hourly files arrive in three deliveries, with their old times.
+
+    A compaction follows each delivery. Retention runs just before the last one, where it must spare the days that
+    have new files, and again after it. Reports what both stores then hold of each day.
+    """
+    names = Layers(hourly="incoming", daily="merged")
+    source, destination = Store.scratch(spark, layers=names), Store.scratch(spark, layers=names)
+    hourly = stored_records(Tables(spark, folder)).where(IS_HOURLY)
+    expire = partial(expire_hourly, source, NOW, HourlyRetention(), daily_store=destination)
+    compactions = []
+    for delivery in range(3):
+        restore_dated_files(hourly.where(f"crc32(binary(file_path)) % 3 = {delivery}"), source)
+        if delivery == 2:
+            first_retention = expire()
+        compactions.append(merging_of(source, destination).run(TODAY))
+    expire()
+
+    contents = {"daily_records": "count(*)", "distinct_guids": "count(DISTINCT header.guid)"}
+    report = aggregate(union_all(compactions), DAY, builds="int(count_if(error IS NULL))")
+    for account in (
+        first_retention.selectExpr(*DAY, f"{_WHAT_WAS_DONE} AS first_retention"),
+        sum_up_days(source, SCHEMA_ID, source_records="count(*)"),
+        sum_up_days(destination, "header struct<guid: binary>", **contents),
+    ):
+        report = report.join(account.drop("day_folder", "layer"), list(DAY), "left")
+    daily_folder = f"{day_folder('topic', names.daily, 'day')} AS folder"
+    return report.selectExpr(*DAY, daily_folder, "builds", "first_retention", "source_records", *contents).fillna(0)

@@ -10,13 +10,11 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
-_TASKS_PER_CORE = 4
-_SMALLEST_TASK_BYTES = 2 * 2**20
 
 _override_lock = threading.Lock()
 _override_users: Counter[tuple[int, str]] = Counter()
@@ -37,13 +35,14 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+def session_setting(spark: SparkSession, key: str, value: object, unless_set: bool = False) -> Iterator[None]:
     """Change a session setting for a block. Threads may share it: the first sets it, the last restores it."""
     override = (id(spark), key)
     with _override_lock:
         if not _override_users[override]:
             _overridden_values[override] = spark.conf.get(key, None)
-            spark.conf.set(key, str(value))
+            if not unless_set or _overridden_values[override] is None:
+                spark.conf.set(key, str(value))
         _override_users[override] += 1
     try:
         yield
@@ -57,22 +56,3 @@ def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, before)
-
-
-@contextmanager
-def using_every_core(rows: DataFrame) -> Iterator[None]:
-    """Have adaptive execution cut the rows' shuffles finely enough for all cores, where their input is small.
-
-    Left alone it would give a hot folder, or hundreds of tiny ones, to one task for being few bytes. With a
-    large input the session's own partition size stands.
-    """
-    spark, target = rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = max(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
-    share = max(input_bytes // (_TASKS_PER_CORE * spark.sparkContext.defaultParallelism), _SMALLEST_TASK_BYTES)
-    usual = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(target))
-    with (
-        session_setting(spark, target, min(share, usual)),
-        session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"),
-    ):
-        yield

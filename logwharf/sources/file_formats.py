@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from logwharf.frames import lookup_table
 from logwharf.functions.text import byte_slice
-from logwharf.session import using_every_core
+from logwharf.session import session_setting
 from logwharf.sources.filesystem import file_system
 
 _FOLDER_COLUMN = "_folder"
@@ -25,9 +25,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoreFormat(Protocol):
-    """What a store needs of a file format."""
+    """What a store needs of a file format. One that ``keeps_fields`` stores more of a record than its text."""
 
     ending: str
+    keeps_fields: bool
 
     def for_schema(self, schema_text: str) -> StoreFormat:
         """This format for records of a registered Avro schema, which its files may be able to carry."""
@@ -80,6 +81,7 @@ class FileFormat:
     ending: str
     options: Mapping[str, str] = field(default_factory=dict)
     gathers_folders: bool = True
+    keeps_fields: bool = True
 
     def for_schema(self, schema_text: str) -> FileFormat:
         return self
@@ -107,7 +109,8 @@ class FileFormat:
         else:
             rows = rows.selectExpr(*columns)
         writer = rows.selectExpr(f"folder AS {_FOLDER_COLUMN}", "record.*").write.partitionBy(_FOLDER_COLUMN)
-        with using_every_core(rows):
+        # A folder costs a file however few its bytes, so writing tasks are not merged just for being small.
+        with session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k", unless_set=True):
             writer.format(self.source).options(**file_system(spark, path).write_options, **options).save(path)
 
     def _write_options(self, rows: DataFrame) -> Mapping[str, str]:
@@ -146,4 +149,4 @@ def text_files(delimiter: str = "\n", codec: str = "deflate") -> FileFormat:
     if not delimiter:
         raise ValueError("text files need a delimiter, or their records could not be told apart")
     endings = {"none": "txt", "deflate": "deflate", "snappy": "snappy", "gzip": "gz"}
-    return _TextFiles("text", endings[codec], {"lineSep": delimiter, "compression": codec})
+    return _TextFiles("text", endings[codec], {"lineSep": delimiter, "compression": codec}, keeps_fields=False)

@@ -6,6 +6,8 @@ Deleting is left out on purpose: see ``Workspace``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import NamedTuple
 
@@ -31,6 +33,11 @@ class HadoopFileSystem:
         self.hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self.hadoop = self.hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def for_each[Item, Result](self, call: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+        """Make independent calls to the file system side by side, and return their results in order."""
+        with ThreadPoolExecutor(self.concurrent_calls) as pool:
+            return list(pool.map(call, items))
+
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         return self.hadoop.makeQualified(self.hadoop_path(path)).toString().rstrip("/")

@@ -8,7 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, Row
 
-from logwharf.frames import aggregate, collect_small, pin_if_small
+from logwharf.frames import aggregate, collect_small, pinned
 from logwharf.functions.clock import HOUR_MS, floor_to
 from logwharf.functions.messages import APPENDED_MS, PARTITION
 from logwharf.functions.sql import one_of
@@ -40,8 +40,10 @@ class LogTable:
         self._index: DataFrame | None = None
 
     def bounds(self, topics: Sequence[str]) -> DataFrame:
+        """Each partition's bounds, and the number of its ``messages``."""
         self._index = None
-        return aggregate(self._hours(topics), PARTITION, earliest="min(earliest)", latest="max(latest)")
+        measures = {"earliest": "min(earliest)", "latest": "max(latest)", "messages": "sum(messages)"}
+        return aggregate(self._hours(topics), PARTITION, **measures)
 
     def read(self, ranges: DataFrame, topics: Sequence[str]) -> DataFrame:
         ranges = ranges.selectExpr(*PARTITION, "start_offset", "end_offset")
@@ -55,8 +57,9 @@ class LogTable:
         """The offsets that each partition received in each hour, as of the last time bounds were asked for."""
         if self._index is None or not self._indexed_topics.issuperset(topics):
             wanted, hour = self.messages.where(one_of("topic", topics)), f"{floor_to(APPENDED_MS, HOUR_MS)} AS hour_ms"
-            hours = aggregate(wanted, [*PARTITION, hour], earliest="min(msg_offset)", latest="max(msg_offset) + 1")
-            self._index, self._indexed_topics = pin_if_small(hours), frozenset(topics)
+            measures = {"earliest": "min(msg_offset)", "latest": "max(msg_offset) + 1", "messages": "count(*)"}
+            hours = aggregate(wanted, [*PARTITION, hour], **measures)
+            self._index, self._indexed_topics = pinned(hours), frozenset(topics)
         return self._index.where(one_of("topic", topics))
 
 

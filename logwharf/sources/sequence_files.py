@@ -20,7 +20,6 @@ _HADOOP_CODECS = {
     "deflate": "org.apache.hadoop.io.compress.DefaultCodec",
     "snappy": "org.apache.hadoop.io.compress.SnappyCodec",
 }
-_SMALLEST_SPLIT_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -35,6 +34,7 @@ class SequenceFiles:
     codec: str = "none"
     file_bytes: int = 256 * 2**20
     ending: str = "seq"
+    keeps_fields: bool = False
 
     def for_schema(self, schema_text: str) -> SequenceFiles:
         return self
@@ -47,22 +47,22 @@ class SequenceFiles:
             files = self._files_by_size(pairs) if files is None else files
             owners = [folder for folder, count in files.items() for _ in range(count)]
             if owners:
-                numbered = with_file_number(pairs.selectExpr("*", "xxhash64(event_ms, value) AS spread"), files)
+                spread = "xxhash64(spark_partition_id(), event_ms, value) AS spread"
+                numbered = with_file_number(pairs.selectExpr("*", spread), files)
                 self._save(numbered.repartitionById(len(owners), "file_number").select("event_ms", "value"), path)
         finally:
             pairs.unpersist()
         system = file_system(rows.sparkSession, path)
-        for name in system.names(path):
-            if name.startswith("part-"):
-                directory = directory_of_folder(owners[int(name.rpartition("-")[2])])
-                system.rename(f"{path}/{name}", f"{path}/{directory}/{name}-{uuid.uuid4().hex}.{self.ending}")
+
+        def sort_in(name: str) -> None:
+            directory = directory_of_folder(owners[int(name.rpartition("-")[2])])
+            system.rename(f"{path}/{name}", f"{path}/{directory}/{name}-{uuid.uuid4().hex}.{self.ending}")
+
+        system.for_each(sort_in, [name for name in system.names(path) if name.startswith("part-")])
 
     def _files_by_size(self, pairs: DataFrame) -> dict[str, int]:
-        """Files of ``file_bytes``, or smaller ones where that would leave cores idle."""
-        sizes = dict(collect_small(aggregate(pairs, ["folder"], size="sum(octet_length(value))"), "folders"))
-        share_of_a_core = sum(sizes.values()) // pairs.sparkSession.sparkContext.defaultParallelism
-        file_bytes = min(self.file_bytes, max(share_of_a_core, _SMALLEST_SPLIT_BYTES))
-        return {folder: size // file_bytes + 1 for folder, size in sizes.items()}
+        sizes = collect_small(aggregate(pairs, ["folder"], size="sum(octet_length(value))"), "folders")
+        return {folder: size // self.file_bytes + 1 for folder, size in sizes}
 
     def _save(self, pairs: DataFrame, path: str) -> None:
         spark = pairs.sparkSession

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from logwharf.frames import aggregate, collect_small, with_columns
-from logwharf.functions.paths import file_name_of, parent_folder, starts_hidden
+from logwharf.frames import aggregate, collect_small, lookup_table, with_columns
+from logwharf.functions.paths import day_folder, file_name_of, parent_folder, starts_hidden
 from logwharf.functions.sql import identifier, literal, named_struct
+from logwharf.operators.day_folders import IS_HOURLY
 from logwharf.sources.file_formats import folder_of_directory
-from logwharf.sources.staging import write_folders
+from logwharf.sources.staging import changing, write_folders
 from logwharf.sources.store import UNPUBLISHED, Store
 from logwharf.sources.workspace import Workspace
 
@@ -26,23 +27,30 @@ def with_record(snapshot: DataFrame) -> DataFrame:
 
 def restore_day_folders(stored: DataFrame, store: Store) -> None:
     """Write stored records into their day folders, in as few files as their size allows."""
-    write_folders(store, with_columns(with_record(stored), folder="day_folder"))
+    write_folders(store, with_columns(with_record(stored), folder=_day_folder_in(store)))
 
 
 def restore_dated_files(stored: DataFrame, store: Store) -> None:
     """Write stored records into their day folders, keeping what compaction decides by.
 
-    The files of a folder are merged only within a schema version, and dated like the newest of them.
+    The files of a day are merged only within a schema version. Each version gets a folder, which is dated like its
+    newest file and sorts among the others as that file's path did.
     """
-    rows = with_columns(with_record(stored), folder="concat(day_folder, '/schema-', hex(schema_id), '-*')")
-    newest = aggregate(rows, ["topic", "day", "folder"], modified_at="max(file_modified_at)")
+    version, newest = ["day_folder", "schema_id"], "max(struct(file_modified_at AS at, file_path))"
+    versions = aggregate(stored, [*version, "topic", "layer", "day"], newest=newest)
+    place = "row_number() OVER (PARTITION BY topic, day ORDER BY newest, schema_id)"
     # File systems keep milliseconds, so times that differ by less are spread out to keep their order.
-    rank = "dense_rank() OVER (PARTITION BY topic, day ORDER BY modified_at)"
-    spread = "rank + max(unix_millis(modified_at) - rank) OVER (PARTITION BY topic, day ORDER BY modified_at)"
-    times = dict(collect_small(with_columns(newest, rank=rank).selectExpr("folder", spread), "files"))
+    rank = "dense_rank() OVER (PARTITION BY topic, day ORDER BY newest.at)"
+    spread = "rank + max(unix_millis(newest.at) - rank) OVER (PARTITION BY topic, day ORDER BY newest.at)"
+    folder = f"{_day_folder_in(store)} || '/' || lpad(string({place}), 6, '0')"
+    placed = with_columns(with_columns(versions, rank=rank), folder=folder, modified_ms=spread)
+    dated = collect_small(placed.selectExpr(*version, "folder", "modified_ms"), "folders")
+
     # No file is dated ahead of the clock, so that whatever is written next is newer.
-    ahead_ms = max(0, max(times.values(), default=0) - time.time_ns() // 1_000_000)
-    _write_named_files(rows, store, {name: modified_ms - ahead_ms for name, modified_ms in times.items()})
+    ahead_ms = max(0, max((row.modified_ms for row in dated), default=0) - time.time_ns() // 1_000_000)
+    folders = lookup_table(store.spark, dated, "day_folder string, schema_id string, folder string")
+    with changing(store, modified_ms={row.folder: row.modified_ms - ahead_ms for row in dated}) as staging:
+        staging.write(with_record(stored).join(folders, version))
 
 
 def restore_tree(snapshot: DataFrame, store: Store) -> None:
@@ -55,21 +63,35 @@ def restore_tree(snapshot: DataFrame, store: Store) -> None:
     folder = rf"regexp_replace({parent_folder('file_path')}, r'\A/|\A\z|(?<![^/])\.(?=\.?(/|\z))', '_')"
     name = f"""concat(regexp_replace({folder} || '/', '/+', '/'), IF({starts_hidden(file_name)}, '.', ''), '*',
                       IF(endswith(file_path, {literal(store.format.ending)}), '', '.tmp'))"""
-    _write_named_files(with_columns(with_record(snapshot), folder=name), store, {})
+    _write_named_files(with_columns(with_record(snapshot), folder=name), store)
+
+
+def _day_folder_in(store: Store) -> str:
+    hourly, daily = (day_folder("topic", layer, "day") for layer in store.layers)
+    return f"IF({IS_HOURLY}, {hourly}, {daily})"
+
 
+def _write_named_files(rows: DataFrame, store: Store) -> None:
+    """Write rows whose ``folder`` is the path of their files, with ``*`` for the name that Spark chooses.
 
-def _write_named_files(rows: DataFrame, store: Store, modified_ms: Mapping[str, int]) -> None:
-    """Write rows whose ``folder`` is the path of their files, with ``*`` for the name that Spark chooses."""
-    workspace = Workspace(store.spark, store.path(UNPUBLISHED), "restore")
+    Folders move whole, the shallow ones first. Only the files that get another name are moved one by one.
+    """
+    workspace, files = Workspace(store.spark, store.path(UNPUBLISHED), "restore"), store.files
     written = workspace.path("files")
     store.format.write(rows, written)
-    for directory in store.files.names(written, folders_only=True):
-        pattern = folder_of_directory(directory)
+    directories = {folder_of_directory(name): f"{written}/{name}" for name in files.names(written, folders_only=True)}
+
+    def move(pattern: str) -> None:
         before, _, after = pattern.rpartition("*")
-        for name in store.files.names(f"{written}/{directory}"):
-            target = store.path(before + name + after)
-            store.files.rename(f"{written}/{directory}/{name}", target)
-            if pattern in modified_ms:
-                store.files.set_modified(target, modified_ms[pattern])
+        if pattern.endswith("/*") and not files.exists(store.path(before[:-1])):
+            files.rename(directories[pattern], store.path(before[:-1]))
+        for name in files.names(directories[pattern]):
+            files.rename(f"{directories[pattern]}/{name}", store.path(before + name + after))
+
+    def turn(pattern: str) -> tuple[bool, int]:
+        return not pattern.endswith("/*"), pattern.count("/")
+
+    for _, patterns in groupby(sorted(directories, key=turn), turn):
+        files.for_each(move, patterns)
     workspace.remove(workspace.root)
     store.remove_if_empty(UNPUBLISHED)

@@ -11,7 +11,6 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -43,6 +42,7 @@ class Staging:
         self.record_types: list[StructType] = []
         self._files = store.files
         self._written: list[Workspace] = []
+        self._attached: dict[str, Workspace] = {}
         self._workspace: Workspace | None = None
 
     @classmethod
@@ -67,26 +67,37 @@ class Staging:
 
         Calls may run side by side; one that fails adds nothing.
         """
-        self._write_part(self.store.format.for_schema(schema_text) if schema_text else self.store.format, rows, files)
+        file_format = self.store.format.for_schema(schema_text) if schema_text else self.store.format
+        self._written.append(self._write_part(file_format, rows, files))
         self.record_types.append(rows.schema["record"].dataType)
 
     def quarantine(self, entries: DataFrame) -> None:
         """Add rows, with all their columns, to the store's quarantine, which is Parquet in any store."""
-        self._write_part(PARQUET, entries.selectExpr(f"'{QUARANTINE}' AS folder", "struct(*) AS record"))
+        rows = entries.selectExpr(f"'{QUARANTINE}' AS folder", "struct(*) AS record")
+        self._written.append(self._write_part(PARQUET, rows))
 
-    def _write_part(self, file_format: StoreFormat, rows: DataFrame, files: Mapping[str, int] | None = None) -> None:
+    def attach(self, name: str, rows: DataFrame) -> None:
+        """Put rows of ``folder`` and ``record`` as a hidden Parquet table into the written folders that they name."""
+        self._attached[name] = self._write_part(PARQUET, rows)
+
+    def _write_part(
+        self, file_format: StoreFormat, rows: DataFrame, files: Mapping[str, int] | None = None
+    ) -> Workspace:
         part = Workspace(self.store.spark, self.path, "part")
         try:
             file_format.write(rows, part.path("files"), files)
         except Exception:
             part.remove(part.root)
             raise
-        self._written.append(part)
+        return part
 
     def written_folders(self) -> dict[str, list[str]]:
         """For each folder written so far, the directories that hold its files."""
+        return self._directories(self._written)
+
+    def _directories(self, parts: Iterable[Workspace]) -> dict[str, list[str]]:
         directories: dict[str, list[str]] = {}
-        for output in (part.path("files") for part in self._written):
+        for output in (part.path("files") for part in parts):
             for name in self._files.names(output):
                 if (folder := folder_of_directory(name)) is not None:
                     directories.setdefault(folder, []).append(f"{output}/{name}")
@@ -98,14 +109,22 @@ class Staging:
         Folders in ``replace`` lose what they hold now, even if nothing was written for them; all others
         gain files. ``modified_ms`` dates the new files of the folders that it names.
         """
-        staged = {}
-        for folder, (directory, *others) in self.written_folders().items():
+        written = self.written_folders()
+        attached = {name: self._directories([part]) for name, part in self._attached.items()}
+
+        def assemble(folder: str) -> str:
+            directory, *others = written[folder]
             for other in others:
                 self._move_files(other, directory)
             if modified_ms and folder in modified_ms:
                 for name in self._files.names(directory):
                     self._files.set_modified(f"{directory}/{name}", modified_ms[folder])
-            staged[folder] = directory.removeprefix(f"{self.path}/")
+            for name, tables in attached.items():
+                for table in tables.get(folder, ()):
+                    self._files.rename(table, f"{directory}/{name}")
+            return directory.removeprefix(f"{self.path}/")
+
+        staged = dict(zip(written, self._files.for_each(assemble, written)))
         replaced = set(replace)
         changes = {folder: [staged.get(folder), folder in replaced] for folder in sorted({*staged, *replaced})}
         for folder in changes:
@@ -132,8 +151,7 @@ class Staging:
         """
         if self.finished:
             return {}
-        with ThreadPoolExecutor(self._files.concurrent_calls) as pool:
-            errors = zip(self.folders, pool.map(self._try_publish, self.folders))
+        errors = zip(self.folders, self._files.for_each(self._try_publish, self.folders))
         failures = {folder: error for folder, error in errors if error}
         if not all(may_keep_old and self._was_left_as_it_is(folder) for folder in failures):
             raise PublishError(failures)
@@ -202,8 +220,8 @@ class Staging:
             raise
 
     def _remove_own_folders(self) -> None:
-        while self._written:
-            part = self._written.pop()
+        while self._written or self._attached:
+            part = self._written.pop() if self._written else self._attached.popitem()[1]
             part.remove(part.root)
         if self._workspace:
             self._workspace.remove(self.path)
@@ -218,11 +236,13 @@ class Staging:
 
 
 @contextmanager
-def changing(store: Store, replace: Iterable[str] = ()) -> Iterator[Staging]:
+def changing(
+    store: Store, replace: Iterable[str] = (), modified_ms: Mapping[str, int] | None = None
+) -> Iterator[Staging]:
     """A staging to write to within a block. It is sealed and published if the block succeeds."""
     with Staging.begin(store).discarded_on_failure() as staging:
         yield staging
-        staging.seal(replace)
+        staging.seal(replace, modified_ms)
     staging.publish()
 
 

@@ -7,11 +7,13 @@ import re
 from collections.abc import Callable, Iterable
 from contextlib import AbstractContextManager
 from datetime import date
+from itertools import chain, compress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from logwharf.functions.paths import Layers
 from logwharf.session import session_setting
 from logwharf.sources.file_formats import PARQUET, StoreFormat
 from logwharf.sources.filesystem import file_system
@@ -49,23 +51,31 @@ class Store:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, file_format: StoreFormat = PARQUET, remover: Remover | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        file_format: StoreFormat = PARQUET,
+        remover: Remover | None = None,
+        layers: Layers = Layers(),
     ):
+        if layers.hourly == layers.daily or not all(re.fullmatch("[^/._][^/]*", name) for name in layers):
+            raise ValueError(f"{layers} are not two different names of visible folders")
         self.spark = spark
         self.files = file_system(spark, root)
         self.root = self.files.qualified(root)
         self.format = file_format
         self.remover = remover
+        self.layers = layers
 
     @classmethod
-    def inside(cls, workspace: Workspace, file_format: StoreFormat = PARQUET) -> Store:
+    def inside(cls, workspace: Workspace, file_format: StoreFormat = PARQUET, layers: Layers = Layers()) -> Store:
         """A new store in a workspace of this run, where folders can therefore be deleted."""
-        return cls(workspace.spark, workspace.path("store"), file_format, workspace.remove)
+        return cls(workspace.spark, workspace.path("store"), file_format, workspace.remove, layers)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, file_format: StoreFormat = PARQUET) -> Store:
+    def scratch(cls, spark: SparkSession, file_format: StoreFormat = PARQUET, layers: Layers = Layers()) -> Store:
         """A new store in the shared folder that lasts as long as the application."""
-        return cls.inside(Workspace.scratch(spark, "store"), file_format)
+        return cls.inside(Workspace.scratch(spark, "store"), file_format, layers)
 
     def path(self, folder: str) -> str:
         """The full path of a folder. Names come from data, so one that could leave the store is refused."""
@@ -77,16 +87,27 @@ class Store:
         """The folders at the root that hold topics or tables."""
         return [name for name in self.files.names(self.root, folders_only=True) if name not in _OWN_FOLDERS]
 
-    def day_folders(self, layer: str) -> list[DayFolder]:
-        """The day folders of one layer of all visible topics. Their number follows the calendar, not the data."""
-        found = [f"{topic}/{layer}" for topic in self.topics() if not topic.startswith((".", "_"))]
-        for digits in (4, 2, 2):
-            found = [
-                f"{folder}/{name}"
-                for folder in found
-                for name in self.files.names(self.path(folder), folders_only=True)
-                if re.fullmatch(f"[0-9]{{{digits}}}", name)
-            ]
+    def day_folders(
+        self, layer: str, topics: Iterable[str] | None = None, first: date = date.min, last: date = date.max
+    ) -> list[DayFolder]:
+        """The day folders from ``first`` to ``last`` in a layer, by its name, of some or all visible topics.
+
+        Only the years and months of those days are listed, so the work follows the calendar, not the data.
+        """
+
+        def dated_children(folder: str) -> list[str]:
+            digits = 4 if folder.count("/") == 1 else 2
+            names = self.files.names(self.path(folder), folders_only=True)
+            return [f"{folder}/{name}" for name in names if re.fullmatch(f"[0-9]{{{digits}}}", name)]
+
+        def is_wanted(folder: str) -> bool:
+            beginning = "-".join(folder.split("/")[2:])
+            return first.isoformat()[: len(beginning)] <= beginning <= last.isoformat()
+
+        topics = self.topics() if topics is None else topics
+        found = [f"{topic}/{layer}" for topic in topics if not topic.startswith((".", "_"))]
+        for _ in ("years", "months", "days"):
+            found = list(filter(is_wanted, chain.from_iterable(self.files.for_each(dated_children, found))))
         folders = []
         for topic, _, *numbers in (folder.split("/") for folder in found):
             try:
@@ -107,18 +128,23 @@ class Store:
         """Types that together have all the fields of some files."""
         return self.format.record_types(self.spark, self._patterns(files))
 
-    def listing(self, folders: Iterable[str] | None = None, with_content: bool = False) -> DataFrame:
-        """``file_path``, ``size_bytes`` and ``modified_at`` of the visible files; none is opened but for content."""
+    def listing(self, folders: Iterable[str] | None = None) -> DataFrame:
+        """``file_path``, ``size_bytes`` and ``modified_at`` of the visible files; none is opened."""
         with self._few_listing_tasks():
             files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
             files = files.load(self._patterns(folders))
         file_path = f"substring(path, {len(self.root) + 2}) AS file_path"
-        columns = [file_path, "length AS size_bytes", "modificationTime AS modified_at"]
-        return files.selectExpr(*columns, *(["content"] if with_content else []))
+        return files.selectExpr(file_path, "length AS size_bytes", "modificationTime AS modified_at")
+
+    def read_table(self, columns: str | StructType, folders: Iterable[str]) -> DataFrame:
+        """Like ``read``, for the jobs' own tables, which are Parquet in any store."""
+        with self._few_listing_tasks():
+            return PARQUET.read(self.spark, self.root, self._patterns(folders), columns)
 
-    def quarantine(self, columns: str | StructType) -> DataFrame:
-        """The given columns of the messages that runs into this store have set aside."""
-        return PARQUET.read(self.spark, self.root, self._patterns([QUARANTINE]), columns).selectExpr("record.*")
+    def quarantine(self, columns: str | StructType | None = None) -> DataFrame:
+        """The messages that runs into this store have set aside. Without columns, there must be some."""
+        columns = columns or PARQUET.record_types(self.spark, self._patterns([QUARANTINE]))[0]
+        return self.read_table(columns, [QUARANTINE]).selectExpr("record.*")
 
     def remove(self, folder: str) -> bool:
         """Hand a folder to the remover, if there is one, and fail if it is still there afterwards."""
@@ -142,8 +168,9 @@ class Store:
             parent = parent.rpartition("/")[0]
 
     def _patterns(self, folders: Iterable[str] | None) -> list[str]:
-        paths = map(self.path, self.topics() if folders is None else folders)
-        return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths if self.files.exists(path)]
+        paths = list(map(self.path, self.topics() if folders is None else folders))
+        present = compress(paths, self.files.for_each(self.files.exists, paths))
+        return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in present]
 
     def _few_listing_tasks(self) -> AbstractContextManager:
         """Spark lists many folders with one task each, where one task per core does."""

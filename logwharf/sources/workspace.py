@@ -23,12 +23,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """A new, uniquely named folder under a parent."""
+    """A new folder under a parent. Its name is the label, made ``unique``, or else one that must still be free."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
+    def __init__(self, spark: SparkSession, parent: str, label: str, unique: bool = True):
         self.spark = spark
         self._files = file_system(spark, parent)
-        self.root = f"{self._files.qualified(parent)}/{label}-{uuid.uuid4().hex}"
+        self.root = f"{self._files.qualified(parent)}/{label}" + (f"-{uuid.uuid4().hex}" if unique else "")
+        if self._files.exists(self.root):
+            raise FileExistsError(self.root)
         self._files.make_folder(self.root)
 
     @classmethod

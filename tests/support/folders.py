@@ -5,6 +5,7 @@ from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
+from logwharf.functions.paths import Layers
 from logwharf.sources.file_formats import PARQUET
 from logwharf.sources.store import Store
 from logwharf.sources.workspace import Workspace
@@ -14,8 +15,8 @@ class Crash(BaseException):
     """Stands for the death of the process: no handler in the library catches it."""
 
 
-def owned_store(spark, parent, file_format=PARQUET):
-    return Store.inside(Workspace(spark, str(parent), "test"), file_format)
+def owned_store(spark, parent, file_format=PARQUET, layers=Layers()):
+    return Store.inside(Workspace(spark, str(parent), "test"), file_format, layers)
 
 
 def local_path(store):

@@ -1,17 +1,23 @@
 import json
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
 from logwharf.frames import local_frame
-from logwharf.jobs.compact import CompactionJob, CompactionSettings, merge_into_days
+from logwharf.functions.paths import Layers
+from logwharf.jobs.compact import CompactionJob, CompactionSettings, compact_table, merge_into_days
+from logwharf.jobs.expire import expire_hourly
 from logwharf.jobs.export import export_in_schema
+from logwharf.operators.compaction import FileSizing
 from logwharf.operators.dedup import RecordKey, deduplicate
+from logwharf.operators.retention import HourlyRetention
+from logwharf.plans.common import NOW
 from logwharf.sources.avro_files import avro_files
 from logwharf.sources.catalog import Catalog, Topic
 from logwharf.sources.file_formats import JSON_LINES, PARQUET
 from logwharf.sources.registry import SchemaRegistry, SchemaVersion
-from logwharf.sources.staging import write_folders
+from logwharf.sources.staging import Staging, write_folders
 from logwharf.sources.store import DayFolder
 from tests.support.folders import Crash, crash_at_rename, files_in, local_path, owned_store
 from tests.support.model import TODAY
@@ -82,7 +88,70 @@ def test_files_are_counted_by_size_up_to_the_cap_unless_the_topic_fixes_them(spa
         add(store, folder("hourly", topic=topic), *range(300))
     settings, catalog = CompactionSettings(file_bytes=1, max_files=3), Catalog([Topic("fixed", file_count=5)])
     CompactionJob(store, store, settings, catalog).run(TODAY)
-    assert [len(store.files.names(store.path(folder("daily", topic=topic)))) for topic in ("t", "fixed")] == [3, 5]
+    assert [store.listing([folder("daily", topic=topic)]).count() for topic in ("t", "fixed")] == [3, 5]
+
+
+@pytest.mark.parametrize(("cores", "full_files"), [(2, 0), (8, 0), (2, 29)])
+def test_the_files_of_a_table_follow_its_bytes_alone(spark, tmp_path, cores, full_files):
+    store, input_bytes = owned_store(spark, tmp_path), int((full_files + 0.5) * FileSizing.file_bytes)
+    with patch.object(type(spark.sparkContext), "defaultParallelism", cores):
+        compact_table(rows(spark, "all", *range(2000)), store, RecordKey(("id",)), input_bytes)
+    assert len(files_in(store)) == full_files + 1
+
+
+@pytest.mark.parametrize("settings", [CompactionSettings(), BY_ID], ids=["no key", "records without the key"])
+def test_redoing_a_day_leaves_each_record_once(spark, tmp_path, settings):
+    store = owned_store(spark, tmp_path)
+    for delivery in ([1, 2, None], [3], [4, None]):
+        add(store, folder("hourly"), *delivery)
+        CompactionJob(store, store, settings).run(TODAY)
+    assert ids(store, folder("daily")) == [1, 2, 3, 4, None, None]
+
+
+def test_a_daily_folder_of_another_tool_gains_only_the_newer_files(spark, tmp_path):
+    store = owned_store(spark, tmp_path)
+    for layer, number in [("hourly", 1), ("daily", 1), ("hourly", 2)]:
+        add(store, folder(layer), number)
+    CompactionJob(store, store).run(TODAY)
+    assert ids(store, folder("daily")) == [1, 2]
+
+
+def test_a_file_that_is_written_early_and_published_late_is_merged_before_its_day_can_expire(spark, tmp_path):
+    source, destination = (owned_store(spark, tmp_path, layers=Layers("in", "out")) for _ in range(2))
+    job, slow_writer = CompactionJob(source, destination, CompactionSettings(days=0)), Staging.begin(source)
+    slow_writer.write(rows(spark, folder("in", 20), 1))
+    slow_writer.seal()
+    add(source, folder("in", 20), 2)
+    plan = job.plan(TODAY)
+    slow_writer.publish()
+    job.stage(plan).publish()
+    assert ids(destination, folder("out", 20)) == [2]
+
+    assert expire_hourly(source, NOW, HourlyRetention(), daily_store=destination).first().action == "blocked"
+    assert actions(job.run(TODAY)) == [("t", "redo", 2, 2, 0)]
+    assert expire_hourly(source, NOW, HourlyRetention(), daily_store=destination).first().deleted
+    assert (files_in(source), ids(destination, folder("out", 20))) == ({}, [1, 2])
+
+
+def test_a_key_applies_whole_or_not_at_all(spark, tmp_path):
+    store = owned_store(spark, tmp_path)
+    for topic in ("a_own", "misspelt", "none", "partial"):
+        add(store, folder("hourly", topic=topic), 1, 1, 2)
+    settings = CompactionSettings(["header.guid", "text"], keys={"a.own": ["id"], "misspelt": ["di"], "none": []})
+    report = CompactionJob(store, store, settings).run(TODAY).collect()
+    outcomes = [(row.outcome, row.error is None, ids(store, folder("daily", topic=row.topic))) for row in report]
+    failed = ("bad_key", False, [])
+    assert outcomes == [("compacted", True, [1, 2]), failed, ("compacted", True, [1, 1, 2]), failed]
+
+
+def test_an_unknown_schema_or_a_record_that_cannot_be_converted_fails_only_its_own_days(spark, tmp_path):
+    store, days = owned_store(spark, tmp_path), [(1, "t_x", "2"), (0, "t_x", "1"), (0, "u", "1")]
+    records = [(folder("hourly", *day), {"id": 1, "_schema_id": version}) for *day, version in days]
+    write_folders(store, local_frame(spark, records, "folder string, record struct<id: int, _schema_id: string>"))
+    settings = CompactionSettings(schema_ids={"t.x": "1", "u": "404"})
+    report = CompactionJob(store, store, settings, Catalog(registry=REGISTRY)).run(TODAY)
+    assert [row.outcome for row in report.collect()] == ["unconvertible", "compacted", "unknown_schema"]
+    assert [found.path for found in store.day_folders("daily")] == [folder("daily", 0, "t_x")]
 
 
 def test_a_day_with_an_unreadable_file_is_reported_and_the_others_are_compacted(spark, tmp_path):
@@ -115,7 +184,10 @@ def test_a_day_is_written_in_the_schema_of_its_newest_file(spark, tmp_path):
         record_type = REGISTRY.by_id("t.x", schema_id).schema.spark_type.add("_schema_id", "string").simpleString()
         row = (folder("hourly", days_ago, "t_x"), records[schema_id] | {"_schema_id": schema_id})
         write_folders(store, local_frame(spark, [row], f"folder string, record {record_type}"))
-    CompactionJob(store, store, BY_ID, Catalog(registry=REGISTRY)).run(TODAY)
+    # Newer records can only be written in the old schema if the field that they lack is optional there.
+    optional = record_schema("R", ("id", "int"), ("gone", ["null", "string"], None), OLD["fields"][2].values())
+    registry = SchemaRegistry([SchemaVersion("t.x", "1", json.dumps(optional)), REGISTRY.latest("t.x")])
+    CompactionJob(store, store, BY_ID, Catalog(registry=registry)).run(TODAY)
 
     def written(days_ago):
         files = spark.read.parquet(store.path(folder("daily", days_ago, "t_x")))

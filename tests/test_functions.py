@@ -5,12 +5,13 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql.types import StructType
 
-from logwharf.frames import broadcast_if_small, collect_small, local_frame
+from logwharf.frames import SMALL_TABLE_SETTING, broadcast_if_small, collect_small, local_frame
 from logwharf.functions.clock import HOUR_MS, MINUTE_MS, epoch_ms, minute_text, wall_clock, zoned_bucket
 from logwharf.functions.paths import escaped_name, hour_folder, is_hidden, parent_folder
 from logwharf.functions.sql import literal, typed_literal
 from logwharf.functions.strict_json import strict_object
 from logwharf.functions.text import integer, matches_any
+from logwharf.functions.time_text import parsed_ms
 from logwharf.operators.day_folders import with_day
 from logwharf.session import session_setting
 from tests.support import model
@@ -102,15 +103,30 @@ def test_strict_json_agrees_with_python_on_damaged_documents(spark):
     assert [text for text, ok in zip(texts, accepted) if ok != is_object(text)] == []
 
 
-def test_a_side_is_broadcast_only_within_its_bound(spark):
-    side = spark.range(10)
-    assert "broadcast" in broadcast_if_small(side, max_rows=10)._jdf.queryExecution().analyzed().toString()
-    assert broadcast_if_small(side, max_rows=9) is side
+@pytest.mark.parametrize(
+    ("pattern", "fitting", "misfits"),
+    [
+        ("yyyy-MM-dd'T'HH:mm:ssXXX", "2024-11-04T09:15:02-08:00", ["2024-11-04t17:15:02Z", "+12024-11-04T17:15:02Z"]),
+        ("yyyy-MM-dd'T'HH:mm:ss[.SSS]X", "2024-11-04T17:15:02.0Z", ["2024-11-31T17:15:02Z", "2024-11-04T17:15:02Z\n"]),
+        ("d MMM yyyy 'at' h:mm:ss a", "4 Nov 2024 at 6:15:02 PM", ["4 Nov 2024 at 18:15:02 PM", "", None]),
+    ],
+)
+def test_a_time_must_wholly_fit_its_pattern(spark, pattern, fitting, misfits):
+    found = evaluate(spark, parsed_ms("x", pattern, "Europe/Berlin"), [fitting, *misfits])
+    assert found == [epoch_ms(datetime(2024, 11, 4, 17, 15, 2, tzinfo=UTC)), *[None] * len(misfits)]
+
+
+@pytest.mark.parametrize("bound", [9, 10])
+def test_a_side_is_broadcast_only_within_its_bound_and_else_kept_as_a_table(spark, bound):
+    with session_setting(spark, SMALL_TABLE_SETTING, bound):
+        side = broadcast_if_small(spark.range(10))
+    is_broadcast = "broadcast" in side._jdf.queryExecution().analyzed().toString()
+    assert (is_broadcast, not side.inputFiles(), side.count()) == (bound == 10, bound == 10, 10)
 
 
 def test_collecting_more_than_the_bound_fails(spark):
-    with pytest.raises(ValueError, match="more than 3 folders"):
-        collect_small(spark.range(4), "folders", max_rows=3)
+    with session_setting(spark, SMALL_TABLE_SETTING, 3), pytest.raises(ValueError, match="more than 3 folders"):
+        collect_small(spark.range(4), "folders")
 
 
 def test_a_session_setting_is_restored_by_the_last_user(spark):

@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from logwharf.frames import local_frame
+from logwharf.session import session_setting
 from logwharf.sources import store as store_module
 from logwharf.sources.avro_files import avro_files, container_headers
 from logwharf.sources.file_formats import JSON_LINES, PARQUET, text_files
@@ -60,6 +61,24 @@ def test_avro_files_state_their_codec(spark, tmp_path):
     assert [(row.folder, row.codec) for row in container_headers(store).collect()] == [("t", "snappy")]
 
 
+def test_a_header_of_any_length_is_read_without_loading_its_file(spark, tmp_path):
+    store, long_name = Store(spark, str(tmp_path / "a root é%20"), avro_files()), "field" * 9000
+    write_folders(store, spark.range(1000).selectExpr("'t' AS folder", f"struct(id AS {long_name}) AS record"))
+    (local_path(store) / "t" / "other.avro").write_text("no container file, and made up for the test")
+    with session_setting(spark, "spark.sql.sources.binaryFile.maxLength", 10):
+        other, written = container_headers(store).sort("file_path").collect()[:2]
+    assert other.schema_text is None and long_name in written.schema_text
+
+
+@pytest.mark.parametrize("cores", [2, 8])
+def test_the_number_of_sequence_files_follows_their_bytes_not_the_cores(spark, tmp_path, cores):
+    text = "struct(repeat(sha2(string(id), 256), 16) AS record_text) AS record"
+    with patch.object(type(spark.sparkContext), "defaultParallelism", cores):
+        store = Store(spark, str(tmp_path), SequenceFiles(file_bytes=3 * 2**20))
+        write_folders(store, spark.range(4096).selectExpr("'t' AS folder", "id AS event_ms", text))
+    assert len(files_in(store)) == 2
+
+
 def test_each_folder_gets_the_number_of_files_asked_for(spark, tmp_path):
     staging, many = Staging.begin(owned_store(spark, tmp_path)), [str(number) for number in range(400)]
     staging.write(
@@ -72,9 +91,9 @@ def test_each_folder_gets_the_number_of_files_asked_for(spark, tmp_path):
 
 def test_a_hot_folder_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
     store, folder = owned_store(spark, tmp_path), "IF(id % 1000 = 0, 'small', 'hot') AS folder"
-    write_folders(
-        store, spark.range(0, 200_000, 1, 8).selectExpr(folder, "struct(sha2(string(id), 256) AS a) AS record")
-    )
+    records = spark.range(0, 200_000, 1, 8).selectExpr(folder, "struct(sha2(string(id), 256) AS a) AS record")
+    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m"):
+        write_folders(store, records)
     files = Counter(path.partition("/")[0] for path in files_in(store))
     assert files["hot"] > 1 and files["small"] == 1
 
