@@ -9,24 +9,26 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from logwharf.functions.clock import local_day
 from logwharf.installation import Installation
 from logwharf.jobs.backfill import BackfillJob
-from logwharf.jobs.bulk_load import bulk_load, read_lines
+from logwharf.jobs.bulk_load import append_to_topic, bulk_load, read_lines
 from logwharf.jobs.expire import expire_daily, expire_history, expire_hourly
-from logwharf.jobs.publish_audit import publish_audit
-from logwharf.jobs.replay import replay_errors
+from logwharf.jobs.replay import replay_errors, reported_stretches
 from logwharf.jobs.upkeep import run_upkeep
 from logwharf.operators.offsets import partition_bounds
 from logwharf.operators.outcomes import topic_counters
+from logwharf.operators.reports import timing_report
 from logwharf.plans import all_queries
 from logwharf.session import build_session
 from logwharf.settings import Settings, SettingsError
+from logwharf.sources.filesystem import file_system
 from logwharf.sources.history import SUCCEEDED
-from logwharf.sources.workspace import Workspace, write_table
+from logwharf.sources.workspace import write_table
 from logwharf.streaming.landing import start_landing
 from logwharf.streaming.sinks import StoreSink
 
@@ -59,7 +61,8 @@ def _stream(site: Installation, options: argparse.Namespace) -> Reports:
 def _replay(site: Installation, options: argparse.Namespace) -> Reports:
     """try the quarantined messages again"""
     errors = site.store.quarantine("run_name string, topic string, partition_id bigint, msg_offset bigint")
-    outcomes = replay_errors(errors, site.tables.log, site.load_catalog(), site.store, site.settings.ingest.landing)
+    landing = partial(site.settings.ingest.landing, layer=site.store.layers.hourly)
+    outcomes = replay_errors(errors, reported_stretches(site.log, errors), site.load_catalog(), site.store, landing)
     return [outcomes.groupBy("topic", "outcome").count()]
 
 
@@ -70,8 +73,8 @@ def _compact(site: Installation, options: argparse.Namespace) -> Reports:
 
 def _expire_hourly(site: Installation, options: argparse.Namespace) -> Reports:
     """list the hourly folders that are due"""
-    settings = site.settings
-    report = expire_hourly(site.store, options.now, settings.hourly_retention, zone=settings.ingest.zone)
+    retention, zone = site.settings.hourly_retention, site.settings.ingest.zone
+    report = expire_hourly(site.store, options.now, retention, zone=zone, daily_store=site.daily_store)
     return [report.where("action <> 'keep'")]
 
 
@@ -95,18 +98,23 @@ def _upkeep(site: Installation, options: argparse.Namespace) -> Reports:
 
 
 def _publish_audit(site: Installation, options: argparse.Namespace) -> Reports:
-    """send a run's audit counts to the broker, or without one to an outbox table in the state folder"""
+    """send a run's audit counts, once, to the broker, or without one to an outbox table in the state folder"""
     if not (run_name := options.run or max(site.history.names(SUCCEEDED), default=None)):
         raise SettingsError("no run has succeeded yet")
-    counts = site.history.count_files(run_name)
-    report = Workspace(site.spark, site.state("audit"), run_name)
-    send = site.broker.send if site.broker else lambda messages: write_table(messages, report.path("outbox"))
-    return [publish_audit(counts, send, report.root, site.settings.audit).selectExpr("*", "'unreadable' AS error")]
+    return [site.publisher.publish(site.history.count_files(run_name)).selectExpr("*", "'unreadable' AS error")]
+
+
+def _timings(site: Installation, options: argparse.Namespace) -> Reports:
+    """report where the time of each succeeded run went"""
+    tasks = timing_report(site.history.task_reports(), site.history.runs())
+    return [site.history.phase_times().join(tasks, "run_name", "full").sort("run_name")]
 
 
 def _bulk_load(site: Installation, options: argparse.Namespace) -> Reports:
-    """load a folder of text files, line by line, into a new log table"""
+    """load a folder of text files, line by line, into a topic of a new or an existing log table"""
     lines = read_lines(site.spark, options.folder)
+    if file_system(site.spark, options.output).exists(options.output):
+        return [append_to_topic(lines, options.topic, options.output, options.now, options.partitions)]
     return [partition_bounds(bulk_load(lines, options.topic, options.output, options.now, options.partitions))]
 
 
@@ -143,10 +151,11 @@ def _parser() -> argparse.ArgumentParser:
     command("expire-history", _expire_history)
     command("upkeep", _upkeep)
     command("publish-audit", _publish_audit).add_argument("--run", help="by default the newest that succeeded")
+    command("timings", _timings)
     load = command("bulk-load", _bulk_load)
     for name in ("folder", "topic", "output"):
         load.add_argument(name)
-    load.add_argument("--partitions", type=int, default=8)
+    load.add_argument("--partitions", type=int, default=8, help="for a topic that has none yet")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("output")

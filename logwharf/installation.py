@@ -7,14 +7,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logwharf.functions.paths import Layers
 from logwharf.jobs.compact import CompactionJob
 from logwharf.jobs.ingest import IngestJob
+from logwharf.jobs.publish_audit import AuditPublisher
 from logwharf.settings import Settings
 from logwharf.sources.broker import Broker
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.history import RunHistory
+from logwharf.sources.message_log import MessageLog
 from logwharf.sources.store import Store
 from logwharf.sources.tables import TABLE_COLUMNS, Tables
+from logwharf.streaming.sources import table_stream
 
 
 @dataclass(frozen=True)
@@ -30,12 +34,16 @@ class Installation:
 
     @cached_property
     def store(self) -> Store:
-        return Store(self.spark, self.settings.paths.require("store"), self.settings.files.file_format)
+        return self._store_at(self.settings.paths.require("store"))
 
     @cached_property
     def daily_store(self) -> Store:
         root = self.settings.paths.daily_store
-        return Store(self.spark, root, self.settings.files.file_format) if root else self.store
+        return self._store_at(root) if root else self.store
+
+    def _store_at(self, root: str) -> Store:
+        layers = Layers(self.settings.paths.hourly_layer, self.settings.paths.daily_layer)
+        return Store(self.spark, root, self.settings.files.file_format, layers=layers)
 
     @cached_property
     def history(self) -> RunHistory:
@@ -46,6 +54,15 @@ class Installation:
         broker = self.settings.broker
         return Broker(self.spark, broker.servers, broker.client) if broker.servers else None
 
+    @property
+    def log(self) -> MessageLog:
+        return self.broker or self.tables.log_table
+
+    @property
+    def publisher(self) -> AuditPublisher:
+        """Sends audit events to the broker, or without one to outbox tables in the state folder."""
+        return AuditPublisher(self.spark, self.state("audit"), self.settings.audit, self.broker and self.broker.send)
+
     def state(self, name: str) -> str:
         """The folder in which one job keeps its state."""
         return f"{self.settings.paths.require('state')}/{name}"
@@ -58,8 +75,8 @@ class Installation:
         return tables.catalog if tables.exists("schema_versions") else tables.settings
 
     def ingest_job(self, kind: type[IngestJob] = IngestJob) -> IngestJob:
-        log = self.broker or self.tables.log_table
-        return kind(log, self.load_catalog(), self.store, self.history, self.settings.ingest)
+        parts = self.log, self.load_catalog(), self.store, self.history
+        return kind(*parts, self.settings.ingest, publisher=self.publisher)
 
     def compaction_job(self) -> CompactionJob:
         return CompactionJob(self.store, self.daily_store, self.settings.compaction, self.load_catalog())
@@ -68,4 +85,5 @@ class Installation:
         """The broker's topics, or else the files that appear in the folder of the table ``log_messages``."""
         if self.broker:
             return self.broker.stream(self.settings.ingest.allow, self.settings.broker.max_messages_per_batch)
-        return self.spark.readStream.schema(TABLE_COLUMNS["log_messages"]).parquet(self.tables.path("log_messages"))
+        folder, columns = self.tables.path("log_messages"), TABLE_COLUMNS["log_messages"]
+        return table_stream(self.spark, folder, columns, self.settings.stream.batch_bytes)

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from logwharf.formats.avro_schema import widest_type
 from logwharf.frames import aggregate, broadcast_if_small, collect_small, lookup_table, with_columns
 from logwharf.functions.messages import PARTITION
-from logwharf.functions.paths import HOURLY
 from logwharf.jobs.ingest import IngestJob
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.staging import Staging
@@ -45,7 +44,7 @@ class BackfillJob(IngestJob):
         names = {folder.partition("/")[0] for folder in staging.written_folders()} - {QUARANTINE}
         older_types = catalog.registry.record_types(catalog.known_topics)
         record_type = widest_type([*staging.record_types, *older_types, StructType.fromDDL(ORIGIN)])
-        stored = self.destination.read(record_type, [f"{name}/{HOURLY}" for name in names])
+        stored = self.destination.read(record_type, [f"{name}/{self.destination.layers.hourly}" for name in names])
         origins = stored.selectExpr("folder", "record", "record._origin.*")
         marked = with_columns(
             origins.join(broadcast_if_small(plan), list(PARTITION), "left"),

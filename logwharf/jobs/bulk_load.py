@@ -6,10 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwharf.frames import with_columns
+from logwharf.frames import aggregate, collect_small, lookup_table, with_columns
 from logwharf.functions.clock import epoch_ms
 from logwharf.functions.sql import literal
 from logwharf.operators.ordered import BLOCK_BITS, block_of, with_sum_before
+from logwharf.sources.filesystem import file_system
+from logwharf.sources.tables import TABLE_COLUMNS
 from logwharf.sources.workspace import materialize, write_table
 
 _FILE_POOLS = 2**14
@@ -61,3 +63,20 @@ def as_messages(
 def bulk_load(lines: DataFrame, topic: str, path: str, now: datetime, partitions: int = 8) -> DataFrame:
     """Write the lines as a new log table that the ingest jobs can read, and return it."""
     return write_table(as_messages(lines, topic, partitions, now), path)
+
+
+def append_to_topic(lines: DataFrame, topic: str, path: str, now: datetime, partitions: int = 1) -> DataFrame:
+    """Add the lines to a topic of an existing log table, in new files, so that the next ingest run reads them.
+
+    They continue the offsets of the partitions that the topic has; one without messages gets so many, from offset 0.
+    Nothing else may write to the topic meanwhile. Returns each ``partition_id`` with the ``start_offset`` of the lines.
+    """
+    spark = lines.sparkSession
+    held = spark.read.schema(TABLE_COLUMNS["log_messages"]).parquet(path).where(f"topic = {literal(topic)}")
+    ends = sorted(collect_small(aggregate(held, ["partition_id"], latest="max(msg_offset) + 1"), "partitions"))
+    places = [(place, *end) for place, end in enumerate(ends or [(number, 0) for number in range(partitions)])]
+    starts = lookup_table(spark, places, "place bigint, partition_id bigint, start_offset bigint")
+    dealt = as_messages(lines, topic, len(places), now).withColumnRenamed("partition_id", "place").join(starts, "place")
+    messages = with_columns(dealt, msg_offset="start_offset + msg_offset").select(held.columns)
+    messages.write.options(**file_system(spark, path).write_options).mode("append").parquet(path)
+    return starts.drop("place")

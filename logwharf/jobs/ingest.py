@@ -4,30 +4,32 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwharf.frames import broadcast_if_small, distinct_values, union_all
+from logwharf.frames import aggregate, pinned, union_all, with_columns
 from logwharf.functions.clock import DEFAULT_ZONE, HOUR_MS, MINUTE_MS, epoch_ms
-from logwharf.functions.messages import PARTITION, POSITION
+from logwharf.functions.messages import PARTITION
+from logwharf.functions.paths import HOURLY
+from logwharf.functions.sql import literal
 from logwharf.jobs.landing import Landing
+from logwharf.jobs.publish_audit import AuditPublisher
+from logwharf.jobs.pull import FIRST_SLICE_OFFSETS, SLICE_OFFSETS, Pull, PullLimits
 from logwharf.operators.audit import count_events, with_audit_source
-from logwharf.operators.offsets import merge_offsets, plan_offsets, slice_of
-from logwharf.operators.outcomes import partition_counters, with_outcome
+from logwharf.operators.offsets import merge_offsets, plan_offsets
+from logwharf.operators.outcomes import error_summary, partition_counters
 from logwharf.operators.partitioning import by_ad_table, by_hour, by_topic_settings
-from logwharf.operators.pull_limits import corruption_stops, cut_ranges, fresh_times, open_file_stops, window_stops
 from logwharf.operators.topics import select_topics
 from logwharf.sources.catalog import PAYLOAD_FORMATS, Catalog
 from logwharf.sources.count_files import write_count_files
-from logwharf.sources.history import FAILED, RUNNING, SUCCEEDED, RunHistory
+from logwharf.sources.history import FAILED, RUNNING, SUCCEEDED, RunHistory, start_of
 from logwharf.sources.message_log import MessageLog
 from logwharf.sources.staging import Staging
-from logwharf.sources.store import Store
-from logwharf.sources.workspace import materialize
+from logwharf.sources.store import ORIGIN, QUARANTINE, Store
 
 _log = logging.getLogger(__name__)
 
@@ -46,12 +48,16 @@ class IngestSettings:
         pull_hours: end it after this much event time.
         max_open_files: end it once its records have opened this many files.
         max_minutes: start no further slice after this long, and commit what was landed.
-        slices: the parts into which every range is divided, to be decoded and cached one after the other.
-            By default 8 under a time limit and else 1; more bound what a huge backlog needs of local disks.
+        slice_offsets: how many offsets of each partition are decoded and cached at a time, whatever the backlog.
+        first_slice_offsets: under one of the three limits above, slices begin this narrow and grow.
+        time_patterns: for some JSON topics, a datetime pattern that replaces their time format.
         route_ads: fan ad server topics out to the ad tables instead of landing them by topic.
+        bucket_folders: give each user bucket of those tables' hours a folder, and so files, of its own.
         topic_partitioning: file by each topic's own partition width and zone instead of hours in ``zone``.
         audit_minutes: the period of the audit counts; 0 writes none.
         ignore_all_sources: audit every topic without servers and services.
+        publish_audit: end each run by publishing its counts, through the job's ``publisher``.
+        manifest: end each run by reading back what it published, and store that as its manifest.
     """
 
     allow: Sequence[str] = ()
@@ -64,12 +70,17 @@ class IngestSettings:
     pull_hours: float | None = None
     max_open_files: int | None = None
     max_minutes: float | None = None
-    slices: int | None = None
+    slice_offsets: int = SLICE_OFFSETS
+    first_slice_offsets: int = FIRST_SLICE_OFFSETS
+    time_patterns: Mapping[str, str] = field(default_factory=dict)
     route_ads: bool = False
+    bucket_folders: bool = True
     topic_partitioning: bool = False
     zone: str = DEFAULT_ZONE
     audit_minutes: int = 10
     ignore_all_sources: bool = False
+    publish_audit: bool = False
+    manifest: bool = False
 
     def selected(self, spark: SparkSession, catalog: Catalog) -> Catalog:
         """The part of the catalog that is to be read: decodable topics that the formats and patterns let through."""
@@ -81,11 +92,50 @@ class IngestSettings:
         """The least event time that is still landed."""
         return None if self.max_age_hours is None else epoch_ms(now - timedelta(hours=self.max_age_hours))
 
-    def landing(self, catalog: Catalog) -> Landing:
-        """The built-in decoders with the partitioners that these settings choose."""
-        by_topic = partial(by_topic_settings, catalog=catalog)
-        partitioner = by_topic if self.topic_partitioning else partial(by_hour, zone=self.zone)
-        return Landing.standard(catalog, partitioner, partial(by_ad_table, zone=self.zone) if self.route_ads else None)
+    def landing(self, catalog: Catalog, layer: str = HOURLY) -> Landing:
+        """The built-in decoders with the partitioners that these settings choose, into the layer of that name."""
+        by_topic = partial(by_topic_settings, catalog=catalog, layer=layer)
+        partitioner = by_topic if self.topic_partitioning else partial(by_hour, zone=self.zone, layer=layer)
+        by_table = partial(by_ad_table, zone=self.zone, layer=layer, bucket_folders=self.bucket_folders)
+        timed = catalog.with_time_patterns(self.time_patterns)
+        return Landing.standard(timed, partitioner, by_table if self.route_ads else None)
+
+    def pull(self, log: MessageLog, plan: DataFrame) -> Pull:
+        """A plan's slices. They begin narrow where the run is expected to stop long before the plan's end."""
+        stops_early = self.pull_hours or self.max_open_files or self.max_minutes is not None
+        return Pull(log, plan, self.first_slice_offsets if stops_early else self.slice_offsets, self.slice_offsets)
+
+    def limits(self) -> PullLimits:
+        return PullLimits(self.stop_at_corrupt, int((self.pull_hours or 0) * HOUR_MS), self.max_open_files)
+
+
+class Stopwatch:
+    """Measures consecutive phases, in seconds."""
+
+    def __init__(self) -> None:
+        self.laps: dict[str, float] = {}
+        self._started = time.monotonic()
+
+    @property
+    def elapsed(self) -> float:
+        return time.monotonic() - self._started
+
+    def lap(self, phase: str) -> None:
+        """End a phase that began when the one before it ended."""
+        self.laps[phase] = self.elapsed - sum(self.laps.values())
+
+
+@dataclass(frozen=True)
+class _OpenRun:
+    name: str
+    now: datetime
+    watch: Stopwatch
+    staging: Staging
+    limits: PullLimits
+
+    @property
+    def time(self) -> str:
+        return (start_of(self.name) + timedelta(seconds=self.watch.elapsed)).isoformat()
 
 
 @dataclass
@@ -94,7 +144,8 @@ class IngestJob:
 
     A run has three phases. ``stage`` writes everything out of sight, ``publish`` moves the data into the
     destination, and ``commit`` writes the offsets and enters the run in the history. The history must be
-    on the destination's file system. ``landing`` replaces the built-in decoders and partitioners.
+    on the destination's file system. ``landing`` replaces the built-in decoders and partitioners. ``clock``
+    gives seconds, and is read for the time limit when a run begins and after each slice.
     """
 
     log: MessageLog
@@ -103,13 +154,16 @@ class IngestJob:
     history: RunHistory
     settings: IngestSettings = IngestSettings()
     landing: Callable[[Catalog], Landing] | None = None
+    publisher: AuditPublisher | None = None
+    clock: Callable[[], float] = time.monotonic
 
     def run(self, now: datetime) -> str:
         """Settle any run that died, do one run, and return its name."""
+        watch = Stopwatch()
         self.recover()
-        run_name = self.stage(now)
+        run_name = self.stage(now, watch)
         self.publish(run_name)
-        self.commit(run_name)
+        self.commit(run_name, watch)
         return run_name
 
     def recover(self) -> None:
@@ -123,34 +177,56 @@ class IngestJob:
                 _log.warning("run %s died before publishing anything; its messages are read again", run_name)
                 self.history.end(run_name, FAILED)
 
-    def stage(self, now: datetime) -> str:
-        """Open a run, write its plan, and stage what the plan and the limits let it read."""
-        started = time.monotonic()
-        settings, run_name = self.settings, self.history.begin(now)
+    def stage(self, now: datetime, watch: Stopwatch | None = None) -> str:
+        """Open a run, write its plan, and stage, slice by slice, what the plan and the limits let it read."""
+        settings, watch, started = self.settings, watch or Stopwatch(), self.clock()
+        if settings.publish_audit and not self.publisher:
+            raise ValueError("publish_audit needs a publisher")
+        if settings.manifest and not self.destination.format.keeps_fields:
+            raise ValueError("a manifest needs a file format that keeps each record's origin")
+        run_name = self.history.begin(now)
         catalog = settings.selected(self.history.spark, self.catalog)
+        watch.lap("setup")
 
         limits = catalog if settings.topic_limits else Catalog()
         bounds, resume = self.log.bounds(catalog.names), self._start_from()
         self.history.add(run_name, "plan", plan_offsets(bounds, resume, limits, settings.move_all_to_latest))
         plan = self.history.read(run_name, "plan", RUNNING)
-        ranges = self._within_limits(plan.where("start_offset < end_offset"), catalog, settings.cutoff_ms(now))
+        pull = settings.pull(self.log, plan)
+        watch.lap("plan")
 
         with self._staging(run_name).discarded_on_failure() as staging:
-            for number, part in enumerate(self._while_time_lasts(ranges, started)):
-                self._stage_ranges(part, catalog, staging, run_name, now, number)
+            run = _OpenRun(run_name, now, watch, staging, settings.limits())
+            for task_no, (messages, topics) in enumerate(pull):
+                if not (landing := self._landing(catalog.of_topics(topics))).partitioners:
+                    break
+                pull.advance(self._stage_slice(run, task_no, landing, messages))
+                if settings.max_minutes is not None and self.clock() - started >= 60 * settings.max_minutes:
+                    break
+            if not pull.unread.isEmpty():
+                self.history.add(run_name, "unread", pull.unread)
             self._seal(staging, plan, catalog)
+        watch.lap("work")
         return run_name
 
     def publish(self, run_name: str) -> None:
         """Make a staged run's records and quarantine visible."""
         self._staging(run_name).publish()
 
-    def commit(self, run_name: str) -> None:
-        """Write a published run's offsets, with those of untouched partitions, then record it as succeeded."""
-        if not self.history.has(run_name, "offsets"):
-            plan, counters = (self.history.read(run_name, table, RUNNING) for table in ("plan", "counters"))
-            self.history.add(run_name, "offsets", merge_offsets(self.history.resume_offsets(), plan, counters))
-        self.history.end(run_name, SUCCEEDED)
+    def commit(self, run_name: str, watch: Stopwatch | None = None) -> None:
+        """Write a published run's offsets and reports, then record it as succeeded. Every step can be repeated."""
+        history = self.history
+        if not history.has(run_name, "offsets"):
+            history.add(run_name, "offsets", self._offsets(run_name))
+        if self.settings.manifest and not history.has(run_name, "manifest"):
+            history.add(run_name, "manifest", self._manifest(run_name))
+        if self.settings.publish_audit:
+            self.publisher.publish(history.count_files(run_name, RUNNING))
+        if watch:
+            watch.lap("commit")
+            seconds = watch.laps | {"total": watch.elapsed}
+            history.note(run_name, "phase_times", {f"{phase}_s": spent for phase, spent in seconds.items()})
+        history.end(run_name, SUCCEEDED)
 
     def _start_from(self) -> DataFrame:
         return self.history.resume_offsets()
@@ -162,76 +238,51 @@ class IngestJob:
         return Staging(self.destination, self.history.path(run_name, "staging"))
 
     def _landing(self, catalog: Catalog) -> Landing:
-        return (self.landing or self.settings.landing)(catalog)
-
-    def _within_limits(self, ranges: DataFrame, catalog: Catalog, cutoff_ms: int | None) -> DataFrame:
-        """Cut the ranges by each limit in turn, so that each looks only at what the ones before it left."""
-        settings = self.settings
-
-        def past_window(messages: DataFrame) -> DataFrame:
-            times = materialize(fresh_times(self._landing(catalog).decoder(messages), cutoff_ms))
-            return window_stops(times, int(settings.pull_hours * HOUR_MS))
-
-        def out_of_files(messages: DataFrame) -> DataFrame:
-            outputs = _files_written(self._landing(catalog), messages, cutoff_ms)
-            return open_file_stops(outputs, [settings.max_open_files])
-
-        limits = [
-            (settings.stop_at_corrupt, corruption_stops),
-            (settings.pull_hours, past_window),
-            (settings.max_open_files, out_of_files),
-        ]
-        ranges = broadcast_if_small(ranges)
-        for applies, find_stops in limits:
-            if applies and catalog.names:
-                ranges = broadcast_if_small(cut_ranges(ranges, find_stops(self.log.read(ranges, catalog.names))))
-        return ranges
-
-    def _while_time_lasts(self, ranges: DataFrame, started: float) -> Iterator[DataFrame]:
-        """The ranges slice by slice, so that all partitions have advanced alike when the time is up."""
-        minutes = self.settings.max_minutes
-        slices = self.settings.slices or (1 if minutes is None else 8)
-        for number in range(slices):
-            yield slice_of(ranges, number, slices)
-            if minutes is not None and time.monotonic() - started >= 60 * minutes:
-                return
-
-    def _stage_ranges(
-        self, ranges: DataFrame, catalog: Catalog, staging: Staging, run_name: str, now: datetime, number: int
-    ) -> None:
-        topics = distinct_values(ranges, "topic")
-        audit_ms = self.settings.audit_minutes * MINUTE_MS
-
-        def write_counters(ledger: DataFrame) -> None:
-            self.history.add(run_name, "counters", partition_counters(ledger))
-            self._pass_over_gaps(ranges, run_name)
+        return self.landing(catalog) if self.landing else self.settings.landing(catalog, self.destination.layers.hourly)
+
+    def _stage_slice(self, run: _OpenRun, task_no: int, landing: Landing, messages: DataFrame) -> DataFrame:
+        """Stage a slice as far as the limits allow, store its counters and times, and return the counters."""
+        settings, history, watch, started_at = self.settings, self.history, Stopwatch(), run.time
+
+        def write_counters(ledger: DataFrame) -> DataFrame:
+            counters = pinned(partition_counters(ledger, stopped="bool_or(stopped)"))
+            history.add(run.name, "counters", with_columns(counters, run_name=literal(run.name), task_no=str(task_no)))
+            return counters
+
+        def write_errors(ledger: DataFrame) -> None:
+            history.add(run.name, "errors", error_summary(ledger))
 
         def write_counts(ledger: DataFrame) -> None:
-            landed = with_audit_source(ledger.where("outcome = 'landed'"), catalog, self.settings.ignore_all_sources)
-            path = self.history.path(run_name, f"counts/{number}")
-            write_count_files(count_events(landed, audit_ms), path, audit_ms, epoch_ms(now))
-
-        self._landing(catalog.of_topics(topics)).stage(
-            self.log.read(ranges, topics),
-            staging,
-            run_name,
-            self.settings.cutoff_ms(now),
-            [write_counters, write_counts] if audit_ms else [write_counters],
+            audit_ms = settings.audit_minutes * MINUTE_MS
+            landed = with_audit_source(ledger.where("outcome = 'landed'"), self.catalog, settings.ignore_all_sources)
+            errors = aggregate(ledger, ["topic"], error_count="count(reason)")
+            counts = union_all([count_events(landed, audit_ms), errors], fill_missing=True)
+            write_count_files(counts, history.path(run.name, f"counts/{task_no}"), audit_ms, epoch_ms(run.now))
+
+        bookkeeping = [write_counters, write_errors, *([write_counts] if settings.audit_minutes else [])]
+        with landing.decoded(messages, settings.cutoff_ms(run.now)) as judged:
+            watch.lap("decode")
+            read = run.limits.within(judged, landing.files_written)
+            watch.lap("request")
+            counters, *_ = landing.write(read, run.staging, run.name, bookkeeping)
+            watch.lap("output")
+        times = {f"{phase}_ms": int(1000 * spent) for phase, spent in watch.laps.items()}
+        history.note(run.name, "task_times", dict(times, task_no=task_no, started_at=started_at, finished_at=run.time))
+        return counters
+
+    def _offsets(self, run_name: str) -> DataFrame:
+        plan, unread, counters = (self.history.read(run_name, name, RUNNING) for name in ("plan", "unread", "counters"))
+        cut = plan.join(unread.selectExpr(*PARTITION, "start_offset AS reached"), list(PARTITION), "left")
+        covered = with_columns(cut, end_offset="coalesce(reached, end_offset)")
+        return merge_offsets(self.history.resume_offsets(), covered, counters)
+
+    def _manifest(self, run_name: str) -> DataFrame:
+        """One entry per published file and log partition with records in it, read from the files themselves."""
+        folders = set(self._staging(run_name).folders) - {QUARANTINE}
+        held = self.destination.read(f"{ORIGIN}, bucket int", folders).selectExpr("*", "record._origin.*")
+        return aggregate(
+            held.where(f"run_name = {literal(run_name)}"),
+            ["folder || '/' || file_name AS file_path", "coalesce(record.bucket, 0) AS bucket", *PARTITION],
+            records="count(*)",
+            next_offset="max(msg_offset) + 1",
         )
-
-    def _pass_over_gaps(self, ranges: DataFrame, run_name: str) -> None:
-        """Count a range without messages as read, or a gap wider than a row cap would hold its partition for ever."""
-        silent = ranges.join(self.history.read(run_name, "counters", RUNNING), list(PARTITION), "left_anti")
-        if topics := distinct_values(silent, "topic"):
-            occupied = self.log.read(silent, topics).selectExpr(*PARTITION).distinct()
-            gaps = silent.join(occupied, list(PARTITION), "left_anti")
-            self.history.add(run_name, "counters", gaps.selectExpr(*PARTITION, "end_offset AS next_offset"))
-
-
-def _files_written(landing: Landing, messages: DataFrame, cutoff_ms: int | None) -> DataFrame:
-    """The ``folder`` and ``bucket`` of every row that landing would write, with its message's position."""
-    judged = with_outcome(landing.decoder(messages), cutoff_ms)
-    return union_all(
-        outputs.selectExpr(*POSITION, "folder", "bucket" if "bucket" in outputs.columns else "0 AS bucket")
-        for outputs in (landing.outputs(judged, column) for column in landing.partitioners)
-    )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame
 from logwharf.formats.ad_tsv import AdLogDecoder
 from logwharf.formats.decoder import Decoder, decode_together, record_column
 from logwharf.formats.dispatch import record_decoders
-from logwharf.frames import with_columns
+from logwharf.formats.json_text import JsonDecoder
+from logwharf.frames import union_all, with_columns
 from logwharf.functions.messages import POSITION
 from logwharf.functions.sql import identifier, literal, struct_of
 from logwharf.operators.outcomes import with_outcome
@@ -23,7 +25,7 @@ from logwharf.sources.staging import Staging
 
 Step = Callable[[DataFrame], DataFrame]
 
-_NOT_QUARANTINED = ("outcome", "event_ms", "time_origin", "server", "service")
+_NOT_QUARANTINED = ("outcome", "event_ms", "time_origin", "server", "service", "stopped")
 
 
 @dataclass(frozen=True)
@@ -34,12 +36,14 @@ class Landing:
     and its record, as a struct in one column per record type; its other columns go to the quarantine with
     a rejected message. ``partitioners`` has a step for each of those columns, which sees it as ``record``
     and gives each row a ``folder``, or several rows for several folders. ``schemas`` has the registered Avro
-    schema of the columns that have one. The store has the file format.
+    schema of the columns that have one. ``rejects`` may choose among the rows bound for the quarantine. The store
+    has the file format.
     """
 
     decoder: Step
     partitioners: Mapping[str, Step] = field(default_factory=lambda: {"record": by_hour})
     schemas: Mapping[str, str] = field(default_factory=dict)
+    rejects: Step | None = None
 
     @classmethod
     def of_decoders(
@@ -58,6 +62,8 @@ class Landing:
 
         def place(decoder: Decoder, records: DataFrame) -> DataFrame:
             versioned = with_record_fields(records, _schema_id=catalog.of_topics(decoder.topics).latest_schema_id)
+            if isinstance(decoder, JsonDecoder):
+                versioned = with_record_fields(versioned, _time_stated="time_origin <> 'append'")
             return (ad_partitioner if ad_partitioner and isinstance(decoder, AdLogDecoder) else partitioner)(versioned)
 
         return cls.of_decoders(record_decoders(catalog), lambda decoder: partial(place, decoder))
@@ -68,6 +74,13 @@ class Landing:
         records = judged.where(f"outcome = 'landed' AND {column} IS NOT NULL")
         return self.partitioners[column](records.selectExpr(*envelope, f"{column} AS record"))
 
+    def files_written(self, judged: DataFrame) -> DataFrame:
+        """The ``folder`` and ``bucket`` of every row that would be written, with its message's position."""
+        return union_all(
+            outputs.selectExpr(*POSITION, "folder", "bucket" if "bucket" in outputs.columns else "0 AS bucket")
+            for outputs in (self.outputs(judged, column) for column in self.partitioners)
+        )
+
     def stage(
         self,
         messages: DataFrame,
@@ -76,31 +89,48 @@ class Landing:
         cutoff_ms: int | None = None,
         bookkeeping: Sequence[Callable[[DataFrame], object]] = (),
     ) -> None:
-        """Stage the good messages from the cutoff on in their folders, and the rejected ones in the quarantine.
+        """Decode messages and ``write`` them. They are cached meanwhile, so a huge log should come in slices."""
+        if self.partitioners:
+            with self.decoded(messages, cutoff_ms) as judged:
+                self.write(judged, staging, run_name, bookkeeping)
+
+    @contextmanager
+    def decoded(self, messages: DataFrame, cutoff_ms: int | None = None) -> Iterator[DataFrame]:
+        """The messages, decoded once for the block, with their ``outcome``. Those before the cutoff are too old.
 
-        Each ``bookkeeping`` action is given one row per message with its ``outcome``. Nothing is visible
-        until the caller seals and publishes the staging. The decoded messages are cached with their lineage,
-        so a lost executor only costs decoding its share again.
+        They are cached with their lineage, so a lost executor only costs decoding its share again.
         """
-        if not self.partitioners:
-            return
-        spark = messages.sparkSession
         no_record = " AND ".join(f"{column} IS NULL" for column in self.partitioners)
         decoded = with_columns(self.decoder(messages), reason=f"coalesce(reason, IF({no_record}, 'no_record', NULL))")
         # Most of the bytes are records, which the cache's column encodings cannot shrink but would slow down.
-        with session_setting(spark, "spark.sql.inMemoryColumnarStorage.compressed", False):
+        with session_setting(messages.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", False):
             decoded.persist(StorageLevel.MEMORY_AND_DISK)
-            judged = with_outcome(decoded, cutoff_ms).selectExpr("*", f"{literal(run_name)} AS run_name")
-            ledger = judged.drop(*self.partitioners)
-            actions = [partial(self._stage_records, judged, column, staging) for column in self.partitioners]
-            actions.append(partial(staging.quarantine, ledger.where("reason IS NOT NULL").drop(*_NOT_QUARANTINED)))
-            actions += [partial(keep, ledger) for keep in bookkeeping]
             try:
                 decoded.count()
-                concurrently(spark, actions)
+                yield with_outcome(decoded, cutoff_ms)
             finally:
                 decoded.unpersist()
 
+    def write(
+        self,
+        judged: DataFrame,
+        staging: Staging,
+        run_name: str,
+        bookkeeping: Sequence[Callable[[DataFrame], object]] = (),
+    ) -> list:
+        """Stage the good messages in their folders, and the rejected ones in the quarantine.
+
+        Each ``bookkeeping`` action is given one row per message with its ``outcome``; their results are returned.
+        Nothing is visible until the caller seals and publishes the staging.
+        """
+        judged = judged.selectExpr("*", f"{literal(run_name)} AS run_name")
+        ledger = judged.drop(*self.partitioners)
+        rejected = ledger.where("reason IS NOT NULL").drop(*_NOT_QUARANTINED)
+        writes = [partial(self._stage_records, judged, column, staging) for column in self.partitioners]
+        writes.append(partial(staging.quarantine, self.rejects(rejected) if self.rejects else rejected))
+        results = concurrently(judged.sparkSession, [*writes, *(partial(keep, ledger) for keep in bookkeeping)])
+        return results[len(writes) :]
+
     def _stage_records(self, judged: DataFrame, column: str, staging: Staging) -> None:
         origin = struct_of(name for name in (*POSITION, "event_ms", "run_name") if name in judged.columns)
         rows = with_record_fields(self.outputs(judged, column), _origin=origin)

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from logwharf.functions.sql import literal
 from logwharf.operators.audit import monitoring_events
 from logwharf.session import concurrently
 from logwharf.sources.count_files import entries, parse_count_files, unreadable_files
-from logwharf.sources.workspace import materialize, write_table
+from logwharf.sources.filesystem import file_system
+from logwharf.sources.workspace import Workspace, materialize, write_table
 
 MONITORING_TOPIC = "TrackingMonitoringEvent"
 EVENT_COLUMNS = """run_name string, topic string, server string, service string, bucket_ms bigint,
     event_count bigint, granularity_ms bigint, tier string"""
+_FILE_COLUMNS = "file_name string, run_name string"
 
 
 @dataclass(frozen=True)
@@ -33,21 +36,49 @@ class AuditSettings:
     encoding: str = "binary(to_json(struct(*)))"
 
 
-def publish_audit(
-    count_files: DataFrame, send: Callable[[DataFrame], object], report_folder: str, settings: AuditSettings
-) -> DataFrame:
-    """Hand ``send`` one message (``topic``, ``key``, ``value``) per run, topic, source and period.
+@dataclass(frozen=True)
+class AuditPublisher:
+    """Publishes each count file once, however often it is offered.
 
-    Files that cannot be read add nothing. They are returned, and listed in ``unreadable`` under the new
-    report folder, beside the ``archive``.
+    Every publication is a folder under ``root`` that appears by one rename. It lists the files that it ``consumed``
+    and those that were ``unreadable``, beside any ``archive``. Messages (``topic``, ``key``, ``value``) go to its
+    table ``outbox``, exactly once, or else to ``send``, which gets them again if the job dies before the rename.
     """
-    parsed = materialize(parse_count_files(count_files))
-    events = monitoring_events(entries(parsed), settings.tier)
-    encoded = events.selectExpr("binary(topic) AS key", f"{settings.encoding} AS value")
-    actions = [
-        lambda: write_table(unreadable_files(parsed), f"{report_folder}/unreadable"),
-        lambda: send(encoded.selectExpr(f"{literal(MONITORING_TOPIC)} AS topic", "key", "value")),
-    ]
-    if settings.keep_count_files:
-        actions.append(lambda: write_table(count_files, f"{report_folder}/archive"))
-    return concurrently(count_files.sparkSession, actions)[0]
+
+    spark: SparkSession
+    root: str
+    settings: AuditSettings = AuditSettings()
+    send: Callable[[DataFrame], object] | None = None
+
+    def publish(self, count_files: DataFrame) -> DataFrame:
+        """Publish one message per run, topic, source and period of the new files, and return the unreadable ones."""
+        consumed = self.read("consumed", _FILE_COLUMNS)
+        new_files = count_files.join(consumed, consumed.columns, "left_anti")
+        parsed = materialize(parse_count_files(new_files))
+        if parsed.isEmpty():
+            return unreadable_files(parsed)
+        events = monitoring_events(entries(parsed), self.settings.tier)
+        encoded = events.selectExpr("binary(topic) AS key", f"{self.settings.encoding} AS value")
+        messages = encoded.selectExpr(f"{literal(MONITORING_TOPIC)} AS topic", "key", "value")
+
+        tables = {"consumed": parsed.select(consumed.columns).distinct(), "unreadable": unreadable_files(parsed)}
+        if self.settings.keep_count_files:
+            tables["archive"] = new_files
+        draft = Workspace(self.spark, self.root, "_draft")
+        send = self.send or partial(write_table, path=draft.path("outbox"))
+        writes = [partial(write_table, rows, draft.path(name)) for name, rows in tables.items()]
+        concurrently(self.spark, [partial(send, messages), *writes])
+        parent, _, unique_part = draft.root.rpartition("/_draft-")
+        file_system(self.spark, self.root).rename(draft.root, f"{parent}/{unique_part}")
+        return unreadable_files(parsed)
+
+    def read(self, table: str, columns: str) -> DataFrame:
+        """Some columns of one table of all publications."""
+        files = file_system(self.spark, self.root)
+        paths = [f"{self.root}/{name}/{table}" for name in files.names(self.root) if not name.startswith("_")]
+        return self.spark.read.schema(columns).parquet(*filter(files.exists, paths))
+
+    def events(self) -> DataFrame:
+        """The events in the outboxes, if they have the default encoding."""
+        event = f"from_json(string(value), {literal(EVENT_COLUMNS)})"
+        return self.read("outbox", "value binary").selectExpr(f"inline(array({event}))")

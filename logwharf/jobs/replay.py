@@ -9,15 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from logwharf.formats.decoder import Decoder
-from logwharf.frames import aggregate, distinct_values, local_frame, union_all, with_columns
-from logwharf.functions.messages import POSITION
+from logwharf.frames import aggregate, broadcast_if_small, distinct_values, local_frame, union_all, with_columns
+from logwharf.functions.messages import PARTITION, POSITION
 from logwharf.jobs.landing import Landing, Step
 from logwharf.sources.catalog import Catalog
-from logwharf.sources.staging import changing, recover
-from logwharf.sources.store import ORIGIN, Store
+from logwharf.sources.message_log import MessageLog
+from logwharf.sources.staging import Staging, recover
+from logwharf.sources.store import ORIGIN, QUARANTINE, Store
 from logwharf.sources.workspace import materialize
 
 _RUN_NAME = "replay"
+_POSITION_COLUMNS = "topic string, partition_id bigint, msg_offset bigint"
 
 
 class _NoDecoder(Decoder):
@@ -35,11 +37,12 @@ def replay_errors(
     destination: Store,
     landing_for: Callable[[Catalog], Landing] = Landing.standard,
 ) -> DataFrame:
-    """Fetch the reported messages from the log, land those that now decode, and quarantine the rest anew.
+    """Fetch the reported messages from the log, land those that now decode, and leave the rest in the quarantine.
 
     Returns, per message, its ``reports``, its ``last_run``, its ``outcome`` (recovered, still_bad or gone)
-    and, if recovered, its ``event_ms``. A message that its folder already holds is not written again, so a
-    replay can be repeated. Offsets are not touched: the runs have long moved past these messages.
+    and, if recovered, its ``event_ms``. A message that its folder or the quarantine already holds is not written
+    again, and a recovered one leaves the quarantine, so a replay can be repeated. It takes the place of an ingest
+    run, and none may be going on. Offsets are not touched: the runs have long moved past these messages.
     """
     recover(destination)
     # Once written, the reports have a known size, by which Spark broadcasts them or else joins by shuffle.
@@ -53,19 +56,39 @@ def replay_errors(
     if unknown := set(topics) - set(catalog.known_topics):
         landings.append(Landing.of_decoders([_NoDecoder(unknown)]))
 
-    tried = [local_frame(log.sparkSession, [], "topic string, partition_id bigint, msg_offset bigint, event_ms bigint")]
+    tried = [local_frame(log.sparkSession, [], f"{_POSITION_COLUMNS}, event_ms bigint")]
+    quarantined = destination.quarantine(_POSITION_COLUMNS)
+
+    def unless_quarantined(rejected: DataFrame) -> DataFrame:
+        new = rejected.join(quarantined, list(POSITION), "left_anti").drop("run_name")
+        return new.join(reported.selectExpr(*POSITION, "last_run AS run_name"), list(POSITION))
 
     def note_tried(ledger: DataFrame) -> None:
         tried.append(materialize(ledger.selectExpr(*POSITION, "IF(outcome = 'landed', event_ms, NULL) AS event_ms")))
 
-    with changing(destination) as staging:
+    with Staging.begin(destination).discarded_on_failure() as staging:
         for landing in landings:
-            landing.stage(found, staging, _RUN_NAME, bookkeeping=[note_tried])
+            replace(landing, rejects=unless_quarantined).stage(found, staging, _RUN_NAME, bookkeeping=[note_tried])
+        recovered = union_all(tried).where("event_ms IS NOT NULL")
+        if releases := not quarantined.join(recovered, list(POSITION), "left_semi").isEmpty():
+            staging.quarantine(destination.quarantine().join(recovered, list(POSITION), "left_anti"))
+        staging.seal(replace=[QUARANTINE] if releases else [])
+    staging.publish()
 
     outcomes = with_columns(union_all(tried), outcome="IF(event_ms IS NULL, 'still_bad', 'recovered')")
     return reported.join(outcomes, list(POSITION), "left").fillna({"outcome": "gone"})
 
 
+def reported_stretches(log: MessageLog, errors: DataFrame) -> DataFrame:
+    """What a log still has from each partition's first reported message to its last."""
+    topics = distinct_values(errors, "topic")
+    reported = aggregate(errors, PARTITION, first="min(msg_offset)", last="max(msg_offset)")
+    ranges = reported.join(log.bounds(topics), list(PARTITION)).selectExpr(
+        *PARTITION, "greatest(first, earliest) AS start_offset", "least(last + 1, latest) AS end_offset"
+    )
+    return log.read(broadcast_if_small(ranges.where("start_offset < end_offset")), topics)
+
+
 def _unless_landed(store: Store, partitioner: Step, records: DataFrame) -> DataFrame:
     outputs = partitioner(records)
     held = store.read(ORIGIN, distinct_values(outputs, "folder")).selectExpr("folder", "record._origin.*")

@@ -78,16 +78,6 @@ def plan_offsets(bounds: DataFrame, resume: DataFrame, catalog: Catalog, move_al
     )
 
 
-def slice_of(ranges: DataFrame, number: int, slices: int) -> DataFrame:
-    """One of several consecutive, equally wide parts of every range, counted from 0."""
-
-    def boundary(part: int) -> str:
-        return f"start_offset + (CAST(end_offset - start_offset AS DECIMAL(19)) * {part} + {slices - 1}) DIV {slices}"
-
-    sliced = with_columns(ranges, start_offset=boundary(number), end_offset=boundary(number + 1))
-    return sliced.where("start_offset < end_offset")
-
-
 def with_read_positions(scanned: DataFrame) -> DataFrame:
     """Add where the reader stood before (``begin_offset``) and after (``next_offset``) each message of a range."""
     return with_columns(
@@ -98,13 +88,14 @@ def with_read_positions(scanned: DataFrame) -> DataFrame:
 
 
 def merge_offsets(resume: DataFrame, plan: DataFrame, progress: DataFrame) -> DataFrame:
-    """The offsets that a run commits: how far it read, else where it was to start, else as they were.
+    """The offsets that a run commits: how far it read, else where its range ended, else as they were.
 
+    A range without messages is passed, or a gap wider than the row cap would hold its partition for ever.
     ``progress`` may have any number of rows with a ``next_offset`` per partition.
     """
     offers = [
         resume.selectExpr(*PARTITION, "resume_offset AS offer", "'carried' AS origin", "1 AS weight"),
-        plan.selectExpr(*PARTITION, "start_offset AS offer", "'planned' AS origin", "2 AS weight"),
+        plan.selectExpr(*PARTITION, "end_offset AS offer", "'planned' AS origin", "2 AS weight"),
         progress.selectExpr(*PARTITION, "next_offset AS offer", "'read' AS origin", "3 AS weight"),
     ]
     return aggregate(

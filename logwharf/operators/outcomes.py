@@ -21,7 +21,7 @@ def with_outcome(decoded: DataFrame, cutoff_ms: int | None = None) -> DataFrame:
     )
 
 
-def partition_counters(judged: DataFrame) -> DataFrame:
+def partition_counters(judged: DataFrame, **measures: str) -> DataFrame:
     """Per partition: messages and bytes read, how many had each outcome, and the offset after the last."""
     return aggregate(
         judged,
@@ -30,9 +30,16 @@ def partition_counters(judged: DataFrame) -> DataFrame:
         bytes_read="sum(payload_bytes)",
         **{outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES},
         next_offset="max(msg_offset) + 1",
+        **measures,
     )
 
 
+def error_summary(judged: DataFrame) -> DataFrame:
+    """Per topic and ``reason``: how many ``messages`` were rejected, and the ``first`` position to look at."""
+    rejected = judged.where("reason IS NOT NULL")
+    return aggregate(rejected, ["topic", "reason"], messages="count(*)", first="min(struct(partition_id, msg_offset))")
+
+
 def topic_counters(plan: DataFrame, counters: DataFrame) -> DataFrame:
     """The counters summed for every planned topic, with zeros where nothing was read."""
     totals = {name: f"coalesce(sum({name}), 0)" for name in ("events_read", "bytes_read", *OUTCOMES)}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logwharf.formats.ad_tsv import with_ad_columns
 from logwharf.frames import aggregate, with_columns
 from logwharf.functions.clock import DEFAULT_ZONE, MINUTE_MS, floor_to, instant_of, minute_text, wall_clock
-from logwharf.functions.paths import hour_folder, wall_hour_folder
+from logwharf.functions.paths import HOURLY, hour_folder, wall_hour_folder
 from logwharf.operators.ad_tables import route_ads
 from logwharf.sources.catalog import Catalog
 
@@ -24,12 +24,12 @@ def with_record_fields(rows: DataFrame, **fields: str) -> DataFrame:
     return rows.withColumn("record", record)
 
 
-def by_hour(records: DataFrame, zone: str = DEFAULT_ZONE, time_ms: str = "event_ms") -> DataFrame:
+def by_hour(records: DataFrame, zone: str = DEFAULT_ZONE, time_ms: str = "event_ms", layer: str = HOURLY) -> DataFrame:
     """File each record under its topic and the local hour of its event time, or of another time."""
-    return with_columns(records, folder=hour_folder("topic", time_ms, zone))
+    return with_columns(records, folder=hour_folder("topic", time_ms, zone, layer))
 
 
-def by_topic_settings(records: DataFrame, catalog: Catalog) -> DataFrame:
+def by_topic_settings(records: DataFrame, catalog: Catalog, layer: str = HOURLY) -> DataFrame:
     """File each record by its topic's own partition width and zone; ``bucket_ms`` is the period's start."""
     # Only the zone conversions branch by topic, which keeps the generated code small enough to be compiled.
     wall_ms = catalog.per_topic(lambda topic: wall_clock("event_ms", topic.time_zone))
@@ -37,14 +37,22 @@ def by_topic_settings(records: DataFrame, catalog: Catalog) -> DataFrame:
     started = with_columns(with_columns(records, wall_ms=wall_ms), wall_ms=start_ms)
     bucketed = with_columns(started, bucket_ms=catalog.per_topic(lambda topic: instant_of("wall_ms", topic.time_zone)))
     shown = with_columns(bucketed, wall_ms=catalog.per_topic(lambda topic: wall_clock("bucket_ms", topic.time_zone)))
-    return with_record_fields(with_columns(shown, folder=wall_hour_folder("topic", "wall_ms")), _bucket_ms="bucket_ms")
+    placed = with_columns(shown, folder=wall_hour_folder("topic", "wall_ms", layer))
+    return with_record_fields(placed, _bucket_ms="bucket_ms")
 
 
-def by_ad_table(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """File each ad server line once for every table that it is routed to, together with its user bucket."""
+def by_ad_table(
+    records: DataFrame, zone: str = DEFAULT_ZONE, layer: str = HOURLY, bucket_folders: bool = True
+) -> DataFrame:
+    """File each ad server line once for every table that it is routed to, together with its user bucket.
+
+    With ``bucket_folders``, each bucket of an hour has a folder of its own, such as ``bucket-07``.
+    """
     outputs = route_ads(with_ad_columns(records, "record.record_text"))
-    placed = with_columns(outputs, folder=hour_folder("table_name", "output_ms", zone))
-    return with_record_fields(placed, bucket="bucket")
+    folder = hour_folder("table_name", "output_ms", zone, layer)
+    if bucket_folders:
+        folder = f"concat({folder}, '/bucket-', lpad(string(bucket), 2, '0'))"
+    return with_record_fields(with_columns(outputs, folder=folder), bucket="bucket")
 
 
 def count_by_wall_clock(records: DataFrame, widths_minutes: Sequence[int], zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -40,10 +40,10 @@ def first_corrupt_messages(messages: DataFrame) -> DataFrame:
     return firsts.selectExpr(*PARTITION, "message.*", "'corrupt' AS reason", f"{CORRUPT_DETAIL} AS detail", "corrupt")
 
 
-def read_until(messages: DataFrame, stops: DataFrame, by: Sequence[str] = PARTITION, **counted: str) -> DataFrame:
+def read_until(messages: DataFrame, stops: DataFrame, by: Sequence[str] = PARTITION) -> DataFrame:
     """What stopping means for each partition: ``messages_read``, ``unread`` and ``next_offset``.
 
-    The other columns of ``stops`` are kept. ``counted`` names conditions to count the messages read by.
+    The other columns of ``stops`` are kept.
     """
     stop_columns = [name for name in stops.columns if name not in by]
     return aggregate(
@@ -52,7 +52,6 @@ def read_until(messages: DataFrame, stops: DataFrame, by: Sequence[str] = PARTIT
         messages_read=f"count_if({_IS_READ})",
         unread=f"count_if(NOT {_IS_READ})",
         next_offset="coalesce(last_offset, max(msg_offset)) + 1",
-        **{name: f"count_if({_IS_READ} AND {condition})" for name, condition in counted.items()},
     )
 
 
@@ -62,18 +61,14 @@ def fresh_times(decoded: DataFrame, cutoff_ms: int | None) -> DataFrame:
     return judged.selectExpr(*POSITION, "IF(outcome = 'landed', event_ms, NULL) AS fresh_ms")
 
 
-def window_stops(times: DataFrame, window_ms: int) -> DataFrame:
-    """Per partition, ``window_start_ms``, the first fresh time, and the first fresh message past the window.
+def window_stops(fresh: DataFrame, first_fresh: DataFrame, window_ms: int) -> DataFrame:
+    """Per partition, the first message whose ``fresh_ms`` is more than the window after that of its first one.
 
-    That message is still read. ``times`` is scanned twice, so it should be materialized.
+    That message is still read.
     """
-    fresh = times.where("fresh_ms IS NOT NULL")
-    starts = aggregate(fresh, PARTITION, window_start_ms="min_by(fresh_ms, msg_offset)")
-    return aggregate(
-        fresh.join(broadcast_if_small(starts), list(PARTITION)),
-        [*PARTITION, "window_start_ms"],
-        last_offset=f"min(msg_offset) FILTER (WHERE fresh_ms > window_start_ms + {window_ms}L)",
-    )
+    starts = first_fresh.selectExpr(*PARTITION, "fresh_ms AS window_start_ms")
+    beyond = fresh.join(starts, list(PARTITION)).where(f"fresh_ms > window_start_ms + {window_ms}L")
+    return aggregate(beyond, PARTITION, last_offset="min(msg_offset)")
 
 
 def open_file_stops(outputs: DataFrame, limits: Sequence[int]) -> DataFrame:

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from logwharf.formats.dispatch import envelopes, good_envelopes
 from logwharf.frames import broadcast_if_small
 from logwharf.functions.clock import epoch_ms
-from logwharf.functions.sql import literal
-from logwharf.jobs.publish_audit import EVENT_COLUMNS, AuditSettings, publish_audit
+from logwharf.jobs.publish_audit import AuditPublisher, AuditSettings
 from logwharf.operators import audit, estimates, forecasts, reports
 from logwharf.operators.day_folders import IS_HOURLY
 from logwharf.operators.layers import data_files_of
+from logwharf.operators.offsets import plan_offsets
 from logwharf.operators.outcomes import partition_counters, topic_counters, with_outcome
-from logwharf.plans.common import CUTOFF_MS, NOW, ad_outputs, next_plan, read_as_planned, stored_records
+from logwharf.operators.partitioning import by_hour
+from logwharf.operators.readiness import hour_readiness
+from logwharf.plans.common import CUTOFF_MS, NOW, ad_outputs, committed, next_plan, read_as_planned, stored_records
+from logwharf.sources.catalog import Catalog
 from logwharf.sources.count_files import entries, parse_count_files, tallies, write_count_files
 from logwharf.sources.tables import Tables
 from logwharf.sources.workspace import Workspace, materialize, write_table
@@ -35,12 +38,9 @@ def routed_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_counts_publish(spark: SparkSession, folder: str, settings: AuditSettings = AuditSettings()) -> DataFrame:
     """Publish the count files as monitoring events to an outbox table, and read the events back from it."""
-    workspace = Workspace.scratch(spark, "audit")
-    outbox = workspace.path("outbox")
-    count_files = Tables(spark, folder).read("count_files")
-    publish_audit(count_files, lambda messages: write_table(messages, outbox), workspace.root, settings)
-    messages = spark.read.schema("value binary").parquet(outbox)
-    return messages.selectExpr(f"inline(array(from_json(string(value), {literal(EVENT_COLUMNS)})))")
+    publisher = AuditPublisher(spark, Workspace.scratch(spark, "audit").root, settings)
+    publisher.publish(Tables(spark, folder).read("count_files"))
+    return publisher.events()
 
 
 def audit_topic_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +60,16 @@ def file_name_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.check_file_names(data_files_of(Tables(spark, folder).read("landed_records")))
 
 
+def hour_readiness_report(spark: SparkSession, folder: str, required_percent: float = 99) -> DataFrame:
+    """How complete each hour folder is at the committed offsets. The list of those that are ready is also written."""
+    tables = Tables(spark, folder)
+    starts = plan_offsets(tables.log_table.bounds(tables.catalog.known_topics), committed(tables), Catalog())
+    placed = by_hour(good_envelopes(tables.log, tables.catalog))
+    report = materialize(hour_readiness(placed, starts, epoch_ms(NOW), required_percent))
+    write_table(report.where("ready").selectExpr("folder"), Workspace.scratch(spark, "readiness").path("ready_folders"))
+    return report
+
+
 def run_counters(spark: SparkSession, folder: str) -> DataFrame:
     """The next run's counters per topic: messages and bytes read, and what becomes of them."""
     tables = Tables(spark, folder)

@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwharf.frames import aggregate, union_all, with_columns
+from logwharf.frames import aggregate, distinct_values, local_frame, union_all, with_columns
 from logwharf.functions.clock import date_of
 from logwharf.functions.messages import APPENDED_MS, PARTITION, POSITION
-from logwharf.functions.paths import escaped_name, hour_folder, segment
+from logwharf.functions.paths import escaped_name, hour_folder, leading_segments, segment
 from logwharf.functions.sql import literal
 from logwharf.functions.text import lower_hex
 from logwharf.jobs.backfill import BackfillJob
-from logwharf.jobs.bulk_load import bulk_load
+from logwharf.jobs.bulk_load import append_to_topic, bulk_load
 from logwharf.jobs.ingest import IngestJob, IngestSettings
 from logwharf.jobs.landing import Landing
+from logwharf.jobs.publish_audit import AuditPublisher
 from logwharf.jobs.replay import replay_errors
 from logwharf.operators.offsets import partition_bounds
-from logwharf.operators.partitioning import by_hour, by_topic_settings
+from logwharf.operators.partitioning import by_hour
+from logwharf.operators.reports import timing_report
 from logwharf.plans.common import MAX_AGE_HOURS, NOW, committed, landed
 from logwharf.sources.catalog import AD_TSV, AVRO, AVRO_JSON, JSON, Catalog
+from logwharf.sources.count_files import entries, parse_count_files
 from logwharf.sources.history import RunHistory
 from logwharf.sources.staging import changing
-from logwharf.sources.store import Store
-from logwharf.sources.tables import Tables
-from logwharf.sources.workspace import Workspace, materialize
+from logwharf.sources.store import ORIGIN, Store
+from logwharf.sources.tables import TABLE_COLUMNS, Tables
+from logwharf.sources.workspace import Workspace, materialize, write_table
 
 # A run that reads every partition to its end.
 UNLIMITED = IngestSettings(topic_limits=False, stop_at_corrupt=False, audit_minutes=0)
+TIME_PATTERNS = {"web.access": "yyyy-MM-dd'T'HH:mm:ssXXX"}
 
+_HOUR_FOLDER = f"{leading_segments('folder', 6)} AS folder"
 _EVENT_SPAN = {"first_event_ms": "min(event_ms)", "last_event_ms": "max(event_ms)"}
 
 
@@ -40,7 +47,8 @@ def new_installation(
     """An ingest job on the tables' log with an empty store and history in the shared folder."""
     workspace = Workspace.scratch(tables.spark, "ingest")
     history = RunHistory(tables.spark, workspace.path("history"), inherited, workspace.remove)
-    return IngestJob(tables.log_table, catalog, Store.inside(workspace), history, settings)
+    publisher = AuditPublisher(tables.spark, workspace.path("audit"))
+    return IngestJob(tables.log_table, catalog, Store.inside(workspace), history, settings, publisher=publisher)
 
 
 def _run_once(tables: Tables, catalog: Catalog, payload_format: str) -> Store:
@@ -56,9 +64,9 @@ def _land_all(messages: DataFrame, landing: Landing) -> Store:
     return staging.store
 
 
-def _beside(plan: DataFrame, accounts: list[DataFrame]) -> DataFrame:
+def _beside(plan: DataFrame, accounts: list[DataFrame], keys: tuple[str, ...] = PARTITION) -> DataFrame:
     for account in accounts:
-        plan = plan.join(account, list(PARTITION), "left")
+        plan = plan.join(account, list(keys), "left")
     return plan
 
 
@@ -67,7 +75,7 @@ def ad_log_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     return aggregate(
         landed(_run_once(tables, tables.settings, AD_TSV), "bucket int, record_text string"),
-        ["folder", "bucket", f"{segment('folder', 1)} AS table_name"],
+        [_HOUR_FOLDER, "bucket", f"{segment('folder', 1)} AS table_name"],
         records="count(*)",
         payload_bytes="sum(octet_length(record_text))",
         **_EVENT_SPAN,
@@ -104,9 +112,10 @@ def first_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     job = new_installation(tables, tables.catalog, replace(UNLIMITED, stop_at_corrupt=True))
     run_name = job.run(NOW)
+    totals = {name: f"sum({name})" for name in ("events_read", "undecodable", "corrupt")}
     accounts = [
         job.history.read(run_name, "offsets"),
-        job.history.read(run_name, "counters").drop("landed", "next_offset"),
+        aggregate(job.history.read(run_name, "counters"), PARTITION, **totals),
         partition_bounds(tables.log).selectExpr(*PARTITION, "messages"),
         aggregate(landed(job.destination), PARTITION, landed="count(*)"),
     ]
@@ -145,16 +154,19 @@ def ingest_restart_after_crash(spark: SparkSession, folder: str) -> DataFrame:
     return _beside(job.history.read(third, "plan"), accounts).selectExpr(*PARTITION, *columns).fillna(0)
 
 
-def time_boxed_pull(spark: SparkSession, folder: str, max_minutes: float = 0, slices: int = 4) -> DataFrame:
+def time_boxed_pull(
+    spark: SparkSession, folder: str, max_minutes: float = 2, clock: Callable[[], float] | None = None
+) -> DataFrame:
     """Resume every known topic in a run that is stopped by the clock, then let a second run take the rest.
 
     One row per partition and ``run_no``: the planned range, how many messages were read and landed, the
-    committed offset, and the offsets that this left for later. A run always finishes the slice that it has
-    begun, so with the default of no time at all the first run reads exactly one.
+    committed offset, and the offsets that this left for later. Slices begin at eight offsets and grow. By the
+    default ``clock``, which makes the result repeatable, each takes a minute; ``time.monotonic`` is the real one.
     """
     tables = Tables(spark, folder)
     job = new_installation(tables, tables.catalog, UNLIMITED, committed(tables))
-    boxed = replace(job, settings=replace(UNLIMITED, max_minutes=max_minutes, slices=slices))
+    settings = replace(UNLIMITED, max_minutes=max_minutes, first_slice_offsets=8)
+    boxed = replace(job, settings=settings, clock=clock or partial(next, count(step=60)))
     reports = []
     for run_no, run_name in enumerate([boxed.run(NOW), job.run(NOW)], start=1):
         plan, offsets, counters = (job.history.read(run_name, table) for table in ("plan", "offsets", "counters"))
@@ -173,12 +185,79 @@ def time_boxed_pull(spark: SparkSession, folder: str, max_minutes: float = 0, sl
     return union_all(reports)
 
 
+def audited_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every known topic in a run that publishes its own audit, ask for that again, and compare the accounts."""
+    tables = Tables(spark, folder)
+    settings = replace(UNLIMITED, max_age_hours=MAX_AGE_HOURS, audit_minutes=10, publish_audit=True)
+    job = new_installation(tables, tables.catalog, settings)
+    run_name = job.run(NOW)
+    count_files = job.history.count_files(run_name)
+    job.publisher.publish(count_files)
+
+    events = {"audit_events": "count(*)", "event_count": "sum(event_count)"}
+    buckets = {"first_bucket_ms": "min(bucket_ms)", "last_bucket_ms": "max(bucket_ms)"}
+    errors = {
+        "corrupt": "sum(messages) FILTER (WHERE reason = 'corrupt')",
+        "undecodable": "sum(messages) FILTER (WHERE reason <> 'corrupt')",
+    }
+    accounts = [
+        aggregate(landed(job.destination), ["topic"], landed="count(*)"),
+        aggregate(job.publisher.events(), ["topic"], **events, **buckets),
+        aggregate(entries(parse_count_files(count_files)), ["topic"], error_count="sum(error_count)"),
+        aggregate(job.history.read(run_name, "errors"), ["topic"], **errors),
+    ]
+    report = _beside(job.history.read(run_name, "plan").select("topic").distinct(), accounts, ("topic",))
+    return report.fillna(0, [name for name in report.columns if name not in buckets])
+
+
+def timed_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Do two chained runs, and report their counters, task times and phase times from the stored history."""
+    tables = Tables(spark, folder)
+    job = new_installation(tables, tables.catalog, replace(UNLIMITED, stop_at_corrupt=True))
+    runs = local_frame(spark, [(job.run(NOW), run_no) for run_no in (1, 2)], "run_name string, run_no int")
+    tasks = job.history.task_reports()
+    accounts = [
+        aggregate(tasks, ["run_name"], events_read="sum(events_read)", bytes_read="sum(bytes_read)"),
+        timing_report(tasks, job.history.runs()).select("run_name", "tasks", "min_run_s", "mean_run_s", "max_run_s"),
+        job.history.phase_times(),
+    ]
+    return _beside(runs, accounts, ("run_name",)).drop("run_name").fillna(0, ["events_read", "bytes_read", "tasks"])
+
+
+def ingest_run_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the ad server topics in files of one bucket each, and check the run's manifest against those files."""
+    tables = Tables(spark, folder)
+    job = new_installation(tables, tables.settings, replace(UNLIMITED, formats=[AD_TSV], route_ads=True, manifest=True))
+    manifest = job.history.read(job.run(NOW), "manifest")
+    entry = ["file_path", *PARTITION]
+    held = job.destination.read(ORIGIN, distinct_values(manifest, leading_segments("file_path", 6)))
+    origins = held.selectExpr("folder || '/' || file_name AS file_path", "record._origin.*")
+    return aggregate(
+        manifest.join(aggregate(origins, entry, found="count(*)"), entry, "left"),
+        [f"{leading_segments('file_path', 6)} AS folder", "bucket", *PARTITION],
+        files="count(*)",
+        records="sum(records)",
+        next_offset="max(next_offset)",
+        records_found="coalesce(sum(found), 0)",
+    )
+
+
+def json_time_pattern_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the JSON topics, one of them by ISO 8601 times, and list the records with whether their time was stated."""
+    tables = Tables(spark, folder)
+    job = new_installation(tables, tables.settings, replace(UNLIMITED, formats=[JSON], time_patterns=TIME_PATTERNS))
+    job.run(NOW)
+    records = landed(job.destination, "_time_stated boolean")
+    return records.selectExpr(*POSITION, "folder", "event_ms", "_time_stated AS stated")
+
+
 def per_topic_partitioning(spark: SparkSession, folder: str) -> DataFrame:
     """Land every good message by its topic's own period and zone, and count each period's records."""
     tables = Tables(spark, folder)
-    store = _land_all(tables.log, Landing.standard(tables.catalog, partial(by_topic_settings, catalog=tables.catalog)))
+    job = new_installation(tables, tables.catalog, replace(UNLIMITED, topic_partitioning=True))
+    job.run(NOW)
     period = ["topic", "_bucket_ms AS bucket_ms", "folder"]
-    return aggregate(landed(store, "_bucket_ms bigint"), period, records="count(*)")
+    return aggregate(landed(job.destination, "_bucket_ms bigint"), period, records="count(*)")
 
 
 def custom_decoder_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,6 +290,17 @@ def log_file_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     return log.selectExpr("partition_id", "msg_offset", "string(payload) AS payload_text", "checksum")
 
 
+def bulk_load_existing_topic(spark: SparkSession, folder: str, topic: str = "ads.beacon") -> DataFrame:
+    """Append the spooled lines to a topic in a copy of the log, and list that topic's messages, old and ``loaded``."""
+    tables, path = Tables(spark, folder), Workspace.scratch(spark, "log").path("log_messages.parquet")
+    write_table(tables.log, path)
+    starts = append_to_topic(tables.read("spool_lines"), topic, path, NOW)
+    log = spark.read.schema(TABLE_COLUMNS["log_messages"]).parquet(path)
+    messages = log.where(f"topic = {literal(topic)}").join(starts, "partition_id")
+    loaded = "msg_offset >= start_offset AS loaded"
+    return messages.selectExpr("partition_id", "msg_offset", loaded, "payload", "checksum")
+
+
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Try the messages that past runs failed on again, and say what became of each."""
     tables = Tables(spark, folder)

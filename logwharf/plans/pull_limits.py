@@ -5,31 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logwharf.formats.dispatch import envelopes
-from logwharf.frames import with_columns
+from logwharf.frames import aggregate, local_frame, pinned, union_all, with_columns
 from logwharf.functions.clock import HOUR_MS
-from logwharf.functions.messages import PARTITION
+from logwharf.functions.messages import PARTITION, POSITION
 from logwharf.functions.paths import hour_folder
 from logwharf.functions.sql import one_of
+from logwharf.jobs.pull import Pull, PullLimits
 from logwharf.operators import pull_limits
 from logwharf.operators.catch_up import runs_by_event_time, runs_by_row_cap
-from logwharf.operators.outcomes import age_limit_report
+from logwharf.operators.outcomes import age_limit_report, with_outcome
 from logwharf.plans.common import CUTOFF_MS, ad_outputs
 from logwharf.sources.catalog import AD_TSV
 from logwharf.sources.tables import Tables
-from logwharf.sources.workspace import Workspace, materialize, write_table
+from logwharf.sources.workspace import Workspace, write_table
 
 OPEN_FILE_LIMITS = (1300, 100)
 
+_SLICE_COLUMNS = """topic string, partition_id bigint, first_fresh_ms bigint, messages bigint, fresh bigint,
+    next_offset bigint, stopped boolean"""
+
 
 def _fresh_times(tables: Tables) -> DataFrame:
     return pull_limits.fresh_times(envelopes(tables.log, tables.catalog), CUTOFF_MS)
 
 
 def pull_hours_window(spark: SparkSession, folder: str) -> DataFrame:
-    """How far a run that is limited to one hour of event time gets in each partition."""
-    times = materialize(_fresh_times(Tables(spark, folder)))
-    read = pull_limits.read_until(times, pull_limits.window_stops(times, HOUR_MS), landed="fresh_ms IS NOT NULL")
-    return read.selectExpr(*PARTITION, "window_start_ms", "messages_read", "landed", "next_offset", "unread")
+    """How far a run that is limited to one hour of event time gets in each partition.
+
+    Messages are decoded in growing slices until every partition has its stop. The rest are only counted.
+    """
+    tables, limits, is_fresh = Tables(spark, folder), PullLimits(window_ms=HOUR_MS), "outcome = 'landed'"
+    bounds = tables.log_table.bounds(tables.catalog.known_topics)
+    pull = Pull(tables.log_table, with_columns(bounds, start_offset="earliest", end_offset="latest"))
+    slices = [local_frame(spark, [], _SLICE_COLUMNS)]
+    for messages, topics in pull:
+        decoded = with_outcome(envelopes(messages, tables.catalog.of_topics(topics)), CUTOFF_MS)
+        judged = decoded.selectExpr(*POSITION, "outcome", "event_ms").persist()
+        measures = {
+            "first_fresh_ms": f"min_by(event_ms, msg_offset) FILTER (WHERE {is_fresh})",
+            "messages": "count(*)",
+            "fresh": f"count_if({is_fresh})",
+            "next_offset": "max(msg_offset) + 1",
+            "stopped": "bool_or(stopped)",
+        }
+        slices.append(pinned(aggregate(limits.within(judged), PARTITION, **measures)))
+        judged.unpersist()
+        pull.advance(slices[-1])
+    read = aggregate(
+        union_all(slices),
+        PARTITION,
+        window_start_ms="min_by(first_fresh_ms, next_offset) FILTER (WHERE fresh > 0)",
+        messages_read="sum(messages)",
+        landed="sum(fresh)",
+        next_offset="max(next_offset)",
+    )
+    return read.join(bounds, list(PARTITION)).selectExpr(*read.columns, "messages - messages_read AS unread")
 
 
 def checksum_stop_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that replay a table through a streaming job, restarting it for each batch, and read what it wrote."""
+"""Queries that run a table through a streaming job, with a restart after its first batch, and read what it wrote."""
 
 from __future__ import annotations
 
@@ -22,26 +22,39 @@ from logwharf.sources.tables import Tables
 from logwharf.sources.workspace import Workspace
 from logwharf.streaming import monitors
 from logwharf.streaming.landing import start_daily_upsert, start_landing
-from logwharf.streaming.replay import replay
 from logwharf.streaming.sinks import StoreSink
+from logwharf.streaming.sources import BATCH_BYTES, split_by_arrival, table_stream
 
+_FEWEST_BATCHES = 3
 
-def _replayed(table: DataFrame, arrival: str, start: Callable[[DataFrame, StoreSink], StreamingQuery]) -> Store:
-    workspace = Workspace.scratch(table.sparkSession, "stream")
+
+def _streamed(
+    tables: Tables, name: str, arrival: str, start: Callable[[DataFrame, StoreSink], StreamingQuery]
+) -> Store:
+    """Stream a table in place. Only one that is a single file, and so could not be several batches, is split first."""
+    spark, table = tables.spark, tables.read(name)
+    is_one_file = len(table.inputFiles()) == 1
+    folder = split_by_arrival(table, arrival, _FEWEST_BATCHES) if is_one_file else tables.path(name)
+    stream = table_stream(spark, folder, table.schema, min(BATCH_BYTES, tables.size_bytes(name) // _FEWEST_BATCHES + 1))
+    workspace = Workspace.scratch(spark, "stream")
     sink = StoreSink(Store.inside(workspace), workspace.path("state"))
-    replay(table, arrival, lambda stream: start(stream, sink))
+    sink.run(partial(start, stream), max_batches=1)
+    sink.run(partial(start, stream))
     return sink.store
 
 
 def _landed_by_stream(tables: Tables, catalog: Catalog, settings: IngestSettings) -> Store:
     start = partial(start_landing, load_catalog=lambda: catalog, settings=settings, clock=lambda: NOW)
-    return _replayed(tables.log, APPENDED_MS, start)
+    return _streamed(tables, "log_messages", APPENDED_MS, start)
 
 
 def stream_ad_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the ad server topics into their routed tables, and sum up each hour folder."""
+    """Stream the ad server topics into their routed tables, and sum up each hour folder.
+
+    The bucket is kept as a field only, since a file per bucket and batch would be tiny.
+    """
     tables = Tables(spark, folder)
-    settings = IngestSettings(formats=[AD_TSV], max_age_hours=MAX_AGE_HOURS, route_ads=True)
+    settings = IngestSettings(formats=[AD_TSV], max_age_hours=MAX_AGE_HOURS, route_ads=True, bucket_folders=False)
     return aggregate(
         landed(_landed_by_stream(tables, tables.settings, settings), "bucket int, record_text string"),
         ["folder", f"{segment('folder', 1)} AS table_name"],
@@ -68,15 +81,14 @@ def stream_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The ten-minute audit counts that a stream of the log keeps current."""
     tables = Tables(spark, folder)
     start = partial(monitors.start_audit_counts, catalog=tables.catalog, cutoff_ms=CUTOFF_MS)
-    return monitors.AUDIT_COUNTS.read(_replayed(tables.log, APPENDED_MS, start))
+    return monitors.AUDIT_COUNTS.read(_streamed(tables, "log_messages", APPENDED_MS, start))
 
 
 def stream_offset_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Each partition's end and lag, as a stream of the log keeps them current."""
     tables = Tables(spark, folder)
     start = partial(monitors.start_offset_progress, resume=broadcast_if_small(committed(tables)))
-    positions = tables.log.drop("msg_key", "payload")
-    return monitors.OFFSET_PROGRESS.read(_replayed(positions, APPENDED_MS, start))
+    return monitors.OFFSET_PROGRESS.read(_streamed(tables, "log_messages", APPENDED_MS, start))
 
 
 def stream_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +98,7 @@ def stream_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
         hourly = with_record(in_data_files(records).where(IS_HOURLY))
         return start_daily_upsert(hourly.selectExpr(f"{DAILY_FOLDER} AS folder", "record"), sink, GUID_KEY)
 
-    store = _replayed(Tables(spark, folder).read("landed_records"), "unix_millis(file_modified_at)", start)
+    store = _streamed(Tables(spark, folder), "landed_records", "unix_millis(file_modified_at)", start)
     held = store.read("header struct<guid: binary, time: bigint>, page string")
     held = in_day_folders(held.selectExpr("folder AS day_folder", "record.*"))
     return held.selectExpr(*DAY, f"{lower_hex('header.guid')} AS guid", "header.time AS event_ms", "page")
@@ -94,11 +106,11 @@ def stream_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_count_file_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The audit totals across all runs that a stream of count files, in no particular order, adds up to."""
-    count_files = Tables(spark, folder).read("count_files")
-    return monitors.AUDIT_TOTALS.read(_replayed(count_files, "hash(file_name)", monitors.start_count_file_merge))
+    store = _streamed(Tables(spark, folder), "count_files", "hash(file_name)", monitors.start_count_file_merge)
+    return monitors.AUDIT_TOTALS.read(store)
 
 
 def stream_compaction_trigger(spark: SparkSession, folder: str) -> DataFrame:
     """The days that need compacting, as a stream of the store's new files keeps the list current."""
-    listing = Tables(spark, folder).read("store_files")
-    return monitors.WAITING_DAYS.read(_replayed(listing, "unix_millis(modified_at)", monitors.start_compaction_trigger))
+    store = _streamed(Tables(spark, folder), "store_files", "modified_at", monitors.start_compaction_trigger)
+    return monitors.WAITING_DAYS.read(store)

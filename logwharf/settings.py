@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, fields
 from pathlib import Path
 
+from logwharf.functions.paths import DAILY, HOURLY
 from logwharf.jobs.compact import CompactionSettings
 from logwharf.jobs.ingest import IngestSettings
 from logwharf.jobs.publish_audit import AuditSettings
@@ -15,6 +16,7 @@ from logwharf.operators.retention import DailyRetention, HistoryRetention, Hourl
 from logwharf.sources.avro_files import avro_files
 from logwharf.sources.file_formats import JSON_LINES, PARQUET, StoreFormat, text_files
 from logwharf.sources.sequence_files import SequenceFiles
+from logwharf.streaming.sources import BATCH_BYTES
 
 
 class SettingsError(ValueError):
@@ -30,12 +32,15 @@ class Paths:
         store: the root of the landed data.
         daily_store: where compaction writes, if not into the store itself.
         state: offsets, run history and stream progress; on the store's file system.
+        hourly_layer, daily_layer: what the two layers' folders are called under each topic.
     """
 
     tables: str | None = None
     store: str | None = None
     daily_store: str | None = None
     state: str | None = None
+    hourly_layer: str = HOURLY
+    daily_layer: str = DAILY
 
     def require(self, name: str) -> str:
         if path := getattr(self, name):
@@ -83,6 +88,13 @@ class BrokerSettings:
     max_messages_per_batch: int | None = None
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How much of the table ``log_messages`` a stream takes in one batch."""
+
+    batch_bytes: int = BATCH_BYTES
+
+
 @dataclass(frozen=True)
 class Settings:
     """One field for each section of a settings file. ``spark`` holds settings of the session."""
@@ -91,6 +103,7 @@ class Settings:
     files: FileSettings = field(default_factory=FileSettings)
     broker: BrokerSettings = field(default_factory=BrokerSettings)
     ingest: IngestSettings = field(default_factory=IngestSettings)
+    stream: StreamSettings = field(default_factory=StreamSettings)
     compaction: CompactionSettings = field(default_factory=CompactionSettings)
     hourly_retention: HourlyRetention = field(default_factory=HourlyRetention)
     daily_retention: DailyRetention = field(default_factory=DailyRetention)

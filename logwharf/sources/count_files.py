@@ -65,8 +65,12 @@ def tallies(parsed: DataFrame) -> DataFrame:
 
 
 def write_count_files(counts: DataFrame, path: str, granularity_ms: int, run_start_ms: int) -> None:
-    """Write audit counts as JSON with one small document on each line, so that none grows with the data."""
+    """Write audit counts as JSON with one small document on each line, so that none grows with the data.
+
+    A row may have an ``error_count``. One that has only that and its ``topic`` becomes an entry without tallies.
+    """
     tally = named_struct({"server": "server", "service": "service", "start": "bucket_ms", "count": "event_count"})
+    tally_name = "concat('{', server, ',', service, ',', string(bucket_ms), '}')"
     entry = {
         "topic": "topic",
         "granularity": literal(granularity_ms),
@@ -74,7 +78,8 @@ def write_count_files(counts: DataFrame, path: str, granularity_ms: int, run_sta
         "endTime": "unix_millis(current_timestamp())",
         "firstTimestamp": "first_event_ms",
         "lastTimestamp": "last_event_ms",
-        "counts": f"map(concat('{{', server, ',', service, ',', string(bucket_ms), '}}'), {tally})",
+        "errorCount": "coalesce(error_count, 0)" if "error_count" in counts.columns else "0",
+        "counts": f"IF(bucket_ms IS NULL, map(), map({tally_name}, {tally}))",
     }
     documents = counts.selectExpr(f"to_json(array({named_struct(entry)}))")
     documents.write.options(**file_system(counts.sparkSession, path).write_options).text(path)

@@ -6,12 +6,15 @@ it in the history, so the next run can never resume from a run that did not fini
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
-from logwharf.frames import local_frame
+from logwharf.frames import aggregate, local_frame
 from logwharf.sources.count_files import read_count_files
 from logwharf.sources.store import Remover, Store
 from logwharf.sources.tables import TABLE_COLUMNS
@@ -26,7 +29,20 @@ _RUN_TABLES = {
     "counters": """topic string, partition_id bigint, events_read bigint, bytes_read bigint, corrupt bigint,
         undecodable bigint, skipped_old bigint, landed bigint, next_offset bigint""",
     "offsets": "topic string, partition_id bigint, old_offset bigint, next_offset bigint, origin string",
+    "unread": "topic string, partition_id bigint, start_offset bigint, end_offset bigint",
+    "errors": "topic string, reason string, messages bigint, first struct<partition_id: bigint, msg_offset: bigint>",
+    "manifest": """file_path string, bucket int, topic string, partition_id bigint, records bigint,
+        next_offset bigint""",
 }
+_TASK = "run_name string, task_no int"
+_TASK_TIMES = f"""{_TASK}, started_at timestamp, finished_at timestamp, request_ms bigint, decode_ms bigint,
+    output_ms bigint"""
+_PHASE_TIMES = "run_name string, setup_s double, plan_s double, work_s double, commit_s double, total_s double"
+
+
+def start_of(run_name: str) -> datetime:
+    """When a run began, as its name says."""
+    return datetime.strptime(run_name, _NAME_FORMAT).replace(tzinfo=UTC)
 
 
 class RunHistory:
@@ -67,19 +83,43 @@ class RunHistory:
         return bool(self.folders.files.names(self.path(run_name, table)))
 
     def add(self, run_name: str, table: str, rows: DataFrame) -> None:
-        """Add rows to the plan, the counters or the offsets of an open run: all of them or none."""
+        """Add rows to a table of an open run: all of them or none."""
         part = uuid.uuid4().hex
         write_table(rows, self.path(run_name, f"_{part}"))
         self.folders.files.rename(self.path(run_name, f"_{part}"), self.path(run_name, f"{table}/{part}"))
 
+    def note(self, run_name: str, table: str, row: Mapping[str, object]) -> None:
+        """Add one measured row, to 'task_times' or 'phase_times', without a Spark job."""
+        part = uuid.uuid4().hex
+        self.folders.files.create_text(self.path(run_name, f"_{part}"), json.dumps({"run_name": run_name, **row}))
+        self.folders.files.rename(self.path(run_name, f"_{part}"), self.path(run_name, f"{table}/{part}.json"))
+
     def read(self, run_name: str, table: str, status: str = SUCCEEDED) -> DataFrame:
-        """The plan, the counters or the offsets of a run."""
-        reader = self.spark.read.schema(_RUN_TABLES[table]).option("recursiveFileLookup", True)
-        return reader.parquet(*self._if_present(self.path(run_name, table, status)))
+        """A run's 'plan', 'offsets', 'manifest' or 'unread' ranges, or its 'counters' or 'errors' slice by slice."""
+        return self._reader(_RUN_TABLES[table]).parquet(*self._if_present(self.path(run_name, table, status)))
+
+    def task_reports(self) -> DataFrame:
+        """The tasks of the succeeded runs, laid out like the table ``task_reports``. A task is one slice of a run."""
+        times = self._reader(_TASK_TIMES).json(self._of_every_run("task_times"))
+        counters = self._reader(f"{_TASK}, {_RUN_TABLES['counters']}").parquet(*self._of_every_run("counters"))
+        task = ["run_name", "task_no"]
+        read = aggregate(counters, task, events_read="sum(events_read)", bytes_read="sum(bytes_read)")
+        reports = times.join(read, task, "left").fillna(0).selectExpr("*", "xxhash64(run_name, task_no) AS task_id")
+        return reports.select(StructType.fromDDL(TABLE_COLUMNS["task_reports"]).names)
+
+    def phase_times(self) -> DataFrame:
+        """The seconds that each succeeded run spent on each phase and in all, unless another run had to finish it."""
+        return self._reader(_PHASE_TIMES).json(self._of_every_run("phase_times"))
+
+    def _reader(self, columns: str) -> DataFrameReader:
+        return self.spark.read.schema(columns).option("recursiveFileLookup", True)
+
+    def _of_every_run(self, table: str) -> list[str]:
+        return [path for name in self.names(SUCCEEDED) for path in self._if_present(self.path(name, table, SUCCEEDED))]
 
-    def count_files(self, run_name: str) -> DataFrame:
-        """The audit counts that a succeeded run wrote."""
-        return read_count_files(self.spark, self._if_present(self.path(run_name, "counts", SUCCEEDED)), run_name)
+    def count_files(self, run_name: str, status: str = SUCCEEDED) -> DataFrame:
+        """The audit counts that a run wrote."""
+        return read_count_files(self.spark, self._if_present(self.path(run_name, "counts", status)), run_name)
 
     def _if_present(self, path: str) -> list[str]:
         return [path] if self.folders.files.exists(path) else []
@@ -99,6 +139,5 @@ class RunHistory:
         for status in (SUCCEEDED, FAILED):
             for name in self.names(status):
                 usage = self.folders.files.usage(self.folders.path(f"{status}/{name}"))
-                start = datetime.strptime(name, _NAME_FORMAT).replace(tzinfo=UTC)
-                rows.append((name, status, start, usage.files, usage.folders))
+                rows.append((name, status, start_of(name), usage.files, usage.folders))
         return local_frame(self.spark, rows, TABLE_COLUMNS["ingest_runs"])

@@ -31,7 +31,8 @@ def start_landing(
 
     def write_batch(batch: DataFrame, staging: Staging, number: int) -> None:
         catalog = settings.selected(batch.sparkSession, load_catalog())
-        settings.landing(catalog).stage(batch, staging, f"batch-{number}", settings.cutoff_ms(clock()))
+        landing = settings.landing(catalog, sink.store.layers.hourly)
+        landing.stage(batch, staging, f"batch-{number}", settings.cutoff_ms(clock()))
         staging.seal()
 
     return sink.start(messages, write_batch)

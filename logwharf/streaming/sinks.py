@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,10 +14,15 @@ from logwharf.functions.sql import struct_of
 from logwharf.session import session_setting
 from logwharf.sources.staging import Staging
 from logwharf.sources.store import Store
+from logwharf.sources.workspace import Workspace
 
 BatchWriter = Callable[[DataFrame, Staging, int], None]
 
 
+class BatchLimitReached(Exception):
+    """Ends a stream between two batches. The next start takes up the batch that was turned away."""
+
+
 @dataclass(frozen=True)
 class StoreSink:
     """Where a stream writes, and the folder ``state``, on the same file system, where it keeps its progress.
@@ -28,6 +34,17 @@ class StoreSink:
     store: Store
     state: str
     interval: str | None = None
+    max_batches: int | None = None
+    _delivered: list[int] = field(default_factory=list, init=False)
+    _journals: dict[int, Workspace] = field(default_factory=dict, init=False)
+
+    def run(self, start: Callable[[StoreSink], StreamingQuery], max_batches: int | None = None) -> None:
+        """Start a stream into this sink and wait until it ends, or until it has delivered so many batches."""
+        try:
+            start(replace(self, max_batches=max_batches)).awaitTermination()
+        except StreamingQueryException as error:
+            if f"{BatchLimitReached.__name__}: " not in str(error):
+                raise
 
     def start(self, stream: DataFrame, write_batch: BatchWriter, output_mode: str = "append") -> StreamingQuery:
         """Run a stream. ``write_batch`` stages and seals each batch, and the sink publishes it."""
@@ -45,7 +62,11 @@ class StoreSink:
 
     def deliver(self, batch: DataFrame, number: int, write_batch: BatchWriter) -> None:
         """Take one batch. One that comes again after a restart is only published to its end, never rewritten."""
-        staging = Staging(self.store, f"{self.state}/batches/{number}")
+        if self.max_batches is not None:
+            self._delivered.append(number)
+            if len(self._delivered) > self.max_batches:
+                raise BatchLimitReached(f"stopping as planned before batch {number}")
+        staging = Staging(self.store, self._journal_folder(number))
         if staging.sealed:
             # Spark saves an aggregation's state only as its batch is consumed.
             batch.write.format("noop").mode("append").save()
@@ -53,6 +74,15 @@ class StoreSink:
             write_batch(batch, staging, number)
         staging.publish()
 
+    def _journal_folder(self, number: int) -> str:
+        """Where a batch is staged. The batches before it are committed, so the folders made here for them can go."""
+        for done in [self._journals.pop(earlier) for earlier in list(self._journals) if earlier < number]:
+            done.remove(done.root)
+        folder = f"{self.state}/batches/{number}"
+        if not self.store.files.exists(folder):
+            self._journals[number] = Workspace(self.store.spark, f"{self.state}/batches", str(number), unique=False)
+        return folder
+
 
 @dataclass(frozen=True)
 class KeyedTable:

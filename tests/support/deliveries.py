@@ -1,4 +1,4 @@
-"""Replaying a table as a stream, to start a streaming job from existing data."""
+"""Feeding a table to a stream in a chosen order, with a restart before every batch."""
 
 from __future__ import annotations
 

@@ -1,7 +1,11 @@
 """The rows that each query must return, by brute force over a ``Model``. Functions are named like the queries."""
 
+import json
+import re
+import zlib
 from collections import Counter
-from datetime import timedelta
+from contextlib import suppress
+from datetime import datetime, timedelta
 from zoneinfo import available_timezones
 
 from tests.support import plain_avro
@@ -9,6 +13,7 @@ from tests.support.model import (
     CUTOFF,
     HOUR,
     LOCAL,
+    NOW_MS,
     TODAY,
     ad_outputs,
     grouped,
@@ -18,6 +23,8 @@ from tests.support.model import (
     local,
     local_period,
     read_through,
+    strict_loads,
+    to_ms,
     usable,
 )
 
@@ -90,13 +97,96 @@ def ingest_restart_after_crash(model):
 def time_boxed_pull(model):
     for partition, messages in model.known_partitions.items():
         start, end = model.start(partition, topic_limits=False), messages[-1].msg_offset + 1
-        for run_no, stop in enumerate([start + (end - start + 3) // 4, end], start=1):
+        reached = start
+        for width in (8, 32):
+            following = next((m.msg_offset for m in messages if m.msg_offset >= reached), end)
+            reached = max(following, min(reached + width, end))
+        for run_no, stop in enumerate([reached, end], start=1):
             read = [m for m in messages if start <= m.msg_offset < stop]
             reached = read[-1].msg_offset + 1 if read else stop
             yield *partition, run_no, start, end, len(read), sum(m.good for m in read), reached, end - reached
             start = reached
 
 
+def audited_ingest_run(model):
+    for topic, messages in grouped((m for m in model.messages if m.known), lambda m: m.topic).items():
+        landed = [m for m in messages if m.fresh]
+        buckets = [key[-1] for key, _ in _audited(landed)]
+        errors = sum(not m.intact for m in messages), sum(m.intact and not m.good for m in messages)
+        span = min(buckets, default=None), max(buckets, default=None)
+        yield topic, len(landed), len(buckets), len(landed), *span, sum(errors), *errors
+
+
+def json_time_pattern_ingest(model):
+    for m in model.good("json"):
+        stated = m.stated
+        if m.topic == "web.access":
+            text, stated = strict_loads(m.record).get(model.setting(m.topic, "time_field", "timestamp")), None
+            if isinstance(text, str) and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)", text):
+                with suppress(ValueError):
+                    stated = to_ms(datetime.strptime(text, "%Y-%m-%dT%H:%M:%S%z"))
+        event_ms = usable(stated) or m.appended_ms
+        yield *m.position, hour_folder(m.topic, event_ms), event_ms, usable(stated) is not None
+
+
+def hour_readiness_report(model):
+    starts = {partition: model.start(partition, topic_limits=False) for partition in model.partitions}
+    for folder, messages in grouped(model.good(), lambda m: m.folder).items():
+        pending = [m for m in messages if m.msg_offset >= starts[m.partition]]
+        consumed, last = len(messages) - len(pending), max((m.appended_ms for m in pending), default=None)
+        ready = consumed >= 99 * len(pending) and all(m.event_ms < NOW_MS for m in messages)
+        yield folder, consumed, len(pending), len({m.partition for m in pending}), last, ready
+
+
+def avro_schema_evolution(model):
+    versions = sorted(model.table("evolving_schemas"), key=lambda row: row.registered_seq)
+    schemas = {(row.topic, int(row.schema_id)): plain_avro.inlined(json.loads(row.schema_text)) for row in versions}
+    latest = {row.topic: schemas[row.topic, int(row.schema_id)] for row in versions}
+    for m in model.table("evolving_messages"):
+        payload, position = m.payload or b"", (m.topic, m.partition_id, m.msg_offset)
+        if m.checksum not in (zlib.crc32(payload), zlib.crc32((m.msg_key or b"") + payload)):
+            continue
+        try:
+            plain_avro.require(len(payload) >= 5 and payload[0] == 0)
+            writer = schemas[m.topic, int.from_bytes(payload[1:5], signed=True)]
+            r = plain_avro.decode(payload[5:], writer, latest[m.topic])
+        except (KeyError, ValueError):
+            yield *position, False, *[None] * 10
+            continue
+        measures = [r["measure"] if type(r["measure"]) is kind else None for kind in (int, float, str)]
+        to = r["destination"]
+        place = (to.name, to["city"]) if isinstance(to, dict) else (None if to is None else "string", None)
+        extras = {key: value if isinstance(value, str) else json.dumps(value) for key, value in r["extras"].items()}
+        stops = [f"{stop['site']}:{stop['status']}" for stop in r["stops"]]
+        yield *position, True, r["shipment_id"], r["recipient"], r["status"], *measures, *place, stops, _pairs(extras)
+
+
+def per_topic_key_compaction(model):
+    def has_field(schema, outer, inner):
+        nested = (branch for field in schema["fields"] if field["name"] == outer for branch in field["type"])
+        return any(field["name"] == inner for branch in nested if branch != "null" for field in branch["fields"])
+
+    guid, member, time, kind = ("header", "guid"), ("header", "member_id"), ("header", "time"), ("entity", "kind")
+    for (topic, day), records in grouped(model.hourly, lambda record: (record.topic, record.day)).items():
+        key = {"search_query": [member, time], "feed_update": [guid, kind], "profile_edit": []}.get(topic, [guid])
+        newest = max((record.file_modified_at, record.file_path, record.schema_id) for record in records)
+        schema = model.schemas.get((topic, "404" if topic == "page_view_test" else newest[-1]))
+        if not schema or not all(has_field(schema, *path) for path in key):
+            yield topic, day, "bad_key" if schema else "unknown_schema", len(records), 0, 0
+            continue
+        copies = Counter(tuple((vars(record)[outer] or {}).get(inner) for outer, inner in key) for record in records)
+        keyless = copies.pop((None,) * len(key), 0)
+        yield topic, day, "compacted", len(records), keyless + len(copies), sum(n > 1 for n in copies.values())
+
+
+def repeated_upkeep_run(model):
+    for (topic, day), records in grouped(model.hourly, lambda record: (record.topic, record.day)).items():
+        deliveries, due = {zlib.crc32(r.file_path.encode()) % 3 for r in records}, 15 <= (TODAY - day).days <= 30
+        first_retention = "kept" if not due else "blocked" if 2 in deliveries else "deleted"
+        held = 0 if due else len(records), len(records), len({record.guid for record in records} - {None})
+        yield topic, day, f"{topic}/merged/{day:%Y/%m/%d}", len(deliveries), first_retention, *held
+
+
 def per_topic_partitioning(model):
     counts, zones = Counter(), available_timezones()
     for m in model.good():
@@ -132,7 +222,8 @@ def offset_commit_merge(model):
         elif read := model.next_run(partition):
             yield *partition, old, read[-1].msg_offset + 1, "read"
         else:
-            yield *partition, old, model.start(partition), "planned"
+            latest, cap = model.partitions[partition][-1].msg_offset + 1, model.setting(partition[0], "max_rows", -1)
+            yield *partition, old, latest if cap < 0 else min(latest, model.start(partition) + cap), "planned"
 
 
 def pull_hours_window(model):

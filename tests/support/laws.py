@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support.compare import assert_same_rows
-from tests.support.model import HOUR, grouped, to_ms
+from tests.support.model import HOUR, ad_outputs, grouped, hour_folder, read_through, to_ms
 
 
 def _assert_one_of_each(rows, choices, key_length):
@@ -35,6 +35,33 @@ def log_file_bulk_load(rows, model):
     assert all(checksum == zlib.crc32(text.encode()) for _, _, text, checksum in rows)
 
 
+def bulk_load_existing_topic(rows, model):
+    old = [m for m in model.table("log_messages") if m.topic == "ads.beacon"]
+    unchanged = [(m.partition_id, m.msg_offset, False, m.payload, m.checksum) for m in old]
+    assert_same_rows([row for row in rows if not row[2]], unchanged)
+    ends = {m.partition_id: m.msg_offset + 1 for m in sorted(old, key=lambda m: m.msg_offset)} or {0: 0}
+    as_if_new = [(sorted(ends).index(row[0]), row[1] - ends[row[0]], row[3].decode(), row[4]) for row in rows if row[2]]
+    log_file_bulk_load(as_if_new, model)
+
+
+def timed_ingest_run(rows, model):
+    unread = list(model.known_partitions.values())
+    for run_no, (number, events, size, tasks, *times, total) in zip((1, 2), sorted(rows), strict=True):
+        read = [read_through(messages, lambda m: not m.intact) for messages in unread]
+        unread = [messages[len(done) :] for messages, done in zip(unread, read)]
+        assert (number, events, size) == (run_no, sum(map(len, read)), sum(len(m.payload) for one in read for m in one))
+        assert min(times[3:]) >= 0 and sum(times[3:]) <= total + 0.001
+        assert 0 <= times[0] <= times[1] <= times[2] <= total if tasks else times[:3] == [None] * 3 and not events
+
+
+def ingest_run_manifest(rows, model):
+    outputs = [(m, hour_folder(table, ms), bucket) for m in model.good("ad_tsv") for table, bucket, ms in ad_outputs(m)]
+    entries = grouped(outputs, lambda output: (*output[1:], *output[0].partition)).items()
+    stated = [(*key, len(found), found[-1][0].msg_offset + 1, len(found)) for key, found in entries]
+    assert_same_rows([(*row[:4], *row[5:]) for row in rows], stated)
+    assert all(row[4] >= 1 for row in rows)
+
+
 def error_file_report(rows, model):
     def kind(error):
         return (

@@ -70,10 +70,52 @@ SCHEMAS = {
     ("search_query", "10"): ACTIVITY_2,
     ("search_query", "18"): ACTIVITY_3,
     ("search_query", "3"): ACTIVITY_2,
+    ("feed_update", "2"): ACTIVITY_1,
+    ("feed_update", "17"): ACTIVITY_3,
+    ("profile_edit", "2"): ACTIVITY_1,
+    ("page_view_test", "2"): ACTIVITY_1,
     ("host.metrics", "6"): GAUGE_1,
     ("host.metrics", "12"): GAUGE_2,
     ("notice_log", "13"): NOTICE,
 }
+
+STATE = {"type": "enum", "name": "State", "symbols": ["LOST", "CREATED"]}
+PARCEL = record_schema(
+    "Parcel",
+    ("id", "long"),
+    ("customer", "bytes"),
+    ("status", STATE),
+    ("measure", ["long", "string", "boolean"]),
+    ("destination", ["null", "string", record_schema("Street", ("town", "string"))]),
+    ("stops", {"type": "array", "items": record_schema("Stop", ("site", "string"), ("status", "State"))}),
+    ("extras", {"type": "map", "values": ["long", "string", "null", "boolean"]}),
+)
+
+
+def shipment_schema(measures, **status_default):
+    status = STATE | {"name": "Status", "aliases": ["State"], "symbols": ["CREATED", "UNKNOWN"]} | status_default
+    address = record_schema("Address", ("city", "string"), ("zip", "string", "")) | {"aliases": ["Street"]}
+    schema = record_schema(
+        "Shipment",
+        ("shipment_id", "long"),
+        ("recipient", "string"),
+        ("status", status),
+        ("measure", ["null", *measures]),
+        ("destination", ["null", record_schema("Locker", ("city", "string")), address, "string"]),
+        ("stops", {"type": "array", "items": record_schema("Stop", ("site", "string"), ("status", "Status"))}),
+        ("extras", {"type": "map", "values": ["null", "boolean", "long", "string"]}),
+    )
+    for field, alias in zip([*schema["fields"][:2], address["fields"][0]], ("id", "customer", "town")):
+        field["aliases"] = [alias]
+    return schema | {"aliases": ["Parcel"]}
+
+
+SHIPMENT_SCHEMAS = {
+    ("scans", "9"): PARCEL,
+    ("scans", "10"): shipment_schema(["double", "long", "string"], default="UNKNOWN"),
+    ("returns", "9"): PARCEL,
+    ("returns", "11"): shipment_schema(["string", "double"]),
+}
 SETTINGS = {
     "ads.delivery": {"payload_format": "ad_tsv", "max_rows": 2**63 - 1, "partition_minutes": 30},
     "ads_sync": {"payload_format": "ad_tsv", "max_rows": 3, "ignore_source": True, "time_zone": "Nowhere/Land"},
@@ -215,6 +257,22 @@ def _notice_payloads():
     ]
 
 
+def _shipment_log():
+    stops = [{"site": site, "status": "CREATED"} for site in ("b", "", "a")]
+    extras = {"é": None, "b": True, "a": 2**62, "B": "1"}
+    parcel = {"id": 2**62, "customer": "Zoë".encode(), "status": "CREATED", "measure": 7, "stops": [], "extras": {}}
+    changes = [{}, {"status": "LOST"}, {"customer": b"\xff"}, {"measure": True}]
+    changes.append({"measure": "12", "destination": "dock"})
+    changes.append({"measure": 2**60 + 1, "destination": {"town": "Ulm"}, "stops": stops, "extras": extras})
+    payloads = [b"\0\0\0\0\x09" + plain_avro.encode(parcel | change, plain_avro.inlined(PARCEL)) for change in changes]
+    payloads += [payloads[-1][:-1], b"\0\0\0\0\x08" + payloads[0][5:], None, payloads[0]]
+    return [
+        message(topic, 0, offset, payload, corrupt=offset == len(payloads) - 1)
+        for topic in ("scans", "returns", "unregistered")
+        for offset, payload in enumerate(payloads)
+    ]
+
+
 def _log():
     seconds = RECENT // 1000
     texts = [
@@ -222,6 +280,8 @@ def _log():
         "[03/Nov/2024:01:30:00 -0800]",
         "[31/Feb/2024:01:30:00 +0000]",
         "2024-11-03",
+        *(f"2024-11-03T01:30:00{offset}" for offset in ("Z", "-08:00", "z", "-0800", "Z ", "")),
+        *(f"{time}Z" for time in ("2024-02-30T01:30:00", "2024-11-03t01:30:00", "2024-11-03T24:00:00")),
     ]
     gauge = {"id": 1, "name": "load", "reading": 40.4}
     partitions = {
@@ -233,6 +293,8 @@ def _log():
             "probe.time", [seconds, f"{seconds}.75", f'"+{seconds}"', "1.7307e9", RECENT]
         ),
         ("app_telemetry", 3, 131000): _json_payloads("timestamp", [RECENT, seconds, f'"{RECENT}"']),
+        ("ads.beacon", 3, 2**33): [None, "old"],
+        ("ads.beacon", 8, 0): ["old"],
         ("debug_trace", 0, 5): ["{}", "{}"],
         ("it's 100% ${odd}", 0, 0): [f'{{"a`b":{seconds - 7200}}}'],
         ("page_view", 0, 100): _activity_payloads(),
@@ -306,6 +368,10 @@ def _landed_records():
     for stated in (1, 2, 3):
         name = f"page_view.4.0.{stated}.900.{RECENT}.0.avro"
         add(f"page_view/hourly/{_day(6)}/01", 0, "17", activity(stated), rich, name=name)
+    for topic in ("feed_update", "profile_edit", "page_view_test"):
+        add(f"{topic}/hourly/{_day(7)}/01", 0, "2", activity(), activity(), headless, headless)
+        add(f"{topic}/hourly/{_day(8)}/01", 0, "2", activity(), hollow, hollow, name="a.avro")
+        add(f"{topic}/hourly/{_day(8)}/01", 0, "17", rich, activity(2), activity(entity={"kind": None}), name="b.avro")
     for days_ago in (5, 89, 90):
         add(f"Un listed+%41/{'hourly' if days_ago == 5 else 'daily'}/{_day(days_ago)}", 0, "1", activity())
     for name in (".part.avro", "_SUCCESS", "part.avro.tmp", "_temporary/part.avro", "../part.avro"):
@@ -435,6 +501,8 @@ def all_rows():
             ),
             *((run, "offsets-0", "ads.delivery", 1, 0, 30) for run in (RUNS[0], RUNS[2])),
         ],
+        "evolving_messages": _shipment_log(),
+        "evolving_schemas": [(n, *key, json.dumps(schema)) for n, (key, schema) in enumerate(SHIPMENT_SCHEMAS.items())],
         "error_records": _error_records(),
         "task_reports": _task_reports(),
         "count_files": _count_files(),

@@ -15,6 +15,35 @@ def kind_of(schema):
     return "union" if isinstance(schema, list) else schema if isinstance(schema, str) else schema["type"]
 
 
+class Record(dict):
+    """A decoded record that knows the name of its type."""
+
+    name = ""
+
+
+def short_name(name):
+    return name.rpartition(".")[2]
+
+
+def names_of(schema):
+    """A type's own name and then its aliases, without namespaces; the empty name for a type that has none."""
+    node = schema if isinstance(schema, dict) else {}
+    return [short_name(name) for name in (node.get("name", ""), *node.get("aliases", ()))]
+
+
+def inlined(schema, named=None):
+    """A schema with the definition of each named type in the place of every mention of it."""
+    named = {} if named is None else named
+    if isinstance(schema, list):
+        return [inlined(branch, named) for branch in schema]
+    if isinstance(schema, str):
+        return named.get(short_name(schema), schema)
+    whole = schema | {part: inlined(schema[part], named) for part in ("items", "values") if part in schema}
+    whole["fields"] = [field | {"type": inlined(field["type"], named)} for field in schema.get("fields", ())]
+    named[names_of(schema)[0]] = whole
+    return whole
+
+
 def require(condition):
     if not condition:
         raise ValueError("the data does not fit the schema")
@@ -100,15 +129,18 @@ def read(stream, writer, reader):
         require(0 <= branch < len(writer))
         return read(stream, writer[branch], reader)
     options = reader if isinstance(reader, list) else [reader]
-    matching = [option for option in options if kind_of(option) == kind]
+    matching = [option for option in options if kind_of(option) == kind and names_of(writer)[0] in names_of(option)]
     matching += [option for option in options if (kind, kind_of(option)) in PROMOTED]
     require(matching)
     reader = matching[0]
     if kind == "record":
-        wanted = {field["name"]: field for field in reader["fields"]}
-        found = {f["name"]: read(stream, f["type"], wanted.get(f["name"], f)["type"]) for f in writer["fields"]}
-        require(all(name in found or "default" in field for name, field in wanted.items()))
-        return {name: found.get(name, field.get("default")) for name, field in wanted.items()}
+        wanted = {name: field for field in reader["fields"] for name in names_of(field)}
+        pairs = [(field, wanted.get(field["name"], field)) for field in writer["fields"]]
+        found = {target["name"]: read(stream, field["type"], target["type"]) for field, target in pairs}
+        require(all(field["name"] in found or "default" in field for field in reader["fields"]))
+        record = Record((field["name"], found.get(field["name"], field.get("default"))) for field in reader["fields"])
+        record.name = names_of(reader)[0]
+        return record
     if kind in ("array", "map"):
         items = []
         while count := read_long(stream):
@@ -122,8 +154,9 @@ def read(stream, writer, reader):
         return items if kind == "array" else dict(items)
     if kind == "enum":
         number = read_long(stream)
-        require(0 <= number < len(writer["symbols"]) and writer["symbols"][number] in reader["symbols"])
-        return writer["symbols"][number]
+        require(0 <= number < len(writer["symbols"]))
+        require((known := writer["symbols"][number] in reader["symbols"]) or "default" in reader)
+        return writer["symbols"][number] if known else reader["default"]
     if kind in BITS:
         number = read_long(stream)
         require(fits(number, BITS[kind]))

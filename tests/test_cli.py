@@ -53,7 +53,7 @@ def test_the_life_of_a_topic_from_ingest_to_retention(spark, run, odd_folder, tm
     assert run("backfill", ingest="allow=page_view") == (0, [counters])
     assert run("replay") == (0, [{"topic": "page_view", "outcome": "still_bad", "count": counters["undecodable"]}])
 
-    assert run("publish-audit") == (0, [])
+    assert run("publish-audit") == run("publish-audit") == (0, [])
     outbox = spark.read.parquet(f"{tmp_path}/state/audit/*/outbox").collect()
     assert sum(json.loads(row.value)["event_count"] for row in outbox) == good
 
@@ -68,6 +68,18 @@ def test_the_life_of_a_topic_from_ingest_to_retention(spark, run, odd_folder, tm
     assert len(run("expire-history", history_retention="max_entries=0")[1]) == 1
     code, [counters] = run("upkeep", ingest="allow=page_view")
     assert (code, counters["events_read"]) == (0, 0)
+    assert [line["tasks"] for line in run("timings")[1]] == [1, 1, None]
+
+
+def test_upkeep_follows_a_separate_daily_store_and_layer_names_of_ones_own(run, tmp_path):
+    own = [f"--set=paths.{path}" for path in (f"daily_store={tmp_path}/days", "hourly_layer=in", "daily_layer=out")]
+    code, [_, *days] = run("upkeep", *own, now="2024-11-12", ingest="allow=page_view")
+    assert (code, len(days)) == (0, len(list(tmp_path.glob("days/page_view/out/*/*/*"))))
+    assert [path.name for path in (tmp_path / "store" / "page_view").iterdir()] == ["in"]
+    code, [_, *due] = run("upkeep", *own, now="2024-11-28", ingest="allow=page_view")
+    assert (code, [line["action"] for line in due]) == (0, ["delete"] * len(days))
+    code, [_, *due] = run("upkeep", *own, now="2025-01-01", ingest="allow=page_view")
+    assert (code, [line["expired"] for line in due]) == (0, [True] * len(days))
 
 
 def test_loaded_lines_can_be_streamed_into_the_store_and_queried(spark, run, odd_folder, tmp_path):

@@ -14,8 +14,8 @@ from logwharf.jobs.compact import CompactionJob
 from logwharf.jobs.expire import expire_history
 from logwharf.jobs.ingest import IngestJob, IngestSettings
 from logwharf.jobs.landing import Landing
-from logwharf.jobs.publish_audit import MONITORING_TOPIC, AuditSettings, publish_audit
-from logwharf.jobs.replay import replay_errors
+from logwharf.jobs.publish_audit import MONITORING_TOPIC, AuditPublisher, AuditSettings
+from logwharf.jobs.replay import replay_errors, reported_stretches
 from logwharf.operators.partitioning import by_hour
 from logwharf.operators.retention import HistoryRetention
 from logwharf.plans.common import NOW, TODAY, landed
@@ -145,8 +145,10 @@ def test_a_format_of_ones_own_is_landed_and_one_without_a_decoder_is_not_consume
         ({"max_age_hours": 72}, [1, 2, 3, 4, 5], 6),
         ({"max_age_hours": 72, "pull_hours": 1}, [1, 2, 3], 4),
         ({"max_open_files": 3}, [0, 1, 2], 3),
-        ({"max_minutes": 0, "slices": 3}, [0, 1], 2),
-        ({"max_minutes": 60, "slices": 2}, [0, 1, 2, 3, 4, 5], 6),
+        ({"max_minutes": 0, "slice_offsets": 2}, [0, 1], 2),
+        ({"max_age_hours": 72, "pull_hours": 1, "slice_offsets": 1}, [1, 2, 3], 4),
+        ({"max_open_files": 3, "slice_offsets": 2}, [0, 1, 2], 3),
+        ({"max_minutes": 60, "slice_offsets": 3}, [0, 1, 2, 3, 4, 5], 6),
         ({"move_all_to_latest": True}, [], 6),
         ({"deny": ["a"]}, [], None),
     ],
@@ -158,6 +160,37 @@ def test_limits_decide_what_is_landed_and_committed(spark, new_job, settings, of
     assert resume(job).get("a") == committed
 
 
+def test_a_run_decodes_little_beyond_its_stop_however_long_the_backlog(spark, new_job):
+    decoded = []
+
+    def counting(catalog):
+        usual = Landing.standard(catalog)
+        return replace(usual, decoder=lambda messages: decoded.append(messages.count()) or usual.decoder(messages))
+
+    job = new_job(log_of(spark, a=[event(offset // 6) for offset in range(3000)]), pull_hours=1, first_slice_offsets=4)
+    replace(job, landing=counting).run(NOW)
+    assert (resume(job), decoded) == ({"a": 13}, [4, 16])
+    assert sorted(row.events_read for row in job.history.task_reports().collect()) == [4, 9]
+
+
+def test_the_clock_stops_a_run_after_the_slice_in_which_the_time_ran_out(spark, new_job):
+    job = new_job(log_of(spark, a=[event()] * 9), max_minutes=1, slice_offsets=2)
+    replace(job, clock=partial(next, iter([100, 159, 160]))).run(NOW)
+    assert (resume(job), len(held(job.destination))) == ({"a": 4}, 4)
+
+
+def test_one_bucket_of_one_hour_is_read_without_opening_the_others(spark, new_job):
+    log = log_of(spark, ads=[ad_line("BeaconView", user) for user in (7, 8, 71, 7)])
+    job = new_job(log.where("msg_offset < 3"), route_ads=True, manifest=True)
+    first = {row.file_path: row for row in job.history.read(job.run(NOW), "manifest").collect()}
+    [second] = job.history.read(replace(job, log=LogTable(log)).run(NOW), "manifest").collect()
+    assert {*first, second.file_path} == set(files_in(job.destination)) and second.file_path not in first
+
+    bucket = job.destination.read("bucket int", [f"{hour_folder('Actions', RECENT)}/bucket-07"])
+    assert [row.record.bucket for row in bucket.collect()] == [7, 7, 7]
+    assert len(bucket.inputFiles()) == sum(row.bucket == 7 for row in [*first.values(), second])
+
+
 @pytest.mark.parametrize("file_format", [avro_files(), text_files(), SequenceFiles()], ids=lambda kind: kind.ending)
 def test_routed_records_land_unchanged_in_any_file_format(spark, new_job, file_format):
     line = ad_line("AdClick", cookies="c")
@@ -195,15 +228,15 @@ def test_a_message_that_a_decoder_gives_no_record_is_quarantined(spark, tmp_path
     assert (held(staging.store), quarantined(staging.store)) == ([("a", 0)], [("a", 1, "no_record")])
 
 
-def test_the_counts_of_a_run_can_be_published_and_archived(spark, new_job, tmp_path):
+def test_the_counts_of_a_run_are_published_and_archived_once(spark, new_job, tmp_path):
     job = new_job(log_of(spark, a=[event(), event(), "{"], b=[event(1)]))
     run_name = job.run(NOW)
     files = read_count_files(spark, [job.history.path(run_name, "counts", SUCCEEDED)], run_name)
     files = files.union(local_frame(spark, [("cut", run_name, "[{")], COLUMNS["count_files"]))
     sent, settings = [], AuditSettings(tier="archive", keep_count_files=True)
-    unreadable = publish_audit(
-        files, lambda messages: sent.extend(messages.collect()), str(tmp_path / "report"), settings
-    )
+    publisher = AuditPublisher(spark, str(tmp_path / "report"), settings, lambda rows: sent.extend(rows.collect()))
+    unreadable = publisher.publish(files)
+    assert publisher.publish(files).isEmpty()
 
     events = sorted((json.loads(row.value) for row in sent), key=lambda value: value["topic"])
     assert [
@@ -211,7 +244,7 @@ def test_the_counts_of_a_run_can_be_published_and_archived(spark, new_job, tmp_p
     ] == [(RECENT, 2, "archive"), (RECENT + HOUR, 1, "archive")]
     assert {row.topic for row in sent} == {MONITORING_TOPIC}
     assert [row.file_name for row in unreadable.collect()] == ["cut"]
-    assert spark.read.parquet(str(tmp_path / "report" / "archive")).count() == 3
+    assert publisher.read("archive", "content string").count() == files.count() == 5
 
 
 def test_a_backfill_moves_what_the_log_still_has_and_touches_nothing_else(spark, new_job):
@@ -239,7 +272,18 @@ def test_replaying_again_lands_nothing_more(spark, tmp_path):
         outcomes = replay_errors(errors, log, CATALOG, store).sort("topic", "msg_offset")
         assert [row.outcome for row in outcomes.collect()] == ["recovered", "still_bad", "gone", "still_bad"]
         assert held(store) == [("a", 0)]
-    assert set(quarantined(store)) == {("a", 1, "malformed"), ("unknown", 0, "no_decoder")}
+        assert quarantined(store) == [("a", 1, "malformed"), ("unknown", 0, "no_decoder")]
+
+
+def test_a_recovered_message_leaves_the_quarantine_and_the_others_stay_as_they_were(spark, new_job):
+    job = new_job(log_of(spark, a=[event(), "{"]), Catalog([Topic("a", "ad_tsv")]))
+    run_name, store = job.run(NOW), job.destination
+    for outcomes in (["recovered", "still_bad"], ["still_bad"]):
+        errors = store.quarantine("run_name string, topic string, partition_id bigint, msg_offset bigint")
+        report = replay_errors(errors, reported_stretches(job.log, errors), CATALOG, store).sort("msg_offset")
+        assert [(row.outcome, row.reports, row.last_run) for row in report.collect()] == [(o, 1, run_name) for o in outcomes]
+        assert (held(store), quarantined(store)) == ([("a", 0)], [("a", 1, "malformed")])
+    assert store.quarantine().first().evidence.payload == b"{"
 
 
 def test_the_history_keeps_the_run_to_resume_from_whatever_the_quota(spark, new_job):

@@ -1,3 +1,4 @@
+from collections import Counter
 from functools import partial
 from unittest.mock import patch
 
@@ -13,8 +14,9 @@ from logwharf.sources.staging import Staging
 from logwharf.sources.tables import ACTIVITY_FIELDS, Tables
 from logwharf.streaming import monitors
 from logwharf.streaming.landing import start_daily_upsert, start_landing
-from logwharf.streaming.replay import replay
 from logwharf.streaming.sinks import StoreSink
+from logwharf.streaming.sources import table_stream
+from tests.support.deliveries import replay
 from tests.support.folders import owned_store
 from tests.support.model import Model, count_entries
 from tests.support.odd_tables import log_of
@@ -55,6 +57,18 @@ def test_landing_survives_crashes_and_picks_up_a_topic_that_becomes_known(spark,
     assert [tuple(row) for row in sink.store.quarantine("topic string, msg_offset bigint").collect()] == [("early", 1)]
 
 
+def test_a_table_of_many_files_is_streamed_in_place_in_bounded_batches(spark, sink, tmp_path):
+    log, folder = log_of(spark, t=["{}"] * 8), tmp_path / "log"
+    log.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(str(folder))
+    stream = table_stream(spark, str(folder), log.schema, 2 * max(file.stat().st_size for file in folder.iterdir()))
+    start = partial(start_landing, stream, load_catalog=lambda: Catalog([Topic("t", "json")]))
+    sink.run(start, max_batches=1)
+    assert landed(sink.store).count() == 2
+    sink.run(start)
+    assert Counter(row.run_name for row in landed(sink.store).collect()) == {f"batch-{n}": 2 for n in range(4)}
+    assert sorted(path.name for path in (tmp_path / "state" / "batches").iterdir()) == ["0", "3"]
+
+
 def test_audit_counts_survive_crashes_and_any_order(tables, sink):
     start = partial(monitors.start_audit_counts, catalog=tables.catalog, cutoff_ms=CUTOFF_MS)
     replay_with_crashes(tables.log, "hash(msg_offset)", sink, start)
