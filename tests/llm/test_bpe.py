@@ -71,7 +71,8 @@ def test_a_proposal_passes_exactly_if_it_is_the_encoding(seed):
             pieces.append(b"".join(pair))
             ids[pieces[-1]] = len(ids)
     words = [bytes(chooser.choices(b"aab", k=length)) for length in [*range(1, 15)] * 15 + [300]]
-    rules, data, lengths = MergeRules(ids, merges), np.frombuffer(b"".join(words), np.uint8), np.array([*map(len, words)])
+    data, lengths = np.frombuffer(b"".join(words), np.uint8), np.array([len(word) for word in words])
+    rules = MergeRules(ids, merges)
     (proposed, proposers), (tokens, owners) = rules.propose(data, lengths), rules.encode(data, lengths)
     for number, word in enumerate(words):
         expected, proposal = [ids[part] for part in merged_one_by_one(word, merges)], proposed[proposers == number]

@@ -97,14 +97,17 @@ def test_url_verdicts(spark, folder):
     urls = pq.read_table(f"{folder}/pages.parquet").sort_by("page_id")["url"].to_pylist()
     for row, url in zip(result_of(queries.url_verdicts, spark, folder, columns), urls, strict=True):
         host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
-        fitting = [r for r in queries.URL_RULES if f".{host.lower()}".endswith(f".{r.host}") and path.startswith(r.path)]
-        decision = max(((r.host + r.path, r.verdict) for r in fitting), key=lambda d: len(d[0]), default=(None, "allow"))
-        assert row[1:5] == (host.lower(), path, *decision)
+        host, decision = host.lower(), (None, "allow")
+        for rule in sorted(queries.URL_RULES, key=lambda rule: len(rule.host + rule.path)):
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path):
+                decision = rule.host + rule.path, rule.verdict
+        assert row[1:5] == (host, path, *decision)
 
 
 def test_repeated_lines(spark, folder):
     columns = "doc_id bigint, n_lines bigint, n_dropped bigint, kept_sha256 string"
-    assert_same_rows(result_of(queries.repeated_lines, spark, folder, columns), rows_of(run_sql(REPEATED_LINES, folder)))
+    rows = result_of(queries.repeated_lines, spark, folder, columns)
+    assert_same_rows(rows, rows_of(run_sql(REPEATED_LINES, folder)))
 
 
 def test_near_duplicate_classes(spark, folder, docs):

@@ -36,10 +36,11 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(unusable)]
     rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2), (23, [1.0, 1.0, 0.0], 1)]
-    linked = [(30, [1.0, 1.0], 1), (31, [1e300, 1e300], 1), (32, [1e-300, 1.1e-300], 1), (33, [2, 2], 1), (33, [2, 2], 1)]
+    linked = [(30, [1.0, 1.0], 1), (31, [1e300, 1e300], 1), (32, [1e-300, 1.1e-300], 1), *[(33, [2, 2], 1)] * 2]
     table = with_clashing_columns(local_frame(spark, [*rows, *linked, (None, [1.0, 1.0], 1)], COLUMNS), "n_links")
     expected = [(row[0], 0, row[0], True) for row in rows] + [(row[0], 4, 30, row[0] == 30) for row in linked]
-    assert results(rows_with_own_columns(with_embedding_components(table))) == Counter([*expected, (None, 0, None, True)])
+    found = rows_with_own_columns(with_embedding_components(table))
+    assert results(found) == Counter([*expected, (None, 0, None, True)])
 
 
 def test_an_empty_table_gives_an_empty_result(spark):

@@ -4,8 +4,15 @@ from pyspark.sql import functions as F
 
 from logwharf.frames import local_frame
 from logwharf.llm.fingerprints import Fingerprinter, as_hex, with_fingerprints
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, rows_with_own_columns, runs_python
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    prose,
+    rows_with_own_columns,
+    runs_python,
+    with_clashing_columns,
+)
 
 
 def jaccard(*texts):

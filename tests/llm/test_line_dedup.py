@@ -49,7 +49,8 @@ def test_repeated_lines_stay_only_in_their_first_document(spark, rules):
     pool += ["A Line Everywhere", " \ta line everywhere\r", "ÉÉÉÉÉÉÉÉÉÉ", "\u00a0a line everywhere"] * 30
     rows = [(doc_id, "\n".join(chooser.choices(pool, k=6))) for doc_id in range(-5, 200)]
     rows += [*enumerate(ODD_TEXTS, 1000), rows[0], rows[9], (4, rows[30][1]), (None, rows[1][1])]
-    rows += [(2000, "twice in one text\ntwice in one text"), (2001, "\n".join(f"shared line {n}" for n in range(50_000)))]
+    rows += [(2000, "twice in one text\ntwice in one text")]
+    rows += [(2001, "\n".join(f"shared line {n}" for n in range(50_000)))]
     cleaned = dedup_lines(with_clashing_columns(documents(spark, rows), "n_lines", "dropped"), rules)
     found = [(row.doc_id, row.text, row.n_lines, row.n_dropped) for row in rows_with_own_columns(cleaned)]
     assert Counter(found) == Counter(plainly_deduplicated(rows))
@@ -57,7 +58,8 @@ def test_repeated_lines_stay_only_in_their_first_document(spark, rules):
 
 @both_ways
 def test_an_index_of_all_lines_serves_any_threshold_and_other_documents(spark, rules):
-    texts = ["in one document\nin two documents\nin all documents", "in two documents\nin all documents", "in all documents"]
+    lines = ["in one document", "in two documents", "in all documents"]
+    texts = ["\n".join(lines[first:]) for first in range(3)]
     index = build_line_index(documents(spark, texts), replace(rules, min_docs=1))
     later = documents(spark, [(9, texts[0] + "\nin no document")])
     remaining = [drop_indexed_lines(later, index, replace(rules, min_docs=n)).first().text for n in (1, 3)]

@@ -33,7 +33,7 @@ def plainly_deduplicated(docs, span_words):
 def test_exactly_the_sentences_under_a_later_occurrence_are_cut(spark):
     chooser = random.Random(4)
     pool = [" ".join([f"é{number}"] * (1 + number % 7)) + "." for number in range(12)]
-    docs = [[sentence + chooser.choice([" ", "\n", "  "]) for sentence in chooser.choices(pool, k=9)] for _ in range(80)]
+    docs = [[text + chooser.choice([" ", "\n", "  "]) for text in chooser.choices(pool, k=9)] for _ in range(80)]
     texts = list(map("".join, docs))
     rows = dedup_substrings(documents(spark, texts).repartition(3), 9).sort("doc_id").collect()
     assert [row.text for row in rows] == list(plainly_deduplicated(docs, 9)) != texts
