@@ -75,18 +75,25 @@ def with_url_verdicts(pages: DataFrame, rules: DataFrame, links: DataFrame) -> D
 
 
 def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """The deciding ``rule`` and its ``verdict`` for each ``address`` that has one, by a join on the host's endings."""
+    """The deciding ``rule`` and its ``verdict`` for each ``address`` that has one.
+
+    An address looks up each ending of its host, and there each beginning of its path that is as long as some rule's.
+    So its work does not grow with the number of rules, even if one host has most of them.
+    """
     usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & F.col("host").isNotNull() & F.col("path").isNotNull())
-    usable = usable.select("verdict", host_of(F.concat(F.lit("://"), "host")).alias("host"), "path")
-    most_labels = usable.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    usable = usable.select("verdict", host_of(F.concat(F.lit("://"), "host")).alias("host"), "path").distinct()
+    hosts = materialize(usable.groupBy("host").agg(F.collect_set(F.length("path")).alias("lengths")))
+    most_labels = hosts.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
 
-    address, own_host = F.col("address"), F.col("own_host")
-    endings = F.array_distinct(F.array(*(F.substring_index(own_host, ".", -n) for n in range(1, most_labels + 1))))
+    address, own_host, own_path = F.col("address"), F.col("own_host"), F.col("own_path")
+    endings = F.array(*(F.substring_index(own_host, ".", -labels) for labels in range(1, most_labels + 1)))
+    beginnings = F.transform("lengths", lambda length: F.left(own_path, length))
     fitting = (
         addresses.select(address, host_of(address).alias("own_host"), path_of(address).alias("own_path"))
-        .withColumn("host", F.explode(endings))
-        .join(usable, "host")
-        .where(F.startswith("own_path", "path"))
+        .withColumn("host", F.explode(F.array_distinct(endings)))
+        .join(hosts, "host")
+        .withColumn("path", F.explode(F.array_distinct(beginnings)))
+        .join(usable, ["host", "path"])
         .withColumn("rule", F.concat("host", "path"))
     )
     strength = F.struct(F.length("rule"), F.col("verdict") == ALLOW, "rule", "verdict")
