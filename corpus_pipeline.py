@@ -1,11 +1,13 @@
 """From raw documents to a tokenized training mix.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of tables. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``. To run them all: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from logwharf.llm.line_dedup import dedup_lines
 from logwharf.llm.mixing import cyclic_weights, document_sizes, mix_sources, plan_mix
 from logwharf.llm.near_dedup import drop_near_duplicates
 from logwharf.llm.queries import BPE_FILE, SOURCE_WEIGHTS, tokenizer_file
+from logwharf.session import build_session
 from logwharf.sources.tables import Tables
-from logwharf.sources.workspace import materialize
+from logwharf.sources.workspace import materialize, write_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -75,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training mix.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    options = parser.parse_args()
+    write_table(run(build_session("corpus pipeline"), options.tables), options.output)
