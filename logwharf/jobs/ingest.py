@@ -48,8 +48,8 @@ class IngestSettings:
         pull_hours: end it after this much event time.
         max_open_files: end it once its records have opened this many files.
         max_minutes: start no further slice after this long, and commit what was landed.
-        slice_offsets: how many offsets of each partition are decoded and cached at a time, whatever the backlog.
-        first_slice_offsets: under one of the three limits above, slices begin this narrow and grow.
+        slice_offsets: how many offsets, over all partitions, are decoded and cached at a time, whatever the backlog.
+        first_slice_offsets: under one of the three limits above, slices begin this small and grow.
         time_patterns: for some JSON topics, a datetime pattern that replaces their time format.
         route_ads: fan ad server topics out to the ad tables instead of landing them by topic.
         bucket_folders: give each user bucket of those tables' hours a folder, and so files, of its own.
@@ -101,7 +101,7 @@ class IngestSettings:
         return Landing.standard(timed, partitioner, by_table if self.route_ads else None)
 
     def pull(self, log: MessageLog, plan: DataFrame) -> Pull:
-        """A plan's slices. They begin narrow where the run is expected to stop long before the plan's end."""
+        """A plan's slices. They begin small where the run is expected to stop long before the plan's end."""
         stops_early = self.pull_hours or self.max_open_files or self.max_minutes is not None
         return Pull(log, plan, self.first_slice_offsets if stops_early else self.slice_offsets, self.slice_offsets)
 

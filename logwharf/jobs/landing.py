@@ -36,14 +36,15 @@ class Landing:
     and its record, as a struct in one column per record type; its other columns go to the quarantine with
     a rejected message. ``partitioners`` has a step for each of those columns, which sees it as ``record``
     and gives each row a ``folder``, or several rows for several folders. ``schemas`` has the registered Avro
-    schema of the columns that have one. ``rejects`` may choose among the rows bound for the quarantine. The store
-    has the file format.
+    schema of the columns that have one. ``rejects`` may choose among the rows bound for the quarantine. A
+    decoder that is cheap enough to run once per output can do without ``caches``. The store has the file format.
     """
 
     decoder: Step
     partitioners: Mapping[str, Step] = field(default_factory=lambda: {"record": by_hour})
     schemas: Mapping[str, str] = field(default_factory=dict)
     rejects: Step | None = None
+    caches: bool = True
 
     @classmethod
     def of_decoders(
@@ -89,7 +90,7 @@ class Landing:
         cutoff_ms: int | None = None,
         bookkeeping: Sequence[Callable[[DataFrame], object]] = (),
     ) -> None:
-        """Decode messages and ``write`` them. They are cached meanwhile, so a huge log should come in slices."""
+        """Decode messages and ``write`` them. If they are cached meanwhile, a huge log should come in slices."""
         if self.partitioners:
             with self.decoded(messages, cutoff_ms) as judged:
                 self.write(judged, staging, run_name, bookkeeping)
@@ -102,6 +103,9 @@ class Landing:
         """
         no_record = " AND ".join(f"{column} IS NULL" for column in self.partitioners)
         decoded = with_columns(self.decoder(messages), reason=f"coalesce(reason, IF({no_record}, 'no_record', NULL))")
+        if not self.caches:
+            yield with_outcome(decoded, cutoff_ms)
+            return
         # Most of the bytes are records, which the cache's column encodings cannot shrink but would slow down.
         with session_setting(messages.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", False):
             decoded.persist(StorageLevel.MEMORY_AND_DISK)

@@ -7,36 +7,51 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from logwharf.frames import aggregate, broadcast_if_small, distinct_values, pinned, union_all, with_columns
+from logwharf.frames import (
+    aggregate,
+    broadcast_if_small,
+    collect_small,
+    distinct_values,
+    pinned,
+    union_all,
+    with_columns,
+)
 from logwharf.functions.messages import PARTITION
+from logwharf.functions.sql import literal
 from logwharf.operators.pull_limits import open_file_stops, window_stops
 from logwharf.sources.message_log import MessageLog
 
-FIRST_SLICE_OFFSETS = 2**12
-SLICE_OFFSETS = 2**22
+FIRST_SLICE_OFFSETS = 2**20
+# Some hundred gigabytes of usual messages, which keep a large cluster busy and fit in its cache.
+SLICE_OFFSETS = 2**28
 _GROWTH = 4
 
 
 class Pull:
-    """The ranges that are still ``unread``, handed out in slices of the same number of offsets per partition.
+    """The ranges that are still ``unread``, handed out in slices of a bounded number of offsets.
 
-    Slices begin at ``first_width`` and grow fourfold up to ``max_width``, so a search for a stop reads at most a few
+    A slice takes the same share of every range, rounded up, so a hot partition keeps pace with the others. Slices
+    begin at ``first_size`` offsets and grow fourfold up to ``max_size``, so a search for a stop reads at most a few
     times what lies before it. After each slice the caller reports with ``advance``.
     """
 
     def __init__(
-        self, log: MessageLog, ranges: DataFrame, first_width: int = FIRST_SLICE_OFFSETS, max_width: int = SLICE_OFFSETS
+        self, log: MessageLog, ranges: DataFrame, first_size: int = FIRST_SLICE_OFFSETS, max_size: int = SLICE_OFFSETS
     ):
-        if min(first_width, max_width) < 1:
+        if min(first_size, max_size) < 1:
             raise ValueError("a slice must span at least one offset")
-        self._log, self._width, self._max_width = log, min(first_width, max_width), max_width
+        self._log, self._size, self._max_size = log, min(first_size, max_size), max_size
+        self._slice_end = "start_offset"
         self.unread = self._pin(ranges.selectExpr(*PARTITION, "start_offset", "end_offset", "FALSE AS stopped"))
 
     def __iter__(self) -> Iterator[tuple[DataFrame, list[str]]]:
         """The messages of each slice, and their topics."""
-        while topics := distinct_values(going_on := self.unread.where("NOT stopped"), "topic"):
-            yield self._log.read(with_columns(going_on, end_offset=self._slice_end), topics), topics
-            self._width = min(_GROWTH * self._width, self._max_width)
+        while backlog := self._offsets_by_topic():
+            share = f"ceil((end_offset - start_offset) / {literal(sum(backlog.values()))} * {self._size})"
+            self._slice_end = f"(start_offset + least(end_offset - start_offset, {share}))"
+            ranges = with_columns(self.unread.where("NOT stopped"), end_offset=self._slice_end)
+            yield self._log.read(ranges, list(backlog)), list(backlog)
+            self._size = min(_GROWTH * self._size, self._max_size)
 
     def advance(self, progress: DataFrame) -> None:
         """Move on, given the ``next_offset`` of each partition that had messages, and whether it has ``stopped``.
@@ -58,9 +73,9 @@ class Pull:
         stopped = f"{stays} OR stops_now IS TRUE AS stopped"
         self.unread = self._pin(ranges.selectExpr(*PARTITION, f"{start} AS start_offset", "end_offset", stopped))
 
-    @property
-    def _slice_end(self) -> str:
-        return f"(start_offset + least(end_offset - start_offset, {self._width}))"
+    def _offsets_by_topic(self) -> dict[str, float]:
+        topics = aggregate(self.unread.where("NOT stopped"), ["topic"], size="sum(double(end_offset - start_offset))")
+        return dict(collect_small(topics, "topics"))
 
     @staticmethod
     def _pin(ranges: DataFrame) -> DataFrame:

@@ -58,12 +58,6 @@ def _run_once(tables: Tables, catalog: Catalog, payload_format: str) -> Store:
     return job.destination
 
 
-def _land_all(messages: DataFrame, landing: Landing) -> Store:
-    with changing(Store.scratch(messages.sparkSession)) as staging:
-        landing.stage(messages, staging, "all")
-    return staging.store
-
-
 def _beside(plan: DataFrame, accounts: list[DataFrame], keys: tuple[str, ...] = PARTITION) -> DataFrame:
     for account in accounts:
         plan = plan.join(account, list(keys), "left")
@@ -160,12 +154,12 @@ def time_boxed_pull(
     """Resume every known topic in a run that is stopped by the clock, then let a second run take the rest.
 
     One row per partition and ``run_no``: the planned range, how many messages were read and landed, the
-    committed offset, and the offsets that this left for later. Slices begin at eight offsets and grow. By the
+    committed offset, and the offsets that this left for later. Slices begin at 64 offsets and grow. By the
     default ``clock``, which makes the result repeatable, each takes a minute; ``time.monotonic`` is the real one.
     """
     tables = Tables(spark, folder)
     job = new_installation(tables, tables.catalog, UNLIMITED, committed(tables))
-    settings = replace(UNLIMITED, max_minutes=max_minutes, first_slice_offsets=8)
+    settings = replace(UNLIMITED, max_minutes=max_minutes, first_slice_offsets=64)
     boxed = replace(job, settings=settings, clock=clock or partial(next, count(step=60)))
     reports = []
     for run_no, run_name in enumerate([boxed.run(NOW), job.run(NOW)], start=1):
@@ -273,7 +267,9 @@ def custom_decoder_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     # Declared as an instant, the table's zoneless time is taken as UTC whatever the session's zone.
     columns = "event_id bigint, ts timestamp, user_id bigint, event_type string, value double, props string"
-    store = _land_all(Tables(spark, folder).read("events", columns), Landing(decode, {"record": by_utc_day}))
+    landing, store = Landing(decode, {"record": by_utc_day}, caches=False), Store.scratch(spark)
+    with changing(store) as staging:
+        landing.stage(Tables(spark, folder).read("events", columns), staging, "all")
     return aggregate(
         landed(store, "user_id bigint"),
         ["topic", f"date({segment('folder', 2)}) AS day"],

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import batched
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row
@@ -49,7 +49,7 @@ class LogTable:
         ranges = ranges.selectExpr(*PARTITION, "start_offset", "end_offset")
         overlaps = "greatest(earliest, start_offset) < least(latest, end_offset)"
         hours = self._hours(topics).join(ranges, list(PARTITION)).where(overlaps)
-        spans = collect_small(aggregate(hours, ["topic"], first="min(hour_ms)", last="max(hour_ms)"), "topics")
+        spans = collect_small(aggregate(hours, PARTITION, first="min(hour_ms)", last="max(hour_ms)"), "partitions")
         planned = self.messages.where(_within(spans)).join(ranges, list(PARTITION))
         return planned.where("msg_offset >= start_offset AND msg_offset < end_offset")
 
@@ -64,10 +64,12 @@ class LogTable:
 
 
 def _within(spans: Sequence[Row]) -> str:
-    """SQL for the topics' spans of hours. Topics that begin alike share one, so that the filter stays short."""
-    conditions = []
-    for group in batched(sorted(spans, key=lambda span: span.first), len(spans) // _MAX_SPANS + 1):
+    """SQL for the partitions' spans of hours. Those that begin most alike share one, so that the filter stays short."""
+    spans, conditions = sorted(spans, key=lambda span: span.first), []
+    jumps = {at: after.first - before.first for at, (before, after) in enumerate(pairwise(spans), 1)}
+    cuts = sorted(filter(jumps.get, jumps), key=jumps.get, reverse=True)[: _MAX_SPANS - 1]
+    for group in (spans[start:stop] for start, stop in pairwise(sorted({0, *cuts, len(spans)}))):
         first, end = min(span.first for span in group), max(span.last for span in group) + HOUR_MS
         in_hours = f"appended_at >= timestamp_millis({first}) AND appended_at < timestamp_millis({end})"
-        conditions.append(f"{one_of('topic', (span.topic for span in group))} AND {in_hours}")
+        conditions.append(f"{one_of('topic', sorted({span.topic for span in group}))} AND {in_hours}")
     return " OR ".join(conditions) or "FALSE"

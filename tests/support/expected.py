@@ -1,6 +1,7 @@
 """The rows that each query must return, by brute force over a ``Model``. Functions are named like the queries."""
 
 import json
+import math
 import re
 import zlib
 from collections import Counter
@@ -95,13 +96,17 @@ def ingest_restart_after_crash(model):
 
 
 def time_boxed_pull(model):
-    for partition, messages in model.known_partitions.items():
+    partitions = model.known_partitions
+    got_to = {partition: model.start(partition, topic_limits=False) for partition in partitions}
+    for slice_size in (64, 256):
+        left = {partition: partitions[partition][-1].msg_offset + 1 - at for partition, at in got_to.items()}
+        for partition in filter(left.get, left):
+            following = next(m.msg_offset for m in partitions[partition] if m.msg_offset >= got_to[partition])
+            share = min(left[partition], math.ceil(left[partition] / sum(left.values()) * slice_size))
+            got_to[partition] = max(following, got_to[partition] + share)
+    for partition, messages in partitions.items():
         start, end = model.start(partition, topic_limits=False), messages[-1].msg_offset + 1
-        reached = start
-        for width in (8, 32):
-            following = next((m.msg_offset for m in messages if m.msg_offset >= reached), end)
-            reached = max(following, min(reached + width, end))
-        for run_no, stop in enumerate([reached, end], start=1):
+        for run_no, stop in enumerate([got_to[partition], end], start=1):
             read = [m for m in messages if start <= m.msg_offset < stop]
             reached = read[-1].msg_offset + 1 if read else stop
             yield *partition, run_no, start, end, len(read), sum(m.good for m in read), reached, end - reached

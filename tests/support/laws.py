@@ -22,12 +22,12 @@ def message_quarantine(rows, model):
     assert all(row[-1] for row in rows)
 
 
-def log_file_bulk_load(rows, model):
+def log_file_bulk_load(rows, model, partitions=8):
     lines = model.table("spool_lines")
     assert Counter(row[2] for row in rows) == Counter(line.line_text for line in lines)
     unique = {text: found[0] for text, found in grouped(lines, lambda line: line.line_text).items() if len(found) == 1}
     for partition_id, messages in grouped(sorted(rows), lambda row: row[0]).items():
-        assert partition_id in range(8)
+        assert partition_id in range(partitions)
         assert [row[1] for row in messages] == list(range(len(messages)))
         traceable = [unique[row[2]] for row in messages if row[2] in unique]
         for of_one_file in grouped(traceable, lambda line: line.file_name).values():
@@ -41,7 +41,7 @@ def bulk_load_existing_topic(rows, model):
     assert_same_rows([row for row in rows if not row[2]], unchanged)
     ends = {m.partition_id: m.msg_offset + 1 for m in sorted(old, key=lambda m: m.msg_offset)} or {0: 0}
     as_if_new = [(sorted(ends).index(row[0]), row[1] - ends[row[0]], row[3].decode(), row[4]) for row in rows if row[2]]
-    log_file_bulk_load(as_if_new, model)
+    log_file_bulk_load(as_if_new, model, len(ends))
 
 
 def timed_ingest_run(rows, model):

@@ -281,7 +281,7 @@ def test_a_recovered_message_leaves_the_quarantine_and_the_others_stay_as_they_w
     for outcomes in (["recovered", "still_bad"], ["still_bad"]):
         errors = store.quarantine("run_name string, topic string, partition_id bigint, msg_offset bigint")
         report = replay_errors(errors, reported_stretches(job.log, errors), CATALOG, store).sort("msg_offset")
-        assert [(row.outcome, row.reports, row.last_run) for row in report.collect()] == [(o, 1, run_name) for o in outcomes]
+        assert report.select("outcome", "reports", "last_run").collect() == [(one, 1, run_name) for one in outcomes]
         assert (held(store), quarantined(store)) == ([("a", 0)], [("a", 1, "malformed")])
     assert store.quarantine().first().evidence.payload == b"{"
 
