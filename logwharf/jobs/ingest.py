@@ -52,7 +52,7 @@ class IngestSettings:
         first_slice_offsets: under one of the three limits above, slices begin this small and grow.
         time_patterns: for some JSON topics, a datetime pattern that replaces their time format.
         route_ads: fan ad server topics out to the ad tables instead of landing them by topic.
-        bucket_folders: give each user bucket of those tables' hours a folder, and so files, of its own.
+        bucket_files: give each user bucket of those tables' hours files of its own.
         topic_partitioning: file by each topic's own partition width and zone instead of hours in ``zone``.
         audit_minutes: the period of the audit counts; 0 writes none.
         ignore_all_sources: audit every topic without servers and services.
@@ -74,7 +74,7 @@ class IngestSettings:
     first_slice_offsets: int = FIRST_SLICE_OFFSETS
     time_patterns: Mapping[str, str] = field(default_factory=dict)
     route_ads: bool = False
-    bucket_folders: bool = True
+    bucket_files: bool = True
     topic_partitioning: bool = False
     zone: str = DEFAULT_ZONE
     audit_minutes: int = 10
@@ -96,7 +96,7 @@ class IngestSettings:
         """The built-in decoders with the partitioners that these settings choose, into the layer of that name."""
         by_topic = partial(by_topic_settings, catalog=catalog, layer=layer)
         partitioner = by_topic if self.topic_partitioning else partial(by_hour, zone=self.zone, layer=layer)
-        by_table = partial(by_ad_table, zone=self.zone, layer=layer, bucket_folders=self.bucket_folders)
+        by_table = partial(by_ad_table, zone=self.zone, layer=layer, bucket_files=self.bucket_files)
         timed = catalog.with_time_patterns(self.time_patterns)
         return Landing.standard(timed, partitioner, by_table if self.route_ads else None)
 
@@ -203,8 +203,8 @@ class IngestJob:
                 pull.advance(self._stage_slice(run, task_no, landing, messages))
                 if settings.max_minutes is not None and self.clock() - started >= 60 * settings.max_minutes:
                     break
-            if not pull.unread.isEmpty():
-                self.history.add(run_name, "unread", pull.unread)
+            if unread := pull.unread():
+                self.history.add(run_name, "unread", unread)
             self._seal(staging, plan, catalog)
         watch.lap("work")
         return run_name

@@ -7,17 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from logwharf.frames import (
-    aggregate,
-    broadcast_if_small,
-    collect_small,
-    distinct_values,
-    pinned,
-    union_all,
-    with_columns,
-)
+from logwharf.frames import aggregate, broadcast_if_small, collect_small, lookup_table, pinned, union_all, with_columns
 from logwharf.functions.messages import PARTITION
-from logwharf.functions.sql import literal
 from logwharf.operators.pull_limits import open_file_stops, window_stops
 from logwharf.sources.message_log import MessageLog
 
@@ -26,9 +17,12 @@ FIRST_SLICE_OFFSETS = 2**20
 SLICE_OFFSETS = 2**28
 _GROWTH = 4
 
+# The offsets of each topic and partition.
+_Ranges = dict[tuple[str, int], range]
+
 
 class Pull:
-    """The ranges that are still ``unread``, handed out in slices of a bounded number of offsets.
+    """Planned ranges, handed out in slices of a bounded number of offsets.
 
     A slice takes the same share of every range, rounded up, so a hot partition keeps pace with the others. Slices
     begin at ``first_size`` offsets and grow fourfold up to ``max_size``, so a search for a stop reads at most a few
@@ -41,16 +35,17 @@ class Pull:
         if min(first_size, max_size) < 1:
             raise ValueError("a slice must span at least one offset")
         self._log, self._size, self._max_size = log, min(first_size, max_size), max_size
-        self._slice_end = "start_offset"
-        self.unread = self._pin(ranges.selectExpr(*PARTITION, "start_offset", "end_offset", "FALSE AS stopped"))
+        self._spark = ranges.sparkSession
+        planned = _by_partition(ranges.where("start_offset < end_offset"), "start_offset", "end_offset")
+        self._open: _Ranges = {partition: range(*bounds) for partition, bounds in planned.items()}
+        self._stopped: _Ranges = {}
+        self._slice: _Ranges = {}
 
     def __iter__(self) -> Iterator[tuple[DataFrame, list[str]]]:
         """The messages of each slice, and their topics."""
-        while backlog := self._offsets_by_topic():
-            share = f"ceil((end_offset - start_offset) / {literal(sum(backlog.values()))} * {self._size})"
-            self._slice_end = f"(start_offset + least(end_offset - start_offset, {share}))"
-            ranges = with_columns(self.unread.where("NOT stopped"), end_offset=self._slice_end)
-            yield self._log.read(ranges, list(backlog)), list(backlog)
+        while backlog := sum(map(len, self._open.values())):
+            self._slice = {key: left[: -(-len(left) * self._size // backlog)] for key, left in self._open.items()}
+            yield self._read(self._slice), _topics(self._slice)
             self._size = min(_GROWTH * self._size, self._max_size)
 
     def advance(self, progress: DataFrame) -> None:
@@ -59,27 +54,44 @@ class Pull:
         Any other partition jumps over the gap to its next message. If that lay in the slice, nothing decoded it,
         and the partition stops where it is.
         """
-        read = progress.selectExpr(*PARTITION, "next_offset", "stopped AS stops_now")
-        ranges = pinned(self.unread.join(read, list(PARTITION), "left"))
-        silent = ranges.where("next_offset IS NULL AND NOT stopped")
-        if topics := distinct_values(silent, "topic"):
-            found = aggregate(self._log.read(silent, topics), PARTITION, next_message="min(msg_offset)")
-            ranges = ranges.join(found, list(PARTITION), "left")
-        else:
-            ranges = with_columns(ranges, next_message="bigint(NULL)")
-        stays = f"(stopped OR (next_message < {self._slice_end}) IS TRUE)"
-        start = f"""CASE WHEN {stays} THEN start_offset WHEN stops_now THEN next_offset
-                         WHEN NOT stops_now THEN {self._slice_end} ELSE coalesce(next_message, end_offset) END"""
-        stopped = f"{stays} OR stops_now IS TRUE AS stopped"
-        self.unread = self._pin(ranges.selectExpr(*PARTITION, f"{start} AS start_offset", "end_offset", stopped))
-
-    def _offsets_by_topic(self) -> dict[str, float]:
-        topics = aggregate(self.unread.where("NOT stopped"), ["topic"], size="sum(double(end_offset - start_offset))")
-        return dict(collect_small(topics, "topics"))
-
-    @staticmethod
-    def _pin(ranges: DataFrame) -> DataFrame:
-        return broadcast_if_small(ranges.where("start_offset < end_offset"))
+        reached = _by_partition(progress, "next_offset", "stopped")
+        next_messages = self._first_messages({key: left for key, left in self._open.items() if key not in reached})
+        for partition, taken in self._slice.items():
+            end = self._open.pop(partition).stop
+            if partition in reached:
+                next_offset, stops = reached[partition]
+                start = next_offset if stops else taken.stop
+            else:
+                [next_message] = next_messages.get(partition, [end])
+                stops = next_message in taken
+                start = taken.start if stops else next_message
+            if start < end:
+                (self._stopped if stops else self._open)[partition] = range(start, end)
+
+    def unread(self) -> DataFrame | None:
+        """The ranges that are left, if any."""
+        return self._table(left) if (left := self._open | self._stopped) else None
+
+    def _first_messages(self, ranges: _Ranges) -> dict[tuple[str, int], tuple]:
+        if not ranges:
+            return {}
+        return _by_partition(aggregate(self._read(ranges), PARTITION, first="min(msg_offset)"), "first")
+
+    def _read(self, ranges: _Ranges) -> DataFrame:
+        return self._log.read(self._table(ranges), _topics(ranges))
+
+    def _table(self, ranges: _Ranges) -> DataFrame:
+        rows = [(*partition, offsets.start, offsets.stop) for partition, offsets in ranges.items()]
+        columns = "topic string, partition_id bigint, start_offset bigint, end_offset bigint"
+        return lookup_table(self._spark, rows, columns)
+
+
+def _by_partition(frame: DataFrame, *columns: str) -> dict[tuple[str, int], tuple]:
+    return {row[:2]: row[2:] for row in collect_small(frame.select(*PARTITION, *columns), "partitions")}
+
+
+def _topics(ranges: _Ranges) -> list[str]:
+    return sorted({topic for topic, _ in ranges})
 
 
 @dataclass

@@ -42,17 +42,17 @@ def by_topic_settings(records: DataFrame, catalog: Catalog, layer: str = HOURLY)
 
 
 def by_ad_table(
-    records: DataFrame, zone: str = DEFAULT_ZONE, layer: str = HOURLY, bucket_folders: bool = True
+    records: DataFrame, zone: str = DEFAULT_ZONE, layer: str = HOURLY, bucket_files: bool = True
 ) -> DataFrame:
     """File each ad server line once for every table that it is routed to, together with its user bucket.
 
-    With ``bucket_folders``, each bucket of an hour has a folder of its own, such as ``bucket-07``.
+    With ``bucket_files``, no file mixes buckets, and its name begins with its own, as in ``bucket-07-``.
     """
     outputs = route_ads(with_ad_columns(records, "record.record_text"))
-    folder = hour_folder("table_name", "output_ms", zone, layer)
-    if bucket_folders:
-        folder = f"concat({folder}, '/bucket-', lpad(string(bucket), 2, '0'))"
-    return with_record_fields(with_columns(outputs, folder=folder), bucket="bucket")
+    placed = with_columns(outputs, folder=hour_folder("table_name", "output_ms", zone, layer))
+    if bucket_files:
+        placed = with_columns(placed, file_prefix="concat('bucket-', lpad(string(bucket), 2, '0'), '-')")
+    return with_record_fields(placed, bucket="bucket")
 
 
 def count_by_wall_clock(records: DataFrame, widths_minutes: Sequence[int], zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logwharf.frames import aggregate, distinct_values, local_frame, union_all, with_columns
 from logwharf.functions.clock import date_of
 from logwharf.functions.messages import APPENDED_MS, PARTITION, POSITION
-from logwharf.functions.paths import escaped_name, hour_folder, leading_segments, segment
+from logwharf.functions.paths import escaped_name, hour_folder, parent_folder, segment
 from logwharf.functions.sql import literal
 from logwharf.functions.text import lower_hex
 from logwharf.jobs.backfill import BackfillJob
@@ -37,7 +37,6 @@ from logwharf.sources.workspace import Workspace, materialize, write_table
 UNLIMITED = IngestSettings(topic_limits=False, stop_at_corrupt=False, audit_minutes=0)
 TIME_PATTERNS = {"web.access": "yyyy-MM-dd'T'HH:mm:ssXXX"}
 
-_HOUR_FOLDER = f"{leading_segments('folder', 6)} AS folder"
 _EVENT_SPAN = {"first_event_ms": "min(event_ms)", "last_event_ms": "max(event_ms)"}
 
 
@@ -69,7 +68,7 @@ def ad_log_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     return aggregate(
         landed(_run_once(tables, tables.settings, AD_TSV), "bucket int, record_text string"),
-        [_HOUR_FOLDER, "bucket", f"{segment('folder', 1)} AS table_name"],
+        ["folder", "bucket", f"{segment('folder', 1)} AS table_name"],
         records="count(*)",
         payload_bytes="sum(octet_length(record_text))",
         **_EVENT_SPAN,
@@ -224,11 +223,11 @@ def ingest_run_manifest(spark: SparkSession, folder: str) -> DataFrame:
     job = new_installation(tables, tables.settings, replace(UNLIMITED, formats=[AD_TSV], route_ads=True, manifest=True))
     manifest = job.history.read(job.run(NOW), "manifest")
     entry = ["file_path", *PARTITION]
-    held = job.destination.read(ORIGIN, distinct_values(manifest, leading_segments("file_path", 6)))
+    held = job.destination.read(ORIGIN, distinct_values(manifest, parent_folder("file_path")))
     origins = held.selectExpr("folder || '/' || file_name AS file_path", "record._origin.*")
     return aggregate(
         manifest.join(aggregate(origins, entry, found="count(*)"), entry, "left"),
-        [f"{leading_segments('file_path', 6)} AS folder", "bucket", *PARTITION],
+        [f"{parent_folder('file_path')} AS folder", "bucket", *PARTITION],
         files="count(*)",
         records="sum(records)",
         next_offset="max(next_offset)",

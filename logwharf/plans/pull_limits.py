@@ -17,7 +17,7 @@ from logwharf.operators.outcomes import age_limit_report, with_outcome
 from logwharf.plans.common import CUTOFF_MS, ad_outputs
 from logwharf.sources.catalog import AD_TSV
 from logwharf.sources.tables import Tables
-from logwharf.sources.workspace import Workspace, write_table
+from logwharf.sources.workspace import Workspace, materialize, write_table
 
 OPEN_FILE_LIMITS = (1300, 100)
 
@@ -40,7 +40,7 @@ def pull_hours_window(spark: SparkSession, folder: str) -> DataFrame:
     slices = [local_frame(spark, [], _SLICE_COLUMNS)]
     for messages, topics in pull:
         decoded = with_outcome(envelopes(messages, tables.catalog.of_topics(topics)), CUTOFF_MS)
-        judged = decoded.selectExpr(*POSITION, "outcome", "event_ms").persist()
+        judged = materialize(decoded.selectExpr(*POSITION, "outcome", "event_ms"))
         measures = {
             "first_fresh_ms": f"min_by(event_ms, msg_offset) FILTER (WHERE {is_fresh})",
             "messages": "count(*)",
@@ -49,7 +49,6 @@ def pull_hours_window(spark: SparkSession, folder: str) -> DataFrame:
             "stopped": "bool_or(stopped)",
         }
         slices.append(pinned(aggregate(limits.within(judged), PARTITION, **measures)))
-        judged.unpersist()
         pull.advance(slices[-1])
     read = aggregate(
         union_all(slices),

@@ -54,7 +54,7 @@ def stream_ad_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     The bucket is kept as a field only, since a file per bucket and batch would be tiny.
     """
     tables = Tables(spark, folder)
-    settings = IngestSettings(formats=[AD_TSV], max_age_hours=MAX_AGE_HOURS, route_ads=True, bucket_folders=False)
+    settings = IngestSettings(formats=[AD_TSV], max_age_hours=MAX_AGE_HOURS, route_ads=True, bucket_files=False)
     return aggregate(
         landed(_landed_by_stream(tables, tables.settings, settings), "bucket int, record_text string"),
         ["folder", f"{segment('folder', 1)} AS table_name"],

@@ -18,10 +18,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from logwharf.sources.file_formats import PARQUET, StoreFormat, folder_of_directory
+from logwharf.frames import with_columns
+from logwharf.functions.sql import literal
+from logwharf.sources.file_formats import PARQUET, StoreFormat, directory_of_folder, folder_of_directory
 from logwharf.sources.store import QUARANTINE, REPLACED, UNPUBLISHED, Store
 from logwharf.sources.workspace import Workspace
 
+# Stands between a folder and a file prefix while they are written as one name.
+_PREFIX_MARK = "\x1f"
+
 _log = logging.getLogger(__name__)
 
 
@@ -65,7 +70,8 @@ class Staging:
     def write(self, rows: DataFrame, files: Mapping[str, int] | None = None, schema_text: str | None = None) -> None:
         """Write rows of ``folder`` and ``record``, which may be of a registered schema, in the store's format.
 
-        Calls may run side by side; one that fails adds nothing.
+        Rows that have a ``file_prefix`` go to files of their own whose names begin with it. Calls may run side by
+        side; one that fails adds nothing.
         """
         file_format = self.store.format.for_schema(schema_text) if schema_text else self.store.format
         self._written.append(self._write_part(file_format, rows, files))
@@ -85,12 +91,26 @@ class Staging:
     ) -> Workspace:
         part = Workspace(self.store.spark, self.path, "part")
         try:
-            file_format.write(rows, part.path("files"), files)
+            if "file_prefix" in rows.columns:
+                self._write_with_prefixes(file_format, rows, part.path("files"))
+            else:
+                file_format.write(rows, part.path("files"), files)
         except Exception:
             part.remove(part.root)
             raise
         return part
 
+    def _write_with_prefixes(self, file_format: StoreFormat, rows: DataFrame, output: str) -> None:
+        """Write each prefix as if it were a folder, then name its files and gather them in their real folder."""
+        apart = f"{output}-by-prefix"
+        file_format.write(with_columns(rows, folder=f"concat(folder, {literal(_PREFIX_MARK)}, file_prefix)"), apart)
+
+        def gather(directory: str) -> None:
+            folder, _, prefix = folder_of_directory(directory).rpartition(_PREFIX_MARK)
+            self._move_files(f"{apart}/{directory}", f"{output}/{directory_of_folder(folder)}", prefix)
+
+        self._files.for_each(gather, self._files.names(apart, folders_only=True))
+
     def written_folders(self) -> dict[str, list[str]]:
         """For each folder written so far, the directories that hold its files."""
         return self._directories(self._written)
@@ -230,9 +250,9 @@ class Staging:
     def _aside(self, folder: str) -> str:
         return self.store.path(f"{self._journal['aside']}/{folder}")
 
-    def _move_files(self, source: str, target: str) -> None:
+    def _move_files(self, source: str, target: str, prefix: str = "") -> None:
         for name in self._files.names(source):
-            self._files.rename(f"{source}/{name}", f"{target}/{name}")
+            self._files.rename(f"{source}/{name}", f"{target}/{prefix}{name}")
 
 
 @contextmanager

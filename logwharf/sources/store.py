@@ -124,6 +124,10 @@ class Store:
         with self._few_listing_tasks():
             return self.format.read(self.spark, self.root, self._patterns(folders), record_type)
 
+    def files_named(self, folder: str, prefix: str) -> list[str]:
+        """The files of a folder whose names begin with a prefix, such as one bucket's, to ``read`` on their own."""
+        return [f"{folder}/{name}" for name in self.files.names(self.path(folder)) if name.startswith(prefix)]
+
     def record_types(self, files: Iterable[str]) -> list[StructType]:
         """Types that together have all the fields of some files."""
         return self.format.record_types(self.spark, self._patterns(files))

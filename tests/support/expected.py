@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from contextlib import suppress
 from datetime import datetime, timedelta
+from fractions import Fraction
 from zoneinfo import available_timezones
 
 from tests.support import plain_avro
@@ -102,7 +103,7 @@ def time_boxed_pull(model):
         left = {partition: partitions[partition][-1].msg_offset + 1 - at for partition, at in got_to.items()}
         for partition in filter(left.get, left):
             following = next(m.msg_offset for m in partitions[partition] if m.msg_offset >= got_to[partition])
-            share = min(left[partition], math.ceil(left[partition] / sum(left.values()) * slice_size))
+            share = min(left[partition], math.ceil(Fraction(left[partition] * slice_size, sum(left.values()))))
             got_to[partition] = max(following, got_to[partition] + share)
     for partition, messages in partitions.items():
         start, end = model.start(partition, topic_limits=False), messages[-1].msg_offset + 1

@@ -186,7 +186,8 @@ def test_one_bucket_of_one_hour_is_read_without_opening_the_others(spark, new_jo
     [second] = job.history.read(replace(job, log=LogTable(log)).run(NOW), "manifest").collect()
     assert {*first, second.file_path} == set(files_in(job.destination)) and second.file_path not in first
 
-    bucket = job.destination.read("bucket int", [f"{hour_folder('Actions', RECENT)}/bucket-07"])
+    own_files = job.destination.files_named(hour_folder("Actions", RECENT), "bucket-07")
+    bucket = job.destination.read("bucket int", own_files)
     assert [row.record.bucket for row in bucket.collect()] == [7, 7, 7]
     assert len(bucket.inputFiles()) == sum(row.bucket == 7 for row in [*first.values(), second])
 
