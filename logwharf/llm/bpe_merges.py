@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 
 _NEVER = np.iinfo(np.int32).max
-# A round of merging passes over a whole word, so longer words are merged by a heap instead.
+# Each pass of merging goes over a whole word, so longer words are merged by a heap instead.
 _LONG_WORD_BYTES = 256
 
 # Token ids, and for each the number of its word.
@@ -81,7 +81,7 @@ class MergeRules:
         """Each word encoded by applying its merges in order."""
         tokens, owners = self._byte_tokens[data], np.repeat(np.arange(len(lengths)), lengths)
         is_long, ends = lengths > _LONG_WORD_BYTES, np.cumsum(lengths)
-        finished = self._merge_in_rounds(tokens[~is_long[owners]], owners[~is_long[owners]])
+        finished = self._merge_in_passes(tokens[~is_long[owners]], owners[~is_long[owners]])
         for word in np.flatnonzero(is_long):
             merged = self._merge_by_heap(tokens[ends[word] - lengths[word] : ends[word]].tolist())
             finished.append((merged, np.full(len(merged), word)))
@@ -91,8 +91,8 @@ class MergeRules:
         found = self._pairs.get_indexer(lefts << 32 | rights)
         return np.where(found < 0, _NEVER, found)
 
-    def _merge_in_rounds(self, tokens: np.ndarray, owners: np.ndarray) -> list[Tokens]:
-        """In each round, every word applies its first merge at its leftmost place."""
+    def _merge_in_passes(self, tokens: np.ndarray, owners: np.ndarray) -> list[Tokens]:
+        """In each pass, every word applies its first merge at its leftmost place."""
         finished = [(tokens[:0], owners[:0])]
         ranks, changed = np.full(len(tokens), _NEVER), np.arange(len(tokens))
         while len(tokens):

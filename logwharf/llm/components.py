@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 A step is a minimum per node, which is combined before the shuffle, and a join, in which a node with very many
-neighbours is split. The number of edges never grows, and a chain of n nodes takes about log n rounds.
+neighbours is split. The number of edges never grows, and a chain of n nodes takes about log n of each.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` that is linked to another, with the least node of its ``component``.
 
     ``links`` has two columns of one orderable type. Direction and repeats don't matter; a link with a null end or
-    from a node to itself is ignored. Each round is written to the shared folder, so lineage stays short.
+    from a node to itself is ignored. Edges are written to the shared folder after each pair of steps.
     """
     ends = links.toDF("one", "other").where("one <> other")
     edges = materialize(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent").distinct())

@@ -6,7 +6,7 @@ Its profile lists the most frequent ones, equal counts in code point order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,12 +23,15 @@ UNDETERMINED = "und"
 
 # Each language's n-grams, the most frequent first.
 Profiles = dict[str, list[str]]
+# Keys, and how often each occurs.
+_Counted = tuple[np.ndarray, np.ndarray]
 
 # Every letter's code point fits 18 bits, so an n-gram and the number of a chunk's row fit one 64-bit key.
 _CHARACTER_BITS = 18
 _NGRAM_BITS = 3 * _CHARACTER_BITS
 _SHIFTS = (2 * _CHARACTER_BITS, _CHARACTER_BITS, 0)
 _SPACE = ord(" ")
+_STRETCH = 2**18
 
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
@@ -123,11 +126,7 @@ class _Classifier:
 
 def _count_ngrams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Owners, coded n-grams and counts, sorted by the first two. Each text counts for its owner, a row number."""
-    characters = per_character(code_points(" ".join(["", *texts.to_pylist(), " "])), _lower_letter_or_space)
-    keys = np.repeat(owners.astype(np.uint64) << _NGRAM_BITS, pc.utf8_length(texts).to_numpy() + 1)
-    for position, shift in enumerate(_SHIFTS):
-        keys |= characters[position : position + len(keys)] << shift
-    keys, counts = np.unique(keys, return_counts=True)
+    keys, counts = _sorted_together(_count_triples(texts, owners))
 
     # Sorted triples are sorted by their beginnings too, so shorter n-grams are counted by adding up neighbours.
     first_is_letter, second_is_letter = ((keys >> shift) % 2**_CHARACTER_BITS != _SPACE for shift in _SHIFTS[:2])
@@ -136,10 +135,26 @@ def _count_ngrams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.n
         beginnings = keys[in_word] >> shift << shift
         starts = np.flatnonzero(np.diff(beginnings, prepend=np.uint64(0)))
         found.append((beginnings[starts], np.add.reduceat(counts[in_word], starts)))
-    keys, counts = map(np.concatenate, zip(*found))
+    keys, counts = _sorted_together(found)
+    return (keys >> _NGRAM_BITS).view(np.int64), (keys & (2**_NGRAM_BITS - 1)).view(np.int64), counts
+
+
+def _count_triples(texts: pa.Array, owners: np.ndarray) -> Iterator[_Counted]:
+    """The keys of all runs of three characters, stretch by stretch, so that a very long text needs little memory."""
+    joined = " ".join(["", *texts.to_pylist(), " "])
+    bounds = np.cumsum([0, *(pc.utf8_length(texts).to_numpy() + 1)])
+    for start in range(0, bounds[-1], _STRETCH):
+        characters = per_character(code_points(joined[start : start + _STRETCH + 2]), _lower_letter_or_space)
+        keys = np.repeat(owners.astype(np.uint64) << _NGRAM_BITS, np.diff(bounds.clip(start, start + _STRETCH)))
+        for position, shift in enumerate(_SHIFTS):
+            keys |= characters[position : position + len(keys)] << shift
+        yield np.unique(keys, return_counts=True)
+
+
+def _sorted_together(parts: Iterable[_Counted]) -> _Counted:
+    keys, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    return (keys >> _NGRAM_BITS).view(np.int64), (keys & (2**_NGRAM_BITS - 1)).view(np.int64), counts[order]
+    return keys[order], counts[order]
 
 
 def _lower_letter_or_space(characters: pa.Array) -> np.ndarray:
