@@ -3,11 +3,15 @@
 Equal vectors collapse to one first. Each table buckets the rest by the signs of a few random projections, and a
 bucket's cosines are computed as matrix products in tiles of bounded size. A pair counts only in the first table
 that brings it together, and a tile returns one row per linked vector, never its pairs.
+
+Vectors within half the threshold's angle of a common centre are all linked with each other. A large group of near
+copies is therefore counted as such a clique, and its members are compared only with the vectors outside it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,10 +23,12 @@ from pyspark.sql import functions as F
 from logwharf.llm.batches import list_array, map_chunks
 from logwharf.llm.columns import summary_for_join, with_lookup
 from logwharf.llm.components import connected_components, with_component
-from logwharf.llm.tiles import compare_in_tiles
+from logwharf.llm.tiles import block_counts, compare_in_tiles, with_blocks
 from logwharf.sources.workspace import materialize
 
 _FEWEST_BITS = 4
+# The most crowded buckets each give a centre. Any further ones are compared pair by pair, with the same result.
+_CENTRES = 256
 
 
 @dataclass(frozen=True)
@@ -95,25 +101,77 @@ def _digest() -> Column:
 
 
 def _search(distinct: DataFrame, rules: CosineRules) -> DataFrame:
-    """Per tile, each linked vector's ``digest`` and ``first_id``, its ``n_links`` there, and its ``anchor_id``."""
+    """Per tile or clique, each linked vector's ``digest`` and ``first_id``, its ``n_links`` there, and an anchor."""
     space = ["label", F.size("embedding")]
     largest = distinct.groupBy(*space).count().agg(F.max("count")).first()[0] or 0
     sign_hash = partial(_signatures, rules.seed, *rules.layout(largest))
     signatures = map_chunks(F.col("embedding"), lambda: sign_hash, pa.list_(pa.int64()))
+
+    in_first_table = distinct.select(F.struct(*space, signatures[0]).alias("bucket"), "embedding")
+    classed = _with_cliques(distinct, _crowd_centres(in_first_table, rules.block_rows), rules.threshold)
     entries = (
-        distinct.withColumn("signatures", signatures)
+        classed.withColumn("signatures", signatures)
         .select("*", F.posexplode("signatures").alias("table", "signature"))
         .select(
             F.struct(*space, "table", "signature").alias("bucket"),
             F.slice("signatures", 1, F.col("table")).alias("earlier"),
-            *("digest", "first_id", "copies", "embedding"),
+            *("digest", "first_id", "copies", "class_id", "embedding"),
         )
     )
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / rules.block_rows).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
-    dealt = entries.join(materialize(crowded), "bucket", "left").withColumn("block", F.pmod("digest.low", blocks))
+    crowded = block_counts(entries, F.lit(1), rules.block_rows).where("greatest(main_blocks, other_blocks) > 1")
+    dealt = with_blocks(entries.join(materialize(crowded), "bucket", "left"), F.col("digest.low"))
     schema = "digest struct<high: long, low: long>, first_id long, n_links long, anchor_id long"
-    return compare_in_tiles(dealt, blocks, partial(_link_tile, rules.threshold), schema)
+    return compare_in_tiles(dealt, partial(_link_tile, rules.threshold), schema).union(_links_in_cliques(classed))
+
+
+def _crowd_centres(bucketed: DataFrame, crowd_size: int) -> list[np.ndarray]:
+    """The mean directions of the largest buckets among those with more than so many vectors."""
+    sizes = bucketed.groupBy("bucket").count().where(F.col("count") > crowd_size)
+    crowds = materialize(sizes.orderBy(F.desc("count"), "bucket").limit(_CENTRES))
+    if crowds.isEmpty():
+        return []
+    scale = F.array_max(F.transform("embedding", lambda value: F.abs(value)))
+    components = (
+        bucketed.join(F.broadcast(crowds), "bucket")
+        .withColumn("scale", scale)
+        .select("bucket", "count", "scale", F.posexplode("embedding").alias("axis", "value"))
+        .groupBy("bucket", "count", "axis")
+        .agg(F.expr("sum(bigint(value / scale * 1e6)) AS total"))
+    )
+    centres = components.groupBy("bucket", "count").agg(F.expr("sort_array(collect_list(struct(axis, total))).total"))
+    return [np.array(row[-1], np.float64) for row in centres.orderBy(F.desc("count"), "bucket").collect()]
+
+
+def _with_cliques(distinct: DataFrame, centres: list[np.ndarray], threshold: float) -> DataFrame:
+    """Add ``class_id``: the number of the first centre that a vector is within half the threshold's angle of."""
+    if not centres:
+        return distinct.withColumn("class_id", F.lit(None).cast("long"))
+    least_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
+
+    def clique_numbers(vectors: pa.ListArray) -> pa.Array:
+        numbers = np.full(len(vectors), -1)
+        for rows, units in _by_length(vectors):
+            for number, centre in reversed(list(enumerate(centres))):
+                if len(centre) == units.shape[1]:
+                    numbers[rows[units @ centre > least_cosine * np.linalg.norm(centre)]] = number
+        return pa.array(numbers, mask=numbers < 0)
+
+    clique = map_chunks(F.col("embedding"), lambda: clique_numbers, pa.int64())
+    return materialize(distinct.withColumn("class_id", clique))
+
+
+def _links_in_cliques(classed: DataFrame) -> DataFrame:
+    members, clique = classed.where("class_id IS NOT NULL"), ["label", "class_id"]
+    cliques = summary_for_join(members, clique, size=F.sum("copies"), anchor_id=F.min("first_id"))
+    return members.join(cliques, clique).selectExpr("digest", "first_id", "size - copies AS n_links", "anchor_id")
+
+
+def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of the vectors of each length, and those vectors as ``_unit_rows``."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, _unit_rows(vectors.take(rows))
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
@@ -124,18 +182,18 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _signatures(seed: int, tables: int, bits: int, vectors: pa.ListArray) -> pa.Array:
-    lengths = vectors.value_lengths().to_numpy()
     signatures = np.empty((len(vectors), tables), np.int64)
-    for length in np.unique(lengths):
-        planes = np.random.default_rng(seed).standard_normal((length, tables * bits))
-        above = _unit_rows(vectors.filter(lengths == length)) @ planes > 0
-        signatures[lengths == length] = above.reshape(-1, tables, bits) @ (1 << np.arange(bits))
+    for rows, units in _by_length(vectors):
+        planes = np.random.default_rng(seed).standard_normal((units.shape[1], tables * bits))
+        signatures[rows] = (units @ planes > 0).reshape(-1, tables, bits) @ (1 << np.arange(bits))
     return list_array(signatures.ravel(), [tables] * len(vectors))
 
 
 def _link_tile(threshold: float, tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
     units = _unit_rows(tile["embedding"].combine_chunks())
-    rows, columns = np.nonzero((units[first] @ units[second].T >= threshold) & (first[:, None] < second))
+    cliques = tile["class_id"].fill_null(-1).to_numpy()
+    open_pairs = (first[:, None] < second) & ((cliques[first, None] != cliques[second]) | (cliques[second] < 0))
+    rows, columns = np.nonzero(open_pairs & (units[first] @ units[second].T >= threshold))
     one, other = first[rows], second[columns]
     for signatures in tile["earlier"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T:
         new = signatures[one] != signatures[other]

@@ -26,7 +26,7 @@ from logwharf.llm.batches import map_chunks
 from logwharf.llm.columns import summary_for_join, unused_name, whole_text
 from logwharf.llm.components import connected_components, with_component
 from logwharf.llm.order_minhash import OrderMinHash, occurrence_labelled, word_symbols
-from logwharf.llm.tiles import compare_in_tiles
+from logwharf.llm.tiles import block_counts, compare_in_tiles, with_blocks
 from logwharf.sources.workspace import materialize
 
 _SKETCH = pa.struct([("digest", pa.binary()), ("signatures", pa.list_(pa.int64()))])
@@ -128,35 +128,15 @@ def _links_to_leaders(memberships: DataFrame, words: DataFrame, rules: NearRules
 
 
 def _links_across_classes(memberships: DataFrame, words: DataFrame, classes: DataFrame, rules: NearRules) -> DataFrame:
-    """The links that the leaders didn't show.
-
-    The texts of a bucket's heaviest class go into blocks of their own, which meet only the blocks of the other texts.
-    """
+    """The links that the leaders didn't show, between the texts of a bucket that are in different classes so far."""
     weights = words.select("member", (F.size("words") + _WORDS_PER_ROW).alias("weight"))
     labelled = weights.join(classes, F.col("member.doc_id") == F.col("node"), "left").select(
         "member", "weight", F.coalesce("component", "member.doc_id").alias("class_id")
     )
     members = materialize(memberships.where("member <> leader").drop("leader").join(labelled, "member"))
-    by_class = members.groupBy("bucket", "class_id").agg(F.sum("weight").alias("weight"))
-    mixed = summary_for_join(
-        by_class,
-        ["bucket"],
-        main_class=F.max(F.struct("weight", "class_id"))["class_id"],
-        main_blocks=F.ceil(F.max("weight") / rules.block_words),
-        other_blocks=F.ceil((F.sum("weight") - F.max("weight")) / rules.block_words),
-    ).where("other_blocks > 0")
-
-    in_main, spread = F.col("class_id") == F.col("main_class"), F.xxhash64("member")
-    others, main = F.col("other_blocks"), F.col("main_blocks")
-    dealt = members.join(mixed, "bucket").select(
-        "bucket",
-        "member",
-        "class_id",
-        F.when(in_main, others + F.pmod(spread, main)).otherwise(F.pmod(spread, others)).alias("block"),
-        F.when(in_main, others).otherwise(others + main).alias("partners"),
-    )
-    texts = dealt.join(words, "member").drop("member")
-    return compare_in_tiles(texts, F.col("partners"), partial(_link_classes, rules.similarity), "one long, other long")
+    counted = members.join(block_counts(members, F.col("weight"), rules.block_words), "bucket")
+    texts = with_blocks(counted, F.xxhash64("member")).join(words, "member").drop("member", "weight")
+    return compare_in_tiles(texts, partial(_link_classes, rules.similarity), "one long, other long")
 
 
 def _link_classes(similarity: float, tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:

@@ -1,7 +1,9 @@
 """Comparing the rows of a bucket with each other when the bucket may be too large for one task.
 
-The caller deals a bucket's rows into blocks of bounded size. A tile is a pair of blocks, so every two rows meet in
-exactly one tile, and the tiles of one bucket spread over the cluster.
+Rows of one class are known to belong together and need no comparing. A bucket's heaviest class is dealt into blocks
+of its own, and all its other rows into further blocks, each of bounded weight. A tile is a pair of blocks of which
+at most one is the heavy class's. So every two rows of different classes meet in exactly one tile, the tiles of a
+bucket spread over the cluster, and a huge class adds work only in proportion to its size.
 """
 
 from __future__ import annotations
@@ -13,22 +15,51 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwharf.llm.columns import summary_for_join
+
 # Gets a tile's rows and the positions of those in its first and second block, which are equal for a block's own tile.
 TileFunction = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
 
 
-def compare_in_tiles(rows: DataFrame, partners: Column, compare: TileFunction, schema: str) -> DataFrame:
-    """What a function returns for each tile.
+def block_counts(rows: DataFrame, weight: Column, block_weight: int) -> DataFrame:
+    """Per ``bucket``: its ``main_class``, and how many ``main_blocks`` and ``other_blocks`` it needs.
 
-    ``rows`` has ``bucket`` and ``block``, counted from 0. A row meets the first ``partners`` blocks of its bucket,
-    and the rows of those blocks must be set to meet its block too.
+    A row whose ``class_id`` is null belongs with no other.
     """
+    classes = rows.groupBy("bucket", "class_id").agg(F.sum(weight).alias("weight"))
+    heaviest = F.max(F.when(F.col("class_id").isNotNull(), F.struct("weight", "class_id")))
+    main_weight = F.coalesce(heaviest["weight"], F.lit(0))
+    return summary_for_join(
+        classes,
+        ["bucket"],
+        main_class=heaviest["class_id"],
+        main_blocks=F.ceil(main_weight / block_weight),
+        other_blocks=F.ceil((F.sum("weight") - main_weight) / block_weight),
+    )
+
+
+def with_blocks(counted: DataFrame, spread: Column) -> DataFrame:
+    """Give rows that were joined with ``block_counts`` a ``block`` by a hash, and the number of ``partners`` it meets.
+
+    Without counts a bucket is one block. The rows of a bucket that holds a single class are left out.
+    """
+    in_main = F.col("class_id") == F.col("main_class")
+    others, main = F.coalesce("other_blocks", F.lit(1)), F.coalesce("main_blocks", F.lit(0))
+    placed = {
+        "block": F.when(in_main, others + F.pmod(spread, main)).otherwise(F.pmod(spread, others)),
+        "partners": F.when(in_main, others).otherwise(others + main),
+    }
+    return counted.where(others > 0).withColumns(placed).drop("main_class", "main_blocks", "other_blocks")
+
+
+def compare_in_tiles(rows: DataFrame, compare: TileFunction, schema: str) -> DataFrame:
+    """What a function returns for each tile of rows that have been through ``with_blocks``."""
 
     def run(key: tuple, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("block")
         blocks = tile["block"].to_numpy()
         return compare(tile, *(np.flatnonzero(blocks == block.as_py()) for block in key[1:]))
 
-    paired = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    paired = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     tiled = paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return tiled.drop("partner").groupBy("bucket", "low", "high").applyInArrow(run, schema)
+    return tiled.drop("partner", "partners").groupBy("bucket", "low", "high").applyInArrow(run, schema)

@@ -1,10 +1,12 @@
 import math
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from logwharf.frames import local_frame
+from logwharf.llm import embedding_dedup
 from logwharf.llm.embedding_dedup import CosineRules, with_embedding_components
 from tests.llm.corpora import least_connected, rows_with_own_columns, with_clashing_columns
 
@@ -25,13 +27,27 @@ def results(rows):
 def test_links_and_components_equal_those_of_comparing_all_pairs_also_in_crowded_buckets(spark):
     generator = np.random.default_rng(5)
     centres, groups = generator.normal(size=(120, 32)), np.append(np.zeros(300, int), generator.integers(0, 120, 600))
-    vectors = centres[groups] + generator.normal(size=(900, 32)) * generator.choice([0, 0.2, 0.27, 0.35], (900, 1))
+    vectors = centres[groups] + generator.normal(size=(900, 32)) * generator.choice([0, 0.1, 0.2, 0.3], (900, 1))
     ids, labels = generator.permutation(900), generator.choice([0, 0, 0, 1], 900)
     table = local_frame(spark, zip(ids.tolist(), vectors.tolist(), labels.tolist()), COLUMNS)
     found = with_embedding_components(table, CosineRules(miss_probability=1e-7, block_rows=60)).collect()
     assert results(found) == Counter(by_all_pairs(ids, vectors, labels))
 
 
+def test_the_members_of_a_huge_tight_group_are_counted_without_comparing_them(spark):
+    size, generator = 20_000, np.random.default_rng(6)
+    vectors = np.vstack([1 + 0.05 * generator.normal(size=(size, 16)), -np.ones(16)])
+    table = local_frame(spark, [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())], COLUMNS)
+
+    def only_small_tiles(threshold, tile, first, second, link_tile=embedding_dedup._link_tile):
+        assert len(first) == 1 or len(tile) <= 1024
+        return link_tile(threshold, tile, first, second)
+
+    with patch.object(embedding_dedup, "_link_tile", only_small_tiles):
+        found = with_embedding_components(table).groupBy("n_links", "component_id").count().collect()
+    assert sorted(found) == [(0, size, 1), (size - 1, 0, size)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(unusable)]
