@@ -6,17 +6,28 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # Working arrays take some tens of bytes per byte of text, so a chunk needs some tens of megabytes.
 CHUNK_BYTES = 2**20
 CHUNK_ROWS = 1024
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 * 2**20
 
 ChunkFunction = Callable[[pa.Array], pa.Array]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give a session that has not chosen a size for its Arrow batches a small one, which changes no result.
+
+    Spark's default suits short rows. With whole documents, each task would hold several copies of 64 MB outside the
+    heap, and a chunk needs only a few.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def chunks[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, max_bytes: int = CHUNK_BYTES) -> Iterator[Rows]:
     """Consecutive slices within ``CHUNK_ROWS`` and ``max_bytes``. A larger row makes a slice of its own."""
     if len(rows) > CHUNK_ROWS or (len(rows) > 1 and rows.nbytes > max_bytes):
@@ -35,7 +46,9 @@ def map_chunks(
         function = prepare()
         for batch in batches:
             yield from map(function, chunks(batch, max_bytes))
+        pa.default_memory_pool().release_unused()
 
+    prefer_small_batches(SparkSession.active())
     # The function is pure. The mark stops the optimizer from copying it into filters, which would run it twice.
     return F.arrow_udf(run, from_arrow_type(returns)).asNondeterministic()(values)
 

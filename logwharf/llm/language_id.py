@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwharf.frames import collect_small
-from logwharf.llm.batches import chunks, code_points, map_chunks, per_character
+from logwharf.llm.batches import chunks, code_points, map_chunks, per_character, prefer_small_batches
 from logwharf.llm.columns import unused_name, whole_text, with_derived
 
 UNDETERMINED = "und"
@@ -48,6 +48,7 @@ def learn_profiles(docs: DataFrame, size: int = 1000) -> Profiles:
             owners, ngrams, counts = _count_ngrams(chunk["text"], labels.indices.to_numpy())
             yield pa.record_batch({"lang": labels.dictionary.take(owners), "ngram": ngrams, "count": counts})
 
+    prefer_small_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     ranked = (
         labelled.mapInArrow(count_by_language, "lang string, ngram bigint, count bigint")
