@@ -58,11 +58,17 @@ def with_near_classes(docs: DataFrame, rules: NearRules = NearRules()) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> DataFrame:
-    """One row, unchanged, of each class of ``with_near_classes``, and every row without an id."""
+    """One row, unchanged, of each class of ``with_near_classes``, and every row without an id.
+
+    Of rows that share the class's least id, the one with the longest text stays. A hash of the text breaks ties, so
+    the same text stays however the rows are partitioned.
+    """
     later = unused_name(docs)
     copies = _classes(docs, rules).where("node <> component").select(F.col("node").alias(later))
     first = docs.where(F.col("doc_id").isNotNull()).join(copies, F.col("doc_id") == F.col(later), "left_anti")
-    return first.dropDuplicates(["doc_id"]).union(docs.where(F.col("doc_id").isNull()))
+    fullest = F.max_by(F.struct("*"), F.struct(F.octet_length("text"), F.xxhash64("text")))
+    chosen = first.groupBy("doc_id").agg(fullest.alias("row")).select("row.*")
+    return chosen.union(docs.where(F.col("doc_id").isNull()))
 
 
 def _classes(docs: DataFrame, rules: NearRules) -> DataFrame:

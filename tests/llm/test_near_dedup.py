@@ -97,5 +97,12 @@ def test_one_row_of_each_class_stays(spark):
     assert Counter((row.doc_id, row.text) for row in kept) == {(1, "A b"): 1, (3, "c"): 1, (None, "c"): 2}
 
 
+def test_the_text_that_stays_under_a_shared_id_does_not_depend_on_the_order_of_rows(spark):
+    rows = [(1, None), (1, "short"), (1, "the longest"), (2, "tie a"), (2, "tie b")]
+    forward, backward = (drop_near_duplicates(documents(spark, given).coalesce(1)) for given in (rows, rows[::-1]))
+    kept = dict(forward.collect())
+    assert kept == dict(backward.collect()) and kept[1] == "the longest" and len(kept) == 2
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert with_near_classes(documents(spark, [])).collect() == []
