@@ -20,6 +20,7 @@ from logwharf.sources.catalog import Catalog
 from logwharf.sources.registry import SchemaRegistry
 from logwharf.sources.staging import changing, write_folders
 from logwharf.sources.store import Store
+from logwharf.sources.workspace import materialize
 
 
 def export_routed(rows: DataFrame, rules: Sequence[Rule], store: Store) -> None:
@@ -50,6 +51,9 @@ def export_in_schema(
 
     Records that cannot be converted go to the store's quarantine with their ``problem``. Returns the converted
     rows with their ``target_schema_id``, and the columns that hold their records, one per target schema.
+
+    The records are scanned and converted once, into a table in the shared folder. Each schema's write then reads
+    only its own column of that table, so the work does not grow with the number of schemas.
     """
     versions = [registry.find(topic, (target_ids or {}).get(topic)) for topic in distinct_values(records, "topic")]
     targets = [version for version in versions if version and version.schema]
@@ -60,19 +64,20 @@ def export_in_schema(
         conversion = conversion_to(schema, schemas, records.schema["record"].dataType)
         columns[f"converted_{number}"] = (applies, conversion.record)
         problems.append((applies, conversion.problem))
-    outcome = with_columns(
+    judged = with_columns(
         numbered,
         target_schema_id=first_match(((one_of("topic", [t.topic]), literal(t.schema_id)) for t in targets), "''"),
         problem=first_match(problems, "'the target schema is not registered'"),
-        **{column: f"IF({applies}, {record}, NULL)" for column, (applies, record) in columns.items()},
     )
+    sound = {name: f"IF(problem IS NULL AND {applies}, {record}, NULL)" for name, (applies, record) in columns.items()}
+    outcome = materialize(with_columns(judged, **sound, record="IF(problem IS NULL, NULL, record)"))
 
-    converted = outcome.where("problem IS NULL")
+    converted = outcome.where("problem IS NULL").drop("record")
     rejected = outcome.where("problem IS NOT NULL").selectExpr("topic", "file_path", "schema_id", "problem", "record")
     with changing(store) as staging:
         writes = [
-            partial(staging.write, converted.where(applies).selectExpr("topic AS folder", f"{record} AS record"))
-            for applies, record in columns.values()
+            partial(staging.write, converted.where(applies).selectExpr("topic AS folder", f"{column} AS record"))
+            for column, (applies, _) in columns.items()
         ]
         concurrently(store.spark, [*writes, partial(staging.quarantine, rejected)])
     return converted, list(columns)
