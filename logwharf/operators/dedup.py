@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from logwharf.frames import aggregate, with_columns
 from logwharf.functions.messages import APPENDED_MS, INTACT, PARTITION, PAYLOAD_BYTES, POSITION
 from logwharf.functions.sql import identifier
-from logwharf.operators.ordered import BLOCK_BITS, block_of, over, sum_before
+from logwharf.operators.ordered import BLOCK_BITS, block_of, over, shuffled_once, sum_before
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def _scatter(rows: DataFrame) -> str:
 
 
 def without_known_keys(rows: DataFrame, known: DataFrame, key: RecordKey) -> DataFrame:
-    """The rows whose key is not yet in their folder. Both sides should be free of copies."""
+    """The rows whose key is not yet in their folder. Copies among the rows themselves are not looked for."""
     fingerprint = f"struct({', '.join(_numbered(key.parts))})"
     keyed = f"NOT {key.is_keyless}"
     seen = known.where(keyed).selectExpr("folder", f"{fingerprint} AS record_key")
@@ -121,8 +121,7 @@ def resent_messages(log: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
         f"{block_of('msg_offset', block_bits)} AS block",
         f"{APPENDED_MS} AS appended_ms",
     )
-    # Stating what the join below implies makes both its sides the same plan, so they share this one shuffle.
-    shuffled = messages.where(" AND ".join(f"{name} IS NOT NULL" for name in in_block)).repartition(*in_block)
+    shuffled = shuffled_once(messages, in_block)
     blocks = aggregate(
         shuffled, in_block, size="count(*)", least_offset="min(msg_offset)", its_ms="min_by(appended_ms, msg_offset)"
     )

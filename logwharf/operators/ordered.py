@@ -31,12 +31,24 @@ def sum_before(value: str, group: Sequence[str], order: Sequence[str]) -> str:
     return f"coalesce(sum({value}) {over(group, order, 'ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}, 0)"
 
 
+def shuffled_once(rows: DataFrame, in_block: Sequence[str]) -> DataFrame:
+    """Rows by block, for joining them to their blocks' summaries. Rows with a null in those columns are left out.
+
+    Stating what that join implies makes both its sides the same plan, so they share one scan and this one shuffle.
+    """
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in in_block)).repartition(*in_block)
+
+
 def with_previous(rows: DataFrame, name: str, group: Sequence[str], position: str, bits: int = BLOCK_BITS) -> DataFrame:
-    """Add the greatest position in the row's group that is less than its own; null for the first."""
-    blocked = with_columns(rows, block=block_of(position, bits))
+    """Add the greatest position in the row's group that is less than its own; null for the first.
+
+    The rows are read and shuffled once, so they should be narrow, and their columns must be orderable.
+    """
     in_block = [*group, "block"]
-    ends = aggregate(blocked, in_block, block_end=f"max({position})")
-    carried = ends.selectExpr(*in_block, f"lag(block_end) {over(group, ['block'])} AS carried")
+    blocked = shuffled_once(with_columns(rows, block=block_of(position, bits)), in_block)
+    # The summary takes whole rows. With fewer columns it would be pruned into a scan and a shuffle of its own.
+    last_rows = aggregate(blocked, in_block, last_row=f"max(struct({position} AS position, struct(*) AS columns))")
+    carried = last_rows.selectExpr(*in_block, f"lag(last_row.position) {over(group, ['block'])} AS carried")
     lagged = with_columns(blocked, **{name: f"lag({position}) {over(in_block, [position])}"})
     return with_columns(lagged.join(carried, in_block), **{name: f"coalesce({name}, carried)"}).drop("block", "carried")
 

@@ -49,6 +49,7 @@ def test_offsets_are_found_without_reading_payloads(spark, odd_folder):
 @pytest.mark.parametrize(
     ("query", "scans"),
     [
+        (offsets.planned_range_scan, 1),
         (decoding.resent_message_report, 1),
         (pull_limits.catch_up_by_row_cap, 1),
         (pull_limits.catch_up_by_pull_hours, 2),
