@@ -29,7 +29,7 @@ from logwharf.functions.paths import leading_segments, parent_folder
 from logwharf.functions.sql import literal
 from logwharf.operators.compaction import DayWindow, FileSizing, day_states
 from logwharf.operators.conversion import conversion_to, field_type
-from logwharf.operators.dedup import RecordKey, count_copies, deduplicate
+from logwharf.operators.dedup import RecordKey, count_copies, deduplicate, without_landed_again
 from logwharf.operators.partitioning import with_record_fields
 from logwharf.operators.topics import select_topics
 from logwharf.session import concurrently
@@ -89,6 +89,7 @@ class PlannedDay:
     newest_file: str
     source_modified_ms: int
     folders_with_new_files: Sequence[str]
+    sources_gone: bool
     target: SchemaVersion | None = None
     file_type: StructType | None = None
     key: RecordKey = RecordKey()
@@ -127,7 +128,8 @@ class CompactionJob:
 
     Each daily folder records the hourly files that it was made from, so a record is never merged twice and a file
     is never overlooked, whatever its time. A day with a key is made from all its hourly files and its old daily
-    ones; a day without one from its old daily files and the new hourly ones.
+    ones; a day without one from its old daily files and the new hourly ones. Where a backfill has replaced merged
+    files, the new record of a message takes the place of its old one in that day.
 
     A day is written in the schema of its newest file, and all days of one schema and key are one Spark job. Where
     that file names a registered schema, older records get its defaults; a record that has none for a field fails
@@ -163,10 +165,11 @@ class CompactionJob:
         hourly = source.day_folders(source.layers.hourly, topics, window.first, window.last)
         files = broadcast_if_small(day_files(source, self.destination, hourly))
         hour = leading_segments(parent_folder("file_path"), 6)
-        needed = day_states(files, new_folders=f"collect_set(IF(is_new, {hour}, NULL))").where("action <> 'skip'")
+        states = day_states(files, new_folders=f"collect_set(IF(is_new, {hour}, NULL))", gone="bool_or(sources_gone)")
+        needed = states.where("action <> 'skip'")
         sized = FileSizing(settings.file_bytes, settings.max_files).with_output_files(needed, self.catalog)
         columns = ["topic", "day", "action", "output_files", "newest_file", "source_modified_ms", "new_folders"]
-        days = sorted(collect_small(sized.selectExpr(*columns), "days"))
+        days = sorted(collect_small(sized.selectExpr(*columns, "gone"), "days"))
         return CompactionPlan([PlannedDay(*row) for row in days], files)
 
     def stage(self, plan: CompactionPlan) -> Staging:
@@ -261,10 +264,13 @@ class CompactionJob:
                 hourly_folders, is_wanted = [name for day in days for name in day.folders_with_new_files], "is_new"
             hourly = with_columns(self.source.read(record_type, hourly_folders), file_path="folder || '/' || file_name")
             listed = hourly.join(plan.files, "file_path").where(is_wanted).selectExpr("folder", "record")
-            rows = listed.union(self.destination.read(record_type, daily_folders).selectExpr("folder", "record"))
+            held = self.destination.read(record_type, daily_folders).selectExpr("folder", "record")
             layer = literal(f"/{self.destination.layers.daily}/")
             folder = f"concat({leading_segments('folder', 1)}, {layer}, right({leading_segments('folder', 5)}, 10))"
-            plan.opened[daily_folders] = with_columns(rows, folder=folder)
+            listed, held = with_columns(listed, folder=folder), with_columns(held, folder=folder)
+            if any(day.sources_gone for day in days):
+                held = without_landed_again(held, listed)
+            plan.opened[daily_folders] = listed.union(held)
         return plan.opened[daily_folders]
 
     def _inspect(self, plan: CompactionPlan, days: Sequence[PlannedDay]) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from logwharf.frames import aggregate, with_columns
 from logwharf.functions.messages import APPENDED_MS, INTACT, PARTITION, PAYLOAD_BYTES, POSITION
 from logwharf.functions.sql import identifier
+from logwharf.operators.conversion import field_type
 from logwharf.operators.ordered import BLOCK_BITS, block_of, over, shuffled_once, sum_before
 
 
@@ -82,6 +83,14 @@ def without_known_keys(rows: DataFrame, known: DataFrame, key: RecordKey) -> Dat
     return new.drop("record_key").unionByName(rows.where(key.is_keyless))
 
 
+def without_landed_again(held: DataFrame, landed: DataFrame) -> DataFrame:
+    """The ``held`` rows whose message has not been ``landed`` in their folder again. Those without an origin stay."""
+    paths = [f"_origin.{name}" for name in POSITION]
+    if not all(field_type(held.schema["record"].dataType, path) for path in paths):
+        return held
+    return without_known_keys(held, landed, RecordKey(tuple(paths), keep_keyless=True, nested_nulls_differ=False))
+
+
 def count_copies(rows: DataFrame, key: RecordKey, noted: Sequence[str] = ()) -> DataFrame:
     """Per folder, from the key fields alone: ``records_in``, ``records_out`` and ``repeated_keys``.
 

@@ -26,6 +26,7 @@ def day_files(source: Store, destination: Store, days: Sequence[DayFolder]) -> D
 
     ``merged`` says of an hourly file whether the daily folder was made from it, and is null if that folder has no
     record, as when another tool wrote it. ``is_new`` is the opposite, judged by the files' times in that case.
+    ``sources_gone`` says of a day that some of its merged files are no longer there, as after a backfill.
     """
     daily = [day._replace(layer=destination.layers.daily).path for day in days]
     files = _data_files(source, [day.path for day in days]).union(_data_files(destination, daily))
@@ -41,7 +42,9 @@ def day_files(source: Store, destination: Store, days: Sequence[DayFolder]) -> D
     )
     merged = f"IF({IS_HOURLY} AND has_record AND compacted_at IS NOT NULL, is_recorded IS TRUE, NULL)"
     is_new = f"{IS_HOURLY} AND coalesce(NOT {merged}, modified_at > compacted_at, TRUE)"
-    return compared.where("is_entry IS NULL").selectExpr(*files.columns, f"{merged} AS merged", f"{is_new} AS is_new")
+    gone = f"count(is_entry) {of_day} > count_if({IS_HOURLY} AND is_recorded) {of_day}"
+    judged = with_columns(compared, merged=merged, is_new=is_new, sources_gone=gone)
+    return judged.where("is_entry IS NULL").select(*files.columns, "merged", "is_new", "sources_gone")
 
 
 def record_merged(staging: Staging, files: DataFrame) -> None:

@@ -17,8 +17,8 @@ from logwharf.sources.avro_files import avro_files
 from logwharf.sources.catalog import Catalog, Topic
 from logwharf.sources.file_formats import JSON_LINES, PARQUET
 from logwharf.sources.registry import SchemaRegistry, SchemaVersion
-from logwharf.sources.staging import Staging, write_folders
-from logwharf.sources.store import DayFolder
+from logwharf.sources.staging import Staging, changing, write_folders
+from logwharf.sources.store import ORIGIN, DayFolder
 from tests.support.folders import Crash, crash_at_rename, files_in, local_path, owned_store
 from tests.support.model import TODAY
 from tests.support.odd_tables import record_schema
@@ -108,6 +108,21 @@ def test_redoing_a_day_leaves_each_record_once(spark, tmp_path, settings):
     assert ids(store, folder("daily")) == [1, 2, 3, 4, None, None]
 
 
+@pytest.mark.parametrize("settings", [CompactionSettings(), BY_ID], ids=["no key", "key"])
+def test_a_message_that_is_landed_again_replaces_its_compacted_record(spark, tmp_path, settings):
+    store = owned_store(spark, tmp_path)
+    columns = f"folder string, record struct<id: bigint, text: string, {ORIGIN}>"
+    for ids_by_offset in ({None: 9, 0: 10, 1: 11, 2: None}, {1: 21, 2: None, 3: 23}):
+        records = [
+            (folder("hourly"), {"id": number, "text": "kept", "_origin": {"topic": "t", "msg_offset": offset}})
+            for offset, number in ids_by_offset.items()
+        ]
+        with changing(store, replace=[folder("hourly")]) as staging:
+            staging.write(local_frame(spark, records, columns))
+        CompactionJob(store, store, settings).run(TODAY)
+    assert ids(store, folder("daily")) == [10, 21, 23, 9, None]
+
+
 def test_a_daily_folder_of_another_tool_gains_only_the_newer_files(spark, tmp_path):
     store = owned_store(spark, tmp_path)
     for layer, number in [("hourly", 1), ("daily", 1), ("hourly", 2)]:
