@@ -1,33 +1,40 @@
 """Counting a unigram tokenizer's tokens without making them.
 
 An Aho-Corasick automaton lists the pieces that occur in a word, and the Viterbi recurrence carries only the best
-score and its number of pieces. There is no lattice and no path to trace back.
+score and its number of pieces. There is no lattice and no path to trace back. Each distinct word of a chunk is
+counted once, and the recurrence advances through thousands of words at a time.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from logwharf.llm.batches import ChunkFunction, map_chunks
+from logwharf.llm.batches import ChunkFunction, code_points, map_chunks
 from logwharf.llm.columns import whole_text
+from logwharf.llm.piece_automaton import PieceAutomaton
 
 # How unigram tokenizers spell a space, and how far below the worst piece they score an unknown character.
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
-_CACHED_WORDS = 2**18
-_CACHED_WORD_LENGTH = 64
+_POINT_BYTES = 4
+# The first code points that take one, two, three and four bytes in UTF-8.
+_UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
+_WORDS_AT_ONCE = 2**13
+_SHORT_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -65,6 +72,9 @@ class TokenCounter:
         self._vocabulary = vocabulary
         self._unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
         self._characters = {piece for piece in vocabulary.scores if len(piece) == 1}
+        self._lengths = np.array(list(map(len, vocabulary.scores)))
+        self._scores = np.array(list(vocabulary.scores.values()), np.float64)
+        self._many_words = PieceAutomaton(list(vocabulary.scores))
         self._automaton = ahocorasick.Automaton()
         for piece, score in vocabulary.scores.items():
             self._automaton.add_word(piece, (len(piece), score, False))
@@ -74,19 +84,70 @@ class TokenCounter:
             self._normalize = SentencePieceProcessor(model_proto=vocabulary.normalizer).normalize
         # Words can be counted apart if neither a piece nor a run of unknown characters can span two of them.
         self._by_word = _SPACE in self._characters and all(map(_WORD.fullmatch, vocabulary.scores))
-        self._remembered = lru_cache(_CACHED_WORDS)(self._best_count)
 
     def count(self, text: str) -> int:
-        text = self._normalize(text)
-        parts = _WORD.findall(text) if self._by_word else [text]
-        remembered, computed = self._remembered, self._best_count
-        return sum([remembered(part) if len(part) <= _CACHED_WORD_LENGTH else computed(part) for part in parts])
+        return int(self.counts([text])[0])
+
+    def counts(self, texts: list[str]) -> np.ndarray:
+        """The number of tokens in each text."""
+        normalized = list(map(self._normalize, texts))
+        points, text_bounds = code_points("".join(normalized)), np.cumsum([0, *map(len, normalized)])
+        is_bound = np.zeros(len(points) + 1, bool)
+        if self._by_word:
+            is_bound[1:-1] = (points[1:] == ord(_SPACE)) & (points[:-1] != ord(_SPACE))
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        buffers = [None, pa.py_buffer(_POINT_BYTES * bounds), pa.py_buffer(points)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+        tokens_before = np.append(0, np.cumsum(self._word_counts(words.dictionary)[words.indices.to_numpy()]))
+        return np.diff(tokens_before[np.searchsorted(bounds, text_bounds)])
+
+    def _word_counts(self, words: pa.Array) -> np.ndarray:
+        """The counts of words in UTF-32. Long ones have too few neighbours to share steps with, and go one by one."""
+        sizes = pc.binary_length(words).to_numpy() // _POINT_BYTES
+        points, starts = np.frombuffer(words.buffers()[2] or b"", "<u4"), np.cumsum(sizes) - sizes
+        longest_first = np.argsort(-np.minimum(sizes, _SHORT_WORD + 1).astype(np.int8), kind="stable")
+        long, short = np.split(longest_first, [np.count_nonzero(sizes > _SHORT_WORD)])
+        counts = np.zeros(len(words), np.int64)
+        counts[long] = [self._best_count(word.decode("utf-32-le")) for word in words.take(long).to_pylist()]
+        for at in range(0, len(short), _WORDS_AT_ONCE):
+            group = short[at : at + _WORDS_AT_ONCE]
+            counts[group] = self._best_counts(points, starts[group], sizes[group])
+        return counts
+
+    def _best_counts(self, points: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """``_best_count`` for many stretches of code points, the longest first, one character of each at a step."""
+        shape = (sizes[0] + 1, len(sizes))
+        best, counts = np.full(shape, -math.inf), np.zeros(shape, np.int32)
+        best[0] = 0
+        states, ends_unknown = np.zeros(len(sizes), np.int64), np.zeros(shape, bool)
+        for end in range(1, sizes[0] + 1):
+            characters = points[starts[sizes >= end] + end - 1]
+            states = self._many_words.advance(states[: len(characters)], characters)
+            is_unknown = np.ones(len(characters), bool)
+            for words, pieces in self._many_words.matches(states):
+                lengths = self._lengths[pieces]
+                is_unknown[words[lengths == 1]] = False
+                before = (end - lengths) * len(sizes) + words
+                candidates = best.take(before) + self._scores[pieces]
+                wins = np.flatnonzero(candidates > best[end][words])
+                best[end][words[wins]], counts[end][words[wins]] = candidates[wins], counts.take(before[wins]) + 1
+
+            words = np.flatnonzero(is_unknown)
+            words = words[best[end - 1, words] + self._unknown_score > best[end, words]]
+            if self._vocabulary.byte_fallback:
+                added = np.searchsorted(_UTF8_STEPS, characters[words], side="right")
+            else:
+                added, ends_unknown[end, words] = ~ends_unknown[end - 1, words], True
+            best[end, words] = best[end - 1, words] + self._unknown_score
+            counts[end, words] = counts[end - 1, words] + added
+        return counts[sizes, np.arange(len(sizes))]
 
     def _best_count(self, text: str) -> int:
         matches = self._automaton.iter(text)
         if not self._characters.issuperset(text):
-            unknown = [(at, (1, self._unknown_score, True)) for at, c in enumerate(text) if c not in self._characters]
-            matches = sorted([*matches, *unknown], key=lambda match: match[0])
+            unknown = ((at, (1, self._unknown_score, True)) for at, c in enumerate(text) if c not in self._characters)
+            matches = heapq.merge(matches, unknown, key=lambda match: match[0])
 
         # Matches come by their end and the longest first, so a strict comparison gives the rule for ties.
         best, counts, ends_unknown = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1), set()
@@ -113,6 +174,6 @@ def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
 
     def prepare() -> ChunkFunction:
         counter = TokenCounter(vocabulary)
-        return lambda texts: pa.array(map(counter.count, texts.to_pylist()), pa.int64())
+        return lambda texts: pa.array(counter.counts(texts.to_pylist()), pa.int64())
 
     return docs.withColumn("n_tokens", map_chunks(whole_text(), prepare, pa.int64()))

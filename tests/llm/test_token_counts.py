@@ -27,6 +27,12 @@ def library_counts(vocabulary, texts):
 def test_made_up_vocabularies_full_of_ties_count_as_in_the_library(scores, byte_fallback, texts):
     vocabulary = UnigramVocabulary(scores, byte_fallback)
     assert list(map(TokenCounter(vocabulary).count, texts)) == library_counts(vocabulary, texts)
+    assert TokenCounter(vocabulary).counts(texts).tolist() == library_counts(vocabulary, texts)
+
+
+def test_no_piece_joins_the_end_of_one_text_to_the_start_of_the_next():
+    counter = TokenCounter(UnigramVocabulary({"a": -2.0, "b": -2.0, "ab": -1.0}))
+    assert counter.counts(["ba", "", "b", "ab", "ba"]).tolist() == [2, 0, 1, 1, 2]
 
 
 def test_a_tie_goes_to_the_longest_last_piece_even_if_that_takes_more_pieces():
