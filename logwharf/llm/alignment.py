@@ -22,17 +22,33 @@ def are_similar(one: np.ndarray, other: np.ndarray, similarity: float) -> bool:
     """Whether two sequences of 32-bit symbols have at least this edit similarity.
 
     The band starts narrow and widens only while it has to, so that close copies are cheap however long they are.
+    It does not widen at all for sequences whose symbols differ too much in any order.
     """
     longer, shorter = sorted((one, other), key=len, reverse=True)
     limit = int(allowed_edits(len(longer), similarity))
+    longer, shorter = _without_common_ends(longer, shorter)
     band = min(_FIRST_BAND, limit)
     while not within_edits(longer, shorter, band):
-        if band == limit:
+        if band == limit or _unmatched_symbols(longer, shorter) > limit:
             return False
         band = min(4 * band, limit)
     return True
 
 
+def _without_common_ends(longer: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two sequences without the beginning and the ending that they share, which leaves their distance as it is."""
+    for _ in ("beginning", "ending"):
+        shared = np.append(longer[: len(shorter)] != shorter, True).argmax()
+        longer, shorter = longer[shared:][::-1], shorter[shared:][::-1]
+    return longer, shorter
+
+
+def _unmatched_symbols(longer: np.ndarray, shorter: np.ndarray) -> int:
+    """How many symbols of the longer sequence have no equal left in the shorter. Each takes an edit."""
+    _, kinds = np.unique(np.concatenate([longer, shorter]), return_inverse=True)
+    return int(np.bincount(kinds, np.repeat([1, -1], [len(longer), len(shorter)])).clip(0).sum())
+
+
 def within_edits(longer: np.ndarray, shorter: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one sequence into the other.
 

@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,21 @@ def test_the_band_decides_exactly_as_the_whole_table(sequences, slack):
     assert within_edits(longer, shorter, int(edit_distance(longer, shorter)) + slack) == (slack >= 0)
 
 
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.integers(-1, 1), max_size=40), min_size=4, max_size=4))
+def test_shared_ends_do_not_change_the_decision(parts):
+    one, other = (np.array(parts[0] + middle + parts[3], np.int32) for middle in parts[1:3])
+    assert are_similar(one, other, 0.8) == (5 * edit_distance(one, other) <= max(len(one), len(other)))
+
+
+def test_very_long_texts_that_share_only_a_passage_need_no_wide_band():
+    one = np.arange(10**6, dtype=np.int32)
+    other = np.where((one > 200_000) & (one < 900_000), one, -1 - one)
+    with patch("logwharf.llm.alignment.within_edits", wraps=within_edits) as aligned:
+        assert not are_similar(one, other, 0.8)
+    assert aligned.call_count == 1
+
+
 @pytest.mark.parametrize("length", [5, 100, 3000])
 def test_the_threshold_itself_is_similar(length):
     original = np.arange(length, dtype=np.int32)
