@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwharf.llm.bpe import ByteBpe, with_round_trip
-from logwharf.llm.columns import whole_text
+from logwharf.llm.columns import summary_for_join, whole_text, with_lookup
 from logwharf.llm.embedding_dedup import with_embedding_components
 from logwharf.llm.language_id import learn_profiles, with_language
 from logwharf.llm.line_dedup import dedup_lines
 from logwharf.llm.mixing import cyclic_weights, document_sizes, plan_mix, with_repeats
 from logwharf.llm.near_dedup import with_near_classes
+from logwharf.llm.quality_rules import learn_quality_rules, with_quality_verdicts
 from logwharf.llm.substring_dedup import dedup_substrings
 from logwharf.llm.token_counts import UnigramVocabulary, with_token_counts
 from logwharf.llm.url_filter import ALLOW, BLOCK, UrlRule, page_links, rule_table, with_url_verdicts
+from logwharf.llm.vector_codes import is_codable, learn_codebooks, with_codes
 from logwharf.sources.tables import Tables
+from logwharf.sources.workspace import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
 BPE_FILE = "byte_bpe_50k.json"
@@ -33,7 +37,9 @@ URL_RULES = (
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +103,24 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies, and whether it is the one kept."""
     return with_near_classes(Tables(spark, folder).read("documents")).select("doc_id", "class_id", "kept")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's base statistics, and whether the fixed rules and those learned from ``labels`` keep it."""
+    tables = Tables(spark, folder)
+    docs = tables.read("documents")
+    judged = with_quality_verdicts(docs, learn_quality_rules(docs, tables.read("labels")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each finite embedding's code and error, its label's summed error (null beyond 64 bits), and a codebook digest."""
+    vectors = Tables(spark, folder).read("embeddings").where(is_codable())
+    codebooks = learn_codebooks(vectors)
+    coded = materialize(with_codes(vectors, codebooks).select("vec_id", "label", "code", "error"))
+    by_label = summary_for_join(coded, ["label"], total=F.try_sum("error"))
+    summed = with_lookup(coded, by_label, {"label": F.col("label")}, lambda label: {"label_error": label["total"]})
+    digest = hashlib.sha256(",".join(map(str, codebooks.components.flat)).encode()).hexdigest()
+    code = F.lower(F.hex("code")).alias("code")
+    return summed.select("vec_id", code, "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
