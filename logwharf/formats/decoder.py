@@ -46,9 +46,11 @@ class Decoder(ABC):
 
     Calling it on a log keeps those topics' messages and adds ``record`` and the ``ENVELOPE``. A bad
     message never fails the job: it gets a ``reason``, and the ``evidence`` needed to look into it.
+    Decoders that divide a topic among them each have a ``share``: SQL that holds for their own messages.
     """
 
     runs_in_python = False
+    share = "TRUE"
 
     def __init__(self, topics: Iterable[str], schema_text: str | None = None):
         """``schema_text`` is the registered Avro schema that the records are in, if there is one."""
@@ -65,7 +67,7 @@ class Decoder(ABC):
         """
 
     def __call__(self, log: DataFrame) -> DataFrame:
-        parsed = self.parse(_checked(log, self.topics).selectExpr("*", "payload AS body"))
+        parsed = self.parse(_checked(log.where(self.share), self.topics).selectExpr("*", "payload AS body"))
         return _with_verdict(parsed.selectExpr("*", f"{_findings(parsed)} AS found"))
 
     def good(self, log: DataFrame) -> DataFrame:
@@ -98,8 +100,10 @@ def decode_together(log: DataFrame, decoders: Sequence[Decoder]) -> DataFrame:
 
 def _decode_in_one_scan(log: DataFrame, decoders: dict[int, Decoder]) -> DataFrame:
     topics = [topic for decoder in decoders.values() for topic in decoder.topics]
-    owner = first_match((one_of("topic", decoder.topics), str(number)) for number, decoder in decoders.items())
+    owner = first_match((f"{one_of('topic', one.topics)} AND ({one.share})", str(n)) for n, one in decoders.items())
     rows = _checked(log, topics).selectExpr("*", f"{owner} AS owner", "NULL AS found")
+    if any(decoder.share != Decoder.share for decoder in decoders.values()):
+        rows = rows.where("owner IS NOT NULL")
     carried = [identifier(name) for name in rows.columns if name not in ("payload", "found")]
     for number, decoder in decoders.items():
         parsed = decoder.parse(rows.selectExpr("*", f"IF(owner = {number}, payload, NULL) AS body"))

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from logwharf.formats.ad_tsv import AdLogDecoder
 from logwharf.formats.avro_json import AvroJsonDecoder
 from logwharf.formats.decoder import ENVELOPE, Decoder, decode_together
-from logwharf.formats.framed_avro import FramedAvroDecoder
+from logwharf.formats.framed_avro import FramedAvroDecoder, frame_id
 from logwharf.formats.json_text import JsonDecoder
+from logwharf.functions.sql import one_of
 from logwharf.sources.catalog import AD_TSV, AVRO, AVRO_JSON, Catalog
-from logwharf.sources.registry import SchemaVersion
+from logwharf.sources.registry import SchemaRegistry, SchemaVersion
 
 
 def _topics_by_latest_schema(catalog: Catalog, payload_format: str) -> list[tuple[SchemaVersion, list[str]]]:
@@ -35,14 +36,35 @@ def avro_decoders(catalog: Catalog) -> list[FramedAvroDecoder]:
     ]
 
 
+def version_decoders(catalog: Catalog) -> list[FramedAvroDecoder]:
+    """One decoder for each distinct schema of the framed Avro topics, which leaves its messages in that schema.
+
+    A message whose frame names no usable schema falls to the decoder of its topic's latest, which rejects it.
+    """
+    usable = [one for one in catalog.registry.versions(catalog.of_formats(AVRO).known_topics) if one.schema]
+
+    def is_framed_in(versions: list[SchemaVersion]) -> str:
+        names = (f"{version.schema_id} {version.topic}" for version in versions)
+        return f"({one_of(f"{frame_id('payload')} || ' ' || topic", names)} IS TRUE)"
+
+    decoders = []
+    for schema in dict.fromkeys(version.schema for version in usable):
+        own = SchemaRegistry(version for version in usable if version.schema == schema)
+        is_latest = one_of("topic", (topic for topic in own.topics if catalog.registry.latest(topic).schema == schema))
+        decoders.append(FramedAvroDecoder(own.topics, own, schema.spark_type, own.versions()[-1].text))
+        decoders[-1].share = f"{is_framed_in(own.versions())} OR {is_latest} AND NOT {is_framed_in(usable)}"
+    return decoders
+
+
 def avro_json_decoders(catalog: Catalog) -> list[AvroJsonDecoder]:
     """One decoder for each distinct latest schema of the JSON-encoded Avro topics."""
     return [AvroJsonDecoder(topics, latest.text) for latest, topics in _topics_by_latest_schema(catalog, AVRO_JSON)]
 
 
-def record_decoders(catalog: Catalog) -> list[Decoder]:
-    """Decoders of whole records that together cover every known topic once."""
-    decoders = [ad_decoder(catalog), JsonDecoder(catalog), *avro_decoders(catalog), *avro_json_decoders(catalog)]
+def record_decoders(catalog: Catalog, keep_versions: bool = False) -> list[Decoder]:
+    """Decoders of whole records that together cover every message of a known topic once."""
+    framed = version_decoders(catalog) if keep_versions else avro_decoders(catalog)
+    decoders = [ad_decoder(catalog), JsonDecoder(catalog), *framed, *avro_json_decoders(catalog)]
     return [decoder for decoder in decoders if decoder.topics]
 
 

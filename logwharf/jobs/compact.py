@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from logwharf.formats.avro_schema import widest_type
+from logwharf.formats.avro_schema import AvroType, widest_type
 from logwharf.frames import (
     aggregate,
     broadcast_if_small,
@@ -26,9 +26,9 @@ from logwharf.frames import (
     with_columns,
 )
 from logwharf.functions.paths import leading_segments, parent_folder
-from logwharf.functions.sql import literal
+from logwharf.functions.sql import literal, named_struct
 from logwharf.operators.compaction import DayWindow, FileSizing, day_states
-from logwharf.operators.conversion import conversion_to, field_type
+from logwharf.operators.conversion import UNREGISTERED, field_type
 from logwharf.operators.dedup import RecordKey, count_copies, deduplicate, without_landed_again
 from logwharf.operators.partitioning import with_record_fields
 from logwharf.operators.topics import select_topics
@@ -37,12 +37,15 @@ from logwharf.sources.catalog import Catalog
 from logwharf.sources.merged_files import day_files, record_merged
 from logwharf.sources.registry import SchemaVersion
 from logwharf.sources.staging import Staging, changing, recover
-from logwharf.sources.store import ORIGIN, SCHEMA_ID, DayFolder, Store
+from logwharf.sources.store import FILE_PATH, ORIGIN, SCHEMA_ID, UNRESOLVED, DayFolder, Store
+from logwharf.sources.stored_schemas import Scan, StoredSchemas, roomy_schema
 
 _log = logging.getLogger(__name__)
 
 _REPORT_COLUMNS = """topic string, day date, action string, records_in bigint, records_out bigint,
-    repeated_keys bigint, outcome string, error string"""
+    repeated_keys bigint, set_aside bigint, schema_id string, outcome string, warning string, error string"""
+_UNRESOLVED_COLUMNS = "file_path string, problem string, original string"
+_NO_SCHEMA = AvroType("record")
 _OWN_FIELDS = f"{ORIGIN}, {SCHEMA_ID}"
 _BY_BYTES_ALONE = FileSizing(max_files=None)
 
@@ -62,7 +65,11 @@ class CompactionSettings:
         allow, deny: patterns for whole folder names; with no allow pattern every topic is allowed.
         file_bytes, max_files: a day gets one file per started ``file_bytes``, and at most ``max_files``.
         schema_ids: for some topics, the registered schema to write instead of that of the newest file.
+        latest_schema: write the other topics in their latest registered schema.
         strict: also fail the days whose newest file names no registered schema, or whose schema has no key field.
+        set_aside: hold records to Avro's rules alone, and set those aside that do not resolve. Otherwise nulls and
+            wide numbers stay as they are, whatever the schema says, and any other misfit fails its day.
+        count_copies: store in each record's ``_copies`` how many landed records it stands for.
     """
 
     key: Sequence[str] = ()
@@ -75,12 +82,18 @@ class CompactionSettings:
     file_bytes: int = FileSizing.file_bytes
     max_files: int = FileSizing.max_files
     schema_ids: Mapping[str, str] = field(default_factory=dict)
+    latest_schema: bool = False
     strict: bool = False
+    set_aside: bool = False
+    count_copies: bool = False
 
 
 @dataclass
 class PlannedDay:
-    """One day that needs compacting, and what has become of it so far."""
+    """One day that needs compacting, and what has become of it so far.
+
+    ``reader`` is the schema whose names the key has, and that records are resolved to if there is a ``target``.
+    """
 
     topic: str
     day: date
@@ -91,23 +104,31 @@ class PlannedDay:
     folders_with_new_files: Sequence[str]
     sources_gone: bool
     target: SchemaVersion | None = None
+    reader: AvroType = _NO_SCHEMA
     file_type: StructType | None = None
     key: RecordKey = RecordKey()
     counts: Sequence[int] = (0, 0, 0)
+    set_aside: int = 0
     outcome: str = "compacted"
+    warning: str | None = None
     error: str | None = None
 
     @property
     def treatment(self) -> Hashable:
         """What days must have in common to be written by one Spark job."""
-        return self.target.schema if self.target else self.file_type, self.key
+        return self.target.schema if self.target else self.file_type, self.reader, self.key
+
+    @property
+    def report(self) -> tuple:
+        written = self.set_aside, self.target and self.target.schema_id
+        return self.topic, self.day, self.action, *self.counts, *written, self.outcome, self.warning, self.error
 
     def folder(self, layer: str) -> str:
         return DayFolder(self.topic, layer, self.day).path
 
     def fail(self, outcome: str, error: str) -> None:
         _log.error("could not compact %s of %s: %s", self.day, self.topic, error)
-        self.outcome, self.error, self.counts = outcome, error, (self.counts[0], 0, 0)
+        self.outcome, self.error, self.counts, self.set_aside = outcome, error, (self.counts[0], 0, 0), 0
 
 
 @dataclass
@@ -116,7 +137,7 @@ class CompactionPlan:
 
     days: list[PlannedDay]
     files: DataFrame
-    opened: dict[tuple[str, ...], DataFrame] = field(default_factory=dict)
+    opened: dict[Hashable, DataFrame] = field(default_factory=dict)
 
 
 DayWork = Callable[[Sequence[PlannedDay]], None]
@@ -132,9 +153,10 @@ class CompactionJob:
     files, the new record of a message takes the place of its old one in that day.
 
     A day is written in the schema of its newest file, and all days of one schema and key are one Spark job. Where
-    that file names a registered schema, older records get its defaults; a record that has none for a field fails
-    the day. Days without such a schema get the fields that their topic's newest files have. A declared
-    ``record_type`` serves in both these cases instead.
+    that file names a registered schema, each record is read in its own version and resolved to that one, and its key
+    is found under the names that it was written with. A record that does not resolve fails the day, unless such
+    records are set aside. Days without such a schema get the fields that their topic's newest files have. A declared
+    ``record_type`` serves in both these cases instead, and a ``warning`` says where a schema was given up for it.
     """
 
     source: Store
@@ -154,8 +176,13 @@ class CompactionJob:
         for day in plan.days:
             if error := failures.get(self._daily_folder(day)):
                 day.fail("failed", error)
-        rows = [(day.topic, day.day, day.action, *day.counts, day.outcome, day.error) for day in plan.days]
-        return local_frame(self.source.spark, rows, _REPORT_COLUMNS)
+        return local_frame(self.source.spark, [day.report for day in plan.days], _REPORT_COLUMNS)
+
+    def unresolved(self, daily_folders: Sequence[str] | None = None) -> DataFrame:
+        """The records that were set aside: their daily ``folder``, source file, ``problem`` and ``original`` JSON."""
+        folders = [UNRESOLVED] if daily_folders is None else [f"{UNRESOLVED}/{name}" for name in daily_folders]
+        entries = self.destination.read_table(_UNRESOLVED_COLUMNS, folders)
+        return entries.selectExpr(f"substring(folder, {len(UNRESOLVED) + 2}) AS folder", "record.*")
 
     def plan(self, today: date) -> CompactionPlan:
         """The days to rebuild, found by listing only the window's folders."""
@@ -183,6 +210,8 @@ class CompactionJob:
         self._for_each_group(partial(self._inspect, plan), days, lambda day: day.treatment)
 
         with Staging.begin(self.destination).discarded_on_failure() as staging:
+            with_misfits = [day for day in days if day.set_aside]
+            self._for_each_group(partial(self._set_aside, plan, staging), with_misfits, lambda day: day.treatment)
             write_days = partial(self._for_each_group, partial(self._write, plan, staging), days, lambda d: d.treatment)
             concurrently(self.source.spark, [write_days, partial(self._record_sources, plan, staging)] if days else [])
             staged = {self._daily_folder(day): day.source_modified_ms for day in days if not day.error}
@@ -221,19 +250,31 @@ class CompactionJob:
         named_alike = (topic for topic in known if topic.replace(".", "_") == folder_name)
         return folder_name if self.catalog.registry.find(folder_name) else next(named_alike, folder_name)
 
+    def _versions(self, day: PlannedDay) -> list[SchemaVersion]:
+        return self.catalog.registry.versions([self._topic_of(day.topic)])
+
     def _choose_targets(self, days: Sequence[PlannedDay]) -> None:
-        """Give each day its topic's fixed schema, or else the usable registered one that its newest file names."""
-        newest = union_all(store.read(SCHEMA_ID, files) for store, files in self._newest_files(days))
-        files = aggregate(newest, ["folder || '/' || file_name AS file_path"], schema_id="max(record._schema_id)")
-        stated = dict(collect_small(files, "days"))
+        """Give each day its topic's fixed or latest schema, or else the registered one that its newest file names."""
+        settings, registry = self.settings, self.catalog.registry
+        stated = {} if settings.latest_schema else self._stated_schemas(days)
         for day in days:
             topic = self._topic_of(day.topic)
-            schema_id = str(self.settings.schema_ids.get(topic, stated.get(day.newest_file) or ""))
-            version = self.catalog.registry.find(topic, schema_id)
+            latest = registry.find(topic)
+            usual = latest and latest.schema_id if settings.latest_schema else stated.get(day.newest_file)
+            schema_id = str(settings.schema_ids.get(topic, usual or ""))
+            version = registry.find(topic, schema_id)
             if version and version.schema:
                 day.target = version
-            elif topic in self.settings.schema_ids or self.settings.strict:
+            elif topic in settings.schema_ids or settings.strict:
                 day.fail("unknown_schema", f"topic {topic!r} has no usable schema {schema_id!r}")
+            if day.target and settings.set_aside:
+                day.reader = day.target.schema
+            elif (naming := day.target or latest) and naming.schema:
+                day.reader = roomy_schema(naming.schema, self._versions(day), self.record_type)
+
+    def _stated_schemas(self, days: Sequence[PlannedDay]) -> dict[str, str | None]:
+        newest = union_all(store.read(SCHEMA_ID, files) for store, files in self._newest_files(days))
+        return dict(collect_small(aggregate(newest, [FILE_PATH], schema_id="max(record._schema_id)"), "days"))
 
     def _choose_keys(self, days: Sequence[PlannedDay]) -> None:
         """Give each day its topic's key, whole or not at all: a part of it would take distinct records for copies."""
@@ -251,56 +292,86 @@ class CompactionJob:
                 day.fail("bad_key", f"its schema lacks the key fields {', '.join(missing)}")
 
     def _inputs(self, plan: CompactionPlan, days: Sequence[PlannedDay]) -> DataFrame:
-        """The daily ``folder`` and the ``record`` of what days with the same treatment are made from."""
-        daily_folders, key = tuple(map(self._daily_folder, days)), days[0].key
-        if daily_folders not in plan.opened:
-            registered = self.catalog.registry.record_types(self._topic_of(day.topic) for day in days)
-            declared = [self.record_type, days[0].file_type or StructType.fromDDL(_OWN_FIELDS)]
-            record_type = widest_type([*filter(None, declared), *registered])
+        """The ``_records`` that days with the same treatment are made from, each with its daily ``folder``.
+
+        A record's ``weight`` is how many landed records it adds to the day, so 0 if its file was merged before.
+        """
+        daily_folders, key = tuple(map(self._daily_folder, days)), days[0].key.copied_to("key")
+        if (opening := (daily_folders, days[0].treatment)) not in plan.opened:
             if key.fields:
                 hourly_folders = [day.folder(self.source.layers.hourly) for day in days]
                 is_wanted = f"NOT (merged IS TRUE AND {key.is_keyless})"
             else:
                 hourly_folders, is_wanted = [name for day in days for name in day.folders_with_new_files], "is_new"
-            hourly = with_columns(self.source.read(record_type, hourly_folders), file_path="folder || '/' || file_name")
-            listed = hourly.join(plan.files, "file_path").where(is_wanted).selectExpr("folder", "record")
-            held = self.destination.read(record_type, daily_folders).selectExpr("folder", "record")
-            layer = literal(f"/{self.destination.layers.daily}/")
-            folder = f"concat({leading_segments('folder', 1)}, {layer}, right({leading_segments('folder', 5)}, 10))"
-            listed, held = with_columns(listed, folder=folder), with_columns(held, folder=folder)
+            held = self._records(self.destination, daily_folders, days)
+            hourly = self._records(self.source, hourly_folders, days).join(plan.files, "file_path").where(is_wanted)
+            listed = with_columns(hourly, weight="IF(is_new, weight, 0)").select(held.columns)
             if any(day.sources_gone for day in days):
                 held = without_landed_again(held, listed)
-            plan.opened[daily_folders] = listed.union(held)
-        return plan.opened[daily_folders]
+            plan.opened[opening] = listed.unionByName(held)
+        return plan.opened[opening]
+
+    def _records(self, store: Store, folders: Sequence[str], days: Sequence[PlannedDay]) -> DataFrame:
+        """Each ``record`` in the folders as it is to be written, its ``key``, any ``problem``, and its ``original``."""
+        counted = [StructType.fromDDL("_copies bigint")] if self.settings.count_copies else []
+        added = widest_type([days[0].file_type or StructType.fromDDL(_OWN_FIELDS), *counted])
+        schemas = StoredSchemas({day.topic: self._versions(day) for day in days}, added, self.record_type)
+        if not days[0].target:
+            return self._resolved(schemas.scan_together(store, folders, self.record_type), days[0])
+        return union_all(self._resolved(scan, days[0]) for scan in schemas.scans(store, folders))
+
+    def _resolved(self, scan: Scan, day: PlannedDay) -> DataFrame:
+        conversion, layer = scan.conversion_to(day.reader), literal(f"/{self.destination.layers.daily}/")
+        key = dict(zip(day.key.copied_to("key").fields, map(conversion.stored, day.key.fields)))
+        return scan.rows.selectExpr(
+            f"concat({leading_segments('folder', 1)}, {layer}, right({leading_segments('folder', 5)}, 10)) AS folder",
+            f"{FILE_PATH} AS file_path",
+            f"{named_struct(conversion.fields | {'_origin': 'record._origin'}) if day.target else 'record'} AS record",
+            f"{named_struct(key)} AS key",
+            f"{conversion.problem if day.target else 'string(NULL)'} AS problem",
+            f"{'coalesce(record._copies, 1)' if self.settings.count_copies else '1L'} AS weight",
+            "to_json(record) AS original",
+        )
+
+    @property
+    def _is_set_aside(self) -> str:
+        """A record of an unregistered schema cannot even be read whole, so it waits in its file for that schema."""
+        return f"(problem <> {literal(UNREGISTERED)}) IS TRUE" if self.settings.set_aside else "FALSE"
 
     def _inspect(self, plan: CompactionPlan, days: Sequence[PlannedDay]) -> None:
-        """Count the days' records and find those that cannot be converted, from keys and schema ids alone."""
-        rows = self._inputs(plan, days)
-        checked = self._with_conversion(rows, days) if days[0].target else with_columns(rows, problem="string(NULL)")
-        found = {row[0]: row[1:] for row in collect_small(count_copies(checked, days[0].key, ["problem"]), "days")}
+        """Count the days' records and find those that do not resolve, from the keys and the fields that may fail."""
+        aside = self._is_set_aside
+        rows = with_columns(self._inputs(plan, days), key=f"IF({aside}, NULL, key)")
+        misfits = {"set_aside": f"sum(IF({aside}, copies, 0))", "misfit": f"max(IF({aside}, NULL, problem))"}
+        counted = count_copies(rows, days[0].key.copied_to("key"), ["problem"], **misfits)
+        found = {row[0]: row[1:] for row in collect_small(counted, "days")}
         for day in days:
-            *day.counts, problem = found.get(self._daily_folder(day), (0, 0, 0, None))
-            if problem and self.record_type:
-                day.target = None
-            elif problem:
-                day.fail("unconvertible", f"a record does not fit schema {day.target.schema_id}: {problem}")
+            records_in, kept, repeated, day.set_aside, problem = found.get(self._daily_folder(day), (0, 0, 0, 0, None))
+            day.counts = records_in, kept - day.set_aside, repeated
+            misfit = problem and f"a record does not fit schema {day.target.schema_id}: {problem}"
+            if misfit and self.record_type and not self.settings.set_aside:
+                _log.warning("%s of %s is written in the declared type, since %s", day.day, day.topic, misfit)
+                day.target, day.warning = None, misfit
+            elif misfit:
+                day.fail("unconvertible", misfit)
+
+    def _set_aside(self, plan: CompactionPlan, staging: Staging, days: Sequence[PlannedDay]) -> None:
+        """Store the records that do not resolve, but for those of files that an earlier run has been through."""
+        earlier = self.unresolved(list(map(self._daily_folder, days))).select("file_path").distinct()
+        misfits = self._inputs(plan, days).where(self._is_set_aside).join(earlier, "file_path", "left_anti")
+        folder, record = f"'{UNRESOLVED}/' || folder AS folder", "struct(file_path, problem, original) AS record"
+        staging.write_table(misfits.selectExpr(folder, record))
 
     def _write(self, plan: CompactionPlan, staging: Staging, days: Sequence[PlannedDay]) -> None:
-        kept = deduplicate(self._inputs(plan, days), days[0].key)
-        file_counts = {self._daily_folder(day): day.output_files for day in days}
+        fitting = self._inputs(plan, days).where(f"NOT ({self._is_set_aside})")
+        kept = deduplicate(fitting, days[0].key.copied_to("key"), weight="weight")
         if target := days[0].target:
-            converted = with_columns(self._with_conversion(kept, days), record="converted", origin="record._origin")
-            kept = with_record_fields(converted, _origin="origin", _schema_id="target_id")
-        staging.write(kept, file_counts, target and target.text)
-
-    def _with_conversion(self, rows: DataFrame, days: Sequence[PlannedDay]) -> DataFrame:
-        """Add each record as ``converted`` to its day's schema, that schema's ``target_id``, and any ``problem``."""
-        targets = [(self._daily_folder(day), day.target.topic, day.target.schema_id) for day in days]
-        lookup = lookup_table(self.source.spark, targets, "folder string, topic string, target_id string")
-        versioned = with_columns(rows.join(lookup, "folder"), schema_id="record._schema_id")
-        numbered, schemas = self.catalog.registry.with_schema_number(versioned)
-        conversion = conversion_to(days[0].target.schema, schemas, rows.schema["record"].dataType)
-        return with_columns(numbered, converted=conversion.record, problem=conversion.problem)
+            ids = [(self._daily_folder(day), day.target.schema_id) for day in days]
+            targets = lookup_table(self.source.spark, ids, "folder string, target_id string")
+            kept = with_record_fields(kept.join(targets, "folder"), _schema_id="target_id")
+        if self.settings.count_copies:
+            kept = with_record_fields(kept, _copies="greatest(copies, 1)")
+        staging.write(kept, {self._daily_folder(day): day.output_files for day in days}, target and target.text)
 
     def _record_sources(self, plan: CompactionPlan, staging: Staging) -> None:
         rebuilt = lookup_table(self.source.spark, [(day.topic, day.day) for day in plan.days], "topic string, day date")

@@ -51,6 +51,7 @@ class IngestSettings:
         slice_offsets: how many offsets, over all partitions, are decoded and cached at a time, whatever the backlog.
         first_slice_offsets: under one of the three limits above, slices begin this small and grow.
         time_patterns: for some JSON topics, a datetime pattern that replaces their time format.
+        keep_versions: land framed Avro in the schema that it was sent in, and leave resolving it to compaction.
         route_ads: fan ad server topics out to the ad tables instead of landing them by topic.
         bucket_files: give each user bucket of those tables' hours files of its own.
         topic_partitioning: file by each topic's own partition width and zone instead of hours in ``zone``.
@@ -73,6 +74,7 @@ class IngestSettings:
     slice_offsets: int = SLICE_OFFSETS
     first_slice_offsets: int = FIRST_SLICE_OFFSETS
     time_patterns: Mapping[str, str] = field(default_factory=dict)
+    keep_versions: bool = False
     route_ads: bool = False
     bucket_files: bool = True
     topic_partitioning: bool = False
@@ -98,7 +100,7 @@ class IngestSettings:
         partitioner = by_topic if self.topic_partitioning else partial(by_hour, zone=self.zone, layer=layer)
         by_table = partial(by_ad_table, zone=self.zone, layer=layer, bucket_files=self.bucket_files)
         timed = catalog.with_time_patterns(self.time_patterns)
-        return Landing.standard(timed, partitioner, by_table if self.route_ads else None)
+        return Landing.standard(timed, partitioner, by_table if self.route_ads else None, self.keep_versions)
 
     def pull(self, log: MessageLog, plan: DataFrame) -> Pull:
         """A plan's slices. They begin small where the run is expected to stop long before the plan's end."""

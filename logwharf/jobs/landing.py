@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from logwharf.formats.ad_tsv import AdLogDecoder
 from logwharf.formats.decoder import Decoder, decode_together, record_column
 from logwharf.formats.dispatch import record_decoders
+from logwharf.formats.framed_avro import FramedAvroDecoder
 from logwharf.formats.json_text import JsonDecoder
 from logwharf.frames import union_all, with_columns
 from logwharf.functions.messages import POSITION
@@ -58,16 +59,27 @@ class Landing:
         return cls(partial(decode_together, decoders=decoders), partitioners, schemas)
 
     @classmethod
-    def standard(cls, catalog: Catalog, partitioner: Step = by_hour, ad_partitioner: Step | None = None) -> Landing:
-        """Land the known topics through the built-in decoders. Ad server topics may have their own partitioner."""
+    def standard(
+        cls,
+        catalog: Catalog,
+        partitioner: Step = by_hour,
+        ad_partitioner: Step | None = None,
+        keep_versions: bool = False,
+    ) -> Landing:
+        """Land the known topics through the built-in decoders. Ad server topics may have their own partitioner.
+
+        Framed Avro lands in its topic's latest schema, or with ``keep_versions`` in the one that it was sent in.
+        """
 
         def place(decoder: Decoder, records: DataFrame) -> DataFrame:
-            versioned = with_record_fields(records, _schema_id=catalog.of_topics(decoder.topics).latest_schema_id)
+            registry = decoder.registry if isinstance(decoder, FramedAvroDecoder) else catalog.registry
+            own = Catalog(catalog.of_topics(decoder.topics).topics, registry)
+            versioned = with_record_fields(records, _schema_id=own.latest_schema_id)
             if isinstance(decoder, JsonDecoder):
                 versioned = with_record_fields(versioned, _time_stated="time_origin <> 'append'")
             return (ad_partitioner if ad_partitioner and isinstance(decoder, AdLogDecoder) else partitioner)(versioned)
 
-        return cls.of_decoders(record_decoders(catalog), lambda decoder: partial(place, decoder))
+        return cls.of_decoders(record_decoders(catalog, keep_versions), lambda decoder: partial(place, decoder))
 
     def outputs(self, judged: DataFrame, column: str) -> DataFrame:
         """The rows to write of one record type, from decoded messages that have their ``outcome``."""

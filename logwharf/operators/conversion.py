@@ -1,17 +1,24 @@
-"""Bringing decoded records of mixed schema versions into one version."""
+"""Bringing stored records of mixed schema versions into one version, by Avro's rules, in column expressions.
+
+Fields and named types match by name or alias, a union's value finds its branch by type wherever that now stands,
+and what is missing takes its default. This holds at any depth of records, arrays and maps.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
 from logwharf.formats.avro_schema import AvroField, AvroType
+from logwharf.formats.avro_versions import accommodating, as_held, can_share_columns
 from logwharf.functions.sql import first_match, identifier, literal, named_struct, one_of, typed_literal
 
-_Versions = dict[int, AvroType]
+UNREGISTERED = "the schema of the record is not registered"
 
 
 def field_type(record_type: DataType, path: str) -> DataType | None:
@@ -29,63 +36,162 @@ def field_or_null(rows: DataFrame, columns: Iterable[str], path: str, sql_type:
     return f"coalesce({', '.join(f'CAST({value} AS {sql_type})' for value in holders or ['NULL'])})"
 
 
-class Conversion(NamedTuple):
-    """SQL for a converted record, and for why its conversion is not sound, which is null if it is."""
-
-    record: str
-    problem: str
+@dataclass(frozen=True)
+class Conversion:
+    """SQL that reads a ``record`` of type ``held``, written in ``writers[schema_number]``, in the reader's schema."""
+
+    writers: Mapping[int, AvroType]
+    reader: AvroType
+    held: StructType
+
+    @property
+    def fields(self) -> dict[str, str]:
+        """Each of the reader's fields. They mean nothing in a row that has a ``problem``."""
+        readable = {number: writer for number, writer in self.writers.items() if self.reader.option_for(writer)}
+        return {
+            field.name: _by_version({n: _field("record", w, field, "record").value for n, w in readable.items()})
+            or _null(field.type)
+            for field in self.reader.fields
+        }
+
+    @property
+    def record(self) -> str:
+        return named_struct(self.fields)
+
+    @property
+    def problem(self) -> str:
+        """Why a record does not resolve; null if it does. Symbols and branches that it does not use fail nothing."""
+        problems = {
+            number: _problem(_member("record", writer, self.reader, "record"))
+            for number, writer in self.writers.items()
+        }
+        other = f"IF(schema_number IS NULL, {literal(UNREGISTERED)}, 'the columns cannot hold a record of its schema')"
+        return _by_version(problems, other)
+
+    def stored(self, path: str) -> str:
+        """The field at a dotted path of the reader, under whatever name it was written, to compare records by.
+
+        No default stands in for a missing field or an unknown symbol, since that would make distinct records equal.
+        """
+        names = path.split(".")
+        plain = ".".join(["record", *map(identifier, names)]) if field_type(self.held, path) else "NULL"
+        found = {n: _stored("record", writer, self.reader, names) for n, writer in self.writers.items()}
+        if wanted := field_type(self.reader.spark_type, path):
+            fits = plain != "NULL" and can_share_columns(wanted, field_type(self.held, path))
+            plain = plain if fits and not isinstance(wanted, StructType) else typed_literal(None, wanted)
+        return _by_version({number: sql for number, sql in found.items() if sql}, plain)
 
 
 def conversion_to(target: AvroType, schemas: Sequence[AvroType], held: StructType) -> Conversion:
     """Give exactly the target's fields to a ``record`` of type ``held`` that is in ``schemas[schema_number]``.
 
-    Fields that a record's version lacks take the target's default, at any depth of nested records. Shared
-    fields keep their values, nulls included, and their column's type, so nothing is ever narrowed.
+    Shared fields keep their values, nulls included, and their column's type, so nothing is ever narrowed.
     """
-    versions = dict(enumerate(schemas))
-    problems = [("schema_number IS NULL", "'the schema of the record is not registered'")]
-    for path, lacking in _required_fields(versions, target, "record"):
-        enclosed = f"{one_of('schema_number', lacking)} AND {path.rpartition('.')[0]} IS NOT NULL"
-        problems.append((enclosed, literal(f"{path.replace('`', '')} is missing and has no default")))
-    return Conversion(_converted("record", held, versions, target), first_match(problems))
-
-
-def _record_in(schema: AvroType) -> AvroType | None:
-    """The record that a type is, or optionally is."""
-    return schema.members[0] if [member.kind for member in schema.members] == ["record"] else None
-
-
-def _nested_versions(versions: _Versions, field: AvroField) -> _Versions:
-    sources = {number: version.field_for(field) for number, version in versions.items()}
-    return {number: nested for number, source in sources.items() if source and (nested := _record_in(source.type))}
-
-
-def _lacking(versions: _Versions, field: AvroField) -> list[int]:
-    return [number for number, version in versions.items() if not version.field_for(field)]
-
-
-def _required_fields(versions: _Versions, target: AvroType, path: str) -> Iterator[tuple[str, list[int]]]:
-    """The target's fields without a default that some versions lack, each with those versions."""
-    for field in target.fields:
-        field_path = f"{path}.{identifier(field.name)}"
-        if not field.has_default and (lacking := _lacking(versions, field)):
-            yield field_path, lacking
-        if nested := _record_in(field.type):
-            yield from _required_fields(_nested_versions(versions, field), nested, field_path)
-
-
-def _converted(path: str, held: StructType, versions: _Versions, target: AvroType) -> str:
-    fields = {}
-    for field in target.fields:
-        names = [name for name in (field.name, *field.aliases) if name in held.names]
-        if not names:
-            fields[field.name] = typed_literal(field.default, field.type.spark_type)
-            continue
-        sources = ", ".join(f"{path}.{identifier(name)}" for name in names)
-        value, value_type = f"coalesce({sources})", held[names[0]].dataType
-        if (nested := _record_in(field.type)) and isinstance(value_type, StructType):
-            inner = _converted(value, value_type, _nested_versions(versions, field), nested)
-            value, value_type = f"IF({value} IS NULL, NULL, {inner})", nested.spark_type
-        default = typed_literal(field.default, value_type)
-        fields[field.name] = f"IF({one_of('schema_number', _lacking(versions, field))}, {default}, {value})"
-    return named_struct(fields)
+    writers = {n: as_held(one, held) for n, one in enumerate(schemas) if can_share_columns(one.spark_type, held)}
+    return Conversion(writers, accommodating(target, list(writers.values())), held)
+
+
+def _by_version(sql_by_number: Mapping[int, str], otherwise: str | None = None) -> str | None:
+    """Each version's SQL. Versions that agree share a branch, so that unchanged fields need no test at all."""
+    numbers = defaultdict(list)
+    for number, sql in sql_by_number.items():
+        numbers[sql].append(number)
+    otherwise = otherwise or next(iter(numbers), None)
+    return first_match(((one_of("schema_number", numbers[sql]), sql) for sql in numbers if sql != otherwise), otherwise)
+
+
+class _Resolved(NamedTuple):
+    """SQL for a value in the reader's type, and for why it is not sound, unless it always is."""
+
+    value: str
+    problem: str | None = None
+
+
+def _problem(resolved: _Resolved) -> str:
+    return resolved.problem or "string(NULL)"
+
+
+def _null(schema: AvroType) -> str:
+    return typed_literal(None, schema.spark_type)
+
+
+def _resolve(value: str, writer: AvroType, reader: AvroType, path: str) -> _Resolved:
+    """A value of any type. ``path`` names it in the text of a problem."""
+    several = len(writer.members) > 1
+    values, problems = [], []
+    for number, member in enumerate(writer.members):
+        held = f"{value}.member{number}" if several else value
+        resolved = _member(held, member, reader, path)
+        values.append((f"{held} IS NOT NULL", resolved.value))
+        problems += [(f"{held} IS NOT NULL", resolved.problem)] if resolved.problem else []
+    if writer.nullable and not reader.nullable:
+        problems.append((f"{value} IS NULL", literal(f"{path} is null, which the schema does not allow")))
+    null_stays_null = len(values) == 1 and not isinstance(reader.spark_type, StructType)
+    chosen = values[0][1] if null_stays_null else first_match(values, _null(reader))
+    return _Resolved(chosen, first_match(problems) if problems else None)
+
+
+def _member(value: str, written: AvroType, reader: AvroType, path: str) -> _Resolved:
+    """A value that is no union and not null, put into the reader's branch for it."""
+    option = reader.option_for(written)
+    if option is None:
+        return _Resolved(_null(reader), literal(f"{path} has no place for a written {written.name or written.kind}"))
+    resolved = _as_option(value, written, option, path)
+    if len(reader.members) == 1:
+        return resolved
+    members = {f"member{n}": resolved.value if one is option else _null(one) for n, one in enumerate(reader.members)}
+    return resolved._replace(value=named_struct(members))
+
+
+def _as_option(value: str, written: AvroType, option: AvroType, path: str) -> _Resolved:
+    if option.kind == "record":
+        fields = {field.name: _field(value, written, field, path) for field in option.fields}
+        problems = ", ".join(field.problem for field in fields.values() if field.problem)
+        record = named_struct({name: field.value for name, field in fields.items()})
+        return _Resolved(record, f"coalesce({problems})" if problems else None)
+    if option.item:
+        return _items(value, written, option, path)
+    if dropped := [symbol for symbol in written.symbols if symbol not in option.symbols]:
+        if option.default_symbol is not None:
+            return _Resolved(f"IF({one_of(value, dropped)}, {literal(option.default_symbol)}, {value})")
+        return _Resolved(value, f"IF({one_of(value, dropped)}, {literal(f'{path} has no symbol ')} || {value}, NULL)")
+    if (written.kind, option.kind) == ("bytes", "string"):
+        invalid = literal(f"{path} is not valid UTF-8")
+        return _Resolved(_cast(value, option), f"IF(is_valid_utf8({_cast(value, option)}), NULL, {invalid})")
+    return _Resolved(_cast(value, option))
+
+
+def _cast(value: str, schema: AvroType) -> str:
+    return f"CAST({value} AS {schema.spark_type.simpleString()})"
+
+
+def _field(record: str, written: AvroType, field: AvroField, path: str) -> _Resolved:
+    path = f"{path}.{field.name}"
+    if source := written.field_for(field):
+        return _resolve(f"{record}.{identifier(source.name)}", source.type, field.type, path)
+    problem = None if field.has_default else literal(f"{path} is missing and has no default")
+    return _Resolved(typed_literal(field.default, field.type.spark_type), problem)
+
+
+def _items(value: str, written: AvroType, option: AvroType, path: str) -> _Resolved:
+    """An array or a map. Plain items need no lambda, which would take the whole row out of generated code."""
+    item = _resolve("item", written.item, option.item, f"{path}[]")
+    function, items = ("transform_values", f"map_values({value})") if option.kind == "map" else ("transform", value)
+    each = f"{function}({value}, {'(name, item)' if option.kind == 'map' else 'item'} -> {item.value})"
+    return _Resolved(
+        _cast(value, option) if item.value == _cast("item", option.item) else each,
+        item.problem and f"array_max(transform({items}, item -> {item.problem}))",
+    )
+
+
+def _stored(value: str, writer: AvroType, reader: AvroType, names: Sequence[str]) -> str | None:
+    """SQL for ``Conversion.stored`` in one version; None if either schema lacks the field."""
+    kinds = [member.kind for member in (*writer.members, *reader.members)]
+    if names and kinds == ["record", "record"]:
+        field = next((field for field in reader.members[0].fields if field.name == names[0]), None)
+        source = field and writer.members[0].field_for(field)
+        return source and _stored(f"{value}.{identifier(source.name)}", source.type, field.type, names[1:])
+    if names and not field_type(reader.spark_type, ".".join(names)):
+        return None
+    whole = value if kinds == ["enum", "enum"] else _resolve(value, writer, reader, "").value
+    return ".".join([f"({whole})", *map(identifier, names)])

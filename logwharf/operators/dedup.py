@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +27,11 @@ class RecordKey:
     keep_keyless: bool = False
     prefer: str | None = None
     nested_nulls_differ: bool = True
+    holder: str = "record"
+
+    def copied_to(self, holder: str) -> RecordKey:
+        """This key for rows that have the values of its fields, numbered from 0, in a struct of their own."""
+        return replace(self, fields=tuple(map(str, range(len(self.fields)))), holder=holder)
 
     @property
     def parts(self) -> list[str]:
@@ -46,26 +51,29 @@ class RecordKey:
     @property
     def survivor(self) -> str:
         """The SQL aggregate that picks one whole record among copies."""
-        return f"max_by(record, struct({self._field(self.prefer.split('.'))}))" if self.prefer else "first(record)"
+        if not self.prefer:
+            return "first(record)"
+        return f"max_by(record, struct({self._field(self.prefer.split('.'), 'record')}))"
 
-    @staticmethod
-    def _field(path: Sequence[str]) -> str:
-        return ".".join(["record", *map(identifier, path)])
+    def _field(self, path: Sequence[str], holder: str | None = None) -> str:
+        return ".".join([holder or self.holder, *map(identifier, path)])
 
 
-def deduplicate(rows: DataFrame, key: RecordKey, within: Sequence[str] = ("folder",)) -> DataFrame:
-    """One whole ``record`` per key and value of ``within``, with the number of ``copies`` that it stands for.
+def deduplicate(rows: DataFrame, key: RecordKey, within: Sequence[str] = ("folder",), weight: str = "1L") -> DataFrame:
+    """One whole ``record`` per key and value of ``within``, with its ``copies``: the sum of its rows' weights.
 
     Copies collapse before the shuffle, so a key that a third of all rows share is no burden. ``spread`` is
     a hash to divide the rows among files by. It is the same whichever copy survives, so a task that is
     computed again after the loss of an executor cannot move an event from one file to another.
     """
-    keyless = rows.where(key.is_keyless).selectExpr(*within, "record", "1L AS copies", f"{_scatter(rows)} AS spread")
+    alone = ["record", f"{weight} AS copies", f"{_scatter(rows)} AS spread"]
+    keyless = rows.where(key.is_keyless).selectExpr(*within, *alone)
     if not key.fields:
         return keyless
     keyed = rows.where(f"NOT {key.is_keyless}")
-    groups = aggregate(keyed, [*_numbered(key.parts), *within], record=key.survivor, copies="count(*)")
-    return groups.selectExpr(*within, "record", "copies", f"xxhash64({', '.join(key.parts)}) AS spread").union(keyless)
+    groups = aggregate(keyed, [*_numbered(key.parts), *within], record=key.survivor, copies=f"sum({weight})")
+    spread = f"xxhash64({', '.join(groups.columns[: len(key.parts)])}) AS spread"
+    return groups.selectExpr(*within, "record", "copies", spread).union(keyless)
 
 
 def _scatter(rows: DataFrame) -> str:
@@ -91,21 +99,20 @@ def without_landed_again(held: DataFrame, landed: DataFrame) -> DataFrame:
     return without_known_keys(held, landed, RecordKey(tuple(paths), keep_keyless=True, nested_nulls_differ=False))
 
 
-def count_copies(rows: DataFrame, key: RecordKey, noted: Sequence[str] = ()) -> DataFrame:
+def count_copies(rows: DataFrame, key: RecordKey, noted: Sequence[str] = (), **measures: str) -> DataFrame:
     """Per folder, from the key fields alone: ``records_in``, ``records_out`` and ``repeated_keys``.
 
-    Of each column that is ``noted``, the greatest value follows.
+    Further measures may use the ``noted`` columns, and the number of ``copies`` that share their values and a key.
     """
-    greatest = {name: f"max({name})" for name in noted}
-    groups = [*_numbered(key.parts), "folder", f"{key.is_keyless} AS keyless"]
-    keys = aggregate(rows, groups, copies="count(*)", **greatest)
+    groups = [*_numbered(key.parts), "folder", f"{key.is_keyless} AS keyless", *noted]
+    keys = aggregate(rows, groups, copies="count(*)")
     return aggregate(
         keys,
         ["folder"],
         records_in="sum(copies)",
         records_out="sum(IF(keyless, copies, 1))",
         repeated_keys="count_if(copies > 1 AND NOT keyless)",
-        **greatest,
+        **measures,
     )
 
 

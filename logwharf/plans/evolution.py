@@ -1,21 +1,32 @@
-"""Decoding a log of shipments whose schemas have renamed fields and types, changed enums and wide unions."""
+"""Decoding and compacting shipments whose schemas have renamed fields and types, changed enums and wide unions."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from logwharf.formats.avro_schema import AvroType
 from logwharf.formats.dispatch import avro_decoders
 from logwharf.frames import union_all
 from logwharf.functions.messages import INTACT, POSITION
+from logwharf.functions.paths import DAILY
 from logwharf.functions.sql import first_match, identifier, literal, one_of
+from logwharf.jobs.compact import CompactionJob, CompactionSettings
+from logwharf.plans.common import NOW, TODAY
+from logwharf.plans.ingest import UNLIMITED, new_installation
 from logwharf.sources.catalog import AVRO, Catalog, Topic
 from logwharf.sources.registry import SchemaRegistry
+from logwharf.sources.store import ORIGIN, Store
 from logwharf.sources.tables import Tables
 
+# One record per shipment, in its topic's latest schema: the one whose message comes last in the log.
+LAST_PER_SHIPMENT = CompactionSettings(
+    key=["shipment_id"], prefer="_origin", days=0, latest_schema=True, set_aside=True, count_copies=True
+)
+
 _SCALARS = ("boolean", "int", "long", "float", "double", "string", "enum")
 
 
@@ -49,15 +60,21 @@ def _stop_texts(stops: _Value) -> str:
     return f"transform({stops.sql}, stop -> {stop.field('site').as_type()} || ':' || {stop.field('status').as_type()})"
 
 
+def _stop_minutes(stops: _Value) -> str:
+    minutes = _Value("stop", stops.type.item).field("minutes").as_type("bigint", ["int", "long"])
+    return f"transform({stops.sql}, stop -> {minutes})"
+
+
 def _extra_texts(extras: _Value) -> str:
     value = _Value("pair.value", extras.type.item).as_type()
     return f"sort_array(transform(map_entries({extras.sql}), pair -> pair.key || '=' || coalesce({value}, 'null')))"
 
 
-def _shipment_columns(record: _Value) -> list[str]:
-    measure, places = record.field("measure"), record.field("destination").branches()
+def _shipment_columns(record: _Value) -> dict[str, str]:
+    measure, destination, stops = map(record.field, ("measure", "destination", "stops"))
+    places = destination.branches()
     place_names = ((f"{p.sql} IS NOT NULL", literal(p.type.name.rpartition(".")[2] or p.type.kind)) for p in places)
-    columns = {
+    return {
         "shipment_id": record.field("shipment_id").as_type("bigint", ["int", "long"]),
         "recipient": record.field("recipient").as_type(),
         "status": record.field("status").as_type(),
@@ -66,21 +83,54 @@ def _shipment_columns(record: _Value) -> list[str]:
         "measure_text": measure.as_type("string", ["string"]),
         "destination_type": f"string({first_match(place_names)})",
         "city": _first_filled((place.field("city").as_type() for place in places), "string"),
-        "stops": _first_filled(map(_stop_texts, record.field("stops").branches("array")), "array<string>"),
+        "zip": _first_filled((place.field("zip").as_type() for place in places), "string"),
+        "slot": _first_filled((place.field("slot").as_type("bigint", ["int", "long"]) for place in places), "bigint"),
+        "destination_text": destination.as_type("string", ["string"]),
+        "stops": _first_filled(map(_stop_texts, stops.branches("array")), "array<string>"),
+        "stop_minutes": _first_filled(map(_stop_minutes, stops.branches("array")), "array<bigint>"),
         "extras": _first_filled(map(_extra_texts, record.field("extras").branches("map")), "array<string>"),
     }
-    return [*POSITION, "valid", *(f"IF(valid, {sql}, NULL) AS {name}" for name, sql in columns.items())]
+
+
+def _message_columns(record: _Value) -> list[str]:
+    columns, details = _shipment_columns(record).items(), ("zip", "slot", "destination_text", "stop_minutes")
+    return [*POSITION, "valid", *(f"IF(valid, {sql}, NULL) AS {name}" for name, sql in columns if name not in details)]
+
+
+def _catalog(tables: Tables) -> Catalog:
+    registry = SchemaRegistry.load(tables.read("evolving_schemas"))
+    return Catalog((Topic(name, AVRO) for name in registry.topics), registry)
 
 
 def avro_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Each intact shipment message resolved to its topic's latest schema; not ``valid`` where that can't be done."""
     tables = Tables(spark, folder)
-    registry, log = SchemaRegistry.load(tables.read("evolving_schemas")), tables.read("evolving_messages")
-    catalog = Catalog((Topic(name, AVRO) for name in registry.topics), registry)
+    catalog, log = _catalog(tables), tables.read("evolving_messages")
     without_schema = log.where(f"{INTACT} AND NOT {one_of('topic', catalog.known_topics)}")
-    parts = [without_schema.selectExpr("*", "FALSE AS valid").selectExpr(*_shipment_columns(_Value()))]
+    parts = [without_schema.selectExpr("*", "FALSE AS valid").selectExpr(*_message_columns(_Value()))]
     for decoder in avro_decoders(catalog):
-        record = _Value("record", registry.latest(decoder.topics[0]).schema)
+        record = _Value("record", catalog.registry.latest(decoder.topics[0]).schema)
         decoded = decoder.intact(log).selectExpr("*", "reason IS NULL AS valid")
-        parts.append(decoded.selectExpr(*_shipment_columns(record)))
+        parts.append(decoded.selectExpr(*_message_columns(record)))
     return union_all(parts)
+
+
+def mixed_version_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the shipments in the versions that they were sent in, compact each day into the latest, and list those."""
+    tables = Tables(spark, folder)
+    catalog = _catalog(tables)
+    ingest = new_installation(tables, catalog, replace(UNLIMITED, keep_versions=True), log="evolving_messages")
+    ingest.run(NOW)
+    store = ingest.destination
+    if failed := CompactionJob(store, store, LAST_PER_SHIPMENT, catalog).run(TODAY).where("error IS NOT NULL").first():
+        raise RuntimeError(failed.error)
+    groups = [(one.topics, catalog.registry.latest(one.topics[0]).schema) for one in avro_decoders(catalog)]
+    return union_all(_daily_shipments(store, *group) for group in groups or [((), AvroType("record"))])
+
+
+def _daily_shipments(store: Store, topics: Iterable[str], schema: AvroType) -> DataFrame:
+    record_type = StructType([*schema.spark_type, *StructType.fromDDL(f"{ORIGIN}, _copies bigint")])
+    records = store.read(record_type, [f"{topic.replace('.', '_')}/{DAILY}" for topic in topics])
+    key, *values = (f"{sql} AS {name}" for name, sql in _shipment_columns(_Value("record", schema)).items())
+    day = "date(replace(right(folder, 10), '/', '-')) AS day"
+    return records.selectExpr("record._origin.topic", day, key, "record._copies AS copies", *values)

@@ -28,6 +28,7 @@ from logwharf.plans.common import MAX_AGE_HOURS, NOW, committed, landed
 from logwharf.sources.catalog import AD_TSV, AVRO, AVRO_JSON, JSON, Catalog
 from logwharf.sources.count_files import entries, parse_count_files
 from logwharf.sources.history import RunHistory
+from logwharf.sources.message_log import LogTable
 from logwharf.sources.staging import changing
 from logwharf.sources.store import ORIGIN, Store
 from logwharf.sources.tables import TABLE_COLUMNS, Tables
@@ -41,13 +42,18 @@ _EVENT_SPAN = {"first_event_ms": "min(event_ms)", "last_event_ms": "max(event_ms
 
 
 def new_installation(
-    tables: Tables, catalog: Catalog, settings: IngestSettings, inherited: DataFrame | None = None
+    tables: Tables,
+    catalog: Catalog,
+    settings: IngestSettings,
+    inherited: DataFrame | None = None,
+    log: str = "log_messages",
 ) -> IngestJob:
-    """An ingest job on the tables' log with an empty store and history in the shared folder."""
+    """An ingest job on one of the tables' logs with an empty store and history in the shared folder."""
     workspace = Workspace.scratch(tables.spark, "ingest")
     history = RunHistory(tables.spark, workspace.path("history"), inherited, workspace.remove)
     publisher = AuditPublisher(tables.spark, workspace.path("audit"))
-    return IngestJob(tables.log_table, catalog, Store.inside(workspace), history, settings, publisher=publisher)
+    messages = LogTable(tables.read(log))
+    return IngestJob(messages, catalog, Store.inside(workspace), history, settings, publisher=publisher)
 
 
 def _run_once(tables: Tables, catalog: Catalog, payload_format: str) -> Store:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from logwharf.frames import with_columns
 from logwharf.functions.sql import literal
-from logwharf.sources.file_formats import PARQUET, StoreFormat, directory_of_folder, folder_of_directory
+from logwharf.sources.file_formats import PARQUET, FileFormat, StoreFormat, directory_of_folder, folder_of_directory
 from logwharf.sources.store import QUARANTINE, REPLACED, UNPUBLISHED, Store
 from logwharf.sources.workspace import Workspace
 
@@ -78,9 +78,12 @@ class Staging:
         self.record_types.append(rows.schema["record"].dataType)
 
     def quarantine(self, entries: DataFrame) -> None:
-        """Add rows, with all their columns, to the store's quarantine, which is Parquet in any store."""
-        rows = entries.selectExpr(f"'{QUARANTINE}' AS folder", "struct(*) AS record")
-        self._written.append(self._write_part(PARQUET, rows))
+        """Add rows, with all their columns, to the store's quarantine."""
+        self.write_table(entries.selectExpr(f"'{QUARANTINE}' AS folder", "struct(*) AS record"))
+
+    def write_table(self, rows: DataFrame, file_format: FileFormat = PARQUET) -> None:
+        """Like ``write``, for the jobs' own tables, which are Parquet in any store."""
+        self._written.append(self._write_part(file_format, rows))
 
     def attach(self, name: str, rows: DataFrame) -> None:
         """Put rows of ``folder`` and ``record`` as a hidden Parquet table into the written folders that they name."""

@@ -20,12 +20,16 @@ from logwharf.sources.filesystem import file_system
 from logwharf.sources.workspace import Workspace
 
 # Hidden folders at the root of a store that belong to the jobs, not to a topic.
-QUARANTINE, UNPUBLISHED, REPLACED = _OWN_FOLDERS = ("_quarantine", "_unpublished", "_replaced")
+_OWN_FOLDERS = ("_quarantine", "_unresolved", "_unpublished", "_replaced")
+QUARANTINE, UNRESOLVED, UNPUBLISHED, REPLACED = _OWN_FOLDERS
 
 # What the jobs store beside a record's own fields: the message it came from and the schema it is in.
 ORIGIN = "_origin struct<topic: string, partition_id: bigint, msg_offset: bigint, event_ms: bigint, run_name: string>"
 SCHEMA_ID = "_schema_id string"
 
+# SQL for the path of the file that a row was read from.
+FILE_PATH = "folder || '/' || file_name"
+
 Remover = Callable[[str], None]
 
 _log = logging.getLogger(__name__)

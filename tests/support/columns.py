@@ -92,6 +92,10 @@ RESULT_COLUMNS = {
     "merged_layer_view": "topic string, day date, from_daily bigint, from_hourly bigint, events bigint, members bigint",
     "message_quarantine": """topic string, partition_id bigint, msg_offset bigint, reason string, payload_bytes bigint,
         detail string""",
+    "mixed_version_compaction": """topic string, day date, shipment_id bigint, copies bigint, recipient string,
+        status string, measure_long bigint, measure_double double, measure_text string, destination_type string,
+        city string, zip string, slot bigint, destination_text string, stops array<string>, stop_minutes array<bigint>,
+        extras array<string>""",
     "nested_key_dedup": """topic string, day date, has_header boolean, member_id bigint, event_ms bigint,
         has_entity boolean, entity_kind string, copies bigint, guid string, page string, duration_ms bigint""",
     "newest_schema_per_day": """topic string, day date, newest_file string, schema_id string, versions int,

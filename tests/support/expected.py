@@ -144,27 +144,49 @@ def hour_readiness_report(model):
         yield folder, consumed, len(pending), len({m.partition for m in pending}), last, ready
 
 
-def avro_schema_evolution(model):
+def _shipments(model):
+    """Each intact shipment message with its record in the latest schema, or None if it has none."""
     versions = sorted(model.table("evolving_schemas"), key=lambda row: row.registered_seq)
     schemas = {(row.topic, int(row.schema_id)): plain_avro.inlined(json.loads(row.schema_text)) for row in versions}
     latest = {row.topic: schemas[row.topic, int(row.schema_id)] for row in versions}
     for m in model.table("evolving_messages"):
-        payload, position = m.payload or b"", (m.topic, m.partition_id, m.msg_offset)
+        payload = m.payload or b""
         if m.checksum not in (zlib.crc32(payload), zlib.crc32((m.msg_key or b"") + payload)):
             continue
         try:
             plain_avro.require(len(payload) >= 5 and payload[0] == 0)
             writer = schemas[m.topic, int.from_bytes(payload[1:5], signed=True)]
-            r = plain_avro.decode(payload[5:], writer, latest[m.topic])
+            yield m, plain_avro.decode(payload[5:], writer, latest[m.topic])
         except (KeyError, ValueError):
-            yield *position, False, *[None] * 10
-            continue
-        measures = [r["measure"] if type(r["measure"]) is kind else None for kind in (int, float, str)]
+            yield m, None
+
+
+def _shipment_values(r):
+    measures = [r["measure"] if type(r["measure"]) is kind else None for kind in (int, float, str)]
+    to = r["destination"]
+    place = (to.name, to["city"]) if isinstance(to, dict) else (None if to is None else "string", None)
+    extras = {key: value if isinstance(value, str) else json.dumps(value) for key, value in r["extras"].items()}
+    stops = [f"{stop['site']}:{stop['status']}" for stop in r["stops"]]
+    return r["recipient"], r["status"], *measures, *place, stops, _pairs(extras)
+
+
+def avro_schema_evolution(model):
+    for m, r in _shipments(model):
+        values = [r["shipment_id"], *_shipment_values(r)] if r else [None] * 10
+        yield m.topic, m.partition_id, m.msg_offset, bool(r), *values
+
+
+def mixed_version_compaction(model):
+    def key(pair):
+        m, r = pair
+        return m.topic, local(usable(r.get("timestamp")) or to_ms(m.appended_at)).date(), r["shipment_id"]
+
+    for shipment, copies in grouped((pair for pair in _shipments(model) if pair[1]), key).items():
+        _, r = max(copies, key=lambda pair: (pair[0].partition_id, pair[0].msg_offset))
+        *leading, stops, extras = _shipment_values(r)
         to = r["destination"]
-        place = (to.name, to["city"]) if isinstance(to, dict) else (None if to is None else "string", None)
-        extras = {key: value if isinstance(value, str) else json.dumps(value) for key, value in r["extras"].items()}
-        stops = [f"{stop['site']}:{stop['status']}" for stop in r["stops"]]
-        yield *position, True, r["shipment_id"], r["recipient"], r["status"], *measures, *place, stops, _pairs(extras)
+        place = (to.get("zip"), to.get("slot"), None) if isinstance(to, dict) else (None, None, to)
+        yield *shipment, len(copies), *leading, *place, stops, [stop.get("minutes") for stop in r["stops"]], extras
 
 
 def per_topic_key_compaction(model):
