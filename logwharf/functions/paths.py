@@ -14,6 +14,10 @@ from logwharf.functions.text import byte_slice
 HOURLY = "hourly"
 DAILY = "daily"
 
+# Within a folder, the files of one write or of one bucket may lie in subfolders, which are named like partitions.
+_INNER = "lw_"
+WRITE_COLUMN, BUCKET_COLUMN = f"{_INNER}write", f"{_INNER}bucket"
+
 
 class Layers(NamedTuple):
     """The folder names of the hourly and the daily layer."""
@@ -62,6 +66,16 @@ def parent_folder(path: str) -> str:
     return byte_slice(path, 0, f"octet_length({path}) - octet_length({file_name_of(path)}) - 1")
 
 
+def outer_folder(folder: str) -> str:
+    """A folder without the subfolders of a write or a bucket."""
+    return f"substring_index({folder}, '/{_INNER}', 1)"
+
+
+def path_below(path: str, skipped_bytes: str) -> str:
+    """What follows so many bytes of a path and a slash."""
+    return byte_slice(path, f"{skipped_bytes} + 1", f"octet_length({path})")
+
+
 def starts_hidden(name: str) -> str:
     """Whether a name begins with a dot or an underscore."""
     return f"(startswith({name}, '.') OR startswith({name}, '_'))"
@@ -81,3 +95,8 @@ def escaped_name(name: str) -> str:
     """Any non-empty text as one visible path segment; ``url_decode`` gives the text back."""
     encoded = f"url_encode({name})"
     return f"IF({starts_hidden(name)}, concat('%', hex(left({name}, 1)), substring({encoded}, 2)), {encoded})"
+
+
+def unescaped(uri: str) -> str:
+    """A path, from the percent-encoded form in which Spark names the file of a row."""
+    return f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"

@@ -43,7 +43,8 @@ class Installation:
 
     def _store_at(self, root: str) -> Store:
         layers = Layers(self.settings.paths.hourly_layer, self.settings.paths.daily_layer)
-        return Store(self.spark, root, self.settings.files.file_format, layers=layers)
+        files = self.settings.files
+        return Store(self.spark, root, files.file_format, layers=layers, write_folders=files.write_folders)
 
     @cached_property
     def history(self) -> RunHistory:

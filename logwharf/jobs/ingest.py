@@ -29,7 +29,7 @@ from logwharf.sources.count_files import write_count_files
 from logwharf.sources.history import FAILED, RUNNING, SUCCEEDED, RunHistory, start_of
 from logwharf.sources.message_log import MessageLog
 from logwharf.sources.staging import Staging
-from logwharf.sources.store import ORIGIN, QUARANTINE, Store
+from logwharf.sources.store import FILE_PATH, ORIGIN, QUARANTINE, Store
 
 _log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ class IngestSettings:
         time_patterns: for some JSON topics, a datetime pattern that replaces their time format.
         keep_versions: land framed Avro in the schema that it was sent in, and leave resolving it to compaction.
         route_ads: fan ad server topics out to the ad tables instead of landing them by topic.
-        bucket_files: give each user bucket of those tables' hours files of its own.
+        bucket_files: give each user bucket of those tables' hours files of its own, instead of sorting by it.
         topic_partitioning: file by each topic's own partition width and zone instead of hours in ``zone``.
         audit_minutes: the period of the audit counts; 0 writes none.
         ignore_all_sources: audit every topic without servers and services.
@@ -76,7 +76,7 @@ class IngestSettings:
     time_patterns: Mapping[str, str] = field(default_factory=dict)
     keep_versions: bool = False
     route_ads: bool = False
-    bucket_files: bool = True
+    bucket_files: bool = False
     topic_partitioning: bool = False
     zone: str = DEFAULT_ZONE
     audit_minutes: int = 10
@@ -284,7 +284,7 @@ class IngestJob:
         held = self.destination.read(f"{ORIGIN}, bucket int", folders).selectExpr("*", "record._origin.*")
         return aggregate(
             held.where(f"run_name = {literal(run_name)}"),
-            ["folder || '/' || file_name AS file_path", "coalesce(record.bucket, 0) AS bucket", *PARTITION],
+            [f"{FILE_PATH} AS file_path", "coalesce(record.bucket, 0) AS bucket", *PARTITION],
             records="count(*)",
             next_offset="max(msg_offset) + 1",
         )

@@ -42,16 +42,16 @@ def by_topic_settings(records: DataFrame, catalog: Catalog, layer: str = HOURLY)
 
 
 def by_ad_table(
-    records: DataFrame, zone: str = DEFAULT_ZONE, layer: str = HOURLY, bucket_files: bool = True
+    records: DataFrame, zone: str = DEFAULT_ZONE, layer: str = HOURLY, bucket_files: bool = False
 ) -> DataFrame:
     """File each ad server line once for every table that it is routed to, together with its user bucket.
 
-    With ``bucket_files``, no file mixes buckets, and its name begins with its own, as in ``bucket-07-``.
+    Files are sorted by bucket, so that their statistics let a reader skip the others. With ``bucket_files``, each
+    bucket has a subfolder and files of its own instead, which makes up to 64 times as many.
     """
     outputs = route_ads(with_ad_columns(records, "record.record_text"))
-    placed = with_columns(outputs, folder=hour_folder("table_name", "output_ms", zone, layer))
-    if bucket_files:
-        placed = with_columns(placed, file_prefix="concat('bucket-', lpad(string(bucket), 2, '0'), '-')")
+    layout = {"file_bucket" if bucket_files else "file_order": "bucket"}
+    placed = with_columns(outputs, folder=hour_folder("table_name", "output_ms", zone, layer), **layout)
     return with_record_fields(placed, bucket="bucket")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logwharf.frames import aggregate, distinct_values, local_frame, union_all, with_columns
 from logwharf.functions.clock import date_of
 from logwharf.functions.messages import APPENDED_MS, PARTITION, POSITION
-from logwharf.functions.paths import escaped_name, hour_folder, parent_folder, segment
+from logwharf.functions.paths import escaped_name, hour_folder, outer_folder, parent_folder, segment
 from logwharf.functions.sql import literal
 from logwharf.functions.text import lower_hex
 from logwharf.jobs.backfill import BackfillJob
@@ -30,7 +30,7 @@ from logwharf.sources.count_files import entries, parse_count_files
 from logwharf.sources.history import RunHistory
 from logwharf.sources.message_log import LogTable
 from logwharf.sources.staging import changing
-from logwharf.sources.store import ORIGIN, Store
+from logwharf.sources.store import FILE_PATH, ORIGIN, Store
 from logwharf.sources.tables import TABLE_COLUMNS, Tables
 from logwharf.sources.workspace import Workspace, materialize, write_table
 
@@ -52,8 +52,8 @@ def new_installation(
     workspace = Workspace.scratch(tables.spark, "ingest")
     history = RunHistory(tables.spark, workspace.path("history"), inherited, workspace.remove)
     publisher = AuditPublisher(tables.spark, workspace.path("audit"))
-    messages = LogTable(tables.read(log))
-    return IngestJob(messages, catalog, Store.inside(workspace), history, settings, publisher=publisher)
+    messages, store = LogTable(tables.read(log)), Store.inside(workspace, write_folders=True)
+    return IngestJob(messages, catalog, store, history, settings, publisher=publisher)
 
 
 def _run_once(tables: Tables, catalog: Catalog, payload_format: str) -> Store:
@@ -226,14 +226,15 @@ def timed_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_run_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the ad server topics in files of one bucket each, and check the run's manifest against those files."""
     tables = Tables(spark, folder)
-    job = new_installation(tables, tables.settings, replace(UNLIMITED, formats=[AD_TSV], route_ads=True, manifest=True))
+    settings = replace(UNLIMITED, formats=[AD_TSV], route_ads=True, bucket_files=True, manifest=True)
+    job = new_installation(tables, tables.settings, settings)
     manifest = job.history.read(job.run(NOW), "manifest")
-    entry = ["file_path", *PARTITION]
-    held = job.destination.read(ORIGIN, distinct_values(manifest, parent_folder("file_path")))
-    origins = held.selectExpr("folder || '/' || file_name AS file_path", "record._origin.*")
+    entry, hour = ["file_path", *PARTITION], outer_folder(parent_folder("file_path"))
+    held = job.destination.read(ORIGIN, distinct_values(manifest, hour))
+    origins = held.selectExpr(f"{FILE_PATH} AS file_path", "record._origin.*")
     return aggregate(
         manifest.join(aggregate(origins, entry, found="count(*)"), entry, "left"),
-        [f"{parent_folder('file_path')} AS folder", "bucket", *PARTITION],
+        [f"{hour} AS folder", "bucket", *PARTITION],
         files="count(*)",
         records="sum(records)",
         next_offset="max(next_offset)",

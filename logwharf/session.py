@@ -6,7 +6,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -56,3 +56,9 @@ def session_setting(spark: SparkSession, key: str, value: object, unless_set: bo
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, before)
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """For a block that opens many paths. Spark lists them with one task each, where one task per core does."""
+    cores = spark.sparkContext.defaultParallelism
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)

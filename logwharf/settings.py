@@ -56,12 +56,14 @@ class FileSettings:
         format: parquet, avro, json, text or sequence. Only the first three can be compacted or backfilled.
         codec: deflate or snappy for avro, text and sequence files; the last two also take none.
         delimiter: follows each record in text (by default a line feed) and sequence files (by default nothing).
+        write_folders: keep each write's files in a subfolder, so that publishing never moves them one by one.
     """
 
     format: str = "parquet"
     codec: str = "deflate"
     deflate_level: int = 6
     delimiter: str = ""
+    write_folders: bool = False
 
     @property
     def file_format(self) -> StoreFormat:

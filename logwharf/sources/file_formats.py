@@ -1,7 +1,8 @@
 """The file formats that a store can hold.
 
 A format writes rows of ``folder`` and the struct ``record`` in one Spark job, however many folders there
-are: each becomes a directory ``_folder=<escaped folder>``, which publishing moves to its place.
+are: each becomes a directory ``_folder=<escaped folder>``, which publishing moves to its place. Rows that have a
+``file_bucket`` go to a subfolder for that number. Rows that have a ``file_order`` are sorted by it within their files.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logwharf.frames import lookup_table
+from logwharf.functions.paths import BUCKET_COLUMN, outer_folder, path_below, unescaped
 from logwharf.functions.text import byte_slice
 from logwharf.session import session_setting
 from logwharf.sources.filesystem import file_system
 
 _FOLDER_COLUMN = "_folder"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Each task moves its own files into place. The output stays out of sight until the whole job has succeeded.
+_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 class StoreFormat(Protocol):
@@ -37,7 +41,7 @@ class StoreFormat(Protocol):
         """Write each row into its folder's directory under a new path, in as many files as ``files`` says."""
 
     def read(self, spark: SparkSession, root: str, paths: Sequence[str], record_type: str | StructType) -> DataFrame:
-        """The ``folder`` below the root, ``file_name`` and ``record`` of each row of the data files in the paths."""
+        """Each row of the data files in the paths: its ``folder``, the ``file_name`` within that, and ``record``."""
 
     def record_types(self, spark: SparkSession, paths: Sequence[str]) -> list[StructType]:
         """Types that together have all the fields of some files."""
@@ -56,10 +60,6 @@ def folder_of_directory(name: str) -> str | None:
     return "" if escaped == _NULL_PARTITION else unquote(escaped)
 
 
-def _unescaped(uri: str) -> str:
-    return f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
-
-
 def with_file_number(rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
     """Number all files of all folders in a row, and give each row one of its folder's numbers by its ``spread``."""
     folders = list(zip(files, files.values(), accumulate(files.values(), initial=0)))
@@ -98,17 +98,21 @@ class FileFormat:
         rows are divided by their column ``spread``.
         """
         spark, options = rows.sparkSession, self._write_options(rows)
-        columns = ["folder", f"{self._record(rows)} AS record"]
+        bucket, order = ([name] if name in rows.columns else [] for name in ("file_bucket", "file_order"))
+        columns = ["folder", *bucket, *order, f"{self._record(rows)} AS record"]
         if files is not None:
             total, most = sum(files.values()), max(files.values(), default=1)
             # A task for each full file, and never two files of one folder in a task; small folders share tasks.
             tasks = max(most, total - len(files), min(total, spark.sparkContext.defaultParallelism))
             rows = with_file_number(rows.selectExpr(*columns, "spread"), files).repartitionById(tasks, "file_number")
         elif self.gathers_folders:
-            rows = rows.selectExpr(*columns).hint("rebalance", "folder")
+            rows = rows.selectExpr(*columns).hint("rebalance", "folder", *bucket)
         else:
             rows = rows.selectExpr(*columns)
-        writer = rows.selectExpr(f"folder AS {_FOLDER_COLUMN}", "record.*").write.partitionBy(_FOLDER_COLUMN)
+        directories = dict(zip([_FOLDER_COLUMN, BUCKET_COLUMN], ["folder", *bucket]))
+        ordered = rows.sortWithinPartitions("folder", *bucket, *order) if order else rows
+        placed = ordered.selectExpr(*(f"{column} AS {name}" for name, column in directories.items()), "record.*")
+        writer = placed.write.partitionBy(*directories).options(**_TASKS_COMMIT)
         # A folder costs a file however few its bytes, so writing tasks are not merged just for being small.
         with session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k", unless_set=True):
             writer.format(self.source).options(**file_system(spark, path).write_options, **options).save(path)
@@ -126,9 +130,9 @@ class FileFormat:
         # This runs for every row, so the folder is cut out by byte counts rather than searched for.
         before = len(file_system(spark, root).hadoop_path(root).toUri().toString().encode()) + 1
         length = f"octet_length(_metadata.file_path) - octet_length(_metadata.file_name) - {before + 1}"
-        folder = _unescaped(byte_slice("_metadata.file_path", before, length))
-        file_name = _unescaped("_metadata.file_name")
-        return rows.selectExpr(f"{folder} AS folder", f"{file_name} AS file_name", "struct(*) AS record")
+        folder = outer_folder(byte_slice("_metadata.file_path", before, length))
+        file_name = unescaped(path_below("_metadata.file_path", f"{before} + octet_length({folder})"))
+        return rows.selectExpr(f"{unescaped(folder)} AS folder", f"{file_name} AS file_name", "struct(*) AS record")
 
     def record_types(self, spark: SparkSession, paths: Sequence[str]) -> list[StructType]:
         reader = spark.read.format(self.source).options(mergeSchema=True, **self.options)

@@ -6,6 +6,7 @@ Deleting is left out on purpose: see ``Workspace``.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -121,6 +122,11 @@ class MountedFileSystem(HadoopFileSystem):
             file.write(text)
 
 
+def literal_pattern(path: str) -> str:
+    """A path as Spark's readers need it, since they take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def file_system(spark: SparkSession, path: str) -> HadoopFileSystem:
     """The file system that holds a path."""
     files = HadoopFileSystem(spark, path)

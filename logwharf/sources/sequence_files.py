@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logwharf.frames import aggregate, collect_small, local_frame
-from logwharf.functions.paths import file_name_of, parent_folder
+from logwharf.functions.paths import BUCKET_COLUMN, outer_folder, parent_folder, path_below
 from logwharf.functions.sql import literal
 from logwharf.sources.file_formats import directory_of_folder, record_as_text, with_file_number
 from logwharf.sources.filesystem import file_system
@@ -42,7 +42,8 @@ class SequenceFiles:
     def write(self, rows: DataFrame, path: str, files: Mapping[str, int] | None = None) -> None:
         """Write one file per task, then sort the files into their folders by task number."""
         value = f"concat({record_as_text(rows)}, {literal(self.delimiter)}) AS value"
-        pairs = rows.selectExpr("folder", "event_ms", value).persist()
+        place = f"folder || '/{BUCKET_COLUMN}=' || file_bucket" if "file_bucket" in rows.columns else "folder"
+        pairs = rows.selectExpr(f"{place} AS folder", "event_ms", value).persist()
         try:
             files = self._files_by_size(pairs) if files is None else files
             owners = [folder for folder, count in files.items() for _ in range(count)]
@@ -55,7 +56,8 @@ class SequenceFiles:
         system = file_system(rows.sparkSession, path)
 
         def sort_in(name: str) -> None:
-            directory = directory_of_folder(owners[int(name.rpartition("-")[2])])
+            folder, *bucket = owners[int(name.rpartition("-")[2])].partition(f"/{BUCKET_COLUMN}=")
+            directory = "".join([directory_of_folder(folder), *bucket])
             system.rename(f"{path}/{name}", f"{path}/{directory}/{name}-{uuid.uuid4().hex}.{self.ending}")
 
         system.for_each(sort_in, [name for name in system.names(path) if name.startswith("part-")])
@@ -106,7 +108,9 @@ class SequenceFiles:
         pairs = DataFrame(spark._jsparkSession.createDataset(tuples, self._pair_encoder(spark)).toDF(), spark)
         path = f"substring(input_file_name(), {len(root) + 2}) AS path"
         placed = pairs.toDF("event_ms", "record_text").selectExpr(path, "struct(*) AS record")
-        return placed.selectExpr(f"{parent_folder('path')} AS folder", f"{file_name_of('path')} AS file_name", "record")
+        folder = outer_folder(parent_folder("path"))
+        file_name = path_below("path", f"octet_length({folder})")
+        return placed.selectExpr(f"{folder} AS folder", f"{file_name} AS file_name", "record")
 
     def record_types(self, spark: SparkSession, paths: Sequence[str]) -> list[StructType]:
         return [StructType.fromDDL("event_ms bigint, record_text string")]

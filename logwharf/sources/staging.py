@@ -18,15 +18,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from logwharf.frames import with_columns
-from logwharf.functions.sql import literal
-from logwharf.sources.file_formats import PARQUET, FileFormat, StoreFormat, directory_of_folder, folder_of_directory
+from logwharf.functions.paths import WRITE_COLUMN
+from logwharf.sources.file_formats import PARQUET, FileFormat, StoreFormat, folder_of_directory
 from logwharf.sources.store import QUARANTINE, REPLACED, UNPUBLISHED, Store
 from logwharf.sources.workspace import Workspace
 
-# Stands between a folder and a file prefix while they are written as one name.
-_PREFIX_MARK = "\x1f"
-
 _log = logging.getLogger(__name__)
 
 
@@ -70,8 +66,7 @@ class Staging:
     def write(self, rows: DataFrame, files: Mapping[str, int] | None = None, schema_text: str | None = None) -> None:
         """Write rows of ``folder`` and ``record``, which may be of a registered schema, in the store's format.
 
-        Rows that have a ``file_prefix`` go to files of their own whose names begin with it. Calls may run side by
-        side; one that fails adds nothing.
+        Calls may run side by side; one that fails adds nothing.
         """
         file_format = self.store.format.for_schema(schema_text) if schema_text else self.store.format
         self._written.append(self._write_part(file_format, rows, files))
@@ -94,26 +89,12 @@ class Staging:
     ) -> Workspace:
         part = Workspace(self.store.spark, self.path, "part")
         try:
-            if "file_prefix" in rows.columns:
-                self._write_with_prefixes(file_format, rows, part.path("files"))
-            else:
-                file_format.write(rows, part.path("files"), files)
+            file_format.write(rows, part.path("files"), files)
         except Exception:
             part.remove(part.root)
             raise
         return part
 
-    def _write_with_prefixes(self, file_format: StoreFormat, rows: DataFrame, output: str) -> None:
-        """Write each prefix as if it were a folder, then name its files and gather them in their real folder."""
-        apart = f"{output}-by-prefix"
-        file_format.write(with_columns(rows, folder=f"concat(folder, {literal(_PREFIX_MARK)}, file_prefix)"), apart)
-
-        def gather(directory: str) -> None:
-            folder, _, prefix = folder_of_directory(directory).rpartition(_PREFIX_MARK)
-            self._move_files(f"{apart}/{directory}", f"{output}/{directory_of_folder(folder)}", prefix)
-
-        self._files.for_each(gather, self._files.names(apart, folders_only=True))
-
     def written_folders(self) -> dict[str, list[str]]:
         """For each folder written so far, the directories that hold its files."""
         return self._directories(self._written)
@@ -136,12 +117,10 @@ class Staging:
         attached = {name: self._directories([part]) for name, part in self._attached.items()}
 
         def assemble(folder: str) -> str:
-            directory, *others = written[folder]
-            for other in others:
-                self._move_files(other, directory)
             if modified_ms and folder in modified_ms:
-                for name in self._files.names(directory):
-                    self._files.set_modified(f"{directory}/{name}", modified_ms[folder])
+                for path in (f"{part}/{name}" for part in written[folder] for name in self._files.names(part)):
+                    self._files.set_modified(path, modified_ms[folder])
+            directory = self._gather(written[folder])
             for name, tables in attached.items():
                 for table in tables.get(folder, ()):
                     self._files.rename(table, f"{directory}/{name}")
@@ -156,6 +135,17 @@ class Staging:
         self._files.create_text(draft, json.dumps({"aside": f"{REPLACED}/{uuid.uuid4().hex}", "changes": changes}))
         self._files.rename(draft, f"{self.path}/journal.json")
 
+    def _gather(self, directories: list[str]) -> str:
+        """One directory with all that several writes have for a folder."""
+        if not self.store.write_folders:
+            for other in directories[1:]:
+                self._merge(other, directories[0])
+            return directories[0]
+        gathered = f"{directories[0].rpartition('/')[0]}/{uuid.uuid4().hex}"
+        for directory in directories:
+            self._files.rename(directory, f"{gathered}/{WRITE_COLUMN}=w{uuid.uuid4().hex}")
+        return gathered
+
     @cached_property
     def _journal(self) -> dict:
         return json.loads(self._files.read_text(f"{self.path}/journal.json"))
@@ -215,7 +205,7 @@ class Staging:
                     self._files.rename(self._aside(folder), target)
                 raise
         elif self._files.exists(target):
-            self._move_files(source, target)
+            self._merge(source, target)
         else:
             self._files.rename(source, target)
 
@@ -253,9 +243,11 @@ class Staging:
     def _aside(self, folder: str) -> str:
         return self.store.path(f"{self._journal['aside']}/{folder}")
 
-    def _move_files(self, source: str, target: str, prefix: str = "") -> None:
+    def _merge(self, source: str, target: str) -> None:
+        """Move what one folder holds into another. File names are unique, so only a bucket can be in both."""
+        shared = set(self._files.names(target, folders_only=True))
         for name in self._files.names(source):
-            self._files.rename(f"{source}/{name}", f"{target}/{prefix}{name}")
+            (self._merge if name in shared else self._files.rename)(f"{source}/{name}", f"{target}/{name}")
 
 
 @contextmanager

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Callable, Iterable
-from contextlib import AbstractContextManager
 from datetime import date
 from itertools import chain, compress
 from typing import NamedTuple
@@ -13,10 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from logwharf.functions.paths import Layers
-from logwharf.session import session_setting
+from logwharf.functions.paths import BUCKET_COLUMN, Layers
+from logwharf.session import few_listing_tasks
 from logwharf.sources.file_formats import PARQUET, StoreFormat
-from logwharf.sources.filesystem import file_system
+from logwharf.sources.filesystem import file_system, literal_pattern
 from logwharf.sources.workspace import Workspace
 
 # Hidden folders at the root of a store that belong to the jobs, not to a topic.
@@ -52,6 +51,9 @@ class Store:
 
     The library deletes nothing in a store that it was merely pointed at. Folders that expire or are
     replaced are handed, by their full path, to ``remover``, which the store's owner may supply.
+
+    With ``write_folders``, what each write adds to a folder stays together in a subfolder. Publishing then takes two
+    renames per write and folder however many files there are, but other tools must read the folders recursively.
     """
 
     def __init__(
@@ -61,6 +63,7 @@ class Store:
         file_format: StoreFormat = PARQUET,
         remover: Remover | None = None,
         layers: Layers = Layers(),
+        write_folders: bool = False,
     ):
         if layers.hourly == layers.daily or not all(re.fullmatch("[^/._][^/]*", name) for name in layers):
             raise ValueError(f"{layers} are not two different names of visible folders")
@@ -70,11 +73,18 @@ class Store:
         self.format = file_format
         self.remover = remover
         self.layers = layers
+        self.write_folders = write_folders
 
     @classmethod
-    def inside(cls, workspace: Workspace, file_format: StoreFormat = PARQUET, layers: Layers = Layers()) -> Store:
+    def inside(
+        cls,
+        workspace: Workspace,
+        file_format: StoreFormat = PARQUET,
+        layers: Layers = Layers(),
+        write_folders: bool = False,
+    ) -> Store:
         """A new store in a workspace of this run, where folders can therefore be deleted."""
-        return cls(workspace.spark, workspace.path("store"), file_format, workspace.remove, layers)
+        return cls(workspace.spark, workspace.path("store"), file_format, workspace.remove, layers, write_folders)
 
     @classmethod
     def scratch(cls, spark: SparkSession, file_format: StoreFormat = PARQUET, layers: Layers = Layers()) -> Store:
@@ -125,12 +135,14 @@ class Store:
 
         Files of any schema version are read as the one declared type; fields that they lack are null.
         """
-        with self._few_listing_tasks():
+        with few_listing_tasks(self.spark):
             return self.format.read(self.spark, self.root, self._patterns(folders), record_type)
 
-    def files_named(self, folder: str, prefix: str) -> list[str]:
-        """The files of a folder whose names begin with a prefix, such as one bucket's, to ``read`` on their own."""
-        return [f"{folder}/{name}" for name in self.files.names(self.path(folder)) if name.startswith(prefix)]
+    def bucket_folders(self, folder: str, bucket: int) -> list[str]:
+        """The subfolders that hold one bucket of a folder, to ``read`` it without opening the others."""
+        parents = [folder, *(f"{folder}/{name}" for name in self.files.names(self.path(folder), folders_only=True))]
+        wanted = [f"{parent}/{BUCKET_COLUMN}={bucket}" for parent in parents]
+        return list(compress(wanted, self.files.for_each(self.files.exists, map(self.path, wanted))))
 
     def record_types(self, files: Iterable[str]) -> list[StructType]:
         """Types that together have all the fields of some files."""
@@ -138,7 +150,7 @@ class Store:
 
     def listing(self, folders: Iterable[str] | None = None) -> DataFrame:
         """``file_path``, ``size_bytes`` and ``modified_at`` of the visible files; none is opened."""
-        with self._few_listing_tasks():
+        with few_listing_tasks(self.spark):
             files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
             files = files.load(self._patterns(folders))
         file_path = f"substring(path, {len(self.root) + 2}) AS file_path"
@@ -146,7 +158,7 @@ class Store:
 
     def read_table(self, columns: str | StructType, folders: Iterable[str]) -> DataFrame:
         """Like ``read``, for the jobs' own tables, which are Parquet in any store."""
-        with self._few_listing_tasks():
+        with few_listing_tasks(self.spark):
             return PARQUET.read(self.spark, self.root, self._patterns(folders), columns)
 
     def quarantine(self, columns: str | StructType | None = None) -> DataFrame:
@@ -178,9 +190,4 @@ class Store:
     def _patterns(self, folders: Iterable[str] | None) -> list[str]:
         paths = list(map(self.path, self.topics() if folders is None else folders))
         present = compress(paths, self.files.for_each(self.files.exists, paths))
-        return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in present]
-
-    def _few_listing_tasks(self) -> AbstractContextManager:
-        """Spark lists many folders with one task each, where one task per core does."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return session_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+        return list(map(literal_pattern, present))

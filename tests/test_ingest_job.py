@@ -1,7 +1,9 @@
 import json
 from dataclasses import replace
 from functools import partial
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from logwharf.jobs.replay import replay_errors, reported_stretches
 from logwharf.operators.partitioning import by_hour
 from logwharf.operators.retention import HistoryRetention
 from logwharf.plans.common import NOW, TODAY, landed
+from logwharf.session import session_setting
 from logwharf.sources.avro_files import avro_files, container_headers
 from logwharf.sources.catalog import Catalog, Topic
 from logwharf.sources.count_files import read_count_files
@@ -30,7 +33,7 @@ from logwharf.sources.staging import Staging
 from logwharf.sources.store import Store
 from logwharf.sources.tables import Tables
 from logwharf.sources.workspace import Workspace
-from tests.support.folders import Crash, crash_at_rename, files_in, owned_store
+from tests.support.folders import Crash, crash_at_rename, files_in, local_path, owned_store
 from tests.support.model import HOUR, hour_folder
 from tests.support.odd_tables import ACTIVITY_3, COLUMNS, NOTICE, RECENT, ad_line, log_of, message
 
@@ -43,10 +46,10 @@ def event(hours=0):
 
 @pytest.fixture
 def new_job(spark, tmp_path):
-    def build(log, catalog=CATALOG, file_format=PARQUET, **settings):
+    def build(log, catalog=CATALOG, file_format=PARQUET, write_folders=False, **settings):
         workspace = Workspace(spark, str(tmp_path), "site")
         history = RunHistory(spark, workspace.path("history"), remover=workspace.remove)
-        store = Store.inside(workspace, file_format)
+        store = Store.inside(workspace, file_format, write_folders=write_folders)
         return IngestJob(LogTable(log), catalog, store, history, IngestSettings(**settings))
 
     return build
@@ -179,25 +182,53 @@ def test_the_clock_stops_a_run_after_the_slice_in_which_the_time_ran_out(spark,
     assert (resume(job), len(held(job.destination))) == ({"a": 4}, 4)
 
 
-def test_one_bucket_of_one_hour_is_read_without_opening_the_others(spark, new_job):
+@pytest.mark.parametrize("write_folders", [False, True])
+def test_one_bucket_of_one_hour_is_read_without_opening_the_others(spark, new_job, write_folders):
     log = log_of(spark, ads=[ad_line("BeaconView", user) for user in (7, 8, 71, 7)])
-    job = new_job(log.where("msg_offset < 3"), route_ads=True, manifest=True)
+    settings = {"route_ads": True, "bucket_files": True, "manifest": True}
+    job = new_job(log.where("msg_offset < 3"), write_folders=write_folders, **settings)
     first = {row.file_path: row for row in job.history.read(job.run(NOW), "manifest").collect()}
     [second] = job.history.read(replace(job, log=LogTable(log)).run(NOW), "manifest").collect()
     assert {*first, second.file_path} == set(files_in(job.destination)) and second.file_path not in first
 
-    own_files = job.destination.files_named(hour_folder("Actions", RECENT), "bucket-07")
+    own_files = job.destination.bucket_folders(hour_folder("Actions", RECENT), 7)
     bucket = job.destination.read("bucket int", own_files)
     assert [row.record.bucket for row in bucket.collect()] == [7, 7, 7]
     assert len(bucket.inputFiles()) == sum(row.bucket == 7 for row in [*first.values(), second])
 
 
+def test_an_hour_without_bucket_files_is_sorted_by_bucket(spark, new_job):
+    job = new_job(log_of(spark, ads=[ad_line("BeaconView", 37 * user) for user in range(200)]), route_ads=True)
+    job.run(NOW)
+    [path] = files_in(job.destination)
+    buckets = pq.read_table(local_path(job.destination) / path)["bucket"].to_pylist()
+    assert buckets == sorted(37 * user % 64 for user in range(200))
+
+
+def test_with_write_folders_no_file_is_renamed_across_slices_runs_and_a_crash(spark, new_job):
+    log = log_of(spark, a=[event()] * 40)
+    job = new_job(log.where("msg_offset < 10"), write_folders=True, slice_offsets=15, audit_minutes=0)
+    store = job.destination
+    with session_setting(spark, "spark.sql.files.maxRecordsPerFile", 1):
+        with patch.object(store.files, "rename", wraps=store.files.rename) as rename:
+            job.run(NOW)
+            with pytest.raises(Crash), crash_at_rename(store, 4):
+                replace(job, log=LogTable(log)).run(NOW)
+            job.recover()
+    assert (held(store), len(files_in(store))) == ([("a", offset) for offset in range(40)], 40)
+    assert {row.folder for row in landed(store).collect()} == {hour_folder("a", RECENT)}
+    assert rename.call_count == 8 and not any(call.args[0].endswith("parquet") for call in rename.call_args_list)
+
+
+@pytest.mark.parametrize("subfolders", [False, True])
 @pytest.mark.parametrize("file_format", [avro_files(), text_files(), SequenceFiles()], ids=lambda kind: kind.ending)
-def test_routed_records_land_unchanged_in_any_file_format(spark, new_job, file_format):
+def test_routed_records_land_unchanged_in_any_file_format(spark, new_job, file_format, subfolders):
     line = ad_line("AdClick", cookies="c")
-    job = new_job(log_of(spark, ads=[line]), file_format=file_format, route_ads=True)
+    job = new_job(log_of(spark, ads=[line]), CATALOG, file_format, subfolders, route_ads=True, bucket_files=subfolders)
     job.run(NOW)
     rows = job.destination.read("record_text string").collect()
+    assert {f"{row.folder}/{row.file_name}" for row in rows} == set(files_in(job.destination))
+    assert hour_folder("Cookies", RECENT) in {row.folder for row in rows}
     written = sorted((row.folder.partition("/")[0], row.record.record_text) for row in rows)
     assert written == [("Clicks", line), ("Cookies", line), ("impression_draft", line)]
 
