@@ -15,6 +15,7 @@ from logwharf.settings import Settings
 from logwharf.sources.broker import Broker
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.history import RunHistory
+from logwharf.sources.log_files import IndexedLog
 from logwharf.sources.message_log import MessageLog
 from logwharf.sources.store import Store
 from logwharf.sources.tables import TABLE_COLUMNS, Tables
@@ -57,7 +58,8 @@ class Installation:
 
     @property
     def log(self) -> MessageLog:
-        return self.broker or self.tables.log_table
+        """The broker, or else the table ``log_messages`` with its offset index in the state folder."""
+        return self.broker or IndexedLog(self.spark, self.tables.path("log_messages"), self.state("log_index"))
 
     @property
     def publisher(self) -> AuditPublisher:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from logwharf.frames import aggregate, broadcast_if_small, collect_small, lookup_table, pinned, union_all, with_columns
 from logwharf.functions.messages import PARTITION
 from logwharf.operators.pull_limits import open_file_stops, window_stops
-from logwharf.sources.message_log import MessageLog
+from logwharf.sources.message_log import MessageLog, SegmentedLog
 
 FIRST_SLICE_OFFSETS = 2**20
 # Some hundred gigabytes of usual messages, which keep a large cluster busy and fit in its cache.
@@ -24,9 +24,10 @@ _Ranges = dict[tuple[str, int], range]
 class Pull:
     """Planned ranges, handed out in slices of a bounded number of offsets.
 
-    A slice takes the same share of every range, rounded up, so a hot partition keeps pace with the others. Slices
-    begin at ``first_size`` offsets and grow fourfold up to ``max_size``, so a search for a stop reads at most a few
-    times what lies before it. After each slice the caller reports with ``advance``.
+    A slice takes the same share of every range, rounded up, so a hot partition keeps pace with the others. In a
+    ``SegmentedLog`` it takes them only as far as the oldest files reach, so that a file is read about once however
+    much the backlogs differ. Slices begin at ``first_size`` offsets and grow fourfold up to ``max_size``, so a search
+    for a stop reads at most a few times what lies before it. After each slice the caller reports with ``advance``.
     """
 
     def __init__(
@@ -39,12 +40,15 @@ class Pull:
         planned = _by_partition(ranges.where("start_offset < end_offset"), "start_offset", "end_offset")
         self._open: _Ranges = {partition: range(*bounds) for partition, bounds in planned.items()}
         self._stopped: _Ranges = {}
+        self._front: _Ranges = {}
         self._slice: _Ranges = {}
 
     def __iter__(self) -> Iterator[tuple[DataFrame, list[str]]]:
         """The messages of each slice, and their topics."""
-        while backlog := sum(map(len, self._open.values())):
-            self._slice = {key: left[: -(-len(left) * self._size // backlog)] for key, left in self._open.items()}
+        while self._open:
+            self._front = self._oldest_part() or self._open
+            backlog = _offsets_in(self._front)
+            self._slice = {key: left[: -(-len(left) * self._size // backlog)] for key, left in self._front.items()}
             yield self._read(self._slice), _topics(self._slice)
             self._size = min(_GROWTH * self._size, self._max_size)
 
@@ -55,14 +59,14 @@ class Pull:
         and the partition stops where it is.
         """
         reached = _by_partition(progress, "next_offset", "stopped")
-        next_messages = self._first_messages({key: left for key, left in self._open.items() if key not in reached})
+        next_messages = self._first_messages({key: left for key, left in self._front.items() if key not in reached})
         for partition, taken in self._slice.items():
             end = self._open.pop(partition).stop
             if partition in reached:
                 next_offset, stops = reached[partition]
                 start = next_offset if stops else taken.stop
             else:
-                [next_message] = next_messages.get(partition, [end])
+                [next_message] = next_messages.get(partition, [self._front[partition].stop])
                 stops = next_message in taken
                 start = taken.start if stops else next_message
             if start < end:
@@ -72,6 +76,12 @@ class Pull:
         """The ranges that are left, if any."""
         return self._table(left) if (left := self._open | self._stopped) else None
 
+    def _oldest_part(self) -> _Ranges:
+        if _offsets_in(self._open) <= self._size or not isinstance(self._log, SegmentedLog):
+            return {}
+        ends = self._log.oldest_part(self._table(self._open), _topics(self._open), self._size)
+        return {key: range(self._open[key].start, end) for key, [end] in _by_partition(ends, "end_offset").items()}
+
     def _first_messages(self, ranges: _Ranges) -> dict[tuple[str, int], tuple]:
         if not ranges:
             return {}
@@ -90,6 +100,10 @@ def _by_partition(frame: DataFrame, *columns: str) -> dict[tuple[str, int], tupl
     return {row[:2]: row[2:] for row in collect_small(frame.select(*PARTITION, *columns), "partitions")}
 
 
+def _offsets_in(ranges: _Ranges) -> int:
+    return sum(map(len, ranges.values()))
+
+
 def _topics(ranges: _Ranges) -> list[str]:
     return sorted({topic for topic, _ in ranges})
 

@@ -28,7 +28,7 @@ from logwharf.plans.common import MAX_AGE_HOURS, NOW, committed, landed
 from logwharf.sources.catalog import AD_TSV, AVRO, AVRO_JSON, JSON, Catalog
 from logwharf.sources.count_files import entries, parse_count_files
 from logwharf.sources.history import RunHistory
-from logwharf.sources.message_log import LogTable
+from logwharf.sources.log_files import IndexedLog
 from logwharf.sources.staging import changing
 from logwharf.sources.store import FILE_PATH, ORIGIN, Store
 from logwharf.sources.tables import TABLE_COLUMNS, Tables
@@ -48,11 +48,12 @@ def new_installation(
     inherited: DataFrame | None = None,
     log: str = "log_messages",
 ) -> IngestJob:
-    """An ingest job on one of the tables' logs with an empty store and history in the shared folder."""
+    """An ingest job on one of the tables' logs with an empty store, index and history in the shared folder."""
     workspace = Workspace.scratch(tables.spark, "ingest")
     history = RunHistory(tables.spark, workspace.path("history"), inherited, workspace.remove)
     publisher = AuditPublisher(tables.spark, workspace.path("audit"))
-    messages, store = LogTable(tables.read(log)), Store.inside(workspace, write_folders=True)
+    messages = IndexedLog(tables.spark, tables.path(log), workspace.path("log_index"))
+    store = Store.inside(workspace, write_folders=True)
     return IngestJob(messages, catalog, store, history, settings, publisher=publisher)
 
 

@@ -62,3 +62,8 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
     """For a block that opens many paths. Spark lists them with one task each, where one task per core does."""
     cores = spark.sparkContext.defaultParallelism
     return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
+def small_writing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """For a block that writes many folders. Each costs a file however few its bytes, so small tasks are not merged."""
+    return session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k", unless_set=True)

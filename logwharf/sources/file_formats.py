@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from logwharf.frames import lookup_table
 from logwharf.functions.paths import BUCKET_COLUMN, outer_folder, path_below, unescaped
 from logwharf.functions.text import byte_slice
-from logwharf.session import session_setting
+from logwharf.session import small_writing_tasks
 from logwharf.sources.filesystem import file_system
 
 _FOLDER_COLUMN = "_folder"
@@ -113,8 +113,7 @@ class FileFormat:
         ordered = rows.sortWithinPartitions("folder", *bucket, *order) if order else rows
         placed = ordered.selectExpr(*(f"{column} AS {name}" for name, column in directories.items()), "record.*")
         writer = placed.write.partitionBy(*directories).options(**_TASKS_COMMIT)
-        # A folder costs a file however few its bytes, so writing tasks are not merged just for being small.
-        with session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k", unless_set=True):
+        with small_writing_tasks(spark):
             writer.format(self.source).options(**file_system(spark, path).write_options, **options).save(path)
 
     def _write_options(self, rows: DataFrame) -> Mapping[str, str]:

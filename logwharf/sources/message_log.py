@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import pairwise
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, Row
 
-from logwharf.frames import aggregate, collect_small, pinned
+from logwharf.frames import aggregate, collect_small, pinned, with_columns
 from logwharf.functions.clock import HOUR_MS, floor_to
 from logwharf.functions.messages import APPENDED_MS, PARTITION
 from logwharf.functions.sql import one_of
 
-_MAX_SPANS = 6
+MESSAGE_COLUMNS = """topic string, partition_id bigint, msg_offset bigint, leader_id bigint, msg_key binary,
+    payload binary, checksum bigint, appended_at timestamp"""
+
+_MAX_CONDITIONS = 6
 
 
 class MessageLog(Protocol):
@@ -26,50 +29,81 @@ class MessageLog(Protocol):
         """The topics' messages from each partition's ``start_offset`` up to, not including, its ``end_offset``."""
 
 
+@runtime_checkable
+class SegmentedLog(MessageLog, Protocol):
+    """A log whose partitions are stored together, so that it is cheapest to read in the order of its storage."""
+
+    def oldest_part(self, ranges: DataFrame, topics: Sequence[str], offsets: int) -> DataFrame:
+        """For some of the ranges an earlier ``end_offset``, up to which about so many offsets are stored together."""
+
+
+def offset_spans(messages: DataFrame, *keys: str) -> DataFrame:
+    """The offsets from ``earliest`` up to ``latest`` that each partition received in each hour, by any further keys."""
+    return aggregate(
+        messages,
+        [*keys, *PARTITION, f"{floor_to(APPENDED_MS, HOUR_MS)} AS hour_ms"],
+        earliest="min(msg_offset)",
+        latest="max(msg_offset) + 1",
+        messages="count(*)",
+        arrived_ms=f"min({APPENDED_MS})",
+    )
+
+
 class LogTable:
-    """A log that is kept as a table.
+    """A log that is any DataFrame.
 
-    Offsets cannot prune files that mix partitions, but the broker's clock can. So the narrow scan that finds
+    Offsets cannot prune storage that mixes partitions, but the broker's clock can. So the narrow scan that finds
     the bounds also notes which offsets arrived in which hour, and a read asks the table only for the hours
     that hold planned offsets. An incremental run thus skips the payloads that earlier runs have consumed.
     """
 
     def __init__(self, messages: DataFrame):
         self.messages = messages
-        self._indexed_topics: frozenset[str] = frozenset()
-        self._index: DataFrame | None = None
+        self._known_topics: frozenset[str] = frozenset()
+        self._known_spans: DataFrame | None = None
 
     def bounds(self, topics: Sequence[str]) -> DataFrame:
         """Each partition's bounds, and the number of its ``messages``."""
-        self._index = None
+        self._known_spans = None
         measures = {"earliest": "min(earliest)", "latest": "max(latest)", "messages": "sum(messages)"}
-        return aggregate(self._hours(topics), PARTITION, **measures)
+        return aggregate(self.spans(topics), PARTITION, **measures)
 
     def read(self, ranges: DataFrame, topics: Sequence[str]) -> DataFrame:
         ranges = ranges.selectExpr(*PARTITION, "start_offset", "end_offset")
-        overlaps = "greatest(earliest, start_offset) < least(latest, end_offset)"
-        hours = self._hours(topics).join(ranges, list(PARTITION)).where(overlaps)
-        spans = collect_small(aggregate(hours, PARTITION, first="min(hour_ms)", last="max(hour_ms)"), "partitions")
-        planned = self.messages.where(_within(spans)).join(ranges, list(PARTITION))
+        wanted = self._overlapping(ranges, topics)
+        hours = {"first": "min(hour_ms)", "last": "max(hour_ms)"}
+        reaches = collect_small(aggregate(wanted, PARTITION, **hours, low="min(low)", high="max(high)"), "partitions")
+        planned = self._holding(wanted).where(_within(reaches)).join(ranges, list(PARTITION))
         return planned.where("msg_offset >= start_offset AND msg_offset < end_offset")
 
-    def _hours(self, topics: Sequence[str]) -> DataFrame:
-        """The offsets that each partition received in each hour, as of the last time bounds were asked for."""
-        if self._index is None or not self._indexed_topics.issuperset(topics):
-            wanted, hour = self.messages.where(one_of("topic", topics)), f"{floor_to(APPENDED_MS, HOUR_MS)} AS hour_ms"
-            measures = {"earliest": "min(msg_offset)", "latest": "max(msg_offset) + 1", "messages": "count(*)"}
-            hours = aggregate(wanted, [*PARTITION, hour], **measures)
-            self._index, self._indexed_topics = pinned(hours), frozenset(topics)
-        return self._index.where(one_of("topic", topics))
-
-
-def _within(spans: Sequence[Row]) -> str:
-    """SQL for the partitions' spans of hours. Those that begin most alike share one, so that the filter stays short."""
-    spans, conditions = sorted(spans, key=lambda span: span.first), []
-    jumps = {at: after.first - before.first for at, (before, after) in enumerate(pairwise(spans), 1)}
-    cuts = sorted(filter(jumps.get, jumps), key=jumps.get, reverse=True)[: _MAX_SPANS - 1]
-    for group in (spans[start:stop] for start, stop in pairwise(sorted({0, *cuts, len(spans)}))):
-        first, end = min(span.first for span in group), max(span.last for span in group) + HOUR_MS
+    def spans(self, topics: Sequence[str]) -> DataFrame:
+        """The topics' ``offset_spans``, as of the last time bounds were asked for."""
+        if self._known_spans is None or not self._known_topics.issuperset(topics):
+            self._known_spans, self._known_topics = pinned(self._find_spans(topics)), frozenset(topics)
+        return self._known_spans.where(one_of("topic", topics))
+
+    def _find_spans(self, topics: Sequence[str]) -> DataFrame:
+        return offset_spans(self.messages.where(one_of("topic", topics)))
+
+    def _overlapping(self, ranges: DataFrame, topics: Sequence[str]) -> DataFrame:
+        """The spans that share the offsets from ``low`` up to ``high`` with their partition's range."""
+        paired = self.spans(topics).join(ranges, list(PARTITION))
+        shared = with_columns(paired, low="greatest(earliest, start_offset)", high="least(latest, end_offset)")
+        return shared.where("low < high")
+
+    def _holding(self, spans: DataFrame) -> DataFrame:
+        """A part of the log that has all messages of the spans."""
+        return self.messages
+
+
+def _within(reaches: Sequence[Row]) -> str:
+    """SQL for the partitions' hours and offsets. Those that begin most alike share a condition, to keep it short."""
+    reaches, conditions = sorted(reaches, key=lambda reach: reach.first), []
+    jumps = {at: after.first - before.first for at, (before, after) in enumerate(pairwise(reaches), 1)}
+    cuts = sorted(filter(jumps.get, jumps), key=jumps.get, reverse=True)[: _MAX_CONDITIONS - 1]
+    for group in (reaches[start:stop] for start, stop in pairwise(sorted({0, *cuts, len(reaches)}))):
+        first, end = min(one.first for one in group), max(one.last for one in group) + HOUR_MS
         in_hours = f"appended_at >= timestamp_millis({first}) AND appended_at < timestamp_millis({end})"
-        conditions.append(f"{one_of('topic', sorted({span.topic for span in group}))} AND {in_hours}")
+        in_offsets = f"msg_offset BETWEEN {min(one.low for one in group)}L AND {max(one.high for one in group) - 1}L"
+        conditions.append(f"{one_of('topic', sorted({one.topic for one in group}))} AND {in_hours} AND {in_offsets}")
     return " OR ".join(conditions) or "FALSE"

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.filesystem import file_system
-from logwharf.sources.message_log import LogTable
+from logwharf.sources.log_files import LogFiles
+from logwharf.sources.message_log import MESSAGE_COLUMNS
 from logwharf.sources.registry import REGISTRATION_COLUMNS, SchemaRegistry
 
 # Every field that a version of the activity topics' records has in the snapshot of the store.
@@ -17,11 +18,8 @@ ACTIVITY_FIELDS = """
     page string, entity struct<kind: string, id: string>, tags array<string>, attrs map<string, string>,
     duration_ms bigint, locale string"""
 
-_MESSAGE_COLUMNS = """topic string, partition_id bigint, msg_offset bigint, leader_id bigint, msg_key binary,
-    payload binary, checksum bigint, appended_at timestamp"""
-
 TABLE_COLUMNS = {
-    "log_messages": _MESSAGE_COLUMNS,
+    "log_messages": MESSAGE_COLUMNS,
     "topic_settings": """topic string, payload_format string, time_field string, time_format string,
         max_rows bigint, move_to_latest boolean, ignore_source boolean, partition_minutes int, time_zone string,
         retention_days int, file_count int, time_pattern string""",
@@ -36,7 +34,7 @@ TABLE_COLUMNS = {
     "store_files": "file_path string, size_bytes bigint, modified_at timestamp",
     "landed_records": f"file_path string, file_modified_at timestamp, schema_id string, {ACTIVITY_FIELDS}",
     "spool_lines": "file_name string, line_no bigint, line_text string",
-    "evolving_messages": _MESSAGE_COLUMNS,
+    "evolving_messages": MESSAGE_COLUMNS,
     "evolving_schemas": REGISTRATION_COLUMNS,
 }
 
@@ -69,9 +67,9 @@ class Tables:
         return self.read("log_messages")
 
     @cached_property
-    def log_table(self) -> LogTable:
+    def log_table(self) -> LogFiles:
         """The log for reading by offset ranges."""
-        return LogTable(self.log)
+        return LogFiles(self.spark, self.path("log_messages"))
 
     @cached_property
     def registry(self) -> SchemaRegistry:

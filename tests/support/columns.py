@@ -89,6 +89,8 @@ RESULT_COLUMNS = {
     "late_arrival_merge": """topic string, day date, guid string, outcome string, late_copies bigint, event_ms bigint,
         duration_ms bigint""",
     "log_file_bulk_load": "partition_id bigint, msg_offset bigint, payload_text string, checksum bigint",
+    "log_offset_index": """topic string, partition_id bigint, slice_no int, start_offset bigint, end_offset bigint,
+        segments bigint, new_segments bigint, messages bigint, payload_bytes bigint""",
     "merged_layer_view": "topic string, day date, from_daily bigint, from_hourly bigint, events bigint, members bigint",
     "message_quarantine": """topic string, partition_id bigint, msg_offset bigint, reason string, payload_bytes bigint,
         detail string""",

@@ -96,11 +96,42 @@ def ingest_restart_after_crash(model):
         yield *partition, good, good, len(read) - good, messages[-1].msg_offset + 1, 0
 
 
+def _oldest_hours(partitions, got_to, size):
+    """How many offsets each partition has left in all, if that fits the size, and else in the first hours that do."""
+    left = {partition: partitions[partition][-1].msg_offset + 1 - at for partition, at in got_to.items()}
+    if sum(left.values()) <= size:
+        return left
+    spans = [
+        (hour, partition, range(max(own[0].msg_offset, at), own[-1].msg_offset + 1))
+        for partition, at in got_to.items()
+        for hour, own in grouped(partitions[partition], lambda m: m.appended_ms // HOUR).items()
+        if own[-1].msg_offset >= at
+    ]
+    taken = Counter()
+    for _, in_hour in sorted(grouped(spans, lambda span: span[0]).items()):
+        size -= sum(len(offsets) for *_, offsets in in_hour)
+        if size >= 0 or not taken:
+            taken |= {partition: offsets.stop - got_to[partition] for _, partition, offsets in in_hour}
+    return taken
+
+
+def log_offset_index(model):
+    for partition, messages in model.partitions.items():
+        earliest, latest = messages[0].msg_offset, messages[-1].msg_offset + 1
+        segments, width = grouped(messages, lambda m: m.appended_ms // HOUR * HOUR), -(-(latest - earliest) // 10)
+        for slice_no, start in enumerate(range(earliest, latest, width)):
+            end = min(start + width, latest)
+            met = [hour for hour, own in segments.items() if own[0].msg_offset < end and own[-1].msg_offset >= start]
+            read = [len(m.payload) for m in messages if start <= m.msg_offset < end]
+            new = sum(hour >= NOW_MS - 24 * HOUR for hour in met)
+            yield *partition, slice_no, start, end, len(met), new, len(read), sum(read)
+
+
 def time_boxed_pull(model):
     partitions = model.known_partitions
     got_to = {partition: model.start(partition, topic_limits=False) for partition in partitions}
     for slice_size in (64, 256):
-        left = {partition: partitions[partition][-1].msg_offset + 1 - at for partition, at in got_to.items()}
+        left = _oldest_hours(partitions, got_to, slice_size)
         for partition in filter(left.get, left):
             following = next(m.msg_offset for m in partitions[partition] if m.msg_offset >= got_to[partition])
             share = min(left[partition], math.ceil(Fraction(left[partition] * slice_size, sum(left.values()))))

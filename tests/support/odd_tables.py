@@ -523,12 +523,16 @@ def all_rows():
 def write_tables(folder, tables):
     """Write tables, each given as tuples in column order or as dictionaries, and return the folder's path."""
     for name, rows in tables.items():
-        schema = to_arrow_schema(StructType.fromDDL(COLUMNS[name]))
-        named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(named, schema), f"{folder}/{name}.parquet")
+        write_rows(f"{folder}/{name}.parquet", rows, COLUMNS[name])
     return str(folder)
 
 
+def write_rows(path, rows, columns):
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(named, schema), path)
+
+
 def log_of(spark, **payloads_by_topic):
     """A log with one partition per topic, in which the payloads have the offsets 0, 1, 2 and so on."""
     rows = [message(topic, 0, *entry) for topic, payloads in payloads_by_topic.items() for entry in enumerate(payloads)]
