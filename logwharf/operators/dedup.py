@@ -41,6 +41,11 @@ class RecordKey:
         presence = [f"{self._field(path)} IS NULL" for path in enclosing if self.nested_nulls_differ]
         return [*map(self._field, paths), *presence]
 
+    @property
+    def as_struct(self) -> str:
+        """The key as one value, on which nulls join with nulls."""
+        return f"struct({', '.join(_numbered(self.parts))})"
+
     @property
     def is_keyless(self) -> str:
         """SQL for whether a record is exempt from deduplication."""
@@ -84,10 +89,9 @@ def _scatter(rows: DataFrame) -> str:
 
 def without_known_keys(rows: DataFrame, known: DataFrame, key: RecordKey) -> DataFrame:
     """The rows whose key is not yet in their folder. Copies among the rows themselves are not looked for."""
-    fingerprint = f"struct({', '.join(_numbered(key.parts))})"
     keyed = f"NOT {key.is_keyless}"
-    seen = known.where(keyed).selectExpr("folder", f"{fingerprint} AS record_key")
-    new = with_columns(rows.where(keyed), record_key=fingerprint).join(seen, ["record_key", "folder"], "left_anti")
+    seen = known.where(keyed).selectExpr("folder", f"{key.as_struct} AS record_key")
+    new = with_columns(rows.where(keyed), record_key=key.as_struct).join(seen, ["record_key", "folder"], "left_anti")
     return new.drop("record_key").unionByName(rows.where(key.is_keyless))
 
 

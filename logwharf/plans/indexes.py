@@ -9,12 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from logwharf.frames import aggregate, broadcast_if_small, distinct_values, union_all, with_columns
 from logwharf.functions.clock import DAY_MS, HOUR_MS, epoch_ms, floor_to
 from logwharf.functions.messages import APPENDED_MS, PARTITION, PAYLOAD_BYTES
-from logwharf.plans.common import NOW
+from logwharf.functions.paths import DAILY, leading_segments
+from logwharf.functions.text import lower_hex
+from logwharf.operators.day_folders import IS_DAILY, IS_HOURLY
+from logwharf.operators.layers import current_records
+from logwharf.plans.common import GUID_KEY, NOW, stored_records
 from logwharf.session import concurrently, small_writing_tasks
 from logwharf.sources.filesystem import file_system
+from logwharf.sources.key_index import KeyIndex
 from logwharf.sources.log_files import IndexedLog
+from logwharf.sources.snapshot import restore_day_folders
+from logwharf.sources.store import Store
 from logwharf.sources.tables import Tables
-from logwharf.sources.workspace import Workspace
+from logwharf.sources.workspace import Workspace, materialize
 
 _SLICES = 10
 
@@ -61,3 +68,24 @@ def _tenths(bounds: DataFrame) -> DataFrame:
     starts = sized.selectExpr("*", "posexplode(sequence(earliest, latest - 1, width)) AS (slice_no, start_offset)")
     end_offset = "start_offset + least(width, latest - start_offset) AS end_offset"
     return starts.selectExpr(*PARTITION, "slice_no", "start_offset", end_offset)
+
+
+def daily_key_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the guids of a copy of the daily folders, and look up those of the hourly records that still wait.
+
+    One row per topic and waiting guid: the days that hold it, and how many days the index alone could not rule out.
+    """
+    stored, store = stored_records(Tables(spark, folder)), Store.scratch(spark)
+    restore_day_folders(stored.where(IS_DAILY), store)
+    hourly = current_records(stored).where(f"{IS_HOURLY} AND header.guid IS NOT NULL")
+    waiting = materialize(aggregate(hourly, ["topic", "header.guid AS guid"], waiting="count(*)"))
+
+    index = KeyIndex(store, GUID_KEY, "header struct<guid: binary>")
+    wanted = waiting.selectExpr("topic AS folder", "struct(struct(guid) AS header) AS record")
+    found = index.look_up(wanted, [day.path for day in store.day_folders(DAILY)], leading_segments("folder", 1))
+    event = ["scope AS topic", "record_key.key_0 AS guid"]
+    days = "sort_array(collect_set(replace(right(folder, 10), '/', '-')))"
+    held = aggregate(found.held, event, held="count(*)", held_days=days)
+    candidates = aggregate(found.candidates, event, candidate_days="int(count(DISTINCT folder))")
+    report = waiting.join(held, ["topic", "guid"], "left").join(candidates, ["topic", "guid"], "left").fillna(0)
+    return with_columns(report, guid=lower_hex("guid"), held_days="coalesce(held_days, array())")

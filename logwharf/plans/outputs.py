@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logwharf.formats.ad_tsv import user_bucket
@@ -13,6 +15,7 @@ from logwharf.functions.paths import escaped_name, segment
 from logwharf.functions.sql import one_of, struct_of
 from logwharf.functions.text import lower_hex
 from logwharf.jobs.export import export_avro_topics, export_in_schema, export_routed
+from logwharf.jobs.user_tables import UserTables
 from logwharf.operators.ad_tables import USER_TABLES, bucket_fill, file_manifest
 from logwharf.operators.conversion import field_or_null
 from logwharf.operators.partitioning import count_by_wall_clock, with_record_fields
@@ -25,6 +28,7 @@ from logwharf.sources.snapshot import with_record
 from logwharf.sources.staging import write_folders
 from logwharf.sources.store import Store
 from logwharf.sources.tables import Tables
+from logwharf.sources.workspace import Workspace
 
 EVENT_RULES = (
     Rule("errors", "ts IS NULL OR user_id IS NULL"),
@@ -73,6 +77,17 @@ def user_bucketed_tables(spark: SparkSession, folder: str) -> DataFrame:
     return bucket_fill(store.read("user_id bigint").selectExpr(*place, "record.user_id"))
 
 
+def action_cookie_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish Actions and Cookies as named tables, and give each action the cookies that its user had at that time."""
+    published = UserTables(spark, Workspace.scratch(spark, "user-tables").root, f"ad_{uuid.uuid4().hex}_")
+    published.publish(ad_outputs(Tables(spark, folder)), ["Actions", "Cookies"])
+    return published.actions_with_cookies().selectExpr(
+        *POSITION,
+        *("user_id", "bucket", "event", "event_ms AS action_ms", "day", "hour"),
+        *("match.event_ms AS cookie_ms", "match.cookies", "match.modified_cookies", "matches AS cookie_records"),
+    )
+
+
 def sequence_file_sink(spark: SparkSession, folder: str, delimiter: str = "", codec: str = "none") -> DataFrame:
     """Write the good ad records as sequence files, a folder per topic, and read the pairs back."""
     tables, store = Tables(spark, folder), Store.scratch(spark, SequenceFiles(delimiter, codec))

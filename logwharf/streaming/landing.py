@@ -12,6 +12,7 @@ from logwharf.frames import distinct_values
 from logwharf.jobs.ingest import IngestSettings
 from logwharf.operators.dedup import RecordKey, deduplicate, without_known_keys
 from logwharf.sources.catalog import Catalog
+from logwharf.sources.key_index import KeyIndex
 from logwharf.sources.staging import Staging
 from logwharf.streaming.sinks import StoreSink
 
@@ -41,14 +42,17 @@ def start_landing(
 def start_daily_upsert(rows: DataFrame, sink: StoreSink, key: RecordKey) -> StreamingQuery:
     """Keep one record per key in each folder of a stream of ``folder`` and ``record``, however late copies come.
 
-    The folders themselves are the state. A batch reads just the key fields of its own folders and appends
-    the records that are new, so nothing is rewritten and no watermark has to give up on a key.
+    The folders themselves are the state. A batch looks its keys up in their index, opens only the files that have
+    some, and appends the records that are new. So nothing is rewritten and no watermark has to give up on a key.
     """
+    if not key.fields:
+        raise ValueError("an upsert needs a key")
+    index = KeyIndex(sink.store, key, rows.schema["record"].dataType)
 
     def write_batch(batch: DataFrame, staging: Staging, number: int) -> None:
         distinct = deduplicate(batch, key).persist()
         try:
-            known = sink.store.read(batch.schema["record"].dataType, distinct_values(distinct, "folder"))
+            known = index.look_up(distinct, distinct_values(distinct, "folder")).held
             staging.write(without_known_keys(distinct, known, key))
             staging.seal()
         finally:

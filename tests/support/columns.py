@@ -1,6 +1,9 @@
 """The names and types of the columns that each query promises."""
 
 RESULT_COLUMNS = {
+    "action_cookie_join": """topic string, partition_id bigint, msg_offset bigint, user_id bigint, bucket int,
+        event string, action_ms bigint, day date, hour int, cookie_ms bigint, cookies string, modified_cookies string,
+        cookie_records bigint""",
     "ad_log_decode": """topic string, partition_id bigint, msg_offset bigint, event string, log_format_number int,
         request_id string, user_id bigint, ip string, server_ms bigint, placement_version_id string,
         ad_instance_id string, url string, user_agent string, cookies string, modified_cookies string,
@@ -51,6 +54,8 @@ RESULT_COLUMNS = {
     "custom_rule_routing": "event_id bigint, table_name string, bucket int",
     "daily_compaction_run": """topic string, day date, action string, records_in bigint, records_out bigint,
         repeated_keys bigint""",
+    "daily_key_index": """topic string, guid string, waiting bigint, held bigint, held_days array<string>,
+        candidate_days int""",
     "daily_retention_dry_run": """folder string, folder_level string, retention_days int, files bigint,
         total_bytes bigint""",
     "daily_retention_run": """topic string, layer string, day date, deleted boolean, records_before bigint,

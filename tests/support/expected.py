@@ -115,6 +115,16 @@ def _oldest_hours(partitions, got_to, size):
     return taken
 
 
+def action_cookie_join(model):
+    outputs = [(m, m.record.split("\t"), *output[:2]) for m in model.good("ad_tsv") for output in ad_outputs(m)]
+    by_user = grouped((output for output in outputs if output[2] == "Cookies"), lambda output: int(output[1][3]))
+    for m, fields, _, bucket in (output for output in outputs if output[2] == "Actions"):
+        user, at = int(fields[3]), local(m.event_ms)
+        earlier = [(c.event_ms, c.position, *own[10:12]) for c, own, *_ in by_user[user] if c.event_ms <= m.event_ms]
+        cookie_ms, _, *cookies = max(earlier, default=[None] * 4)
+        yield *m.position, user, bucket, fields[0], m.event_ms, at.date(), at.hour, cookie_ms, *cookies, len(earlier)
+
+
 def log_offset_index(model):
     for partition, messages in model.partitions.items():
         earliest, latest = messages[0].msg_offset, messages[-1].msg_offset + 1

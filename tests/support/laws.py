@@ -122,6 +122,18 @@ def stream_daily_upsert(rows, model):
     _assert_one_of_each([row for row in rows if row[2] is not None], choices, 3)
 
 
+def daily_key_index(rows, model):
+    daily = [record for record in model.stored if record.layer == "daily"]
+    days, held = grouped(daily, lambda r: (r.topic, r.day)), grouped(daily, lambda r: (r.topic, r.guid))
+    compacted_at = {day: max(record.file_modified_at for record in records) for day, records in days.items()}
+    unseen = (r for r in model.hourly if not (at := compacted_at.get((r.topic, r.day))) or r.file_modified_at > at)
+    waiting = Counter((record.topic, record.guid) for record in unseen if record.guid is not None)
+    stated = [(*key, count, len(held[key]), sorted({str(r.day) for r in held[key]})) for key, count in waiting.items()]
+    assert_same_rows([row[:-1] for row in rows], stated)
+    excess, folders = [row[-1] - len(row[-2]) for row in rows], Counter(topic for topic, _ in days)
+    assert min(excess, default=0) >= 0 and sum(excess) <= 10 + 0.01 * sum(folders[row[0]] for row in rows)
+
+
 def approx_daily_distinct_events(rows, model):
     keyed = [(r.topic, period, r.guid) for r in model.hourly if r.guid is not None for period in (str(r.day), "all")]
     groups = grouped(keyed, lambda record: record[:2])
