@@ -11,12 +11,7 @@ from logwharf.functions.sql import identifier
 from logwharf.functions.strict_json import is_json_number, is_json_text, strict_object
 from logwharf.functions.text import integer, utf8_text
 from logwharf.functions.time_text import parsed_ms
-from logwharf.sources.catalog import JSON, Catalog, Topic
-
-# Milliseconds per unit of the numeric time formats. Any other format means text in the pattern below.
-UNIX_FORMATS = {"unix_seconds": 1000, "unix": 1000, "unix_milliseconds": 1}
-# A web server's access log time, such as [04/Nov/2024:09:15:02 -0800].
-ACCESS_LOG_PATTERN = "'['dd/MMM/yyyy:HH:mm:ss Z']'"
+from logwharf.sources.catalog import JSON, UNIX_FORMATS, Catalog, Topic
 
 
 def _time_member(topic: Topic) -> str:
@@ -25,10 +20,11 @@ def _time_member(topic: Topic) -> str:
     return f"coalesce({', '.join(f'CAST({one} AS struct<time: variant, unused: string>)' for one in documents)})"
 
 
-def _stated_ms(topic: Topic) -> str:
-    if topic.time_format in UNIX_FORMATS and not topic.time_pattern:
-        return usable_time("time_number", UNIX_FORMATS[topic.time_format])
-    return parsed_ms("time_text", topic.time_pattern or ACCESS_LOG_PATTERN, topic.time_zone)
+def stated_ms(topic: Topic) -> str:
+    """SQL for the time that a decoded message's time member states, if it is read the topic's way."""
+    if topic.time_reading in UNIX_FORMATS:
+        return usable_time("time_number", UNIX_FORMATS[topic.time_reading])
+    return parsed_ms("time_text", topic.time_reading, topic.time_zone)
 
 
 class JsonDecoder(Decoder):
@@ -46,7 +42,7 @@ class JsonDecoder(Decoder):
         return with_columns(
             with_columns(timed, time_number=number),
             record="named_struct('record_text', text)",
-            stated_ms=self.catalog.per_topic(_stated_ms),
+            stated_ms=self.catalog.per_topic(stated_ms),
             problem="""CASE WHEN text IS NULL THEN 'the payload is not valid UTF-8'
                             WHEN document IS NULL THEN 'the payload is not one JSON object' END""",
         )

@@ -1,44 +1,177 @@
-"""Reading times from text by a pattern, strictly and whatever the session's time zone."""
+"""Reading times from text by a pattern in the letters of Java's SimpleDateFormat, strictly.
+
+A pattern becomes a regular expression and some arithmetic, so neither the session's time zone nor its parser settings
+matter, and no text can make a job fail. Names are English. Letters stand for these fields:
+
+    y year         M, L month       d day of month     D day of year     E weekday's name     u weekday, Monday 1
+    H hour 0-23    k hour 1-24      K hour 0-11        h hour 1-12       a AM or PM           m minute
+    s second       S fraction       Z offset -0800     X, x ISO offset   z, V zone's name     G era, AD only
+
+Other letters must be quoted. All else stands for itself, brackets included, but ``[.SSS]`` is an optional fraction.
+"""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from logwharf.functions.sql import literal
+from logwharf.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, instant_of, minute_text
+from logwharf.functions.sql import first_match, literal
 
-_TOKEN = re.compile(r"'(?:[^']|'')*'|([A-Za-z])\1*|.", re.DOTALL)
+_TOKEN = re.compile(r"'(?:[^']|'')*+'|\[[.,]S+\]|([A-Za-z])\1*|.", re.DOTALL)
+
+# The English names of the months and weekdays. Their first three letters are the short forms.
+_MONTHS = "January February March April May June July August September October November December".split()
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+# The zone names of RFC 822, and UTC, with their hours ahead of UTC.
+_ZONE_HOURS = {
+    **{"UT": 0, "UTC": 0, "GMT": 0},
+    **{"EST": -5, "EDT": -4, "CST": -6, "CDT": -5, "MST": -7, "MDT": -6, "PST": -8, "PDT": -7},
+}
+# The letters that stand for numbers, each with its field and its least and greatest value.
+_NUMBERS = {
+    "y": ("year", 0, 9999),
+    "M": ("month", 1, 12),
+    "L": ("month", 1, 12),
+    "d": ("day", 1, 31),
+    "D": ("day", 1, 366),
+    "u": ("weekday", 1, 7),
+    "H": ("hour", 0, 23),
+    "k": ("hour", 1, 24),
+    "K": ("hour", 0, 11),
+    "h": ("hour", 1, 12),
+    "m": ("minute", 0, 59),
+    "s": ("second", 0, 59),
+}
 # The forms of an offset from UTC by the number of its pattern letters, from one to three.
-_OFFSETS = (r"[+-]\d\d(?:\d\d)?", r"[+-]\d{4}", r"[+-]\d\d:\d\d")
-_NUMBER_LETTERS = "yMLdDHhKkms"
-_ZONE_LETTERS = set("XxZzOV")
+_OFFSETS = (r"[+-]\d\d(?:[0-5]\d)?", r"[+-]\d\d[0-5]\d", r"[+-]\d\d:[0-5]\d")
+_MAX_OFFSET_MS = 18 * HOUR_MS
+_MAX_DIGITS = 9
+
+
+class PatternError(ValueError):
+    """A time pattern is malformed."""
+
+
+class _Part(NamedTuple):
+    """A token: the ``shape`` of its text and, unless it is literal, its ``field`` and the SQL for that one's value."""
+
+    shape: str
+    field: str | None = None
+    letter: str = ""
+    value: str = ""
+    condition: str | None = None
+
+
+def pattern_problem(pattern: str) -> str | None:
+    """What is wrong with a pattern; None if it is well formed."""
+    try:
+        _parts(pattern)
+    except PatternError as error:
+        return str(error)
+    return None
 
 
 def parsed_ms(text: str, pattern: str, zone: str) -> str:
-    """Epoch milliseconds of a text in one of Spark's datetime patterns; null unless it wholly fits and is real.
+    """Epoch milliseconds of a text; null unless it wholly fits the pattern and names a real date, weekday and time.
 
-    A pattern without an offset or zone is read on the clocks of ``zone``. Spark's parser alone would overlook
-    the case of literal letters and accept signs and extra digits in a year.
+    A pattern without an offset or zone is read on the clocks of ``zone``. Fields that it lacks are those of
+    1970-01-01 00:00, and a year of two digits lies in 2000 to 2099. Raises ``PatternError``.
     """
-    tokens = [found[0] for found in _TOKEN.finditer(pattern)]
-    shape = rf"\A{''.join(map(_shape, tokens))}\z"
-    parsed = f"try_to_timestamp({text}, {literal(pattern)})"
-    if not any(token[0] in _ZONE_LETTERS for token in tokens):
-        parsed = f"try_to_timestamp({text} || {literal(f' {zone}')}, {literal(f'{pattern} VV')})"
-    return f"IF({text} RLIKE {literal(shape)}, unix_millis({parsed}), NULL)"
+    parts = _parts(pattern)
+    fields = {part.field: part for part in parts if part.field}
+    values = {"year": "1970", "month": "1", "day": "1"} | {name: part.value for name, part in fields.items()}
+
+    by_year = "day" in fields and fields["day"].letter == "D"
+    date = f"date_add(make_date({values['year']}, {1 if by_year else values['month']}, 1), {values['day']} - 1)"
+    is_real = [f"{'dayofyear' if by_year else 'day'}(date) = {values['day']}"]
+    is_real += [f"month(date) = {values['month']}"] if by_year and "month" in fields else []
+    is_real += [f"weekday(date) + 1 = {values['weekday']}"] if "weekday" in fields else []
 
+    hour = values.get("hour", "0")
+    if "half" in fields and "hour" in fields and fields["hour"].letter in "Kh":
+        hour = f"{hour} + 12 * ({values['half']} - 1)"
+    units = {"minute": MINUTE_MS, "second": 1000, "fraction": 1}
+    clock = [f"({hour}) * {HOUR_MS}", *(f"{values[name]} * {unit}" for name, unit in units.items() if name in fields)]
+    wall_ms = f"(unix_date(date) * {DAY_MS}L + {' + '.join(clock)})"
+    instant = f"{wall_ms} - {_offset_ms(fields['zone'], wall_ms)}" if "zone" in fields else instant_of(wall_ms, zone)
 
-def _shape(token: str) -> str:
-    """A regular expression for the text that one token of a pattern stands for."""
+    shape = literal(rf"\A{''.join(part.shape for part in parts)}\z")
+    groups = literal(" ".join(f"${number}" for number in range(1, len(fields) + 1)))
+    in_range = " AND ".join(part.condition for part in parts if part.condition) or "TRUE"
+    dated = _let("date", date, f"IF({' AND '.join(is_real)}, {instant}, NULL)")
+    read = _let("part", f"split(regexp_replace({text}, {shape}, {groups}), ' ')", f"IF({in_range}, {dated}, NULL)")
+    return f"IF({text} RLIKE {shape}, {read}, NULL)"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _parts(pattern: str) -> list[_Part]:
+    parts, fields = [], []
+    for token in _tokens(pattern):
+        parts.append(_part(token, f"part[{len(fields)}]"))
+        if parts[-1].field in fields:
+            raise PatternError(f"{pattern!r} states its {parts[-1].field} twice")
+        fields += filter(None, [parts[-1].field])
+    if not fields:
+        raise PatternError(f"{pattern!r} has no field of a time")
+    return parts
+
+
+def _tokens(pattern: str) -> Iterator[str]:
+    for found in _TOKEN.finditer(pattern):
+        if found[0] == "'":
+            raise PatternError(f"{pattern!r} has a quote that is not closed")
+        yield found[0]
+
+
+def _part(token: str, text: str) -> _Part:
+    """What a token stands for. ``text`` is SQL for what its group of the regular expression has matched."""
     letter, count = token[0], len(token)
     if letter == "'":
-        return re.escape(token[1:-1].replace("''", "'") or "'")
-    if letter in "[]":
-        return "(?:" if letter == "[" else ")?"
-    if letter == "S":
-        return rf"\d{{1,{count}}}"
-    if letter in _NUMBER_LETTERS and not (letter in "ML" and count > 2):
-        return r"\d+" if count == 1 else rf"\d{{{count}}}"
-    if letter in "XxZ" and count <= len(_OFFSETS):
-        offset = _OFFSETS[1 if letter == "Z" else count - 1]
-        return f"(?:Z|{offset})" if letter == "X" else offset
-    return r"\S+" if letter.isascii() and letter.isalpha() else re.escape(letter)
+        return _Part(re.escape(token[1:-1].replace("''", "'") or "'"))
+    if "S" in token:
+        digits = rf"(\d{{1,{token.count('S')}}})"
+        shape = f"(?:[{token[1]}]{digits})?" if letter == "[" else digits
+        return _Part(shape, "fraction", "S", f"int(rpad({text}, 3, '0'))")
+    if letter in "ML" and count > 2 or letter == "E":
+        field, names = ("weekday", _WEEKDAYS) if letter == "E" else ("month", _MONTHS)
+        return _named(field, letter, [name if count > 3 else name[:3] for name in names], text)
+    if letter == "a":
+        return _named("half", letter, ["AM", "PM"], text)
+    if letter in _NUMBERS and count <= _MAX_DIGITS:
+        field, least, greatest = _NUMBERS[letter]
+        width = f"1,{len(str(greatest))}" if count == 1 else 4 if token == "yyy" else count
+        turned = " + 2000" if token == "yy" else f" % {greatest}" if letter in "kh" else ""
+        within = f"int({text}) BETWEEN {least} AND {greatest}"
+        return _Part(rf"(\d{{{width}}})", field, letter, f"(int({text}){turned})", within)
+    if letter in "Xx" and count <= len(_OFFSETS) or letter == "Z":
+        return _Part(f"({'Z|' * (letter == 'X')}{_OFFSETS[1 if letter == 'Z' else count - 1]})", "zone", letter, text)
+    if letter in "zV":
+        return _Part(rf"((?:GMT)?{_OFFSETS[2]}|{_OFFSETS[1]}|[A-Za-z][A-Za-z_/-]*)", "zone", letter, text)
+    if letter == "G":
+        return _Part("AD")
+    if letter.isascii() and letter.isalpha():
+        raise PatternError(f"{token!r} is not a supported field of a time; quote letters that stand for themselves")
+    return _Part(re.escape(letter))
+
+
+def _named(field: str, letter: str, names: Sequence[str], text: str) -> _Part:
+    return _Part(f"({'|'.join(names)})", field, letter, f"find_in_set({text}, {literal(','.join(names))})")
+
+
+def _offset_ms(zone: _Part, wall_ms: str) -> str:
+    """How far the stated clock is ahead of UTC; null if no clock is."""
+    text = zone.value
+    digits = f"rpad(translate({text}, 'GMTZ+-:', ''), 4, '0')"
+    size = f"int(left({digits}, 2)) * {HOUR_MS} + int(right({digits}, 2)) * {MINUTE_MS}"
+    numeric = _let("size", size, f"IF(size > {_MAX_OFFSET_MS}, NULL, IF(contains({text}, '-'), -size, size))")
+    if zone.letter not in "zV":
+        return numeric
+    fixed = [(f"{text} = '{name}'", str(hours * HOUR_MS)) for name, hours in _ZONE_HOURS.items()]
+    minute = f"try_to_timestamp({minute_text(wall_ms)} || ' ' || {text}, 'yyyy-MM-dd HH:mm z')"
+    regional = f"{wall_ms} - pmod({wall_ms}, {MINUTE_MS}) - unix_millis({minute})"
+    return first_match([(rf"{text} RLIKE r'\d'", numeric), *fixed], regional)

@@ -12,10 +12,16 @@ from pyspark.sql import DataFrame
 from logwharf.frames import collect_small
 from logwharf.functions.clock import DEFAULT_ZONE
 from logwharf.functions.sql import first_match, literal, one_of
+from logwharf.functions.time_text import pattern_problem
 from logwharf.sources.registry import SchemaRegistry
 
 AD_TSV, JSON, AVRO, AVRO_JSON = PAYLOAD_FORMATS = ("ad_tsv", "json", "avro", "avro_json")
 
+# Milliseconds per unit of the numeric time formats. Any other format means text in the pattern below.
+UNIX_FORMATS = {"unix_seconds": 1000, "unix": 1000, "unix_milliseconds": 1}
+# A web server's access log time, such as [04/Nov/2024:09:15:02 -0800].
+ACCESS_LOG_PATTERN = "[dd/MMM/yyyy:HH:mm:ss Z]"
+
 
 def _is_zone(name: str) -> bool:
     try:
@@ -60,6 +66,16 @@ class Topic:
         usable = {name: value for name, value in given.items() if name not in _USABLE or _USABLE[name](value)}
         return cls(**usable | {"name": row["topic"]})
 
+    @property
+    def time_reading(self) -> str:
+        """How a JSON topic states its times: one of the ``UNIX_FORMATS``, or a pattern."""
+        return self.time_pattern or (self.time_format if self.time_format in UNIX_FORMATS else ACCESS_LOG_PATTERN)
+
+    @property
+    def time_problem(self) -> str | None:
+        """What is wrong with the topic's time pattern, if anything."""
+        return None if self.time_reading in UNIX_FORMATS else pattern_problem(self.time_reading)
+
 
 class Catalog:
     """Topic settings and schemas. They decide which plan a job runs, so they are held in memory."""
@@ -93,8 +109,14 @@ class Catalog:
 
     @property
     def known_topics(self) -> list[str]:
-        """The topics that a built-in decoder can read: they have its format and, if it is an Avro one, a schema."""
-        return [topic.name for topic in self.topics if self._is_known(topic)]
+        """The topics that a built-in decoder can read: they have its format, and the schema or pattern for that."""
+        unreadable = self.time_problems
+        return [topic.name for topic in self.topics if self._is_known(topic) and topic.name not in unreadable]
+
+    @property
+    def time_problems(self) -> dict[str, str]:
+        """The JSON topics whose time pattern is malformed, each with what is wrong."""
+        return {topic.name: problem for topic in self.of_formats(JSON).topics if (problem := topic.time_problem)}
 
     def _is_known(self, topic: Topic) -> bool:
         if topic.payload_format in (AVRO, AVRO_JSON):
