@@ -41,6 +41,11 @@ def day_folder(name: str, layer: str, day: str) -> str:
     return f"concat({name}, {literal(f'/{layer}/')}, replace(string({day}), '-', '/'))"
 
 
+def in_layer(folder: str, layer: str) -> str:
+    """The folder, in a layer, of the topic and day that a day folder or a folder within one has."""
+    return f"concat({leading_segments(folder, 1)}, {literal(f'/{layer}/')}, right({leading_segments(folder, 5)}, 10))"
+
+
 def leading_segments(path: str, count: int | str) -> str:
     """The first segments of a path, joined by slashes."""
     return f"substring_index({path}, '/', {count})"

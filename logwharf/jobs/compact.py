@@ -25,7 +25,7 @@ from logwharf.frames import (
     union_all,
     with_columns,
 )
-from logwharf.functions.paths import leading_segments, parent_folder
+from logwharf.functions.paths import in_layer, leading_segments, parent_folder
 from logwharf.functions.sql import literal, named_struct
 from logwharf.operators.compaction import DayWindow, FileSizing, day_states
 from logwharf.operators.conversion import UNREGISTERED, field_type
@@ -321,10 +321,10 @@ class CompactionJob:
         return union_all(self._resolved(scan, days[0]) for scan in schemas.scans(store, folders))
 
     def _resolved(self, scan: Scan, day: PlannedDay) -> DataFrame:
-        conversion, layer = scan.conversion_to(day.reader), literal(f"/{self.destination.layers.daily}/")
+        conversion = scan.conversion_to(day.reader)
         key = dict(zip(day.key.copied_to("key").fields, map(conversion.stored, day.key.fields)))
         return scan.rows.selectExpr(
-            f"concat({leading_segments('folder', 1)}, {layer}, right({leading_segments('folder', 5)}, 10)) AS folder",
+            f"{in_layer('folder', self.destination.layers.daily)} AS folder",
             f"{FILE_PATH} AS file_path",
             f"{named_struct(conversion.fields | {'_origin': 'record._origin'}) if day.target else 'record'} AS record",
             f"{named_struct(key)} AS key",

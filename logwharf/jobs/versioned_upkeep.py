@@ -1,0 +1,72 @@
+"""Compaction and retention of a versioned store. Each is one commit, so an attempt that dies needs no repair."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from logwharf.frames import collect_small, pinned, with_columns
+from logwharf.functions.paths import day_folder, in_layer
+from logwharf.operators.compaction import DayWindow, FileSizing, day_states
+from logwharf.operators.day_folders import DAY, IS_DAILY, IS_HOURLY, with_day
+from logwharf.operators.dedup import RecordKey, deduplicate
+from logwharf.operators.retention import DailyRetention, HourlyRetention
+from logwharf.sources.catalog import Catalog
+from logwharf.sources.versioned_store import Version, VersionedStore
+
+
+@dataclass(frozen=True)
+class VersionedUpkeep:
+    """The maintenance of a store whose records all fit one type. Every job commits a version and returns it."""
+
+    versions: VersionedStore
+    record_type: str | StructType
+    key: RecordKey = RecordKey()
+    sizing: FileSizing = FileSizing()
+
+    def compact(self, days: DayWindow = DayWindow()) -> Version:
+        """Rebuild the daily folders that are missing or lack an hourly file, keeping one record per key."""
+        base = self.versions.version()
+        return self.versions.commit(base, self.compacted_files(base, days))
+
+    def compacted_files(self, base: Version, days: DayWindow = DayWindow()) -> DataFrame:
+        """Write the new daily files, and list what the version after ``base`` is to consist of.
+
+        A day is made from its daily files and the hourly ones that are not known to be merged into them. Where that
+        is unknown, as for files that another tool compacted, their times say whether the day is due.
+        """
+        files, layer = self._by_day(base), self.versions.store.layers.daily
+        due = self.sizing.with_output_files(_day_states(files.where(days.holds_day)).where("action <> 'skip'"))
+        plan = pinned(due.selectExpr(*DAY, "action", f"{day_folder('topic', layer, 'day')} AS target", "output_files"))
+        planned = files.join(plan, list(DAY), "left")
+
+        sources = planned.where("action = 'create' OR action = 'redo' AND merged IS NOT TRUE")
+        inputs = base.read(self.record_type, sources)
+        kept = deduplicate(with_columns(inputs, folder=in_layer("folder", layer)), self.key)
+        written = self.versions.write(kept, dict(collect_small(plan.select("target", "output_files"), "days")))
+        staying = with_columns(planned.where(f"action IS NULL OR {IS_HOURLY}"), merged="action IS NOT NULL OR merged")
+        return staying.select(written.columns).union(written)
+
+    def expire_hourly(self, today: date, retention: HourlyRetention = HourlyRetention()) -> Version:
+        """Drop the hourly files of the days that are due, unless, without force, the daily folder lacks some."""
+        base = self.versions.version()
+        files = self._by_day(base)
+        judged = files.join(_day_states(files).select(*DAY, "action"), list(DAY), "left")
+        goes = f"{IS_HOURLY} AND {retention.is_due(today)} AND (action = 'skip' OR {retention.force})"
+        return self.versions.commit(base, judged.where(f"({goes}) IS NOT TRUE"))
+
+    def expire_daily(self, today: date, retention: DailyRetention, catalog: Catalog) -> Version:
+        """Drop the daily files that have outlived their topic's retention."""
+        base = self.versions.version()
+        expired = retention.judge(self._by_day(base).where(IS_DAILY), catalog, today).where("expired")
+        return self.versions.commit(base, base.files.join(expired, "location", "left_anti"))
+
+    def _by_day(self, version: Version) -> DataFrame:
+        return with_day(version.files, "file_path", self.versions.store.layers)
+
+
+def _day_states(files: DataFrame) -> DataFrame:
+    return day_states(with_columns(files.where("day IS NOT NULL"), is_new=f"IF({IS_HOURLY}, NOT merged, NULL)"))
