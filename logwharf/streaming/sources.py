@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logwharf.functions.clock import floor_to
+from logwharf.sources.filesystem import file_system
 from logwharf.sources.workspace import Workspace, write_table
 
 BATCH_BYTES = 64 * 2**30
@@ -26,3 +30,20 @@ def split_by_arrival(table: DataFrame, arrival: str, parts: int) -> str:
     folder = Workspace.scratch(table.sparkSession, "split").path("files")
     write_table(table.repartitionByRange(parts, F.expr(arrival)), folder)
     return folder
+
+
+def replayed_in_order(table: DataFrame, arrival_ms: str, period_ms: int) -> Iterator[DataFrame]:
+    """One stream of a copy of a table, given anew each time that the rows of a further period have been added to it.
+
+    Running it until it has caught up, each time, makes every period one batch. That is for jobs which depend on the
+    order of arrival, since the files of a table need not be in any.
+    """
+    spark, workspace = table.sparkSession, Workspace.scratch(table.sparkSession, "replay")
+    files, waiting, arrived = file_system(spark, workspace.root), workspace.path("waiting"), workspace.path("arrived")
+    periods = table.selectExpr("*", f"{floor_to(arrival_ms, period_ms)} AS period")
+    periods.write.options(**files.write_options).partitionBy("period").parquet(waiting)
+    files.make_folder(arrived)
+    stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(arrived)
+    for start_ms in sorted(int(name.partition("=")[2]) for name in files.names(waiting, folders_only=True)):
+        files.rename(f"{waiting}/period={start_ms}", f"{arrived}/{start_ms}")
+        yield stream

@@ -1,3 +1,4 @@
+import json
 from collections import Counter
 from functools import partial
 from unittest.mock import patch
@@ -5,6 +6,8 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logwharf.frames import local_frame
+from logwharf.functions.clock import MINUTE_MS
 from logwharf.functions.text import lower_hex
 from logwharf.operators.day_folders import IS_HOURLY, in_data_files, in_day_folders
 from logwharf.plans.common import CUTOFF_MS, DAILY_FOLDER, GUID_KEY, committed, landed
@@ -13,13 +16,14 @@ from logwharf.sources.snapshot import with_record
 from logwharf.sources.staging import Staging
 from logwharf.sources.tables import ACTIVITY_FIELDS, Tables
 from logwharf.streaming import monitors
+from logwharf.streaming.audit_windows import PENDING, PUBLISHED, AuditWindows, watermark_ms
 from logwharf.streaming.landing import start_daily_upsert, start_landing
 from logwharf.streaming.sinks import StoreSink
 from logwharf.streaming.sources import table_stream
 from tests.support.deliveries import replay
-from tests.support.folders import owned_store
+from tests.support.folders import files_in, owned_store
 from tests.support.model import Model, count_entries
-from tests.support.odd_tables import log_of
+from tests.support.odd_tables import COLUMNS, RECENT, log_of, message
 from tests.support.queries import check_result
 
 
@@ -75,6 +79,37 @@ def test_audit_counts_survive_crashes_and_any_order(tables, sink):
     check_result("stream_audit_counts", monitors.AUDIT_COUNTS.read(sink.store).toArrow(), tables.folder)
 
 
+def test_a_window_is_published_once_across_crashes_and_every_message_is_accounted_for(spark, sink):
+    def sent(offset, event_minute, arrival_minute):
+        payload = json.dumps({"timestamp": RECENT + event_minute * MINUTE_MS})
+        return message("t", 0, offset, payload, appended_ms=RECENT + arrival_minute * MINUTE_MS)
+
+    # The first batch closes the window of minute 0, just; the event of minute 900 is ahead and closes nothing.
+    first_batch = [(0, 1), (9, 9), (10, 11), (40, 41), (900, 41)]
+    second_batch = [(5, 42), (19, 43), (-70, 44), (55, 50), (56, 50)]
+    rows = [sent(offset, *minutes) for offset, minutes in enumerate(first_batch + second_batch)]
+    windows, published_files = AuditWindows(delay_minutes=30, lead_minutes=5), []
+
+    def start(stream, sink):
+        published_files.append({item for item in files_in(sink.store).items() if item[0].startswith(PUBLISHED)})
+        return windows.start(stream, sink, Catalog([Topic("t", "json", time_format="unix_milliseconds")]))
+
+    replay_with_crashes(local_frame(spark, rows, COLUMNS["log_messages"]), "msg_offset", sink, start)
+    balance = {(row.bucket_ms - RECENT) // MINUTE_MS: row[4:] for row in windows.balance(sink.store).collect()}
+    # Each window's closed, messages, ahead, pending, published and late.
+    assert balance == {
+        -70: (True, 1, 0, 0, 0, 1),
+        0: (True, 3, 0, 0, 2, 1),
+        10: (True, 2, 0, 0, 2, 0),
+        40: (False, 1, 0, 1, 0, 0),
+        50: (False, 2, 1, 1, 0, 0),
+        900: (False, 1, 1, 0, 0, 0),
+    }
+    assert [windows.counts(sink.store, account).count() for account in (PUBLISHED, PENDING)] == [2, 2]
+    assert watermark_ms(sink.store) == RECENT + 25 * MINUTE_MS
+    assert published_files[1] and published_files[1] < set(files_in(sink.store).items())
+
+
 def test_offset_progress_survives_crashes_and_never_goes_back(tables, sink):
     start = partial(monitors.start_offset_progress, resume=committed(tables))
     replay_with_crashes(tables.log, "-msg_offset", sink, start)
