@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from logwharf.frames import aggregate, pinned, union_all, with_columns
 from logwharf.functions.clock import DEFAULT_ZONE, HOUR_MS, MINUTE_MS, epoch_ms
@@ -19,6 +19,7 @@ from logwharf.functions.sql import literal
 from logwharf.jobs.landing import Landing
 from logwharf.jobs.publish_audit import AuditPublisher
 from logwharf.jobs.pull import FIRST_SLICE_OFFSETS, SLICE_OFFSETS, Pull, PullLimits
+from logwharf.metering import TaskMeter
 from logwharf.operators.audit import count_events, with_audit_source
 from logwharf.operators.offsets import merge_offsets, plan_offsets
 from logwharf.operators.outcomes import error_summary, partition_counters
@@ -50,7 +51,8 @@ class IngestSettings:
         max_minutes: start no further slice after this long, and commit what was landed.
         slice_offsets: how many offsets, over all partitions, are decoded and cached at a time, whatever the backlog.
         first_slice_offsets: under one of the three limits above, slices begin this small and grow.
-        time_patterns: for some JSON topics, a datetime pattern that replaces their time format.
+        time_patterns: for some JSON topics, a pattern that replaces their time format. A topic whose pattern is
+            malformed is not read, and keeps its offsets.
         keep_versions: land framed Avro in the schema that it was sent in, and leave resolving it to compaction.
         route_ads: fan ad server topics out to the ad tables instead of landing them by topic.
         bucket_files: give each user bucket of those tables' hours files of its own, instead of sorting by it.
@@ -59,6 +61,7 @@ class IngestSettings:
         ignore_all_sources: audit every topic without servers and services.
         publish_audit: end each run by publishing its counts, through the job's ``publisher``.
         manifest: end each run by reading back what it published, and store that as its manifest.
+        task_metrics: have the tasks that decode and write measure themselves, instead of timing whole slices.
     """
 
     allow: Sequence[str] = ()
@@ -83,13 +86,21 @@ class IngestSettings:
     ignore_all_sources: bool = False
     publish_audit: bool = False
     manifest: bool = False
+    task_metrics: bool = False
 
     def selected(self, spark: SparkSession, catalog: Catalog) -> Catalog:
         """The part of the catalog that is to be read: decodable topics that the formats and patterns let through."""
-        own_formats = set(self.formats) - set(PAYLOAD_FORMATS)
+        for topic, problem in self.time_problems(spark, catalog).items():
+            _log.error("topic %s is not read: %s", topic, problem)
+        catalog, own_formats = catalog.with_time_patterns(self.time_patterns), set(self.formats) - set(PAYLOAD_FORMATS)
         decodable = catalog.of_formats(*self.formats).known_topics + catalog.of_formats(*own_formats).names
         return catalog.of_topics(select_topics(spark, decodable, self.allow, self.deny))
 
+    def time_problems(self, spark: SparkSession, catalog: Catalog) -> dict[str, str]:
+        """The topics that would be read but for their time pattern, each with what is wrong."""
+        problems = catalog.with_time_patterns(self.time_patterns).of_formats(*self.formats).time_problems
+        return {topic: problems[topic] for topic in problems and select_topics(spark, problems, self.allow, self.deny)}
+
     def cutoff_ms(self, now: datetime) -> int | None:
         """The least event time that is still landed."""
         return None if self.max_age_hours is None else epoch_ms(now - timedelta(hours=self.max_age_hours))
@@ -139,6 +150,12 @@ class _OpenRun:
     def time(self) -> str:
         return (start_of(self.name) + timedelta(seconds=self.watch.elapsed)).isoformat()
 
+    def own_tasks(self, reports: DataFrame, phase: str) -> DataFrame:
+        """A meter's reports with their times on the run's clock, which began at the time in the run's name."""
+        shift_us = 1000 * epoch_ms(start_of(self.name)) - int(1e6 * (time.time() - self.watch.elapsed))
+        times = {f"{event}_at": f"timestamp_micros({event}_us + {shift_us}L)" for event in ("started", "finished")}
+        return with_columns(reports, run_name=literal(self.name), phase=literal(phase), **times)
+
 
 @dataclass
 class IngestJob:
@@ -207,6 +224,8 @@ class IngestJob:
                     break
             if unread := pull.unread():
                 self.history.add(run_name, "unread", unread)
+            if writes := staging.task_reports():
+                self.history.add(run_name, "tasks", run.own_tasks(union_all(writes), "output"))
             self._seal(staging, plan, catalog)
         watch.lap("work")
         return run_name
@@ -237,17 +256,18 @@ class IngestJob:
         staging.seal()
 
     def _staging(self, run_name: str) -> Staging:
-        return Staging(self.destination, self.history.path(run_name, "staging"))
+        return Staging(self.destination, self.history.path(run_name, "staging"), self.settings.task_metrics)
 
     def _landing(self, catalog: Catalog) -> Landing:
         return self.landing(catalog) if self.landing else self.settings.landing(catalog, self.destination.layers.hourly)
 
     def _stage_slice(self, run: _OpenRun, task_no: int, landing: Landing, messages: DataFrame) -> DataFrame:
-        """Stage a slice as far as the limits allow, store its counters and times, and return the counters."""
+        """Stage a slice as far as the limits allow, store its counters and times, and return how far it got."""
         settings, history, watch, started_at = self.settings, self.history, Stopwatch(), run.time
+        meter, totals = (TaskMeter(history.spark), Observation()) if settings.task_metrics else (None, None)
 
         def write_counters(ledger: DataFrame) -> DataFrame:
-            counters = pinned(partition_counters(ledger, stopped="bool_or(stopped)"))
+            counters = pinned(partition_counters(ledger, *(["read_by"] if meter else []), stopped="bool_or(stopped)"))
             history.add(run.name, "counters", with_columns(counters, run_name=literal(run.name), task_no=str(task_no)))
             return counters
 
@@ -262,12 +282,18 @@ class IngestJob:
             write_count_files(counts, history.path(run.name, f"counts/{task_no}"), audit_ms, epoch_ms(run.now))
 
         bookkeeping = [write_counters, write_errors, *([write_counts] if settings.audit_minutes else [])]
-        with landing.decoded(messages, settings.cutoff_ms(run.now)) as judged:
+        with landing.decoded(messages, settings.cutoff_ms(run.now), meter) as judged:
             watch.lap("decode")
             read = run.limits.within(judged, landing.files_written)
             watch.lap("request")
-            counters, *_ = landing.write(read, run.staging, run.name, bookkeeping)
+            counters, *_ = landing.write(read, run.staging, run.name, bookkeeping, totals)
             watch.lap("output")
+        if meter:
+            shares = {name: f"sum({name})" for name in ("events_read", "bytes_read")}
+            tasks = meter.reports().join(aggregate(counters, ["read_by AS task_no"], **shares), "task_no", "left")
+            history.add(run.name, "tasks", run.own_tasks(tasks.drop("tables"), "decode"))
+            history.note(run.name, "totals", totals.get)
+            return aggregate(counters, PARTITION, next_offset="max(next_offset)", stopped="bool_or(stopped)")
         times = {f"{phase}_ms": int(1000 * spent) for phase, spent in watch.laps.items()}
         history.note(run.name, "task_times", dict(times, task_no=task_no, started_at=started_at, finished_at=run.time))
         return counters

@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from logwharf.formats.ad_tsv import AdLogDecoder
 from logwharf.formats.decoder import Decoder, decode_together, record_column
@@ -18,15 +19,17 @@ from logwharf.formats.json_text import JsonDecoder
 from logwharf.frames import union_all, with_columns
 from logwharf.functions.messages import POSITION
 from logwharf.functions.sql import identifier, literal, struct_of
-from logwharf.operators.outcomes import with_outcome
+from logwharf.metering import TaskMeter
+from logwharf.operators.outcomes import COUNTERS, with_outcome
 from logwharf.operators.partitioning import by_hour, with_record_fields
 from logwharf.session import concurrently, session_setting
 from logwharf.sources.catalog import Catalog
+from logwharf.sources.file_formats import PARQUET
 from logwharf.sources.staging import Staging
 
 Step = Callable[[DataFrame], DataFrame]
 
-_NOT_QUARANTINED = ("outcome", "event_ms", "time_origin", "server", "service", "stopped")
+_NOT_QUARANTINED = ("outcome", "event_ms", "time_origin", "server", "service", "stopped", "read_by")
 
 
 @dataclass(frozen=True)
@@ -108,13 +111,18 @@ class Landing:
                 self.write(judged, staging, run_name, bookkeeping)
 
     @contextmanager
-    def decoded(self, messages: DataFrame, cutoff_ms: int | None = None) -> Iterator[DataFrame]:
+    def decoded(
+        self, messages: DataFrame, cutoff_ms: int | None = None, meter: TaskMeter | None = None
+    ) -> Iterator[DataFrame]:
         """The messages, decoded once for the block, with their ``outcome``. Those before the cutoff are too old.
 
-        They are cached with their lineage, so a lost executor only costs decoding its share again.
+        They are cached with their lineage, so a lost executor only costs decoding its share again. The tasks that
+        decode report to the ``meter``, if there is one, and each message then says which it was ``read_by``.
         """
         no_record = " AND ".join(f"{column} IS NULL" for column in self.partitioners)
         decoded = with_columns(self.decoder(messages), reason=f"coalesce(reason, IF({no_record}, 'no_record', NULL))")
+        if meter:
+            decoded = decoded.withColumn("read_by", meter.task_no("topic"))
         if not self.caches:
             yield with_outcome(decoded, cutoff_ms)
             return
@@ -133,20 +141,29 @@ class Landing:
         staging: Staging,
         run_name: str,
         bookkeeping: Sequence[Callable[[DataFrame], object]] = (),
+        totals: Observation | None = None,
     ) -> list:
         """Stage the good messages in their folders, and the rejected ones in the quarantine.
 
         Each ``bookkeeping`` action is given one row per message with its ``outcome``; their results are returned.
+        ``totals`` gets the ``COUNTERS`` of all messages, taken as they pass on the way to the quarantine.
         Nothing is visible until the caller seals and publishes the staging.
         """
         judged = judged.selectExpr("*", f"{literal(run_name)} AS run_name")
         ledger = judged.drop(*self.partitioners)
-        rejected = ledger.where("reason IS NOT NULL").drop(*_NOT_QUARANTINED)
         writes = [partial(self._stage_records, judged, column, staging) for column in self.partitioners]
-        writes.append(partial(staging.quarantine, self.rejects(rejected) if self.rejects else rejected))
+        writes.append(partial(self._stage_rejects, ledger, staging, totals))
         results = concurrently(judged.sparkSession, [*writes, *(partial(keep, ledger) for keep in bookkeeping)])
         return results[len(writes) :]
 
+    def _stage_rejects(self, ledger: DataFrame, staging: Staging, totals: Observation | None) -> None:
+        if totals:
+            ledger = ledger.observe(totals, *(F.expr(f"{sql} AS {name}") for name, sql in COUNTERS.items()))
+        rejected = ledger.where("reason IS NOT NULL").drop(*_NOT_QUARANTINED)
+        # Spark counts a repeated task once only in a job's last stage, so an observed write does without a shuffle.
+        file_format = PARQUET.for_few_folders() if totals else PARQUET
+        staging.quarantine(self.rejects(rejected) if self.rejects else rejected, file_format)
+
     def _stage_records(self, judged: DataFrame, column: str, staging: Staging) -> None:
         origin = struct_of(name for name in (*POSITION, "event_ms", "run_name") if name in judged.columns)
         rows = with_record_fields(self.outputs(judged, column), _origin=origin)

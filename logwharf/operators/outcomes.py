@@ -9,6 +9,11 @@ from logwharf.functions.messages import APPENDED_MS, PARTITION
 from logwharf.operators.ordered import block_of, over, sum_before
 
 OUTCOMES = ("corrupt", "undecodable", "skipped_old", "landed")
+COUNTERS = {
+    "events_read": "count(*)",
+    "bytes_read": "sum(payload_bytes)",
+    **{outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES},
+}
 
 
 def with_outcome(decoded: DataFrame, cutoff_ms: int | None = None) -> DataFrame:
@@ -21,17 +26,9 @@ def with_outcome(decoded: DataFrame, cutoff_ms: int | None = None) -> DataFrame:
     )
 
 
-def partition_counters(judged: DataFrame, **measures: str) -> DataFrame:
-    """Per partition: messages and bytes read, how many had each outcome, and the offset after the last."""
-    return aggregate(
-        judged,
-        PARTITION,
-        events_read="count(*)",
-        bytes_read="sum(payload_bytes)",
-        **{outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES},
-        next_offset="max(msg_offset) + 1",
-        **measures,
-    )
+def partition_counters(judged: DataFrame, *keys: str, **measures: str) -> DataFrame:
+    """Per partition and any further keys: the ``COUNTERS``, and the offset after the last message."""
+    return aggregate(judged, [*PARTITION, *keys], **COUNTERS, next_offset="max(msg_offset) + 1", **measures)
 
 
 def error_summary(judged: DataFrame) -> DataFrame:
@@ -42,7 +39,7 @@ def error_summary(judged: DataFrame) -> DataFrame:
 
 def topic_counters(plan: DataFrame, counters: DataFrame) -> DataFrame:
     """The counters summed for every planned topic, with zeros where nothing was read."""
-    totals = {name: f"coalesce(sum({name}), 0)" for name in ("events_read", "bytes_read", *OUTCOMES)}
+    totals = {name: f"coalesce(sum({name}), 0)" for name in COUNTERS}
     return aggregate(counters.unionByName(plan.selectExpr("topic"), allowMissingColumns=True), ["topic"], **totals)
 
 

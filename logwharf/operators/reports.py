@@ -12,22 +12,18 @@ from logwharf.sources.catalog import AVRO, Catalog
 from logwharf.sources.registry import SchemaVersion
 
 _PHASES = ("request", "decode", "output")
+_SKEW = "try_divide(avg(run_us), max(run_us))"
 
 
 def timing_report(tasks: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run, over its finished tasks: run and wait times in seconds, skew, and the share of each phase."""
-    timed = with_columns(
-        tasks.where("finished_at IS NOT NULL").join(runs.selectExpr("run_name", "submitted_at"), "run_name", "left"),
-        run_us="unix_micros(finished_at) - unix_micros(started_at)",
-        wait_us="unix_micros(started_at) - unix_micros(submitted_at)",
-    )
     shares = {f"{phase}_share": f"try_divide(sum(coalesce({phase}_ms, 0)) * 1000D, sum(run_us))" for phase in _PHASES}
     return aggregate(
-        timed,
+        _timed(tasks, runs),
         ["run_name"],
         tasks="count(*)",
         **_spread_in_seconds("run"),
-        skew="try_divide(avg(run_us), max(run_us))",
+        skew=_SKEW,
         **_spread_in_seconds("wait"),
         **shares,
         other_share=" - ".join(["1D", *shares.values()]),
@@ -35,6 +31,35 @@ def timing_report(tasks: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def write_report(tasks: DataFrame, runs: DataFrame) -> DataFrame:
+    """What one run's tasks wrote and how long they took, per ``table_name`` and, under null, for all tables together.
+
+    ``skew`` is the mean over the greatest time, so it falls from 1 towards 0 as a straggler holds the others up.
+    """
+    timed = _timed(tasks.where("phase = 'output'"), runs)
+    measures = ("records", "payload_bytes", "files")
+    sums = [f"aggregate(tables.{name}, 0L, (total, own) -> total + own) AS {name}" for name in measures]
+    report = {
+        "writes": "coalesce(sum(records), 0)",
+        "payload_bytes": "coalesce(sum(payload_bytes), 0)",
+        "files": "coalesce(sum(files), 0)",
+        "tasks": "count(*)",
+        **_spread_in_seconds("run"),
+        "mean_wait_s": _spread_in_seconds("wait")["mean_wait_s"],
+        "skew": _SKEW,
+    }
+    by_table = aggregate(timed.selectExpr("*", "inline(tables)"), ["table_name"], **report)
+    return by_table.unionByName(aggregate(timed.selectExpr("*", *sums), [], **report), allowMissingColumns=True)
+
+
+def _timed(tasks: DataFrame, runs: DataFrame) -> DataFrame:
+    return with_columns(
+        tasks.where("finished_at IS NOT NULL").join(runs.selectExpr("run_name", "submitted_at"), "run_name", "left"),
+        run_us="unix_micros(finished_at) - unix_micros(started_at)",
+        wait_us="unix_micros(started_at) - unix_micros(submitted_at)",
+    )
+
+
 def _spread_in_seconds(name: str) -> dict[str, str]:
     functions = {"min": "min", "mean": "avg", "max": "max"}
     return {f"{label}_{name}_s": f"{function}({name}_us) / 1000000D" for label, function in functions.items()}

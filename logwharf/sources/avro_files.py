@@ -19,8 +19,9 @@ from logwharf.formats.avro_scanner import CUT_SHORT
 from logwharf.formats.avro_schema import parse_schema
 from logwharf.functions.paths import parent_folder
 from logwharf.functions.sql import identifier, named_struct
+from logwharf.metering import TaskMeter
 from logwharf.session import session_setting
-from logwharf.sources.file_formats import FileFormat
+from logwharf.sources.file_formats import FileCounts, FileFormat
 from logwharf.sources.store import Store
 
 # The start of a container file, as the Avro specification defines it.
@@ -41,9 +42,9 @@ class _AvroFiles(FileFormat):
     def for_schema(self, schema_text: str) -> FileFormat:
         return replace(self, schema_text=schema_text)
 
-    def write(self, rows: DataFrame, path: str, files: Mapping[str, int] | None = None) -> None:
+    def write(self, rows: DataFrame, path: str, files: FileCounts = None, meter: TaskMeter | None = None) -> None:
         with session_setting(rows.sparkSession, "spark.sql.avro.deflate.level", self.deflate_level):
-            super().write(rows, path, files)
+            super().write(rows, path, files, meter)
 
     def record_types(self, spark: SparkSession, paths: Sequence[str]) -> list[StructType]:
         return [spark.read.format(self.source).load(path).schema for path in paths]

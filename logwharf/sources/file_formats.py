@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from logwharf.frames import lookup_table
 from logwharf.functions.paths import BUCKET_COLUMN, outer_folder, path_below, unescaped
 from logwharf.functions.text import byte_slice
+from logwharf.metering import TaskMeter
 from logwharf.session import small_writing_tasks
 from logwharf.sources.filesystem import file_system
 
@@ -27,6 +28,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Each task moves its own files into place. The output stays out of sight until the whole job has succeeded.
 _TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+# How many files each folder is to have; None leaves that to their size.
+FileCounts = Mapping[str, int] | None
+
 
 class StoreFormat(Protocol):
     """What a store needs of a file format. One that ``keeps_fields`` stores more of a record than its text."""
@@ -37,8 +41,11 @@ class StoreFormat(Protocol):
     def for_schema(self, schema_text: str) -> StoreFormat:
         """This format for records of a registered Avro schema, which its files may be able to carry."""
 
-    def write(self, rows: DataFrame, path: str, files: Mapping[str, int] | None = None) -> None:
-        """Write each row into its folder's directory under a new path, in as many files as ``files`` says."""
+    def write(self, rows: DataFrame, path: str, files: FileCounts = None, meter: TaskMeter | None = None) -> None:
+        """Write each row into its folder's directory under a new path, in as many files as ``files`` says.
+
+        The tasks that write report to the ``meter``, if there is one, and each file's name has its task's number.
+        """
 
     def read(self, spark: SparkSession, root: str, paths: Sequence[str], record_type: str | StructType) -> DataFrame:
         """Each row of the data files in the paths: its ``folder``, the ``file_name`` within that, and ``record``."""
@@ -90,7 +97,7 @@ class FileFormat:
         """This format without the shuffle that gathers a folder's rows: each task writes its own file per folder."""
         return replace(self, gathers_folders=False)
 
-    def write(self, rows: DataFrame, path: str, files: Mapping[str, int] | None = None) -> None:
+    def write(self, rows: DataFrame, path: str, files: FileCounts = None, meter: TaskMeter | None = None) -> None:
         """Write each row into its folder under a new path.
 
         By default adaptive execution sizes the files: it packs small folders into one task and splits a
@@ -99,7 +106,7 @@ class FileFormat:
         """
         spark, options = rows.sparkSession, self._write_options(rows)
         bucket, order = ([name] if name in rows.columns else [] for name in ("file_bucket", "file_order"))
-        columns = ["folder", *bucket, *order, f"{self._record(rows)} AS record"]
+        columns = ["folder", *bucket, *order, *(["payload_bytes"] if meter else []), f"{self._record(rows)} AS record"]
         if files is not None:
             total, most = sum(files.values()), max(files.values(), default=1)
             # A task for each full file, and never two files of one folder in a task; small folders share tasks.
@@ -109,6 +116,9 @@ class FileFormat:
             rows = rows.selectExpr(*columns).hint("rebalance", "folder", *bucket)
         else:
             rows = rows.selectExpr(*columns)
+        if meter:
+            file_rows = options.get("maxRecordsPerFile", spark.conf.get("spark.sql.files.maxRecordsPerFile"))
+            rows = meter.watching(rows, " || '/' || ".join(["folder", *bucket]), int(file_rows))
         directories = dict(zip([_FOLDER_COLUMN, BUCKET_COLUMN], ["folder", *bucket]))
         ordered = rows.sortWithinPartitions("folder", *bucket, *order) if order else rows
         placed = ordered.selectExpr(*(f"{column} AS {name}" for name, column in directories.items()), "record.*")

@@ -14,7 +14,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from logwharf.frames import aggregate, local_frame
+from logwharf.frames import aggregate, local_frame, with_columns
+from logwharf.metering import TABLE_TALLIES
 from logwharf.sources.count_files import read_count_files
 from logwharf.sources.store import Remover, Store
 from logwharf.sources.tables import TABLE_COLUMNS
@@ -23,14 +24,17 @@ from logwharf.sources.workspace import write_table
 RUNNING, SUCCEEDED, FAILED = "running", "succeeded", "failed"
 
 _NAME_FORMAT = "%Y-%m-%d-%H-%M-%S"
+_COUNTERS = """events_read bigint, bytes_read bigint, corrupt bigint, undecodable bigint, skipped_old bigint,
+    landed bigint"""
 _RUN_TABLES = {
     "plan": """topic string, partition_id bigint, earliest bigint, latest bigint, start_offset bigint,
         end_offset bigint, reset string""",
-    "counters": """topic string, partition_id bigint, events_read bigint, bytes_read bigint, corrupt bigint,
-        undecodable bigint, skipped_old bigint, landed bigint, next_offset bigint""",
+    "counters": f"topic string, partition_id bigint, {_COUNTERS}, next_offset bigint",
     "offsets": "topic string, partition_id bigint, old_offset bigint, next_offset bigint, origin string",
     "unread": "topic string, partition_id bigint, start_offset bigint, end_offset bigint",
     "errors": "topic string, reason string, messages bigint, first struct<partition_id: bigint, msg_offset: bigint>",
+    "tasks": f"""run_name string, phase string, task_no int, started_at timestamp, finished_at timestamp,
+        events_read bigint, bytes_read bigint, tables {TABLE_TALLIES}""",
     "manifest": """file_path string, bucket int, topic string, partition_id bigint, records bigint,
         next_offset bigint""",
 }
@@ -89,23 +93,35 @@ class RunHistory:
         self.folders.files.rename(self.path(run_name, f"_{part}"), self.path(run_name, f"{table}/{part}"))
 
     def note(self, run_name: str, table: str, row: Mapping[str, object]) -> None:
-        """Add one measured row, to 'task_times' or 'phase_times', without a Spark job."""
+        """Add one measured row, to 'task_times', 'phase_times' or 'totals', without a Spark job."""
         part = uuid.uuid4().hex
         self.folders.files.create_text(self.path(run_name, f"_{part}"), json.dumps({"run_name": run_name, **row}))
         self.folders.files.rename(self.path(run_name, f"_{part}"), self.path(run_name, f"{table}/{part}.json"))
 
     def read(self, run_name: str, table: str, status: str = SUCCEEDED) -> DataFrame:
-        """A run's 'plan', 'offsets', 'manifest' or 'unread' ranges, or its 'counters' or 'errors' slice by slice."""
+        """A run's 'plan', 'offsets', 'manifest', 'tasks' or 'unread' ranges, or its slices' 'counters' or 'errors'."""
         return self._reader(_RUN_TABLES[table]).parquet(*self._if_present(self.path(run_name, table, status)))
 
     def task_reports(self) -> DataFrame:
-        """The tasks of the succeeded runs, laid out like the table ``task_reports``. A task is one slice of a run."""
+        """The tasks of the succeeded runs, laid out like the table ``task_reports``.
+
+        Those are Spark's own decoding and writing tasks where they measured themselves, and else a run's slices.
+        """
         times = self._reader(_TASK_TIMES).json(self._of_every_run("task_times"))
         counters = self._reader(f"{_TASK}, {_RUN_TABLES['counters']}").parquet(*self._of_every_run("counters"))
         task = ["run_name", "task_no"]
         read = aggregate(counters, task, events_read="sum(events_read)", bytes_read="sum(bytes_read)")
-        reports = times.join(read, task, "left").fillna(0).selectExpr("*", "xxhash64(run_name, task_no) AS task_id")
-        return reports.select(StructType.fromDDL(TABLE_COLUMNS["task_reports"]).names)
+        measured = self._reader(_RUN_TABLES["tasks"]).parquet(*self._of_every_run("tasks"))
+        spent = "(unix_micros(finished_at) - unix_micros(started_at)) DIV 1000"
+        phases = {f"{phase}_ms": f"IF(phase = '{phase}', {spent}, 0)" for phase in ("decode", "output")}
+        reports = times.join(read, task, "left").unionByName(with_columns(measured, **phases), True).fillna(0)
+        named = with_columns(reports, task_id="xxhash64(run_name, phase, task_no, started_at)")
+        return named.select(StructType.fromDDL(TABLE_COLUMNS["task_reports"]).names)
+
+    def totals(self, run_name: str) -> DataFrame:
+        """One row with the counters that a succeeded run with task metrics observed while it wrote."""
+        slices = self._reader(_COUNTERS).json(self._if_present(self.path(run_name, "totals", SUCCEEDED)))
+        return aggregate(slices, [], **{name: f"coalesce(sum({name}), 0)" for name in slices.columns})
 
     def phase_times(self) -> DataFrame:
         """The seconds that each succeeded run spent on each phase and in all, unless another run had to finish it."""

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from logwharf.frames import aggregate, collect_small, local_frame
 from logwharf.functions.paths import BUCKET_COLUMN, outer_folder, parent_folder, path_below
 from logwharf.functions.sql import literal
-from logwharf.sources.file_formats import directory_of_folder, record_as_text, with_file_number
+from logwharf.metering import TaskMeter
+from logwharf.sources.file_formats import FileCounts, directory_of_folder, record_as_text, with_file_number
 from logwharf.sources.filesystem import file_system
 
 # Hadoop's classes for the codecs of sequence files.
@@ -39,18 +40,20 @@ class SequenceFiles:
     def for_schema(self, schema_text: str) -> SequenceFiles:
         return self
 
-    def write(self, rows: DataFrame, path: str, files: Mapping[str, int] | None = None) -> None:
+    def write(self, rows: DataFrame, path: str, files: FileCounts = None, meter: TaskMeter | None = None) -> None:
         """Write one file per task, then sort the files into their folders by task number."""
         value = f"concat({record_as_text(rows)}, {literal(self.delimiter)}) AS value"
         place = f"folder || '/{BUCKET_COLUMN}=' || file_bucket" if "file_bucket" in rows.columns else "folder"
-        pairs = rows.selectExpr(f"{place} AS folder", "event_ms", value).persist()
+        sizes = ["payload_bytes"] if meter else []
+        pairs = rows.selectExpr(f"{place} AS folder", "event_ms", value, *sizes).persist()
         try:
             files = self._files_by_size(pairs) if files is None else files
             owners = [folder for folder, count in files.items() for _ in range(count)]
             if owners:
                 spread = "xxhash64(spark_partition_id(), event_ms, value) AS spread"
                 numbered = with_file_number(pairs.selectExpr("*", spread), files)
-                self._save(numbered.repartitionById(len(owners), "file_number").select("event_ms", "value"), path)
+                dealt = numbered.repartitionById(len(owners), "file_number")
+                self._save((meter.watching(dealt, "folder") if meter else dealt).select("event_ms", "value"), path)
         finally:
             pairs.unpersist()
         system = file_system(rows.sparkSession, path)

@@ -18,8 +18,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from logwharf.functions.paths import WRITE_COLUMN
-from logwharf.sources.file_formats import PARQUET, FileFormat, StoreFormat, folder_of_directory
+from logwharf.frames import aggregate, with_columns
+from logwharf.functions.paths import WRITE_COLUMN, file_name_of
+from logwharf.metering import TaskMeter
+from logwharf.sources.file_formats import PARQUET, FileCounts, FileFormat, StoreFormat, folder_of_directory
 from logwharf.sources.store import QUARANTINE, REPLACED, UNPUBLISHED, Store
 from logwharf.sources.workspace import Workspace
 
@@ -35,14 +37,18 @@ class PublishError(OSError):
 
 
 class Staging:
-    """Changes to a store that wait in ``path``, which must be on the store's file system."""
+    """Changes to a store that wait in ``path``, which must be on the store's file system.
 
-    def __init__(self, store: Store, path: str):
-        self.store = store
+    If they are ``metered``, the tasks that write records measure themselves.
+    """
+
+    def __init__(self, store: Store, path: str, metered: bool = False):
+        self.store, self.metered = store, metered
         self.path = store.files.qualified(path)
         self.record_types: list[StructType] = []
         self._files = store.files
         self._written: list[Workspace] = []
+        self._meters: dict[Workspace, TaskMeter] = {}
         self._attached: dict[str, Workspace] = {}
         self._workspace: Workspace | None = None
 
@@ -63,18 +69,34 @@ class Staging:
     def finished(self) -> bool:
         return self._files.exists(f"{self.path}/finished")
 
-    def write(self, rows: DataFrame, files: Mapping[str, int] | None = None, schema_text: str | None = None) -> None:
+    def write(self, rows: DataFrame, files: FileCounts = None, schema_text: str | None = None) -> None:
         """Write rows of ``folder`` and ``record``, which may be of a registered schema, in the store's format.
 
         Calls may run side by side; one that fails adds nothing.
         """
         file_format = self.store.format.for_schema(schema_text) if schema_text else self.store.format
-        self._written.append(self._write_part(file_format, rows, files))
+        meter = TaskMeter(self.store.spark) if self.metered else None
+        if meter and "payload_bytes" not in rows.columns:
+            rows = with_columns(rows, payload_bytes="0L")
+        self._written.append(part := self._write_part(file_format, rows, files, meter))
+        if meter:
+            self._meters[part] = meter
         self.record_types.append(rows.schema["record"].dataType)
 
-    def quarantine(self, entries: DataFrame) -> None:
+    def task_reports(self) -> list[DataFrame]:
+        """Before sealing, each metered write's ``TaskMeter.reports``. A task has finished when its last file has."""
+        task_no = rf"int(regexp_extract({file_name_of('file_path')}, r'\d+', 0)) AS task_no"
+        reports = []
+        for part, meter in self._meters.items():
+            files = Store(self.store.spark, part.root).listing(["files"])
+            closed = aggregate(files, [task_no], closed_us="max(unix_micros(modified_at))")
+            paired = meter.reports().join(closed, "task_no", "left")
+            reports.append(with_columns(paired, finished_us="greatest(finished_us, closed_us)").drop("closed_us"))
+        return reports
+
+    def quarantine(self, entries: DataFrame, file_format: FileFormat = PARQUET) -> None:
         """Add rows, with all their columns, to the store's quarantine."""
-        self.write_table(entries.selectExpr(f"'{QUARANTINE}' AS folder", "struct(*) AS record"))
+        self.write_table(entries.selectExpr(f"'{QUARANTINE}' AS folder", "struct(*) AS record"), file_format)
 
     def write_table(self, rows: DataFrame, file_format: FileFormat = PARQUET) -> None:
         """Like ``write``, for the jobs' own tables, which are Parquet in any store."""
@@ -85,11 +107,11 @@ class Staging:
         self._attached[name] = self._write_part(PARQUET, rows)
 
     def _write_part(
-        self, file_format: StoreFormat, rows: DataFrame, files: Mapping[str, int] | None = None
+        self, file_format: StoreFormat, rows: DataFrame, files: FileCounts = None, meter: TaskMeter | None = None
     ) -> Workspace:
         part = Workspace(self.store.spark, self.path, "part")
         try:
-            file_format.write(rows, part.path("files"), files)
+            file_format.write(rows, part.path("files"), files, meter)
         except Exception:
             part.remove(part.root)
             raise
