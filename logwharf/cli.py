@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from logwharf.frames import broadcast_if_small, local_frame
 from logwharf.functions.clock import local_day
 from logwharf.installation import Installation
 from logwharf.jobs.backfill import BackfillJob
@@ -20,14 +21,18 @@ from logwharf.jobs.bulk_load import append_to_topic, bulk_load, read_lines
 from logwharf.jobs.expire import expire_daily, expire_history, expire_hourly
 from logwharf.jobs.replay import replay_errors, reported_stretches
 from logwharf.jobs.upkeep import run_upkeep
+from logwharf.jobs.user_tables import UserTables
+from logwharf.operators.compaction import DayWindow
 from logwharf.operators.offsets import partition_bounds
 from logwharf.operators.outcomes import topic_counters
-from logwharf.operators.reports import timing_report
+from logwharf.operators.reports import timing_report, write_report
 from logwharf.plans import all_queries
 from logwharf.session import build_session
 from logwharf.settings import Settings, SettingsError
+from logwharf.sources.catalog import JSON
 from logwharf.sources.filesystem import file_system
 from logwharf.sources.history import SUCCEEDED
+from logwharf.sources.store import Store
 from logwharf.sources.workspace import write_table
 from logwharf.streaming.landing import start_landing
 from logwharf.streaming.sinks import StoreSink
@@ -35,20 +40,36 @@ from logwharf.streaming.sinks import StoreSink
 Reports = list[DataFrame]
 
 
-def _run_report(site: Installation, run_name: str) -> DataFrame:
-    return topic_counters(site.history.read(run_name, "plan"), site.history.read(run_name, "counters"))
+def _run_reports(site: Installation, run_name: str) -> Reports:
+    counters = topic_counters(site.history.read(run_name, "plan"), site.history.read(run_name, "counters"))
+    left_out = site.settings.ingest.time_problems(site.spark, site.load_catalog())
+    return [counters, local_frame(site.spark, left_out.items(), "topic string, error string")]
+
+
+def _chosen_run(site: Installation, options: argparse.Namespace) -> str:
+    if run_name := options.run or max(site.history.names(SUCCEEDED), default=None):
+        return run_name
+    raise SettingsError("no run has succeeded yet")
+
+
+def _preflight(site: Installation, options: argparse.Namespace) -> Reports:
+    """try the time formats in preflight.candidates on the JSON topics, landing nothing"""
+    catalog, log = site.load_catalog().of_formats(JSON), site.log
+    whole = log.bounds(catalog.names).selectExpr("*", "earliest AS start_offset", "latest AS end_offset")
+    messages = log.read(broadcast_if_small(whole), catalog.names)
+    return [site.settings.preflight.report(messages, catalog).sort("topic", "candidate")]
 
 
 def _ingest(site: Installation, options: argparse.Namespace) -> Reports:
     """land what is new in the log and commit the progress"""
-    return [_run_report(site, site.ingest_job().run(options.now))]
+    return _run_reports(site, site.ingest_job().run(options.now))
 
 
 def _backfill(site: Installation, options: argparse.Namespace) -> Reports:
     """ingest the topics in ingest.allow again from their start, replacing their hour folders"""
     if not site.settings.ingest.allow:
         raise SettingsError("name the topics to rewind in ingest.allow")
-    return [_run_report(site, site.ingest_job(BackfillJob).run(options.now))]
+    return _run_reports(site, site.ingest_job(BackfillJob).run(options.now))
 
 
 def _stream(site: Installation, options: argparse.Namespace) -> Reports:
@@ -94,14 +115,34 @@ def _upkeep(site: Installation, options: argparse.Namespace) -> Reports:
     hourly, daily = site.settings.hourly_retention, site.settings.daily_retention
     done = run_upkeep(site.ingest_job(), site.compaction_job(), hourly, daily, options.now)
     due = [done.hourly_retention.where("action <> 'keep'"), done.daily_retention.where("expired")]
-    return [_run_report(site, done.run_name), done.compaction, *due]
+    return [*_run_reports(site, done.run_name), done.compaction, *due]
 
 
 def _publish_audit(site: Installation, options: argparse.Namespace) -> Reports:
     """send a run's audit counts, once, to the broker, or without one to an outbox table in the state folder"""
-    if not (run_name := options.run or max(site.history.names(SUCCEEDED), default=None)):
-        raise SettingsError("no run has succeeded yet")
-    return [site.publisher.publish(site.history.count_files(run_name)).selectExpr("*", "'unreadable' AS error")]
+    count_files = site.history.count_files(_chosen_run(site, options))
+    return [site.publisher.publish(count_files).selectExpr("*", "'unreadable' AS error")]
+
+
+def _stream_audit(site: Installation, options: argparse.Namespace) -> Reports:
+    """publish each audit count once, when its window closes, to tables in the state folder"""
+    sink = StoreSink(Store(site.spark, site.state("audit_windows")), site.state("audit_stream"), options.interval)
+    site.settings.audit_windows.start(site.message_stream(), sink, site.load_catalog()).awaitTermination()
+    return []
+
+
+def _publish_tables(site: Installation, options: argparse.Namespace) -> Reports:
+    """add the recent landed records of the user-keyed ad tables to named tables in Spark's catalog"""
+    zone = site.settings.ingest.zone
+    tables = UserTables(site.spark, site.settings.paths.require("user_tables"), options.prefix, zone)
+    tables.publish_landed(site.store, DayWindow.ending(local_day(options.now, zone), options.days))
+    return []
+
+
+def _writes(site: Installation, options: argparse.Namespace) -> Reports:
+    """report records, files, task times and skew per table of a run with ingest.task_metrics"""
+    tasks = site.history.read(_chosen_run(site, options), "tasks")
+    return [write_report(tasks, site.history.runs()).sort("table_name")]
 
 
 def _timings(site: Installation, options: argparse.Namespace) -> Reports:
@@ -141,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=run)
         return sub
 
+    command("preflight", _preflight)
     command("ingest", _ingest)
     command("backfill", _backfill)
     command("stream", _stream).add_argument("--interval", help="such as '5 minutes'")
@@ -151,7 +193,12 @@ def _parser() -> argparse.ArgumentParser:
     command("expire-history", _expire_history)
     command("upkeep", _upkeep)
     command("publish-audit", _publish_audit).add_argument("--run", help="by default the newest that succeeded")
+    command("stream-audit", _stream_audit).add_argument("--interval", help="such as '5 minutes'")
+    publish = command("publish-tables", _publish_tables)
+    publish.add_argument("--days", type=int, default=4, help="how many days, up to today, to look at")
+    publish.add_argument("--prefix", default=UserTables.prefix, help="of the tables' names; may name a database")
     command("timings", _timings)
+    command("writes", _writes).add_argument("--run", help="by default the newest that succeeded")
     load = command("bulk-load", _bulk_load)
     for name in ("folder", "topic", "output"):
         load.add_argument(name)

@@ -21,6 +21,7 @@ from logwharf.operators.conversion import field_or_null
 from logwharf.operators.dedup import resent_messages
 from logwharf.operators.outcomes import first_errors
 from logwharf.operators.reports import schema_usage
+from logwharf.operators.time_formats import COMMON_FORMATS, TimePreflight
 from logwharf.plans.common import stored_records
 from logwharf.sources.catalog import AD_TSV, AVRO
 from logwharf.sources.registry import RegistryTable
@@ -28,6 +29,9 @@ from logwharf.sources.snapshot import with_record
 from logwharf.sources.tables import Tables
 from logwharf.sources.workspace import Workspace, write_table
 
+# The last candidate lacks a closing quote, and shows how a malformed pattern is reported.
+PREFLIGHT = TimePreflight((*COMMON_FORMATS, "yyyy-MM-dd'T"))
+
 _ACTIVITY_OR_GAUGE = """header struct<member_id: bigint, guid: binary>, entity struct<kind: string, id: string>,
     page string, tags array<string>, attrs map<string, string>, duration_ms bigint, locale string, name string,
     reading double"""
@@ -44,6 +48,14 @@ def json_event_time_decode(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.selectExpr(*POSITION, f"{outcome} AS outcome", "IF(reason IS NULL, event_ms, NULL) AS event_ms")
 
 
+def time_format_preflight(spark: SparkSession, folder: str, preflight: TimePreflight = PREFLIGHT) -> DataFrame:
+    """How many times each candidate format reads in each JSON topic, and which one puts most near their arrival."""
+    tables = Tables(spark, folder)
+    counts = ["messages", "usable", "first_ms", "last_ms", "timely", "best"]
+    report = preflight.report(tables.log, tables.settings)
+    return report.selectExpr("topic", "candidate", "error IS NULL AS well_formed", *counts)
+
+
 def framed_avro_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The good framed Avro messages of every version, as typed columns of their topic's latest schema."""
     tables = Tables(spark, folder)

@@ -23,7 +23,7 @@ from logwharf.jobs.publish_audit import AuditPublisher
 from logwharf.jobs.replay import replay_errors
 from logwharf.operators.offsets import partition_bounds
 from logwharf.operators.partitioning import by_hour
-from logwharf.operators.reports import timing_report
+from logwharf.operators.reports import timing_report, write_report
 from logwharf.plans.common import MAX_AGE_HOURS, NOW, committed, landed
 from logwharf.sources.catalog import AD_TSV, AVRO, AVRO_JSON, JSON, Catalog
 from logwharf.sources.count_files import entries, parse_count_files
@@ -213,7 +213,7 @@ def audited_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
 def timed_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
     """Do two chained runs, and report their counters, task times and phase times from the stored history."""
     tables = Tables(spark, folder)
-    job = new_installation(tables, tables.catalog, replace(UNLIMITED, stop_at_corrupt=True))
+    job = new_installation(tables, tables.catalog, replace(UNLIMITED, stop_at_corrupt=True, task_metrics=True))
     runs = local_frame(spark, [(job.run(NOW), run_no) for run_no in (1, 2)], "run_name string, run_no int")
     tasks = job.history.task_reports()
     accounts = [
@@ -224,6 +224,28 @@ def timed_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
     return _beside(runs, accounts, ("run_name",)).drop("run_name").fillna(0, ["events_read", "bytes_read", "tasks"])
 
 
+def ad_ingest_task_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the ad server topics with tasks that measure themselves, and report on each table and on the 'total'.
+
+    All but ``files_found``, which is counted in the destination, comes from what the run stored in its history.
+    """
+    tables = Tables(spark, folder)
+    settings = replace(UNLIMITED, formats=[AD_TSV], max_age_hours=MAX_AGE_HOURS, route_ads=True, task_metrics=True)
+    job = new_installation(tables, tables.settings, settings)
+    run_name, named = job.run(NOW), {"table_name": "coalesce(table_name, 'total')"}
+    written = write_report(job.history.read(run_name, "tasks"), job.history.runs())
+    files = job.destination.read("bucket int").selectExpr(f"{segment('folder', 1)} AS table_name", FILE_PATH).distinct()
+    counters = ["events_read", "skipped_old", "corrupt + undecodable AS quarantined"]
+    accounts = [
+        with_columns(files.rollup("table_name").count(), **named),
+        job.history.totals(run_name).selectExpr("'total' AS table_name", *counters),
+    ]
+    return _beside(with_columns(written, **named), accounts, ("table_name",)).selectExpr(
+        *("table_name", "writes", "payload_bytes", "files", "coalesce(count, 0) AS files_found", "tasks"),
+        *("min_run_s", "mean_run_s", "max_run_s", "mean_wait_s", "skew", "events_read", "skipped_old", "quarantined"),
+    )
+
+
 def ingest_run_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the ad server topics in files of one bucket each, and check the run's manifest against those files."""
     tables = Tables(spark, folder)

@@ -61,3 +61,23 @@ queued AS (
     SELECT *, sum(entries) OVER (ORDER BY removable, status = 'succeeded', run_name DESC) AS left_at_its_turn FROM runs)
 SELECT quota::BIGINT AS quota, run_name, entries, removable AND left_at_its_turn > quota AS removed
 FROM (SELECT *, unnest([50000, 2000]) AS quota FROM queued)"""
+
+VERSIONED_STORE_UPKEEP = f"""WITH {STORED},
+original AS (
+    SELECT topic, layer, day, count(*) AS records, count(DISTINCT header.guid) AS distinct_guids
+    FROM stored_records GROUP BY ALL),
+rebuilt AS (
+    SELECT topic, 'daily', day, count(*) - count(header.guid) + count(DISTINCT header.guid), count(DISTINCT header.guid)
+    FROM stored_records GROUP BY topic, day
+    HAVING max(file_modified_at) FILTER (WHERE layer = 'hourly')
+           > coalesce(max(file_modified_at) FILTER (WHERE layer = 'daily'), '-infinity')),
+compacted AS (
+    SELECT * FROM original o
+    WHERE layer = 'hourly' OR NOT EXISTS (SELECT * FROM rebuilt r WHERE r.topic = o.topic AND r.day = o.day)
+    UNION ALL SELECT * FROM rebuilt),
+readings AS (
+    SELECT 'interrupted' AS reading, 1 AS version, * FROM original
+    UNION ALL SELECT 'compacted', 2, * FROM compacted
+    UNION ALL SELECT 'pinned', 1, * FROM original
+    UNION ALL SELECT 'cleaned', 3, * FROM compacted WHERE layer = 'daily' OR {TODAY} - day NOT BETWEEN 15 AND 30)
+SELECT reading, topic, layer, day, version, records, distinct_guids FROM readings"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logwharf.frames import aggregate, broadcast_if_small
+from logwharf.functions.clock import DAY_MS
 from logwharf.functions.messages import APPENDED_MS
 from logwharf.functions.paths import segment
 from logwharf.functions.text import lower_hex
@@ -21,9 +22,10 @@ from logwharf.sources.store import Store
 from logwharf.sources.tables import Tables
 from logwharf.sources.workspace import Workspace
 from logwharf.streaming import monitors
+from logwharf.streaming.audit_windows import AuditWindows
 from logwharf.streaming.landing import start_daily_upsert, start_landing
 from logwharf.streaming.sinks import StoreSink
-from logwharf.streaming.sources import BATCH_BYTES, split_by_arrival, table_stream
+from logwharf.streaming.sources import BATCH_BYTES, replayed_in_order, split_by_arrival, table_stream
 
 _FEWEST_BATCHES = 3
 
@@ -81,6 +83,15 @@ def stream_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
     return monitors.AUDIT_COUNTS.read(_streamed(tables, "log_messages", APPENDED_MS, start))
 
 
+def stream_audit_window_close(spark: SparkSession, folder: str, windows: AuditWindows = AuditWindows()) -> DataFrame:
+    """Stream the log a day of arrivals at a time, with a restart after each, and account for every audit window."""
+    tables, workspace = Tables(spark, folder), Workspace.scratch(spark, "stream")
+    sink = StoreSink(Store.inside(workspace), workspace.path("state"))
+    for stream in replayed_in_order(tables.log, APPENDED_MS, DAY_MS):
+        sink.run(partial(windows.start, stream, catalog=tables.catalog))
+    return windows.balance(sink.store)
+
+
 def stream_offset_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Each partition's end and lag, as a stream of the log keeps them current."""
     tables = Tables(spark, folder)

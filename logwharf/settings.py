@@ -13,9 +13,11 @@ from logwharf.jobs.compact import CompactionSettings
 from logwharf.jobs.ingest import IngestSettings
 from logwharf.jobs.publish_audit import AuditSettings
 from logwharf.operators.retention import DailyRetention, HistoryRetention, HourlyRetention
+from logwharf.operators.time_formats import TimePreflight
 from logwharf.sources.avro_files import avro_files
 from logwharf.sources.file_formats import JSON_LINES, PARQUET, StoreFormat, text_files
 from logwharf.sources.sequence_files import SequenceFiles
+from logwharf.streaming.audit_windows import AuditWindows
 from logwharf.streaming.sources import BATCH_BYTES
 
 
@@ -31,13 +33,15 @@ class Paths:
         tables: the folder of ``topic_settings``, ``schema_versions`` and, without a broker, ``log_messages``.
         store: the root of the landed data.
         daily_store: where compaction writes, if not into the store itself.
-        state: offsets, run history and stream progress; on the store's file system.
+        user_tables: the root of the named ad tables.
+        state: offsets, run history, the log's index and stream progress; on the store's file system.
         hourly_layer, daily_layer: what the two layers' folders are called under each topic.
     """
 
     tables: str | None = None
     store: str | None = None
     daily_store: str | None = None
+    user_tables: str | None = None
     state: str | None = None
     hourly_layer: str = HOURLY
     daily_layer: str = DAILY
@@ -105,12 +109,14 @@ class Settings:
     files: FileSettings = field(default_factory=FileSettings)
     broker: BrokerSettings = field(default_factory=BrokerSettings)
     ingest: IngestSettings = field(default_factory=IngestSettings)
+    preflight: TimePreflight = field(default_factory=TimePreflight)
     stream: StreamSettings = field(default_factory=StreamSettings)
     compaction: CompactionSettings = field(default_factory=CompactionSettings)
     hourly_retention: HourlyRetention = field(default_factory=HourlyRetention)
     daily_retention: DailyRetention = field(default_factory=DailyRetention)
     history_retention: HistoryRetention = field(default_factory=HistoryRetention)
     audit: AuditSettings = field(default_factory=AuditSettings)
+    audit_windows: AuditWindows = field(default_factory=AuditWindows)
     spark: dict[str, str] = field(default_factory=dict)
 
     @classmethod

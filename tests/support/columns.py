@@ -4,6 +4,9 @@ RESULT_COLUMNS = {
     "action_cookie_join": """topic string, partition_id bigint, msg_offset bigint, user_id bigint, bucket int,
         event string, action_ms bigint, day date, hour int, cookie_ms bigint, cookies string, modified_cookies string,
         cookie_records bigint""",
+    "ad_ingest_task_metrics": """table_name string, writes bigint, payload_bytes bigint, files bigint,
+        files_found bigint, tasks bigint, min_run_s double, mean_run_s double, max_run_s double, mean_wait_s double,
+        skew double, events_read bigint, skipped_old bigint, quarantined bigint""",
     "ad_log_decode": """topic string, partition_id bigint, msg_offset bigint, event string, log_format_number int,
         request_id string, user_id bigint, ip string, server_ms bigint, placement_version_id string,
         ad_instance_id string, url string, user_agent string, cookies string, modified_cookies string,
@@ -156,6 +159,8 @@ RESULT_COLUMNS = {
     "storage_usage": "folder string, depth int, files bigint, total_bytes bigint, small_files bigint, newest_ms bigint",
     "stream_ad_log_ingest": "folder string, table_name string, records bigint, buckets int, payload_bytes bigint",
     "stream_audit_counts": "topic string, server string, service string, bucket_ms bigint, event_count bigint",
+    "stream_audit_window_close": """topic string, server string, service string, bucket_ms bigint, closed boolean,
+        messages bigint, ahead bigint, pending bigint, published bigint, late bigint""",
     "stream_compaction_trigger": "topic string, day date, action string, hourly_files bigint, newest_hourly_ms bigint",
     "stream_count_file_merge": """topic string, server string, service string, bucket_ms bigint, event_count bigint,
         first_run string, last_run string""",
@@ -169,6 +174,8 @@ RESULT_COLUMNS = {
     "task_time_model": "task_id bigint, trained boolean, actual_ms bigint, predicted_ms double",
     "time_boxed_pull": """topic string, partition_id bigint, run_no int, start_offset bigint, end_offset bigint,
         messages_read bigint, landed bigint, next_offset bigint, offsets_left bigint""",
+    "time_format_preflight": """topic string, candidate int, well_formed boolean, messages bigint, usable bigint,
+        first_ms bigint, last_ms bigint, timely bigint, best boolean""",
     "timed_ingest_run": """run_no int, events_read bigint, bytes_read bigint, tasks bigint, min_run_s double,
         mean_run_s double, max_run_s double, setup_s double, plan_s double, work_s double, commit_s double,
         total_s double""",
@@ -177,6 +184,8 @@ RESULT_COLUMNS = {
     "topic_discovery": "topic string, partitions bigint, messages bigint, verdict string",
     "user_bucketed_tables": """table_name string, bucket int, records bigint, users bigint, top_user_id bigint,
         top_user_records bigint""",
+    "versioned_store_upkeep": """reading string, topic string, layer string, day date, version int, records bigint,
+        distinct_guids bigint""",
     "volume_drop_alerts": "topic string, hour_ms bigint, actual bigint, expected double, alert boolean",
     "zoned_time_buckets": "topic string, width_minutes int, local_start string, bucket_ms bigint, records bigint",
 }

@@ -8,6 +8,7 @@ from collections import Counter
 from contextlib import suppress
 from datetime import datetime, timedelta
 from fractions import Fraction
+from functools import partial
 from zoneinfo import available_timezones
 
 from tests.support import plain_avro
@@ -22,6 +23,7 @@ from tests.support.model import (
     guid_of,
     hour_folder,
     integer,
+    json_time,
     local,
     local_period,
     read_through,
@@ -164,6 +166,35 @@ def audited_ingest_run(model):
         yield topic, len(landed), len(buckets), len(landed), *span, sum(errors), *errors
 
 
+def _strict_time(text, shape, pattern):
+    """A text's time if it has the shape and, apart from its offset, is written back the same; else None."""
+    with suppress(ValueError):
+        if isinstance(text, str) and re.fullmatch(shape, text, re.ASCII):
+            moment = datetime.strptime(text, pattern)
+            return to_ms(moment) if text.startswith(moment.strftime(pattern.partition("%z")[0])) else None
+    return None
+
+
+def time_format_preflight(model):
+    readers = [
+        *(partial(json_time, time_format=unit) for unit in ("unix_seconds", "unix_milliseconds")),
+        partial(_strict_time, shape=r".* [+-]\d{4}\]", pattern="[%d/%b/%Y:%H:%M:%S %z]"),
+        partial(_strict_time, shape=r".* [+-]\d{4}", pattern="%a, %d %b %Y %H:%M:%S %z"),
+        partial(_strict_time, shape=r".{19}(Z|[+-]\d\d:\d\d)", pattern="%Y-%m-%dT%H:%M:%S%z"),
+        None,
+    ]
+    for topic, messages in grouped(model.good("json"), lambda m: m.topic).items():
+        members = [strict_loads(m.record).get(model.setting(topic, "time_field", "timestamp")) for m in messages]
+        rows = []
+        for candidate, read in enumerate(readers, start=1):
+            pairs = [(ms, m.appended_ms) for m, one in zip(messages, members) if read and (ms := usable(read(one)))]
+            times, timely = [ms for ms, _ in pairs], sum(abs(ms - arrival) <= 72 * HOUR for ms, arrival in pairs)
+            span = min(times, default=None), max(times, default=None)
+            rows.append((topic, candidate, bool(read), len(messages), len(times), *span, timely))
+        best = max(rows, key=lambda row: row[-1])
+        yield from ((*row, row is best and row[-1] > 0) for row in rows)
+
+
 def json_time_pattern_ingest(model):
     for m in model.good("json"):
         stated = m.stated

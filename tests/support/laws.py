@@ -1,7 +1,9 @@
 """Checks for the queries whose rows are not fully determined. Each takes the result's rows and a ``Model``."""
 
 import zlib
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -54,6 +56,40 @@ def timed_ingest_run(rows, model):
         assert 0 <= times[0] <= times[1] <= times[2] <= total if tasks else times[:3] == [None] * 3 and not events
 
 
+def ad_ingest_task_metrics(rows, model):
+    read = [m for m in model.messages if m.format == "ad_tsv"]
+    outputs = [(table, len(m.payload)) for m in read if m.fresh for table, _, _ in ad_outputs(m)]
+    counters = len(read), sum(m.good and not m.fresh for m in read), sum(not m.good for m in read)
+    stated = [
+        (table, len(own), sum(size for _, size in own), *(counters if table == "total" else [None] * 3))
+        for table, own in (grouped(outputs, lambda output: output[0]) | {"total": outputs}).items()
+    ]
+    assert_same_rows([(*row[:3], *row[-3:]) for row in rows], stated)
+    assert sum(-row[3] if row[0] == "total" else row[3] for row in rows) == 0
+    for _, writes, _, files, files_found, tasks, least, mean, greatest, wait, skew, *_ in rows:
+        assert files == files_found and bool(writes) <= tasks <= files <= writes
+        if tasks:
+            assert 0 < least <= mean <= greatest and wait >= 0 and skew == pytest.approx(mean / greatest)
+        else:
+            assert {least, mean, greatest, wait, skew} == {None}
+
+
+def stream_audit_window_close(rows, model):
+    def is_ahead(m):
+        return m.event_ms > m.appended_ms + HOUR // 6
+
+    honest = sorted((m.appended_ms, m.event_ms) for m in model.good() if not is_ahead(m))
+    watermarks = list(accumulate((event_ms - HOUR for _, event_ms in honest), max))
+    windows = grouped(model.good(), lambda m: (m.topic, *m.source, m.event_ms - m.event_ms % (HOUR // 6)))
+    assert_same_rows([row[:4] for row in rows], windows)
+    for *window, closed, messages, ahead, pending, published, late in rows:
+        own, closing = windows[*window], bisect_left(watermarks, window[-1] + HOUR // 6)
+        assert (closed, messages, ahead) == (closing < len(honest), len(own), sum(map(is_ahead, own)))
+        assert ahead + pending + published + late == messages and not (pending if closed else published + late)
+        after_closing = [m.appended_ms - honest[closing][0] for m in own if closed and not is_ahead(m)]
+        assert sum(ms > 48 * HOUR for ms in after_closing) <= late <= sum(ms >= 0 for ms in after_closing)
+
+
 def ingest_run_manifest(rows, model):
     outputs = [(m, hour_folder(table, ms), bucket) for m in model.good("ad_tsv") for table, bucket, ms in ad_outputs(m)]
     entries = grouped(outputs, lambda output: (*output[1:], *output[0].partition)).items()

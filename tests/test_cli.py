@@ -5,7 +5,7 @@ import pytest
 
 from logwharf.cli import main
 from logwharf.settings import Settings, SettingsError
-from tests.support.model import Model
+from tests.support.model import TODAY, Model, ad_outputs, local
 
 EXAMPLE = Path(__file__).parents[1] / "settings.example.toml"
 
@@ -94,10 +94,33 @@ def test_loaded_lines_can_be_streamed_into_the_store_and_queried(spark, run, odd
     (tables / "topic_settings.parquet").write_bytes(Path(odd_folder, "topic_settings.parquet").read_bytes())
     assert run("stream", paths=f"tables={tables}") == (0, [])
     assert spark.read.parquet(f"{tmp_path}/store/debug_trace/hourly/*/*/*/*").count() == 3
+    assert run("stream-audit", paths=f"tables={tables}") == (0, [])
+    assert spark.read.parquet(f"{tmp_path}/state/audit_windows/pending").first().event_count == 3
     assert run("query", "partition_offset_bounds", tmp_path / "result", paths=f"tables={tables}") == (0, [])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
 
 
+def test_an_ad_run_reports_its_writes_and_its_records_become_named_tables(spark, run, odd_folder, tmp_path):
+    routed = [ms for m in Model(odd_folder).good("ad_tsv") for table, _, ms in ad_outputs(m) if table == "Actions"]
+    own = [f"--set=ingest.{setting}" for setting in ("formats=ad_tsv", "route_ads=true", "task_metrics=true")]
+    assert run("ingest", *own, files="write_folders=true")[0] == 0
+    assert {line["table_name"]: line["writes"] for line in run("writes")[1]}["Actions"] == len(routed)
+    assert run("publish-tables", "--prefix=cli_", "--days=1", paths=f"user_tables={tmp_path}/named") == (0, [])
+    assert spark.table("cli_actions").count() == sum(local(ms).date() == TODAY for ms in routed)
+
+
+def test_a_malformed_time_pattern_is_reported_and_holds_back_only_its_own_topic(run):
+    code, lines = run("preflight", preflight="""candidates=["unix", "yyyy'"]""")
+    assert (code, {line["candidate"] for line in lines if line["error"]}) == (1, {2})
+    assert "edge.health" in {line["topic"] for line in lines if line["best"]}
+
+    two_topics = '--set=ingest.allow=["web.access", "edge.health"]'
+    code, [landed, held_back] = run("ingest", two_topics, ingest="""time_patterns={"web.access" = "yyyy'"}""")
+    assert (code, landed["topic"], held_back["topic"]) == (1, "edge.health", "web.access") and landed["landed"]
+    code, lines = run("ingest", two_topics)
+    assert (code, [line["topic"] for line in lines if line["landed"]]) == (0, ["web.access"])
+
+
 def test_a_missing_path_is_a_usage_error(spark, capsys):
     with pytest.raises(SystemExit):
         main(["ingest"])
