@@ -6,13 +6,14 @@ are exactly the connected components of those links, but most pairs of a bucket
 1. Equal texts collapse to one before anything is compared.
 2. Each text is aligned with the first text of each of its buckets, which connects a group of near copies of any size.
 3. Where a bucket still holds several classes, only texts of different classes are compared, in tiles of bounded size
-   and after a cheap bound on their distance. A tile returns only the links that join two classes.
+   and after a cheap bound on their distance. A pair is aligned only in the first bucket that it shares, and a tile
+   returns only the links that join two classes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +40,24 @@ _PARITY_BITS_PER_WORD = 8
 class NearRules:
     """Near copies have a ``similarity`` of at least this: 1 - word edits / words of the longer text.
 
-    A task holds two blocks of about ``block_words`` words; that setting has no effect on the result.
+    Unless a ``hashing`` is given, there are so many tables that a pair right at that similarity, with edits at random
+    places, is missed with about ``miss_probability``. Closer pairs are missed far more rarely. A task holds two blocks
+    of about ``block_words`` words; that setting has no effect on the result.
     """
 
     similarity: float = 0.8
-    hashing: OrderMinHash = OrderMinHash()
+    miss_probability: float = 0.04
+    hashing: OrderMinHash | None = None
     block_words: int = 2**19
 
+    def __post_init__(self) -> None:
+        if not (0 < self.similarity <= 1 and 0 < self.miss_probability < 1):
+            raise ValueError("similarity and miss_probability must lie between 0 and 1")
+
+    @property
+    def min_hash(self) -> OrderMinHash:
+        return self.hashing or OrderMinHash.finding(self.similarity, self.miss_probability)
+
 
 def with_near_classes(docs: DataFrame, rules: NearRules = NearRules()) -> DataFrame:
     """Add ``class_id``, the least ``doc_id`` that links lead to, and ``kept``, which is true for that document.
@@ -53,6 +65,8 @@ def with_near_classes(docs: DataFrame, rules: NearRules = NearRules()) -> DataFr
     Whole texts are compared by their words, whatever their case and the white space between them. Null, empty and
     blank texts are copies of each other. Rows that share an id are one document, linked through any of their texts.
     A row without an id is compared with nothing, has no class and is kept. An empty table gives an empty result.
+    A result replaces an input column of its name. Aligning a pair takes time in proportion to its length times its
+    edits: some seconds for 200,000 words of which every seventh differs.
     """
     return with_component(docs, _classes(docs, rules), "doc_id", "class_id")
 
@@ -76,7 +90,7 @@ def _classes(docs: DataFrame, rules: NearRules) -> DataFrame:
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     # Rows with one id may hold different texts, so a bucket's member is an id together with a version of its text.
     texts = texts.withColumn("version", F.hash("text"))
-    sketch = map_chunks(F.col("text"), lambda: partial(_sketches, rules.hashing), _SKETCH)
+    sketch = map_chunks(F.col("text"), lambda: partial(_sketches, rules.min_hash), _SKETCH)
     sketches = materialize(texts.withColumn("sketch", sketch).select("doc_id", "version", "sketch.*"))
 
     identity = F.struct("doc_id", "version")
@@ -142,10 +156,12 @@ def _links_across_classes(memberships: DataFrame, words: DataFrame, classes: Dat
     members = materialize(memberships.where("member <> leader").drop("leader").join(labelled, "member"))
     counted = members.join(block_counts(members, F.col("weight"), rules.block_words), "bucket")
     texts = with_blocks(counted, F.xxhash64("member")).join(words, "member").drop("member", "weight")
-    return compare_in_tiles(texts, partial(_link_classes, rules.similarity), "one long, other long")
+    return compare_in_tiles(texts, partial(_link_classes, rules.similarity, rules.min_hash), "one long, other long")
 
 
-def _link_classes(similarity: float, tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
+def _link_classes(
+    similarity: float, hashing: OrderMinHash, tile: pa.Table, first: np.ndarray, second: np.ndarray
+) -> pa.Table:
     """Pairs of classes that a link within the tile joins, but none that earlier pairs have already connected.
 
     An edit changes a text's multiset of words by at most one word lost and one gained. So the bits in which two
@@ -155,13 +171,19 @@ def _link_classes(similarity: float, tile: pa.Table, first: np.ndarray, second:
     lengths = np.array([len(symbols) for symbols in sequences])
     parities = _word_parities(sequences, 64 * (1 + _PARITY_BITS_PER_WORD * int(lengths.mean()) // 64))
     classes, links = tile["class_id"].to_numpy().copy(), []
+    signatures = cache(lambda row: hashing.signatures(sequences[row]))
+
+    def meet_here_first(one: int, other: int) -> bool:
+        return signatures(one)[(signatures(one) == signatures(other)).argmax()] == tile["bucket"][0].as_py()
+
     for row in first:
         partners = second[(second > row) & (classes[second] != classes[row])]
         gaps = np.abs(lengths[partners] - lengths[row])
         limits = allowed_edits(np.maximum(lengths[partners], lengths[row]), similarity)
         partners, slack = partners[gaps <= limits], (2 * limits - gaps)[gaps <= limits]
         for partner in partners[np.bitwise_count(parities[partners] ^ parities[row]).sum(axis=1) <= slack]:
-            if classes[partner] != classes[row] and are_similar(sequences[row], sequences[partner], similarity):
+            is_open = classes[partner] != classes[row] and meet_here_first(row, partner)
+            if is_open and are_similar(sequences[row], sequences[partner], similarity):
                 links.append((classes[row], classes[partner]))
                 classes[classes == classes[partner]] = classes[row]
     one, other = np.array(links, np.int64).reshape(-1, 2).T

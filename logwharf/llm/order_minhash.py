@@ -47,6 +47,17 @@ class OrderMinHash:
     tables: int = 48
     seed: int = 0
 
+    @classmethod
+    def finding(cls, similarity: float, miss_probability: float, kmer_words: int = 5, sampled: int = 2) -> OrderMinHash:
+        """With enough tables to miss two texts of an edit similarity only so often, if their edits are scattered.
+
+        Scattered edits spoil more runs than edits that lie together: only ``similarity ** kmer_words`` of them stay.
+        """
+        intact = similarity**kmer_words
+        same_signature = (intact / (2 - intact)) ** sampled
+        tables = math.ceil(math.log(miss_probability) / math.log1p(-same_signature)) if same_signature < 1 else 1
+        return cls(kmer_words, sampled, tables)
+
     @cached_property
     def _multipliers(self) -> np.ndarray:
         """An odd number per table. Multiplying by it permutes the hashes."""

@@ -86,6 +86,16 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     assert all(row.kept == (row.doc_id == row.class_id) for row in rows)
 
 
+@pytest.mark.parametrize(("edits", "least_recall"), [(60, 0.9), (45, 0.99)])
+def test_copies_with_scattered_edits_are_found_right_down_to_the_threshold(spark, edits, least_recall):
+    chance, texts = np.random.default_rng(edits), []
+    for pair in range(500):
+        words, changed = prose(pair, 300).split(), set(chance.choice(300, edits, replace=False))
+        texts += [" ".join(words), " ".join(f"new{at}" if at in changed else word for at, word in enumerate(words))]
+    dropped = with_near_classes(documents(spark, texts)).where("NOT kept").select("doc_id", "class_id").collect()
+    assert len(dropped) >= least_recall * 500 and all(row.class_id == row.doc_id - 1 for row in dropped)
+
+
 def test_no_link_is_lost_in_a_bucket_that_a_shared_passage_fills(spark):
     """With one table and one sample, near copies mostly meet only there, under a leader that resembles nobody."""
     rules = NearRules(hashing=OrderMinHash(sampled=1, tables=1, seed=4), block_words=1500)
