@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by random-hyperplane hashing (Charikar, 2002), exact cosines and connected components.
 
-Equal vectors collapse to one first. Each table buckets the rest by the signs of a few random projections, and a
-bucket's cosines are computed as matrix products in tiles of bounded size. A pair counts only in the first table
-that brings it together, and a tile returns one row per linked vector, never its pairs.
+Equal vectors collapse to one first. Each table buckets the rest by the signs of a few random projections. What goes
+to every table is only an id and a sketch of 128 further signs. A vector itself follows only to the buckets in which
+its sketch is near another, where cosines are computed as matrix products in tiles of bounded size. A pair counts only
+in the first table that brings it together, and a tile returns one row per linked vector, never its pairs.
 
 Vectors within half the threshold's angle of a common centre are all linked with each other. A large group of near
 copies is therefore counted as such a clique, and its members are compared only with the vectors outside it.
@@ -14,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.llm.batches import list_array, map_chunks
-from logwharf.llm.columns import summary_for_join, with_lookup
+from logwharf.llm.columns import summary_for_join, unused_name, with_lookup
 from logwharf.llm.components import connected_components, with_component
 from logwharf.llm.tiles import block_counts, compare_in_tiles, with_blocks
 from logwharf.sources.workspace import materialize
 
 _FEWEST_BITS = 4
+_SKETCH_BITS = 128
+# The part of the miss probability that is granted to the sketches; the tables have the rest.
+_SKETCH_SHARE = 0.1
 # The most crowded buckets each give a centre. Any further ones are compared pair by pair, with the same result.
 _CENTRES = 256
 
@@ -53,7 +58,43 @@ class CosineRules:
         """The number of tables, and of hyperplanes in each, for so many vectors of one label."""
         bits = max(_FEWEST_BITS, (comparable_vectors // self.bucket_rows).bit_length())
         same_bucket = (1 - math.acos(self.threshold) / math.pi) ** bits
-        return math.ceil(math.log(self.miss_probability) / math.log1p(-same_bucket)), bits
+        return math.ceil(math.log((1 - _SKETCH_SHARE) * self.miss_probability) / math.log1p(-same_bucket)), bits
+
+    @property
+    def sketch_radius(self) -> int:
+        """The most signs in which the sketches of a linked pair differ, but for their share of the misses."""
+        flip, signs = math.acos(self.threshold) / math.pi, _SKETCH_BITS
+        tails = accumulate(math.comb(signs, n) * flip**n * (1 - flip) ** (signs - n) for n in range(signs, 0, -1))
+        return signs - sum(tail <= _SKETCH_SHARE * self.miss_probability for tail in tails)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The rules with the layout that the data calls for."""
+
+    rules: CosineRules
+    tables: int
+    bits: int
+
+    def signatures(self, units: np.ndarray) -> np.ndarray:
+        """Each vector's bucket in each table."""
+        signs = self._signs(units, self.tables * self.bits, [self.rules.seed])
+        return signs.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
+
+    def hashes(self) -> Column:
+        """The ``signatures`` of each ``embedding``, followed by the two halves of its sketch."""
+        return map_chunks(F.col("embedding"), lambda: self._hashes, pa.list_(pa.int64()))
+
+    def _hashes(self, vectors: pa.ListArray) -> pa.Array:
+        hashes = np.empty((len(vectors), self.tables + _SKETCH_BITS // 64), np.int64)
+        for rows, units in _by_length(vectors):
+            sketches = np.packbits(self._signs(units, _SKETCH_BITS, [self.rules.seed, 1]), axis=1).view(np.int64)
+            hashes[rows] = np.hstack([self.signatures(units), sketches])
+        return list_array(hashes.ravel(), [hashes.shape[1]] * len(vectors))
+
+    @staticmethod
+    def _signs(units: np.ndarray, planes: int, seed: list[int]) -> np.ndarray:
+        return units @ np.random.default_rng(seed).standard_normal((units.shape[1], planes)) > 0
 
 
 def with_embedding_components(vectors: DataFrame, rules: CosineRules = CosineRules()) -> DataFrame:
@@ -63,7 +104,8 @@ def with_embedding_components(vectors: DataFrame, rules: CosineRules = CosineRul
     ``kept`` is true for that vector. Only vectors of equal length and equal label are compared, in double precision,
     and a cosine equal to the threshold links. A row links with nothing if its id, label or vector is null, or if the
     vector is empty, zero or has a null or non-finite component. A repeated row counts as a further vector, and rows
-    that share an id share a component. An empty table gives an empty result.
+    that share an id share a component. An empty table gives an empty result. A result replaces an input column of
+    its name.
     """
     vec_id, embedding = F.col("vec_id"), F.col("embedding")
     usable = vectors.where(_is_usable()).select(vec_id.cast("long"), _digest().alias("digest"), "label", embedding)
@@ -80,13 +122,14 @@ def with_embedding_components(vectors: DataFrame, rules: CosineRules = CosineRul
     copy_links = usable.join(repeated.select("digest", "first_id"), "digest").select(vec_id, "first_id")
     components = connected_components(found.select("first_id", "anchor_id").union(copy_links))
     counts = found.select("digest", "n_links").union(repeated.selectExpr("digest", "copies - 1"))
+    digest = unused_name(vectors)
     counted = with_lookup(
-        vectors,
+        vectors.withColumn(digest, F.when(_is_usable(), _digest())),
         summary_for_join(counts, ["digest"], n_links=F.sum("n_links")),
-        {"digest": F.when(_is_usable(), _digest())},
+        {"digest": F.col(digest)},
         lambda row: {"n_links": F.coalesce(row["n_links"], F.lit(0))},
     )
-    return with_component(counted, components, "vec_id", "component_id")
+    return with_component(counted.drop(digest), components, "vec_id", "component_id")
 
 
 def _is_usable() -> Column:
@@ -104,24 +147,38 @@ def _search(distinct: DataFrame, rules: CosineRules) -> DataFrame:
     """Per tile or clique, each linked vector's ``digest`` and ``first_id``, its ``n_links`` there, and an anchor."""
     space = ["label", F.size("embedding")]
     largest = distinct.groupBy(*space).count().agg(F.max("count")).first()[0] or 0
-    sign_hash = partial(_signatures, rules.seed, *rules.layout(largest))
-    signatures = map_chunks(F.col("embedding"), lambda: sign_hash, pa.list_(pa.int64()))
+    search = _Search(rules, *rules.layout(largest))
 
-    in_first_table = distinct.select(F.struct(*space, signatures[0]).alias("bucket"), "embedding")
+    in_first_table = distinct.select(F.struct(*space, search.hashes()[0]).alias("bucket"), "embedding")
     classed = _with_cliques(distinct, _crowd_centres(in_first_table, rules.block_rows), rules.threshold)
-    entries = (
-        classed.withColumn("signatures", signatures)
-        .select("*", F.posexplode("signatures").alias("table", "signature"))
-        .select(
-            F.struct(*space, "table", "signature").alias("bucket"),
-            F.slice("signatures", 1, F.col("table")).alias("earlier"),
-            *("digest", "first_id", "copies", "class_id", "embedding"),
-        )
+    suspects = materialize(classed.join(_screened(classed, search), "first_id").withColumn("hashes", search.hashes()))
+    entries = suspects.withColumn("table", F.explode("tables")).select(
+        F.struct(*space, "table", F.get("hashes", F.col("table")).alias("signature")).alias("bucket"),
+        *("table", "digest", "first_id", "copies", "class_id", "embedding"),
     )
-    crowded = block_counts(entries, F.lit(1), rules.block_rows).where("greatest(main_blocks, other_blocks) > 1")
-    dealt = with_blocks(entries.join(materialize(crowded), "bucket", "left"), F.col("digest.low"))
+    dealt = _in_blocks(entries, F.col("digest.low"), rules.block_rows)
     schema = "digest struct<high: long, low: long>, first_id long, n_links long, anchor_id long"
-    return compare_in_tiles(dealt, partial(_link_tile, rules.threshold), schema).union(_links_in_cliques(classed))
+    return compare_in_tiles(dealt, partial(_link_tile, search), schema).union(_links_in_cliques(classed))
+
+
+def _screened(classed: DataFrame, search: _Search) -> DataFrame:
+    """Each ``first_id`` with the ``tables`` in which its sketch is near that of a vector outside its clique."""
+    signatures = F.posexplode(F.slice("hashes", 1, search.tables)).alias("table", "signature")
+    entries = (
+        classed.withColumn("hashes", search.hashes())
+        .withColumns({"space": F.xxhash64("label", F.size("embedding")), "front": F.col("hashes")[search.tables]})
+        .select("first_id", "class_id", "space", "front", F.col("hashes")[search.tables + 1].alias("back"), signatures)
+        .withColumn("bucket", F.xxhash64("space", "table").bitwiseXOR(F.col("signature")))
+        .drop("space", "signature")
+    )
+    dealt = _in_blocks(entries, F.xxhash64("first_id", "front", "back"), search.rules.block_rows)
+    near = compare_in_tiles(dealt, partial(_screen_tile, search.rules.sketch_radius), "first_id long, table int")
+    return materialize(near.groupBy("first_id").agg(F.collect_set("table").alias("tables")))
+
+
+def _in_blocks(entries: DataFrame, spread: Column, block_rows: int) -> DataFrame:
+    crowded = block_counts(entries, F.lit(1), block_rows).where("greatest(main_blocks, other_blocks) > 1")
+    return with_blocks(entries.join(materialize(crowded), "bucket", "left"), spread)
 
 
 def _crowd_centres(bucketed: DataFrame, crowd_size: int) -> list[np.ndarray]:
@@ -181,22 +238,26 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _signatures(seed: int, tables: int, bits: int, vectors: pa.ListArray) -> pa.Array:
-    signatures = np.empty((len(vectors), tables), np.int64)
-    for rows, units in _by_length(vectors):
-        planes = np.random.default_rng(seed).standard_normal((units.shape[1], tables * bits))
-        signatures[rows] = (units @ planes > 0).reshape(-1, tables, bits) @ (1 << np.arange(bits))
-    return list_array(signatures.ravel(), [tables] * len(vectors))
+def _open_pairs(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Which rows of the first block are to be compared with which of the second: each pair once, none of a clique."""
+    cliques = tile["class_id"].fill_null(-1).to_numpy()
+    return (first[:, None] < second) & ((cliques[first, None] != cliques[second]) | (cliques[second] < 0))
+
 
+def _screen_tile(radius: int, tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
+    halves = (tile[name].to_numpy().view(np.uint64) for name in ("front", "back"))
+    differing = sum(np.bitwise_count(half[first, None] ^ half[second]) for half in halves)
+    near = (differing <= radius) & _open_pairs(tile, first, second)
+    return tile.select(["first_id", "table"]).take(np.union1d(first[near.any(axis=1)], second[near.any(axis=0)]))
 
-def _link_tile(threshold: float, tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
+
+def _link_tile(search: _Search, tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
     units = _unit_rows(tile["embedding"].combine_chunks())
-    cliques = tile["class_id"].fill_null(-1).to_numpy()
-    open_pairs = (first[:, None] < second) & ((cliques[first, None] != cliques[second]) | (cliques[second] < 0))
-    rows, columns = np.nonzero(open_pairs & (units[first] @ units[second].T >= threshold))
+    is_close = units[first] @ units[second].T >= search.rules.threshold
+    rows, columns = np.nonzero(is_close & _open_pairs(tile, first, second))
     one, other = first[rows], second[columns]
-    for signatures in tile["earlier"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T:
-        new = signatures[one] != signatures[other]
+    for earlier in search.signatures(units).T[: tile["table"][0].as_py()] if len(one) else ():
+        new = earlier[one] != earlier[other]
         one, other = one[new], other[new]
 
     copies = tile["copies"].to_numpy()
