@@ -89,6 +89,7 @@ def with_token_ids(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
 
     Null and empty texts have no tokens, and nothing is truncated. Of equal merges the leftmost is applied first.
     Each row is encoded on its own, and an empty table gives an empty result.
+    A result replaces an input column of its name.
     """
     return docs.withColumn("token_ids", map_chunks(whole_text(), lambda: tokenizer.encode, _IDS, _CHUNK_BYTES))
 

@@ -108,6 +108,7 @@ def with_fingerprints(docs: DataFrame, fingerprinter: Fingerprinter = Fingerprin
 
     Each row is handled on its own, however long, so equal texts and repeated rows get equal fingerprints. Null,
     empty and blank texts all get that of the empty text. An empty table gives an empty result.
+    A result replaces an input column of its name.
     """
     return docs.withColumn("fingerprint", fingerprinter.fingerprint(F.col("text")))
 

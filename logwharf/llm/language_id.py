@@ -69,7 +69,7 @@ def with_language(docs: DataFrame, profiles: Profiles, document_ngrams: int = 30
     The score is 1 if the text's most frequent n-grams have the same ranks in the language, and 0 if the language
     has none of them. Of equally near languages the first in code point order wins. A text that is null or has no
     letter is 'und' with score 0, as is every text if there are no profiles. Each row is judged on its own, and an
-    empty table gives an empty result.
+    empty table gives an empty result. A result replaces an input column of its name.
     """
     prediction = _prediction(profiles, document_ngrams)
     return with_derived(docs, prediction, lambda found: {name: found[name] for name in _PREDICTION.names})

@@ -64,7 +64,7 @@ def dedup_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     Replaces ``text`` with its remaining lines, and adds ``n_lines`` (before) and ``n_dropped``. Texts of any length
     are split at line feeds; a null or empty text is one empty line and comes back empty. A line that recurs within
     one document only is not repeated. Rows that share an id are one document, and rows without an id are neither
-    counted nor changed. An empty table gives an empty result.
+    counted nor changed. An empty table gives an empty result. A result replaces an input column of its name.
     """
     return drop_indexed_lines(docs, build_line_index(docs, rules), rules)
 

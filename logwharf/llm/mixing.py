@@ -120,6 +120,7 @@ def with_repeats(docs: DataFrame, plan: DataFrame, mix: Mix = Mix()) -> DataFram
     The null source is a source like any other. Empty and null texts are repeated like their neighbours, except
     that nothing is taken from a source of size 0. Rows with the same id, or without one, are drawn together, and
     each counts. The result depends on the seed and the rows alone. An empty table gives an empty result.
+    A document is taken whole however long it is. A result replaces an input column of its name.
     """
     return with_lookup(
         docs,

@@ -17,7 +17,6 @@ from logwharf.llm.mixing import cyclic_weights, document_sizes, plan_mix, with_r
 from logwharf.llm.near_dedup import with_near_classes
 from logwharf.llm.quality_rules import learn_quality_rules, with_quality_verdicts
 from logwharf.llm.substring_dedup import dedup_substrings
-from logwharf.llm.token_counts import UnigramVocabulary, with_token_counts
 from logwharf.llm.url_filter import ALLOW, BLOCK, UrlRule, page_links, rule_table, with_url_verdicts
 from logwharf.llm.vector_codes import is_codable, learn_codebooks, with_codes
 from logwharf.sources.tables import Tables
@@ -83,6 +82,9 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of tokens under unigram segmentation with the SentencePiece vocabulary."""
+    # No other query needs the packages that this module imports.
+    from logwharf.llm.token_counts import UnigramVocabulary, with_token_counts
+
     vocabulary = UnigramVocabulary.load(tokenizer_file(PIECES_FILE, tokenizer_folder))
     return with_token_counts(Tables(spark, folder).read("documents"), vocabulary).select("doc_id", "n_tokens")
 

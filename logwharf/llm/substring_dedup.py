@@ -42,6 +42,7 @@ def dedup_substrings(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame
     in the least ``doc_id``, and there the earliest, so repeats within a document go too. Texts of any length are
     read whole; a null text comes back empty, and one shorter than a span is never cut. Rows that share an id don't
     cut each other, and rows without an id are neither compared nor changed. An empty table gives an empty result.
+    A result replaces an input column of its name.
     """
     hashed = map_chunks(whole_text(), lambda: lambda texts: _hash_spans(texts, span_words), pa.list_(_SPAN))
     spans = (

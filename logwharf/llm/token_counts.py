@@ -169,7 +169,7 @@ def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
     """Add ``n_tokens``, the number of unigram tokens in the whole ``text``; ties are decided as in ``TokenCounter``.
 
     Null and empty texts have 0. Each row is counted on its own, however long, and an empty table gives an empty
-    result. Nothing is shuffled.
+    result. Nothing is shuffled. A result replaces an input column of its name.
     """
 
     def prepare() -> ChunkFunction:

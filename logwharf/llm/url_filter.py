@@ -49,7 +49,7 @@ def with_url_verdicts(pages: DataFrame, rules: DataFrame, links: DataFrame) -> D
 
     A URL that is null or lacks ``://`` has an empty host and path and is allowed. Links with such an end, and rules
     with a null or another verdict, are ignored. Repeated pages, rules and links change nothing, and any of the
-    three tables may be empty.
+    three tables may be empty. URLs of any length are read whole. A result replaces an input column of its name.
     """
     url = F.col("url")
     classes = materialize(connected_components(links.select(address_of(url), resolved(url, F.col("target")))))

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from logwharf.frames import local_frame
 from logwharf.llm.fingerprints import Fingerprinter, as_hex, with_fingerprints
@@ -26,6 +27,34 @@ def estimates(spark, fingerprinter, pairs):
     return np.array([row[0] for row in rows])
 
 
+def spark_hash(*values):
+    """Spark's signed ``xxhash64``: each value's bytes are hashed with the hash so far. A Python int is 32 bits."""
+    state = 42
+    for value in values:
+        state = xxh64_intdigest(np.int32(value).tobytes() if isinstance(value, int) else value, state)
+    return state - (state >> 63 << 64)
+
+
+def plain_fingerprint(text):
+    """The usual fingerprint in hex: each of 256 bins has its least hash or a borrowed one, and gives one digit."""
+    words, least = (text or "").encode().split(), {}
+    for value in sorted(spark_hash(0, *words[at : at + 5]) for at in range(max(len(words) - 4, 1))):
+        least.setdefault((value >> 56) + 128, value)
+
+    def borrowed(empty):
+        ranked = sorted(least, key=lambda filled: spark_hash(empty, filled) >> 8)
+        lender = next(one for one in [*(spark_hash(empty, -n) % 256 for n in range(1, 9)), *ranked] if one in least)
+        return spark_hash(empty, np.int64(least[lender]).tobytes())
+
+    return "".join(f"{(least[number] if number in least else borrowed(number)) % 16:x}" for number in range(256))
+
+
+def test_bins_densification_and_packing_equal_a_plain_computation(spark):
+    texts = [*ODD_TEXTS, *(prose(words, words) for words in (4, 5, 6, 30, 300, 3000))]
+    found = with_fingerprints(documents(spark, texts)).select(as_hex(F.col("fingerprint"))).collect()
+    assert [row[0] for row in found] == list(map(plain_fingerprint, texts))
+
+
 @pytest.mark.parametrize("fingerprinter", [Fingerprinter(), Fingerprinter(bins=1024, bits=1)], ids=["usual", "one bit"])
 @pytest.mark.parametrize("words", [14, 400], ids=["mostly empty bins", "mostly filled bins"])
 def test_likeness_estimates_the_jaccard_similarity_without_bias(spark, fingerprinter, words):

@@ -30,6 +30,16 @@ def test_made_up_vocabularies_full_of_ties_count_as_in_the_library(scores, byte_
     assert TokenCounter(vocabulary).counts(texts).tolist() == library_counts(vocabulary, texts)
 
 
+@settings(max_examples=60, deadline=None, derandomize=True, database=None)
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1),
+    st.text("aabé中", min_size=5, max_size=30),
+)
+def test_ties_in_very_long_words_count_as_in_the_library(scores, stretch):
+    vocabulary = UnigramVocabulary(scores)
+    assert TokenCounter(vocabulary).counts([stretch * 100]).tolist() == library_counts(vocabulary, [stretch * 100])
+
+
 def test_no_piece_joins_the_end_of_one_text_to_the_start_of_the_next():
     counter = TokenCounter(UnigramVocabulary({"a": -2.0, "b": -2.0, "ab": -1.0}))
     assert counter.counts(["ba", "", "b", "ab", "ba"]).tolist() == [2, 0, 1, 1, 2]
