@@ -2,6 +2,8 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of tables. All
 but the last return the columns of ``documents``. To run them all: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
+
+Every stage reads whole texts of any length, leaves out other columns whatever their names, and takes an empty table.
 """
 
 from __future__ import annotations
@@ -28,30 +30,43 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the documents that are in none of them.
 
-    Null texts and texts without a letter go. A null ``lang`` is filled with the prediction.
+    Null texts and texts without a letter go. A null ``lang`` is filled with the prediction, which of equally near
+    languages is the first. Repeated rows are judged alike and stay or go together.
     """
     return keep_identified(docs.select(DOCUMENT_COLUMNS), learn_profiles(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line only in its first document. All rows stay, with their new text and its length."""
+    """Leave each shared line only in its first document. All rows stay, with their new text and its length.
+
+    A null text becomes empty. Rows that tie in their id are one document, so a repeated row loses nothing to itself.
+    """
     cleaned = dedup_lines(docs.select(DOCUMENT_COLUMNS))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies. Null and blank texts are one such group."""
+    """Keep the first document of each group of copies and near copies. Null and blank texts are one such group.
+
+    Of repeated rows, and of rows that tie in their id, one with the longest text stays. Rows without an id all stay.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document 0, 1 or 2 times, so that the sources get their target weights. Repeats keep their id."""
+    """Take each document 0, 1 or 2 times, so that the sources get their target weights. Repeats keep their id.
+
+    The null source is one more source, and a null text has no words. Rows that tie in their id are drawn together.
+    """
     sizes = document_sizes(docs)
     return mix_sources(docs.select(DOCUMENT_COLUMNS), plan_mix(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, none for a null or empty text, and whether they decode to the text again."""
+    """Each row's token ids, none for a null or empty text, and whether they decode to the text again.
+
+    Repeated rows stay repeated. Of merges that tie, the leftmost is applied first.
+    """
     encoded = with_round_trip(docs.select(DOCUMENT_COLUMNS), ByteBpe.load(tokenizer_file(BPE_FILE)))
     return encoded.select(
         *("doc_id", "lang", "source", "token_ids"),
