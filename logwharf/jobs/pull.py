@@ -46,7 +46,7 @@ class Pull:
     def __iter__(self) -> Iterator[tuple[DataFrame, list[str]]]:
         """The messages of each slice, and their topics."""
         while self._open:
-            self._front = self._oldest_part() or self._open
+            self._front = self._oldest_part() or dict(self._open)
             backlog = _offsets_in(self._front)
             self._slice = {key: left[: -(-len(left) * self._size // backlog)] for key, left in self._front.items()}
             yield self._read(self._slice), _topics(self._slice)

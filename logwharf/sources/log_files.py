@@ -16,7 +16,7 @@ from logwharf.functions.paths import unescaped
 from logwharf.functions.sql import one_of
 from logwharf.session import few_listing_tasks
 from logwharf.sources.filesystem import file_system, literal_pattern
-from logwharf.sources.message_log import MESSAGE_COLUMNS, LogTable, offset_spans
+from logwharf.sources.message_log import MESSAGE_COLUMNS, SpannedLog, offset_spans
 from logwharf.sources.workspace import write_table
 
 # How many file names are handled at a time. More are indexed in further passes, and read without naming them.
@@ -29,15 +29,15 @@ _ENTRY = f"""{_FILE}, pass_no int, topic string, partition_id bigint, hour_ms bi
 _WHOLE = "-whole"
 
 
-class LogFiles(LogTable):
+class LogFiles(SpannedLog):
     """The Parquet file or folder of files at a path. A read opens only the files whose spans overlap its ranges.
 
     The spans are found by a narrow scan whenever bounds are asked for. ``IndexedLog`` stores them instead.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__()
         self.spark, self.path = spark, path
-        super().__init__(self._open([]))
 
     def oldest_part(self, ranges: DataFrame, topics: Sequence[str], offsets: int) -> DataFrame:
         """Files are taken in the order of their arrival, and a file hour by hour. At least one hour of one is taken."""

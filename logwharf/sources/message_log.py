@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from itertools import pairwise
 from typing import Protocol, runtime_checkable
@@ -49,16 +50,15 @@ def offset_spans(messages: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-class LogTable:
-    """A log that is any DataFrame.
+class SpannedLog(ABC):
+    """A log that is stored as a table.
 
     Offsets cannot prune storage that mixes partitions, but the broker's clock can. So the narrow scan that finds
     the bounds also notes which offsets arrived in which hour, and a read asks the table only for the hours
     that hold planned offsets. An incremental run thus skips the payloads that earlier runs have consumed.
     """
 
-    def __init__(self, messages: DataFrame):
-        self.messages = messages
+    def __init__(self) -> None:
         self._known_topics: frozenset[str] = frozenset()
         self._known_spans: DataFrame | None = None
 
@@ -82,17 +82,32 @@ class LogTable:
             self._known_spans, self._known_topics = pinned(self._find_spans(topics)), frozenset(topics)
         return self._known_spans.where(one_of("topic", topics))
 
-    def _find_spans(self, topics: Sequence[str]) -> DataFrame:
-        return offset_spans(self.messages.where(one_of("topic", topics)))
-
     def _overlapping(self, ranges: DataFrame, topics: Sequence[str]) -> DataFrame:
         """The spans that share the offsets from ``low`` up to ``high`` with their partition's range."""
         paired = self.spans(topics).join(ranges, list(PARTITION))
         shared = with_columns(paired, low="greatest(earliest, start_offset)", high="least(latest, end_offset)")
         return shared.where("low < high")
 
+    @abstractmethod
+    def _find_spans(self, topics: Sequence[str]) -> DataFrame:
+        """The ``offset_spans`` that the topics have now."""
+
+    @abstractmethod
     def _holding(self, spans: DataFrame) -> DataFrame:
         """A part of the log that has all messages of the spans."""
+
+
+class LogTable(SpannedLog):
+    """A log that is any DataFrame."""
+
+    def __init__(self, messages: DataFrame):
+        super().__init__()
+        self.messages = messages
+
+    def _find_spans(self, topics: Sequence[str]) -> DataFrame:
+        return offset_spans(self.messages.where(one_of("topic", topics)))
+
+    def _holding(self, spans: DataFrame) -> DataFrame:
         return self.messages
 
 
