@@ -26,11 +26,16 @@ MAX_EMPTY_ITEMS = 2**20
 _FEW_ROWS = 64
 
 
+class BatchTooLarge(Exception):
+    """Several messages together state more items without bytes than one may. Fewer can be decoded at a time."""
+
+
 class _Cursor:
     """Read positions in a batch. Methods take ascending row numbers; a failed row reads as zero or empty."""
 
     def __init__(self, data: np.ndarray, position: np.ndarray, end: np.ndarray, max_empty_items: int):
         self.data, self.position, self.end, self.max_empty_items = data, position, end, max_empty_items
+        self.empty_items = 0
         self.failed = np.zeros(len(position), bool)
         self.problem = np.full(len(position), None, object)
 
@@ -51,6 +56,9 @@ class _Cursor:
             except Unscannable as problem:
                 self.fail(rows[[number]], str(problem))
             else:
+                self.empty_items += scanner.empty_items
+                if self.empty_items > self.max_empty_items and len(self.position) > 1:
+                    raise BatchTooLarge
                 starts += found
                 counts[number], self.position[row] = len(found), scanner.position
         ends = np.repeat(self.end[rows], counts)

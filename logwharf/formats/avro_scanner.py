@@ -24,8 +24,8 @@ class Scanner:
     """Steps over the values of one message without building them."""
 
     def __init__(self, data: memoryview, position: int, end: int, max_empty_items: int):
-        self.position = position
-        self._data, self._end, self._empty_items_left = data, end, max_empty_items
+        self.position, self.empty_items = position, 0
+        self._data, self._end, self._max_empty_items = data, end, max_empty_items
 
     def item_starts(self, collection: AvroType, left_in_block: int = 0) -> list[int]:
         """Step to the end of an array or map, and return where its remaining items begin."""
@@ -34,8 +34,8 @@ class Scanner:
         while count := left_in_block or self._block_count():
             left_in_block = 0
             if are_empty:
-                self._empty_items_left -= count
-                if self._empty_items_left < 0:
+                self.empty_items += count
+                if self.empty_items > self._max_empty_items:
                     raise Unscannable("an array states more empty items than spark.logwharf.maxEmptyAvroItems allows")
                 starts += [self.position] * count
                 continue

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from logwharf.formats.avro_reader import MAX_EMPTY_ITEMS, decode_batch, interleave, project
+from logwharf.formats.avro_reader import MAX_EMPTY_ITEMS, BatchTooLarge, decode_batch, interleave, project
 from logwharf.formats.avro_schema import AvroType
 from logwharf.formats.avro_writer import encode_batch
 from logwharf.formats.decoder import Decoder
@@ -52,7 +52,18 @@ def decoded(
             parts.append(pa.StructArray.from_arrays(columns, fields=list(arrow_type)))
         return interleave(parts, picked)
 
-    return F.arrow_udf(decode, result)(F.expr(body), F.expr(choice))
+    def decode_in_bounded_parts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            waiting = [batch]
+            while waiting:
+                bodies, choices = waiting.pop()
+                try:
+                    yield decode(bodies, choices)
+                except BatchTooLarge:
+                    half = len(bodies) // 2
+                    waiting += [(bodies[half:], choices[half:]), (bodies[:half], choices[:half])]
+
+    return F.arrow_udf(decode_in_bounded_parts, result)(F.expr(body), F.expr(choice))
 
 
 class FramedAvroDecoder(Decoder):

@@ -8,11 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.pandas.types import to_arrow_type
 
-from logwharf.formats.avro_reader import decode_batch
+from logwharf.formats.avro_reader import BatchTooLarge, decode_batch
 from logwharf.formats.avro_schema import InvalidSchema, parse_schema
 from logwharf.formats.avro_writer import encode_batch
+from logwharf.formats.framed_avro import FramedAvroDecoder
+from logwharf.session import session_setting
+from logwharf.sources.registry import SchemaRegistry, SchemaVersion
 from tests.support import plain_avro
-from tests.support.odd_tables import KIND, record_schema
+from tests.support.odd_tables import KIND, log_of, record_schema
 
 POINT = record_schema("Point", ("x", "int"), ("labels", {"type": "array", "items": ["null", "string"]}))
 EVERYTHING = record_schema(
@@ -160,6 +163,18 @@ def test_many_empty_items_decode_up_to_a_bound_that_can_be_set():
     assert "maxEmptyAvroItems" in decode_batch(pa.array([body]), parsed(schema), parsed(schema), 100)[1][0].as_py()
 
 
+def test_a_thousand_messages_with_huge_empty_arrays_are_decoded_a_few_at_a_time(spark):
+    schema = record_schema("R", ("f", {"type": "array", "items": "null"}), ("timestamp", "long"))
+    # The counts are made up for the test: a few bytes each state thousands of items.
+    bodies = [plain_avro.long_bytes(3000) + b"\0" + plain_avro.long_bytes(number) for number in range(1, 1001)]
+    with pytest.raises(BatchTooLarge):
+        decode_batch(pa.array(bodies[:4]), parsed(schema), parsed(schema), 10_000)
+    decoder = FramedAvroDecoder(["t"], SchemaRegistry([SchemaVersion("t", "0", json.dumps(schema))]))
+    with session_setting(spark, "spark.logwharf.maxEmptyAvroItems", 10_000):
+        found = decoder.good(log_of(spark, t=[bytes(5) + body for body in bodies]))
+    assert dict(found.select("msg_offset", "event_ms").collect()) == {offset: offset + 1 for offset in range(1000)}
+
+
 def test_one_very_long_array_does_not_hold_up_its_batch():
     values = [{"x": 1, "labels": ["a", None] * length} for length in [1] * 200 + [10_000]]
     bodies, started = [plain_avro.encode(value, POINT) for value in values], time.process_time()
