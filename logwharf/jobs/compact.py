@@ -8,6 +8,7 @@ from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -29,7 +30,7 @@ from logwharf.functions.paths import in_layer, leading_segments, parent_folder
 from logwharf.functions.sql import literal, named_struct
 from logwharf.operators.compaction import DayWindow, FileSizing, day_states
 from logwharf.operators.conversion import UNREGISTERED, field_type
-from logwharf.operators.dedup import RecordKey, count_copies, deduplicate, without_landed_again
+from logwharf.operators.dedup import CopyCounter, RecordKey, count_copies, deduplicate, without_landed_again
 from logwharf.operators.partitioning import with_record_fields
 from logwharf.operators.topics import select_topics
 from logwharf.session import concurrently
@@ -48,6 +49,8 @@ _UNRESOLVED_COLUMNS = "file_path string, problem string, original string"
 _NO_SCHEMA = AvroType("record")
 _OWN_FIELDS = f"{ORIGIN}, {SCHEMA_ID}"
 _BY_BYTES_ALONE = FileSizing(max_files=None)
+_DAYS_PER_JOB = 48
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
 @dataclass(frozen=True)
@@ -152,7 +155,7 @@ class CompactionJob:
     ones; a day without one from its old daily files and the new hourly ones. Where a backfill has replaced merged
     files, the new record of a message takes the place of its old one in that day.
 
-    A day is written in the schema of its newest file, and all days of one schema and key are one Spark job. Where
+    A day is written in the schema of its newest file, and days of one schema and key share their Spark jobs. Where
     that file names a registered schema, each record is read in its own version and resolved to that one, and its key
     is found under the names that it was written with. A record that does not resolve fails the day, unless such
     records are set aside. Days without such a schema get the fields that their topic's newest files have. A declared
@@ -207,13 +210,10 @@ class CompactionJob:
         if self.record_type is None:
             self._for_each_group(self._find_file_type, [day for day in days if not day.target], lambda day: day.topic)
         self._choose_keys([day for day in days if not day.error])
-        self._for_each_group(partial(self._inspect, plan), days, lambda day: day.treatment)
 
         with Staging.begin(self.destination).discarded_on_failure() as staging:
-            with_misfits = [day for day in days if day.set_aside]
-            self._for_each_group(partial(self._set_aside, plan, staging), with_misfits, lambda day: day.treatment)
-            write_days = partial(self._for_each_group, partial(self._write, plan, staging), days, lambda d: d.treatment)
-            concurrently(self.source.spark, [write_days, partial(self._record_sources, plan, staging)] if days else [])
+            writes = [partial(write, plan, staging) for write in (self._write_days, self._record_sources)]
+            concurrently(self.source.spark, writes if days else [])
             staged = {self._daily_folder(day): day.source_modified_ms for day in days if not day.error}
             staging.seal(replace=staged, modified_ms=staged)
         return staging
@@ -225,13 +225,16 @@ class CompactionJob:
     def _daily_folder(self, day: PlannedDay) -> str:
         return day.folder(self.destination.layers.daily)
 
-    def _for_each_group(self, work: DayWork, days: Sequence[PlannedDay], key: Callable[[PlannedDay], Hashable]) -> None:
+    def _for_each_group(
+        self, work: DayWork, days: Sequence[PlannedDay], key: Callable[[PlannedDay], Hashable] = lambda d: d.treatment
+    ) -> None:
         """Do work, side by side, on each group of the days that have not failed yet."""
         groups = defaultdict(list)
         for day in days:
             if not day.error:
                 groups[key(day)].append(day)
-        concurrently(self.source.spark, [partial(_isolating_failures, work, group) for group in groups.values()])
+        jobs = (some for group in groups.values() for some in batched(group, _DAYS_PER_JOB))
+        concurrently(self.source.spark, [partial(_isolating_failures, work, some) for some in jobs])
 
     def _newest_files(self, days: Sequence[PlannedDay]) -> list[tuple[Store, list[str]]]:
         return [
@@ -338,16 +341,34 @@ class CompactionJob:
         """A record of an unregistered schema cannot even be read whole, so it waits in its file for that schema."""
         return f"(problem <> {literal(UNREGISTERED)}) IS TRUE" if self.settings.set_aside else "FALSE"
 
+    def _write_days(self, plan: CompactionPlan, staging: Staging) -> None:
+        """Records that do not resolve are rare unless they are to be set aside, so days are first written on trust.
+
+        That takes one scan. Only if it fails are they inspected, and then written with what that has shown.
+        """
+        doubtful = list(plan.days) if self.settings.set_aside else []
+
+        def write_on_trust(days: Sequence[PlannedDay]) -> None:
+            try:
+                self._write(plan, staging, days, "assert_true(problem IS NULL, problem) IS NULL")
+            except _SPARK_ERRORS:
+                doubtful.extend(days)
+
+        if not doubtful:
+            self._for_each_group(write_on_trust, plan.days)
+        self._for_each_group(partial(self._inspect, plan), doubtful)
+        self._for_each_group(partial(self._set_aside, plan, staging), [day for day in doubtful if day.set_aside])
+        self._for_each_group(partial(self._write, plan, staging), doubtful)
+
     def _inspect(self, plan: CompactionPlan, days: Sequence[PlannedDay]) -> None:
-        """Count the days' records and find those that do not resolve, from the keys and the fields that may fail."""
+        """Find the days' records that do not resolve, from the schema ids and the fields that may fail."""
         aside = self._is_set_aside
-        rows = with_columns(self._inputs(plan, days), key=f"IF({aside}, NULL, key)")
-        misfits = {"set_aside": f"sum(IF({aside}, copies, 0))", "misfit": f"max(IF({aside}, NULL, problem))"}
-        counted = count_copies(rows, days[0].key.copied_to("key"), ["problem"], **misfits)
+        misfits = {"set_aside": f"count_if({aside})", "misfit": f"max(IF({aside}, NULL, problem))"}
+        counted = aggregate(self._inputs(plan, days), ["folder"], records="count(*)", **misfits)
         found = {row[0]: row[1:] for row in collect_small(counted, "days")}
         for day in days:
-            records_in, kept, repeated, day.set_aside, problem = found.get(self._daily_folder(day), (0, 0, 0, 0, None))
-            day.counts = records_in, kept - day.set_aside, repeated
+            records_in, day.set_aside, problem = found.get(self._daily_folder(day), (0, 0, None))
+            day.counts = records_in, 0, 0
             misfit = problem and f"a record does not fit schema {day.target.schema_id}: {problem}"
             if misfit and self.record_type and not self.settings.set_aside:
                 _log.warning("%s of %s is written in the declared type, since %s", day.day, day.topic, misfit)
@@ -362,16 +383,20 @@ class CompactionJob:
         folder, record = f"'{UNRESOLVED}/' || folder AS folder", "struct(file_path, problem, original) AS record"
         staging.write_table(misfits.selectExpr(folder, record))
 
-    def _write(self, plan: CompactionPlan, staging: Staging, days: Sequence[PlannedDay]) -> None:
-        fitting = self._inputs(plan, days).where(f"NOT ({self._is_set_aside})")
-        kept = deduplicate(fitting, days[0].key.copied_to("key"), weight="weight")
+    def _write(
+        self, plan: CompactionPlan, staging: Staging, days: Sequence[PlannedDay], fits: str = "problem IS NULL"
+    ) -> None:
+        kept = deduplicate(self._inputs(plan, days).where(fits), days[0].key.copied_to("key"), summed=["weight"])
         if target := days[0].target:
             ids = [(self._daily_folder(day), day.target.schema_id) for day in days]
             targets = lookup_table(self.source.spark, ids, "folder string, target_id string")
             kept = with_record_fields(kept.join(targets, "folder"), _schema_id="target_id")
         if self.settings.count_copies:
-            kept = with_record_fields(kept, _copies="greatest(copies, 1)")
-        staging.write(kept, {self._daily_folder(day): day.output_files for day in days}, target and target.text)
+            kept = with_record_fields(kept, _copies="greatest(weight, 1)")
+        file_counts = {self._daily_folder(day): day.output_files for day in days}
+        staging.write(kept, file_counts, target and target.text, counter := CopyCounter(list(file_counts)))
+        for day, (records_in, *written) in zip(days, counter.counts()):
+            day.counts = records_in + day.set_aside, *written
 
     def _record_sources(self, plan: CompactionPlan, staging: Staging) -> None:
         rebuilt = lookup_table(self.source.spark, [(day.topic, day.day) for day in plan.days], "topic string, day date")
@@ -383,7 +408,7 @@ def _isolating_failures(work: DayWork, days: Sequence[PlannedDay]) -> None:
     try:
         if days:
             work(days)
-    except (PySparkException, Py4JJavaError) as error:
+    except _SPARK_ERRORS as error:
         if len(days) > 1:
             _isolating_failures(work, days[: len(days) // 2])
             _isolating_failures(work, days[len(days) // 2 :])

@@ -5,7 +5,8 @@ from __future__ import annotations
 import threading
 import time
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark import AccumulatorParam, TaskContext
@@ -20,6 +21,15 @@ TABLE_TALLIES = "array<struct<table_name: string, records: bigint, payload_bytes
 _creation_lock = threading.Lock()
 
 
+class Meter(Protocol):
+    """Measures the rows of a write within the tasks that write them. It sees their ``folder`` and its ``columns``."""
+
+    columns: Sequence[str]
+
+    def watching(self, rows: DataFrame, place: str, file_rows: int = 0) -> DataFrame:
+        """The same rows, measured as they pass. The other arguments are those of ``TaskMeter.task_no``."""
+
+
 class _LastAttempt(AccumulatorParam):
     """Reports by task number. A task that runs again replaces its report, where a sum would count it twice."""
 
@@ -34,6 +44,8 @@ class _LastAttempt(AccumulatorParam):
 class TaskMeter:
     """Gathers one small report from each task of one stage. Only two narrow columns go to Python, never a record."""
 
+    columns = ("payload_bytes",)
+
     def __init__(self, spark: SparkSession):
         self._spark = spark
         with _creation_lock:
@@ -59,10 +71,9 @@ class TaskMeter:
             if rows:
                 reports.add({number: (started_us, time.time_ns() // 1000, _by_table(rows, sizes, file_rows))})
 
-        return F.arrow_udf(measure, "int").asNondeterministic()(F.expr(f"coalesce({place}, '')"), "payload_bytes")
+        return F.arrow_udf(measure, "int").asNondeterministic()(F.expr(f"coalesce({place}, '')"), *self.columns)
 
     def watching(self, rows: DataFrame, place: str, file_rows: int = 0) -> DataFrame:
-        """The same rows, tallied as they pass."""
         return rows.where(self.task_no(place, file_rows) >= 0)
 
     def reports(self) -> DataFrame:

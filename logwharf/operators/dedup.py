@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from logwharf.frames import aggregate, with_columns
 from logwharf.functions.messages import APPENDED_MS, INTACT, PARTITION, PAYLOAD_BYTES, POSITION
-from logwharf.functions.sql import identifier
+from logwharf.functions.sql import identifier, literal
 from logwharf.operators.conversion import field_type
 from logwharf.operators.ordered import BLOCK_BITS, block_of, over, shuffled_once, sum_before
 
@@ -64,21 +66,24 @@ class RecordKey:
         return ".".join([holder or self.holder, *map(identifier, path)])
 
 
-def deduplicate(rows: DataFrame, key: RecordKey, within: Sequence[str] = ("folder",), weight: str = "1L") -> DataFrame:
-    """One whole ``record`` per key and value of ``within``, with its ``copies``: the sum of its rows' weights.
+def deduplicate(
+    rows: DataFrame, key: RecordKey, within: Sequence[str] = ("folder",), summed: Sequence[str] = ()
+) -> DataFrame:
+    """One whole ``record`` per key and value of ``within``, with its number of ``copies`` and their ``summed`` columns.
 
     Copies collapse before the shuffle, so a key that a third of all rows share is no burden. ``spread`` is
     a hash to divide the rows among files by. It is the same whichever copy survives, so a task that is
     computed again after the loss of an executor cannot move an event from one file to another.
     """
-    alone = ["record", f"{weight} AS copies", f"{_scatter(rows)} AS spread"]
+    alone = ["record", "1L AS copies", *summed, f"{_scatter(rows)} AS spread"]
     keyless = rows.where(key.is_keyless).selectExpr(*within, *alone)
     if not key.fields:
         return keyless
     keyed = rows.where(f"NOT {key.is_keyless}")
-    groups = aggregate(keyed, [*_numbered(key.parts), *within], record=key.survivor, copies=f"sum({weight})")
+    sums = {name: f"sum({name})" for name in summed}
+    groups = aggregate(keyed, [*_numbered(key.parts), *within], record=key.survivor, copies="count(*)", **sums)
     spread = f"xxhash64({', '.join(groups.columns[: len(key.parts)])}) AS spread"
-    return groups.selectExpr(*within, "record", "copies", spread).union(keyless)
+    return groups.selectExpr(*within, "record", "copies", *summed, spread).union(keyless)
 
 
 def _scatter(rows: DataFrame) -> str:
@@ -103,12 +108,9 @@ def without_landed_again(held: DataFrame, landed: DataFrame) -> DataFrame:
     return without_known_keys(held, landed, RecordKey(tuple(paths), keep_keyless=True, nested_nulls_differ=False))
 
 
-def count_copies(rows: DataFrame, key: RecordKey, noted: Sequence[str] = (), **measures: str) -> DataFrame:
-    """Per folder, from the key fields alone: ``records_in``, ``records_out`` and ``repeated_keys``.
-
-    Further measures may use the ``noted`` columns, and the number of ``copies`` that share their values and a key.
-    """
-    groups = [*_numbered(key.parts), "folder", f"{key.is_keyless} AS keyless", *noted]
+def count_copies(rows: DataFrame, key: RecordKey) -> DataFrame:
+    """Per folder, from the key fields alone: ``records_in``, ``records_out`` and ``repeated_keys``."""
+    groups = [*_numbered(key.parts), "folder", f"{key.is_keyless} AS keyless"]
     keys = aggregate(rows, groups, copies="count(*)")
     return aggregate(
         keys,
@@ -116,10 +118,30 @@ def count_copies(rows: DataFrame, key: RecordKey, noted: Sequence[str] = (), **m
         records_in="sum(copies)",
         records_out="sum(IF(keyless, copies, 1))",
         repeated_keys="count_if(copies > 1 AND NOT keyless)",
-        **measures,
     )
 
 
+class CopyCounter:
+    """The figures of ``count_copies``, observed while the result of ``deduplicate`` is written to a few folders."""
+
+    columns = ("copies",)
+
+    def __init__(self, folders: Sequence[str]):
+        self._folders, self._observation = folders, Observation()
+
+    def watching(self, rows: DataFrame, place: str, file_rows: int = 0) -> DataFrame:
+        """An observation cannot group, so every folder has aggregates of its own, and costs every row a little."""
+        names = ", ".join(map(literal, self._folders))
+        numbered = with_columns(rows, folder_no=f"array_position(array({names}), folder)")
+        own_copies = (f"IF(folder_no = {number}, copies, 0)" for number, _ in enumerate(self._folders, start=1))
+        counts = (f"array(coalesce(sum({own}), 0), count_if({own} > 0), count_if({own} > 1))" for own in own_copies)
+        return numbered.observe(self._observation, F.expr(f"to_json(array({', '.join(counts)})) AS counts"))
+
+    def counts(self) -> list[list[int]]:
+        """The three figures of each folder, once the write has succeeded."""
+        return json.loads(self._observation.get["counts"])
+
+
 def _numbered(parts: Sequence[str]) -> list[str]:
     return [f"{part} AS key_{number}" for number, part in enumerate(parts)]
 

@@ -19,7 +19,7 @@ from logwharf.formats.avro_scanner import CUT_SHORT
 from logwharf.formats.avro_schema import parse_schema
 from logwharf.functions.paths import parent_folder
 from logwharf.functions.sql import identifier, named_struct
-from logwharf.metering import TaskMeter
+from logwharf.metering import Meter
 from logwharf.session import session_setting
 from logwharf.sources.file_formats import FileCounts, FileFormat
 from logwharf.sources.store import Store
@@ -42,7 +42,7 @@ class _AvroFiles(FileFormat):
     def for_schema(self, schema_text: str) -> FileFormat:
         return replace(self, schema_text=schema_text)
 
-    def write(self, rows: DataFrame, path: str, files: FileCounts = None, meter: TaskMeter | None = None) -> None:
+    def write(self, rows: DataFrame, path: str, files: FileCounts = None, meter: Meter | None = None) -> None:
         with session_setting(rows.sparkSession, "spark.sql.avro.deflate.level", self.deflate_level):
             super().write(rows, path, files, meter)
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from logwharf.frames import lookup_table
 from logwharf.functions.paths import BUCKET_COLUMN, outer_folder, path_below, unescaped
 from logwharf.functions.text import byte_slice
-from logwharf.metering import TaskMeter
+from logwharf.metering import Meter
 from logwharf.session import small_writing_tasks
 from logwharf.sources.filesystem import file_system
 
@@ -41,7 +41,7 @@ class StoreFormat(Protocol):
     def for_schema(self, schema_text: str) -> StoreFormat:
         """This format for records of a registered Avro schema, which its files may be able to carry."""
 
-    def write(self, rows: DataFrame, path: str, files: FileCounts = None, meter: TaskMeter | None = None) -> None:
+    def write(self, rows: DataFrame, path: str, files: FileCounts = None, meter: Meter | None = None) -> None:
         """Write each row into its folder's directory under a new path, in as many files as ``files`` says.
 
         The tasks that write report to the ``meter``, if there is one, and each file's name has its task's number.
@@ -97,7 +97,7 @@ class FileFormat:
         """This format without the shuffle that gathers a folder's rows: each task writes its own file per folder."""
         return replace(self, gathers_folders=False)
 
-    def write(self, rows: DataFrame, path: str, files: FileCounts = None, meter: TaskMeter | None = None) -> None:
+    def write(self, rows: DataFrame, path: str, files: FileCounts = None, meter: Meter | None = None) -> None:
         """Write each row into its folder under a new path.
 
         By default adaptive execution sizes the files: it packs small folders into one task and splits a
@@ -106,7 +106,7 @@ class FileFormat:
         """
         spark, options = rows.sparkSession, self._write_options(rows)
         bucket, order = ([name] if name in rows.columns else [] for name in ("file_bucket", "file_order"))
-        columns = ["folder", *bucket, *order, *(["payload_bytes"] if meter else []), f"{self._record(rows)} AS record"]
+        columns = ["folder", *bucket, *order, *(meter.columns if meter else ()), f"{self._record(rows)} AS record"]
         if files is not None:
             total, most = sum(files.values()), max(files.values(), default=1)
             # A task for each full file, and never two files of one folder in a task; small folders share tasks.

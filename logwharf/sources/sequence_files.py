@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from logwharf.frames import aggregate, collect_small, local_frame
 from logwharf.functions.paths import BUCKET_COLUMN, outer_folder, parent_folder, path_below
 from logwharf.functions.sql import literal
-from logwharf.metering import TaskMeter
+from logwharf.metering import Meter
 from logwharf.sources.file_formats import FileCounts, directory_of_folder, record_as_text, with_file_number
 from logwharf.sources.filesystem import file_system
 
@@ -40,11 +40,11 @@ class SequenceFiles:
     def for_schema(self, schema_text: str) -> SequenceFiles:
         return self
 
-    def write(self, rows: DataFrame, path: str, files: FileCounts = None, meter: TaskMeter | None = None) -> None:
+    def write(self, rows: DataFrame, path: str, files: FileCounts = None, meter: Meter | None = None) -> None:
         """Write one file per task, then sort the files into their folders by task number."""
         value = f"concat({record_as_text(rows)}, {literal(self.delimiter)}) AS value"
         place = f"folder || '/{BUCKET_COLUMN}=' || file_bucket" if "file_bucket" in rows.columns else "folder"
-        sizes = ["payload_bytes"] if meter else []
+        sizes = meter.columns if meter else ()
         pairs = rows.selectExpr(f"{place} AS folder", "event_ms", value, *sizes).persist()
         try:
             files = self._files_by_size(pairs) if files is None else files

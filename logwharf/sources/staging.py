@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from logwharf.frames import aggregate, with_columns
 from logwharf.functions.paths import WRITE_COLUMN, file_name_of
-from logwharf.metering import TaskMeter
+from logwharf.metering import Meter, TaskMeter
 from logwharf.sources.file_formats import PARQUET, FileCounts, FileFormat, StoreFormat, folder_of_directory
 from logwharf.sources.store import QUARANTINE, REPLACED, UNPUBLISHED, Store
 from logwharf.sources.workspace import Workspace
@@ -69,18 +69,20 @@ class Staging:
     def finished(self) -> bool:
         return self._files.exists(f"{self.path}/finished")
 
-    def write(self, rows: DataFrame, files: FileCounts = None, schema_text: str | None = None) -> None:
+    def write(
+        self, rows: DataFrame, files: FileCounts = None, schema_text: str | None = None, meter: Meter | None = None
+    ) -> None:
         """Write rows of ``folder`` and ``record``, which may be of a registered schema, in the store's format.
 
         Calls may run side by side; one that fails adds nothing.
         """
         file_format = self.store.format.for_schema(schema_text) if schema_text else self.store.format
-        meter = TaskMeter(self.store.spark) if self.metered else None
-        if meter and "payload_bytes" not in rows.columns:
+        own_meter = TaskMeter(self.store.spark) if self.metered and not meter else None
+        if own_meter and "payload_bytes" not in rows.columns:
             rows = with_columns(rows, payload_bytes="0L")
-        self._written.append(part := self._write_part(file_format, rows, files, meter))
-        if meter:
-            self._meters[part] = meter
+        self._written.append(part := self._write_part(file_format, rows, files, meter or own_meter))
+        if own_meter:
+            self._meters[part] = own_meter
         self.record_types.append(rows.schema["record"].dataType)
 
     def task_reports(self) -> list[DataFrame]:
@@ -107,7 +109,7 @@ class Staging:
         self._attached[name] = self._write_part(PARQUET, rows)
 
     def _write_part(
-        self, file_format: StoreFormat, rows: DataFrame, files: FileCounts = None, meter: TaskMeter | None = None
+        self, file_format: StoreFormat, rows: DataFrame, files: FileCounts = None, meter: Meter | None = None
     ) -> Workspace:
         part = Workspace(self.store.spark, self.path, "part")
         try:

@@ -19,6 +19,7 @@ from logwharf.sources.file_formats import JSON_LINES, PARQUET
 from logwharf.sources.registry import SchemaRegistry, SchemaVersion
 from logwharf.sources.staging import Staging, changing, write_folders
 from logwharf.sources.store import ORIGIN, DayFolder
+from logwharf.sources.workspace import write_table
 from tests.support.folders import Crash, crash_at_rename, files_in, local_path, owned_store
 from tests.support.model import TODAY
 from tests.support.odd_tables import record_schema
@@ -71,6 +72,16 @@ def test_a_day_is_created_then_left_alone_then_redone_for_a_late_file(spark, tmp
     assert [path.name for path in local_path(store).iterdir()] == ["t"]
 
 
+def test_the_counts_come_from_the_write_itself_even_if_it_has_no_records(spark, tmp_path):
+    store = owned_store(spark, tmp_path)
+    add(store, folder("hourly"), 1, 1, 1, 2, None, None)
+    add(store, folder("hourly", 1), 1, 2, 2, 3, 3)
+    write_table(rows(spark, "").select("record.id"), store.path(folder("hourly", topic="u")))
+    with patch.object(CompactionJob, "_inspect", side_effect=AssertionError):
+        report = CompactionJob(store, store, BY_ID).run(TODAY)
+    assert actions(report) == [("t", "create", 5, 3, 2), ("t", "create", 6, 4, 1), ("u", "create", 0, 0, 0)]
+
+
 def test_only_selected_topics_in_the_window_reach_a_separate_destination(spark, tmp_path):
     source, destination = owned_store(spark, tmp_path), owned_store(spark, tmp_path)
     for days_ago, topic in [(0, "t"), (1, "t"), (2, "t"), (3, "t"), (1, "t_test"), (1, "other"), (1, "_t")]:
