@@ -69,4 +69,6 @@ class VersionedUpkeep:
 
 
 def _day_states(files: DataFrame) -> DataFrame:
-    return day_states(with_columns(files.where("day IS NOT NULL"), is_new=f"IF({IS_HOURLY}, NOT merged, NULL)"))
+    compacted_at = f"max(IF({IS_DAILY}, modified_at, NULL)) OVER (PARTITION BY {', '.join(DAY)})"
+    is_new = f"{IS_HOURLY} AND coalesce(NOT merged, modified_at > {compacted_at})"
+    return day_states(with_columns(files.where("day IS NOT NULL"), is_new=is_new))

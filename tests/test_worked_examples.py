@@ -154,6 +154,22 @@ RESULTS = {
         ("page_view", OCT_16, False, 1, 1),
         ("geo", OCT_15, True, 1, 1),
     ],
+    "versioned_store_upkeep": [
+        (reading, topic, layer, day, version, *counts)
+        for reading, version in {"interrupted": 1, "compacted": 2, "pinned": 1, "cleaned": 3}.items()
+        for versions, topic, layer, day, *counts in [
+            ((1,), "page_view", "daily", NOV_4, 1, 1),
+            ((2, 3), "page_view", "daily", NOV_4, 4, 3),
+            ((2, 3), "page_view", "daily", NOV_5, 1, 1),
+            ((2, 3), "geo", "daily", OCT_15, 1, 1),
+            ((1, 2, 3), "page_view", "daily", OCT_16, 1, 1),
+            ((1, 2, 3), "page_view", "hourly", NOV_4, 4, 3),
+            ((1, 2, 3), "page_view", "hourly", NOV_5, 2, 1),
+            ((1, 2), "page_view", "hourly", OCT_16, 1, 1),
+            ((1, 2), "geo", "hourly", OCT_15, 1, 1),
+        ]
+        if version in versions
+    ],
     "newest_schema_per_day": [
         ("page_view", NOV_4, LATE, "2", 2, 5, 2),
         ("page_view", NOV_5, TODAYS, "2", 1, 2, 0),
