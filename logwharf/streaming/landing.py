@@ -8,11 +8,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from logwharf.frames import distinct_values
 from logwharf.jobs.ingest import IngestSettings
-from logwharf.operators.dedup import RecordKey, deduplicate, without_known_keys
+from logwharf.jobs.upsert import without_held_keys
+from logwharf.operators.dedup import RecordKey, deduplicate
 from logwharf.sources.catalog import Catalog
-from logwharf.sources.key_index import KeyIndex
 from logwharf.sources.staging import Staging
 from logwharf.streaming.sinks import StoreSink
 
@@ -45,15 +44,11 @@ def start_daily_upsert(rows: DataFrame, sink: StoreSink, key: RecordKey) -> Stre
     The folders themselves are the state. A batch looks its keys up in their index, opens only the files that have
     some, and appends the records that are new. So nothing is rewritten and no watermark has to give up on a key.
     """
-    if not key.fields:
-        raise ValueError("an upsert needs a key")
-    index = KeyIndex(sink.store, key, rows.schema["record"].dataType)
 
     def write_batch(batch: DataFrame, staging: Staging, number: int) -> None:
         distinct = deduplicate(batch, key).persist()
         try:
-            known = index.look_up(distinct, distinct_values(distinct, "folder")).held
-            staging.write(without_known_keys(distinct, known, key))
+            staging.write(without_held_keys(sink.store, distinct, key))
             staging.seal()
         finally:
             distinct.unpersist()

@@ -1,17 +1,19 @@
 """Finding known keys without rereading their days."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from logwharf.jobs.upsert import insert_new_records
 from logwharf.operators.dedup import RecordKey
 from logwharf.sources.avro_files import avro_files
 from logwharf.sources.file_formats import PARQUET
 from logwharf.sources.key_index import KeyIndex
 from logwharf.sources.staging import changing, write_folders
 from tests.support.folders import Crash, crash_at_rename, files_in, local_path, owned_store
-from tests.test_compaction_job import add, folder, rows
+from tests.test_compaction_job import add, folder, ids, rows
 from tests.test_plan_shapes import final_plan
 
 TODAY, YESTERDAY = DAYS = [folder("daily"), folder("daily", 1)]
@@ -40,6 +42,24 @@ def test_a_small_batch_opens_only_the_files_with_its_keys_and_shuffles_none_of_t
     assert held_by(any_day) == [(YESTERDAY, 150), (YESTERDAY, 150), (TODAY, 150), (TODAY, 151)]
 
 
+def test_late_records_are_inserted_without_opening_or_changing_the_files_that_lack_their_keys(spark, tmp_path):
+    store = owned_store(spark, tmp_path)
+    add(store, TODAY, 1, 2)
+    [unrelated] = local_path(store).glob(f"{TODAY}/*.parquet")
+    add(store, TODAY, 3)
+    index_of(store).update(DAYS)
+    content, modified_ns = unrelated.read_bytes(), unrelated.stat().st_mtime_ns
+    # The damage is made up for the test. It keeps the file's size and time, and would fail any reader.
+    unrelated.write_bytes(bytes(len(content)))
+    os.utime(unrelated, ns=(modified_ns, modified_ns))
+    before = files_in(store)
+
+    insert_new_records(store, rows(spark, TODAY, 3, 4, 4, None), index_of(store).key)
+    assert before.items() < files_in(store).items()
+    unrelated.write_bytes(content)
+    assert ids(store, TODAY) == [1, 2, 3, 4, None]
+
+
 def test_candidates_that_only_share_a_fingerprint_are_refuted_by_their_records(spark, tmp_path):
     store = owned_store(spark, tmp_path)
     add(store, TODAY, *range(100))

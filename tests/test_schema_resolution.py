@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from logwharf.formats.avro_reader import decode_batch
 from logwharf.formats.avro_schema import parse_schema, widest_type
-from logwharf.frames import local_frame
 from logwharf.jobs.compact import CompactionJob, CompactionSettings
 from logwharf.jobs.export import export_in_schema
 from logwharf.jobs.landing import Landing
