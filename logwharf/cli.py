@@ -33,6 +33,7 @@ from logwharf.sources.catalog import JSON
 from logwharf.sources.filesystem import file_system
 from logwharf.sources.history import SUCCEEDED
 from logwharf.sources.store import Store
+from logwharf.sources.versioned_store import VersionedStore
 from logwharf.sources.workspace import write_table
 from logwharf.streaming.landing import start_landing
 from logwharf.streaming.sinks import StoreSink
@@ -93,14 +94,14 @@ def _compact(site: Installation, options: argparse.Namespace) -> Reports:
 
 
 def _expire_hourly(site: Installation, options: argparse.Namespace) -> Reports:
-    """list the hourly folders that are due"""
+    """list the hourly folders that are due; a versioned store also drops them from its next version"""
     retention, zone = site.settings.hourly_retention, site.settings.ingest.zone
     report = expire_hourly(site.store, options.now, retention, zone=zone, daily_store=site.daily_store)
     return [report.where("action <> 'keep'")]
 
 
 def _expire_daily(site: Installation, options: argparse.Namespace) -> Reports:
-    """list the daily folders that have expired"""
+    """list the daily folders that have expired; a versioned store also drops them from its next version"""
     retention, zone = site.settings.daily_retention, site.settings.ingest.zone
     return [expire_daily(site.daily_store, options.now, retention, site.load_catalog(), zone=zone).where("expired")]
 
@@ -110,6 +111,32 @@ def _expire_history(site: Installation, options: argparse.Namespace) -> Reports:
     return [expire_history(site.history, site.settings.history_retention).where("removed")]
 
 
+def _versioned(site: Installation, options: argparse.Namespace) -> VersionedStore:
+    if not site.settings.files.versioned:
+        raise SettingsError("files.versioned is not set")
+    return site.daily_store if options.daily else site.store
+
+
+def _versions(site: Installation, options: argparse.Namespace) -> Reports:
+    """list the versions of a versioned store with their times and sizes"""
+    return [_versioned(site, options).history().sort("version")]
+
+
+def _restore(site: Installation, options: argparse.Namespace) -> Reports:
+    """commit a version in which some folders are as they were in an earlier one"""
+    store = _versioned(site, options)
+    if options.version not in store.numbers():
+        raise SettingsError(f"the store has no version {options.version}")
+    store.restore(options.version, options.folders)
+    return [store.history().where(f"version = {store.number}")]
+
+
+def _expire_versions(site: Installation, options: argparse.Namespace) -> Reports:
+    """list the older versions and the files that only they need, in the order in which to delete them"""
+    store = _versioned(site, options)
+    return [local_frame(site.spark, [(store.path(path),) for path in store.clean(options.keep)], "path string")]
+
+
 def _upkeep(site: Installation, options: argparse.Namespace) -> Reports:
     """ingest, compact, and list the hourly and daily folders that are due"""
     hourly, daily = site.settings.hourly_retention, site.settings.daily_retention
@@ -182,6 +209,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=run)
         return sub
 
+    def version_command(name: str, run: Callable) -> argparse.ArgumentParser:
+        sub = command(name, run)
+        sub.add_argument("--daily", action="store_true", help="of paths.daily_store instead of paths.store")
+        return sub
+
     command("preflight", _preflight)
     command("ingest", _ingest)
     command("backfill", _backfill)
@@ -191,6 +223,11 @@ def _parser() -> argparse.ArgumentParser:
     command("expire-hourly", _expire_hourly)
     command("expire-daily", _expire_daily)
     command("expire-history", _expire_history)
+    version_command("versions", _versions)
+    restore = version_command("restore", _restore)
+    restore.add_argument("version", type=int)
+    restore.add_argument("folders", nargs="+", metavar="folder")
+    version_command("expire-versions", _expire_versions).add_argument("--keep", type=int, default=100, help="newest")
     command("upkeep", _upkeep)
     command("publish-audit", _publish_audit).add_argument("--run", help="by default the newest that succeeded")
     command("stream-audit", _stream_audit).add_argument("--interval", help="such as '5 minutes'")

@@ -19,6 +19,7 @@ from logwharf.sources.log_files import IndexedLog
 from logwharf.sources.message_log import MessageLog
 from logwharf.sources.store import Store
 from logwharf.sources.tables import TABLE_COLUMNS, Tables
+from logwharf.sources.versioned_store import VersionedStore
 from logwharf.streaming.sources import table_stream
 
 
@@ -45,7 +46,8 @@ class Installation:
     def _store_at(self, root: str) -> Store:
         layers = Layers(self.settings.paths.hourly_layer, self.settings.paths.daily_layer)
         files = self.settings.files
-        return Store(self.spark, root, files.file_format, layers=layers, write_folders=files.write_folders)
+        kind = VersionedStore if files.versioned else Store
+        return kind(self.spark, root, files.file_format, layers=layers, write_folders=files.write_folders)
 
     @cached_property
     def history(self) -> RunHistory:

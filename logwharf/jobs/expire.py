@@ -1,6 +1,7 @@
 """Retention: finding the folders and runs that have had their time, and handing them to the remover.
 
-A store without a remover loses nothing. Its report then lists what its owner is to delete.
+A store without a remover loses nothing. Its report then lists what its owner is to delete. A versioned store drops
+the folders from its next version, and keeps their files until it is cleaned.
 """
 
 from __future__ import annotations
@@ -8,7 +9,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import compress
 
 from pyspark.sql import DataFrame
 
@@ -80,17 +80,13 @@ def _folder_table(store: Store, **folders_by_layer: Sequence[DayFolder]) -> Data
 
 def _with_unmerged_files(store: Store, daily_store: Store, days: Sequence[DayFolder]) -> list[str]:
     """The hourly day folders that hold a data file which is missing from their daily folder's record."""
-    records = [daily_store.path(f"{day._replace(layer=daily_store.layers.daily).path}/{MERGED_FILES}") for day in days]
-    if not (recorded := list(compress(days, daily_store.files.for_each(daily_store.files.exists, records)))):
+    records = {f"{day._replace(layer=daily_store.layers.daily).path}/{MERGED_FILES}": day for day in days}
+    if not (recorded := [records[folder] for folder in daily_store.existing(records)]):
         return []
     unmerged = aggregate(day_files(store, daily_store, recorded).where("NOT merged"), ["day_folder"], files="count(*)")
     return [row.day_folder for row in collect_small(unmerged, "folders")]
 
 
 def _remove(store: Store, judged: DataFrame, is_due: str, simulate: bool) -> DataFrame:
-    acts = store.remover is not None and not simulate
-    if acts:
-        for row in collect_small(judged.where(is_due).selectExpr("folder"), "folders"):
-            store.remove(row.folder)
-            store.remove_empty_parents(row.folder)
+    acts = not simulate and store.drop([row.folder for row in collect_small(judged.where(is_due), "folders")])
     return with_columns(judged, deleted=f"{is_due} AND {literal(acts)}")

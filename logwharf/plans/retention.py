@@ -8,12 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from logwharf.frames import aggregate, pinned, union_all
-from logwharf.functions.paths import Layers, day_folder
+from logwharf.functions.paths import Layers, day_folder, leading_segments
 from logwharf.functions.sql import literal
 from logwharf.functions.text import lower_hex
 from logwharf.jobs.expire import expire_daily, expire_hourly
 from logwharf.jobs.upkeep import run_upkeep
-from logwharf.jobs.versioned_upkeep import VersionedUpkeep
 from logwharf.operators import layers
 from logwharf.operators.day_folders import DAY, IS_HOURLY, in_day_folders
 from logwharf.operators.retention import (
@@ -26,7 +25,6 @@ from logwharf.operators.retention import (
 )
 from logwharf.plans.common import (
     GLOBAL_RETENTION_DAYS,
-    GUID_KEY,
     MAX_AGE_HOURS,
     NOW,
     TODAY,
@@ -35,10 +33,11 @@ from logwharf.plans.common import (
 )
 from logwharf.plans.compaction import compaction_of, merging_of
 from logwharf.plans.ingest import UNLIMITED, new_installation
-from logwharf.sources.catalog import AVRO
-from logwharf.sources.snapshot import restore_dated_files, restore_day_folders, restore_version
+from logwharf.sources.catalog import AVRO, Catalog
+from logwharf.sources.snapshot import restore_dated_files, restore_day_folders
+from logwharf.sources.staging import recover
 from logwharf.sources.store import SCHEMA_ID, Store
-from logwharf.sources.tables import ACTIVITY_FIELDS, Tables
+from logwharf.sources.tables import Tables
 from logwharf.sources.versioned_store import VersionedStore
 from logwharf.sources.workspace import Workspace, materialize, write_table
 
@@ -160,24 +159,22 @@ def versioned_store_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     Those are: after a compaction that died before its commit, after one that finished, in the first version once
     retention has committed the third, and in the current one after cleaning.
     """
-    store, measures = Store.scratch(spark), {"records": "count(*)", "distinct_guids": "count(DISTINCT header.guid)"}
+    store = VersionedStore.scratch(spark)
+    measures = {"records": "count(*)", "distinct_guids": "count(DISTINCT record.header.guid)"}
 
-    def restarted() -> VersionedUpkeep:
-        return VersionedUpkeep(VersionedStore(store), f"{ACTIVITY_FIELDS}, {SCHEMA_ID}", GUID_KEY)
-
-    def reading(name: str, number: int | None = None) -> DataFrame:
-        version = VersionedStore(store).version(number)
-        records = version.read("header struct<guid: binary>").selectExpr("folder AS day_folder", "record.*")
-        days = in_day_folders(aggregate(records, ["day_folder"], **measures))
-        place = [f"{literal(name)} AS reading", "topic", "layer", "day", f"{version.number} AS version"]
+    def reading(name: str, state: VersionedStore) -> DataFrame:
+        records = state.read("header struct<guid: binary>")
+        days = in_day_folders(aggregate(records, [f"{leading_segments('folder', 5)} AS day_folder"], **measures))
+        place = [f"{literal(name)} AS reading", "topic", "layer", "day", f"{state.number} AS version"]
         return pinned(days.selectExpr(*place, *measures))
 
-    first = restore_version(stored_records(Tables(spark, folder)), VersionedStore(store))
-    restarted().compacted_files(first)
-    readings = [reading("interrupted")]
-    restarted().compact()
-    readings.append(reading("compacted"))
-    restarted().expire_hourly(TODAY)
-    readings.append(reading("pinned", first.number))
-    VersionedStore(store).clean()
-    return union_all([*readings, reading("cleaned")])
+    restore_dated_files(stored_records(Tables(spark, folder)), store)
+    first, abandoned = store.at(), compaction_of(store, Catalog(), days=0)
+    abandoned.stage(abandoned.plan(TODAY))
+    readings = [reading("interrupted", store.at())]
+    recover(store)
+    readings.append(reading("compacted", store.at()))
+    expire_hourly(store, NOW, HourlyRetention())
+    readings.append(reading("pinned", first))
+    store.clean()
+    return union_all([*readings, reading("cleaned", store.at())])

@@ -61,6 +61,7 @@ class FileSettings:
         codec: deflate or snappy for avro, text and sequence files; the last two also take none.
         delimiter: follows each record in text (by default a line feed) and sequence files (by default nothing).
         write_folders: keep each write's files in a subfolder, so that publishing never moves them one by one.
+        versioned: keep the store in numbered versions. Its layout differs, so choose this while it is still empty.
     """
 
     format: str = "parquet"
@@ -68,6 +69,7 @@ class FileSettings:
     deflate_level: int = 6
     delimiter: str = ""
     write_folders: bool = False
+    versioned: bool = False
 
     @property
     def file_format(self) -> StoreFormat:

@@ -14,7 +14,6 @@ from logwharf.operators.day_folders import IS_HOURLY
 from logwharf.sources.file_formats import folder_of_directory
 from logwharf.sources.staging import changing, write_folders
 from logwharf.sources.store import UNPUBLISHED, Store
-from logwharf.sources.versioned_store import Version, VersionedStore
 from logwharf.sources.workspace import Workspace
 
 _FILE_COLUMNS = ("file_path", "file_modified_at", "schema_id", "day_folder", "topic", "layer", "day")
@@ -54,13 +53,6 @@ def restore_dated_files(stored: DataFrame, store: Store) -> None:
         staging.write(with_record(stored).join(folders, version))
 
 
-def restore_version(stored: DataFrame, versions: VersionedStore) -> Version:
-    """Commit a version of just the stored records, in day folders whose files are dated like their newest was."""
-    rows = with_columns(with_record(stored), folder=_day_folder_in(versions.store))
-    times = aggregate(rows, ["folder"], modified_at="max(file_modified_at)", merged="boolean(NULL)")
-    return versions.commit(versions.version(), versions.write(rows).drop("modified_at", "merged").join(times, "folder"))
-
-
 def restore_tree(snapshot: DataFrame, store: Store) -> None:
     """Write every row into the very folder of its file, leftovers and strays included.
 

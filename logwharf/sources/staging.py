@@ -2,7 +2,8 @@
 
 Rows are first written out of sight. Sealing then records in a journal where each folder belongs, and
 publishing only renames. Before the journal exists the store is untouched; once it does, any later
-attempt can finish the renames from the journal alone, and doing so twice changes nothing.
+attempt can finish the renames from the journal alone, and doing so twice changes nothing. In a versioned store
+the renames too happen out of sight, and one commit then shows all the folders at once.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from logwharf.functions.paths import WRITE_COLUMN, file_name_of
 from logwharf.metering import Meter, TaskMeter
 from logwharf.sources.file_formats import PARQUET, FileCounts, FileFormat, StoreFormat, folder_of_directory
 from logwharf.sources.store import QUARANTINE, REPLACED, UNPUBLISHED, Store
+from logwharf.sources.versioned_store import VersionedStore
 from logwharf.sources.workspace import Workspace
 
 _log = logging.getLogger(__name__)
@@ -156,7 +158,8 @@ class Staging:
         for folder in changes:
             self.store.path(folder)
         draft = f"{self.path}/draft-{uuid.uuid4().hex}"
-        self._files.create_text(draft, json.dumps({"aside": f"{REPLACED}/{uuid.uuid4().hex}", "changes": changes}))
+        journal = {"aside": f"{REPLACED}/{uuid.uuid4().hex}", "changes": changes, "attached": list(attached)}
+        self._files.create_text(draft, json.dumps(journal))
         self._files.rename(draft, f"{self.path}/journal.json")
 
     def _gather(self, directories: list[str]) -> str:
@@ -184,9 +187,15 @@ class Staging:
 
         If some fail, the rest are moved before that is raised, and the journal stays open for another try.
         With ``may_keep_old``, replacements that failed but left the old folder as it was are given up
-        instead, and returned with their errors.
+        instead, and returned with their errors. A versioned store shows all the folders or none.
         """
         if self.finished:
+            self._settle()
+            return {}
+        if isinstance(self.store, VersionedStore):
+            replaced = [folder for folder, (_, replaces) in self._journal["changes"].items() if replaces]
+            self.store.commit(self._change, self._move_under, replaced)
+            self.finish()
             return {}
         errors = zip(self.folders, self._files.for_each(self._try_publish, self.folders))
         failures = {folder: error for folder, error in errors if error}
@@ -195,6 +204,26 @@ class Staging:
         self.finish()
         return failures
 
+    @property
+    def _change(self) -> str:
+        """The name that the sealed changes have in every attempt to publish them."""
+        return self._journal["aside"].rpartition("/")[2]
+
+    def _move_under(self, place: str) -> list[str]:
+        """Move the written folders under a path, and name them and their attached tables."""
+        written = {folder: directory for folder, (directory, _) in self._journal["changes"].items() if directory}
+
+        def move(folder: str) -> None:
+            if self._files.exists(source := f"{self.path}/{written[folder]}"):
+                self._add(source, f"{place}/{folder}")
+
+        self._files.for_each(move, written)
+        return [*written, *(f"{folder}/{name}" for folder in written for name in self._journal["attached"])]
+
+    def _settle(self) -> None:
+        if isinstance(self.store, VersionedStore):
+            self.store.settle(self._change)
+
     def _was_left_as_it_is(self, folder: str) -> bool:
         _, replaces = self._journal["changes"][folder]
         return replaces and not self._files.exists(self._aside(folder))
@@ -228,15 +257,17 @@ class Staging:
                 if self._files.exists(self._aside(folder)):
                     self._files.rename(self._aside(folder), target)
                 raise
-        elif self._files.exists(target):
-            self._merge(source, target)
         else:
-            self._files.rename(source, target)
+            self._add(source, target)
+
+    def _add(self, source: str, target: str) -> None:
+        (self._merge if self._files.exists(target) else self._files.rename)(source, target)
 
     def finish(self) -> None:
         """Close the journal, so that nothing more is published from it, and tidy up."""
         if not self.finished:
             self._files.create_text(f"{self.path}/finished", "")
+        self._settle()
         aside = self._journal["aside"]
         if self._files.exists(self.store.path(aside)) and not self.store.remove(aside):
             _log.info("the replaced folders are kept in %s", self.store.path(aside))

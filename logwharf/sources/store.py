@@ -99,7 +99,7 @@ class Store:
 
     def topics(self) -> list[str]:
         """The folders at the root that hold topics or tables."""
-        return [name for name in self.files.names(self.root, folders_only=True) if name not in _OWN_FOLDERS]
+        return [name for name in self._folder_tree()("") if name not in _OWN_FOLDERS]
 
     def day_folders(
         self, layer: str, topics: Iterable[str] | None = None, first: date = date.min, last: date = date.max
@@ -108,11 +108,11 @@ class Store:
 
         Only the years and months of those days are listed, so the work follows the calendar, not the data.
         """
+        children = self._folder_tree()
 
         def dated_children(folder: str) -> list[str]:
             digits = 4 if folder.count("/") == 1 else 2
-            names = self.files.names(self.path(folder), folders_only=True)
-            return [f"{folder}/{name}" for name in names if re.fullmatch(f"[0-9]{{{digits}}}", name)]
+            return [f"{folder}/{name}" for name in children(folder) if re.fullmatch(f"[0-9]{{{digits}}}", name)]
 
         def is_wanted(folder: str) -> bool:
             beginning = "-".join(folder.split("/")[2:])
@@ -141,8 +141,12 @@ class Store:
     def bucket_folders(self, folder: str, bucket: int) -> list[str]:
         """The subfolders that hold one bucket of a folder, to ``read`` it without opening the others."""
         parents = [folder, *(f"{folder}/{name}" for name in self.files.names(self.path(folder), folders_only=True))]
-        wanted = [f"{parent}/{BUCKET_COLUMN}={bucket}" for parent in parents]
-        return list(compress(wanted, self.files.for_each(self.files.exists, map(self.path, wanted))))
+        return self.existing(f"{parent}/{BUCKET_COLUMN}={bucket}" for parent in parents)
+
+    def existing(self, folders: Iterable[str]) -> list[str]:
+        """Those of some folders or files that the store has."""
+        folders = list(folders)
+        return list(compress(folders, self.files.for_each(self.files.exists, map(self.path, folders))))
 
     def record_types(self, files: Iterable[str]) -> list[StructType]:
         """Types that together have all the fields of some files."""
@@ -161,10 +165,17 @@ class Store:
         with few_listing_tasks(self.spark):
             return PARQUET.read(self.spark, self.root, self._patterns(folders), columns)
 
-    def quarantine(self, columns: str | StructType | None = None) -> DataFrame:
-        """The messages that runs into this store have set aside. Without columns, there must be some."""
-        columns = columns or PARQUET.record_types(self.spark, self._patterns([QUARANTINE]))[0]
-        return self.read_table(columns, [QUARANTINE]).selectExpr("record.*")
+    def quarantine(self, columns: str | StructType | None = None, files: Sequence[str] = (QUARANTINE,)) -> DataFrame:
+        """The messages that runs have set aside, in all or some ``files``. Without columns, there must be some."""
+        columns = columns or PARQUET.record_types(self.spark, self._patterns(files))[0]
+        return self.read_table(columns, files).selectExpr("record.*")
+
+    def drop(self, folders: Sequence[str]) -> bool:
+        """Take folders out of the store, with the date folders that this empties. Without a remover they stay."""
+        for folder in folders if self.remover else ():
+            self.remove(folder)
+            self.remove_empty_parents(folder)
+        return self.remover is not None
 
     def remove(self, folder: str) -> bool:
         """Hand a folder to the remover, if there is one, and fail if it is still there afterwards."""
@@ -188,6 +199,9 @@ class Store:
             parent = parent.rpartition("/")[0]
 
     def _patterns(self, folders: Iterable[str] | None) -> list[str]:
-        paths = list(map(self.path, self.topics() if folders is None else folders))
-        present = compress(paths, self.files.for_each(self.files.exists, paths))
-        return list(map(literal_pattern, present))
+        present = self.existing(self.topics() if folders is None else folders)
+        return [literal_pattern(self.path(folder)) for folder in present]
+
+    def _folder_tree(self) -> Callable[[str], list[str]]:
+        """A function that names the folders in a folder, down to the days. The root has the empty name."""
+        return lambda folder: self.files.names(self.path(folder) if folder else self.root, folders_only=True)

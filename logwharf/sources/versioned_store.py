@@ -1,132 +1,243 @@
-"""A store in numbered versions, in which a reader sees one whole state whatever maintenance does meanwhile.
+"""A store in numbered versions, in which a reader sees one whole state whatever the jobs do meanwhile.
 
-Tasks write data files under their final names, and nothing ever moves or changes them. A version is a table that
-lists its files, and one rename of that table makes it visible. Versions share the files of unchanged folders.
+What a job publishes goes to a folder of its own, ``data/<change>``, where nothing ever moves or alters it. A version
+is a table that lists its files, and one rename of that table makes it visible. Versions share their unchanged files.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from copy import copy
+from datetime import UTC, datetime
+from functools import cached_property
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from logwharf.frames import collect_small, distinct_values, lookup_table, with_columns
-from logwharf.functions.paths import leading_segments, path_below, segment, unescaped
-from logwharf.session import few_listing_tasks
+from logwharf.frames import aggregate, collect_small, distinct_values, local_frame, lookup_table, with_columns
+from logwharf.functions.paths import BUCKET_COLUMN, is_hidden, leading_segments, parent_folder, path_below, segment
 from logwharf.sources.filesystem import literal_pattern
-from logwharf.sources.store import FILE_PATH, Store
-from logwharf.sources.workspace import write_table
+from logwharf.sources.store import Store
+from logwharf.sources.workspace import Workspace, write_table
 
 _DATA, _VERSIONS = "data", "versions"
-_FILE_COLUMNS = """folder string, file_path string, location string, size_bytes bigint, modified_at timestamp,
-    merged boolean"""
-# A file lies at data/<write>/<its folder as one escaped name>/<its name>.
-_DIRECTORY = leading_segments("location", 3)
+_LIST, _NOTE, _SETTLED = "files", "change.json", "_settled"
+_FILE_COLUMNS = "file_path string, location string, size_bytes bigint, modified_at timestamp"
+# A file's location is data/<32 hex digits>/<its path as readers know it>. That path begins at this position.
+_PATH_START = len(_DATA) + 35
 
 
-class VersionConflict(OSError):
-    """Another change was committed since the version that this one was made from."""
+class VersionedStore(Store):
+    """A ``Store`` for any job or reader, in which each publication is one new version.
 
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a store; number 0 is the empty one before the first commit.
-
-    ``files`` has each file's ``folder`` and ``file_path`` as readers know them, its real ``location``, ``size_bytes``
-    and ``modified_at``, and whether it was ``merged`` into a daily folder, which is null where that is not known.
+    Every read takes the version that is current when it is called; ``at`` holds one for several reads. Jobs may commit
+    at the same time: the one that loses the race applies its change to the winner's version. Folders that are replaced
+    or expire only leave the list, and stay readable in the older versions until those are cleaned away.
     """
 
-    store: Store
-    number: int
-    files: DataFrame
-
-    def read(self, record_type: str | StructType, files: DataFrame | None = None) -> DataFrame:
-        """The ``folder`` and ``record`` of each row in some or all of the ``files``. A missing file is an error."""
-        store, files = self.store, self.files if files is None else files
-        wanted = collect_small(files.select("location", "folder"), "files")
-        paths = [literal_pattern(store.path(file.location)) for file in wanted]
-        with few_listing_tasks(store.spark):
-            rows = store.format.read(store.spark, store.root, paths, record_type)
-        records = rows.selectExpr(f"{FILE_PATH} AS location", "record")
-        folders = lookup_table(store.spark, wanted, "location string, folder string")
-        return records.join(folders, "location").select("folder", "record")
-
-
-class VersionedStore:
-    """The versions under the root of a store, which gives the file format and any remover, and holds nothing else."""
-
-    def __init__(self, store: Store):
-        self.store = store
+    _held: int | None = None
 
     def numbers(self) -> list[int]:
         """The versions that can be read, oldest first."""
-        return [int(name) for name in self.store.files.names(self.store.path(_VERSIONS)) if name.isdigit()]
-
-    def version(self, number: int | None = None) -> Version:
-        """The current version, or the one of a number. It stays as it is until it is cleaned away."""
-        numbers = self.numbers() or [0]
-        if number is not None and number not in numbers:
-            raise LookupError(f"{self.store.root} has no version {number}")
-        number = numbers[-1] if number is None else number
-        return Version(self.store, number, self._listed_in([number]))
-
-    def write(self, rows: DataFrame, files: Mapping[str, int] | None = None) -> DataFrame:
-        """Write rows of ``folder`` and ``record``, and list their files. No reader sees those before a commit."""
-        output = f"{_DATA}/{uuid.uuid4().hex}"
-        self.store.format.write(rows, self.store.path(output), files)
-        listed = self.store.listing([output]).withColumnRenamed("file_path", "location")
-        placed = with_columns(listed, folder=unescaped(f"substring_index({segment('location', 3)}, '=', -1)"))
-        name = path_below("location", f"octet_length({_DIRECTORY})")
-        return with_columns(placed, file_path=f"folder || '/' || {name}", merged="FALSE")
-
-    def commit(self, base: Version, files: DataFrame) -> Version:
-        """Make the listed files the version after ``base``, unless that has a successor already."""
-        system, name, number = self.store.files, f"_{uuid.uuid4().hex}", base.number + 1
-        draft, target = self.store.path(f"{_VERSIONS}/{name}"), self.store.path(_folder_of(number))
-        write_table(files.to(StructType.fromDDL(_FILE_COLUMNS)).hint("rebalance"), draft)
-        try:
-            if max(self.numbers(), default=0) == base.number:
-                system.rename(draft, target)
-        except OSError:
-            if not system.exists(target):
-                raise
-        # Some file systems move the loser of a race into the winner's folder, where its hidden name keeps it unread.
-        if system.exists(draft) or system.exists(f"{target}/{name}"):
-            raise VersionConflict(f"{self.store.root} has moved on from version {base.number}")
-        return self.version(number)
-
-    def add(self, rows: DataFrame) -> Version:
-        """Commit a version that has rows of ``folder`` and ``record`` beside all that the current one has."""
-        written, base = self.write(rows), self.version()
-        return self.commit(base, base.files.unionByName(written))
+        return [int(name) for name in self.files.names(self.path(_VERSIONS)) if name.isdigit()]
+
+    @property
+    def number(self) -> int:
+        """The version that a read takes now; 0 is the empty one before the first commit."""
+        return max(self.numbers(), default=0) if self._held is None else self._held
+
+    def at(self, number: int | None = None) -> VersionedStore:
+        """The store as it is now, or was in a version, for reading only."""
+        if number and number not in self.numbers():
+            raise LookupError(f"{self.root} has no version {number}")
+        state = copy(self)
+        state._held = self.number if number is None else number
+        return state
+
+    def read(self, record_type: str | StructType, folders: Iterable[str] | None = None) -> DataFrame:
+        """Like ``Store.read``. A listed file that is missing is an error."""
+        return _as_known(super().read(record_type, folders))
+
+    def read_table(self, columns: str | StructType, folders: Iterable[str]) -> DataFrame:
+        return _as_known(super().read_table(columns, folders))
+
+    def read_added(self, record_type: str | StructType, since: int, folders: Sequence[str] | None = None) -> DataFrame:
+        """Like ``read``, for only the files that version ``since`` lacked; a rebuilt folder is new as a whole."""
+        state = self.at()
+        added = state._files_in(folders).join(self.at(since)._file_list(), "location", "left_anti")
+        return state.read(record_type, distinct_values(added, "file_path"))
+
+    def listing(self, folders: Iterable[str] | None = None) -> DataFrame:
+        """Like ``Store.listing``, from the version's list instead of the file system."""
+        return self._files_in(folders).drop("location")
+
+    def existing(self, folders: Iterable[str]) -> list[str]:
+        return sorted(distinct_values(_under(self._file_list(), folders), "wanted"))
+
+    def bucket_folders(self, folder: str, bucket: int) -> list[str]:
+        parents = self.listing([folder]).selectExpr(f"{parent_folder('file_path')} AS parent")
+        return sorted(distinct_values(parents.where(f"endswith(parent, '/{BUCKET_COLUMN}={bucket}')"), "parent"))
+
+    def history(self) -> DataFrame:
+        """Each ``version`` with its time, its ``files`` and ``size_bytes``, and how many of those files it wrote."""
+        numbers = self.numbers()
+        notes = zip(numbers, self.files.for_each(self._note, numbers))
+        rows = [(number, datetime.fromisoformat(note["time"]), note["change"]) for number, note in notes]
+        versions = local_frame(self.spark, rows, "version bigint, committed_at timestamp, change string")
+        keys = [f"bigint({segment('folder', 2)}) AS version", f"{segment('record.location', 2)} AS writer"]
+        shares = aggregate(self._lists(numbers), keys, files="count(*)", size_bytes="sum(record.size_bytes)")
+        sums = {name: f"coalesce(sum({name}), 0)" for name in ("files", "size_bytes")}
+        paired = versions.join(shares, "version", "left")
+        return aggregate(paired, ["version", "committed_at"], **sums, new_files="sum(IF(writer = change, files, 0))")
+
+    def commit(self, change: str, move_in: Callable[[str], Iterable[str]], replaced: Sequence[str]) -> None:
+        """Make a version without what the ``replaced`` folders hold and with some new files, once per ``change``.
+
+        ``move_in`` puts the files under the path that it is given and returns their folders, naming hidden ones too.
+        The call may be repeated after a crash, until the change is settled.
+        """
+        self._require_current()
+        place = f"{_DATA}/{change}"
+        if self.files.exists(self.path(place)) and change in self._changes().values():
+            return
+        self.files.make_folder(self.path(place))
+        listed = self._plain.listing([f"{place}/{folder}" for folder in move_in(self.path(place))]).distinct()
+        located = listed.withColumnRenamed("file_path", "location")
+        self._advance(change, with_columns(located, file_path=f"substring(location, {_PATH_START})"), replaced)
+
+    def settle(self, change: str) -> None:
+        """Note that a change will not be offered again, so that cleaning need not spare it any longer."""
+        place = self.path(f"{_DATA}/{change}")
+        if self.files.exists(place) and not self.files.exists(f"{place}/{_SETTLED}"):
+            self.files.create_text(f"{place}/{_SETTLED}", "")
+
+    def drop(self, folders: Sequence[str]) -> bool:
+        """Commit one version without the folders. That deletes no file, and so needs no remover."""
+        self._advance(uuid.uuid4().hex, self.at(0)._file_list(), folders)
+        return True
+
+    def restore(self, number: int, folders: Sequence[str]) -> None:
+        """Commit a version in which some folders are exactly as they were in an earlier one. Offsets stay."""
+        earlier = _under(self.at(number)._file_list(), folders).drop("wanted").distinct()
+        self._advance(uuid.uuid4().hex, earlier, folders)
 
     def clean(self, keep: int = 1) -> list[str]:
-        """Hand all but the newest versions to the store's remover, and then what no kept version lists.
+        """Hand all but the newest versions to the store's remover, and then the files that no kept version lists.
 
-        That includes what attempts have written without committing, so none may be under way. Returns those paths;
-        without a remover they stay, for the store's owner to delete in that order.
+        A publication that is under way or was cut short keeps its files and its version. Returns the paths; without
+        a remover they stay, for the store's owner to delete in that order.
         """
         if keep < 1:
             raise ValueError("the current version must be kept")
-        store, kept = self.store, self.numbers()[-keep:]
-        needed = self._listed_in(kept).selectExpr("location", "TRUE AS needed").distinct()
-        in_use = {*map(_folder_of, kept), *distinct_values(needed, leading_segments("location", 2))}
-        lists, writes = ({f"{top}/{name}" for name in store.files.names(store.path(top))} for top in (_VERSIONS, _DATA))
-
-        held = store.listing(writes & in_use).selectExpr("file_path AS location")
-        largest = f"IF(any(needed) OVER (PARTITION BY {_DIRECTORY}), location, {_DIRECTORY})"
-        unneeded = with_columns(held.join(needed, "location", "left"), path=largest).where("needed IS NULL")
-        steps = [sorted(lists - in_use), sorted({*writes, *distinct_values(unneeded, "path")} - in_use)]
+        # What is settled now was committed before, so the versions that are listed after this step account for it.
+        places = [f"{_DATA}/{name}" for name in self.files.names(self.path(_DATA))]
+        markers = [self.path(f"{place}/{_SETTLED}") for place in places]
+        settled = set(compress(places, self.files.for_each(self.files.exists, markers)))
+        changes = self._changes()
+        unsettled = {name for name in self.files.names(self.path(_DATA)) if f"{_DATA}/{name}" not in settled}
+        kept = {*list(changes)[-keep:], *(number for number, change in changes.items() if change in unsettled)}
+
+        needed = self._lists(kept).selectExpr("record.location AS file_path").distinct()
+        in_use = set(distinct_values(needed, leading_segments("file_path", 2)))
+        unneeded = self._plain.listing(settled & in_use).join(needed, "file_path", "left_anti")
+        old_lists = [_folder_of(number) for number in changes if number not in kept]
+        steps = [old_lists, sorted({*(settled - in_use), *_largest_trees(unneeded, needed)})]
         for paths in steps:
-            store.files.for_each(store.remove, paths)
+            self.files.for_each(self.remove, paths)
         return [path for paths in steps for path in paths]
 
-    def _listed_in(self, numbers: list[int]) -> DataFrame:
-        return self.store.read_table(_FILE_COLUMNS, map(_folder_of, numbers)).selectExpr("record.*")
+    def _advance(self, change: str, added: DataFrame, replaced: Sequence[str]) -> None:
+        """Apply a change to the current version, and again to the next one whenever another change got there first."""
+        self._require_current()
+        while True:
+            base = self.at()
+            files = base._file_list()
+            staying = files.join(_under(files, replaced).select("location"), "location", "left_anti")
+            if self._try_successor(base.number, change, added.unionByName(staying if replaced else files)):
+                return
+
+    def _try_successor(self, base: int, change: str, files: DataFrame) -> bool:
+        draft, target = Workspace(self.spark, self.path(_VERSIONS), "_draft"), self.path(_folder_of(base + 1))
+        write_table(files.hint("rebalance"), draft.path(_LIST))
+        self.files.create_text(draft.path(_NOTE), json.dumps({"change": change, "time": datetime.now(UTC).isoformat()}))
+        try:
+            if self.number == base:
+                self.files.rename(draft.root, target)
+        except OSError:
+            if not self.files.exists(target):
+                raise
+        if self.files.exists(draft.root):
+            draft.remove(draft.root)
+            return False
+        # Some file systems move the loser of a race into the winner's folder instead of failing.
+        return self._note(base + 1)["change"] == change
+
+    def _require_current(self) -> None:
+        if self._held is not None:
+            raise PermissionError(f"version {self._held} of {self.root} can only be read")
+
+    @cached_property
+    def _plain(self) -> Store:
+        """The root as the file system has it."""
+        return Store(self.spark, self.root)
+
+    def _note(self, number: int) -> dict:
+        return json.loads(self.files.read_text(self.path(f"{_folder_of(number)}/{_NOTE}")))
+
+    def _changes(self) -> dict[int, str]:
+        numbers = self.numbers()
+        return {number: note["change"] for number, note in zip(numbers, self.files.for_each(self._note, numbers))}
+
+    def _lists(self, numbers: Iterable[int]) -> DataFrame:
+        return self._plain.read_table(_FILE_COLUMNS, [f"{_folder_of(number)}/{_LIST}" for number in numbers])
+
+    def _file_list(self) -> DataFrame:
+        paths = [literal_pattern(self.path(f"{_folder_of(number)}/{_LIST}"))] if (number := self.number) else []
+        return self.spark.read.schema(_FILE_COLUMNS).parquet(*paths)
+
+    def _files_in(self, folders: Iterable[str] | None) -> DataFrame:
+        """The files in the folders, without those that are hidden within them."""
+        state = self.at()
+        found = _under(state._file_list(), state.topics() if folders is None else folders)
+        visible = found.where(f"NOT {is_hidden(path_below('file_path', 'octet_length(wanted)'))}")
+        return visible.drop("wanted").distinct()
+
+    def _patterns(self, folders: Iterable[str] | None) -> list[str]:
+        files = collect_small(self._files_in(folders).select("location"), "files")
+        return [literal_pattern(self.path(file.location)) for file in files]
+
+    def _folder_tree(self) -> Callable[[str], list[str]]:
+        children = defaultdict(set)
+        for folder in distinct_values(self._file_list(), leading_segments(parent_folder("file_path"), 5)):
+            while folder:
+                folder, _, name = folder.rpartition("/")
+                children[folder].add(name)
+        return lambda folder: sorted(children.get(folder, ()))
 
 
 def _folder_of(number: int) -> str:
     return f"{_VERSIONS}/{number:012}"
+
+
+def _as_known(rows: DataFrame) -> DataFrame:
+    return with_columns(rows, folder=f"substring(folder, {_PATH_START})")
+
+
+def _under(files: DataFrame, paths: Iterable[str]) -> DataFrame:
+    """Each file with every ``wanted`` path that it has or lies in. It is cut at each of their few depths."""
+    paths = set(paths)
+    cuts = [leading_segments("file_path", depth) for depth in {path.count("/") + 1 for path in paths} or {0}]
+    wanted = lookup_table(files.sparkSession, [(path,) for path in paths], "wanted string")
+    return files.selectExpr("*", f"explode(array({', '.join(cuts)})) AS wanted").join(wanted, "wanted")
+
+
+def _largest_trees(unneeded: DataFrame, needed: DataFrame) -> list[str]:
+    """For each unneeded file the topmost folder that holds no needed one, or else the file itself."""
+    above = f"transform(split(file_path, '/'), (name, depth) -> {leading_segments('file_path', 'depth + 1')})"
+    spared = needed.selectExpr(f"explode({above}) AS path").distinct()
+    free = unneeded.selectExpr("file_path", f"explode({above}) AS path").join(spared, "path", "left_anti")
+    return distinct_values(aggregate(free, ["file_path"], topmost="min(path)"), "topmost")

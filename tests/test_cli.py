@@ -1,4 +1,5 @@
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -71,6 +72,23 @@ def test_the_life_of_a_topic_from_ingest_to_retention(spark, run, odd_folder, tm
     assert [line["tasks"] for line in run("timings")[1]] == [1, 1, None]
 
 
+def test_the_commands_keep_a_versioned_store_and_delete_none_of_its_files(run, tmp_path):
+    versioned = partial(run, files="versioned=true", ingest="allow=page_view", compaction="key=header.guid")
+    code, [counters] = versioned("ingest")
+    assert versioned("backfill") == (code, [counters])
+    code, days = versioned("compact", now="2024-11-12")
+    assert (code, sum(day["records_in"] for day in days)) == (0, counters["landed"])
+    files = set((tmp_path / "store").rglob("*.parquet"))
+    assert {line["deleted"] for line in versioned("expire-hourly", now="2024-11-28")[1]} == {True}
+    assert versioned("restore", 3, "page_view/hourly")[0] == 0
+
+    landed, again, compacted, expired, restored = (line["files"] for line in versioned("versions")[1])
+    assert landed <= again < compacted == restored > expired
+    paths = [line["path"] for line in versioned("expire-versions", "--keep=1")[1]]
+    assert ["/versions/" in path for path in paths[:5]] == [True] * 4 + [False]
+    assert files <= set((tmp_path / "store").rglob("*.parquet"))
+
+
 def test_upkeep_follows_a_separate_daily_store_and_layer_names_of_ones_own(run, tmp_path):
     own = [f"--set=paths.{path}" for path in (f"daily_store={tmp_path}/days", "hourly_layer=in", "daily_layer=out")]
     code, [_, *days] = run("upkeep", *own, now="2024-11-12", ingest="allow=page_view")

@@ -1,97 +1,181 @@
-"""A store whose readers always see one whole version."""
+"""A store whose readers always see one whole version, under each of the jobs."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import count
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from logwharf.jobs.versioned_upkeep import VersionedUpkeep
+from logwharf.jobs.compact import CompactionJob, CompactionSettings
+from logwharf.jobs.expire import expire_daily, expire_hourly
+from logwharf.jobs.ingest import IngestJob
+from logwharf.jobs.upsert import insert_new_records
 from logwharf.operators.dedup import RecordKey
-from logwharf.operators.retention import DailyRetention
+from logwharf.operators.retention import DailyRetention, HourlyRetention
+from logwharf.plans.common import NOW
+from logwharf.sources.avro_files import avro_files
 from logwharf.sources.catalog import Catalog
-from logwharf.sources.store import Store
-from logwharf.sources.versioned_store import VersionConflict, VersionedStore
-from tests.support.folders import Crash, crash_at_rename, files_in, owned_store
+from logwharf.sources.history import RunHistory
+from logwharf.sources.message_log import LogTable
+from logwharf.sources.staging import Staging, recover, write_folders
+from logwharf.sources.versioned_store import VersionedStore
+from logwharf.sources.workspace import Workspace
+from logwharf.streaming.landing import start_landing
+from logwharf.streaming.sinks import StoreSink
+from tests import test_schema_resolution as resolution
+from tests.support.folders import Crash, crash_at_rename, files_in
 from tests.support.model import TODAY
-from tests.test_compaction_job import folder, rows
+from tests.support.odd_tables import log_of
+from tests.test_compaction_job import add, folder, rows
+from tests.test_ingest_job import CATALOG, event, held, quarantined
+from tests.test_streaming import replay_with_crashes
 
 RECORD = "id bigint, text string"
+ODD_NAME = "odd name=100%+é/[x]"
 OLD_HOUR, OLD_DAY, NEW_HOUR, NEW_DAY = (folder(layer, days) for days in (20, 0) for layer in ("hourly", "daily"))
 
 
 @pytest.fixture
-def upkeep(spark, tmp_path):
-    return VersionedUpkeep(VersionedStore(owned_store(spark, tmp_path)), RECORD, RecordKey(("id",), keep_keyless=True))
+def store(spark, tmp_path):
+    return VersionedStore.inside(Workspace(spark, str(tmp_path), "test"))
 
 
-def contents(version):
+def compact(store):
+    return CompactionJob(store, store, CompactionSettings(key=["id"], days=0)).run(TODAY)
+
+
+def by_folder(records):
     found = {}
-    for row in sorted(version.read(RECORD).collect(), key=str):
+    for row in sorted(records.select("folder", "record").collect(), key=str):
         found.setdefault(row.folder, []).append(row.record.id)
     return found
 
 
-def test_at_every_crash_point_a_reader_sees_the_whole_old_or_the_whole_new_state(spark, upkeep):
-    versions, old = upkeep.versions, {OLD_HOUR: [1, 1], NEW_HOUR: [2], "odd name=100%+é/x": [3]}
-    pinned = versions.add(rows(spark, OLD_HOUR, 1, 1).union(rows(spark, NEW_HOUR, 2)))
-    versions.add(rows(spark, "odd name=100%+é/x", 3))
-    untouched = files_in(versions.store)
-    after_writing = patch.object(versions.store, "listing", side_effect=Crash)
-    before_committing = patch.object(versions, "commit", side_effect=Crash)
-    for crash in (after_writing, before_committing, crash_at_rename(versions.store, 0)):
-        with pytest.raises(Crash), crash:
-            upkeep.compact()
-        assert contents(versions.version()) == old
-    with crash_at_rename(versions.store, 1):
-        upkeep.compact()
-    assert contents(versions.version()) == old | {OLD_DAY: [1], NEW_DAY: [2]}
-    assert contents(pinned) == contents(versions.version(1)) == {OLD_HOUR: [1, 1], NEW_HOUR: [2]}
-    assert untouched.items() <= files_in(versions.store).items()
-
-
-def test_late_files_are_merged_once_and_hold_their_hours_until_then(spark, upkeep):
-    upkeep.versions.add(rows(spark, OLD_HOUR, 1, None))
-    assert contents(upkeep.expire_hourly(TODAY)) == {OLD_HOUR: [1, None]}
-    upkeep.compact()
-    upkeep.versions.add(rows(spark, OLD_HOUR, 1, 2, None))
-    assert OLD_HOUR in contents(upkeep.expire_hourly(TODAY))
-    upkeep.compact()
-    assert contents(upkeep.expire_hourly(TODAY)) == {OLD_DAY: [1, 2, None, None]}
-    assert contents(upkeep.expire_daily(TODAY, DailyRetention(21), Catalog()))
-    assert not contents(upkeep.expire_daily(TODAY, DailyRetention(20), Catalog()))
-
-
-def test_cleaning_leaves_exactly_the_files_of_the_kept_versions_and_needs_a_remover(spark, upkeep):
-    versions, store = upkeep.versions, upkeep.versions.store
-    first = versions.add(rows(spark, OLD_HOUR, 1).union(rows(spark, NEW_HOUR, 2)))
-    versions.write(rows(spark, NEW_HOUR, 9))
-    second = versions.commit(first, first.files.where(f"folder = '{NEW_HOUR}'"))
-    third, before = versions.add(rows(spark, NEW_HOUR, 3)), files_in(store)
-
-    reported = VersionedStore(Store(spark, store.root)).clean(keep=2)
-    assert files_in(store) == before and versions.clean(keep=2) == reported
+def contents(store):
+    return by_folder(store.read(RECORD))
+
+
+def test_at_every_crash_point_a_reader_sees_the_whole_old_or_the_whole_new_state(spark, store):
+    old = {OLD_HOUR: [1, 1], NEW_HOUR: [2], ODD_NAME: [3], OLD_DAY: [4]}
+    add(store, OLD_DAY, 4)
+    first = store.at()
+    write_folders(store, rows(spark, OLD_HOUR, 1, 1).union(rows(spark, NEW_HOUR, 2)).union(rows(spark, ODD_NAME, 3)))
+    untouched = files_in(store)
+    with pytest.raises(Crash), patch.object(Staging, "publish", side_effect=Crash):
+        compact(store)
+    for crashes in count():
+        assert contents(store) == old
+        try:
+            with crash_at_rename(store, 1):
+                recover(store)
+        except Crash:
+            continue
+        break
+    assert (crashes, store.numbers()) == (2, [1, 2, 3])
+    assert contents(store) == old | {OLD_DAY: [1, 4], NEW_DAY: [2]}
+    assert (contents(first), contents(store.at(2))) == ({OLD_DAY: [4]}, old)
+    assert untouched.items() <= files_in(store).items()
+
+
+@pytest.mark.parametrize("step", [(VersionedStore, "_advance"), (Staging, "finish"), (VersionedStore, "settle")])
+def test_a_run_that_dies_around_its_commit_lands_once_even_if_the_store_is_cleaned(spark, store, tmp_path, step):
+    log = LogTable(log_of(spark, a=[event(), "{", event(1)]))
+    job = IngestJob(log, CATALOG, store, RunHistory(spark, str(tmp_path / "history")))
+    with pytest.raises(Crash), patch.object(*step, side_effect=Crash):
+        job.run(NOW)
+    store.drop(["other"])
+    store.clean()
+    job.recover()
+    assert (held(store), quarantined(store)) == ([("a", 0), ("a", 2)], [("a", 1, "malformed")])
+    store.clean()
+    assert store.numbers() == [2]
+
+
+def test_a_stream_commits_one_version_per_batch_however_often_it_is_delivered(spark, store, tmp_path):
+    log, sink = log_of(spark, a=[event(), "{"], b=[event()]), StoreSink(store, str(tmp_path / "state"))
+    replay_with_crashes(log, "int(topic = 'b')", sink, partial(start_landing, load_catalog=lambda: CATALOG))
+    assert (store.numbers(), held(store.at(1)), held(store)) == ([1, 2], [("a", 0)], [("a", 0), ("b", 0)])
+
+
+def test_compaction_resolves_the_schema_versions_of_avro_files(spark, tmp_path):
+    site = resolution.Site(spark, tmp_path, resolution.BEFORE, resolution.AFTER)
+    site.store = VersionedStore(spark, str(tmp_path / "versioned"), avro_files(), write_folders=True)
+    site.land(resolution.event(1, 1), resolution.event(1, 2, resolution.BOX), resolution.event(2, 1))
+    assert site.job(key=["user", "event_no"]).run(TODAY).first().outcome == "compacted"
+    assert site.daily("event_no", "to.member1.zip", "to.member0.slot") == [(1, "89073", None), (2, None, 7)]
+
+
+def test_late_files_hold_their_hours_until_merged_and_expired_folders_can_be_restored(store):
+    add(store, OLD_HOUR, 1, None)
+    compact(store)
+    add(store, OLD_HOUR, 1, 2, None)
+    assert expire_hourly(store, NOW, HourlyRetention()).first().action == "blocked"
+    compact(store)
+    assert not expire_hourly(store, NOW, HourlyRetention(), simulate=True).first().deleted
+    assert expire_hourly(store, NOW, HourlyRetention()).first().deleted
+    expire_daily(store, NOW, DailyRetention(21), Catalog())
+    assert contents(store) == {OLD_DAY: [1, 2, None, None]}
+    expire_daily(store, NOW, DailyRetention(20), Catalog())
+    assert (contents(store), store.topics()) == ({}, [])
+    store.restore(store.number - 1, ["t", OLD_DAY])
+    assert contents(store) == {OLD_DAY: [1, 2, None, None]}
+
+
+def test_a_consumer_reads_only_what_was_added_and_the_key_index_stays_hidden(spark, store):
+    add(store, NEW_DAY, 1, 2)
+    insert_new_records(store, rows(spark, NEW_DAY, 2, 3), RecordKey(("id",)))
+    assert by_folder(store.read_added(RECORD, since=1)) == {NEW_DAY: [3]}
+    assert by_folder(store.read_added(RECORD, since=0)) == contents(store) == {NEW_DAY: [1, 2, 3]}
+    history = store.history().sort("version").select("version", "files", "new_files").collect()
+    assert history == [(1, 1, 1), (2, 2, 1), (3, 3, 1)]
+
+
+def test_one_bucket_can_be_read_alone(spark, store):
+    write_folders(store, rows(spark, NEW_HOUR, 1, 11, 21).selectExpr("*", "int(record.id % 20) AS file_bucket"))
+    assert by_folder(store.read(RECORD, store.bucket_folders(NEW_HOUR, 1))) == {NEW_HOUR: [1, 21]}
+
+
+def test_cleaning_leaves_exactly_the_files_of_the_kept_versions_and_needs_a_remover(spark, store):
+    write_folders(store, rows(spark, OLD_HOUR, 1).union(rows(spark, NEW_HOUR, 2)))
+    first = store.at()
+    store.drop([OLD_HOUR])
+    add(store, NEW_HOUR, 3)
+    before = files_in(store)
+
+    reported = VersionedStore(spark, store.root).clean(keep=2)
+    assert files_in(store) == before and store.clean(keep=2) == reported
     data_files = {path for path in files_in(store) if path.startswith("data/") and path.endswith("parquet")}
-    assert data_files == {row.location for row in third.files.collect()}
-    assert (versions.numbers(), contents(second)) == ([2, 3], {NEW_HOUR: [2]})
+    assert {path.split("/", 2)[2] for path in data_files} == {row.file_path for row in store.listing().collect()}
+    assert (store.numbers(), contents(store.at(2))) == ([2, 3], {NEW_HOUR: [2]})
     with pytest.raises(LookupError):
-        versions.version(1)
+        store.at(1)
+    with pytest.raises(PermissionError):
+        store.at().drop([NEW_HOUR])
     store.remove(max(data_files))
-    with pytest.raises(AnalysisException):
-        contents(third)
-
-
-def test_of_two_changes_to_one_version_only_the_first_is_committed(spark, upkeep):
-    def move_into_existing_folder(source, target):
-        shutil.move(source.removeprefix("file:"), target.removeprefix("file:"))
-
-    versions, empty = upkeep.versions, upkeep.versions.version()
-    loser = versions.write(rows(spark, NEW_HOUR, 2))
-    versions.add(rows(spark, NEW_HOUR, 1))
-    with pytest.raises(VersionConflict):
-        versions.commit(empty, loser)
-    for rename in (versions.store.files.rename, move_into_existing_folder):
-        with patch.object(versions, "numbers", list), patch.object(versions.store.files, "rename", rename):
-            with pytest.raises(VersionConflict):
-                versions.commit(empty, loser)
-    assert contents(versions.version()) == {NEW_HOUR: [1]}
+    for incomplete in (first, store):
+        with pytest.raises(AnalysisException):
+            contents(incomplete)
+
+
+def test_changes_that_commit_at_the_same_time_all_take_effect(store):
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(partial(add, store, NEW_HOUR), range(4)))
+    assert (store.numbers(), contents(store)) == ([1, 2, 3, 4], {NEW_HOUR: [0, 1, 2, 3]})
+
+
+@pytest.mark.parametrize("nests", [False, True])
+def test_the_loser_of_a_race_for_a_number_takes_the_next_one(spark, store, nests):
+    rename, rival = store.files.rename, VersionedStore(spark, store.root)
+
+    def overtaken(source, target):
+        if not target.endswith("/versions/000000000001"):
+            return rename(source, target)
+        add(rival, NEW_HOUR, 1)
+        return (shutil.move if nests else rename)(source.removeprefix("file:"), target.removeprefix("file:"))
+
+    with patch.object(store.files, "rename", overtaken):
+        add(store, NEW_HOUR, 2)
+    assert (contents(store.at(1)), contents(store.at(2))) == ({NEW_HOUR: [1]}, {NEW_HOUR: [1, 2]})
