@@ -1,4 +1,8 @@
-"""Loading text files into the log, one message per line."""
+"""Loading text files into the log, one message per line and each line once.
+
+A hidden table in the log notes how far each file was loaded, with a digest of those lines. It is published together
+with the messages, so a load can be repeated after a crash, or run again and again over a folder that grows.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +10,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwharf.frames import aggregate, collect_small, lookup_table, with_columns
+from logwharf.frames import aggregate, broadcast_if_small, collect_small, lookup_table, with_columns
 from logwharf.functions.clock import epoch_ms
 from logwharf.functions.sql import literal
 from logwharf.operators.ordered import BLOCK_BITS, block_of, with_sum_before
+from logwharf.sources.file_formats import PARQUET
 from logwharf.sources.filesystem import file_system
+from logwharf.sources.staging import changing, recover
+from logwharf.sources.store import Store
 from logwharf.sources.tables import TABLE_COLUMNS
-from logwharf.sources.workspace import materialize, write_table
+from logwharf.sources.workspace import materialize
 
 _FILE_POOLS = 2**14
+_LOADED = "_loaded_files"
+_LOADED_COLUMNS = "topic string, load_no bigint, file_name string, last_line bigint, digest decimal(30, 0)"
+_DIGEST = "sum(CAST(xxhash64(bigint(line_no), line_text) AS decimal(20, 0)))"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,21 +72,53 @@ def as_messages(
 
 def bulk_load(lines: DataFrame, topic: str, path: str, now: datetime, partitions: int = 8) -> DataFrame:
     """Write the lines as a new log table that the ingest jobs can read, and return it."""
-    return write_table(as_messages(lines, topic, partitions, now), path)
+    files = file_system(lines.sparkSession, path)
+    if files.exists(path):
+        raise FileExistsError(path)
+    files.make_folder(path)
+    append_to_topic(lines, topic, path, now, partitions)
+    return _read_log(lines.sparkSession, path)
 
 
 def append_to_topic(lines: DataFrame, topic: str, path: str, now: datetime, partitions: int = 1) -> DataFrame:
     """Add the lines to a topic of an existing log table, in new files, so that the next ingest run reads them.
 
     They continue the offsets of the partitions that the topic has; one without messages gets so many, from offset 0.
-    Nothing else may write to the topic meanwhile. Returns each ``partition_id`` with the ``start_offset`` of the lines.
+    A file that still begins with what was last loaded from it into this topic adds only its further lines. One that
+    begins otherwise, as after a rotation, is a new file. Loads are staged beside the log, and none may overlap another
+    or an ingest run. Returns each ``partition_id`` with the ``start_offset`` of the new lines.
     """
     spark = lines.sparkSession
-    held = spark.read.schema(TABLE_COLUMNS["log_messages"]).parquet(path).where(f"topic = {literal(topic)}")
+    parent, _, name = file_system(spark, path).qualified(path).rpartition("/")
+    store, of_topic = Store(spark, parent, PARQUET.for_few_folders()), f"topic = {literal(topic)}"
+    recover(store)
+    loaded = store.read_table(_LOADED_COLUMNS, [f"{name}/{_LOADED}"]).selectExpr("record.*").where(of_topic)
+    marked, held = _with_is_new(lines, loaded), _read_log(spark, path).where(of_topic)
+
     ends = sorted(collect_small(aggregate(held, ["partition_id"], latest="max(msg_offset) + 1"), "partitions"))
     places = [(place, *end) for place, end in enumerate(ends or [(number, 0) for number in range(partitions)])]
     starts = lookup_table(spark, places, "place bigint, partition_id bigint, start_offset bigint")
-    dealt = as_messages(lines, topic, len(places), now).withColumnRenamed("partition_id", "place").join(starts, "place")
-    messages = with_columns(dealt, msg_offset="start_offset + msg_offset").select(held.columns)
-    messages.write.options(**file_system(spark, path).write_options).mode("append").parquet(path)
+    dealt = as_messages(marked.where("is_new"), topic, len(places), now).withColumnRenamed("partition_id", "place")
+    messages = with_columns(dealt.join(starts, "place"), msg_offset="start_offset + msg_offset").select(held.columns)
+
+    [load_no] = loaded.selectExpr("coalesce(max(load_no), 0) + 1").first()
+    files = aggregate(marked, ["file_name"], last_line="bigint(max(line_no))", digest=_DIGEST, grown="bool_or(is_new)")
+    entries = with_columns(files.where("grown").drop("grown"), topic=literal(topic), load_no=f"{load_no}L")
+    in_log = f"{literal(name)} AS folder", "struct(*) AS record"
+    with changing(store) as staging:
+        staging.write(messages.selectExpr(*in_log))
+        staging.attach(_LOADED, entries.selectExpr(*in_log))
     return starts.drop("place")
+
+
+def _read_log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(TABLE_COLUMNS["log_messages"]).parquet(path)
+
+
+def _with_is_new(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Say of each line whether it ``is_new``: beyond the beginning of its file that matches the file's last load."""
+    newest = aggregate(loaded, ["file_name"], last_line="max_by(last_line, load_no)", digest="max_by(digest, load_no)")
+    beginnings = lines.join(broadcast_if_small(newest), "file_name").where("line_no <= last_line")
+    unchanged = aggregate(beginnings, newest.columns, found=_DIGEST).where("found = digest")
+    paired = lines.join(broadcast_if_small(unchanged.select("file_name", "last_line")), "file_name", "left")
+    return paired.selectExpr("file_name", "line_no", "line_text", "(line_no <= last_line) IS NOT TRUE AS is_new")
