@@ -15,7 +15,7 @@ from logwharf.jobs.landing import Landing, Step
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.message_log import MessageLog
 from logwharf.sources.staging import Staging, recover
-from logwharf.sources.store import ORIGIN, QUARANTINE, Store
+from logwharf.sources.store import FILE_PATH, ORIGIN, QUARANTINE, Store
 from logwharf.sources.workspace import materialize
 
 _RUN_NAME = "replay"
@@ -69,10 +69,7 @@ def replay_errors(
     with Staging.begin(destination).discarded_on_failure() as staging:
         for landing in landings:
             replace(landing, rejects=unless_quarantined).stage(found, staging, _RUN_NAME, bookkeeping=[note_tried])
-        recovered = union_all(tried).where("event_ms IS NOT NULL")
-        if releases := not quarantined.join(recovered, list(POSITION), "left_semi").isEmpty():
-            staging.quarantine(destination.quarantine().join(recovered, list(POSITION), "left_anti"))
-        staging.seal(replace=[QUARANTINE] if releases else [])
+        staging.seal(replace=_release(staging, union_all(tried).where("event_ms IS NOT NULL")))
     staging.publish()
 
     outcomes = with_columns(union_all(tried), outcome="IF(event_ms IS NULL, 'still_bad', 'recovered')")
@@ -89,6 +86,15 @@ def reported_stretches(log: MessageLog, errors: DataFrame) -> DataFrame:
     return log.read(broadcast_if_small(ranges.where("start_offset < end_offset")), topics)
 
 
+def _release(staging: Staging, recovered: DataFrame) -> list[str]:
+    """Name the quarantine's files that hold a recovered message, and stage their other entries. The rest stay."""
+    store, position = staging.store, list(POSITION)
+    entries = store.read_table(_POSITION_COLUMNS, [QUARANTINE]).selectExpr(f"{FILE_PATH} AS file_path", "record.*")
+    if files := distinct_values(entries.join(recovered, position, "left_semi"), "file_path"):
+        staging.quarantine(store.quarantine(files=files).join(recovered, position, "left_anti"))
+    return files
+
+
 def _unless_landed(store: Store, partitioner: Step, records: DataFrame) -> DataFrame:
     outputs = partitioner(records)
     held = store.read(ORIGIN, distinct_values(outputs, "folder")).selectExpr("folder", "record._origin.*")

@@ -30,8 +30,9 @@ from logwharf.sources.history import FAILED, RUNNING, SUCCEEDED, RunHistory
 from logwharf.sources.message_log import LogTable
 from logwharf.sources.sequence_files import SequenceFiles
 from logwharf.sources.staging import Staging
-from logwharf.sources.store import Store
+from logwharf.sources.store import QUARANTINE, Store
 from logwharf.sources.tables import Tables
+from logwharf.sources.versioned_store import VersionedStore
 from logwharf.sources.workspace import Workspace
 from tests.support.folders import Crash, crash_at_rename, files_in, local_path, owned_store
 from tests.support.model import HOUR, hour_folder
@@ -318,6 +319,19 @@ def test_a_recovered_message_leaves_the_quarantine_and_the_others_stay_as_they_w
     assert store.quarantine().first().evidence.payload == b"{"
 
 
+@pytest.mark.parametrize("kind", [Store, VersionedStore])
+def test_a_replay_rewrites_only_the_quarantine_files_with_a_recovered_message(spark, new_job, tmp_path, kind):
+    log, store = log_of(spark, a=["{", event(), "["]), kind(spark, str(tmp_path / "store"), write_folders=True)
+    job = replace(new_job(log.where("msg_offset = 0"), Catalog([Topic("a", "ad_tsv")])), destination=store)
+    job.run(NOW)
+    [untouched] = store.listing([QUARANTINE]).collect()
+    replace(job, log=LogTable(log)).run(NOW)
+
+    replay_errors(store.quarantine(), log, CATALOG, store)
+    assert (held(store), quarantined(store)) == ([("a", 1)], [("a", 0, "malformed"), ("a", 2, "malformed")])
+    assert untouched in store.listing([QUARANTINE]).collect()
+
+
 def test_the_history_keeps_the_run_to_resume_from_whatever_the_quota(spark, new_job):
     history = new_job(log_of(spark)).history
     for status in (SUCCEEDED, FAILED, SUCCEEDED, FAILED):
