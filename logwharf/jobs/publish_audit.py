@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
+from typing import NamedTuple
+from urllib.parse import quote, unquote_to_bytes
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +22,24 @@ MONITORING_TOPIC = "TrackingMonitoringEvent"
 EVENT_COLUMNS = """run_name string, topic string, server string, service string, bucket_ms bigint,
     event_count bigint, granularity_ms bigint, tier string"""
 _FILE_COLUMNS = "file_name string, run_name string"
+# So much of a run's name goes into a folder name. Beginnings sort as the whole names do.
+_RUN_BEGINNING = "substring(binary(run_name), 1, 24)"
+
+
+class _Runs(NamedTuple):
+    """The least and the greatest beginning of some runs' names."""
+
+    first: bytes
+    last: bytes
+
+    @property
+    def label(self) -> str:
+        return "+".join(["runs", *(quote(name, safe="") for name in self)])
+
+    def may_be_in(self, publication: str) -> bool:
+        """Whether the runs overlap those of the label that a folder's name begins with, or it has no label."""
+        bounds = list(map(unquote_to_bytes, publication.split("+")[1:3]))
+        return not bounds or bounds[0] <= self.last and self.first <= bounds[-1]
 
 
 @dataclass(frozen=True)
@@ -43,6 +64,7 @@ class AuditPublisher:
     Every publication is a folder under ``root`` that appears by one rename. It lists the files that it ``consumed``
     and those that were ``unreadable``, beside any ``archive``. Messages (``topic``, ``key``, ``value``) go to its
     table ``outbox``, exactly once, or else to ``send``, which gets them again if the job dies before the rename.
+    A folder is named after its first and last run, so publishing a run opens none of the other runs' folders.
     """
 
     spark: SparkSession
@@ -52,7 +74,9 @@ class AuditPublisher:
 
     def publish(self, count_files: DataFrame) -> DataFrame:
         """Publish one message per run, topic, source and period of the new files, and return the unreadable ones."""
-        consumed = self.read("consumed", _FILE_COLUMNS)
+        bounds = (f"coalesce({end}({_RUN_BEGINNING}), X'')" for end in ("min", "max"))
+        runs = _Runs(*map(bytes, count_files.selectExpr(*bounds).first()))
+        consumed = self.read("consumed", _FILE_COLUMNS, runs.may_be_in)
         new_files = count_files.join(consumed, consumed.columns, "left_anti")
         parsed = materialize(parse_count_files(new_files))
         if parsed.isEmpty():
@@ -69,14 +93,15 @@ class AuditPublisher:
         writes = [partial(write_table, rows, draft.path(name)) for name, rows in tables.items()]
         concurrently(self.spark, [partial(send, messages), *writes])
         parent, _, unique_part = draft.root.rpartition("/_draft-")
-        file_system(self.spark, self.root).rename(draft.root, f"{parent}/{unique_part}")
+        file_system(self.spark, self.root).rename(draft.root, f"{parent}/{runs.label}+{unique_part}")
         return unreadable_files(parsed)
 
-    def read(self, table: str, columns: str) -> DataFrame:
-        """Some columns of one table of all publications."""
+    def read(self, table: str, columns: str, is_wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        """Some columns of one table of all publications, or of those whose name is wanted."""
         files = file_system(self.spark, self.root)
-        paths = [f"{self.root}/{name}/{table}" for name in files.names(self.root) if not name.startswith("_")]
-        return self.spark.read.schema(columns).parquet(*filter(files.exists, paths))
+        names = filter(is_wanted, (name for name in files.names(self.root) if not name.startswith("_")))
+        paths = [f"{self.root}/{name}/{table}" for name in names]
+        return self.spark.read.schema(columns).parquet(*compress(paths, files.for_each(files.exists, paths)))
 
     def events(self) -> DataFrame:
         """The events in the outboxes, if they have the default encoding."""
