@@ -116,6 +116,20 @@ def with_ends_digest(trie: PrefixTrie) -> DataFrame:
     return trie.nodes.join(digests, NODE, "left").fillna({"ends_sha256": _joined_sha256([])})
 
 
+def conversation_forks(trie: PrefixTrie) -> DataFrame:
+    """Per conversation its ``n_turns``, the first ``shared_turns`` that a smaller id has too, and the least such id.
+
+    That id, ``forks_from``, is null where no turn is shared. Storing or training on only the later turns covers each
+    node exactly once. A copy or a mere beginning of an earlier conversation shares all its turns.
+    """
+    stops = trie.endings.selectExpr("explode(ends) AS conv_id", "depth AS n_turns", "conv_id AS smallest")
+    # A conversation names the nodes on its path from where it leaves all smaller ids down to its end.
+    first_own = trie.nodes.groupBy("conv_id").agg(F.min("depth").alias("own"), F.min("parent_conv_id").alias("parent"))
+    shared = "IF(own IS NULL, n_turns, greatest(own - 1, 0))"
+    fork = f"IF({shared} > 0, coalesce(parent, smallest), NULL) AS forks_from"
+    return stops.join(first_own, "conv_id", "left").selectExpr("conv_id", "n_turns", f"{shared} AS shared_turns", fork)
+
+
 def _joined_sha256(texts: Iterable[bytes]) -> str:
     digest = hashlib.sha256()
     for number, text in enumerate(texts):
