@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwharf.frames import local_frame
 from logwharf.llm.batches import list_array, prefer_small_batches
 from logwharf.llm.columns import with_derived
 from logwharf.llm.dual_tree import EntryTree, KdTree, build_tree, squared_norms
-from logwharf.sources.workspace import materialize
+from logwharf.sources.workspace import materialize, write_table
 
 # How each array of a tree is stored. Components are limited so that they fit 32 bits.
 _STORED_AS = KdTree(points="<i4", counts="<i4", low="<i4", high="<i4", sums="<i8")
@@ -53,6 +54,19 @@ class Codebooks:
     components: np.ndarray
     rules: CodeRules
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table of one row, with which other jobs can decode the codes and encode new vectors."""
+        rules = ", ".join(f"{rule.name} long" for rule in fields(CodeRules))
+        row = list(self.components.shape), self.components.ravel().tolist(), *astuple(self.rules)
+        write_table(local_frame(spark, [row], f"shape array<long>, components array<long>, {rules}"), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Codebooks:
+        """The codebooks that ``save`` wrote."""
+        saved = spark.read.parquet(path).first().asDict()
+        components = np.array(saved.pop("components"), np.int64).reshape(saved.pop("shape"))
+        return cls(components, CodeRules(**saved))
+
     def split(self, vectors: pa.ListArray) -> np.ndarray:
         """The integer parts of some vectors, by part, vector and position.
 
