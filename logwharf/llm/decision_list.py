@@ -6,9 +6,10 @@ It is then cut back to the beginning that does best on the other third, and kept
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import and_, itemgetter
 
@@ -56,6 +57,17 @@ class DecisionList:
     rules: tuple[Rule, ...] = ()
     default: bool = True
 
+    def to_json(self) -> str:
+        """The list as text that can be reviewed, edited and kept under version control."""
+        return json.dumps(asdict(self), indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> DecisionList:
+        """The list that ``to_json`` wrote."""
+        saved = json.loads(text)
+        rules = (Rule(tuple(Threshold(**one) for one in own["thresholds"]), own["verdict"]) for own in saved["rules"])
+        return cls(tuple(rules), saved["default"])
+
     def verdict(self) -> Column:
         """The verdict, as one conditional expression over the columns of the statistics."""
         return self._first_match([rule.verdict for rule in self.rules], F.lit(self.default))

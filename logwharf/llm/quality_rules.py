@@ -28,7 +28,7 @@ def learn_quality_rules(
     labels for one id the worst counts, and each row with that id is an example. Without examples, all is kept.
     """
     by_hash = [F.xxhash64("doc_id"), "doc_id"]
-    known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.expr("every(quality <> 0) AS good"))
+    known = _worst_labels(labels)
     labelled = docs.select("doc_id", "text").join(F.broadcast(known.orderBy(*by_hash).limit(max_labelled)), "doc_id")
     columns = ["good", "base_failed", *STATISTICS]
     examples = _with_base_rules(labelled).select("doc_id", *columns).orderBy(*by_hash, *columns).limit(max_labelled)
@@ -49,6 +49,23 @@ def with_quality_verdicts(docs: DataFrame, rules: DecisionList) -> DataFrame:
     return _with_base_rules(docs).withColumns(verdicts)
 
 
+def rule_effects(judged: DataFrame, labels: DataFrame) -> DataFrame:
+    """What the base rules, each learned rule and the default did to all rows of ``with_quality_verdicts``.
+
+    Per ``base_failed``, ``rule`` and ``kept``: its ``n_docs`` and ``n_words``, how many are ``labelled``, and the share
+    ``agreeing`` of those whose label bears the verdict out; null without any. Repeated rows count again, and null ids
+    and labels count as unlabelled. Labels that took no part in learning give an unbiased share. No text is shuffled.
+    """
+    verdict = ["base_failed", "rule", "kept"]
+    paired = judged.select("doc_id", "n_words", *verdict).join(_worst_labels(labels), "doc_id", "left")
+    measures = "count(*) n_docs", "sum(n_words) n_words", "count(good) labelled", "avg(int(good = kept)) agreeing"
+    return paired.groupBy(verdict).agg(*map(F.expr, measures))
+
+
+def _worst_labels(labels: DataFrame) -> DataFrame:
+    return labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.expr("every(quality <> 0) AS good"))
+
+
 def _with_base_rules(docs: DataFrame) -> DataFrame:
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return with_text_statistics(docs).withColumn("base_failed", F.expr(failed))
