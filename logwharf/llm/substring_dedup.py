@@ -1,7 +1,8 @@
 """Removing repeated passages, found as sliding spans of consecutive sentences.
 
 Every span is hashed, the hashes are grouped over the whole corpus to find where each span first occurs, and the
-sentences that any later occurrence covers are cut out. Texts are shuffled once, to meet their cuts.
+sentences that any later occurrence covers are cut out. Texts are hashed once, into a table of narrow spans, and
+shuffled once, to meet their cuts.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def dedup_substrings(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame
     A result replaces an input column of its name.
     """
     hashed = map_chunks(whole_text(), lambda: lambda texts: _hash_spans(texts, span_words), pa.list_(_SPAN))
-    spans = (
+    spans = materialize(
         docs.where(F.col("doc_id").isNotNull())
         .select("doc_id", F.hash("text").alias("text_hash"), hashed.alias("spans"))
         .select("doc_id", "text_hash", F.inline("spans"))
