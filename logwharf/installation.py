@@ -11,7 +11,7 @@ from logwharf.functions.paths import Layers
 from logwharf.jobs.compact import CompactionJob
 from logwharf.jobs.ingest import IngestJob
 from logwharf.jobs.publish_audit import AuditPublisher
-from logwharf.settings import Settings
+from logwharf.settings import Settings, SettingsError
 from logwharf.sources.broker import Broker
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.history import RunHistory
@@ -19,7 +19,7 @@ from logwharf.sources.log_files import IndexedLog
 from logwharf.sources.message_log import MessageLog
 from logwharf.sources.store import Store
 from logwharf.sources.tables import TABLE_COLUMNS, Tables
-from logwharf.sources.versioned_store import VersionedStore
+from logwharf.sources.versioned_store import VersionedStore, is_versioned
 from logwharf.streaming.sources import table_stream
 
 
@@ -46,6 +46,8 @@ class Installation:
     def _store_at(self, root: str) -> Store:
         layers = Layers(self.settings.paths.hourly_layer, self.settings.paths.daily_layer)
         files = self.settings.files
+        if is_versioned(Store(self.spark, root)) not in (None, files.versioned):
+            raise SettingsError(f"files.versioned does not fit the layout that {root} already has")
         kind = VersionedStore if files.versioned else Store
         return kind(self.spark, root, files.file_format, layers=layers, write_folders=files.write_folders)
 

@@ -219,6 +219,13 @@ class VersionedStore(Store):
         return lambda folder: sorted(children.get(folder, ()))
 
 
+def is_versioned(root: Store) -> bool | None:
+    """Whether a folder, seen as a plain store, really has the layout of a versioned one; None if it does not show."""
+    if any(name.isdigit() for name in root.files.names(root.path(_VERSIONS))):
+        return True
+    return False if set(root.topics()) - {_DATA, _VERSIONS} else None
+
+
 def _folder_of(number: int) -> str:
     return f"{_VERSIONS}/{number:012}"
 

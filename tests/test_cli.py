@@ -89,6 +89,13 @@ def test_the_commands_keep_a_versioned_store_and_delete_none_of_its_files(run, t
     assert files <= set((tmp_path / "store").rglob("*.parquet"))
 
 
+@pytest.mark.parametrize(("folder", "versioned"), [("page_view/hourly", "true"), ("versions/000000000001", "false")])
+def test_a_store_is_not_opened_with_the_other_layout(run, tmp_path, folder, versioned):
+    (tmp_path / "store" / folder).mkdir(parents=True)
+    with pytest.raises(SystemExit):
+        run("compact", files=f"versioned={versioned}")
+
+
 def test_upkeep_follows_a_separate_daily_store_and_layer_names_of_ones_own(run, tmp_path):
     own = [f"--set=paths.{path}" for path in (f"daily_store={tmp_path}/days", "hourly_layer=in", "daily_layer=out")]
     code, [_, *days] = run("upkeep", *own, now="2024-11-12", ingest="allow=page_view")
