@@ -48,7 +48,7 @@ def build_tree(points: np.ndarray, leaf_points: int) -> tuple[KdTree, np.ndarray
         if level < depth:
             across = points[np.arange(len(points)), np.repeat((high - low).argmax(axis=1), counts)]
             halved = np.argsort(np.repeat(starts, counts) * (np.ptp(across) + 1) + across)
-            points, order = points[halved], order[halved]
+            points, order = points.take(halved, axis=0), order[halved]
     return KdTree(points, *map(np.concatenate, zip(*levels))), order
 
 
@@ -82,18 +82,21 @@ class EntryTree:
     def totals(self, tree: KdTree) -> tuple[np.ndarray, np.ndarray]:
         """How many of a tree's points are nearest to each entry, and their sums. Whole nodes give their cached ones."""
         of_nodes, of_points = self._assign(tree)
-        counts, sums = np.zeros(len(self._entries), np.int64), np.zeros_like(self._entries)
-        for index in range(len(self._entries)):
-            nodes, points = of_nodes == index, of_points == index
-            counts[index] = tree.counts[nodes].sum() + points.sum()
-            sums[index] = tree.sums[nodes].sum(axis=0) + tree.points[points].sum(axis=0)
-        return counts, sums
+        # One further row takes what has the entry -1.
+        sums = np.zeros((len(self._entries) + 1, self._entries.shape[1]), np.int64)
+        counts = np.zeros(len(sums), np.int64)
+        for owners, sizes, values in ((of_nodes, tree.counts, tree.sums), (of_points, 1, tree.points)):
+            np.add.at(counts, owners, sizes)
+            for total, column in zip(sums.T, values.T):
+                np.add.at(total, owners, column)
+        return counts[:-1], sums[:-1]
 
     def _assign(self, tree: KdTree) -> _Assignment:
         entries, of_nodes = self._tree, np.full(len(tree.counts), -1)
         own = other = np.zeros(1, np.int64)
         for level in range(max(tree.depth, entries.depth) + 1):
-            ahead, behind = tree.low[own] - entries.high[other], entries.low[other] - tree.high[own]
+            ahead = tree.low.take(own, axis=0) - entries.high.take(other, axis=0)
+            behind = entries.low.take(other, axis=0) - tree.high.take(own, axis=0)
             least, most = squared_norms(np.maximum(ahead, behind).clip(0)), squared_norms(np.minimum(ahead, behind))
             possible = least <= _least_per_node(own, most)
             own, other = own[possible], other[possible]
@@ -110,6 +113,14 @@ class EntryTree:
     def _measure(self, tree: KdTree, leaves: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """The nearest entry of each point in the uncertain leaves, among the candidates that are paired with them."""
         nearest, least = np.full(len(tree.points), -1), np.full(len(tree.points), _FAR)
+        # Leaves for which no entry was ruled out take one product. A point's own norm is the same for all entries.
+        unpruned = np.bincount(leaves, minlength=len(tree.counts)) == len(self._tree.points)
+        rows = np.flatnonzero(tree.per_point(unpruned))
+        scores = np.einsum("ij,kj->ik", tree.points.take(rows, axis=0), -2 * self._entries)
+        scores += squared_norms(self._entries)
+        nearest[rows] = scores.argmin(axis=1)
+
+        leaves, candidates = leaves[~unpruned[leaves]], candidates[~unpruned[leaves]]
         for index in np.unique(candidates):
             rows = np.flatnonzero(tree.per_point(np.bincount(leaves[candidates == index], minlength=len(tree.counts))))
             distances = squared_norms(tree.points[rows] - self._entries[index])
