@@ -52,12 +52,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 def lookup_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """Python rows as a join side, marked for broadcast unless there are too many of them."""
     table = local_frame(spark, rows, schema)
-    return F.broadcast(table) if len(rows) <= _small_table_rows(spark) else table
+    return F.broadcast(table) if len(rows) <= small_table_rows(spark) else table
 
 
 def collect_small(frame: DataFrame, what: str) -> list[Row]:
     """Fetch settings or a list of folders, failing rather than fetching more than a bounded number."""
-    max_rows = _small_table_rows(frame.sparkSession)
+    max_rows = small_table_rows(frame.sparkSession)
     rows = frame.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"more than {max_rows} {what}; split the job, or raise {SMALL_TABLE_SETTING}")
@@ -85,10 +85,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 
 def _in_memory(frame: DataFrame) -> DataFrame | None:
-    max_rows = _small_table_rows(frame.sparkSession)
+    max_rows = small_table_rows(frame.sparkSession)
     head = frame.limit(max_rows + 1).toArrow()
     return None if head.num_rows > max_rows else frame.sparkSession.createDataFrame(head, frame.schema)
 
 
-def _small_table_rows(spark: SparkSession) -> int:
+def small_table_rows(spark: SparkSession) -> int:
+    """How many narrow rows this session may fetch or broadcast."""
     return int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_ROWS)))

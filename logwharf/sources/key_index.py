@@ -2,7 +2,8 @@
 
 The index is a filter per file, like a Bloom filter, but kept as sorted 48-bit fingerprints of the keys. That takes
 three or four bytes a key, is probed by an ordinary join, and errs far more rarely: a Bloom filter of that size would
-send a batch of a million keys to every file.
+send a batch of a million keys to every file. Such a batch is too large to broadcast, so a Bloom filter of its own keys
+goes to the tasks in its place.
 """
 
 from __future__ import annotations
@@ -15,9 +16,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from logwharf.frames import broadcast_if_small, collect_small, distinct_values, lookup_table, pinned, with_columns
+from logwharf.frames import (
+    broadcast_if_small,
+    collect_small,
+    distinct_values,
+    lookup_table,
+    pinned,
+    small_table_rows,
+    with_columns,
+)
 from logwharf.functions.paths import outer_folder, parent_folder
 from logwharf.functions.sql import literal
+from logwharf.operators.bloom_filter import BloomFilter
 from logwharf.operators.dedup import RecordKey
 from logwharf.sources.file_formats import PARQUET
 from logwharf.sources.staging import changing, recover
@@ -61,17 +71,25 @@ class KeyIndex:
 
         A key is looked for where ``scope``, SQL over ``folder``, has the same value; by default in its own folder.
         Keyless records are not looked for. As long as the keys can be broadcast, nothing that is held is shuffled.
+        Beyond that, only what passes their ``BloomFilter`` is.
         """
         files = self._data_files(folders)
         self._index_new(files)
         sought = {"scope": scope, "record_key": self.key.as_struct}
         keys = with_columns(rows.where(f"NOT {self.key.is_keyless}"), **sought, fingerprint=self._fingerprint)
         wanted = broadcast_if_small(keys.select(*sought, "fingerprint").distinct())
+        key_count = wanted.count()
+        is_large = key_count > small_table_rows(self.store.spark)
+        bloom_filter = BloomFilter.of(wanted, "fingerprint", key_count) if is_large else None
 
-        hits = self._entries(files).join(wanted, "fingerprint").join(self._table(files), "file_id")
+        def screened(held: DataFrame, fingerprint: str) -> DataFrame:
+            return bloom_filter.passing(held, fingerprint) if bloom_filter else held
+
+        entries = screened(self._entries(files), "fingerprint")
+        hits = entries.join(wanted, "fingerprint").join(self._table(files), "file_id")
         candidates = pinned(hits.where(f"scope = {scope}").select(*sought, "folder", "file_path").distinct())
         opened = with_columns(self.store.read(self.record_type, distinct_values(candidates, "file_path")), **sought)
-        return Lookup(candidates, opened.join(wanted, list(sought), "left_semi"))
+        return Lookup(candidates, screened(opened, self._fingerprint).join(wanted, list(sought), "left_semi"))
 
     @property
     def _name(self) -> str:

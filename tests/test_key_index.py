@@ -3,11 +3,15 @@
 import os
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from logwharf.frames import SMALL_TABLE_SETTING, pinned
 from logwharf.jobs.upsert import insert_new_records
+from logwharf.operators.bloom_filter import BloomFilter
 from logwharf.operators.dedup import RecordKey
+from logwharf.session import session_setting
 from logwharf.sources.avro_files import avro_files
 from logwharf.sources.file_formats import PARQUET
 from logwharf.sources.key_index import KeyIndex
@@ -92,3 +96,48 @@ def test_the_index_takes_about_four_bytes_a_key(spark, tmp_path):
     write_folders(store, spark.range(keys).selectExpr(f"'{TODAY}' AS folder", "struct(id) AS record"))
     index_of(store).update(DAYS)
     assert sum((local_path(store) / path).stat().st_size for path in files_in(store) if "/_keys" in path) < 4.2 * keys
+
+
+def shuffled_rows(frame):
+    """How many rows the shuffles of a frame's plan write when it is computed."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("held_keys", [2_000, 200_000])
+def test_the_shuffles_of_a_batch_too_large_to_broadcast_follow_the_batch_and_not_the_day(spark, tmp_path, held_keys):
+    def records(start, end):
+        return spark.range(start, end).selectExpr(f"'{TODAY}' AS folder", "struct(id) AS record")
+
+    store = owned_store(spark, tmp_path)
+    write_folders(store, records(0, held_keys))
+    with (
+        session_setting(spark, SMALL_TABLE_SETTING, 100),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        patch("logwharf.sources.key_index.pinned", wraps=pinned) as pinning,
+    ):
+        lookup = index_of(store).look_up(records(-500, 500), DAYS)
+        # The 1,000 keys of the batch, the 500 that are held, and those once more to drop repeated candidates.
+        assert 1_500 <= shuffled_rows(lookup.held) < 1_700
+        assert 1_500 <= shuffled_rows(*pinning.call_args.args) < 2_200
+    assert held_by(lookup) == [(TODAY, key) for key in range(500)]
+
+
+@pytest.mark.parametrize(("keys", "max_blocks", "max_others"), [(0, 1000, 0), (4800, 1000, 60), (4800, 50, 20_000)])
+def test_a_bloom_filter_of_bounded_size_passes_all_its_keys_and_few_others(spark, keys, max_blocks, max_others):
+    key = "nullif(id, 7)"
+    with session_setting(spark, SMALL_TABLE_SETTING, max_blocks):
+        bloom_filter = BloomFilter.of(spark.range(keys), key, keys)
+    passed = bloom_filter.passing(spark.range(keys + 100_000), key)
+    own, others = passed.selectExpr(f"count_if(id < {keys})", f"count_if(id >= {keys})").first()
+    assert own == keys and others <= max_others and bloom_filter.blocks.count() <= max_blocks
