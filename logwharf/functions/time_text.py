@@ -6,14 +6,16 @@ matter, and no text can make a job fail. Names are English. Letters stand for th
     y year         M, L month       d day of month     D day of year     E weekday's name     u weekday, Monday 1
     H hour 0-23    k hour 1-24      K hour 0-11        h hour 1-12       a AM or PM           m minute
     s second       S fraction       Z offset -0800     X, x ISO offset   z, V zone's name     G era, AD only
+    Y week's year  w week of year   W week of month    F which of its weekday in the month
 
+Weeks are those of the United States: they begin on Sunday, and the first holds the first day of the year or month.
 Other letters must be quoted. All else stands for itself, brackets included, but ``[.SSS]`` is an optional fraction.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from logwharf.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, instant_of, minute_text
@@ -37,6 +39,10 @@ _NUMBERS = {
     "d": ("day", 1, 31),
     "D": ("day", 1, 366),
     "u": ("weekday", 1, 7),
+    "Y": ("week year", 1, 9999),
+    "w": ("week", 1, 53),
+    "W": ("week of month", 1, 6),
+    "F": ("weekday in month", 1, 5),
     "H": ("hour", 0, 23),
     "k": ("hour", 1, 24),
     "K": ("hour", 0, 11),
@@ -44,6 +50,25 @@ _NUMBERS = {
     "m": ("minute", 0, 59),
     "s": ("second", 0, 59),
 }
+_SATURDAY = "date_add(date, 7 - dayofweek(date))"
+# The fields of the calendar, each with SQL for the value that it has on a ``date``.
+_OF_DATE = {
+    "year": "year(date)",
+    "month": "month(date)",
+    "day": "day(date)",
+    "weekday": "weekday(date) + 1",
+    "week year": f"year({_SATURDAY})",
+    "week": f"(dayofyear({_SATURDAY}) + 6) DIV 7",
+    "week of month": "(day(date) - dayofweek(date) + 13) DIV 7",
+    "weekday in month": "(day(date) + 6) DIV 7",
+}
+# The fields that need one of two others. Thus YYYY-MM-dd, which misdates the last days of a year, is refused.
+_COMPANIONS = {
+    "week year": ("week", "year"),
+    "week": ("week year", "day"),
+    "week of month": ("weekday", "day"),
+    "weekday in month": ("weekday", "day"),
+}
 # The forms of an offset from UTC by the number of its pattern letters, from one to three.
 _OFFSETS = (r"[+-]\d\d(?:[0-5]\d)?", r"[+-]\d\d[0-5]\d", r"[+-]\d\d:[0-5]\d")
 _MAX_OFFSET_MS = 18 * HOUR_MS
@@ -77,17 +102,17 @@ def parsed_ms(text: str, pattern: str, zone: str) -> str:
     """Epoch milliseconds of a text; null unless it wholly fits the pattern and names a real date, weekday and time.
 
     A pattern without an offset or zone is read on the clocks of ``zone``. Fields that it lacks are those of
-    1970-01-01 00:00, and a year of two digits lies in 2000 to 2099. Raises ``PatternError``.
+    1970-01-01 00:00, a week without a weekday is its Sunday, and a year of two digits lies in 2000 to 2099.
+    Raises ``PatternError``.
     """
     parts = _parts(pattern)
     fields = {part.field: part for part in parts if part.field}
-    values = {"year": "1970", "month": "1", "day": "1"} | {name: part.value for name, part in fields.items()}
+    values = {name: part.value for name, part in fields.items()}
 
     by_year = "day" in fields and fields["day"].letter == "D"
-    date = f"date_add(make_date({values['year']}, {1 if by_year else values['month']}, 1), {values['day']} - 1)"
-    is_real = [f"{'dayofyear' if by_year else 'day'}(date) = {values['day']}"]
-    is_real += [f"month(date) = {values['month']}"] if by_year and "month" in fields else []
-    is_real += [f"weekday(date) + 1 = {values['weekday']}"] if "weekday" in fields else []
+    date = _date(values | {"month": "1"} if by_year else values)
+    of_date = _OF_DATE | {"day": "dayofyear(date)"} if by_year else _OF_DATE
+    is_real = [f"{of_date[name]} = {value}" for name, value in values.items() if name in of_date] or ["TRUE"]
 
     hour = values.get("hour", "0")
     if "half" in fields and "hour" in fields and fields["hour"].letter in "Kh":
@@ -105,6 +130,22 @@ def parsed_ms(text: str, pattern: str, zone: str) -> str:
     return f"IF({text} RLIKE {shape}, {read}, NULL)"
 
 
+def _date(values: Mapping[str, str]) -> str:
+    """The date that the stated fields count up to. One that overflows its month or year no longer agrees with them."""
+    first, weekday = f"make_date({values.get('year', 1970)}, {values.get('month', 1)}, 1)", values.get("weekday", 7)
+
+    def in_week(week: str, start: str) -> str:
+        return f"date_add({start}, 7 * ({week} - 1) + {weekday} % 7 + 1 - dayofweek({start}))"
+
+    if {"week year", "week"} <= values.keys() and not {"year", "day"} <= values.keys():
+        return in_week(values["week"], f"make_date({values['week year']}, 1, 1)")
+    if "week of month" in values and "day" not in values:
+        return in_week(values["week of month"], first)
+    if "weekday in month" in values and "day" not in values:
+        return f"date_add({first}, 7 * ({values['weekday in month']} - 1) + pmod({weekday} - 1 - weekday({first}), 7))"
+    return f"date_add({first}, {values.get('day', 1)} - 1)"
+
+
 def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
@@ -118,6 +159,9 @@ def _parts(pattern: str) -> list[_Part]:
         fields += filter(None, [parts[-1].field])
     if not fields:
         raise PatternError(f"{pattern!r} has no field of a time")
+    for field, companions in _COMPANIONS.items():
+        if field in fields and not set(companions) & set(fields):
+            raise PatternError(f"{pattern!r} has a {field}, which names no date without a {' or a '.join(companions)}")
     return parts
 
 
@@ -144,8 +188,8 @@ def _part(token: str, text: str) -> _Part:
         return _named("half", letter, ["AM", "PM"], text)
     if letter in _NUMBERS and count <= _MAX_DIGITS:
         field, least, greatest = _NUMBERS[letter]
-        width = f"1,{len(str(greatest))}" if count == 1 else 4 if token == "yyy" else count
-        turned = " + 2000" if token == "yy" else f" % {greatest}" if letter in "kh" else ""
+        width = f"1,{len(str(greatest))}" if count == 1 else 4 if token.lower() == "yyy" else count
+        turned = " + 2000" if token.lower() == "yy" else f" % {greatest}" if letter in "kh" else ""
         within = f"int({text}) BETWEEN {least} AND {greatest}"
         return _Part(rf"(\d{{{width}}})", field, letter, f"(int({text}){turned})", within)
     if letter in "Xx" and count <= len(_OFFSETS) or letter == "Z":

@@ -49,6 +49,10 @@ def test_whatever_python_writes_in_a_pattern_is_read_back(spark, pattern, python
         ("yyyy-MM-dd HH:mm z", "2024-11-04 09:15 PST", {"PST": "Nowhere", "11": "13", "04": "00"}),
         ("yyyy-MM-dd HH:mm VV", "2024-11-05 02:15 Asia/Tokyo", {"Tokyo": "Oslo"}),
         ("yyyy-DDD kk:mm", "2024-309 18:15", {"18": "00", "2024-309": "2023-366"}),
+        ("YYYY-'W'ww-u HH:mm", "2024-W45-1 18:15", {"45": "53", "W45": "W00", "-1": "-8", "2024": "0000"}),
+        ("yyyy-MM W EEE HH:mm", "2024-11 2 Mon 18:15", {" 2 ": " 1 ", " 2 M": " 6 M"}),
+        ("yyyy-MM F EEE HH:mm", "2024-11 1 Mon 18:15", {" 1 ": " 5 "}),
+        ("yyyy-MM-dd (ww) HH:mm", "2024-11-04 (45) 18:15", {"45": "44"}),
     ],
 )
 def test_a_text_must_name_a_real_time_and_no_text_raises(spark, pattern, fitting, changes):
@@ -62,6 +66,22 @@ def test_malformed_patterns_are_found_without_reading_anything(pattern):
     assert pattern_problem(pattern)
 
 
+@pytest.mark.parametrize("pattern", ["YYYY-'W'ww-u", "EEE w YY", "yyyy-MM W EEEE", "F EEE MMM yyyy", "y D Y w W F u"])
+def test_every_day_that_java_writes_by_its_week_is_read_back(spark, pattern):
+    java = spark._jvm.java
+    writer = java.text.SimpleDateFormat(pattern, java.util.Locale.US)
+    writer.setTimeZone(java.util.TimeZone.getTimeZone("UTC"))
+    # These years begin on every day of the week.
+    days = [datetime(year, 1, 1, tzinfo=UTC) + timedelta(n) for year in range(2019, 2029) for n in range(-8, 62, 3)]
+    texts = [writer.format(java.util.Date(epoch_ms(day))) for day in days]
+    assert evaluate(spark, parsed_ms("x", pattern, "UTC"), texts) == list(map(epoch_ms, days))
+
+
+@pytest.mark.parametrize("pattern", ["YYYY-MM-dd", "yyyy-ww", "yyyy-MM W", "yyyy-MM F"])
+def test_week_fields_that_name_no_date_are_refused(pattern):
+    assert "names no date" in pattern_problem(pattern)
+
+
 def test_the_format_that_the_preflight_finds_best_lands_events_in_their_stated_hours(spark, tmp_path):
     log = log_of(spark, a=[json.dumps({"timestamp": MAIL_TEXT})], b=[json.dumps({"timestamp": ACCESS_LOG_TEXT})])
     catalog, store = Catalog(Topic(name, "json", time_pattern="'") for name in "ab"), owned_store(spark, tmp_path)
