@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_type
 
 from logwharf.formats.avro_scanner import CUT_SHORT, Scanner, Unscannable, takes_no_bytes
-from logwharf.formats.avro_schema import AvroType
+from logwharf.formats.avro_schema import TOO_DEEP, AvroType
 
 _FIXED_WIDTH = {"boolean": "u1", "float": "<f4", "double": "<f8"}
 _WIDENINGS = (
@@ -164,9 +164,11 @@ def _read(cursor: _Cursor, rows: np.ndarray, writer: AvroType, reader: AvroType)
         return interleave(parts, picked)
     option = reader.option_for(writer)
     wanted = to_arrow_type(reader.spark_type)
-    if option is None:
+    if writer.is_stump:
+        cursor.fail(rows, TOO_DEEP)
+    elif option is None:
         cursor.fail(rows, f"the latest schema cannot read a written {writer.name or writer.kind}")
-    if option is None or option.kind == "null":
+    if option is None or option.kind == "null" or writer.is_stump:
         return pa.nulls(len(rows), wanted)
     values = _read_as(cursor, rows, writer, option)
     if len(reader.members) == 1:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from logwharf.formats.avro_schema import AvroType
+from logwharf.formats.avro_schema import TOO_DEEP, AvroType
 
 CUT_SHORT = "the record is cut short"
 
@@ -50,6 +50,8 @@ class Scanner:
         kind = schema.kind
         if kind in ("string", "bytes"):
             self._advance(self._long())
+        elif schema.is_stump:
+            raise Unscannable(TOO_DEEP)
         elif kind in ("int", "long", "enum"):
             self._long()
         elif kind == "record":

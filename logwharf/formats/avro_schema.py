@@ -33,9 +33,15 @@ _PROMOTIONS = {
 _NAMED_KINDS = ("record", "enum", "fixed")
 _NUMBERS_BY_WIDTH = [T.IntegerType(), T.LongType(), T.FloatType(), T.DoubleType()]
 
+# The attribute in which a recursive schema may state how deep its records nest, beside its name and its fields.
+DEPTH_ATTRIBUTE = "maxDepth"
+TOO_DEEP = f"a record is nested more deeply than the {DEPTH_ATTRIBUTE} of its schema"
+_USUAL_DEPTH, _GREATEST_DEPTH = 5, 12
+_MAX_REPEATS = 500
+
 
 class InvalidSchema(ValueError):
-    """The text is no Avro record schema, or is a recursive one, which no Spark type can hold."""
+    """The text is no Avro record schema, or is a recursive one that unfolds to too many columns."""
 
 
 @dataclass(frozen=True)
@@ -85,6 +91,16 @@ class AvroType:
     def nullable(self) -> bool:
         return len(self.members) < len(self.options)
 
+    @property
+    def is_stump(self) -> bool:
+        """Whether a recursive schema ends here. A stump is an enum without symbols, so that no value fits it."""
+        return self.kind == "enum" and not self.symbols
+
+    @property
+    def is_recursive(self) -> bool:
+        inner = (*self.branches, *(field.type for field in self.fields), *filter(None, [self.item]))
+        return self.is_stump or any(one.is_recursive for one in inner)
+
     @property
     def spark_type(self) -> T.DataType:
         if self.kind == "record":
@@ -138,7 +154,7 @@ class AvroType:
             return all(self.can_read(branch) for branch in written.branches)
         reader = self.option_for(written)
         if reader is None:
-            return False
+            return written.is_stump
         if reader.kind == "record":
             sources = [(field, written.field_for(field)) for field in reader.fields]
             return all(field.type.can_read(source.type) if source else field.has_default for field, source in sources)
@@ -147,51 +163,79 @@ class AvroType:
         return reader.item is None or reader.item.can_read(written.item)
 
 
-def parse_schema(text: str) -> AvroType:
-    """Read a record schema from its JSON text."""
+def parse_schema(text: str, max_depth: int | None = None) -> AvroType:
+    """Read a record schema from its JSON text.
+
+    No Spark type can hold itself, so a record that does is written out until it lies ``max_depth`` deep, by default
+    the ``stated_depth``. A stump stands where it would follow once more.
+    """
     try:
-        schema = _parse(json.loads(text), "", {})
-    except (ValueError, KeyError, TypeError, AttributeError) as error:
+        schema = _Definitions(max_depth or stated_depth(text)).parse(json.loads(text), "", ())
+    except (ValueError, KeyError, TypeError, AttributeError, RecursionError) as error:
         raise InvalidSchema(f"unusable Avro schema: {error!r}") from error
     if schema.kind != "record":
         raise InvalidSchema(f"expected a record schema, found {schema.kind}")
     return schema
 
 
-def _parse(node: str | list | dict, namespace: str, named: dict[str, AvroType]) -> AvroType:
-    if isinstance(node, list):
-        return AvroType("union", branches=tuple(_parse(branch, namespace, named) for branch in node))
-    if isinstance(node, str):
-        if node in _SPARK_TYPES and node not in _NAMED_KINDS:
-            return AvroType(node)
-        return named.get(f"{namespace}.{node}") or named[node]
-    kind = node["type"]
-    if kind in ("array", "map"):
-        return AvroType(kind, item=_parse(node["items" if kind == "array" else "values"], namespace, named))
-    if kind not in _NAMED_KINDS:
-        return _parse(kind, namespace, named)
-    qualifier, _, short_name = node["name"].rpartition(".")
-    namespace = qualifier or node.get("namespace", namespace)
-    name = f"{namespace}.{short_name}" if namespace else short_name
-    fields = tuple(
-        AvroField(
-            field["name"],
-            _parse(field["type"], namespace, named),
-            json.dumps(field["default"]) if "default" in field else None,
-            tuple(field.get("aliases", ())),
+def stated_depth(text: str) -> int:
+    """How deep a schema's records may lie in themselves. It is part of the text, as it fixes the type of files."""
+    depth = json.loads(text).get(DEPTH_ATTRIBUTE, _USUAL_DEPTH)
+    if depth not in range(1, _GREATEST_DEPTH + 1):
+        raise InvalidSchema(f"{DEPTH_ATTRIBUTE} must be a number from 1 to {_GREATEST_DEPTH}")
+    return depth
+
+
+class _Definitions:
+    """The named types that a schema has defined so far, each as its JSON node and its namespace."""
+
+    def __init__(self, max_depth: int):
+        self._max_depth, self._repeats = max_depth, 0
+        self._named: dict[str, tuple[dict, str]] = {}
+
+    def parse(self, node: str | list | dict, namespace: str, enclosing: tuple[str, ...]) -> AvroType:
+        """The type of a node that lies in the records with the ``enclosing`` names."""
+        if isinstance(node, list):
+            return AvroType("union", branches=tuple(self.parse(branch, namespace, enclosing) for branch in node))
+        if isinstance(node, str):
+            if node in _SPARK_TYPES and node not in _NAMED_KINDS:
+                return AvroType(node)
+            return self._parse_named(*(self._named.get(f"{namespace}.{node}") or self._named[node]), enclosing)
+        kind = node["type"]
+        if kind in ("array", "map"):
+            return AvroType(kind, item=self.parse(node["items" if kind == "array" else "values"], namespace, enclosing))
+        if kind in _NAMED_KINDS:
+            return self._parse_named(node, namespace, enclosing)
+        return self.parse(kind, namespace, enclosing)
+
+    def _parse_named(self, node: dict, namespace: str, enclosing: tuple[str, ...]) -> AvroType:
+        qualifier, _, short_name = node["name"].rpartition(".")
+        namespace = qualifier or node.get("namespace", namespace)
+        name, aliases = f"{namespace}.{short_name}" if namespace else short_name, tuple(node.get("aliases", ()))
+        self._named[name] = node, namespace
+        if enclosing.count(name) == self._max_depth:
+            return AvroType("enum", name, aliases)
+        self._repeats += name in enclosing
+        if self._repeats > _MAX_REPEATS:
+            raise InvalidSchema(f"{name} unfolds to over {_MAX_REPEATS} records; state a smaller {DEPTH_ATTRIBUTE}")
+        fields = tuple(
+            AvroField(
+                field["name"],
+                self.parse(field["type"], namespace, (*enclosing, name)),
+                json.dumps(field["default"]) if "default" in field else None,
+                tuple(field.get("aliases", ())),
+            )
+            for field in node.get("fields", ())
+        )
+        return AvroType(
+            node["type"],
+            name,
+            aliases,
+            fields,
+            symbols=tuple(node.get("symbols", ())),
+            default_symbol=node.get("default") if node["type"] == "enum" else None,
+            size=node.get("size", 0),
         )
-        for field in node.get("fields", ())
-    )
-    named[name] = AvroType(
-        kind,
-        name,
-        tuple(node.get("aliases", ())),
-        fields,
-        symbols=tuple(node.get("symbols", ())),
-        default_symbol=node.get("default") if kind == "enum" else None,
-        size=node.get("size", 0),
-    )
-    return named[name]
 
 
 def widest_type(record_types: Iterable[T.StructType]) -> T.StructType:

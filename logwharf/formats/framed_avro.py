@@ -90,8 +90,9 @@ class FramedAvroDecoder(Decoder):
         pairs: dict[tuple[AvroType, AvroType], int] = {}
         versions = []
         for version in self.registry.versions(self.topics):
-            pair = (version.schema, self.registry.latest(version.topic).schema)
-            choice = pairs.setdefault(pair, len(pairs)) if version.schema else None
+            latest = self.registry.latest(version.topic)
+            writer = version.schema_for(latest)
+            choice = pairs.setdefault((writer, latest.schema), len(pairs)) if writer else None
             versions.append((version.topic, version.schema_id, True, choice))
         lookup = lookup_table(
             messages.sparkSession, versions, "topic string, schema_id string, registered boolean, choice int"

@@ -40,7 +40,7 @@ class _AvroFiles(FileFormat):
     schema_text: str | None = None
 
     def for_schema(self, schema_text: str) -> FileFormat:
-        return replace(self, schema_text=schema_text)
+        return replace(self, schema_text=None if parse_schema(schema_text).is_recursive else schema_text)
 
     def write(self, rows: DataFrame, path: str, files: FileCounts = None, meter: Meter | None = None) -> None:
         with session_setting(rows.sparkSession, "spark.sql.avro.deflate.level", self.deflate_level):
@@ -82,7 +82,7 @@ def avro_files(codec: str = "deflate", deflate_level: int = 6) -> FileFormat:
     """Container files. Records of a registered schema are written in that very schema.
 
     What the jobs add to them follows as optional fields, so any reader with the registered schema can read
-    the files. Other records are written in a schema derived from their type.
+    the files. Other records, and those of a recursive schema, are written in a schema derived from their type.
     """
     # Spark ships this source, but registers its short name only with the optional Avro package.
     source = "org.apache.spark.sql.avro.AvroFileFormat"

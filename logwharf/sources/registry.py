@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from logwharf.formats.avro_schema import AvroType, InvalidSchema, parse_schema
+from logwharf.formats.avro_schema import AvroType, InvalidSchema, parse_schema, stated_depth
 from logwharf.frames import aggregate, collect_small, local_frame, lookup_table, with_columns
 from logwharf.sources.filesystem import file_system
 
@@ -34,8 +34,16 @@ class SchemaVersion:
     @cached_property
     def schema(self) -> AvroType | None:
         """The parsed schema; None if the text is unusable, so that one bad entry stops no other topic."""
+        return self._parsed()
+
+    def schema_for(self, reader: SchemaVersion) -> AvroType | None:
+        """The schema in which to decode this version for a reader. A recursive one goes as deep as the reader does."""
+        is_recursive = self.schema and reader.schema and self.schema.is_recursive
+        return self._parsed(max(stated_depth(self.text), stated_depth(reader.text))) if is_recursive else self.schema
+
+    def _parsed(self, max_depth: int | None = None) -> AvroType | None:
         try:
-            return parse_schema(self.text)
+            return parse_schema(self.text, max_depth)
         except InvalidSchema as error:
             _log.warning("schema %s of topic %s is ignored: %s", self.schema_id, self.topic, error)
             return None

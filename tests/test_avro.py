@@ -188,7 +188,7 @@ def test_an_absurd_count_of_empty_items_fails_at_once():
 
 
 @pytest.mark.parametrize(
-    "text", ["my-schema", '"long"', "{}", json.dumps(record_schema("Node", ("next", ["null", "Node"])))]
+    "text", ["my-schema", '"long"', "{}", json.dumps(record_schema("Node", ("next", ["null", "Undefined"])))]
 )
 def test_unusable_schemas_are_refused(text):
     with pytest.raises(InvalidSchema):
