@@ -20,6 +20,7 @@ from logwharf.jobs.backfill import BackfillJob
 from logwharf.jobs.bulk_load import append_to_topic, bulk_load, read_lines
 from logwharf.jobs.expire import expire_daily, expire_history, expire_hourly
 from logwharf.jobs.replay import replay_errors, reported_stretches
+from logwharf.jobs.retract import RetractionJob
 from logwharf.jobs.upkeep import run_upkeep
 from logwharf.jobs.user_tables import UserTables
 from logwharf.operators.compaction import DayWindow
@@ -73,6 +74,12 @@ def _backfill(site: Installation, options: argparse.Namespace) -> Reports:
     return _run_reports(site, site.ingest_job(BackfillJob).run(options.now))
 
 
+def _retract(site: Installation, options: argparse.Namespace) -> Reports:
+    """take the records that a backfill has moved to another day out of their former daily folders"""
+    job = RetractionJob(site.store, site.daily_store, site.load_catalog().registry)
+    return [job.run(_chosen_run(site, options), options.tables or None)]
+
+
 def _stream(site: Installation, options: argparse.Namespace) -> Reports:
     """land messages continuously, or without an interval until caught up"""
     sink = StoreSink(site.store, site.state("stream"), options.interval)
@@ -217,6 +224,9 @@ def _parser() -> argparse.ArgumentParser:
     command("preflight", _preflight)
     command("ingest", _ingest)
     command("backfill", _backfill)
+    retract = command("retract", _retract)
+    retract.add_argument("--run", help="the backfill; by default the newest run that succeeded")
+    retract.add_argument("tables", nargs="*", metavar="table", help="folders at the store's root; by default all")
     command("stream", _stream).add_argument("--interval", help="such as '5 minutes'")
     command("replay", _replay)
     command("compact", _compact)

@@ -22,7 +22,8 @@ class BackfillJob(IngestJob):
 
     It reads them whole, whatever limits the settings have, and replaces every hour folder that holds one of
     their messages. Records whose messages have left the log cannot be read again, so they are carried
-    over. Other topics keep their folders and their offsets, and daily folders are left alone.
+    over. Other topics keep their folders and their offsets, and daily folders are left alone: a ``RetractionJob``
+    takes out of those what has moved to another day.
     """
 
     def __post_init__(self) -> None:

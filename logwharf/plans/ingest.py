@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from logwharf.frames import aggregate, distinct_values, local_frame, union_all, with_columns
 from logwharf.functions.clock import date_of
 from logwharf.functions.messages import APPENDED_MS, PARTITION, POSITION
-from logwharf.functions.paths import escaped_name, hour_folder, outer_folder, parent_folder, segment
+from logwharf.functions.paths import DAILY, escaped_name, hour_folder, outer_folder, parent_folder, segment
 from logwharf.functions.sql import literal
 from logwharf.functions.text import lower_hex
 from logwharf.jobs.backfill import BackfillJob
 from logwharf.jobs.bulk_load import append_to_topic, bulk_load
+from logwharf.jobs.compact import CompactionJob, CompactionSettings
 from logwharf.jobs.ingest import IngestJob, IngestSettings
 from logwharf.jobs.landing import Landing
 from logwharf.jobs.publish_audit import AuditPublisher
 from logwharf.jobs.replay import replay_errors
+from logwharf.jobs.retract import RetractionJob
 from logwharf.operators.offsets import partition_bounds
 from logwharf.operators.partitioning import by_hour
 from logwharf.operators.reports import timing_report, write_report
-from logwharf.plans.common import MAX_AGE_HOURS, NOW, committed, landed
+from logwharf.plans.common import MAX_AGE_HOURS, NOW, TODAY, committed, landed
 from logwharf.sources.catalog import AD_TSV, AVRO, AVRO_JSON, JSON, Catalog
 from logwharf.sources.count_files import entries, parse_count_files
 from logwharf.sources.history import RunHistory
@@ -334,11 +336,37 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.selectExpr(*POSITION, "reports", "last_run", "outcome", landed_in)
 
 
-def rewind_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the JSON topics by arrival, backfill them by event time, and compare each folder before and after."""
-    tables = Tables(spark, folder)
+def _landed_by_arrival(tables: Tables) -> IngestJob:
+    """An installation whose first run has filed the JSON topics as if their time fields were not set."""
     job = new_installation(tables, tables.settings, replace(UNLIMITED, formats=[JSON]))
     replace(job, landing=partial(Landing.standard, partitioner=partial(by_hour, time_ms=APPENDED_MS))).run(NOW)
+    return job
+
+
+def backfill_day_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact JSON topics that were landed by arrival, then backfill by event time, retract, and compact again.
+
+    One row per daily folder: its records before, how many of them moved to another day, and its records after.
+    """
+    job = _landed_by_arrival(Tables(spark, folder))
+    store = job.destination
+
+    def compacted(count_name: str) -> DataFrame:
+        report = CompactionJob(store, store, CompactionSettings(days=0)).run(TODAY)
+        if failed := report.where("error IS NOT NULL").first():
+            raise RuntimeError(failed.error)
+        records = store.read(ORIGIN, [f"{name}/{DAILY}" for name in store.topics()])
+        return materialize(aggregate(records, ["folder"], **{count_name: "count(*)"}))
+
+    before = compacted("records_before")
+    backfill_run = BackfillJob(job.log, job.catalog, store, job.history, job.settings).run(NOW)
+    retracted = RetractionJob(store, store).run(backfill_run)
+    return before.join(retracted, "folder", "left").join(compacted("records_after"), "folder", "full").fillna(0)
+
+
+def rewind_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the JSON topics by arrival, backfill them by event time, and compare each folder before and after."""
+    job = _landed_by_arrival(Tables(spark, folder))
     before = materialize(landed(job.destination).selectExpr(*POSITION, "folder AS old_folder"))
 
     BackfillJob(job.log, job.catalog, job.destination, job.history, job.settings).run(NOW)

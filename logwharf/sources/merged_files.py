@@ -53,5 +53,11 @@ def record_merged(staging: Staging, files: DataFrame) -> None:
     staging.attach(MERGED_FILES, files.where(IS_HOURLY).selectExpr(folder, f"struct({_NAME_IN_DAY} AS name) AS record"))
 
 
+def keep_merged(staging: Staging, daily_folders: Sequence[str]) -> None:
+    """Give daily folders that are staged anew, from no further hourly files, the record that they have now."""
+    entries = staging.store.read_table("name string", [f"{folder}/{MERGED_FILES}" for folder in daily_folders])
+    staging.attach(MERGED_FILES, with_columns(entries, folder=leading_segments("folder", 5)))
+
+
 def _data_files(store: Store, folders: Sequence[str]) -> DataFrame:
     return in_data_files(store.listing(folders), store.format.ending, store.layers)

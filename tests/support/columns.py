@@ -140,6 +140,7 @@ RESULT_COLUMNS = {
         copy_no bigint, gap_ms bigint""",
     "resume_offsets": """topic string, partition_id bigint, resume_offset bigint, consumed bigint, waiting bigint,
         expired_offsets bigint""",
+    "backfill_day_moves": "folder string, records_before bigint, retracted bigint, records_after bigint",
     "rewind_backfill": "folder string, records_before bigint, records_after bigint, moved_in bigint",
     "routed_audit_counts": """topic string, bucket_ms bigint, writes bigint, messages bigint, tables_written int,
         error_writes bigint, bot_writes bigint""",

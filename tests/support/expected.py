@@ -314,6 +314,16 @@ def rewind_backfill(model):
     return [(folder, before[folder], after[folder], moved[folder]) for folder in {*before, *after}]
 
 
+def backfill_day_moves(model):
+    def day(message, ms):
+        return hour_folder(message.topic, ms)[:-3].replace("/hourly/", "/daily/")
+
+    moves = [(day(m, m.appended_ms), day(m, m.event_ms)) for m in model.good("json")]
+    before, after = Counter(old for old, _ in moves), Counter(new for _, new in moves)
+    left = Counter(old for old, new in moves if old != new)
+    return [(folder, before[folder], left[folder], after[folder]) for folder in {*before, *after}]
+
+
 def offset_commit_merge(model):
     for partition in {*model.known_partitions, *model.resume}:
         old = model.resume.get(partition)

@@ -62,6 +62,7 @@ def test_the_life_of_a_topic_from_ingest_to_retention(spark, run, odd_folder, tm
     assert (code, {line["action"] for line in due}) == (1, {"blocked"})
     code, days = run("compact", now="2024-11-12", compaction="key=header.guid")
     assert (code, sum(day["records_in"] for day in days)) == (0, good)
+    assert run("retract", "page_view") == (0, [])
     code, due = run("expire-hourly", now="2024-11-28")
     assert (code, {(line["action"], line["deleted"]) for line in due}) == (0, {("delete", False)})
 
