@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,9 +17,8 @@ from logwharf.sources.workspace import Workspace
 
 BatchWriter = Callable[[DataFrame, Staging, int], None]
 
-
-class BatchLimitReached(Exception):
-    """Ends a stream between two batches. The next start takes up the batch that was turned away."""
+_POLL_SECONDS = 0.05
+_STOP_WAIT_MS = 60_000
 
 
 @dataclass(frozen=True)
@@ -39,12 +37,16 @@ class StoreSink:
     _journals: dict[int, Workspace] = field(default_factory=dict, init=False)
 
     def run(self, start: Callable[[StoreSink], StreamingQuery], max_batches: int | None = None) -> None:
-        """Start a stream into this sink and wait until it ends, or until it has delivered so many batches."""
-        try:
-            start(replace(self, max_batches=max_batches)).awaitTermination()
-        except StreamingQueryException as error:
-            if f"{BatchLimitReached.__name__}: " not in str(error):
-                raise
+        """Start a stream into this sink and wait until it ends, or until it has delivered so many batches.
+
+        The next start takes up the batch that was turned away.
+        """
+        limited = replace(self, max_batches=max_batches)
+        query = start(limited)
+        while max_batches is not None and not query.awaitTermination(_POLL_SECONDS):
+            if len(limited._delivered) > max_batches:
+                query.stop()
+        query.awaitTermination()
 
     def start(self, stream: DataFrame, write_batch: BatchWriter, output_mode: str = "append") -> StreamingQuery:
         """Run a stream. ``write_batch`` stages and seals each batch, and the sink publishes it."""
@@ -65,7 +67,9 @@ class StoreSink:
         if self.max_batches is not None:
             self._delivered.append(number)
             if len(self._delivered) > self.max_batches:
-                raise BatchLimitReached(f"stopping as planned before batch {number}")
+                # To return would commit the batch. Stopping interrupts this wait, which Spark takes as a clean end.
+                batch.sparkSession._jvm.java.lang.Thread.sleep(_STOP_WAIT_MS)
+                raise TimeoutError(f"the stream was not stopped before batch {number}")
         staging = Staging(self.store, self._journal_folder(number))
         if staging.sealed:
             # Spark saves an aggregation's state only as its batch is consumed.
