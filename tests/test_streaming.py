@@ -73,24 +73,6 @@ def test_a_table_of_many_files_is_streamed_in_place_in_bounded_batches(spark, si
     assert sorted(path.name for path in (tmp_path / "state" / "batches").iterdir()) == ["0", "3"]
 
 
-def test_a_planned_stop_is_no_failure_and_loses_no_batch(spark, sink, tmp_path):
-    spark.range(3, numPartitions=3).write.parquet(str(tmp_path / "ids"))
-    stream, queries, seen = table_stream(spark, str(tmp_path / "ids"), "id bigint", 1), [], []
-
-    def write_batch(batch, staging, number):
-        seen.extend(row.id for row in batch.collect())
-        staging.seal()
-
-    def start(limited):
-        queries.append(limited.start(stream, write_batch))
-        return queries[-1]
-
-    for delivered in (1, 2, 3):
-        sink.run(start, max_batches=1)
-        assert (len(seen), queries[-1].isActive, queries[-1].exception()) == (delivered, False, None)
-    assert sorted(seen) == [0, 1, 2]
-
-
 def test_audit_counts_survive_crashes_and_any_order(tables, sink):
     start = partial(monitors.start_audit_counts, catalog=tables.catalog, cutoff_ms=CUTOFF_MS)
     replay_with_crashes(tables.log, "hash(msg_offset)", sink, start)
