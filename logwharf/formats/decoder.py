@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -66,6 +67,15 @@ class Decoder(ABC):
         every row and column. The body is null in the rows of other decoders' topics.
         """
 
+    @property
+    def joint_parser(self) -> Callable[[DataFrame, Mapping[int, Decoder]], DataFrame] | None:
+        """A function that does, in one step, the ``parse`` of all decoders that name it, if there is one.
+
+        It is given messages with the number of their ``owner``, and those decoders by number. In place of ``record``
+        it adds the ``record_column`` of each.
+        """
+        return None
+
     def __call__(self, log: DataFrame) -> DataFrame:
         parsed = self.parse(_checked(log.where(self.share), self.topics).selectExpr("*", "payload AS body"))
         return _with_verdict(parsed.selectExpr("*", f"{_findings(parsed)} AS found"))
@@ -88,7 +98,8 @@ def decode_together(log: DataFrame, decoders: Sequence[Decoder]) -> DataFrame:
     """The ``ENVELOPE`` of the messages of one or more decoders, and a column of records for each decoder.
 
     The decoders that stay in the JVM share one scan of the log, and those that run in Python another, so
-    that no other message is sent there. Each scan asks the log for its own topics only.
+    that no other message is sent there. Each scan asks the log for its own topics only. Every step in Python costs
+    each task a worker process, so within a scan the decoders with the same ``joint_parser`` take one step together.
     """
     scans = [
         dict(batch)
@@ -105,19 +116,32 @@ def _decode_in_one_scan(log: DataFrame, decoders: dict[int, Decoder]) -> DataFra
     if any(decoder.share != Decoder.share for decoder in decoders.values()):
         rows = rows.where("owner IS NOT NULL")
     carried = [identifier(name) for name in rows.columns if name not in ("payload", "found")]
-    for number, decoder in decoders.items():
-        parsed = decoder.parse(rows.selectExpr("*", f"IF(owner = {number}, payload, NULL) AS body"))
+    for group in _parsed_together(decoders):
+        owned, parse = one_of("owner", group), group[min(group)].joint_parser or _parse_alone
+        parsed = parse(rows.selectExpr("*", f"IF({owned}, payload, NULL) AS body"), group)
         rows = parsed.selectExpr(
             *carried,
             # A good message needs its payload no more, and the later decoders need not copy it along.
-            f"IF(owner = {number} AND intact AND payload_bytes > 0 AND problem IS NULL, NULL, payload) AS payload",
-            f"IF(owner = {number}, {_findings(parsed)}, found) AS found",
-            f"IF(owner = {number}, record, NULL) AS {record_column(number)}",
+            f"IF({owned} AND intact AND payload_bytes > 0 AND problem IS NULL, NULL, payload) AS payload",
+            f"IF({owned}, {_findings(parsed)}, found) AS found",
+            *(f"IF(owner = {number}, {record_column(number)}, NULL) AS {record_column(number)}" for number in group),
         )
-        carried.append(record_column(number))
+        carried += map(record_column, group)
     return _with_verdict(rows).selectExpr(*ENVELOPE, *map(record_column, decoders))
 
 
+def _parsed_together(decoders: dict[int, Decoder]) -> list[dict[int, Decoder]]:
+    groups = defaultdict(dict)
+    for number, decoder in decoders.items():
+        groups[decoder.joint_parser or number][number] = decoder
+    return list(groups.values())
+
+
+def _parse_alone(messages: DataFrame, decoders: Mapping[int, Decoder]) -> DataFrame:
+    [(number, decoder)] = decoders.items()
+    return decoder.parse(messages).withColumnRenamed("record", record_column(number))
+
+
 def _checked(log: DataFrame, topics: Sequence[str]) -> DataFrame:
     wanted = log.where(one_of("topic", topics))
     return wanted.selectExpr("*", f"{INTACT} AS intact", f"{PAYLOAD_BYTES} AS payload_bytes")

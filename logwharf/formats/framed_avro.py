@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,9 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from logwharf.formats.avro_reader import MAX_EMPTY_ITEMS, BatchTooLarge, decode_batch, interleave, project
 from logwharf.formats.avro_schema import AvroType
 from logwharf.formats.avro_writer import encode_batch
-from logwharf.formats.decoder import Decoder
+from logwharf.formats.decoder import Decoder, record_column
 from logwharf.frames import lookup_table, with_columns
-from logwharf.functions.sql import identifier
+from logwharf.functions.sql import first_match, identifier, literal
 from logwharf.functions.text import integer
 from logwharf.sources.registry import SchemaRegistry
 
@@ -24,6 +24,9 @@ _FRAME_BYTES = 5
 # The fields in which a record may state its time and source.
 _STAMP_FIELDS = "header struct<time: bigint, server: string, service: string>, timestamp bigint"
 
+# One way to decode a body: its writer's schema, its reader's, and the names of the views that get the record.
+_Reading = tuple[AvroType, AvroType, tuple[str, ...]]
+
 
 def frame_id(payload: str) -> str:
     """The signed id in a payload's frame, in decimal; null if the payload has no frame."""
@@ -32,13 +35,11 @@ def frame_id(payload: str) -> str:
     return f"IF({framed}, string(shiftright(shiftleft({unsigned}, 32), 32)), NULL)"
 
 
-def decoded(
-    body: str, choice: str, schemas: Sequence[tuple[AvroType, AvroType]], max_empty_items: int, **views: StructType
-) -> Column:
-    """Decode Avro bodies, each with the (writer, reader) pair of ``schemas`` that ``choice`` numbers.
+def decoded(body: str, choice: str, readings: Sequence[_Reading], max_empty_items: int, **views: StructType) -> Column:
+    """Decode Avro bodies, each by the one of the ``readings`` that ``choice`` numbers.
 
-    Gives a struct of ``problem`` and, for each view, the record reduced to that view's fields, so that
-    only what a job uses returns to the JVM. The struct is null where ``choice`` is.
+    Gives a struct of ``problem`` and, for each view that the reading names, the record reduced to that view's fields,
+    so that only what a job uses returns to the JVM. Other views are null. The struct is null where ``choice`` is.
     """
     result = StructType([StructField("problem", StringType()), *(StructField(*view) for view in views.items())])
 
@@ -47,8 +48,10 @@ def decoded(
         picked = np.asarray(choices.fill_null(-1))
         parts = [pa.nulls(choices.null_count, arrow_type)]
         for number in np.unique(picked[picked >= 0]):
-            records, problems = decode_batch(bodies.filter(picked == number), *schemas[number], max_empty_items)
-            columns = [project(records if slot.name in views else problems, slot.type) for slot in arrow_type]
+            writer, reader, filled = readings[number]
+            records, problems = decode_batch(bodies.filter(picked == number), writer, reader, max_empty_items)
+            found = dict.fromkeys(filled, records) | {"problem": problems}
+            columns = [project(found.get(slot.name, pa.nulls(len(records))), slot.type) for slot in arrow_type]
             parts.append(pa.StructArray.from_arrays(columns, fields=list(arrow_type)))
         return interleave(parts, picked)
 
@@ -87,37 +90,52 @@ class FramedAvroDecoder(Decoder):
         self.record_type = record_type
 
     def parse(self, messages: DataFrame) -> DataFrame:
-        pairs: dict[tuple[AvroType, AvroType], int] = {}
-        versions = []
-        for version in self.registry.versions(self.topics):
-            latest = self.registry.latest(version.topic)
+        return _parse(messages, {"record": self}, "'record'")
+
+    @property
+    def joint_parser(self) -> Callable[[DataFrame, Mapping[int, Decoder]], DataFrame] | None:
+        """A subclass with a ``parse`` of its own keeps its own step."""
+        return _parse_jointly if type(self).parse is FramedAvroDecoder.parse else None
+
+
+def _parse_jointly(messages: DataFrame, decoders: Mapping[int, FramedAvroDecoder]) -> DataFrame:
+    target = first_match((f"owner = {number}", literal(record_column(number))) for number in decoders)
+    return _parse(messages, {record_column(number): decoder for number, decoder in decoders.items()}, target)
+
+
+def _parse(messages: DataFrame, decoders: Mapping[str, FramedAvroDecoder], target: str) -> DataFrame:
+    """Give each decoder its named column of records, in one call to Python. ``target`` is SQL for a row's column."""
+    readings: dict[_Reading, int] = {}
+    versions = []
+    for column, decoder in decoders.items():
+        for version in decoder.registry.versions(decoder.topics):
+            latest = decoder.registry.latest(version.topic)
             writer = version.schema_for(latest)
-            choice = pairs.setdefault((writer, latest.schema), len(pairs)) if writer else None
-            versions.append((version.topic, version.schema_id, True, choice))
-        lookup = lookup_table(
-            messages.sparkSession, versions, "topic string, schema_id string, registered boolean, choice int"
-        )
-        framed = with_columns(messages, schema_id=frame_id("body")).join(lookup, ["topic", "schema_id"], "left")
-
-        views = {"stamp": StructType.fromDDL(_STAMP_FIELDS)}
-        if self.record_type is not None:
-            views["record"] = self.record_type
-        max_empty_items = int(messages.sparkSession.conf.get("spark.logwharf.maxEmptyAvroItems", str(MAX_EMPTY_ITEMS)))
-        avro = decoded(f"substring(body, {_FRAME_BYTES + 1})", "choice", list(pairs), max_empty_items, **views)
-        return with_columns(
-            framed.withColumn("avro", avro),
-            record="avro.record" if "record" in views else "NULL",
-            failure="""CASE WHEN schema_id IS NULL THEN 'bad_frame'
-                            WHEN registered IS NULL THEN 'unknown_schema' ELSE 'malformed' END""",
-            problem="""CASE WHEN schema_id IS NULL THEN 'the payload does not begin with a zero byte and a schema id'
-                            WHEN registered IS NULL THEN 'schema ' || schema_id || ' is not registered for the topic'
-                            WHEN choice IS NULL THEN 'schema ' || schema_id || ' is not a usable Avro schema'
-                            ELSE avro.problem END""",
-            stated_ms="coalesce(avro.stamp.header.time, avro.stamp.timestamp)",
-            stated_by="IF(avro.stamp.header.time IS NULL, 'field', 'header')",
-            server="avro.stamp.header.server",
-            service="avro.stamp.header.service",
-        )
+            choice = readings.setdefault((writer, latest.schema, ("stamp", column)), len(readings)) if writer else None
+            versions.append((version.topic, version.schema_id, column, True, choice))
+    lookup_columns = "topic string, schema_id string, avro_target string, registered boolean, choice int"
+    lookup = lookup_table(messages.sparkSession, versions, lookup_columns)
+    framed = with_columns(messages, schema_id=frame_id("body"), avro_target=target)
+    chosen = framed.join(lookup, ["topic", "schema_id", "avro_target"], "left").drop("avro_target")
+
+    views = {"stamp": StructType.fromDDL(_STAMP_FIELDS)}
+    views |= {column: decoder.record_type for column, decoder in decoders.items() if decoder.record_type is not None}
+    max_empty_items = int(messages.sparkSession.conf.get("spark.logwharf.maxEmptyAvroItems", str(MAX_EMPTY_ITEMS)))
+    avro = decoded(f"substring(body, {_FRAME_BYTES + 1})", "choice", list(readings), max_empty_items, **views)
+    return with_columns(
+        chosen.withColumn("avro", avro),
+        **{column: f"avro.{column}" if column in views else "NULL" for column in decoders},
+        failure="""CASE WHEN schema_id IS NULL THEN 'bad_frame'
+                        WHEN registered IS NULL THEN 'unknown_schema' ELSE 'malformed' END""",
+        problem="""CASE WHEN schema_id IS NULL THEN 'the payload does not begin with a zero byte and a schema id'
+                        WHEN registered IS NULL THEN 'schema ' || schema_id || ' is not registered for the topic'
+                        WHEN choice IS NULL THEN 'schema ' || schema_id || ' is not a usable Avro schema'
+                        ELSE avro.problem END""",
+        stated_ms="coalesce(avro.stamp.header.time, avro.stamp.timestamp)",
+        stated_by="IF(avro.stamp.header.time IS NULL, 'field', 'header')",
+        server="avro.stamp.header.server",
+        service="avro.stamp.header.service",
+    )
 
 
 def with_framed_payload(records: DataFrame, registry: SchemaRegistry) -> DataFrame:

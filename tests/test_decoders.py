@@ -4,14 +4,16 @@ import pytest
 
 from logwharf.formats.ad_tsv import AD_LAYOUT, AdLogDecoder
 from logwharf.formats.avro_json import AvroJsonDecoder
-from logwharf.formats.decoder import Decoder, decode_together
-from logwharf.formats.dispatch import avro_decoders, envelopes
-from logwharf.formats.framed_avro import with_framed_payload
+from logwharf.formats.decoder import ENVELOPE, Decoder, decode_together, record_column
+from logwharf.formats.dispatch import avro_decoders, envelopes, version_decoders
+from logwharf.formats.framed_avro import FramedAvroDecoder, with_framed_payload
 from logwharf.formats.json_text import JsonDecoder
 from logwharf.frames import local_frame, with_columns
 from logwharf.sources.catalog import Catalog, Topic
 from logwharf.sources.registry import SchemaRegistry, SchemaVersion
+from logwharf.sources.tables import Tables
 from tests.support.odd_tables import ACTIVITY_1, ACTIVITY_3, KIND, activity, ad_line, log_of, record_schema
+from tests.support.python_steps import python_steps
 
 
 @pytest.mark.parametrize(
@@ -94,3 +96,38 @@ def test_any_number_of_own_decoders_each_get_only_their_topics(spark):
     assert [rows[topic].reason for topic in topics] == ["empty", "malformed", *[None] * 9]
     assert (rows["t1"].evidence.detail, rows["t1"].evidence.payload) == ("an x", b"x")
     assert (rows["t10"].record_10.bytes, rows["t10"].record_2, rows["t10"].record_9) == (10, None, None)
+
+
+@pytest.mark.parametrize("decoders_of", [avro_decoders, version_decoders])
+def test_avro_record_types_share_one_python_step_and_decode_as_they_do_alone(spark, odd_folder, decoders_of):
+    tables = Tables(spark, odd_folder)
+    decoders = decoders_of(tables.catalog)
+    together = decode_together(tables.log, decoders)
+    assert len(decoders) > 1 and python_steps(together) == 1
+
+    no_records = dict.fromkeys(map(record_column, range(len(decoders))))
+    alone = [
+        dict(zip(ENVELOPE, row)) | no_records | {record_column(number): row.record}
+        for number, decoder in enumerate(decoders)
+        for row in decoder(tables.log).select(*ENVELOPE, "record").collect()
+    ]
+    assert sorted(str(row.asDict()) for row in together.collect()) == sorted(map(str, alone))
+
+
+class DoublingDecoder(FramedAvroDecoder):
+    def parse(self, messages):
+        return with_columns(super().parse(messages), record="struct(2 * record.id AS id)")
+
+
+def test_an_avro_decoder_with_its_own_parse_or_without_a_record_type_works_beside_others(spark):
+    registry = SchemaRegistry(SchemaVersion(t, "0", json.dumps(record_schema("R", ("id", "long")))) for t in "abc")
+    record_type = registry.latest("a").schema.spark_type
+    decoders = [
+        FramedAvroDecoder(["a"], registry, record_type),
+        DoublingDecoder(["b"], registry, record_type),
+        FramedAvroDecoder(["c"], registry),
+    ]
+    together = decode_together(log_of(spark, **dict.fromkeys("abc", [bytes(5) + b"\6"])), decoders)
+    assert python_steps(together) == 2
+    rows = together.sort("topic").select("reason", "record_0.id", "record_1.id", "record_2").collect()
+    assert rows == [(None, 3, None, None), (None, None, 6, None), (None, None, None, None)]
