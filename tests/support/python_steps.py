@@ -1,7 +1,25 @@
 """Counting the steps of a plan that run in Python. Each costs every running task a worker process."""
 
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from logwharf.jobs.landing import Landing
+
 
 def python_steps(frame):
     """How many there are in a frame that has not been run itself, the plan that filled its cache included."""
     plan = frame._jdf.queryExecution().executedPlan().toString()
     return plan.partition("== Initial Plan ==")[0].count("EvalPython")
+
+
+@contextmanager
+def python_steps_by_slice():
+    """A list that gets, for each slice that is landed within the block, how many it took to decode it."""
+    steps, write = [], Landing.write
+
+    def counting(landing, judged, *arguments):
+        steps.append(python_steps(judged))
+        return write(landing, judged, *arguments)
+
+    with patch.object(Landing, "write", counting):
+        yield steps

@@ -36,7 +36,8 @@ from logwharf.sources.versioned_store import VersionedStore
 from logwharf.sources.workspace import Workspace
 from tests.support.folders import Crash, crash_at_rename, files_in, local_path, owned_store
 from tests.support.model import HOUR, hour_folder
-from tests.support.odd_tables import ACTIVITY_3, COLUMNS, NOTICE, RECENT, ad_line, log_of, message
+from tests.support.odd_tables import ACTIVITY_3, COLUMNS, NOTICE, RECENT, activity, ad_line, framed, log_of, message
+from tests.support.python_steps import python_steps_by_slice
 
 CATALOG = Catalog([*(Topic(name, "json", time_format="unix_milliseconds") for name in "abc"), Topic("ads", "ad_tsv")])
 
@@ -342,3 +343,17 @@ def test_the_history_keeps_the_run_to_resume_from_whatever_the_quota(spark, new_
     expire_history(history, HistoryRetention(max_entries=0))
     assert (history.names(SUCCEEDED), history.names(FAILED)) == (newest_succeeded, [])
     assert [HistoryRetention().limit(quota) for quota in (-1, 1000)] == [50_000, 500]
+
+
+def test_a_restart_decodes_all_formats_and_avro_record_types_in_one_python_step(spark, new_job, odd_folder):
+    versions = {"page_view": "17", "search_query": "3", "host.metrics": "12"}
+    fields = activity(id=1, timestamp=RECENT, name="load", reading=0.5)
+    payloads = {topic: [framed(topic, schema_id, fields)] * 2 for topic, schema_id in versions.items()}
+    payloads |= {"app_telemetry": [event()] * 2, "ads_sync": [ad_line()] * 2}
+    log = log_of(spark, **payloads)
+    abandoned = new_job(log.where("msg_offset = 0"), Tables(spark, odd_folder).catalog, audit_minutes=0)
+    with python_steps_by_slice() as steps:
+        abandoned.publish(abandoned.stage(NOW))
+        replace(abandoned, log=LogTable(log)).run(NOW)
+    assert held(abandoned.destination) == [(topic, offset) for topic in sorted(payloads) for offset in (0, 1)]
+    assert steps == [1, 1]
