@@ -17,8 +17,10 @@ from logwharf.sources.file_formats import PARQUET, FileFormat
 from logwharf.sources.history import RunHistory
 from logwharf.sources.message_log import LogTable
 from logwharf.sources.sequence_files import SequenceFiles
+from logwharf.sources.tables import Tables
 from tests.support.folders import files_in, owned_store
-from tests.support.odd_tables import log_of
+from tests.support.odd_tables import RECENT, activity, framed, log_of
+from tests.support.python_steps import python_steps_by_slice
 from tests.test_ingest_job import CATALOG, event
 
 SETTINGS = IngestSettings(task_metrics=True, audit_minutes=0)
@@ -82,3 +84,15 @@ def test_a_run_counts_only_what_it_read_across_slices_stops_and_retries(spark, t
     written = write_report(job.history.read(run_name, "tasks"), job.history.runs()).select("writes", "files")
     assert written.collect() == [(4, files)] * 2
     assert sum(path.startswith("a/") for path in files_in(job.destination)) == files
+
+
+def test_a_metered_task_decodes_in_two_python_steps_however_many_avro_record_types_it_has(spark, tmp_path, odd_folder):
+    versions = {"page_view": "17", "search_query": "3", "host.metrics": "12"}
+    fields = activity(id=1, timestamp=RECENT, name="load", reading=0.5)
+    payloads = {topic: [framed(topic, schema_id, fields)] for topic, schema_id in versions.items()}
+    job = replace(new_job(spark, tmp_path, log_of(spark, **payloads)), catalog=Tables(spark, odd_folder).catalog)
+    with python_steps_by_slice() as steps:
+        job.run(NOW)
+    read = job.history.task_reports().selectExpr("sum(events_read)", "sum(bytes_read)").first()
+    assert read == (3, sum(len(payload) for [payload] in payloads.values()))
+    assert steps == [2]
