@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,6 +21,8 @@ from logwharf.functions.sql import first_match, identifier, literal
 from logwharf.functions.text import integer
 from logwharf.sources.registry import SchemaRegistry
 
+# Decoding holds several copies of the bodies that it works on, so it takes no more of them than this at a time.
+_PART_BYTES = 2**21
 _FRAME_BYTES = 5
 # The fields in which a record may state its time and source.
 _STAMP_FIELDS = "header struct<time: bigint, server: string, service: string>, timestamp bigint"
@@ -57,7 +60,7 @@ def decoded(body: str, choice: str, readings: Sequence[_Reading], max_empty_item
 
     def decode_in_bounded_parts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for batch in batches:
-            waiting = [batch]
+            waiting = list(_parts(*batch))[::-1]
             while waiting:
                 bodies, choices = waiting.pop()
                 try:
@@ -69,6 +72,15 @@ def decoded(body: str, choice: str, readings: Sequence[_Reading], max_empty_item
     return F.arrow_udf(decode_in_bounded_parts, result)(F.expr(body), F.expr(choice))
 
 
+def _parts(bodies: pa.Array, choices: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Consecutive slices of a batch whose bodies fit in ``_PART_BYTES``. A longer body makes a slice of its own."""
+    offsets, start = np.append(0, np.cumsum(pc.binary_length(bodies).fill_null(0), dtype=np.int64)), 0
+    while start < len(bodies):
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + _PART_BYTES, "right")) - 1)
+        yield bodies[start:stop], choices[start:stop]
+        start = stop
+
+
 class FramedAvroDecoder(Decoder):
     """Resolves messages of every registered version to their topic's latest schema.
 

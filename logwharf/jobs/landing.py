@@ -22,7 +22,7 @@ from logwharf.functions.sql import identifier, literal, struct_of
 from logwharf.metering import TaskMeter
 from logwharf.operators.outcomes import COUNTERS, with_outcome
 from logwharf.operators.partitioning import by_hour, with_record_fields
-from logwharf.session import concurrently, session_setting
+from logwharf.session import concurrently, session_setting, small_python_batches
 from logwharf.sources.catalog import Catalog
 from logwharf.sources.file_formats import PARQUET
 from logwharf.sources.staging import Staging
@@ -126,8 +126,9 @@ class Landing:
         if not self.caches:
             yield with_outcome(decoded, cutoff_ms)
             return
+        spark = messages.sparkSession
         # Most of the bytes are records, which the cache's column encodings cannot shrink but would slow down.
-        with session_setting(messages.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", False):
+        with session_setting(spark, "spark.sql.inMemoryColumnarStorage.compressed", False), small_python_batches(spark):
             decoded.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 decoded.count()

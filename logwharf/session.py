@@ -64,6 +64,11 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
     return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
+def small_python_batches(spark: SparkSession) -> AbstractContextManager:
+    """For a block that sends payloads to Python. By default, each worker would hold 64 MB batches of long ones."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m", unless_set=True)
+
+
 def small_writing_tasks(spark: SparkSession) -> AbstractContextManager:
     """For a block that writes many folders. Each costs a file however few its bytes, so small tasks are not merged."""
     return session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k", unless_set=True)
