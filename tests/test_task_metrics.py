@@ -2,16 +2,19 @@
 
 import time
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from logwharf.formats import framed_avro
+from logwharf.formats.avro_reader import decode_batch
 from logwharf.jobs.ingest import IngestJob, IngestSettings
 from logwharf.jobs.landing import Landing
 from logwharf.metering import TaskMeter
 from logwharf.operators.reports import write_report
-from logwharf.plans.common import NOW
+from logwharf.plans.common import NOW, landed
 from logwharf.session import session_setting
 from logwharf.sources.file_formats import PARQUET, FileFormat
 from logwharf.sources.history import RunHistory
@@ -96,3 +99,21 @@ def test_a_metered_task_decodes_in_two_python_steps_however_many_avro_record_typ
     read = job.history.task_reports().selectExpr("sum(events_read)", "sum(bytes_read)").first()
     assert read == (3, sum(len(payload) for [payload] in payloads.values()))
     assert steps == [2]
+
+
+def test_a_metered_task_decodes_long_messages_in_small_parts_and_counts_them_all(spark, tmp_path, odd_folder):
+    def decode_if_small(bodies, *arguments):
+        if bodies.nbytes > 3 * 2**20:
+            raise MemoryError("made up for the test")
+        return decode_batch(bodies, *arguments)
+
+    payloads = [framed("page_view", "17", activity(page=str(number).ljust(20_000))) for number in range(600)]
+    log = log_of(spark, page_view=payloads).coalesce(1)
+    job = replace(new_job(spark, tmp_path, log), catalog=Tables(spark, odd_folder).catalog)
+    with patch.object(framed_avro, "decode_batch", decode_if_small):
+        run_name = job.run(NOW)
+    everything = (600, sum(map(len, payloads)))
+    assert job.history.task_reports().selectExpr("sum(events_read)", "sum(bytes_read)").first() == everything
+    written = write_report(job.history.read(run_name, "tasks"), job.history.runs())
+    assert written.select("writes", "payload_bytes").collect() == [everything] * 2
+    assert landed(job.destination, "page string").where("page = rpad(string(msg_offset), 20000)").count() == 600
