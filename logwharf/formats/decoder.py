@@ -13,6 +13,9 @@ from logwharf.frames import computed_once, union_all, with_columns
 from logwharf.functions.clock import usable_time
 from logwharf.functions.messages import APPENDED_MS, INTACT, PAYLOAD_BYTES, POSITION
 from logwharf.functions.sql import first_match, identifier, named_struct, one_of
+from logwharf.metering import TaskMeter
+
+JointParser = Callable[[DataFrame, Mapping[int, "Decoder"]], DataFrame]
 
 CORRUPT_DETAIL = "'the checksum matches neither the payload nor the key and payload'"
 
@@ -68,7 +71,7 @@ class Decoder(ABC):
         """
 
     @property
-    def joint_parser(self) -> Callable[[DataFrame, Mapping[int, Decoder]], DataFrame] | None:
+    def joint_parser(self) -> JointParser | None:
         """A function that does, in one step, the ``parse`` of all decoders that name it, if there is one.
 
         It is given messages with the number of their ``owner``, and those decoders by number. In place of ``record``
@@ -76,6 +79,10 @@ class Decoder(ABC):
         """
         return None
 
+    def metered_parser(self, meter: TaskMeter) -> JointParser | None:
+        """A ``joint_parser`` that also reports each row to the meter and adds ``read_by``, if there is one."""
+        return None
+
     def __call__(self, log: DataFrame) -> DataFrame:
         parsed = self.parse(_checked(log.where(self.share), self.topics).selectExpr("*", "payload AS body"))
         return _with_verdict(parsed.selectExpr("*", f"{_findings(parsed)} AS found"))
@@ -94,40 +101,47 @@ def record_column(number: int) -> str:
     return f"record_{number}"
 
 
-def decode_together(log: DataFrame, decoders: Sequence[Decoder]) -> DataFrame:
+def decode_together(log: DataFrame, decoders: Sequence[Decoder], meter: TaskMeter | None = None) -> DataFrame:
     """The ``ENVELOPE`` of the messages of one or more decoders, and a column of records for each decoder.
 
     The decoders that stay in the JVM share one scan of the log, and those that run in Python another, so
     that no other message is sent there. Each scan asks the log for its own topics only. Every step in Python costs
     each task a worker process, so within a scan the decoders with the same ``joint_parser`` take one step together.
+    A ``meter`` joins that step too where it can, and each message then says which task it was ``read_by``.
     """
     scans = [
         dict(batch)
         for in_python in (True, False)
         for batch in batched((d for d in enumerate(decoders) if d[1].runs_in_python == in_python), _DECODERS_PER_SCAN)
     ]
-    return union_all((_decode_in_one_scan(log, scan) for scan in scans), fill_missing=True)
+    return union_all((_decode_in_one_scan(log, scan, meter) for scan in scans), fill_missing=True)
 
 
-def _decode_in_one_scan(log: DataFrame, decoders: dict[int, Decoder]) -> DataFrame:
+def _decode_in_one_scan(log: DataFrame, decoders: dict[int, Decoder], meter: TaskMeter | None) -> DataFrame:
     topics = [topic for decoder in decoders.values() for topic in decoder.topics]
     owner = first_match((f"{one_of('topic', one.topics)} AND ({one.share})", str(n)) for n, one in decoders.items())
     rows = _checked(log, topics).selectExpr("*", f"{owner} AS owner", "NULL AS found")
     if any(decoder.share != Decoder.share for decoder in decoders.values()):
         rows = rows.where("owner IS NOT NULL")
     carried = [identifier(name) for name in rows.columns if name not in ("payload", "found")]
-    for group in _parsed_together(decoders):
+    groups, read_by = _parsed_together(decoders), []
+    for group in groups:
         owned, parse = one_of("owner", group), group[min(group)].joint_parser or _parse_alone
+        # A parser may shuffle, so only the last one is sure to run in the tasks that hand the messages on.
+        if meter and group is groups[-1] and (metered := group[min(group)].metered_parser(meter)):
+            parse, read_by = metered, ["read_by"]
         parsed = parse(rows.selectExpr("*", f"IF({owned}, payload, NULL) AS body"), group)
         rows = parsed.selectExpr(
             *carried,
+            *read_by,
             # A good message needs its payload no more, and the later decoders need not copy it along.
             f"IF({owned} AND intact AND payload_bytes > 0 AND problem IS NULL, NULL, payload) AS payload",
             f"IF({owned}, {_findings(parsed)}, found) AS found",
             *(f"IF(owner = {number}, {record_column(number)}, NULL) AS {record_column(number)}" for number in group),
         )
         carried += map(record_column, group)
-    return _with_verdict(rows).selectExpr(*ENVELOPE, *map(record_column, decoders))
+    decoded = _with_verdict(rows).selectExpr(*ENVELOPE, *map(record_column, decoders), *read_by)
+    return decoded.withColumn("read_by", meter.task_no("topic")) if meter and not read_by else decoded
 
 
 def _parsed_together(decoders: dict[int, Decoder]) -> list[dict[int, Decoder]]:

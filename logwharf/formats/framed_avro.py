@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,11 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from logwharf.formats.avro_reader import MAX_EMPTY_ITEMS, BatchTooLarge, decode_batch, interleave, project
 from logwharf.formats.avro_schema import AvroType
 from logwharf.formats.avro_writer import encode_batch
-from logwharf.formats.decoder import Decoder, record_column
+from logwharf.formats.decoder import Decoder, JointParser, record_column
 from logwharf.frames import lookup_table, with_columns
 from logwharf.functions.sql import first_match, identifier, literal
 from logwharf.functions.text import integer
+from logwharf.metering import TaskMeter
 from logwharf.sources.registry import SchemaRegistry
 
 # Decoding holds several copies of the bodies that it works on, so it takes no more of them than this at a time.
@@ -38,11 +40,19 @@ def frame_id(payload: str) -> str:
     return f"IF({framed}, string(shiftright(shiftleft({unsigned}, 32), 32)), NULL)"
 
 
-def decoded(body: str, choice: str, readings: Sequence[_Reading], max_empty_items: int, **views: StructType) -> Column:
+def decoded(
+    body: str,
+    choice: str,
+    readings: Sequence[_Reading],
+    max_empty_items: int,
+    meter: TaskMeter | None = None,
+    **views: StructType,
+) -> Column:
     """Decode Avro bodies, each by the one of the ``readings`` that ``choice`` numbers.
 
     Gives a struct of ``problem`` and, for each view that the reading names, the record reduced to that view's fields,
     so that only what a job uses returns to the JVM. Other views are null. The struct is null where ``choice`` is.
+    A ``meter`` runs ``alongside`` the decoding and tallies the rows by ``topic``.
     """
     result = StructType([StructField("problem", StringType()), *(StructField(*view) for view in views.items())])
 
@@ -69,6 +79,8 @@ def decoded(body: str, choice: str, readings: Sequence[_Reading], max_empty_item
                     half = len(bodies) // 2
                     waiting += [(bodies[half:], choices[half:]), (bodies[:half], choices[:half])]
 
+    if meter:
+        return meter.alongside("topic", decode_in_bounded_parts, result, F.expr(body), F.expr(choice))
     return F.arrow_udf(decode_in_bounded_parts, result)(F.expr(body), F.expr(choice))
 
 
@@ -105,17 +117,24 @@ class FramedAvroDecoder(Decoder):
         return _parse(messages, {"record": self}, "'record'")
 
     @property
-    def joint_parser(self) -> Callable[[DataFrame, Mapping[int, Decoder]], DataFrame] | None:
+    def joint_parser(self) -> JointParser | None:
         """A subclass with a ``parse`` of its own keeps its own step."""
         return _parse_jointly if type(self).parse is FramedAvroDecoder.parse else None
 
+    def metered_parser(self, meter: TaskMeter) -> JointParser | None:
+        return partial(_parse_jointly, meter=meter) if self.joint_parser is _parse_jointly else None
 
-def _parse_jointly(messages: DataFrame, decoders: Mapping[int, FramedAvroDecoder]) -> DataFrame:
+
+def _parse_jointly(
+    messages: DataFrame, decoders: Mapping[int, FramedAvroDecoder], meter: TaskMeter | None = None
+) -> DataFrame:
     target = first_match((f"owner = {number}", literal(record_column(number))) for number in decoders)
-    return _parse(messages, {record_column(number): decoder for number, decoder in decoders.items()}, target)
+    return _parse(messages, {record_column(number): decoder for number, decoder in decoders.items()}, target, meter)
 
 
-def _parse(messages: DataFrame, decoders: Mapping[str, FramedAvroDecoder], target: str) -> DataFrame:
+def _parse(
+    messages: DataFrame, decoders: Mapping[str, FramedAvroDecoder], target: str, meter: TaskMeter | None = None
+) -> DataFrame:
     """Give each decoder its named column of records, in one call to Python. ``target`` is SQL for a row's column."""
     readings: dict[_Reading, int] = {}
     versions = []
@@ -133,10 +152,11 @@ def _parse(messages: DataFrame, decoders: Mapping[str, FramedAvroDecoder], targe
     views = {"stamp": StructType.fromDDL(_STAMP_FIELDS)}
     views |= {column: decoder.record_type for column, decoder in decoders.items() if decoder.record_type is not None}
     max_empty_items = int(messages.sparkSession.conf.get("spark.logwharf.maxEmptyAvroItems", str(MAX_EMPTY_ITEMS)))
-    avro = decoded(f"substring(body, {_FRAME_BYTES + 1})", "choice", list(readings), max_empty_items, **views)
+    avro = decoded(f"substring(body, {_FRAME_BYTES + 1})", "choice", list(readings), max_empty_items, meter, **views)
     return with_columns(
         chosen.withColumn("avro", avro),
         **{column: f"avro.{column}" if column in views else "NULL" for column in decoders},
+        **({"read_by": "avro.task_no"} if meter else {}),
         failure="""CASE WHEN schema_id IS NULL THEN 'bad_frame'
                         WHEN registered IS NULL THEN 'unknown_schema' ELSE 'malformed' END""",
         problem="""CASE WHEN schema_id IS NULL THEN 'the payload does not begin with a zero byte and a schema id'

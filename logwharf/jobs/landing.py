@@ -32,6 +32,16 @@ Step = Callable[[DataFrame], DataFrame]
 _NOT_QUARANTINED = ("outcome", "event_ms", "time_origin", "server", "service", "stopped", "read_by")
 
 
+@dataclass(frozen=True)
+class _Decoders:
+    """Several decoders as one step, which can take a meter into its scans."""
+
+    decoders: Sequence[Decoder]
+
+    def __call__(self, messages: DataFrame, meter: TaskMeter | None = None) -> DataFrame:
+        return decode_together(messages, self.decoders, meter)
+
+
 @dataclass(frozen=True)
 class Landing:
     """How messages become records in folders. Every step can be any function of a DataFrame.
@@ -59,7 +69,7 @@ class Landing:
         schemas = {
             column: decoder.schema_text for column, decoder in zip(partitioners, decoders) if decoder.schema_text
         }
-        return cls(partial(decode_together, decoders=decoders), partitioners, schemas)
+        return cls(_Decoders(decoders), partitioners, schemas)
 
     @classmethod
     def standard(
@@ -120,9 +130,8 @@ class Landing:
         decode report to the ``meter``, if there is one, and each message then says which it was ``read_by``.
         """
         no_record = " AND ".join(f"{column} IS NULL" for column in self.partitioners)
-        decoded = with_columns(self.decoder(messages), reason=f"coalesce(reason, IF({no_record}, 'no_record', NULL))")
-        if meter:
-            decoded = decoded.withColumn("read_by", meter.task_no("topic"))
+        reason = f"coalesce(reason, IF({no_record}, 'no_record', NULL))"
+        decoded = with_columns(self._metered(messages, meter) if meter else self.decoder(messages), reason=reason)
         if not self.caches:
             yield with_outcome(decoded, cutoff_ms)
             return
@@ -157,6 +166,12 @@ class Landing:
         results = concurrently(judged.sparkSession, [*writes, *(partial(keep, ledger) for keep in bookkeeping)])
         return results[len(writes) :]
 
+    def _metered(self, messages: DataFrame, meter: TaskMeter) -> DataFrame:
+        # Without the cache every output decodes again, and only the one that asks for ``read_by`` is to report.
+        if self.caches and isinstance(self.decoder, _Decoders):
+            return self.decoder(messages, meter)
+        return self.decoder(messages).withColumn("read_by", meter.task_no("topic"))
+
     def _stage_rejects(self, ledger: DataFrame, staging: Staging, totals: Observation | None) -> None:
         if totals:
             ledger = ledger.observe(totals, *(F.expr(f"{sql} AS {name}") for name, sql in COUNTERS.items()))

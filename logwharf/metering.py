@@ -5,18 +5,23 @@ from __future__ import annotations
 import threading
 import time
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, count
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark import AccumulatorParam, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
 from logwharf.frames import local_frame
 
 TABLE_TALLIES = "array<struct<table_name: string, records: bigint, payload_bytes: bigint, files: bigint>>"
 
+_Batches = Iterator[tuple[pa.Array, ...]]
+_BatchFunction = Callable[[_Batches], Iterator[pa.Array]]
+
 # PySpark numbers its accumulators without a lock of its own.
 _creation_lock = threading.Lock()
 
@@ -31,7 +36,7 @@ class Meter(Protocol):
 
 
 class _LastAttempt(AccumulatorParam):
-    """Reports by task number. A task that runs again replaces its report, where a sum would count it twice."""
+    """Reports by task number and step. A task that runs again replaces its own, where a sum would count it twice."""
 
     def zero(self, value: dict) -> dict:
         return {}
@@ -47,7 +52,7 @@ class TaskMeter:
     columns = ("payload_bytes",)
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self._spark, self._steps = spark, count()
         with _creation_lock:
             self._reports = spark.sparkContext.accumulator({}, _LastAttempt())
 
@@ -57,33 +62,76 @@ class TaskMeter:
         ``place`` is SQL for the path of the directory that the row goes to, whose first segment is its table. A task
         opens one file in each, or one per started ``file_rows`` if that is positive.
         """
-        reports = self._reports
+        tallied = self._new_step(file_rows)
 
         def measure(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for places, _ in tallied(batches):
+                yield _own_number(len(places))
+
+        return self._call(measure, IntegerType(), place)
+
+    def alongside(self, place: str, function: _BatchFunction, result: StructType, *arguments: Column) -> Column:
+        """The structs that a function makes of a task's Arrow batches of ``arguments``, with ``task_no`` as a field.
+
+        The function's own worker tallies the rows, where a separate ``task_no`` would cost each task a second process.
+        In place of a null struct, its other fields are null.
+        """
+        tallied, numbered = self._new_step(), StructType([*result, StructField("task_no", IntegerType())])
+
+        def measure(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            for part in function(batch[2:] for batch in tallied(batches)):
+                yield pa.StructArray.from_arrays([*part.flatten(), _own_number(len(part))], numbered.names)
+
+        return self._call(measure, numbered, place, *arguments)
+
+    def watching(self, rows: DataFrame, place: str, file_rows: int = 0) -> DataFrame:
+        return rows.where(self.task_no(place, file_rows) >= 0)
+
+    def reports(self) -> DataFrame:
+        """For each task that had rows, once its job has ended: when it began, when it saw its last row, its tallies."""
+        tasks = defaultdict(list)
+        for (number, _), report in self._reports.value.items():
+            tasks[number].append(report)
+        rows = []
+        for number, steps in tasks.items():
+            started, finished, tallies = zip(*steps)
+            rows.append((number, min(started), max(finished), _by_table(chain(*tallies))))
+        return local_frame(self._spark, rows, f"task_no int, started_us long, finished_us long, tables {TABLE_TALLIES}")
+
+    def _call(self, measure: _BatchFunction, result: DataType, place: str, *arguments: Column) -> Column:
+        udf = F.arrow_udf(measure, result).asNondeterministic()
+        return udf(F.expr(f"coalesce({place}, '')"), *self.columns, *arguments)
+
+    def _new_step(self, file_rows: int = 0) -> Callable[[_Batches], _Batches]:
+        """A function that passes on batches which begin with places and sizes, and reports after the last.
+
+        Steps report apart, since one task may work through several branches of a union.
+        """
+        reports, step = self._reports, next(self._steps)
+
+        def tallied(batches: _Batches) -> _Batches:
             started_us, number = time.time_ns() // 1000, TaskContext.get().partitionId()
             rows, sizes = Counter(), Counter()
             for batch in batches:
-                places = pa.table(list(batch), ["place", "size"]).group_by("place", use_threads=False)
+                places = pa.table(list(batch[:2]), ["place", "size"]).group_by("place", use_threads=False)
                 for found in places.aggregate([([], "count_all"), ("size", "sum")]).to_pylist():
                     rows[found["place"]] += found["count_all"]
                     sizes[found["place"]] += found["size_sum"] or 0
-                yield pa.repeat(pa.scalar(number, pa.int32()), len(batch[0]))
+                yield batch
             if rows:
-                reports.add({number: (started_us, time.time_ns() // 1000, _by_table(rows, sizes, file_rows))})
+                files = {place: -(-records // file_rows) if file_rows > 0 else 1 for place, records in rows.items()}
+                tallies = _by_table((place, rows[place], sizes[place], files[place]) for place in rows)
+                reports.add({(number, step): (started_us, time.time_ns() // 1000, tallies)})
 
-        return F.arrow_udf(measure, "int").asNondeterministic()(F.expr(f"coalesce({place}, '')"), *self.columns)
+        return tallied
 
-    def watching(self, rows: DataFrame, place: str, file_rows: int = 0) -> DataFrame:
-        return rows.where(self.task_no(place, file_rows) >= 0)
 
-    def reports(self) -> DataFrame:
-        """For each task that had rows, once its job has ended: when it began, when it saw its last row, its tallies."""
-        rows = [(number, *report) for number, report in self._reports.value.items()]
-        return local_frame(self._spark, rows, f"task_no int, started_us long, finished_us long, tables {TABLE_TALLIES}")
+def _own_number(rows: int) -> pa.Array:
+    return pa.repeat(pa.scalar(TaskContext.get().partitionId(), pa.int32()), rows)
 
 
-def _by_table(rows: Counter, sizes: Counter, file_rows: int) -> list[tuple]:
-    places = defaultdict(list)
-    for place, count in rows.items():
-        places[place.partition("/")[0]].append((count, sizes[place], -(-count // file_rows) if file_rows > 0 else 1))
-    return [(table, *map(sum, zip(*tallies))) for table, tallies in places.items()]
+def _by_table(tallies: Iterable[tuple]) -> list[tuple]:
+    tables = defaultdict(list)
+    for place, *figures in tallies:
+        tables[place.partition("/")[0]].append(figures)
+    return [(table, *map(sum, zip(*figures))) for table, figures in tables.items()]
